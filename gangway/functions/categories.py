@@ -24,6 +24,11 @@ def flag_equals(column: ColumnLike, value: Any) -> Column:
     return as_column(column).eqNullSafe(value).cast("int")
 
 
+def has_level(column: ColumnLike, level: str) -> Column:
+    """The 0/1 indicator of one level of ``as_level``."""
+    return flag_equals(as_level(column), level)
+
+
 def collapse_values(column: ColumnLike, values: Sequence[Any], into: Any) -> Column:
     """Replace the listed values by one value and keep the others."""
     value = as_column(column)

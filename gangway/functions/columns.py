@@ -10,11 +10,14 @@ ColumnLike = Column | str
 NamedColumns = Sequence[str] | Mapping[str, ColumnLike]
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL must spell it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(column: ColumnLike) -> Column:
     """An expression as it is, or the column with exactly this name, even if the name holds dots or backticks."""
-    if isinstance(column, str):
-        return F.col("`" + column.replace("`", "``") + "`")
-    return column
+    return F.col(quoted(column)) if isinstance(column, str) else column
 
 
 def named_columns(columns: NamedColumns) -> dict[str, Column]:

@@ -35,8 +35,12 @@ class Chunk(NamedTuple):
 
 
 def feature_matrix(column: pa.Array) -> np.ndarray:
-    """An Arrow column of equally long lists as a matrix. A null feature becomes 0, its scaled median."""
-    return np.nan_to_num(column.flatten().to_numpy(zero_copy_only=False)).reshape(len(column), -1)
+    """An Arrow column of equally long lists as a network's input. A null feature becomes 0, its scaled median.
+
+    Robust scaling does not bound outliers: a group size can grow with the table and would swamp every other input.
+    The inverse hyperbolic sine leaves small values nearly as they are and takes the logarithm of large ones.
+    """
+    return np.arcsinh(np.nan_to_num(column.flatten().to_numpy(zero_copy_only=False))).reshape(len(column), -1)
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,7 @@ from gangway.runtime import small_frame
 log = logging.getLogger(__name__)
 
 # Batches grow with the shard, which limits how far the copies drift apart before they are averaged.
-STEPS_PER_ROUND = 32
+STEPS_PER_ROUND = 64
 MIN_BATCH_SIZE = 32
 MAX_BATCH_SIZE = 2048
 # Adam's decay rates for the mean and the square of the gradient, and its guard against division by zero.
@@ -62,7 +62,7 @@ class Schedule:
 
 
 # For networks without held-out rows to watch: few enough rounds not to overfit a small table.
-FIXED_LENGTH = Schedule(max_rounds=15)
+FIXED_LENGTH = Schedule(max_rounds=12, step_size=0.005)
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 from statistics import fmean, pstdev
 
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,16 @@ def cross_validate(
     return CrossValidation(runs, with_prediction(encoded, probability))
 
 
+def cross_fit(df: DataFrame, estimator: Estimator, folds: int = FOLDS) -> tuple[list[Model], DataFrame]:
+    """Cross-validate any Spark ML estimator or pipeline.
+
+    Returns one model per fold, fitted on the other folds, and every row transformed by the model that did not see it.
+    """
+    training, validation = zip(*(fold_split(df, fold) for fold in range(1, folds + 1)))
+    models = in_parallel(df.sparkSession, *(partial(estimator.fit, rows) for rows in training))
+    return models, union_all(model.transform(rows) for model, rows in zip(models, validation))
+
+
 def cross_validate_refit(
     df: DataFrame,
     roles: ColumnRoles,
@@ -60,19 +71,15 @@ def cross_validate_refit(
 ) -> DataFrame:
     """Every row encoded and scored by an encoder and a network that were learned from the other folds alone.
 
-    Nothing leaks: a fold's labels reach neither its target codes nor the decision when to stop.
+    Nothing leaks: a fold's labels reach neither its target codes nor the decision when to stop. Each row carries all
+    encodings during training, so the networks still share their passes over the data.
     """
-    splits = {fold: fold_split(df, fold) for fold in range(1, folds + 1)}
-    fits = (partial(FeatureEncoder(roles).fit, training) for training, _ in splits.values())
-    encoders = dict(zip(splits, in_parallel(df.sparkSession, *fits)))
-
-    trials = [Trial(architecture, fold, blind=True, features=f"{FEATURES}_{fold}") for fold in splits]
+    encoders, held_out = cross_fit(df, FeatureEncoder(roles), folds)
+    trials = [Trial(architecture, fold, blind=True, features=f"{FEATURES}_{fold}") for fold in range(1, folds + 1)]
     views = df
-    for trial in trials:
-        views = encoders[trial.holdout].transform(views).select(*views.columns, F.col(FEATURES).alias(trial.features))
+    for trial, encoder in zip(trials, encoders):
+        views = encoder.transform(views).select(*views.columns, F.col(FEATURES).alias(trial.features))
     runs = train(views, roles.key, roles.label, trials, schedule)
-
-    held_out = union_all(encoders[fold].transform(validation) for fold, (_, validation) in splits.items())
     return with_prediction(held_out, NetworkEnsemble([run.network for run in runs]).member_probability(FOLD))
 
 

@@ -6,12 +6,12 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gangway.functions.categories import as_level, flag_equals
+from gangway.functions.categories import has_level
 from gangway.functions.columns import NamedColumns, as_column, name_at, named_columns
 from gangway.functions.numeric import finite_or_null
 from gangway.operators.frames import stack_levels, union_all
 from gangway.operators.ranking import place_by, rank_features
-from gangway.operators.summaries import feature_values, moments_of, vector_values, with_feature_names
+from gangway.operators.summaries import Histogram, feature_values, moments_of, vector_values, with_feature_names
 
 
 def class_correlations(moments: DataFrame) -> DataFrame:
@@ -33,8 +33,16 @@ def class_correlations(moments: DataFrame) -> DataFrame:
 
 def target_correlation(df: DataFrame, features: NamedColumns, label: str) -> DataFrame:
     """``(feature, n, correlation)`` of numeric features with a 0/1 label; no row for a feature no positive has."""
-    correlations = class_correlations(moments_of(feature_values(df, features, label)))
-    return with_feature_names(correlations.where("label = 1").drop("label"), features)
+    return _with_positives(moments_of(feature_values(df, features, label)), features)
+
+
+def histogram_correlation(histogram: Histogram) -> DataFrame:
+    """``target_correlation`` from a histogram that is needed anyway, without reading the rows again."""
+    return _with_positives(histogram.moments(), histogram.names)
+
+
+def _with_positives(moments: DataFrame, features: NamedColumns) -> DataFrame:
+    return with_feature_names(class_correlations(moments).where("label = 1").drop("label"), features)
 
 
 def level_correlation(df: DataFrame, categories: NamedColumns, label: str) -> DataFrame:
@@ -72,7 +80,7 @@ def strongest_features(
     values, levels = named_columns(numeric), named_columns(categories)
     top = top_abs_correlation(mixed_correlation(df, numeric, categories, label), n).collect()
     return {
-        row.feature: values[row.feature] if row.level is None else flag_equals(as_level(levels[row.dimension]), row.level)
+        row.feature: values[row.feature] if row.level is None else has_level(levels[row.dimension], row.level)
         for row in top
     }
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gangway.functions.columns import NamedColumns
-from gangway.operators.summaries import feature_values, histogram_of, moments_of, with_feature_names
+from gangway.operators.summaries import Histogram, feature_values, moments_of, with_feature_names
 from gangway.runtime import collect_at_most, small_frame
 
 GRID_POINTS = 200
@@ -24,17 +24,16 @@ CELLS_PER_BANDWIDTH = 64
 _CURVE = ["feature", "label"]
 
 
-def class_density(df: DataFrame, features: NamedColumns, label: str, points: int = GRID_POINTS) -> DataFrame:
+def class_density(histogram: Histogram, points: int = GRID_POINTS) -> DataFrame:
     """``(feature, label, point_no, x, density)`` from exact kernel sums over the distinct values."""
-    values = feature_values(df, features, label)
-    curves = _curves(values, len(features), points)
-    return with_feature_names(_kernel_sums(histogram_of(values), curves, points), features)
+    curves = _curves(histogram.moments(), len(histogram.names), points)
+    return with_feature_names(_kernel_sums(histogram.counts, curves, points), histogram.names)
 
 
 def approx_class_density(df: DataFrame, features: NamedColumns, label: str, points: int = GRID_POINTS) -> DataFrame:
-    """Like ``class_density``, but nearby values are merged into their mean before the shuffle."""
+    """Like ``class_density`` without an exact histogram: nearby values are merged into their mean before the shuffle."""
     values = feature_values(df, features, label)
-    curves = _curves(values, len(features), points)
+    curves = _curves(moments_of(values), len(features), points)
     merged = (
         values.join(curves, _CURVE)
         .groupBy(*_CURVE, F.expr(f"floor((value - start) / h * {CELLS_PER_BANDWIDTH}) AS cell"))
@@ -43,11 +42,10 @@ def approx_class_density(df: DataFrame, features: NamedColumns, label: str, poin
     return with_feature_names(_kernel_sums(merged, curves, points), features)
 
 
-def _curves(values: DataFrame, features: int, points: int) -> DataFrame:
+def _curves(moments: DataFrame, features: int, points: int) -> DataFrame:
     """Each curve's bandwidth ``h``, grid and normalising row count, marked for broadcast: two rows per feature."""
     curves = (
-        moments_of(values)
-        .withColumn("rows", F.sum("n").over(Window.partitionBy("feature")))
+        moments.withColumn("rows", F.sum("n").over(Window.partitionBy("feature")))
         .where("low < high")
         .selectExpr("*", "sqrt(variance * n / (n - 1)) * pow(n, -0.2D) AS h")
         .selectExpr(
@@ -59,7 +57,7 @@ def _curves(values: DataFrame, features: int, points: int) -> DataFrame:
         )
     )
     rows = collect_at_most(curves, 2 * features, "density curves need a label with at most two classes")
-    return F.broadcast(small_frame(values.sparkSession, rows, curves.schema))
+    return F.broadcast(small_frame(moments.sparkSession, rows, curves.schema))
 
 
 def _kernel_sums(histogram: DataFrame, curves: DataFrame, points: int) -> DataFrame:

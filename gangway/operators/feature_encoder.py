@@ -1,6 +1,6 @@
 """A Spark ML stage that turns any labelled table into model features, given the role of each column."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple, Self
@@ -9,10 +9,11 @@ from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gangway.functions.categories import has_level
 from gangway.functions.columns import as_column
 from gangway.operators.encoders import OneHotLevels, RobustScaler, TargetCodes
-from gangway.operators.frames import distinct_names, require_columns
-from gangway.operators.lookup import Lookup
+from gangway.operators.frames import rename_features, require_columns
+from gangway.operators.summaries import Histogram
 from gangway.persistence import SavableModel, State, TableReader
 from gangway.runtime import in_parallel, small_frame
 
@@ -54,6 +55,10 @@ class Feature(NamedTuple):
         """Such as ``num__age`` or ``cat_onehot__sex_male``."""
         return f"{self.kind}__{self.source_column}" + ("" if self.level is None else f"_{self.level}")
 
+    def column(self) -> Column:
+        """The feature as an expression over a transformed table."""
+        return has_level(self.source_column, self.level) if self.kind == ONE_HOT else as_column(self.name)
+
 
 class FeatureEncoder(Estimator):
     """Learns scales, levels and target codes from a labelled table."""
@@ -122,21 +127,28 @@ class FeatureEncoderModel(SavableModel):
         """The columns of the readable form, in model order."""
         return list(dict.fromkeys("indicators" if item.kind == ONE_HOT else item.name for item in self.features))
 
-    def feature_columns(self) -> dict[str, Column]:
-        """Each feature by name, as an expression over a transformed table."""
-        flags = iter(self.levels.flags())
-        return {item.name: next(flags) if item.kind == ONE_HOT else as_column(item.name) for item in self.features}
+    def feature_columns(self, only: Collection[str] | None = None) -> dict[str, Column]:
+        """All features, or ``only`` some, by name and in model order, as expressions over a transformed table."""
+        return {item.name: item.column() for item in self.features if only is None or item.name in only}
 
-    def wide(self, encoded: DataFrame) -> DataFrame:
+    def wide(self, encoded: DataFrame, display_names: Mapping[str, str] | None = None) -> DataFrame:
         """A transformed table reduced to its key, its label if it has one, and one column per feature."""
         kept = [name for name in (self.roles.key, self.roles.label) if name in encoded.columns]
         selected = encoded.select(*map(as_column, kept), *self.feature_columns().values())
-        return selected.toDF(*distinct_names([*kept, *self.feature_names]))
-
-    def catalog(self, spark: SparkSession) -> DataFrame:
-        """The features in model order, numbered from 1."""
-        rows = [(number, item.name, *item) for number, item in enumerate(self.features, 1)]
-        return small_frame(spark, rows, "feature_no int, feature string, kind string, source_column string, level string")
+        return rename_features(selected.toDF(*kept, *self.feature_names), display_names or {})
+
+    def histogram(self, encoded: DataFrame) -> Histogram:
+        """The values of all features by label, over a transformed table."""
+        indicators = {item.name: (item.source_column, item.level) for item in self.features if item.kind == ONE_HOT}
+        others = [name for name in self.feature_names if name not in indicators]
+        return Histogram.of(encoded, others, self.roles.label, indicators)
+
+    def catalog(self, spark: SparkSession, display_names: Mapping[str, str] | None = None) -> DataFrame:
+        """The features in model order, numbered from 1, each with its origin and its display name or else its own."""
+        names = display_names or {}
+        rows = [(place, item.name, *item, names.get(item.name, item.name)) for place, item in enumerate(self.features, 1)]
+        schema = "feature_no int, feature string, kind string, source_column string, level string, display_name string"
+        return small_frame(spark, rows, schema)
 
     def to_state(self) -> tuple[State, dict[str, DataFrame]]:
         codes = [each.to_state() for each in self.codes]

@@ -153,10 +153,25 @@ def _tally(
     return {bounds: (value[place == index], count[place == index].cumsum()) for index, bounds in enumerate(ranges)}
 
 
+def group_quantiles(counts: DataFrame, by: Sequence[str], fractions: Mapping[str, Fraction], blocks: Blocks) -> DataFrame:
+    """Exact quantiles, one column per named fraction, for any number and size of groups.
+
+    ``counts`` tells how many rows ``n`` of a group have each ``value``, and ``blocks`` cuts those values.
+    """
+
+    def quantile(fraction: Fraction) -> Column:
+        scaled, denominator = f"{fraction.numerator} * (n_total - 1)", fraction.denominator
+        low = f"max(if((n_so_far - n) * {denominator} <= {scaled}, value, NULL))"
+        high = f"min(if((n_so_far - 1) * {denominator} >= {scaled}, value, NULL))"
+        return F.expr(f"if({low} = {high}, {low}, {low} + ({high} - {low}) * (max({scaled}) % {denominator} / {denominator}))")
+
+    ranked = running_totals(blocks.assign(counts, "value"), by, ["value"], ["n"])
+    return ranked.groupBy(*by).agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
+
+
 def group_medians(df: DataFrame, column: ColumnLike, by: Sequence[str], output: str = "median") -> DataFrame:
-    """The exact median of every group that has a present value, for any number and size of groups."""
-    values = df.select(*by, nan_to_null(column).alias("_value")).where("_value IS NOT NULL")
-    counts = values.groupBy(*by, "_value").agg(F.count("*").alias("_n"))
-    ranked = running_totals(Blocks.fit(values, "_value").assign(counts, "_value"), by, ["_value"], ["_n"])
-    middle = ranked.where("2 * _n_so_far >= _n_total AND 2 * (_n_so_far - _n) <= _n_total")
-    return middle.groupBy(*by).agg(F.avg("_value").alias(output))
+    """The exact median of every group that has a present value."""
+    group = [f"group_{place}" for place in range(len(by))]
+    values = df.select(*by, nan_to_null(column)).toDF(*group, "value").where("value IS NOT NULL")
+    counts = values.groupBy(*group, "value").agg(F.count("*").alias("n"))
+    return group_quantiles(counts, group, {output: MEDIAN}, Blocks.fit(values, "value")).toDF(*by, output)

@@ -1,11 +1,14 @@
 """Outcome rates by the levels of several columns, all from one aggregation."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.functions.columns import NamedColumns, as_column, name_at, named_columns
+from gangway.functions.columns import NamedColumns, as_column, named_columns
 from gangway.functions.numeric import ratio
 from gangway.operators.frames import stack_levels, stack_sources
+from gangway.operators.summaries import Histogram, with_feature_names
 from gangway.runtime import in_parallel
 
 
@@ -22,15 +25,24 @@ def segment_rates(df: DataFrame, dimensions: NamedColumns, label: str) -> DataFr
 def crosstab_percent(df: DataFrame, features: NamedColumns, label: str) -> DataFrame:
     """``(feature, level, n, negative_percent, positive_percent)`` for every non-null value."""
     texts = F.array(*(column.cast("string") for column in named_columns(features).values())).cast("array<string>")
-    cells = df.select(F.posexplode(texts).alias("place", "level"), as_column(label).alias("label")).dropna()
-    counts = cells.groupBy("place", "level").agg(F.count("*").alias("n"), F.sum("label").alias("positives"))
-    return counts.select(
-        name_at(list(features), "place").alias("feature"),
-        "level",
-        "n",
-        F.expr("100D * (n - positives) / n AS negative_percent"),
-        F.expr("100D * positives / n AS positive_percent"),
+    cells = df.select(F.posexplode(texts).alias("feature", "value"), as_column(label).alias("label"), F.lit(1).alias("n"))
+    return _percentages(cells.dropna(), features)
+
+
+def histogram_crosstab(histogram: Histogram, candidates: Sequence[str], below: int, n: int) -> DataFrame:
+    """``crosstab_percent`` of the first ``n`` candidates that have fewer than ``below`` values in a histogram."""
+    distinct = dict(histogram.counts.groupBy("feature").agg(F.count_distinct("value")).collect())
+    kept = [name for name in candidates if distinct.get(histogram.names.index(name), 0) < below][:n]
+    return _percentages(histogram.only(kept).counts, kept)
+
+
+def _percentages(counts: DataFrame, features: NamedColumns) -> DataFrame:
+    percentages = counts.groupBy("feature", F.expr("string(value) AS level")).agg(
+        F.expr("sum(n) AS n"),
+        F.expr("100D * sum(n * (1 - label)) / sum(n) AS negative_percent"),
+        F.expr("100D * sum(n * label) / sum(n) AS positive_percent"),
     )
+    return with_feature_names(percentages, features)
 
 
 def level_coverage(train: DataFrame, score: DataFrame, columns: NamedColumns) -> DataFrame:

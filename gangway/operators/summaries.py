@@ -1,26 +1,33 @@
-"""The two summaries of features by label from which correlations, densities and information scores are computed.
+"""Moments and histograms of features by label, from which all feature statistics are computed.
 
-Both handle any number of features in one scan and combine rows before the shuffle.
+Both handle any number of features at once and combine rows before the shuffle. Inside them a ``feature`` is a
+zero-based position, which keeps the keys of later sorts and joins short.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.functions.columns import NamedColumns, as_column, name_at, named_columns
+from gangway.functions.categories import as_level, flag_equals
+from gangway.functions.columns import ColumnLike, NamedColumns, as_column, name_at, named_columns
 from gangway.functions.numeric import finite_or_null
+from gangway.operators.ordering import Blocks, block_count
+from gangway.runtime import checkpoint
 
 
-def feature_values(df: DataFrame, features: NamedColumns, label: str) -> DataFrame:
-    """One row ``(feature, label, value)`` per finite value, where ``feature`` is a zero-based position."""
-    vector = F.array(*named_columns(features).values())
-    return vector_values(df.select(vector.alias("vector"), as_column(label).alias("label")), "vector", "label")
+def feature_values(df: DataFrame, features: NamedColumns, label: ColumnLike) -> DataFrame:
+    """One row ``(feature, label, value)`` per finite value of a labelled row."""
+    return vector_values(df, F.array(*named_columns(features).values()).cast("array<double>"), label)
 
 
-def vector_values(df: DataFrame, vector: str, label: str) -> DataFrame:
+def vector_values(df: DataFrame, vector: ColumnLike, label: ColumnLike) -> DataFrame:
     """``feature_values`` for features held in one array column, whose lists may differ in length."""
     labelled = df.where(as_column(label).isNotNull())
-    entries = labelled.select(F.posexplode(vector).alias("feature", "value"), as_column(label).alias("label"))
-    return entries.select("feature", "label", finite_or_null("value").alias("value")).where("value IS NOT NULL")
+    entries = labelled.select(F.posexplode(as_column(vector)).alias("feature", "value"), as_column(label).alias("label"))
+    return entries.where(finite_or_null("value").isNotNull())
 
 
 def moments_of(values: DataFrame) -> DataFrame:
@@ -34,11 +41,76 @@ def moments_of(values: DataFrame) -> DataFrame:
     )
 
 
-def histogram_of(values: DataFrame) -> DataFrame:
-    """The number of rows ``n`` per feature, label and value of ``feature_values``."""
-    return values.groupBy("feature", "label", "value").agg(F.count("*").alias("n"))
-
-
 def with_feature_names(summary: DataFrame, features: NamedColumns) -> DataFrame:
     """Replace the positions in ``feature`` by names."""
     return summary.withColumn("feature", name_at(list(features), "feature"))
+
+
+@dataclass(frozen=True)
+class Histogram:
+    """The number of rows ``n`` per ``feature``, ``label`` and exact ``value``.
+
+    It holds all that statistics of single features need, so any number of them cost one reading of the rows.
+    """
+
+    counts: DataFrame
+    names: Sequence[str]
+
+    @classmethod
+    def of(
+        cls,
+        df: DataFrame,
+        features: NamedColumns,
+        label: str | None = None,
+        indicators: Mapping[str, tuple[str, str]] | None = None,
+    ) -> "Histogram":
+        """Count the finite values of numeric features, and of 0/1 ``indicators`` given by column and level.
+
+        Indicators are evaluated once per combination of their columns' values, not once per row.
+        """
+        outcome = F.lit(0) if label is None else as_column(label)
+        counts = feature_values(df, features, outcome).groupBy("feature", "label", "value").agg(F.count("*").alias("n"))
+        if indicators:
+            columns = {name: f"c{place}" for place, name in enumerate(sorted({name for name, _ in indicators.values()}))}
+            levels = df.select(outcome.alias("label"), *(as_level(name).alias(short) for name, short in columns.items()))
+            flags = F.array(*(flag_equals(columns[name], level) for name, level in indicators.values()))
+            counts = counts.unionByName(
+                levels.where("label IS NOT NULL")
+                .groupBy(*levels.columns)
+                .count()
+                .select("label", "count", F.posexplode(flags))
+                .groupBy(F.expr(f"pos + {len(features)} AS feature"), "label", F.expr("double(col) AS value"))
+                .agg(F.sum("count").alias("n"))
+            )
+        return cls(checkpoint(counts), [*features, *(indicators or ())])
+
+    @cached_property
+    def size(self) -> int:
+        """The number of rows of ``counts``."""
+        return self.counts.count()
+
+    @cached_property
+    def blocks(self) -> Blocks:
+        """Ranges of values that hold about equally many rows of ``counts``."""
+        return Blocks.fit(self.counts, "value", block_count(self.counts.sparkSession, self.size))
+
+    def only(self, names: Sequence[str]) -> "Histogram":
+        """The histogram of some of the features."""
+        places = F.lit([self.names.index(name) for name in names]).cast("array<int>")
+        renumbered = self.counts.withColumn("feature", F.array_position(places, F.col("feature")).cast("int") - 1)
+        return Histogram(renumbered.where("feature >= 0"), names)
+
+    def moments(self, by: Sequence[str] = ("feature", "label")) -> DataFrame:
+        """Like ``moments_of``. The variance sums squared distances from the mean, so it cannot cancel."""
+        means = self.counts.groupBy(*by).agg(F.expr("sum(n * value) / sum(n) AS mean"))
+        # There is one mean per named feature and class of a 0/1 label.
+        return (
+            self.counts.join(F.broadcast(means), list(by))
+            .groupBy(*by, "mean")
+            .agg(
+                F.expr("sum(n) AS n"),
+                F.expr("sum(n * (value - mean) * (value - mean)) / sum(n) AS variance"),
+                F.min("value").alias("low"),
+                F.max("value").alias("high"),
+            )
+        )

@@ -1,20 +1,18 @@
 """Which encoded features tell about survival, and the tables from which charts of that can be drawn."""
 
-from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.functions.columns import NamedColumns, named_columns
-from gangway.operators.correlation import correlation_extremes, correlation_matrix, target_correlation
+from gangway.operators.correlation import correlation_extremes, correlation_matrix, histogram_correlation
 from gangway.operators.density import class_density
 from gangway.operators.frames import stack_sources
 from gangway.operators.information import mutual_information, select_k_best
-from gangway.operators.profile import describe, low_cardinality
+from gangway.operators.profile import LOW_CARDINALITY, describe
 from gangway.operators.ranking import place_by, top_feature_names
-from gangway.operators.segments import crosstab_percent
-from gangway.plans.features import Preprocessed, TrainingData, feature_catalog
+from gangway.operators.segments import histogram_crosstab
+from gangway.plans.features import Preprocessed, TrainingData, readable_names
 from gangway.runtime import checkpoint, in_parallel, store
 from gangway.sources.tables import KEY, LABEL
 
@@ -31,28 +29,31 @@ def analysis_report(training: TrainingData, display_names: DataFrame | None, fol
     Inside ``folder`` it writes that table as ``features``, and beside it ``top_information``, ``top_correlations``,
     ``correlation_extremes``, ``correlation_matrix``, ``densities`` and ``survival_percentages``.
     """
-    spark = training.engineered.sparkSession
-    encoded, features = training.encoded(), training.encoder.feature_columns()
+    spark, encoder, encoded = training.engineered.sparkSession, training.encoder, training.encoded()
+    histogram = encoder.histogram(encoded)
 
     def correlate() -> DataFrame:
-        correlations = checkpoint(target_correlation(encoded, features, LABEL))
+        correlations = checkpoint(histogram_correlation(histogram))
         strongest = top_feature_names(correlations, F.abs("correlation"), TOP_BY_CORRELATION)
-        for_matrix = {**{name: features[name] for name in strongest}, LABEL: LABEL}
-        for_curves = {name: features[name] for name in strongest[:CHART_PANELS]}
+        for_matrix = {**encoder.feature_columns(strongest), LABEL: LABEL}
         in_parallel(
             spark,
             lambda: store(correlation_extremes(correlations, TOP_BY_CORRELATION), f"{folder}/correlation_extremes"),
             lambda: store(correlation_matrix(encoded, for_matrix), f"{folder}/correlation_matrix"),
-            lambda: store(survival_densities(encoded, for_curves), f"{folder}/densities"),
+            lambda: store(by_survival(class_density(histogram.only(strongest[:CHART_PANELS]))), f"{folder}/densities"),
         )
         return correlations
 
+    def tabulate() -> None:
+        percentages = histogram_crosstab(histogram, encoder.feature_names, LOW_CARDINALITY, CHART_PANELS)
+        store(by_survival(percentages), f"{folder}/survival_percentages")
+
     catalog, correlations, information, _ = in_parallel(
         spark,
-        partial(feature_catalog, training, display_names),
+        lambda: encoder.catalog(spark, readable_names(encoder, display_names)),
         correlate,
-        lambda: checkpoint(mutual_information(encoded, features, LABEL)),
-        lambda: store(survival_percentages(encoded, features), f"{folder}/survival_percentages"),
+        lambda: checkpoint(mutual_information(histogram)),
+        tabulate,
     )
     ranked = (
         catalog.join(correlations, "feature", "left")
@@ -79,34 +80,26 @@ def _rank(score: Column) -> Column:
     return F.when(score.isNotNull(), place_by(score))
 
 
-def survival_densities(df: DataFrame, features: NamedColumns) -> DataFrame:
-    """Density curves of the features for survivors and for the others."""
-    return class_density(df, features, LABEL).withColumnRenamed("label", LABEL)
-
-
-def survival_percentages(df: DataFrame, candidates: NamedColumns, n: int = CHART_PANELS) -> DataFrame:
-    """The percentage who died and survived at each level of the first ``n`` candidates that have few values."""
-    columns = named_columns(candidates)
-    kept = {name: columns[name] for name in low_cardinality(df, columns, n=n)}
-    names = {"negative_percent": "died_percent", "positive_percent": "survived_percent"}
-    return crosstab_percent(df, kept, LABEL).withColumnsRenamed(names)
+def by_survival(table: DataFrame) -> DataFrame:
+    """A density or crosstab table with its columns named after survival."""
+    names = {"label": LABEL, "negative_percent": "died_percent", "positive_percent": "survived_percent"}
+    return table.withColumnsRenamed(names)
 
 
 def describe_top_features(training: TrainingData, n: int = 10) -> DataFrame:
     """Summary statistics of the ``n`` features with the most mutual information, numbered by ``mi_rank``."""
-    encoded, features = training.encoded(), training.encoder.feature_columns()
-    best = top_feature_names(mutual_information(encoded, features, LABEL), "score", n)
-    summary = describe(encoded, {name: features[name] for name in best})
+    histogram = training.encoder.histogram(training.encoded())
+    best = top_feature_names(mutual_information(histogram), "score", n)
+    summary = describe(histogram.only(best))
     statistics = (F.when(F.abs(name) <= NOISE, 0.0).otherwise(F.col(name)).alias(name) for name in summary.columns[2:])
-    rank = F.array_position(F.lit(best), F.col("feature")).cast("int")
+    rank = F.array_position(F.lit(best).cast("array<string>"), F.col("feature")).cast("int")
     return summary.select(rank.alias("mi_rank"), "feature", "n", *statistics)
 
 
 def keep_best_features(tables: Preprocessed, k: int | Literal["all"] = 10) -> DataFrame:
     """Both tables reduced to the ``k`` features with the most mutual information in training, in model order."""
-    features = tables.encoder.feature_columns()
-    kept = select_k_best(tables.train, features, LABEL, k)
-    values = F.array(*(features[name] for name in kept)).cast("array<double>")
+    kept = tables.encoder.feature_columns(select_k_best(tables.encoder.histogram(tables.train), k))
+    values = F.array(*kept.values()).cast("array<double>")
     return stack_sources(train=tables.train, score=tables.score).select(
-        "source", KEY, F.lit(kept).alias("features"), values.alias("feature_values")
+        "source", KEY, F.lit(list(kept)).alias("features"), values.alias("feature_values")
     )

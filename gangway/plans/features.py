@@ -10,11 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.functions.categories import Bins, map_values
+from gangway.functions.categories import Bins
 from gangway.operators.binning import quantile_bins
 from gangway.operators.feature_encoder import FeatureEncoder, FeatureEncoderModel
 from gangway.operators.folds import FOLDS, SEED, assign_folds
-from gangway.operators.frames import rename_features, require_columns, select_features, without_nans
+from gangway.operators.frames import require_columns, select_features, without_nans
 from gangway.operators.groups import group_size_lookup
 from gangway.operators.impute import group_median_lookup, impute_constant, most_frequent, neighbour_lookup
 from gangway.operators.lookup import Lookup, attach
@@ -137,20 +137,8 @@ def preprocess(labelled: DataFrame, unlabelled: DataFrame) -> Preprocessed:
 
 
 def readable_names(encoder: FeatureEncoderModel, display_names: DataFrame | None) -> dict[str, str]:
-    """Each feature's name from a table ``(feature, display_name)``, or its own name if the table lacks it."""
-    names = {name: name for name in encoder.feature_names}
-    if display_names is not None:
-        wanted = display_names.where(F.col("feature").isin(list(names))).dropna(subset=["display_name"])
-        names.update(wanted.groupBy("feature").agg(F.min("display_name")).collect())
-    return names
-
-
-def feature_catalog(training: TrainingData, display_names: DataFrame | None) -> DataFrame:
-    """The encoded features in model order, each with its origin and ``display_name``."""
-    catalog = training.encoder.catalog(training.engineered.sparkSession)
-    return catalog.withColumn("display_name", map_values("feature", readable_names(training.encoder, display_names)))
-
-
-def readable_table(training: TrainingData, display_names: DataFrame | None) -> DataFrame:
-    """The encoded training table with one column per feature, under the display names."""
-    return rename_features(training.encoder.wide(training.encoded()), readable_names(training.encoder, display_names))
+    """The entries of a table ``(feature, display_name)`` that belong to the encoder's features."""
+    if display_names is None:
+        return {}
+    wanted = display_names.where(F.col("feature").isin(encoder.feature_names)).dropna(subset=["display_name"])
+    return dict(wanted.groupBy("feature").agg(F.min("display_name")).collect())

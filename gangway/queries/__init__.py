@@ -3,3 +3,22 @@
 A query that writes files takes an ``output`` folder; without one it uses a new folder in the cluster's shared folder.
 The ``*_sql`` modules state the same results in DuckDB's SQL, as an independent check for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+TOPICS = ("ingest", "profiling", "cleaning", "encoding", "analysis", "training", "evaluation", "ensembles", "streams")
+
+
+def available() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: value
+        for module in modules
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -9,6 +9,7 @@ from gangway.functions.categories import flag_equals
 from gangway.functions.columns import ColumnLike
 from gangway.operators import correlation, density, information
 from gangway.operators.ranking import top_feature_names
+from gangway.operators.summaries import Histogram
 from gangway.plans import analysis, passengers
 from gangway.plans.features import preprocess
 from gangway.queries.inputs import labelled, training_data, unlabelled
@@ -36,12 +37,12 @@ def select_k_best(spark: SparkSession, tables: str, k: int | Literal["all"] = 10
 
 def mutual_information(spark: SparkSession, tables: str) -> DataFrame:
     """Score how much each raw numeric feature tells about survival."""
-    return information.mutual_information(labelled(spark, tables), _screened_features(), LABEL)
+    return information.mutual_information(_screened_features(spark, tables))
 
 
 def approx_mutual_information(spark: SparkSession, tables: str) -> DataFrame:
     """Screen the raw numeric features by a cheaper estimate of their mutual information with survival."""
-    return information.approx_mutual_information(labelled(spark, tables), _screened_features(), LABEL)
+    return information.approx_mutual_information(_screened_features(spark, tables))
 
 
 def correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,21 +77,21 @@ def top_correlations_wide(spark: SparkSession, tables: str) -> DataFrame:
 
 def class_density(spark: SparkSession, tables: str) -> DataFrame:
     """Give density curves of the six strongest raw numeric features, for survivors and for the others."""
-    rows = labelled(spark, tables)
-    candidates = {**RAW_NUMBERS, "family_size": passengers.family_size(), "fare_per_person": passengers.fare_per_person()}
-    correlations = correlation.target_correlation(rows, candidates, LABEL)
-    strongest = top_feature_names(correlations, F.abs("correlation"), analysis.CHART_PANELS)
-    return analysis.survival_densities(rows, {name: candidates[name] for name in strongest})
+    derived = {"family_size": passengers.family_size(), "fare_per_person": passengers.fare_per_person()}
+    histogram = Histogram.of(labelled(spark, tables), {**RAW_NUMBERS, **derived}, LABEL)
+    strongest = top_feature_names(correlation.histogram_correlation(histogram), F.abs("correlation"), analysis.CHART_PANELS)
+    return analysis.by_survival(density.class_density(histogram.only(strongest)))
 
 
 def approx_class_density(spark: SparkSession, tables: str) -> DataFrame:
     """Give chart-quality density curves of the continuous features without shuffling their distinct values."""
     features = {"age": "age", "fare": "fare", "fare_per_person": passengers.fare_per_person()}
-    return density.approx_class_density(labelled(spark, tables), features, LABEL).withColumnRenamed("label", LABEL)
+    return analysis.by_survival(density.approx_class_density(labelled(spark, tables), features, LABEL))
 
 
-def _screened_features() -> dict[str, ColumnLike]:
-    return {**RAW_NUMBERS, "fare_per_person": passengers.fare_per_person(), "is_female": flag_equals("sex", "female")}
+def _screened_features(spark: SparkSession, tables: str) -> Histogram:
+    derived = {"fare_per_person": passengers.fare_per_person(), "is_female": flag_equals("sex", "female")}
+    return Histogram.of(labelled(spark, tables), {**RAW_NUMBERS, **derived}, LABEL)
 
 
 def _raw_categories() -> dict[str, ColumnLike]:

@@ -10,7 +10,7 @@ from gangway.operators.folds import FOLD, FOLDS
 from gangway.operators.frames import stack_sources
 from gangway.plans import features, passengers
 from gangway.queries.inputs import labelled, training_data, unlabelled
-from gangway.runtime import in_parallel, new_folder, store
+from gangway.runtime import new_folder, store
 from gangway.sources.tables import KEY, LABEL, read_table
 
 ORDER_ROLES = ColumnRoles(
@@ -78,14 +78,10 @@ def preprocess_features(spark: SparkSession, tables: str, output: str | None = N
 
 def feature_catalog(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """List the encoded features with their origins and readable names, and write the training table under those names."""
-    training, names = training_data(spark, tables), read_table(spark, tables, "display_names")
-    path = f"{output or new_folder(spark, 'features')}/readable"
-    catalog, _ = in_parallel(
-        spark,
-        lambda: features.feature_catalog(training, names),
-        lambda: store(features.readable_table(training, names), path),
-    )
-    return catalog
+    training = training_data(spark, tables)
+    names = features.readable_names(training.encoder, read_table(spark, tables, "display_names"))
+    store(training.encoder.wide(training.encoded(), names), f"{output or new_folder(spark, 'features')}/readable")
+    return training.encoder.catalog(spark, names)
 
 
 def _sources(spark: SparkSession, tables: str, **derived: Column) -> tuple[DataFrame, DataFrame]:

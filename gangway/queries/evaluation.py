@@ -1,9 +1,9 @@
-"""Evaluating the held-out scores and the logs of earlier cross-validation runs."""
+"""Evaluating the held-out scores of earlier cross-validation runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.operators import curves, metrics, training_logs
+from gangway.operators import curves, metrics
 from gangway.operators.frames import stack_levels
 from gangway.operators.ranking import place_by
 from gangway.sources.tables import KEY, LABEL, read_table
@@ -79,10 +79,5 @@ def segment_metrics(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def logged_learning_curves(spark: SparkSession, tables: str) -> DataFrame:
-    """Lay out the logged loss, accuracy and ROC area of earlier models by epoch and split, ready to plot."""
-    return training_logs.learning_curves(read_table(spark, tables, "training_logs"))
-
-
 def _held_out(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "holdout_scores").withColumnRenamed(LABEL, "label")

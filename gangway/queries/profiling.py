@@ -55,7 +55,9 @@ def survival_crosstab(spark: SparkSession, tables: str) -> DataFrame:
         "is_alone": passengers.is_alone(),
         "has_cabin": F.isnotnull("cabin").cast("int"),
     }
-    return analysis.survival_percentages(labelled(spark, tables), candidates)
+    rows = labelled(spark, tables)
+    kept = {name: candidates[name] for name in profile.low_cardinality(rows, candidates, n=analysis.CHART_PANELS)}
+    return analysis.by_survival(segments.crosstab_percent(rows, kept, LABEL))
 
 
 def class_sex_summary(spark: SparkSession, tables: str) -> DataFrame:

@@ -137,6 +137,14 @@ def fit_class_weighted(spark: SparkSession, tables: str) -> DataFrame:
     return with_prediction(scored, F.col("probability")).select(KEY, LABEL, "weight", "probability", "prediction")
 
 
+def fit_weighted_network(spark: SparkSession, tables: str) -> DataFrame:
+    """Train the two-path network with balanced class weights and a weight penalty, stopping by a held-out fifth."""
+    encoded, training_rows = _with_split(training_data(spark, tables))
+    schedule = Schedule(patience=10, l1=1e-4, l2=1e-4, class_weights=folds.balanced_weights(training_rows, LABEL))
+    (run,) = train(encoded, KEY, LABEL, [Trial(DEEP_AND_SHALLOW, VALIDATION_FOLD)], schedule)
+    return NetworkEnsemble([run.network]).transform(encoded).select(KEY, "split", LABEL, "probability", "prediction")
+
+
 def score_with_saved_ensemble(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Train and save an ensemble, then score from the saved files, beside the probabilities from before saving."""
     path = f"{output or new_folder(spark, 'training')}/model"
@@ -154,5 +162,5 @@ def score_with_saved_ensemble(spark: SparkSession, tables: str, output: str | No
 def _with_split(data: TrainingData) -> tuple[DataFrame, DataFrame]:
     """All encoded passengers with their ``split``, and those of the split ``train``."""
     split = F.when(F.col(folds.FOLD) == VALIDATION_FOLD, "valid").otherwise("train")
-    encoded = checkpoint(data.encoded_in_folds().select(KEY, LABEL, FEATURES, split.alias("split")))
+    encoded = checkpoint(data.encoded_in_folds().select(KEY, LABEL, FEATURES, folds.FOLD, split.alias("split")))
     return encoded, encoded.where("split = 'train'")

@@ -5,6 +5,7 @@ line is checked on its own with regular expressions, so bad lines can be set asi
 Lines come as rows ``(file_id, line_no, labelled, line_text)``, in a batch or a stream; a record never spans lines.
 """
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,13 +15,13 @@ from gangway.functions.numeric import finite_or_null
 from gangway.operators.lookup import Lookup, attach
 from gangway.runtime import in_parallel, store
 from gangway.sources.passengers import CSV_HEADER
-from gangway.sources.tables import KEY, LABEL, LABELLED_PASSENGERS
+from gangway.sources.tables import KEY, LABEL, LABELLED_PASSENGERS, PASSENGER_RECORD
 
 SKIPPED, GOOD, BAD = "skipped", "good", "bad"
 
-# One RFC 4180 field, quoted or plain. Possessive quantifiers keep matching linear, however long the field.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# One RFC 4180 field, quoted or plain, and its comma, directly after the previous match. Possessive quantifiers keep
+# matching linear, however long the field.
+_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _SAFE_WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
@@ -63,9 +64,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status``, the ``reason`` if it is bad, and the typed passenger columns."""
     labelled = F.col("labelled")
     label_fields = labelled.cast("int")
-    raw = {KEY: F.get("fields", 0), LABEL: F.when(labelled, F.get("fields", 1))}
-    raw |= {name: F.get("fields", label_fields + place) for place, name in enumerate(list(LABELLED_PASSENGERS)[2:], 1)}
-    typed = _with_fields(lines).withColumns({name: _parse(raw[name], kind) for name, kind in LABELLED_PASSENGERS.items()})
+    places = {KEY: F.lit(0), LABEL: F.when(labelled, 1)}
+    places |= {name: label_fields + place for place, name in enumerate(PASSENGER_RECORD, 1)}
+    split = _computed_once(_with_fields(lines), {f"raw_{name}": _unquoted(F.get("fields", at)) for name, at in places.items()})
+    raw = {name: F.col(f"raw_{name}") for name in places}
+    typed = _computed_once(split, {name: _parse(raw[name], kind) for name, kind in LABELLED_PASSENGERS.items()})
 
     reason = (
         F.when(F.col("fields").isNull(), "wrong quoting")
@@ -78,7 +81,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             reason = reason.when((raw[name] != "") & F.col(name).isNull(), f"{name} does not fit {kind}")
     text = F.col("text")
     status = F.when(text.isNull() | text.startswith(_HEADER_START), SKIPPED).when(F.isnull("reason"), GOOD).otherwise(BAD)
-    return typed.withColumn("reason", reason).withColumn("status", status).drop("text", "fields")
+    return typed.withColumn("reason", reason).select(*lines.columns, *LABELLED_PASSENGERS, "reason", status.alias("status"))
 
 
 def good_rows(classified: DataFrame) -> DataFrame:
@@ -125,7 +128,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         "file_id", F.posexplode(fields).alias("place", "value")
     )
     value = F.col("value")
-    observed = values.groupBy("file_id", "place").agg(
+    observed = values.withColumn("value", _unquoted(value)).groupBy("file_id", "place").agg(
         F.count("*").alias("records"),
         F.count_if(value == "").alias("empty_fields"),
         F.bool_and(value.rlike(_SAFE_WHOLE_NUMBER)).alias("whole"),
@@ -143,18 +146,22 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``text``, null for an empty line, and its unquoted ``fields``, null if the quoting is wrong."""
+    """Add ``text``, null for an empty line, and its ``fields`` as written, null if they do not make up the whole text."""
+    line, text, found = F.col("line_text"), F.col("text"), F.col("found")
+    trimmed = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    with_text = _computed_once(lines, {"text": F.when(~line.isin("", "\r"), trimmed)})
+    matched = _computed_once(with_text, {"found": F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD), 1)})
+    return _computed_once(matched, {"fields": F.when(F.array_join(found, ",") == text, found)}).drop("found")
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
 
-    line, text = F.col("line_text"), F.col("text")
-    trimmed = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return lines.withColumn("text", F.nullif(trimmed, F.lit(""))).withColumn(
-        "fields", F.when(text.rlike(_RECORD), F.transform(fields, unquote))
-    )
+def _computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns through a one-row generator. Spark would copy a plain projection into every later filter on it."""
+    return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _parse(field: Column, kind: str) -> Column:

@@ -1,8 +1,9 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -36,6 +37,13 @@ def run_sql(tables: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def column(df: DataFrame, name: str) -> list:
     """One column's values, in the order of the rows."""
     return [row[name] for row in df.collect()]
