@@ -41,7 +41,10 @@ class NetworkClassifier(Estimator):
 
 @dataclass
 class NetworkEnsemble(SavableModel):
-    """One or more networks. ``transform`` adds ``member_probabilities``, their mean ``probability`` and ``prediction``."""
+    """One or more trained networks.
+
+    ``transform`` adds their ``member_probabilities``, the mean ``probability`` and the ``prediction``.
+    """
 
     networks: Sequence[Network]
 
@@ -81,7 +84,7 @@ class NetworkEnsemble(SavableModel):
         return score_with_one(as_column(member), as_column(features).cast("array<float>"))
 
     def weight_importance(self, spark: SparkSession, feature_names: Sequence[str]) -> DataFrame:
-        """Per feature: its first-layer ``weights`` in each network, their mean size ``importance``, and its ``place``."""
+        """Per feature: its first-layer ``weights`` by network, their mean size ``importance``, and its ``place``."""
         weights = np.stack([network.input_weights() for network in self.networks], axis=1).astype(np.float64)
         rows = zip(feature_names, weights.tolist(), np.abs(weights).mean(axis=(1, 2)).tolist(), strict=True)
         table = small_frame(spark, rows, "feature string, weights array<array<double>>, importance double")

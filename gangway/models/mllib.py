@@ -50,7 +50,7 @@ def predict_proba(model: ProbabilisticClassificationModel, df: DataFrame, output
 
 @dataclass(frozen=True)
 class DiverseEnsemble:
-    """A network, a random forest and a logistic regression. Unlike models err differently, so their mean is steadier."""
+    """A network, a random forest and a logistic regression. They err differently, so their mean is steadier."""
 
     network: NetworkEnsemble
     others: Sequence[ProbabilisticClassificationModel]
@@ -61,7 +61,9 @@ class DiverseEnsemble:
     def fit(cls, df: DataFrame, key: str, label: str, seed: int = SEED) -> "DiverseEnsemble":
         """Train the three members side by side."""
         vectors = _with_vector(df).select(_VECTOR, label)
-        forest = RandomForestClassifier(labelCol=label, numTrees=20, maxDepth=7, minInstancesPerNode=5, seed=seed, **_COLUMNS)
+        forest = RandomForestClassifier(
+            labelCol=label, numTrees=20, maxDepth=7, minInstancesPerNode=5, seed=seed, **_COLUMNS
+        )
         regression = LogisticRegression(labelCol=label, regParam=0.005, tol=1e-4, **_COLUMNS)
         network, *others = in_parallel(
             df.sparkSession,

@@ -82,19 +82,27 @@ class Network:
         """The log-odds of each row."""
         return self._outputs(features, self.parameters())[-1][:, 0]
 
-    def gradient(self, features: np.ndarray, targets: np.ndarray, shares: np.ndarray, l1: float, l2: float) -> np.ndarray:
+    def gradient(
+        self, features: np.ndarray, targets: np.ndarray, shares: np.ndarray, l1: float, l2: float
+    ) -> np.ndarray:
         """The gradient of the rows' cross-entropies, weighted by ``shares``, plus the penalties on the kernels."""
-        parameters = self.parameters()
+        layers, parameters = self.architecture.layers(), self.parameters()
         outputs = self._outputs(features, parameters)
-        errors = {len(parameters): ((sigmoid(outputs[-1][:, 0]) - targets) * shares)[:, None]}
+        residuals = (sigmoid(outputs[-1][:, 0]) - targets) * shares
+        errors = {len(layers): residuals[:, None]}
         parts = []
-        for number, (sources, _) in reversed(list(enumerate(self.architecture.layers(), 1))):
-            kernel, error, start = parameters[number - 1][0], errors[number], 0
-            penalty = l1 * np.sign(kernel) + 2 * l2 * kernel if l1 or l2 else 0
-            parts[:0] = [(_joined(outputs, sources).T @ error + penalty).ravel(), error.sum(axis=0)]
-            for source in filter(None, sources):
-                stop = start + outputs[source].shape[1]
-                errors[source], start = (error @ kernel[start:stop].T) * (outputs[source] > 0), stop
+        for number in range(len(layers), 0, -1):
+            (sources, _), (kernel, _), error = layers[number - 1], parameters[number - 1], errors[number]
+            kernel_gradient = _joined(outputs, sources).T @ error
+            if l1 or l2:
+                kernel_gradient += l1 * np.sign(kernel) + 2 * l2 * kernel
+            parts = [kernel_gradient.ravel(), error.sum(axis=0), *parts]
+            if sources != [0]:
+                start = 0
+                for source in sources:
+                    stop = start + outputs[source].shape[1]
+                    errors[source] = (error @ kernel[start:stop].T) * (outputs[source] > 0)
+                    start = stop
         return np.concatenate(parts)
 
     def _outputs(self, features: np.ndarray, parameters: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:

@@ -4,11 +4,11 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,16 +65,14 @@ class Shards:
             yield from _vector_table(range(len(vectors)), shard, vectors).to_batches()
 
         def merge(group: pa.Table) -> pa.Table:
-            total = _add(group.sort_by("shard")["vector"].to_pylist())
-            return _vector_table([group["key"][0].as_py()], group["shard"][0].as_py() // fan_in, [total.tobytes()])
+            return _vector_table([group["key"][0].as_py()], group["branch"][0].as_py(), [_add(group).tobytes()])
 
-        fan_in = FAN_IN
         vectors, remaining = self.chunks.mapInArrow(on_shard, _VECTORS), self.count
-        while remaining > fan_in:
-            branches = vectors.withColumn("branch", F.expr(f"shard DIV {fan_in}")).groupBy("key", "branch")
-            vectors, remaining = branches.applyInArrow(merge, _VECTORS), math.ceil(remaining / fan_in)
-        by_key = groupby(sorted(vectors.collect(), key=lambda row: row[:2]), key=lambda row: row.key)
-        return [_add(row.vector for row in rows) for _, rows in by_key]
+        while remaining > FAN_IN:
+            branches = vectors.withColumn("branch", F.expr(f"shard DIV {FAN_IN}")).groupBy("key", "branch")
+            vectors, remaining = branches.applyInArrow(merge, _VECTORS), math.ceil(remaining / FAN_IN)
+        roots = vectors.toArrow()
+        return [_add(roots.filter(pc.equal(roots["key"], key))) for key in range(len(roots["key"].unique()))]
 
 
 @contextmanager
@@ -121,5 +119,5 @@ def _vector_table(keys: Iterable[int], shard: int, vectors: list[bytes]) -> pa.T
     return pa.table(columns, names=["key", "shard", "vector"])
 
 
-def _add(vectors: Iterable[bytes]) -> np.ndarray:
-    return sum(np.frombuffer(vector) for vector in vectors)
+def _add(vectors: pa.Table) -> np.ndarray:
+    return sum(np.frombuffer(vector.as_buffer()) for vector in vectors.sort_by("shard")["vector"])

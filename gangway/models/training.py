@@ -90,7 +90,7 @@ class Round(NamedTuple):
 
 @dataclass
 class Run:
-    """The course of one trial. ``network`` is the state after ``best_round``, the first with the lowest watched loss."""
+    """The course of one trial. ``network`` is that of ``best_round``, the first with the lowest watched loss."""
 
     trial: Trial
     schedule: Schedule
@@ -99,6 +99,11 @@ class Run:
     best_round: int = 0
     best_loss: float = math.inf
 
+    def __str__(self) -> str:
+        rows = "all rows" if self.trial.holdout is None else f"all but fold {self.trial.holdout}"
+        outcome = f"loss {self.best_loss:.4f} after {self.best_round} of {len(self.history)} passes"
+        return f"network {self.trial.architecture.name} on {rows}: {outcome}"
+
     @property
     def stalls(self) -> int:
         """How many rounds in a row have not improved."""
@@ -158,7 +163,7 @@ def train(
             totals = shards.sum(partial(_train_on_shard, [order for _, order in active], schedule, batch_size))
             active = [(run, _advance(run, order, total)) for (run, order), total in zip(active, totals)]
             for run in (run for run, _ in active if run.finished):
-                log.info("%s: best loss %.4f in round %d of %d", run.trial, run.best_loss, run.best_round, len(run.history))
+                log.info("trained %s", run)
                 on_finish(run)
             active = [(run, order) for run, order in active if not run.finished]
     return runs
@@ -203,8 +208,10 @@ class _Learner:
         by_label = np.float32([schedule.class_weights.get(label, 1.0) for label in (0, 1)])
         weights = by_label[chunk.labels.astype(np.intp)]
         rows = self.rng.permutation(np.flatnonzero(~held_out))
+        if not len(rows):
+            return
         self.rows += len(rows)
-        for batch in np.array_split(rows, math.ceil(len(rows) / batch_size)) if len(rows) else ():
+        for batch in np.array_split(rows, math.ceil(len(rows) / batch_size)):
             shares = weights[batch] / len(batch)
             self._step(self.network.gradient(features[batch], targets[batch], shares, schedule.l1, schedule.l2))
 

@@ -139,5 +139,6 @@ def stopping_report(spark: SparkSession, run: Run) -> DataFrame:
         (entry.number, entry.step_size, entry.train.loss, entry.valid.loss, baseline, entry.number == run.best_round)
         for entry in run.history
     ]
-    schema = "round_no int, step_size double, train_loss double, valid_loss double, baseline_loss double, is_best boolean"
+    schema = """round_no int, step_size double, train_loss double, valid_loss double, baseline_loss double,
+        is_best boolean"""
     return small_frame(spark, rows, schema)

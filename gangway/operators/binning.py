@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gangway.functions.categories import Bins
 from gangway.functions.numeric import nan_to_null
 from gangway.operators.quantiles import approx_quantiles, quantiles
+from gangway.runtime import for_sketching
 
 
 def quantile_bins(df: DataFrame, column: str, labels: Sequence[str], allow_equal_edges: bool = False) -> Bins:
@@ -24,5 +25,5 @@ def approx_quantile_bins(df: DataFrame, column: str, labels: Sequence[str]) -> B
     """Bins from a single scan: the outer edges are exact and the inner ones approximate."""
     value = nan_to_null(column)
     fractions = [Fraction(step, len(labels)) for step in range(1, len(labels))]
-    low, inner, high = df.agg(F.min(value), approx_quantiles(column, fractions), F.max(value)).first()
+    low, inner, high = for_sketching(df).agg(F.min(value), approx_quantiles(column, fractions), F.max(value)).first()
     return Bins((low, *(inner or [None] * len(fractions)), high), tuple(labels), include_lowest=True)

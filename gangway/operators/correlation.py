@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gangway.functions.categories import has_level
 from gangway.functions.columns import NamedColumns, as_column, name_at, named_columns
 from gangway.functions.numeric import finite_or_null
-from gangway.operators.frames import stack_levels, union_all
+from gangway.operators.frames import positions, stack_levels, union_all
 from gangway.operators.ranking import place_by, rank_features
 from gangway.operators.summaries import Histogram, feature_values, moments_of, vector_values, with_feature_names
 
@@ -125,7 +125,7 @@ def correlation_matrix(df: DataFrame, features: NamedColumns) -> DataFrame:
             ),
         )
     )
-    grid = df.sparkSession.range(1).selectExpr(f"explode({places}) AS a").selectExpr("a", f"explode({places}) AS b")
+    grid = positions(df.sparkSession, len(named), "a").selectExpr("a", f"explode({places}) AS b")
     return grid.join(pairs, ["a", "b"], "left").select(
         name_at(list(named), "a").alias("feature_a"),
         name_at(list(named), "b").alias("feature_b"),

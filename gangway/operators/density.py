@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gangway.functions.columns import NamedColumns
-from gangway.operators.summaries import Histogram, feature_values, moments_of, with_feature_names
-from gangway.runtime import collect_at_most, small_frame
+from gangway.operators.summaries import TWO_CLASSES_ONLY, Histogram, feature_values, moments_of, with_feature_names
+from gangway.runtime import broadcast_at_most
 
 GRID_POINTS = 200
 GRID_OVERHANG = 3
@@ -31,7 +31,7 @@ def class_density(histogram: Histogram, points: int = GRID_POINTS) -> DataFrame:
 
 
 def approx_class_density(df: DataFrame, features: NamedColumns, label: str, points: int = GRID_POINTS) -> DataFrame:
-    """Like ``class_density`` without an exact histogram: nearby values are merged into their mean before the shuffle."""
+    """Like ``class_density`` without an exact histogram: nearby values are merged before the shuffle."""
     values = feature_values(df, features, label)
     curves = _curves(moments_of(values), len(features), points)
     merged = (
@@ -56,8 +56,7 @@ def _curves(moments: DataFrame, features: int, points: int) -> DataFrame:
             f"(high - low + {2 * GRID_OVERHANG} * h) / {points - 1} AS spacing",
         )
     )
-    rows = collect_at_most(curves, 2 * features, "density curves need a label with at most two classes")
-    return F.broadcast(small_frame(moments.sparkSession, rows, curves.schema))
+    return broadcast_at_most(curves, 2 * features, TWO_CLASSES_ONLY)
 
 
 def _kernel_sums(histogram: DataFrame, curves: DataFrame, points: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
+from functools import cached_property
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
@@ -106,10 +107,11 @@ class OneHotLevels(SavableModel):
         """The column and level behind each indicator, in order."""
         return [(name, level) for name, levels in self.levels.items() for level in levels]
 
-    def flags(self) -> list[Column]:
-        """One 0/1 expression per indicator."""
+    @cached_property
+    def flags(self) -> dict[tuple[str, str], Column]:
+        """The 0/1 expression of each indicator by column and level, in order."""
         texts = {name: as_level(name) for name in self.levels}
-        return [flag_equals(texts[name], level) for name, level in self.pairs]
+        return {(name, level): flag_equals(texts[name], level) for name, level in self.pairs}
 
     def active_names(self, prefix: Callable[[str], str]) -> Column:
         """The sparse form: ``prefix(column)`` followed by the level, for each indicator that is 1."""
@@ -118,7 +120,8 @@ class OneHotLevels(SavableModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         unseen = row_sum([(~self._seen(name)).cast("int") for name in self.levels])
-        return dataset.withColumns({"indicators": F.array(*self.flags()).cast("array<int>"), "unseen_columns": unseen})
+        indicators = F.array(*self.flags.values()).cast("array<int>")
+        return dataset.withColumns({"indicators": indicators, "unseen_columns": unseen})
 
     def _seen(self, column: str) -> Column:
         return as_level(column).isin(self.levels[column])

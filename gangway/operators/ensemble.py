@@ -25,6 +25,12 @@ def distinct_scores(scores: DataFrame, key: str) -> DataFrame:
     return scores.select(key, "model_id", nan_to_null("probability").alias("probability")).distinct()
 
 
+def as_member_scores(scored: DataFrame, key: str) -> DataFrame:
+    """The array ``member_probabilities`` of a live ensemble as rows of scores, with models numbered from 1."""
+    members = scored.select(key, F.posexplode("member_probabilities").alias("place", "probability"))
+    return members.select(key, (F.col("place") + 1).alias("model_id"), "probability")
+
+
 def member_mean(probabilities: ColumnLike) -> Column:
     """The mean of an array of member probabilities; null if it is empty or holds a null."""
     members = as_column(probabilities)
@@ -41,16 +47,17 @@ def _if_complete(statistic: Column) -> Column:
     return F.when(F.count("probability") == F.count("*"), statistic)
 
 
+def _combined(mean: Column) -> Column:
+    return _if_complete(_settled(mean, F.min("probability"), F.max("probability"))).alias("probability")
+
+
 def ensemble_predict(scores: DataFrame, key: str, cut: float = DECISION_THRESHOLD) -> DataFrame:
     """Per key: ``members``, mean ``probability``, its population deviation ``uncertainty``, and ``prediction``."""
-    combined = (
-        distinct_scores(scores, key)
-        .groupBy(key)
-        .agg(
-            F.count("*").cast("int").alias("members"),
-            _if_complete(_settled(F.avg("probability"), F.min("probability"), F.max("probability"))).alias("probability"),
-            _if_complete(F.stddev_pop("probability")).alias("uncertainty"),
-        )
+    members = distinct_scores(scores, key)
+    combined = members.groupBy(key).agg(
+        F.count("*").cast("int").alias("members"),
+        _combined(F.avg("probability")),
+        _if_complete(F.stddev_pop("probability")).alias("uncertainty"),
     )
     return combined.withColumn("prediction", threshold("probability", cut))
 
@@ -70,7 +77,7 @@ def ensemble_weighted(scores: DataFrame, key: str, weights: DataFrame, cut: floa
     combined = weighted.groupBy(key).agg(
         F.count("*").cast("int").alias("members"),
         F.sum(weight).alias("weight_sum"),
-        _if_complete(_settled(mean, F.min("probability"), F.max("probability"))).alias("probability"),
+        _combined(mean),
     )
     return combined.withColumn("prediction", threshold("probability", cut))
 
@@ -79,11 +86,13 @@ def compare_with_members(scores: DataFrame, key: str, outcomes: DataFrame, label
     """Per model, over its rows with a known label: its accuracy, the ensemble's, and how often the two agree."""
     members = distinct_scores(scores, key)
     verdicts = ensemble_predict(scores, key).select(key, F.col("prediction").alias("ensemble"))
-    judged = members.join(verdicts.join(outcomes.select(key, label), key), key)
+    compared = members.join(verdicts.join(outcomes.select(key, label), key), key)
     member, ensemble, actual = threshold("probability"), F.col("ensemble"), as_column(label)
-    shares = {"member_accuracy": member == actual, "ensemble_accuracy": ensemble == actual, "agreement": member == ensemble}
-    return judged.groupBy("model_id").agg(
-        F.count("*").alias("n"), *(F.avg(holds.cast("int")).alias(name) for name, holds in shares.items())
+    return compared.groupBy("model_id").agg(
+        F.count("*").alias("n"),
+        F.avg((member == actual).cast("int")).alias("member_accuracy"),
+        F.avg((ensemble == actual).cast("int")).alias("ensemble_accuracy"),
+        F.avg((member == ensemble).cast("int")).alias("agreement"),
     )
 
 
@@ -115,7 +124,8 @@ def _prediction_counts(prediction: str) -> list[Column]:
 def probability_histogram(predictions: DataFrame, edges: Sequence[float] = PROBABILITY_BANDS) -> DataFrame:
     """``n`` and ``share`` of all rows in each band ``[lower, upper)``. The last band is closed; empty bands stay."""
     probability = nan_to_null("probability")
-    band = F.when(probability.between(edges[0], edges[-1]), sum((probability >= edge).cast("int") for edge in edges[:-1]))
+    edges_reached = sum((probability >= edge).cast("int") for edge in edges[:-1])
+    band = F.when(probability.between(edges[0], edges[-1]), edges_reached)
     bands = small_frame(
         predictions.sparkSession,
         [(number, low, high, 0) for number, (low, high) in enumerate(zip(edges, edges[1:]), 1)],

@@ -1,5 +1,6 @@
 """A Spark ML stage that turns any labelled table into model features, given the role of each column."""
 
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -9,7 +10,6 @@ from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.functions.categories import has_level
 from gangway.functions.columns import as_column
 from gangway.operators.encoders import OneHotLevels, RobustScaler, TargetCodes
 from gangway.operators.frames import rename_features, require_columns
@@ -55,10 +55,6 @@ class Feature(NamedTuple):
         """Such as ``num__age`` or ``cat_onehot__sex_male``."""
         return f"{self.kind}__{self.source_column}" + ("" if self.level is None else f"_{self.level}")
 
-    def column(self) -> Column:
-        """The feature as an expression over a transformed table."""
-        return has_level(self.source_column, self.level) if self.kind == ONE_HOT else as_column(self.name)
-
 
 class FeatureEncoder(Estimator):
     """Learns scales, levels and target codes from a labelled table."""
@@ -79,7 +75,10 @@ class FeatureEncoder(Estimator):
                 for column in roles.target
             ),
         )
-        return FeatureEncoderModel(roles, scaler, levels, codes)
+        model = FeatureEncoderModel(roles, scaler, levels, codes)
+        if clashes := [name for name, count in Counter(model.feature_names).items() if count > 1]:
+            raise ValueError(f"several features would be named {', '.join(clashes)}; rename one of their columns")
+        return model
 
 
 @dataclass
@@ -125,11 +124,18 @@ class FeatureEncoderModel(SavableModel):
     @property
     def readable_columns(self) -> list[str]:
         """The columns of the readable form, in model order."""
-        return list(dict.fromkeys("indicators" if item.kind == ONE_HOT else item.name for item in self.features))
+        names = [item.name for item in self.features if item.kind != ONE_HOT]
+        names.insert(len(self.roles.numeric), "indicators")
+        return names
 
     def feature_columns(self, only: Collection[str] | None = None) -> dict[str, Column]:
         """All features, or ``only`` some, by name and in model order, as expressions over a transformed table."""
-        return {item.name: item.column() for item in self.features if only is None or item.name in only}
+        flags = self.levels.flags
+        return {
+            item.name: flags[item.source_column, item.level] if item.kind == ONE_HOT else as_column(item.name)
+            for item in self.features
+            if only is None or item.name in only
+        }
 
     def wide(self, encoded: DataFrame, display_names: Mapping[str, str] | None = None) -> DataFrame:
         """A transformed table reduced to its key, its label if it has one, and one column per feature."""
@@ -146,7 +152,10 @@ class FeatureEncoderModel(SavableModel):
     def catalog(self, spark: SparkSession, display_names: Mapping[str, str] | None = None) -> DataFrame:
         """The features in model order, numbered from 1, each with its origin and its display name or else its own."""
         names = display_names or {}
-        rows = [(place, item.name, *item, names.get(item.name, item.name)) for place, item in enumerate(self.features, 1)]
+        rows = [
+            (number, item.name, item.kind, item.source_column, item.level, names.get(item.name, item.name))
+            for number, item in enumerate(self.features, 1)
+        ]
         schema = "feature_no int, feature string, kind string, source_column string, level string, display_name string"
         return small_frame(spark, rows, schema)
 
@@ -167,4 +176,5 @@ class FeatureEncoderModel(SavableModel):
             TargetCodes.from_state(document, lambda name, place=place: table(f"{name}-{place}"))
             for place, document in enumerate(state["codes"])
         ]
-        return cls(ColumnRoles(**state["roles"]), RobustScaler(**state["scaler"]), OneHotLevels(**state["levels"]), codes)
+        scaler, levels = RobustScaler(**state["scaler"]), OneHotLevels(**state["levels"])
+        return cls(ColumnRoles(**state["roles"]), scaler, levels, codes)

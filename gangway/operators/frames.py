@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -19,10 +19,19 @@ def require_columns(df: DataFrame, needed: Iterable[str], what: str = "the table
         raise ValueError(f"{what} lacks the column(s) {', '.join(absent)}; it has {', '.join(df.columns)}")
 
 
+def float_columns(df: DataFrame) -> list[str]:
+    """The columns that can hold NaN."""
+    return [field.name for field in df.schema if isinstance(field.dataType, (DoubleType, FloatType))]
+
+
 def without_nans(df: DataFrame) -> DataFrame:
     """The table with null in place of NaN in every floating-point column."""
-    floats = [field.name for field in df.schema if isinstance(field.dataType, (DoubleType, FloatType))]
-    return df.withColumns({name: nan_to_null(name) for name in floats})
+    return df.withColumns({name: nan_to_null(name) for name in float_columns(df)})
+
+
+def positions(spark: SparkSession, count: int, name: str) -> DataFrame:
+    """The numbers below ``count``. Added to an aggregation, they give a row even to a feature without values."""
+    return spark.range(count, numPartitions=1).select(F.col("id").cast("int").alias(name))
 
 
 def select_features(df: DataFrame, key: str, label: str, drop: Iterable[str]) -> DataFrame:

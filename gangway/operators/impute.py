@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gangway.functions.columns import as_column
 from gangway.functions.numeric import guard_nan, nan_to_null
-from gangway.operators.frames import without_nans
+from gangway.operators.frames import float_columns, without_nans
 from gangway.operators.lookup import Lookup, attach
 from gangway.operators.neighbours import nearest_donors
 from gangway.operators.quantiles import MEDIAN, group_medians, quantiles
@@ -18,11 +18,9 @@ from gangway.persistence import SavableModel
 
 def impute_constant(df: DataFrame, columns: Sequence[str], value: Any) -> DataFrame:
     """Fill the gaps of ``columns`` with one value."""
-    floats = {name for name, kind in df.dtypes if kind in ("double", "float")}
-    filled = {
-        name: guard_nan(name, value) if name in floats else F.coalesce(as_column(name), F.lit(value)) for name in columns
-    }
-    return df.withColumns(filled)
+    floats = float_columns(df)
+    present = {name: nan_to_null(name) if name in floats else as_column(name) for name in columns}
+    return df.withColumns({name: F.coalesce(column, F.lit(value)) for name, column in present.items()})
 
 
 def most_frequent(df: DataFrame, column: str) -> Any:
@@ -63,12 +61,17 @@ def impute_group_median(df: DataFrame, key: str, column: str, by: Sequence[str])
     return joined.withColumn(column, F.coalesce(nan_to_null(column), "group_median"))
 
 
-def neighbour_lookup(df: DataFrame, key: str, target: str, cells: Sequence[str], axis: str, k: int = 5) -> Lookup:
-    """``estimate`` and ``donor_ids`` for each point at which ``target`` is missing; see ``nearest_donors``.
+def neighbour_lookup(
+    df: DataFrame, key: str, target: str, cells: Sequence[str], axis: str, k: int = 5, with_donors: bool = False
+) -> Lookup:
+    """The ``estimate``, and on request the ``donor_ids``, for the rows that lack ``target``; see ``nearest_donors``.
 
-    A point that shares no coordinate with any donor gets the mean of all present values.
+    A row that shares no coordinate with any donor gets the mean of all present values.
     """
-    lookup = Lookup.build(nearest_donors(df, key, target, cells, axis, k), [*cells, axis])
+    answers = nearest_donors(df, key, target, cells, axis, k)
+    if not with_donors:
+        answers = answers.drop("donor_ids")
+    lookup = Lookup.build(answers, [*cells, axis], needed=nan_to_null(target).isNull())
     if lookup.table.where("estimate IS NULL").isEmpty():
         return lookup
     mean = df.agg(F.avg(nan_to_null(target))).first()[0]
@@ -81,11 +84,9 @@ def impute_knn(
     """Fill the gaps of ``target`` from the ``k`` nearest rows. ``donor_ids`` names them, and is null for other rows.
 
     ``axis_step`` trades accuracy for speed by rounding the axis first. The search then grows with the range of the
-    axis and not with the rows, and no difference along the axis is misjudged by more than one step.
+    axis and not with the rows, and no difference along the axis is off by more than one step.
     """
     position = nan_to_null(axis) if axis_step is None else F.rint(nan_to_null(axis) / axis_step) * axis_step
     rows = without_nans(df).withColumn("_position", position)
-    joined = attach(rows, neighbour_lookup(rows, key, target, cells, "_position", k), row_key=key)
-    given = as_column(target)
-    filled = {target: F.coalesce(given, "estimate"), "donor_ids": F.when(given.isNull(), F.col("donor_ids"))}
-    return joined.withColumns(filled).drop("estimate", "_position")
+    joined = attach(rows, neighbour_lookup(rows, key, target, cells, "_position", k, with_donors=True), row_key=key)
+    return joined.withColumn(target, F.coalesce(as_column(target), "estimate")).drop("estimate", "_position")

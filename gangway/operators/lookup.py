@@ -8,27 +8,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from gangway.functions.columns import as_column
-from gangway.runtime import checkpoint, shuffle_partitions
+from gangway.operators.frames import union_all
+from gangway.runtime import checkpoint, for_sketching, shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.gangway.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 # Keys with at least this share of the rows are salted, so there are at most a thousand of them.
 HOT_SHARE = 0.001
+# With only a handful of salts, several would hash to the same partition.
+MIN_SALTS = 64
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table of measured size with at most one row per key. Null is an ordinary key value."""
+    """A computed table of measured size with at most one row per key. Null is an ordinary key value.
+
+    If the condition ``needed`` is set, only the rows that meet it are looked up.
+    """
 
     table: DataFrame
     on: tuple[str, ...]
     size_in_bytes: int
+    needed: Column | None = None
 
     @classmethod
-    def build(cls, table: DataFrame, on: Sequence[str]) -> "Lookup":
+    def build(cls, table: DataFrame, on: Sequence[str], needed: Column | None = None) -> "Lookup":
         """Compute and measure ``table``."""
         stored = checkpoint(table)
-        return cls(stored, tuple(on), stored.agg(F.sum(_row_bytes(stored))).first()[0] or 0)
+        return cls(stored, tuple(on), stored.agg(F.sum(_row_bytes(stored))).first()[0] or 0, needed)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -51,22 +58,29 @@ def attach(rows: DataFrame, *lookups: Lookup, row_key: str) -> DataFrame:
     large = [] if rows.isStreaming else [place for place, lookup in enumerate(lookups) if not lookup.fits_broadcast]
     hot = dict(zip(large, _hot_keys(rows, [lookups[place] for place in large])))
     for place, lookup in enumerate(lookups):
-        if hot.get(place):
-            rows = _salted_join(rows, lookup, hot[place], row_key)
+        if lookup.fits_broadcast:
+            rows = attach_by_key(rows, F.broadcast(lookup.table), lookup.on, lookup.needed)
+        elif lookup.needed is None:
+            rows = _salted_join(rows, lookup, hot.get(place), row_key)
         else:
-            rows = attach_by_key(rows, F.broadcast(lookup.table) if lookup.fits_broadcast else lookup.table, lookup.on)
+            # The other rows bypass the shuffle.
+            joined = _salted_join(rows.where(lookup.needed), lookup, hot.get(place), row_key)
+            rows = union_all([joined, rows.where(~lookup.needed.eqNullSafe(True))])
     return rows
 
 
-def attach_by_key(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+def attach_by_key(rows: DataFrame, table: DataFrame, on: Sequence[str], needed: Column | None = None) -> DataFrame:
     """A left join in which null keys match each other and the columns of ``rows`` keep their order."""
     aliases = {name: f"_key_{place}" for place, name in enumerate(on)}
     matches = [as_column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
+    conditions = matches if needed is None else [*matches, needed]
+    return rows.join(table.withColumnsRenamed(aliases), conditions, "left").drop(*aliases.values())
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int], row_key: str) -> DataFrame:
-    salts = shuffle_partitions(rows.sparkSession)
+def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int] | None, row_key: str) -> DataFrame:
+    if not hot_hashes:
+        return attach_by_key(rows, lookup.table.hint("merge"), lookup.on)
+    salts = max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
     is_hot = F.expr(f"_hash IN ({', '.join(map(str, hot_hashes))})")
     own_salt = F.when(is_hot, F.pmod(F.hash(as_column(row_key)), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
@@ -80,7 +94,7 @@ def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
     if not lookups:
         return []
     hashes = rows.select(*(lookup.key_hash().alias(f"hash_{place}") for place, lookup in enumerate(lookups)))
-    return list(hashes.freqItems(hashes.columns, HOT_SHARE).first())
+    return list(for_sketching(hashes).freqItems(hashes.columns, HOT_SHARE).first())
 
 
 def _row_bytes(table: DataFrame) -> Column:

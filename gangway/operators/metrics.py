@@ -5,20 +5,22 @@ A missing probability counts as 0.5, and a row is predicted positive strictly ab
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gangway.functions.losses import LABEL_SMOOTHING, cross_entropy, focal
-from gangway.functions.numeric import DECISION_THRESHOLD, clip, guard_nan, threshold
+from gangway.functions.numeric import DECISION_THRESHOLD, clip, guard_nan, ratio, threshold
 
 UNDECIDED = 0.5
 EPSILON = 1e-7
 
 
 def usable_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ``by`` columns, ``label``, and ``probability`` with its gaps filled."""
-    return scored.select(*by, "label", guard_nan("probability", UNDECIDED).alias("probability"))
+    """The labelled rows with their ``by`` columns, ``label``, and ``probability`` with its gaps filled."""
+    probability = guard_nan("probability", UNDECIDED)
+    return scored.where("label IS NOT NULL").select(*by, "label", probability.alias("probability"))
 
 
 def confusion_cells(label: Column, prediction: Column) -> dict[str, Column]:
@@ -50,30 +52,49 @@ def precision_recall_f1(scored: DataFrame, by: Sequence[str] = (), epsilon: floa
     precision = F.col("tp") / (F.expr("tp + fp") + epsilon)
     recall = F.col("tp") / (F.expr("tp + fn") + epsilon)
     f1 = 2 * precision * recall / (precision + recall + epsilon)
-    return confusion_counts(scored, by).select(*by, precision.alias("precision"), recall.alias("recall"), f1.alias("f1"))
+    counts = confusion_counts(scored, by)
+    return counts.select(*by, precision.alias("precision"), recall.alias("recall"), f1.alias("f1"))
 
 
 def classification_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support of each class that occurs or is predicted, and their two averages."""
-    scores = ("precision", "recall", "f1")
+    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
+    rows = tp + fp + fn + tn
+    negative, positive = _ClassScores.of(tn, fn, fp), _ClassScores.of(tp, fp, fn)
 
-    def class_entry(name: str, hit: str, false_alarm: str, miss: str) -> str:
-        return f"""if({hit} + {false_alarm} + {miss} = 0, NULL, named_struct(
-            'entry', '{name}',
-            'precision', coalesce(try_divide({hit}, {hit} + {false_alarm}), 0),
-            'recall', coalesce(try_divide({hit}, {hit} + {miss}), 0),
-            'f1', try_divide(2 * {hit}, 2 * {hit} + {false_alarm} + {miss}),
-            'support', {hit} + {miss}))"""
+    def average(negative_weight: Column, positive_weight: Column) -> _ClassScores:
+        total = negative_weight + positive_weight
+        pairs = zip(negative.scores, positive.scores)
+        return _ClassScores([ratio(a * negative_weight + b * positive_weight, total) for a, b in pairs], rows, rows > 0)
 
-    def average_entry(name: str, weight: str) -> str:
-        means = (f"'{score}', aggregate(classes, 0D, (total, c) -> total + c.{score} * {weight})" for score in scores)
-        return f"named_struct('entry', '{name}', {', '.join(means)}, 'support', n)"
+    entries = {
+        "0": negative,
+        "1": positive,
+        "macro avg": average(negative.occurs.cast("int"), positive.occurs.cast("int")),
+        "weighted avg": average(negative.support, positive.support),
+    }
+    report = F.inline(F.array(*(scores.as_struct(name) for name, scores in entries.items())))
+    counts = confusion_counts(scored, by)
+    return counts.select(*by, report, ratio(tp + tn, rows).alias("accuracy")).where("occurs").drop("occurs")
 
-    classes = f"array_compact(array({class_entry('0', 'tn', 'fn', 'fp')}, {class_entry('1', 'tp', 'fp', 'fn')}))"
-    averages = f"array({average_entry('macro avg', '1 / size(classes)')}, {average_entry('weighted avg', 'c.support / n')})"
-    counts = confusion_counts(scored, by).selectExpr("*", "tp + fp + fn + tn AS n", f"{classes} AS classes")
-    entries = F.expr(f"inline(concat(classes, {averages}))")
-    return counts.where("n > 0").select(*by, entries, F.expr("(tp + tn) / n AS accuracy"))
+
+class _ClassScores(NamedTuple):
+    """One row of the classification report: precision, recall and F1, each 0 where undefined."""
+
+    scores: Sequence[Column]
+    support: Column
+    occurs: Column
+
+    @classmethod
+    def of(cls, hits: Column, false_alarms: Column, misses: Column) -> "_ClassScores":
+        predicted, actual = hits + false_alarms, hits + misses
+        scores = [ratio(hits, predicted), ratio(hits, actual), ratio(2 * hits, predicted + actual)]
+        return cls([F.coalesce(score, F.lit(0.0)) for score in scores], actual, predicted + actual > 0)
+
+    def as_struct(self, entry: str) -> Column:
+        names = ("entry", "precision", "recall", "f1", "support", "occurs")
+        values = (F.lit(entry), *self.scores, self.support, self.occurs)
+        return F.struct(*(value.alias(name) for name, value in zip(names, values)))
 
 
 def log_loss(scored: DataFrame, by: Sequence[str] = (), smoothing: float = LABEL_SMOOTHING) -> DataFrame:
@@ -95,20 +116,10 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str] = (), steps: int = 100)
 
     Each row is counted once, under the highest step that it exceeds; running sums over the steps give the rest.
     """
-    probability = F.col("probability")
-    nearest = F.rint(probability * steps)
-    exceeded = clip(F.when(probability > nearest / steps, nearest).otherwise(nearest - 1), 0, steps - 1).cast("int")
-    counts = (
-        usable_scores(scored, by)
-        .groupBy(*by, exceeded.alias("step"))
-        .agg(F.expr("struct(count_if(label = 1) AS positives, count_if(label = 0) AS negatives) AS counts"))
-        .groupBy(*by)
-        .agg(F.expr("map_from_entries(collect_list(struct(step, counts))) AS by_step"))
-        .select(*by, "by_step", F.expr(f"explode(sequence(0, {steps - 1})) AS step"))
-    )
+    counts = _counts_by_step(scored, by, steps)
     group = Window.partitionBy(*by)
     above = group.orderBy(F.desc("step"))
-    positives, negatives = (F.expr(f"coalesce(by_step[step].{name}, 0)") for name in ("positives", "negatives"))
+    positives, negatives = F.col("positives"), F.col("negatives")
     cells = counts.select(
         *by,
         "step",
@@ -125,3 +136,21 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str] = (), steps: int = 100)
             "is_best": F.row_number().over(group.orderBy(F.expr("tp + tn").desc(), "step")) == 1,
         }
     )
+
+
+def _counts_by_step(scored: DataFrame, by: Sequence[str], steps: int) -> DataFrame:
+    """Per group and step from 0, the ``positives`` and ``negatives`` that exceed this step and no higher one."""
+    probability = F.col("probability")
+    nearest = F.rint(probability * steps)
+    exceeded = F.when(probability > nearest / steps, nearest).otherwise(nearest - 1)
+    occupied = (
+        usable_scores(scored, by)
+        .groupBy(*by, clip(exceeded, 0, steps - 1).alias("exceeded"))
+        .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
+    )
+    # A group has at most one entry per step, however many rows it has.
+    entries = F.collect_list(F.struct(F.col("exceeded").cast("int"), F.struct("positives", "negatives")))
+    by_step = occupied.groupBy(*by).agg(F.map_from_entries(entries).alias("by_step"))
+    every_step = by_step.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
+    filled = (F.expr(f"coalesce(by_step[step].{name}, 0) AS {name}") for name in ("positives", "negatives"))
+    return every_step.select(*by, "step", *filled)

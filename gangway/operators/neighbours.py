@@ -25,12 +25,12 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from gangway.functions.columns import as_column
 from gangway.functions.numeric import nan_to_null
 from gangway.operators.frames import union_all
-from gangway.operators.ordering import BLOCK, Blocks, block_count, margins
+from gangway.operators.ordering import BLOCK, Blocks, margins
 from gangway.runtime import checkpoint
 
 DISTANCE_DECIMALS = 8
 # A block is searched in memory, so its size is bounded whatever the cluster's settings.
-MAX_POINTS_PER_BLOCK = 200_000
+POINTS_PER_BLOCK = 100_000
 # The block of the questions that have no position on the axis.
 _OFF_AXIS = -1
 
@@ -50,7 +50,7 @@ def nearest_donors(df: DataFrame, key: str, target: str, cells: Sequence[str], a
 
     # Donors further apart on the axis than this cannot tie after rounding.
     tie_width = 2 * math.sqrt((len(cells) + 1) * 10.0**-DISTANCE_DECIMALS)
-    blocked = _into_blocks(points, points.count(), cell, k, tie_width)
+    blocked = _into_blocks(points, cell, k, tie_width)
     schema = StructType([StructField(name, DoubleType()) for name in (*cell, "axis", "estimate")])
     schema.add("donor_ids", ArrayType(rows.schema["key"].dataType))
     answers = blocked.groupBy(BLOCK).applyInArrow(lambda block: _search(block, cell, k, tie_width), schema)
@@ -62,11 +62,10 @@ def _lowest_keys(rows: DataFrame, by: Sequence, k: int) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*by).orderBy("key"))).where(f"_rank <= {k}")
 
 
-def _into_blocks(points: DataFrame, count: int, cell: Sequence[str], k: int, tie_width: float) -> DataFrame:
+def _into_blocks(points: DataFrame, cell: Sequence[str], k: int, tie_width: float) -> DataFrame:
     """Give every question one block, and every donor all blocks in which it may be needed."""
-    wanted = max(block_count(points.sparkSession, count), math.ceil(count / MAX_POINTS_PER_BLOCK))
     on_axis = points.where("axis IS NOT NULL").withColumn("slot", F.rint(F.col("axis") / tie_width))
-    blocks = Blocks.fit(on_axis, "slot", wanted)
+    blocks = Blocks.fit(on_axis, "slot", POINTS_PER_BLOCK)
     placed = blocks.assign(on_axis, "slot")
     donors = points.where("value IS NOT NULL")
     parts = [
@@ -77,7 +76,7 @@ def _into_blocks(points: DataFrame, count: int, cell: Sequence[str], k: int, tie
         points.where("value IS NULL AND axis IS NULL").withColumn(BLOCK, F.lit(_OFF_AXIS)),
         _lowest_keys(donors, cell, k).drop("axis", "_rank").withColumn(BLOCK, F.lit(_OFF_AXIS)),
     ]
-    if blocks.last:
+    if blocks.cuts:
         # The nearest k slots hold k donors, and only the slot after them can still hold a tie.
         parts.append(margins(placed.where("value IS NOT NULL"), cell, "slot", k + 1, blocks))
     return union_all(parts).drop("slot")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gangway.functions.columns import ColumnLike, as_column
@@ -20,12 +20,9 @@ from gangway.runtime import shuffle_partitions
 BLOCK = "_block"
 # Several blocks per shuffle partition even out the luck of hashing blocks to partitions.
 BLOCKS_PER_PARTITION = 4
-MIN_ROWS_PER_BLOCK = 20_000
-
-
-def block_count(spark: SparkSession, rows: int) -> int:
-    """Enough blocks to keep the cluster busy, unless there are too few rows to be worth splitting that far."""
-    return min(BLOCKS_PER_PARTITION * shuffle_partitions(spark), math.ceil(rows / MIN_ROWS_PER_BLOCK))
+# Fewer rows than this are not worth a task of their own.
+MIN_ROWS_PER_BLOCK = 100_000
+SAMPLED_ROWS_PER_BLOCK = 200
 
 
 @dataclass(frozen=True)
@@ -35,14 +32,21 @@ class Blocks:
     cuts: tuple[float, ...]
 
     @classmethod
-    def fit(cls, df: DataFrame, column: ColumnLike, count: int | None = None) -> "Blocks":
-        """Cut at approximate quantiles into at most ``count`` blocks, by default a few per shuffle partition."""
-        if count is None:
-            count = BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    def fit(cls, stored: DataFrame, column: ColumnLike, rows_per_block: int | None = None) -> "Blocks":
+        """Cut a stored table into blocks of about ``rows_per_block`` rows, by default a few per shuffle partition.
+
+        Like Spark's own range partitioning, this places the cuts by a sample.
+        """
+        rows = stored.count()
+        if rows_per_block is None:
+            wanted_blocks = BLOCKS_PER_PARTITION * shuffle_partitions(stored.sparkSession)
+            rows_per_block = max(MIN_ROWS_PER_BLOCK, math.ceil(rows / wanted_blocks))
+        count = math.ceil(rows / rows_per_block)
         if count <= 1:
             return cls(())
+        sample = stored.sample(min(1.0, SAMPLED_ROWS_PER_BLOCK / rows_per_block), seed=0)
         fractions = number_array([step / count for step in range(1, count)])
-        cuts = df.agg(F.percentile_approx(finite_or_null(column), fractions, 10 * count)).first()[0]
+        cuts = sample.agg(F.percentile_approx(finite_or_null(column), fractions, 20 * count)).first()[0]
         return cls(tuple(sorted({cut + 0.0 for cut in cuts or ()})))
 
     @property
@@ -61,28 +65,37 @@ class Blocks:
         return bucketed.withColumn(BLOCK, F.col("_bucket").cast("int")).drop("_cut_value", "_bucket")
 
 
-def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], columns: Sequence[str]) -> DataFrame:
+def running_totals(
+    df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], columns: Sequence[str], blocks: Blocks
+) -> DataFrame:
     """Add ``<column>_so_far``, the sum up to and including each row of its group, and ``<column>_total``.
 
-    Rows count in order of ``BLOCK`` and, within a block, of ``order``. Null is an ordinary group value.
+    Rows count in ascending ``order``, whose first entry ``blocks`` cuts. Null is an ordinary group value.
     """
     # Structs with nulls inside compare equal, so the window and the join can share one plain partitioning key.
-    rows = df.withColumn("_part", F.struct(*by, BLOCK))
+    rows = blocks.assign(df, order[0]).withColumn("_part", F.struct(*by, BLOCK))
+    part = Window.partitionBy("_part")
+    up_to_here = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if blocks.cuts:
+        rows = rows.join(_block_offsets(rows, by, columns), "_part")
+        totals = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(up_to_here) for name in columns}
+    else:
+        totals = {f"{name}_so_far": F.sum(name).over(up_to_here) for name in columns}
+        totals |= {f"{name}_total": F.sum(name).over(part) for name in columns}
+    return rows.withColumns(totals).drop("_part", BLOCK)
+
+
+def _block_offsets(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group and block, the sums over the group's earlier blocks and over all of them."""
     group = Window.partitionBy(*(F.col("_part")[name] for name in by)).orderBy(F.col("_part")[BLOCK])
     earlier_blocks = group.rowsBetween(Window.unboundedPreceding, -1)
     all_blocks = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        rows.groupBy("_part")
-        .agg(*(F.sum(name).alias(name) for name in columns))
-        .select(
-            "_part",
-            *(F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(f"{name}_so_far") for name in columns),
-            *(F.sum(name).over(all_blocks).alias(f"{name}_total") for name in columns),
-        )
+    sums = rows.groupBy("_part").agg(*(F.sum(name).alias(name) for name in columns))
+    return sums.select(
+        "_part",
+        *(F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(f"{name}_so_far") for name in columns),
+        *(F.sum(name).over(all_blocks).alias(f"{name}_total") for name in columns),
     )
-    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in columns}
-    return rows.join(offsets, "_part").withColumns(totals).drop("_part")
 
 
 def margins(df: DataFrame, by: Sequence[str], value: str, reach: int, blocks: Blocks) -> DataFrame:

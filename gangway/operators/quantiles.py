@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from gangway.functions.columns import ColumnLike, NamedColumns, named_columns
 from gangway.functions.numeric import clip, nan_to_null, number_array
 from gangway.operators.ordering import Blocks, running_totals
+from gangway.runtime import checkpoint, for_sketching
 
 MEDIAN = Fraction(1, 2)
 QUARTILES = (Fraction(1, 4), MEDIAN, Fraction(3, 4))
 
-# A sketch is read at this many steps, and its rank error is a tenth of a step.
+# A sketch is read at this many steps, and its rank error is at most a quarter of a step.
 SKETCH_STEPS = 1000
-SKETCH_ACCURACY = 10 * SKETCH_STEPS
+SKETCH_ACCURACY = 4 * SKETCH_STEPS
 # A range is counted value by value once it holds at most this many rows.
 ROWS_PER_RANGE = 50_000
 
@@ -73,7 +74,7 @@ def quantiles(df: DataFrame, columns: NamedColumns, fractions: Sequence[Fraction
 
 
 def approx_quantiles(column: ColumnLike, fractions: Sequence[Fraction]) -> Column:
-    """An aggregate giving quantiles in one scan, each off by at most a ten-thousandth of the rows in rank."""
+    """An aggregate giving quantiles in one scan, each off in rank by at most 0.025% of the rows."""
     return F.percentile_approx(nan_to_null(column), number_array(fractions), SKETCH_ACCURACY)
 
 
@@ -89,7 +90,8 @@ def order_statistics(
 
     found: dict[str, OrderStatistics] = {}
     searches: dict[tuple[str, int], _Range] = {}
-    for whole, sketch in _sketch(values, inputs, {_Range(name, -math.inf, math.inf, math.inf) for name in named}).items():
+    unbounded = {_Range(name, -math.inf, math.inf, rows=math.inf) for name in named}
+    for whole, sketch in _sketch(values, inputs, unbounded).items():
         found[whole.column] = OrderStatistics(sketch.present, sketch.missing)
         for rank in ranks(sketch.present, sketch.missing):
             searches[whole.column, rank] = _narrow(whole, rank, sketch)
@@ -125,7 +127,8 @@ def _sketch(values: DataFrame, inputs: Mapping[str, Column], ranges: set[_Range]
         )
 
     ordered = sorted(ranges)
-    return dict(zip(ordered, values.agg(*(summary(bounds).alias("sketch") for bounds in ordered)).first()))
+    summaries = for_sketching(values).agg(*(summary(bounds).alias("sketch") for bounds in ordered))
+    return dict(zip(ordered, summaries.first()))
 
 
 def _narrow(bounds: _Range, rank: int, sketch: Row) -> _Range:
@@ -135,7 +138,7 @@ def _narrow(bounds: _Range, rank: int, sketch: Row) -> _Range:
     elif place >= sketch.inside:
         low = high = bounds.high
     else:
-        # One spare step on either side is ten times the sketch's guaranteed error.
+        # One spare step on either side is four times the sketch's guaranteed error.
         step = place * SKETCH_STEPS // sketch.inside
         low, high = sketch.steps[max(step - 1, 0)], sketch.steps[min(step + 2, SKETCH_STEPS)]
     return _Range(bounds.column, low, high, 4 * sketch.inside / SKETCH_STEPS if low < high else 0)
@@ -153,19 +156,21 @@ def _tally(
     return {bounds: (value[place == index], count[place == index].cumsum()) for index, bounds in enumerate(ranges)}
 
 
-def group_quantiles(counts: DataFrame, by: Sequence[str], fractions: Mapping[str, Fraction], blocks: Blocks) -> DataFrame:
+def group_quantiles(counts: DataFrame, by: Sequence[str], fractions: Mapping[str, Fraction]) -> DataFrame:
     """Exact quantiles, one column per named fraction, for any number and size of groups.
 
-    ``counts`` tells how many rows ``n`` of a group have each ``value``, and ``blocks`` cuts those values.
+    ``counts`` is a stored table that tells how many rows ``n`` of a group have each ``value``.
     """
+    value, first_rank, last_rank = F.col("value"), F.expr("n_so_far - n"), F.expr("n_so_far - 1")
 
     def quantile(fraction: Fraction) -> Column:
-        scaled, denominator = f"{fraction.numerator} * (n_total - 1)", fraction.denominator
-        low = f"max(if((n_so_far - n) * {denominator} <= {scaled}, value, NULL))"
-        high = f"min(if((n_so_far - 1) * {denominator} >= {scaled}, value, NULL))"
-        return F.expr(f"if({low} = {high}, {low}, {low} + ({high} - {low}) * (max({scaled}) % {denominator} / {denominator}))")
+        # Ranks are multiplied by the denominator, so that they compare with the position as whole numbers.
+        scale, position = fraction.denominator, fraction.numerator * (F.col("n_total") - 1)
+        low = F.max(F.when(first_rank * scale <= position, value))
+        high = F.min(F.when(last_rank * scale >= position, value))
+        return F.when(low == high, low).otherwise(low + (high - low) * (F.max(position) % scale / scale))
 
-    ranked = running_totals(blocks.assign(counts, "value"), by, ["value"], ["n"])
+    ranked = running_totals(counts, by, ["value"], ["n"], Blocks.fit(counts, "value"))
     return ranked.groupBy(*by).agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
 
 
@@ -173,5 +178,5 @@ def group_medians(df: DataFrame, column: ColumnLike, by: Sequence[str], output:
     """The exact median of every group that has a present value."""
     group = [f"group_{place}" for place in range(len(by))]
     values = df.select(*by, nan_to_null(column)).toDF(*group, "value").where("value IS NOT NULL")
-    counts = values.groupBy(*group, "value").agg(F.count("*").alias("n"))
-    return group_quantiles(counts, group, {output: MEDIAN}, Blocks.fit(values, "value")).toDF(*by, output)
+    counts = checkpoint(values.groupBy(*group, "value").agg(F.count("*").alias("n")))
+    return group_quantiles(counts, group, {output: MEDIAN}).toDF(*by, output)

@@ -25,8 +25,8 @@ def segment_rates(df: DataFrame, dimensions: NamedColumns, label: str) -> DataFr
 def crosstab_percent(df: DataFrame, features: NamedColumns, label: str) -> DataFrame:
     """``(feature, level, n, negative_percent, positive_percent)`` for every non-null value."""
     texts = F.array(*(column.cast("string") for column in named_columns(features).values())).cast("array<string>")
-    cells = df.select(F.posexplode(texts).alias("feature", "value"), as_column(label).alias("label"), F.lit(1).alias("n"))
-    return _percentages(cells.dropna(), features)
+    cells = df.select(F.posexplode(texts).alias("feature", "value"), as_column(label).alias("label"))
+    return _percentages(cells.dropna().withColumn("n", F.lit(1)), features)
 
 
 def histogram_crosstab(histogram: Histogram, candidates: Sequence[str], below: int, n: int) -> DataFrame:
@@ -64,7 +64,8 @@ def level_coverage(train: DataFrame, score: DataFrame, columns: NamedColumns) ->
 def compare_rates(predicted: DataFrame, observed: DataFrame, dimensions: NamedColumns, label: str) -> DataFrame:
     """Per level, the mean ``prediction`` of one table against the mean label of another, and their ``gap``."""
     levels = stack_sources(
-        predicted=stack_levels(predicted, dimensions, ["prediction"]), observed=stack_levels(observed, dimensions, [label])
+        predicted=stack_levels(predicted, dimensions, ["prediction"]),
+        observed=stack_levels(observed, dimensions, [label]),
     )
     rates = levels.groupBy("dimension", "level").agg(
         F.count("prediction").alias("scored_rows"),

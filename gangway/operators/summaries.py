@@ -6,16 +6,16 @@ zero-based position, which keeps the keys of later sorts and joins short.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.categories import as_level, flag_equals
 from gangway.functions.columns import ColumnLike, NamedColumns, as_column, name_at, named_columns
 from gangway.functions.numeric import finite_or_null
-from gangway.operators.ordering import Blocks, block_count
-from gangway.runtime import checkpoint
+from gangway.runtime import broadcast_at_most, checkpoint
+
+TWO_CLASSES_ONLY = "the label must have at most two classes"
 
 
 def feature_values(df: DataFrame, features: NamedColumns, label: ColumnLike) -> DataFrame:
@@ -25,9 +25,8 @@ def feature_values(df: DataFrame, features: NamedColumns, label: ColumnLike) ->
 
 def vector_values(df: DataFrame, vector: ColumnLike, label: ColumnLike) -> DataFrame:
     """``feature_values`` for features held in one array column, whose lists may differ in length."""
-    labelled = df.where(as_column(label).isNotNull())
-    entries = labelled.select(F.posexplode(as_column(vector)).alias("feature", "value"), as_column(label).alias("label"))
-    return entries.where(finite_or_null("value").isNotNull())
+    entries = df.select(F.posexplode(as_column(vector)).alias("feature", "value"), as_column(label).alias("label"))
+    return entries.where(F.col("label").isNotNull() & finite_or_null("value").isNotNull())
 
 
 def moments_of(values: DataFrame) -> DataFrame:
@@ -71,29 +70,9 @@ class Histogram:
         outcome = F.lit(0) if label is None else as_column(label)
         counts = feature_values(df, features, outcome).groupBy("feature", "label", "value").agg(F.count("*").alias("n"))
         if indicators:
-            columns = {name: f"c{place}" for place, name in enumerate(sorted({name for name, _ in indicators.values()}))}
-            levels = df.select(outcome.alias("label"), *(as_level(name).alias(short) for name, short in columns.items()))
-            flags = F.array(*(flag_equals(columns[name], level) for name, level in indicators.values()))
-            counts = counts.unionByName(
-                levels.where("label IS NOT NULL")
-                .groupBy(*levels.columns)
-                .count()
-                .select("label", "count", F.posexplode(flags))
-                .groupBy(F.expr(f"pos + {len(features)} AS feature"), "label", F.expr("double(col) AS value"))
-                .agg(F.sum("count").alias("n"))
-            )
+            counts = counts.unionByName(_indicator_counts(df, list(indicators.values()), outcome, len(features)))
         return cls(checkpoint(counts), [*features, *(indicators or ())])
 
-    @cached_property
-    def size(self) -> int:
-        """The number of rows of ``counts``."""
-        return self.counts.count()
-
-    @cached_property
-    def blocks(self) -> Blocks:
-        """Ranges of values that hold about equally many rows of ``counts``."""
-        return Blocks.fit(self.counts, "value", block_count(self.counts.sparkSession, self.size))
-
     def only(self, names: Sequence[str]) -> "Histogram":
         """The histogram of some of the features."""
         places = F.lit([self.names.index(name) for name in names]).cast("array<int>")
@@ -103,14 +82,24 @@ class Histogram:
     def moments(self, by: Sequence[str] = ("feature", "label")) -> DataFrame:
         """Like ``moments_of``. The variance sums squared distances from the mean, so it cannot cancel."""
         means = self.counts.groupBy(*by).agg(F.expr("sum(n * value) / sum(n) AS mean"))
-        # There is one mean per named feature and class of a 0/1 label.
-        return (
-            self.counts.join(F.broadcast(means), list(by))
-            .groupBy(*by, "mean")
-            .agg(
-                F.expr("sum(n) AS n"),
-                F.expr("sum(n * (value - mean) * (value - mean)) / sum(n) AS variance"),
-                F.min("value").alias("low"),
-                F.max("value").alias("high"),
-            )
+        centred = self.counts.join(broadcast_at_most(means, 2 * len(self.names), TWO_CLASSES_ONLY), list(by))
+        return centred.groupBy(*by, "mean").agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sum(n * (value - mean) * (value - mean)) / sum(n) AS variance"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
         )
+
+
+def _indicator_counts(df: DataFrame, indicators: Sequence[tuple[str, str]], label: Column, first: int) -> DataFrame:
+    """Histogram rows of indicators ``(column, level)``, numbered as features from ``first``."""
+    columns = sorted({column for column, _ in indicators})
+    alias = {column: f"level_{place}" for place, column in enumerate(columns)}
+    levels = df.select(label.alias("label"), *(as_level(column).alias(alias[column]) for column in columns))
+    combinations = levels.where("label IS NOT NULL").groupBy(*levels.columns).count()
+    flags = F.array(*(flag_equals(alias[column], level) for column, level in indicators)).cast("array<double>")
+    return (
+        combinations.select("label", "count", F.posexplode(flags).alias("place", "value"))
+        .groupBy((F.col("place") + first).alias("feature"), "label", "value")
+        .agg(F.sum("count").alias("n"))
+    )

@@ -1,6 +1,6 @@
 """Reading training histories that are stored as one list of ``epoch_values`` per ``model_id`` and ``metric``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.numeric import nan_to_null
@@ -27,7 +27,9 @@ def learning_curves(logs: DataFrame) -> DataFrame:
     epochs = logs.where(name != "").select(
         "*", name.alias("name"), split.alias("split"), F.posexplode("epoch_values").alias("place", "value")
     )
-    values = (
-        F.min_by(nan_to_null("value"), F.when(F.col("name") == metric, F.col("metric"))).alias(metric) for metric in metrics
-    )
-    return epochs.groupBy("model_id", "run_id", "fold", (F.col("place") + 1).alias("epoch"), "split").agg(*values)
+
+    def value_of(metric: str) -> Column:
+        return F.min_by(nan_to_null("value"), F.when(F.col("name") == metric, F.col("metric"))).alias(metric)
+
+    epoch = (F.col("place") + 1).alias("epoch")
+    return epochs.groupBy("model_id", "run_id", "fold", epoch, "split").agg(*map(value_of, metrics))

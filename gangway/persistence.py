@@ -8,6 +8,8 @@ from pyspark.ml import Model
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
+from gangway.sources import files
+
 # A model's small JSON document, and a function that reads one of its tables by name.
 State = dict[str, Any]
 TableReader = Callable[[str], DataFrame]
@@ -15,7 +17,7 @@ TableReader = Callable[[str], DataFrame]
 
 @dataclass
 class SavableModel(Model, MLWritable, MLReadable):
-    """A fitted Spark ML stage written as a dataclass. Subclasses whose fields are not plain JSON say how to store them."""
+    """A fitted Spark ML stage written as a dataclass. A subclass with fields beyond JSON says how to store them."""
 
     def __post_init__(self) -> None:
         Model.__init__(self)
@@ -31,7 +33,7 @@ class SavableModel(Model, MLWritable, MLReadable):
 
     def save_over(self, path: str) -> None:
         """Save in place of an earlier model; ``load(path)`` reads it back."""
-        self.write().overwrite().save(path)
+        save_over(self, path)
 
     def write(self) -> MLWriter:
         return _Writer(self)
@@ -41,6 +43,14 @@ class SavableModel(Model, MLWritable, MLReadable):
         return _Reader(cls)
 
 
+def save_over(model: MLWritable, path: str) -> None:
+    """Save any Spark ML model in place of an earlier one, and then mark its folder as complete."""
+    writer = model.write()
+    files.require_replaceable(writer.sparkSession, path, ["metadata", "stages", "tables"])
+    writer.overwrite().save(path)
+    files.mark_complete(writer.sparkSession, path)
+
+
 class _Writer(MLWriter):
     def __init__(self, model: SavableModel) -> None:
         super().__init__()
@@ -49,7 +59,7 @@ class _Writer(MLWriter):
     def saveImpl(self, path: str) -> None:
         state, tables = self.model.to_state()
         for name, table in tables.items():
-            table.write.parquet(f"{path}/{name}")
+            table.write.parquet(f"{path}/tables/{name}")
         # The document goes last, so a model whose saving was cut short cannot be loaded.
         DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, extraMetadata={"state": state})
 
@@ -62,4 +72,4 @@ class _Reader(MLReader):
     def load(self, path: str) -> SavableModel:
         spark = self.sparkSession
         state = DefaultParamsReader.loadMetadata(path, spark)["state"]
-        return self.model_class.from_state(state, lambda name: spark.read.parquet(f"{path}/{name}"))
+        return self.model_class.from_state(state, lambda name: spark.read.parquet(f"{path}/tables/{name}"))

@@ -19,7 +19,7 @@ from gangway.operators.groups import group_size_lookup
 from gangway.operators.impute import group_median_lookup, impute_constant, most_frequent, neighbour_lookup
 from gangway.operators.lookup import Lookup, attach
 from gangway.plans import passengers
-from gangway.runtime import in_parallel, store
+from gangway.runtime import in_parallel, spread, store
 from gangway.sources.tables import KEY, LABEL, LABELLED_PASSENGERS, PASSENGERS
 
 # Raw columns that have served their purpose once the features are derived.
@@ -29,7 +29,7 @@ RAW_COLUMNS = ("full_name", "ticket", "sibsp", "parch", "cabin")
 def clean_missing(raw: DataFrame) -> DataFrame:
     """Fill ages from similar passengers, fares by class, cabins by a constant and ports by the commonest; add ``deck``.
 
-    Similarity is judged on the fares as given, before they are filled.
+    Similarity is measured on the fares as given, before they are filled.
     """
     rows = _checked(raw)
     ages, fares, port = in_parallel(rows.sparkSession, *(partial(learn, rows) for learn in (_ages, _fares, _port)))
@@ -45,7 +45,7 @@ def engineer_features(raw: DataFrame) -> DataFrame:
     ages, (fares, fare_ranges), port, tickets = in_parallel(
         rows.sparkSession, *(partial(learn, rows) for learn in (_ages, _fares_and_ranges, _port, _tickets))
     )
-    cleaned = _fill(attach(rows, ages, fares, tickets, row_key=KEY), port)
+    cleaned = _fill(attach(spread(rows), ages, fares, tickets, row_key=KEY), port)
     return passengers.record_features(cleaned).withColumn("fare_range", fare_ranges.label("fare"))
 
 
@@ -79,7 +79,7 @@ def _tickets(rows: DataFrame) -> Lookup:
 def _fill(joined: DataFrame, port: str | None) -> DataFrame:
     filled = joined.withColumns({"age": F.coalesce("age", "estimate"), "fare": F.coalesce("fare", "group_median")})
     filled = impute_constant(impute_constant(filled, ["cabin"], passengers.UNKNOWN_CABIN), ["embarked"], port)
-    return filled.drop("estimate", "donor_ids", "group_median")
+    return filled.drop("estimate", "group_median")
 
 
 def stored_features(raw: DataFrame) -> DataFrame:

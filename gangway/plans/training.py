@@ -15,6 +15,7 @@ from gangway.operators.curves import cv_summary, evaluate
 from gangway.operators.feature_encoder import FeatureEncoderModel
 from gangway.operators.folds import FOLD, FOLDS
 from gangway.operators.metrics import classification_report
+from gangway.persistence import save_over
 from gangway.plans.features import TrainingData, engineer_features
 from gangway.plans.predictions import write_submission
 from gangway.runtime import in_parallel, store
@@ -41,7 +42,9 @@ def train_folds(training: TrainingData, settings: TrainingSettings = TrainingSet
     return cross_validate(folded, KEY, LABEL, settings.folds, settings.architecture, settings.schedule)
 
 
-def run_cross_validation(labelled: DataFrame, folder: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+def run_cross_validation(
+    labelled: DataFrame, folder: str, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
     """Give every labelled passenger a probability from the network that did not train on them.
 
     See ``write_validation`` for what is kept inside ``folder``.
@@ -62,7 +65,9 @@ def train_and_predict(
     Besides the output of ``write_validation`` and ``write_submission``, ``folder`` gets the returned ``probabilities``.
     """
     spark = labelled.sparkSession
-    training, to_score = in_parallel(spark, partial(TrainingData.prepare, labelled), partial(engineer_features, unlabelled))
+    training, to_score = in_parallel(
+        spark, partial(TrainingData.prepare, labelled), partial(engineer_features, unlabelled)
+    )
     validation = train_folds(training, settings)
     model = PipelineModel([training.encoder, validation.ensemble])
     probabilities, _ = in_parallel(
@@ -114,8 +119,7 @@ def write_validation(training: TrainingData, validation: CrossValidation, folder
 
 def save_model(encoder: FeatureEncoderModel, ensemble: NetworkEnsemble, path: str) -> None:
     """Save an encoder and its networks as one Spark ML model, in place of an earlier one."""
-    PipelineModel([encoder, ensemble]).write().overwrite().save(path)
-    files.mark_complete(SparkSession.active(), path)
+    save_over(PipelineModel([encoder, ensemble]), path)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:

@@ -12,8 +12,8 @@ from gangway.operators.ranking import top_feature_names
 from gangway.operators.summaries import Histogram
 from gangway.plans import analysis, passengers
 from gangway.plans.features import preprocess
-from gangway.queries.inputs import labelled, training_data, unlabelled
-from gangway.runtime import checkpoint, new_folder
+from gangway.queries.inputs import labelled, output_folder, training_data, unlabelled
+from gangway.runtime import checkpoint
 from gangway.sources.tables import LABEL, read_table
 
 RAW_NUMBERS = {name: name for name in ("pclass", "age", "sibsp", "parch", "fare")}
@@ -22,7 +22,7 @@ RAW_NUMBERS = {name: name for name in ("pclass", "age", "sibsp", "parch", "fare"
 def feature_analysis_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Score and rank every encoded feature against survival, and write the tables behind the analysis charts."""
     names = read_table(spark, tables, "display_names")
-    return analysis.analysis_report(training_data(spark, tables), names, output or new_folder(spark, "analysis"))
+    return analysis.analysis_report(training_data(spark, tables), names, output_folder(spark, output))
 
 
 def describe_top_features(spark: SparkSession, tables: str) -> DataFrame:
@@ -79,7 +79,8 @@ def class_density(spark: SparkSession, tables: str) -> DataFrame:
     """Give density curves of the six strongest raw numeric features, for survivors and for the others."""
     derived = {"family_size": passengers.family_size(), "fare_per_person": passengers.fare_per_person()}
     histogram = Histogram.of(labelled(spark, tables), {**RAW_NUMBERS, **derived}, LABEL)
-    strongest = top_feature_names(correlation.histogram_correlation(histogram), F.abs("correlation"), analysis.CHART_PANELS)
+    correlations = correlation.histogram_correlation(histogram)
+    strongest = top_feature_names(correlations, F.abs("correlation"), analysis.CHART_PANELS)
     return analysis.by_survival(density.class_density(histogram.only(strongest)))
 
 

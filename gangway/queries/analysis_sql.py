@@ -37,7 +37,8 @@ _CORRELATIONS = f"""correlations AS (
     HAVING correlation IS NOT NULL)"""
 _INFORMATION = """
 points AS MATERIALIZED (
-    SELECT feature, survived, value, count(*) AS copies, sum(count(*)) OVER (PARTITION BY feature, survived) AS class_size
+    SELECT feature, survived, value, count(*) AS copies,
+        sum(count(*)) OVER (PARTITION BY feature, survived) AS class_size
     FROM observed GROUP BY feature, survived, value QUALIFY class_size > 1),
 others AS NOT MATERIALIZED (
     SELECT a.*, b.survived = a.survived AS same_class, abs(a.value - b.value) AS distance,
@@ -50,7 +51,8 @@ within AS (
     SELECT feature, survived, value, copies, class_size, sum(weight) FILTER (same_class) AS same, sum(weight) AS near
     FROM others JOIN radii USING (feature, survived, value) WHERE distance <= radius + 1e-9 GROUP BY ALL),
 harmonic AS (
-    SELECT i, sum(1 / i) OVER (ORDER BY i) - 1 / i AS psi FROM (SELECT row_number() OVER () AS i FROM passengers_train)),
+    SELECT i, sum(1 / i) OVER (ORDER BY i) - 1 / i AS psi
+    FROM (SELECT row_number() OVER () AS i FROM passengers_train)),
 information AS (
     SELECT feature, n, greatest(psi + mean_term, 0) AS score
     FROM (
@@ -79,7 +81,8 @@ FEATURE_ANALYSIS_REPORT = f"""
 WITH {_ENCODED_FEATURES}, {_CORRELATIONS}
 SELECT feature, display_name, correlation,
     CASE WHEN correlation IS NOT NULL
-        THEN row_number() OVER (ORDER BY round(abs(correlation), 6) DESC NULLS LAST, feature)::INT END AS correlation_rank,
+        THEN row_number() OVER (ORDER BY round(abs(correlation), 6) DESC NULLS LAST, feature)::INT
+    END AS correlation_rank,
     score AS mi_score, CASE WHEN score IS NOT NULL THEN mi_rank END AS mi_rank
 FROM by_information LEFT JOIN correlations USING (feature)"""
 
@@ -101,7 +104,8 @@ FROM observed JOIN by_information USING (feature) WHERE mi_rank <= 10 AND score
 
 SELECT_K_BEST = f"""
 WITH {_ENCODED_FEATURES}
-SELECT source, passenger_id, list(feature ORDER BY feature_no) AS features, list(value ORDER BY feature_no) AS feature_values
+SELECT source, passenger_id, list(feature ORDER BY feature_no) AS features,
+    list(value ORDER BY feature_no) AS feature_values
 FROM feature_values JOIN by_information USING (feature) WHERE mi_rank <= 10 GROUP BY source, passenger_id"""
 
 _SCREENED = {**_RAW_NUMBERS, "fare_per_person": FARE_PER_PERSON, "is_female": "coalesce(sex = 'female', false)"}
@@ -123,14 +127,18 @@ FROM kept a JOIN kept b USING (passenger_id) GROUP BY a.feature, b.feature"""
 CORRELATION_EXTREMES = f"""
 WITH {_UNENCODED_FEATURES}, {_CORRELATIONS}
 SELECT side,
-    row_number() OVER (PARTITION BY side ORDER BY round(correlation, 6) * if(side = 'highest', -1, 1), feature)::INT AS place,
+    row_number() OVER (PARTITION BY side
+        ORDER BY round(correlation, 6) * if(side = 'highest', -1, 1), feature)::INT AS place,
     feature, correlation
 FROM (SELECT *, unnest(['highest', 'lowest']) AS side FROM correlations) QUALIFY place <= 10"""
 
+_CATEGORIES = {"sex": "sex", "title": TITLE, "pclass_sex": PCLASS_SEX, "ticket_prefix": TICKET_PREFIX}
+
 LEVEL_CORRELATIONS = f"""
-WITH observed AS ({_indicators({"sex": "sex", "title": TITLE, "pclass_sex": PCLASS_SEX, "ticket_prefix": TICKET_PREFIX})})
+WITH observed AS ({_indicators(_CATEGORIES)})
 SELECT row_number() OVER (ORDER BY round(abs(correlation), 6) DESC, feature)::INT AS place, *
-FROM (SELECT feature, sum(value)::BIGINT AS n, {_pearson("value", "survived")} AS correlation FROM observed GROUP BY feature)
+FROM (SELECT feature, sum(value)::BIGINT AS n, {_pearson("value", "survived")} AS correlation
+    FROM observed GROUP BY feature)
 WHERE correlation IS NOT NULL QUALIFY place <= 10"""
 
 TOP_CORRELATIONS_WIDE = f"""
@@ -155,8 +163,10 @@ curves AS (
     WHERE feature IN (SELECT feature FROM correlations ORDER BY round(abs(correlation), 6) DESC, feature LIMIT 6)
     GROUP BY feature, survived QUALIFY min(value) < max(value)),
 grid AS (
-    SELECT *, low + (high - low) * (point_no - 1) / 199 AS x FROM (SELECT *, unnest(range(1, 201))::INT AS point_no FROM curves))
+    SELECT *, low + (high - low) * (point_no - 1) / 199 AS x
+    FROM (SELECT *, unnest(range(1, 201))::INT AS point_no FROM curves))
 SELECT * REPLACE (if(density < 1e-12, 0, density) AS density)
 FROM (
-    SELECT feature, survived, point_no, x, sum(exp(-(((x - value) / h) ** 2) / 2) / (h * sqrt(2 * pi()) * total)) AS density
+    SELECT feature, survived, point_no, x,
+        sum(exp(-(((x - value) / h) ** 2) / 2) / (h * sqrt(2 * pi()) * total)) AS density
     FROM grid JOIN observed USING (feature, survived) GROUP BY ALL)"""

@@ -8,8 +8,7 @@ from gangway.functions.numeric import nan_to_null
 from gangway.operators import binning, groups, impute
 from gangway.operators.frames import stack_sources, without_nans
 from gangway.plans import features, passengers
-from gangway.queries.inputs import each_source, labelled, unlabelled
-from gangway.runtime import new_folder
+from gangway.queries.inputs import each_source, labelled, output_folder, unlabelled
 from gangway.sources.tables import KEY, LABEL
 
 # Rounding fares to this step leaves every chosen passenger within 0.2 of the true fifth distance.
@@ -39,12 +38,11 @@ def impute_fare_by_class(spark: SparkSession, tables: str) -> DataFrame:
 def impute_training_medians(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Fill the gaps of the passengers to score with training medians, which are saved, and with a constant level."""
     numeric, categorical = ["age", "fare", "fare_per_person"], ["sex", "cabin", "embarked"]
-    train, score = (
-        read(spark, tables).withColumn("fare_per_person", passengers.fare_per_person()) for read in (labelled, unlabelled)
-    )
-    medians = impute.Medians.fit(train, numeric)
-    medians.save_over(f"{output or new_folder(spark, 'imputation')}/medians")
-    return impute.impute_constant(medians.transform(score), categorical, MISSING_LEVEL).select(KEY, *numeric, *categorical)
+    derived = {"fare_per_person": passengers.fare_per_person()}
+    medians = impute.Medians.fit(labelled(spark, tables).withColumns(derived), numeric)
+    medians.save_over(f"{output_folder(spark, output)}/medians")
+    filled = medians.transform(unlabelled(spark, tables).withColumns(derived))
+    return impute.impute_constant(filled, categorical, MISSING_LEVEL).select(KEY, *numeric, *categorical)
 
 
 def clean_missing_values(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,7 +96,8 @@ def ticket_prefixes(spark: SparkSession, tables: str) -> DataFrame:
 def family_survival_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Give every passenger the survival rate of the other labelled passengers with the same surname and ticket."""
     both = stack_sources(train=labelled(spark, tables), score=unlabelled(spark, tables))
-    rates = groups.group_outcome_rate(both.withColumn("surname", passengers.surname()), KEY, ["surname", "ticket"], LABEL)
+    named = both.withColumn("surname", passengers.surname())
+    rates = groups.group_outcome_rate(named, KEY, ["surname", "ticket"], LABEL)
     return rates.selectExpr(
         "source", KEY, "surname", "labelled_peers AS labelled_relatives", "peer_rate AS family_survival_rate"
     )

@@ -9,8 +9,8 @@ from gangway.operators.feature_encoder import ColumnRoles, FeatureEncoder
 from gangway.operators.folds import FOLD, FOLDS
 from gangway.operators.frames import stack_sources
 from gangway.plans import features, passengers
-from gangway.queries.inputs import labelled, training_data, unlabelled
-from gangway.runtime import new_folder, store
+from gangway.queries.inputs import labelled, output_folder, training_data, unlabelled
+from gangway.runtime import store
 from gangway.sources.tables import KEY, LABEL, read_table
 
 ORDER_ROLES = ColumnRoles(
@@ -23,7 +23,7 @@ def robust_scale(spark: SparkSession, tables: str, output: str | None = None) ->
     columns = ["age", "fare", "sibsp", "parch", "fare_per_person"]
     train, both = _sources(spark, tables, fare_per_person=passengers.fare_per_person())
     scaler = encoders.RobustScaler.fit(train, columns)
-    scaler.save_over(f"{output or new_folder(spark, 'encoding')}/scaler")
+    scaler.save_over(f"{output_folder(spark, output)}/scaler")
     return scaler.transform(both).select("source", KEY, *columns)
 
 
@@ -31,25 +31,25 @@ def one_hot_encode(spark: SparkSession, tables: str, output: str | None = None)
     """Encode categories as 0/1 indicators over the levels seen in training."""
     train, both = _sources(spark, tables, cabin_letter=passengers.cabin_letter())
     levels = encoders.OneHotLevels.fit(train, ["sex", "embarked", "cabin_letter", "pclass"])
-    levels.save_over(f"{output or new_folder(spark, 'encoding')}/levels")
+    levels.save_over(f"{output_folder(spark, output)}/levels")
     return levels.transform(both).select("source", KEY, "indicators", "unseen_columns")
 
 
 def target_encode(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Replace title and class-by-sex with their smoothed survival rates from training."""
-    train, both = _sources(spark, tables, title=as_level(passengers.title()), pclass_sex=as_level(passengers.pclass_sex()))
-    encoder = FeatureEncoder(ColumnRoles(KEY, LABEL, target=("title", "pclass_sex"))).fit(train)
-    encoder.save_over(f"{output or new_folder(spark, 'encoding')}/encoder")
-    return encoder.transform(both).selectExpr(
-        "source", KEY, "title", "cat_target__title AS title_code", "pclass_sex", "cat_target__pclass_sex AS pclass_sex_code"
-    )
+    levels = {"title": as_level(passengers.title()), "pclass_sex": as_level(passengers.pclass_sex())}
+    train, both = _sources(spark, tables, **levels)
+    encoder = FeatureEncoder(ColumnRoles(KEY, LABEL, target=list(levels))).fit(train)
+    encoder.save_over(f"{output_folder(spark, output)}/encoder")
+    coded = encoder.transform(both).withColumnsRenamed({f"cat_target__{name}": f"{name}_code" for name in levels})
+    return coded.select("source", KEY, "title", "title_code", "pclass_sex", "pclass_sex_code")
 
 
 def target_encode_tickets(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Encode the ticket number, a skewed category with nearly as many levels as rows, by its smoothed survival rate."""
     train, both = _sources(spark, tables, ticket_number=passengers.ticket_number())
     codes = encoders.TargetCodes.fit(train, KEY, "ticket_number", LABEL, "ticket_code", rows_output="train_rows")
-    codes.save_over(f"{output or new_folder(spark, 'encoding')}/ticket_codes")
+    codes.save_over(f"{output_folder(spark, output)}/ticket_codes")
     return codes.transform(both.select("source", KEY, "ticket_number"))
 
 
@@ -64,7 +64,7 @@ def encode_by_column_roles(spark: SparkSession, tables: str, output: str | None
     """Encode a table that has nothing to do with passengers, the orders, from nothing but its column roles."""
     orders = read_table(spark, tables, "orders").withColumn("label", flag_equals("o_orderstatus", "F"))
     encoder = FeatureEncoder(ORDER_ROLES).fit(orders)
-    encoder.save_over(f"{output or new_folder(spark, 'encoding')}/encoder")
+    encoder.save_over(f"{output_folder(spark, output)}/encoder")
     with_flags = encoder.levels.transform(encoder.transform(orders))
     return with_flags.select(ORDER_ROLES.key, ORDER_ROLES.label, *encoder.readable_columns)
 
@@ -72,15 +72,16 @@ def encode_by_column_roles(spark: SparkSession, tables: str, output: str | None
 def preprocess_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Clean, derive and encode both passenger tables; write them with one column per feature, and the encoder."""
     result = features.preprocess(labelled(spark, tables), unlabelled(spark, tables))
-    result.write(output or new_folder(spark, "features"))
-    return stack_sources(train=result.train, score=result.score).select("source", KEY, LABEL, *result.encoder.readable_columns)
+    result.write(output_folder(spark, output))
+    both = stack_sources(train=result.train, score=result.score)
+    return both.select("source", KEY, LABEL, *result.encoder.readable_columns)
 
 
 def feature_catalog(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """List the encoded features with their origins and readable names, and write the training table under those names."""
+    """List the encoded features with origins and readable names, and write the training table under those names."""
     training = training_data(spark, tables)
     names = features.readable_names(training.encoder, read_table(spark, tables, "display_names"))
-    store(training.encoder.wide(training.encoded(), names), f"{output or new_folder(spark, 'features')}/readable")
+    store(training.encoder.wide(training.encoded(), names), f"{output_folder(spark, output)}/readable")
     return training.encoder.catalog(spark, names)
 
 

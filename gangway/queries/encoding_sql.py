@@ -24,11 +24,13 @@ _INDICATED = {**plain("sex", "embarked"), "cabin_letter": CABIN_LETTER, **plain(
 
 ROBUST_SCALE = f"""
 WITH training AS {TRAIN}
-SELECT source, passenger_id, {", ".join(f"{robustly_scaled(value, 'training')} AS {name}" for name, value in _SCALED.items())}
+SELECT source, passenger_id,
+    {", ".join(f"{robustly_scaled(value, 'training')} AS {name}" for name, value in _SCALED.items())}
 FROM {BOTH}"""
 
 ONE_HOT_ENCODE = f"""
-WITH cells AS (SELECT source, passenger_id, name, coalesce(value, 'missing') AS level FROM {stacked(BOTH, _INDICATED, "VARCHAR")})
+WITH cells AS (SELECT source, passenger_id, name, coalesce(value, 'missing') AS level
+    FROM {stacked(BOTH, _INDICATED, "VARCHAR")})
 SELECT source, passenger_id,
     list((c.level = l.level)::INT ORDER BY list_position({list(_INDICATED)}, name), l.level) AS indicators,
     (4 - count(*) FILTER (c.level = l.level))::INT AS unseen_columns
@@ -50,7 +52,8 @@ WITH folded AS (
     SELECT passenger_id, survived, ((passenger_id % 5 + 5) % 5 + 1)::INT AS fold, coalesce({TITLE}, 'missing') AS title
     FROM passengers_train),
 outside AS (
-    SELECT p.fold, p.title, count(*) FILTER (o.title = p.title) AS n, avg(o.survived) FILTER (o.title = p.title) AS mean,
+    SELECT p.fold, p.title, count(*) FILTER (o.title = p.title) AS n,
+        avg(o.survived) FILTER (o.title = p.title) AS mean,
         avg(o.survived) AS prior
     FROM (SELECT DISTINCT fold, title FROM folded) p JOIN folded o ON o.fold != p.fold GROUP BY p.fold, p.title)
 SELECT passenger_id, fold, title, {smoothed("n", "mean", "prior")} AS title_code
@@ -59,7 +62,8 @@ FROM folded LEFT JOIN outside USING (fold, title)"""
 ENCODE_BY_COLUMN_ROLES = f"""
 WITH prepared AS (
     SELECT o_orderkey, o_custkey, coalesce(o_orderstatus = 'F', false)::INT AS label,
-        CASE WHEN isfinite(o_totalprice) THEN o_totalprice END AS price, coalesce(o_orderpriority, 'missing') AS priority
+        CASE WHEN isfinite(o_totalprice) THEN o_totalprice END AS price,
+        coalesce(o_orderpriority, 'missing') AS priority
     FROM orders)
 SELECT o_orderkey, label, {robustly_scaled("price", "prepared")} AS num__o_totalprice,
     list_transform(levels, lambda level: (level = priority)::INT) AS indicators,
@@ -80,10 +84,12 @@ encoded AS (
     FROM engineered),
 origins AS (
     SELECT 1 AS part, 'num' AS kind, unnest({list(_NUMERIC)}) AS source_column, NULL AS level
-    UNION SELECT 2, 'cat_onehot', name, coalesce(value, 'missing') FROM {stacked("training", plain(*_ONE_HOT), "VARCHAR")}
+    UNION SELECT 2, 'cat_onehot', name, coalesce(value, 'missing')
+        FROM {stacked("training", plain(*_ONE_HOT), "VARCHAR")}
     UNION VALUES (3, 'cat_target', 'title', NULL), (4, 'cat_target', 'pclass_sex', NULL), (5, 'bin', 'is_alone', NULL)),
 catalog AS (
-    SELECT row_number() OVER (ORDER BY part, list_position({[*_NUMERIC, *_ONE_HOT]}, source_column), level)::INT AS feature_no,
+    SELECT row_number() OVER (ORDER BY part, list_position({[*_NUMERIC, *_ONE_HOT]}, source_column), level)::INT
+            AS feature_no,
         feature, kind, source_column, level, coalesce(display_name, feature) AS display_name
     FROM (SELECT *, kind || '__' || source_column || coalesce('_' || level, '') AS feature FROM origins)
     LEFT JOIN display_names USING (feature))"""

@@ -8,24 +8,20 @@ from gangway.operators.segments import compare_rates
 from gangway.operators.training_logs import validation_weights
 from gangway.plans import predictions
 from gangway.plans.outcomes import current_outcomes
-from gangway.queries.inputs import labelled
-from gangway.runtime import checkpoint, new_folder
-from gangway.sources.csv import write_csv
+from gangway.queries.inputs import labelled, output_folder
 from gangway.sources.tables import KEY, LABEL, read_table
 
 
 def write_submission(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Turn the members' probabilities into one label per passenger, and write the two-column prediction file."""
     predicted = predictions.predict_from_scores(read_table(spark, tables, "passengers_past"), _scores(spark, tables))
-    return predictions.write_submission(predicted, output or new_folder(spark, "submission")).rows
+    return predictions.write_submission(predicted, output_folder(spark, output)).rows
 
 
 def detailed_predictions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the per-passenger report: segments, ensemble probability, the members' disagreement and the label."""
     past = read_table(spark, tables, "passengers_past")
-    report = checkpoint(predictions.detailed_predictions(past, _scores(spark, tables)))
-    write_csv(report, f"{output or new_folder(spark, 'submission')}/detailed_predictions")
-    return report
+    return predictions.write_detailed_predictions(past, _scores(spark, tables), output_folder(spark, output))
 
 
 def ensemble_uncertainty(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,7 +49,8 @@ def probability_histogram(spark: SparkSession, tables: str) -> DataFrame:
 
 def predicted_vs_observed_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Compare the predicted survival rate with the one observed in training, overall and by class, sex and port."""
-    predicted = read_table(spark, tables, "passengers_past").join(ensemble.ensemble_predict(_scores(spark, tables), KEY), KEY)
+    past = read_table(spark, tables, "passengers_past")
+    predicted = past.join(ensemble.ensemble_predict(_scores(spark, tables), KEY), KEY)
     dimensions = {"all": F.lit("all"), **{name: name for name in ("pclass", "sex", "embarked")}}
     return compare_rates(predicted, labelled(spark, tables), dimensions, LABEL)
 

@@ -13,7 +13,8 @@ from gangway.queries.inputs_sql import (
 )
 
 WRITE_SUBMISSION = f"""
-SELECT passenger_id, coalesce(prediction, 0) AS survived FROM passengers_past LEFT JOIN {ENSEMBLE} USING (passenger_id)"""
+SELECT passenger_id, coalesce(prediction, 0) AS survived
+FROM passengers_past LEFT JOIN {ENSEMBLE} USING (passenger_id)"""
 
 DETAILED_PREDICTIONS = f"""
 SELECT passenger_id, sex, pclass, {AGE_GROUP} AS age_group, embarked, {FARE_RANGE} AS fare_range, probability,
@@ -28,12 +29,14 @@ FROM {ENSEMBLE}"""
 ENSEMBLE_WEIGHTED = f"""
 WITH weights AS (
     SELECT model_id,
-        coalesce(max(list_max(list_filter(epoch_values, lambda v: NOT isnan(v)))) FILTER (metric = 'val_accuracy'), 0) AS best
+        coalesce(max(list_max(list_filter(epoch_values, lambda v: NOT isnan(v))))
+            FILTER (metric = 'val_accuracy'), 0) AS best
     FROM training_logs GROUP BY model_id)
 SELECT passenger_id, count(*)::INT AS members, sum(weight) AS weight_sum,
     CASE WHEN count(p) = count(*) THEN round(fsum(weight * p) / nullif(weight_sum, 0), 15) END AS probability,
     coalesce(probability > 0.3, false)::INT AS prediction
-FROM (SELECT *, coalesce(best, 1) AS weight FROM {MEMBER_SCORES} LEFT JOIN weights USING (model_id)) GROUP BY passenger_id"""
+FROM (SELECT *, coalesce(best, 1) AS weight FROM {MEMBER_SCORES} LEFT JOIN weights USING (model_id))
+GROUP BY passenger_id"""
 
 PROBABILITY_SUMMARY = f"""
 SELECT count(*) AS total, count(*) - count(probability) AS undefined,

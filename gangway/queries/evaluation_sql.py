@@ -16,7 +16,8 @@ def _counts_and_roc(table: str, by: str) -> str:
         SELECT {by}, count(*) AS n, {CONFUSION_COUNTS}, (tp + tn) / n AS accuracy,
             (sum(midrank * survived) - (tp + fn) * (tp + fn + 1) / 2) / nullif((tp + fn) * (fp + tn), 0) AS roc_auc
         FROM (
-            SELECT *, rank() OVER (PARTITION BY {by} ORDER BY p) + (count(*) OVER (PARTITION BY {by}, p) - 1) / 2 AS midrank
+            SELECT *,
+                rank() OVER (PARTITION BY {by} ORDER BY p) + (count(*) OVER (PARTITION BY {by}, p) - 1) / 2 AS midrank
             FROM {table})
         GROUP BY {by})"""
 
@@ -35,7 +36,8 @@ def _all_metrics(by: str) -> str:
         SELECT * FROM {_counts_and_roc(_SCORED, by)} JOIN (
             SELECT {by}, sum(area) AS pr_auc
             FROM (
-                SELECT *, (recall - lag(recall, 1, 0) OVER w) * ("precision" + lag("precision", 1, 1) OVER w) / 2 AS area
+                SELECT *,
+                    (recall - lag(recall, 1, 0) OVER w) * ("precision" + lag("precision", 1, 1) OVER w) / 2 AS area
                 FROM {_pr_points(by)} WINDOW w AS (PARTITION BY {by} ORDER BY point_no))
             GROUP BY {by}) USING ({by}))"""
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.plans import outcomes
-from gangway.runtime import new_folder, store
+from gangway.queries.inputs import output_folder
+from gangway.runtime import store
 from gangway.sources import manifests
 from gangway.sources.passengers import read_passenger_csv, write_passenger_csv
 from gangway.sources.tables import KEY, LABEL, LABELLED_PASSENGERS, read_table
@@ -13,13 +14,15 @@ from gangway.sources.tables import KEY, LABEL, LABELLED_PASSENGERS, read_table
 def load_manifest_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load raw CSV lines into a typed table, and set aside the lines that do not fit it."""
     lines = read_table(spark, tables, "manifest_lines")
-    return manifests.load_manifests(lines, output or new_folder(spark, "manifests")).passengers
+    return manifests.load_manifests(lines, output_folder(spark, output)).passengers
 
 
 def quarantine_reasons(spark: SparkSession, tables: str) -> DataFrame:
     """Count each file's bad lines by reason and point to the first, so that the sender can be told what to fix."""
     bad = manifests.bad_lines(manifests.classify_lines(read_table(spark, tables, "manifest_lines")))
-    return bad.groupBy("file_id", "reason").agg(F.count("*").alias("bad_lines"), F.min("line_no").alias("first_line_no"))
+    return bad.groupBy("file_id", "reason").agg(
+        F.count("*").alias("bad_lines"), F.min("line_no").alias("first_line_no")
+    )
 
 
 def infer_manifest_schema(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,7 +34,7 @@ def export_passengers_csv(
     spark: SparkSession, tables: str, output: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Write the labelled passengers as standard CSV files, and return what reading them gives."""
-    path = f"{output or new_folder(spark, 'export')}/passengers"
+    path = f"{output_folder(spark, output)}/passengers"
     write_passenger_csv(read_table(spark, tables, "passengers_train"), path, single_file)
     return read_passenger_csv(spark, path, LABELLED_PASSENGERS, multiline=True)
 
@@ -40,5 +43,5 @@ def attach_outcomes(spark: SparkSession, tables: str, output: str | None = None)
     """Give past passengers their latest reported outcome, and write those who have one as a new labelled table."""
     past, reports = (read_table(spark, tables, name) for name in ("passengers_past", "outcome_reports"))
     attached = outcomes.attach_outcomes(past, reports)
-    store(outcomes.newly_labelled(attached), f"{output or new_folder(spark, 'outcomes')}/labelled")
+    store(outcomes.newly_labelled(attached), f"{output_folder(spark, output)}/labelled")
     return attached.select(KEY, "pclass", "sex", LABEL, "reports", "conflicting")

@@ -44,7 +44,8 @@ FROM {CLASSIFIED_LINES} WHERE NOT skipped AND reason IS NOT NULL GROUP BY ALL"""
 INFER_MANIFEST_SCHEMA = rf"""
 WITH lines AS {_SPLIT_LINES},
 headers AS (
-    SELECT file_id, text, len(fields) AS width, generate_subscripts(fields, 1) AS field_no, unnest(fields) AS column_name
+    SELECT file_id, text, len(fields) AS width, generate_subscripts(fields, 1) AS field_no,
+        unnest(fields) AS column_name
     FROM lines WHERE line_no = 1),
 cells AS (
     SELECT h.file_id, h.field_no, h.column_name, l.fields[h.field_no] AS value

@@ -1,4 +1,4 @@
-"""The inputs that several queries share."""
+"""The inputs and the output folder, as several queries need them."""
 
 from collections.abc import Callable
 from functools import partial
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gangway.operators.frames import stack_sources
 from gangway.plans.features import TrainingData
-from gangway.runtime import in_parallel
+from gangway.runtime import in_parallel, new_folder
 from gangway.sources.tables import read_table
 
 
@@ -31,3 +31,8 @@ def each_source(spark: SparkSession, tables: str, step: Callable[[DataFrame], Da
     jobs = (partial(step, read(spark, tables)) for read in (labelled, unlabelled))
     train, score = in_parallel(spark, *jobs)
     return stack_sources(train=train, score=score)
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a query writes: the folder it was given, or else a new one in the cluster's shared folder."""
+    return output or new_folder(spark, "output")

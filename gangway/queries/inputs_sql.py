@@ -15,7 +15,8 @@ AGE_GROUP = """(CASE WHEN age <= 0 THEN NULL WHEN age <= 12 THEN 'Child' WHEN ag
 
 # The six fare edges as an aggregate, and the number and the name of a fare's range given those `edges`.
 FARE_EDGES = "quantile_cont(fare, [0, 0.2, 0.4, 0.6, 0.8, 1])"
-FARE_RANGE_NO = "(1 + (fare > edges[2])::INT + (fare > edges[3])::INT + (fare > edges[4])::INT + (fare > edges[5])::INT)"
+FARE_RANGE_NO = """(
+    1 + (fare > edges[2])::INT + (fare > edges[3])::INT + (fare > edges[4])::INT + (fare > edges[5])::INT)"""
 FARE_RANGE = f"['Very_Low', 'Low', 'Medium', 'High', 'Very_High'][{FARE_RANGE_NO}]"
 
 

@@ -17,8 +17,8 @@ from gangway.operators.feature_encoder import FEATURES
 from gangway.plans import resumable, training
 from gangway.plans.features import TrainingData, engineer_features, preprocess, stored_features
 from gangway.plans.passengers import MODEL_ROLES
-from gangway.queries.inputs import labelled, training_data, unlabelled
-from gangway.runtime import checkpoint, in_parallel, new_folder, store
+from gangway.queries.inputs import labelled, output_folder, training_data, unlabelled
+from gangway.runtime import checkpoint, in_parallel, store
 from gangway.sources.tables import KEY, LABEL
 
 log = logging.getLogger(__name__)
@@ -40,14 +40,14 @@ def class_weights(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_and_predict(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Go from raw passengers, through features and five cross-validated networks, to a CSV of predictions."""
-    folder = output or new_folder(spark, "training")
+    folder = output_folder(spark, output)
     predicted = training.train_and_predict(labelled(spark, tables), unlabelled(spark, tables), folder)
     return predicted.withColumnRenamed("prediction", LABEL)
 
 
 def cross_validate_network(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Estimate model quality by giving every labelled passenger a held-out probability."""
-    return training.run_cross_validation(labelled(spark, tables), output or new_folder(spark, "validation"))
+    return training.run_cross_validation(labelled(spark, tables), output_folder(spark, output))
 
 
 def cross_validate_refit(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,7 +66,7 @@ def cross_validate_refit(spark: SparkSession, tables: str) -> DataFrame:
 
 def resume_cross_validation(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Cross-validate in two attempts that share only a folder: the first stops after two folds, the second goes on."""
-    rows, folder = labelled(spark, tables), output or new_folder(spark, "validation")
+    rows, folder = labelled(spark, tables), output_folder(spark, output)
     resumable.resume_cross_validation(rows, folder, last_fold=2)
     return resumable.resume_cross_validation(rows, folder).drop("prediction")
 
@@ -88,7 +88,7 @@ def tune_network(spark: SparkSession, tables: str, output: str | None = None) ->
     data = training_data(spark, tables)
     candidates = [Architecture.sequential(*shape) for shape in CANDIDATE_SHAPES]
     tuning = validation.tune(data.encoded_in_folds(), KEY, LABEL, candidates)
-    training.save_model(data.encoder, tuning.best_ensemble, f"{output or new_folder(spark, 'tuning')}/model")
+    training.save_model(data.encoder, tuning.best_ensemble, f"{output_folder(spark, output)}/model")
     return tuning.table(spark)
 
 
@@ -106,7 +106,7 @@ def fit_early_stopping(
     data = training_data(spark, tables)
     schedule = Schedule(max_rounds=max_rounds, patience=patience)
     (run,) = train(data.encoded_in_folds(), KEY, LABEL, [Trial(holdout=VALIDATION_FOLD)], schedule)
-    training.save_model(data.encoder, NetworkEnsemble([run.network]), f"{output or new_folder(spark, 'training')}/model")
+    training.save_model(data.encoder, NetworkEnsemble([run.network]), f"{output_folder(spark, output)}/model")
     return validation.stopping_report(spark, run)
 
 
@@ -119,7 +119,7 @@ def fit_deep_shallow(spark: SparkSession, tables: str) -> DataFrame:
 
 def fit_diverse_ensemble(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Average three kinds of classifiers, and write each one's accuracy on a held-out fifth."""
-    folder = output or new_folder(spark, "ensemble")
+    folder = output_folder(spark, output)
     encoded, training_rows = _with_split(training_data(spark, tables))
     model = mllib.DiverseEnsemble.fit(training_rows, KEY, LABEL)
     columns = (KEY, "split", LABEL, "member_probabilities", "probability", "prediction")
@@ -147,7 +147,7 @@ def fit_weighted_network(spark: SparkSession, tables: str) -> DataFrame:
 
 def score_with_saved_ensemble(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Train and save an ensemble, then score from the saved files, beside the probabilities from before saving."""
-    path = f"{output or new_folder(spark, 'training')}/model"
+    path = f"{output_folder(spark, output)}/model"
     data, to_score = in_parallel(
         spark, lambda: training_data(spark, tables), lambda: engineer_features(unlabelled(spark, tables))
     )

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gangway.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_SKETCH_TASKS = 10_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +49,7 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = path or new_folder(spark, "table")
+    files.require_replaceable(spark, path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -72,6 +76,23 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def broadcast_at_most(df: DataFrame, limit: int, complaint: str) -> DataFrame:
+    """``df`` computed once and marked for broadcast, after checking that it has at most ``limit`` rows."""
+    return small_frame(df.sparkSession, collect_at_most(df, limit, complaint), df.schema).hint("broadcast")
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """``df`` in a bounded number of tasks: each task makes one sketch, and a single task has to merge them all."""
+    return df.coalesce(MAX_SKETCH_TASKS)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Split a scan further if it would leave most cores idle, as one unsplittable file does."""
+    if 2 * df.rdd.getNumPartitions() > df.sparkSession.sparkContext.defaultParallelism:
+        return df
+    return df.hint("rebalance")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the cluster is set up to split a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

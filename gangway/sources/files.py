@@ -1,11 +1,13 @@
 """Small files and folder listings on any file system that Spark can reach. Nothing here deletes."""
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
+_BOOKKEEPING = (COMPLETE_MARKER, "_SUCCESS", "_temporary", ".*.crc")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -42,6 +44,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def require_replaceable(spark: SparkSession, path: str, own: Sequence[str] = ("part-*",)) -> None:
+    """Raise ``FileExistsError`` unless ``path`` is unused or holds only earlier output, whose names match ``own``.
+
+    Spark's overwrite mode empties whatever it is pointed at, so a mistyped path would cost unrelated files.
+    """
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return
+    is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter("{" + ",".join([*own, *_BOOKKEEPING]) + "}")
+    if system.isFile(location) or len(system.listStatus(location, is_output)) < len(system.listStatus(location)):
+        raise FileExistsError(f"{path} holds something other than earlier output and is left alone")
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small document, replacing an earlier one."""
     system, location = _locate(spark, path)
@@ -67,7 +82,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Record that everything inside ``folder`` is written. Spark's own marker covers one table and can be switched off."""
+    """Record that everything inside ``folder`` is written. Spark's own marker can be switched off."""
     system, location = _locate(spark, f"{folder}/{COMPLETE_MARKER}")
     system.create(location, True).close()
 

@@ -15,7 +15,7 @@ from gangway.functions.numeric import finite_or_null
 from gangway.operators.lookup import Lookup, attach
 from gangway.runtime import in_parallel, store
 from gangway.sources.passengers import CSV_HEADER
-from gangway.sources.tables import KEY, LABEL, LABELLED_PASSENGERS, PASSENGER_RECORD
+from gangway.sources.tables import KEY, LABEL, LABELLED_PASSENGERS, PASSENGER_RECORD, PASSENGERS
 
 SKIPPED, GOOD, BAD = "skipped", "good", "bad"
 
@@ -54,34 +54,46 @@ def read_manifest_folder(spark: SparkSession, path: str) -> DataFrame:
     )
     in_file = Window.partitionBy("file_path").orderBy("split")
     shift = F.sum("lines").over(in_file) - F.col("lines") - F.col("first_serial") + 1
-    offsets = splits.select("file_path", "split", shift.alias("shift"), F.first("has_label").over(in_file).alias("labelled"))
-    return attach(text, Lookup.build(offsets, ["file_path", "split"]), row_key="serial").select(
-        F.xxhash64("file_path").alias("file_id"), F.expr("serial + shift AS line_no"), "labelled", "line_text", "file_path"
+    labelled = F.first("has_label").over(in_file)
+    offsets = splits.select("file_path", "split", shift.alias("shift"), labelled.alias("labelled"))
+    placed = attach(text, Lookup.build(offsets, ["file_path", "split"]), row_key="serial")
+    return placed.selectExpr(
+        "xxhash64(file_path) AS file_id", "serial + shift AS line_no", "labelled", "line_text", "file_path"
     )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``status``, the ``reason`` if it is bad, and the typed passenger columns."""
+    """Add the typed passenger columns, the ``reason`` if a line is bad, and its ``status``."""
     labelled = F.col("labelled")
-    label_fields = labelled.cast("int")
     places = {KEY: F.lit(0), LABEL: F.when(labelled, 1)}
-    places |= {name: label_fields + place for place, name in enumerate(PASSENGER_RECORD, 1)}
-    split = _computed_once(_with_fields(lines), {f"raw_{name}": _unquoted(F.get("fields", at)) for name, at in places.items()})
+    places |= {name: labelled.cast("int") + place for place, name in enumerate(PASSENGER_RECORD, 1)}
+
+    rows = _with_fields(lines)
+    rows = _computed_once(rows, {f"written_{name}": F.get("fields", place) for name, place in places.items()})
+    rows = _computed_once(rows, {f"raw_{name}": _unquoted(F.col(f"written_{name}")) for name in places})
     raw = {name: F.col(f"raw_{name}") for name in places}
-    typed = _computed_once(split, {name: _parse(raw[name], kind) for name, kind in LABELLED_PASSENGERS.items()})
+    rows = _computed_once(rows, {name: _parse(raw[name], kind) for name, kind in LABELLED_PASSENGERS.items()})
+
+    skipped = F.isnull("text") | F.col("text").startswith(_HEADER_START)
+    status = F.when(skipped, SKIPPED).when(F.isnull("reason"), GOOD).otherwise(BAD)
+    rows = rows.withColumn("reason", _first_fault(raw)).withColumn("status", status)
+    return rows.select(*lines.columns, *LABELLED_PASSENGERS, "reason", "status")
+
 
-    reason = (
-        F.when(F.col("fields").isNull(), "wrong quoting")
-        .when(F.size("fields") != label_fields + len(LABELLED_PASSENGERS) - 1, "wrong number of fields")
+def _first_fault(raw: Mapping[str, Column]) -> Column:
+    """What is wrong with a line, given each column's unquoted field; null if nothing is."""
+    labelled = F.col("labelled")
+    expected_fields = F.when(labelled, len(LABELLED_PASSENGERS)).otherwise(len(PASSENGERS))
+    fault = (
+        F.when(F.isnull("fields"), "wrong quoting")
+        .when(F.size("fields") != expected_fields, "wrong number of fields")
         .when(raw[KEY] == "", f"{KEY} is empty")
         .when(labelled & ~raw[LABEL].isin("0", "1"), f"{LABEL} is not 0 or 1")
     )
-    for name, kind in LABELLED_PASSENGERS.items():
-        if kind != "string" and name != LABEL:
-            reason = reason.when((raw[name] != "") & F.col(name).isNull(), f"{name} does not fit {kind}")
-    text = F.col("text")
-    status = F.when(text.isNull() | text.startswith(_HEADER_START), SKIPPED).when(F.isnull("reason"), GOOD).otherwise(BAD)
-    return typed.withColumn("reason", reason).select(*lines.columns, *LABELLED_PASSENGERS, "reason", status.alias("status"))
+    for name, kind in PASSENGERS.items():
+        if kind != "string":
+            fault = fault.when((raw[name] != "") & F.isnull(name), f"{name} does not fit {kind}")
+    return fault
 
 
 def good_rows(classified: DataFrame) -> DataFrame:
@@ -103,16 +115,13 @@ def line_accounts(classified: DataFrame) -> DataFrame:
 
 def load_manifests(lines: DataFrame, folder: str) -> LoadedManifests:
     """Write the good records to ``passengers`` and the bad lines to ``quarantine`` inside ``folder``."""
-    classified = classify_lines(lines).persist()
-    try:
-        written = in_parallel(
-            lines.sparkSession,
-            lambda: store(good_rows(classified), f"{folder}/passengers"),
-            lambda: store(bad_lines(classified), f"{folder}/quarantine"),
-        )
-    finally:
-        classified.unpersist()
-    return LoadedManifests(*written)
+    classified = classify_lines(lines)
+    passengers, quarantine = in_parallel(
+        lines.sparkSession,
+        lambda: store(good_rows(classified), f"{folder}/passengers"),
+        lambda: store(bad_lines(classified), f"{folder}/quarantine"),
+    )
+    return LoadedManifests(passengers, quarantine)
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
@@ -124,17 +133,18 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     header_lines = _with_fields(lines.where("line_no = 1")).where("fields IS NOT NULL")
     headers = Lookup.build(header_lines.selectExpr("file_id", "text AS header", "fields AS names"), ["file_id"])
     fields = F.when(F.expr("text != header AND size(fields) = size(names)"), F.col("fields"))
-    values = _with_fields(attach(lines, headers, row_key="line_no")).select(
-        "file_id", F.posexplode(fields).alias("place", "value")
-    )
+    records = _with_fields(attach(lines, headers, row_key="line_no"))
     value = F.col("value")
-    observed = values.withColumn("value", _unquoted(value)).groupBy("file_id", "place").agg(
+    values = records.select("file_id", F.posexplode(fields).alias("place", "value"))
+    values = values.withColumn("value", _unquoted(value))
+    observed = values.groupBy("file_id", "place").agg(
         F.count("*").alias("records"),
         F.count_if(value == "").alias("empty_fields"),
         F.bool_and(value.rlike(_SAFE_WHOLE_NUMBER)).alias("whole"),
         F.bool_and((value == "") | value.rlike(_DECIMAL_NUMBER)).alias("numeric"),
     )
-    declared = headers.table.select("file_id", F.posexplode("names").alias("place", "column_name"))
+    names = F.transform("names", _unquoted)
+    declared = headers.table.select("file_id", F.posexplode(names).alias("place", "column_name"))
     return declared.join(observed, ["file_id", "place"], "left").selectExpr(
         "file_id",
         "place + 1 AS field_no",
@@ -146,12 +156,13 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``text``, null for an empty line, and its ``fields`` as written, null if they do not make up the whole text."""
+    """Add ``text``, null for an empty line, and its ``fields`` as written, null unless they make up the whole text."""
     line, text, found = F.col("line_text"), F.col("text"), F.col("found")
     trimmed = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    with_text = _computed_once(lines, {"text": F.when(~line.isin("", "\r"), trimmed)})
-    matched = _computed_once(with_text, {"found": F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD), 1)})
-    return _computed_once(matched, {"fields": F.when(F.array_join(found, ",") == text, found)}).drop("found")
+    rows = _computed_once(lines, {"text": F.when(~line.isin("", "\r"), trimmed)})
+    rows = _computed_once(rows, {"found": F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD), 1)})
+    rows = _computed_once(rows, {"fields": F.when(F.array_join(found, ",") == text, found)})
+    return rows.drop("found")
 
 
 def _computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

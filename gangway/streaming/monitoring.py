@@ -17,16 +17,15 @@ from gangway.streaming.runner import for_each_batch
 from gangway.streaming.tables import GroupTotals, KeyedTable
 
 
-def combine_scores(scores: DataFrame, folder: str, interval: str | None = None, ensemble_size: int = FOLDS) -> DataFrame:
+def combine_scores(
+    scores: DataFrame, folder: str, interval: str | None = None, ensemble_size: int = FOLDS
+) -> DataFrame:
     """Keep the table ``predictions``: each passenger's mean over the members that have scored them so far."""
-    members = F.size("probabilities")
-    current = scores.groupBy(KEY).agg(_member_probabilities()).select(
-        KEY,
-        members.alias("members"),
-        (members >= ensemble_size).alias("complete"),
-        member_mean("probabilities").alias("probability"),
-    )
-    current = current.withColumn("prediction", threshold("probability"))
+    members, probability = F.size("probabilities"), member_mean("probabilities")
+    passengers = scores.groupBy(KEY).agg(_member_probabilities())
+    current = passengers.select(
+        KEY, members.alias("members"), (members >= ensemble_size).alias("complete"), probability.alias("probability")
+    ).withColumn("prediction", threshold("probability"))
     table = KeyedTable.create(f"{folder}/predictions", current, [KEY])
     for_each_batch(current, table.upsert, folder, interval)
     return table.read()
@@ -72,9 +71,13 @@ def track_title_codes(reports: DataFrame, passengers: DataFrame, folder: str, in
 
 
 def _member_probabilities() -> Column:
-    """An aggregate giving one probability per model, in model order. Repeats vanish before the shuffle."""
-    scores = F.when(F.col("model_id").isNotNull(), F.struct("model_id", nan_to_null("probability").alias("probability")))
-    return F.sort_array(F.collect_set(scores))["probability"].alias("probabilities")
+    """An aggregate giving one probability per model, in model order.
+
+    Repeats vanish before the shuffle, so the set is as small as the ensemble however many rows a passenger has.
+    """
+    score = F.struct("model_id", nan_to_null("probability").alias("probability"))
+    scores = F.collect_set(F.when(F.isnotnull("model_id"), score))
+    return F.sort_array(scores)["probability"].alias("probabilities")
 
 
 def _with_codes(counts: DataFrame, prior: float | None) -> DataFrame:

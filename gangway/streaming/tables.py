@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gangway.operators.frames import union_all
 from gangway.runtime import small_frame, store
 from gangway.sources import files
 
@@ -75,13 +76,13 @@ class KeyedTable:
             rows = reader.parquet(*(self._folder(kind, batch) for batch in batches))
             return rows if keys_of is None else rows.join(keys_of.select(*keys), keys, "semi")
 
-        rows = small_frame(self.spark, [], self.schema) if snapshot is None else load(_SNAPSHOTS, [snapshot]).drop("batch")
+        rows = small_frame(self.spark, [], self.schema) if snapshot is None else load(_SNAPSHOTS, [snapshot])
         if changes:
             changed = load(_CHANGES, changes)
             if len(changes) > 1:
                 newest = F.max_by(F.struct(*self.schema.names), "batch").alias("row")
                 changed = changed.groupBy(*keys).agg(newest).select("row.*")
-            rows = rows.join(changed, keys, "anti").unionByName(changed.drop("batch"))
+            rows = union_all([rows.join(changed, keys, "anti"), changed])
         return rows.where(self.keep).select(*self.schema.names)
 
     def obsolete_folders(self) -> list[str]:
@@ -142,6 +143,9 @@ class GroupTotals:
 
         new = self.members.upsert(changed, batch_id)
         old = self.members.read(before=batch_id, keys_of=new).withColumns({m: -F.col(m) for m in measures})
-        differences = summed(new.unionByName(old))
-        earlier = self.totals.read(before=batch_id, keys_of=differences)
-        self.totals.upsert(summed(differences.unionByName(earlier)), batch_id)
+        differences = summed(new.unionByName(old)).persist()
+        try:
+            earlier = self.totals.read(before=batch_id, keys_of=differences)
+            self.totals.upsert(summed(differences.unionByName(earlier)), batch_id)
+        finally:
+            differences.unpersist()

@@ -41,7 +41,7 @@ RECORD_TAILS = [
     "3,Too,few",
     "3,Too,many,male,22,1,0,1,7.25,,S",
     *(f"3,Odd age,male,{age},1,0,1,7.25,,S" for age in ("1e3", " 4", "+4", ".5", "5.", "NaN", "٣", "9" * 400)),
-    *(f"3,Odd count,male,4,{count},0,1,7.25,,S" for count in ("1.0", "2147483647", "2147483648", "-2147483648", "-", "00")),
+    *(f"3,Odd count,male,4,{count},0,1,7.25,,S" for count in ("1.0", 2**31 - 1, 2**31, -(2**31), "-", "00")),
 ]
 
 
@@ -89,13 +89,15 @@ def write_table(folder: Path, name: str, parts: list[list[dict]]) -> None:
 
 
 def _passenger(rng: random.Random, key: int, unseen: bool = False) -> dict:
-    fares = [None, math.nan, 0.0, -0.0, 7.25, 7.25 + rng.randrange(30) * 1e-5, *(round(rng.expovariate(0.03), 4) for _ in range(8))]
+    odd_fares = [None, math.nan, 0.0, -0.0, 7.25, 7.25 + rng.randrange(30) * 1e-5]
+    fares = [*odd_fares, *(round(rng.expovariate(0.03), 4) for _ in range(8))]
+    odd_ages = [None, math.nan, 0.0, 12.0, 20.0, 30.0, 50.0, -1.0]
     return {
         "passenger_id": key,
         "pclass": rng.choice([1, 2, 3, 3]),
         "full_name": rng.choice(NAMES + ["Nova, Dona. Unseen"] * unseen),
         "sex": rng.choice(["male"] * 6 + ["female"] * 5 + ["Male", "", "missing", None] + ["female "] * unseen),
-        "age": rng.choice([None, math.nan, 0.0, 12.0, 20.0, 30.0, 50.0, -1.0, *(rng.randrange(1, 320) / 4 for _ in range(6))]),
+        "age": rng.choice([*odd_ages, *(rng.randrange(1, 320) / 4 for _ in range(6))]),
         "sibsp": rng.choice([0, 0, 0, 1, 1, 8]),
         "parch": rng.choice([0, 0, 0, 0, 2, 9]),
         "ticket": rng.choice([*TICKETS, str(rng.randrange(100))]),
@@ -122,7 +124,7 @@ def _message(rng: random.Random, number: int) -> dict:
 
 def _report(rng: random.Random, number: int, passengers: list[int]) -> dict:
     outcome = rng.choice([0, 0, 1, 1, None])
-    return {"report_id": number, "passenger_id": rng.choice(passengers), "survived": outcome, "reported_at": _moment(rng)}
+    return dict(report_id=number, passenger_id=rng.choice(passengers), survived=outcome, reported_at=_moment(rng))
 
 
 def _repeated(rng: random.Random, rows: list[dict]) -> list[dict]:
@@ -137,7 +139,7 @@ def _probability(rng: random.Random) -> float | None:
 
 def _holdout_scores(rng: random.Random, passengers: list[int]) -> list[dict]:
     rows = [
-        {"run_id": run, "fold": 1 + key % 4, "passenger_id": key, "survived": rng.randrange(2), "probability": _probability(rng)}
+        dict(run_id=run, fold=1 + key % 4, passenger_id=key, survived=rng.randrange(2), probability=_probability(rng))
         for run, size in enumerate([len(passengers), 60, 30, 20, 1])
         for key in passengers[:size]
     ]
@@ -148,10 +150,10 @@ def _holdout_scores(rng: random.Random, passengers: list[int]) -> list[dict]:
 
 def _member_scores(rng: random.Random, passengers: list[int]) -> list[dict]:
     on_edges = [[0.1, 0.9, 0.3, 0.7, 0.5], [0.4, 0.6], *([edge] * 3 for edge in (0.0, 0.2, 0.3, 0.4, 0.6, 0.8, 1.0))]
-    ensembles = on_edges + [[_probability(rng) for _ in range(rng.choice([1, 3, 5, 6]))] for _ in passengers[len(on_edges) :]]
+    others = [[_probability(rng) for _ in range(rng.choice([1, 3, 5, 6]))] for _ in passengers[len(on_edges) :]]
     return [
         {"passenger_id": key, "model_id": model, "probability": probability, "scored_at": _moment(rng)}
-        for key, probabilities in zip(passengers, ensembles)
+        for key, probabilities in zip(passengers, on_edges + others)
         for model, probability in zip(rng.sample(range(1, 8), len(probabilities)), probabilities)
     ]
 
@@ -166,15 +168,17 @@ def _training_logs() -> list[dict]:
         (5, "val_accuracy", [math.nan]),
         (6, "val_accuracy", [0.625]),
     ]
-    return [dict(model_id=model, run_id=1, fold=model, metric=name, epoch_values=values) for model, name, values in logged]
+    return [
+        dict(model_id=model, run_id=1, fold=model, metric=name, epoch_values=values) for model, name, values in logged
+    ]
 
 
 def _manifest_lines(rng: random.Random) -> list[dict]:
     unlabelled_header = LABELLED_HEADER.replace("Survived,", "")
     starts = ["1,0,", "9223372036854775807,1,", "9223372036854775808,1,", '"-3","1",', ",1,", "4,2,", "5,,", "6,yes,"]
-    labelled = [LABELLED_HEADER, *("1,1," + tail for tail in RECORD_TAILS), *(start + RECORD_TAILS[0] for start in starts)]
+    labelled = ["1,1," + tail for tail in RECORD_TAILS] + [start + RECORD_TAILS[0] for start in starts]
     files = [
-        (True, [*labelled, "", None, LABELLED_HEADER, " "]),
+        (True, [LABELLED_HEADER, *labelled, "", None, LABELLED_HEADER, " "]),
         (False, [unlabelled_header, *("7," + tail for tail in RECORD_TAILS), LABELLED_HEADER]),
         (False, [unlabelled_header]),
         (True, [None, "1,1," + RECORD_TAILS[0]]),
@@ -199,5 +203,8 @@ def _order(rng: random.Random, key: int) -> dict:
 
 
 def _embedding(rng: random.Random, key: int) -> dict:
-    values = [rng.choice([None, math.nan, math.inf, *(rng.gauss(0, 1) for _ in range(20))]) for _ in range(rng.randrange(15))]
-    return {"vec_id": key, "embedding": rng.choice([None, [], *[[0.1, *values]] * 10]), "label": rng.choice([None, -1, 0, 3, 3])}
+    def entry() -> float | None:
+        return rng.choice([None, math.nan, math.inf, *(rng.gauss(0, 1) for _ in range(20))])
+
+    values = [0.1, *(entry() for _ in range(rng.randrange(15)))]
+    return dict(vec_id=key, embedding=rng.choice([None, [], *[values] * 10]), label=rng.choice([None, -1, 0, 3, 3]))

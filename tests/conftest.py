@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gangway.operators import neighbours, ordering, quantiles
 from gangway.operators.lookup import BROADCAST_BYTES_SETTING
-from gangway.runtime import small_frame
+from gangway.runtime import shared_folder, small_frame
 from gangway.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import settings
@@ -19,6 +19,7 @@ from tests.support import settings
 def spark() -> Iterator[SparkSession]:
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
+    shared_folder(session)
     yield session
     session.stop()
 
@@ -53,7 +54,7 @@ def frame(spark: SparkSession) -> Callable[[str, list], DataFrame]:
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Lowers every size limit, so that small tables take the paths meant for very large ones."""
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_BLOCK", 5)
-    monkeypatch.setattr(neighbours, "MAX_POINTS_PER_BLOCK", 40)
+    monkeypatch.setattr(neighbours, "POINTS_PER_BLOCK", 15)
     monkeypatch.setattr(quantiles, "SKETCH_STEPS", 20)
     monkeypatch.setattr(quantiles, "ROWS_PER_RANGE", 20)
     no_broadcasts = {BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}

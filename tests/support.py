@@ -87,7 +87,8 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 def _assert_same(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    inexact = {place for row in (*actual, *expected) for place, value in enumerate(row) if isinstance(value, (float, list))}
+    cells = (cell for row in (*actual, *expected) for cell in enumerate(row))
+    inexact = {place for place, value in cells if isinstance(value, (float, list))}
 
     def order(row: tuple) -> tuple:
         exact = [repr(value) for place, value in enumerate(row) if place not in inexact]

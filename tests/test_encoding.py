@@ -33,8 +33,7 @@ def test_robust_scaling(frame, values, scaled):
 
 
 def test_ranges_are_those_of_the_filled_values_for_any_number_of_gaps(frame):
-    size = 11
-    columns = {f"c{present}": [1.7**rank if rank < present else None for rank in range(size)] for present in range(1, 12)}
+    columns = {f"c{gaps}": [None] * gaps + [1.7**rank for rank in range(11 - gaps)] for gaps in range(11)}
     table = frame(", ".join(f"{name} double" for name in columns), list(zip(*columns.values())))
     scaler = RobustScaler.fit(table, table.columns)
     for name, values in columns.items():

@@ -104,8 +104,8 @@ def test_describe_equals_pandas(table, data):
 
 
 def test_a_gap_counts_as_one_value_towards_low_cardinality(spark):
-    columns = ["id % 10 AS ten", "nullif(id % 10, 0) AS nine_and_gap", "nullif(id % 9, 0) AS eight_and_gap", "'' AS one"]
-    table = spark.range(1000).selectExpr("id", *columns)
+    columns = ["id % 10 AS ten", "nullif(id % 10, 0) AS nine_and_gap", "nullif(id % 9, 0) AS eight_and_gap"]
+    table = spark.range(1000).selectExpr("id", *columns, "'' AS one")
     assert profile.low_cardinality(table, table.columns) == ["eight_and_gap", "one"]
     assert profile.low_cardinality(table, table.columns, n=1) == ["eight_and_gap"]
 
@@ -114,7 +114,8 @@ def test_crosstab_of_a_histogram_equals_pandas(table, data):
     crosstab = histogram_crosstab(Histogram.of(table, list(FEATURES), "y"), list(FEATURES), below=10, n=1)
     expected = pd.crosstab(data.tied, data.y, normalize="index") * 100
     sizes = data.tied.value_counts()
-    assert_rows(crosstab, [("tied", str(level), int(sizes[level]), *shares) for level, *shares in expected.itertuples()])
+    rows = [("tied", str(level), int(sizes[level]), *shares) for level, *shares in expected.itertuples()]
+    assert_rows(crosstab, rows)
 
 
 def test_an_empty_table_has_a_shape_and_a_profile(frame):

@@ -25,7 +25,10 @@ LAYOUTS = {
     "gaps on the axis": random_points(4, 400, lambda rng: rng.choice([None, math.nan, *[rng.random() * 30] * 9])),
     "no axis at all": random_points(5, 100, lambda rng: None),
     "fractional cells with gaps": random_points(
-        6, 300, lambda rng: rng.choice([None, *[rng.random()] * 9]), lambda rng: rng.choice([None, rng.randrange(9) / 8])
+        seed=6,
+        size=300,
+        axis=lambda rng: rng.choice([None, *[rng.random()] * 9]),
+        cell=lambda rng: rng.choice([None, rng.randrange(9) / 8]),
     ),
     "fewer donors than wanted": random_points(7, 4, lambda rng: rng.random()),
 }

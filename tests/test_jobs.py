@@ -40,7 +40,8 @@ def test_preprocess_writes_alike_tables_and_their_encoder(spark, small_tables, c
     encoder = FeatureEncoderModel.load(str(tmp_path / "encoder"))
     assert train.columns == ["passenger_id", "survived", *encoder.feature_names]
     assert not train.toPandas().isna().any(axis=None)
-    assert_same_rows(score, encoder.wide(encoder.transform(features.engineer_features(unlabelled(spark, small_tables)))))
+    engineered = features.engineer_features(unlabelled(spark, small_tables))
+    assert_same_rows(score, encoder.wide(encoder.transform(engineered)))
 
 
 def test_the_analysis_tables_agree_with_pandas(spark, small_tables, csv_inputs, tmp_path):
@@ -67,14 +68,18 @@ def test_the_analysis_tables_agree_with_pandas(spark, small_tables, csv_inputs,
     percentages = written["survival_percentages"]
     assert set(percentages.feature) == set([name for name in encoded.columns[1:] if encoded[name].nunique() < 10][:6])
     for row in percentages.itertuples():
-        assert row.survived_percent == pytest.approx(100 * encoded.survived[encoded[row.feature] == float(row.level)].mean())
+        outcomes = encoded.survived[encoded[row.feature] == float(row.level)]
+        assert row.survived_percent == pytest.approx(100 * outcomes.mean())
 
 
 def test_predicting_later_gives_the_same_file(csv_inputs, tmp_path):
-    run("train-and-predict", "--two-paths", "--single-file", **csv_inputs, output=tmp_path / "now", folds=3, max_rounds=3)
+    flags = ("--two-paths", "--single-file", "--detailed")
+    run("train-and-predict", *flags, **csv_inputs, output=tmp_path / "now", folds=3, max_rounds=3)
     run("predict", model=tmp_path / "now" / "model", score=csv_inputs["score"], output=tmp_path / "later")
     now, later = (read_csv_folder(tmp_path / when / "predictions", "PassengerId") for when in ("now", "later"))
     assert now.equals(later)
+    detailed = read_csv_folder(tmp_path / "now" / "detailed_predictions", "passenger_id")
+    assert dict(detailed.prediction) == dict(now.Survived)
     assert len(list((tmp_path / "now" / "predictions").glob("*.csv"))) == 1
     assert json.loads((tmp_path / "now" / "validation.json").read_text())["overall"]["folds"] == 3
 

@@ -27,7 +27,9 @@ def test_metrics_of_a_whole_table(scored):
 
 
 def test_roc_area_equals_spark_mls(spark):
-    scored = spark.range(5000).selectExpr("int(sin(id) + cos(7 * id) > 0) AS label", "round(sin(id) / 2 + 0.5, 3) probability")
+    scored = spark.range(5000).selectExpr(
+        "int(sin(id) + cos(7 * id) > 0) AS label", "round(sin(id) / 2 + 0.5, 3) AS probability"
+    )
     expected = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(scored)
     assert_rows(curves.roc_auc(scored), [(expected,)])
 
@@ -64,7 +66,8 @@ def test_empty_bands_are_kept(frame):
 
 
 def test_learning_curves_ignore_metric_counters(frame):
-    logged = {"loss": [0.9, 0.7], "val_loss": [math.nan], "auc_2": [0.6], "val_auc_2": [0.5], "recall_2": [1.0], "accuracy": None}
+    logged = {"loss": [0.9, 0.7], "val_loss": [math.nan], "auc_2": [0.6], "val_auc_2": [0.5]}
+    logged |= {"recall_2": [1.0], "accuracy": None}
     table = training_logs.learning_curves(frame(LOGS, [(1, 2, 3, *entry) for entry in logged.items()]))
     expected = [(1, "train", 0.9, None, 0.6), (2, "train", 0.7, None, None), (1, "valid", None, None, 0.5)]
     assert_rows(table.drop("model_id", "run_id", "fold"), expected)

@@ -109,8 +109,8 @@ def test_a_whole_pipeline_cross_validates_saves_and_loads(puzzle, tmp_path):
 
 
 def test_the_weighted_regression_minimises_its_stated_objective(spark):
-    columns = ["int(sin(id) + cos(id * id) > 0.5) AS label", "array(3 * sin(id), cos(id * id), sin(id * id * id) / 99) features"]
-    rows = class_weights(spark.range(600).selectExpr(*columns), "label")
+    features = "array(3 * sin(id), cos(id * id), sin(id * id * id) / 99) AS features"
+    rows = class_weights(spark.range(600).selectExpr(features, "int(sin(id) + cos(id * id) > 0.5) AS label"), "label")
     model = mllib.fit_weighted(rows, "label", "weight")
     scored = mllib.predict_proba(model, rows).toPandas()
     residuals = scored.weight * (scored.probability - (0.9 * scored.label + 0.05)) / len(scored)

@@ -20,7 +20,7 @@ FRACTIONS = [Fraction(0), Fraction(1, 5), Fraction(1, 3), Fraction(1, 2), Fracti
 
 def test_blocks_are_even_however_narrow_the_values(spark):
     values = spark.range(20_000).select((0.5 + F.col("id") * 1e-15).alias("x"))
-    sizes = column(Blocks.fit(values, "x", 10).assign(values, "x").groupBy(BLOCK).count(), "count")
+    sizes = column(Blocks.fit(values, "x", 2000).assign(values, "x").groupBy(BLOCK).count(), "count")
     assert len(sizes) == 10
     assert max(sizes) < 2500
 
@@ -31,9 +31,10 @@ def test_both_zeros_share_a_block(frame):
 
 
 @pytest.mark.parametrize("by", [[], ["group"]])
-def test_running_totals_equal_a_plain_window(spark, by):
+@pytest.mark.parametrize("rows_per_block", [15, 500])
+def test_running_totals_equal_a_plain_window(spark, by, rows_per_block):
     rows = spark.range(500).selectExpr("nullif(id % 3, 0) AS group", "sin(id) AS x", "id % 7 AS n")
-    result = running_totals(Blocks.fit(rows, "x").assign(rows, "x"), by, ["x"], ["n"]).drop(BLOCK)
+    result = running_totals(rows, by, ["x"], ["n"], Blocks.fit(rows, "x", rows_per_block))
     group = Window.partitionBy(*by)
     plain = {"n_so_far": F.sum("n").over(group.orderBy("x")), "n_total": F.sum("n").over(group)}
     assert_same_rows(result, rows.withColumns(plain))
@@ -51,7 +52,8 @@ def test_margins_reach_across_empty_blocks(frame):
 def test_quantiles_equal_numpy(frame, size):
     rng = random.Random(size)
     rows = [
-        (rng.lognormvariate(0, 5), float(rng.randrange(3)), rng.choice([7.0, rng.gauss(7, 1)]), None) for _ in range(size)
+        (rng.lognormvariate(0, 5), float(rng.randrange(3)), rng.choice([7.0, rng.gauss(7, 1)]), None)
+        for _ in range(size)
     ]
     table = frame("tail double, few double, hot double, none double", [*rows, (math.nan, None, math.nan, None)])
     found = quantiles(table.repartition(5), table.columns, FRACTIONS)

@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from gangway.operators.impute import Medians
 from gangway.queries import ingest
+from gangway.runtime import store
 from gangway.sources import files, manifests
 from gangway.sources.csv import read_csv, write_csv
 from gangway.sources.passengers import read_passengers, write_passenger_csv
@@ -44,6 +46,15 @@ def test_earlier_output_is_replaced(spark, tmp_path):
     assert_rows(inferred, [(0,), (1,)])
 
 
+@pytest.mark.parametrize("write", [write_csv, store, lambda _, path: Medians({}).save_over(path)])
+def test_unrelated_files_are_never_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="left alone"):
+            write(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_declared_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b'b,extra,a\r\n007,x,"1"\r\n,y,2\r\n')
     assert_rows(read_csv(spark, str(tmp_path / "in.csv"), {"a": "int", "b": "string"}), [(1, "007"), (2, None)])
@@ -83,7 +94,8 @@ def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
         assert lines.select(F.spark_partition_id()).distinct().count() > 10
         loaded = manifests.load_manifests(lines, str(tmp_path / "out"))
 
-    summary = loaded.passengers.groupBy("file_id", "survived").agg(F.count("*"), F.expr("every(passenger_id = line_no)"))
+    by_file = loaded.passengers.groupBy("file_id", "survived")
+    summary = by_file.agg(F.count("*"), F.expr("every(passenger_id = line_no)"))
     assert_rows(summary.drop("file_id"), [(1, 397, True), (None, 1, True)])
     (bad,) = loaded.quarantine.collect()
     assert bad.file_path.endswith("a.csv")

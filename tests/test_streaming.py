@@ -114,10 +114,12 @@ def test_scoring_resumes_with_the_same_model(spark, small_tables, tmp_path):
     forget_last_commit(output)
 
     messages, offset = deliveries.rows["passenger_feed"], 10**12
-    write_table(deliveries.folder, "passenger_feed", [messages, [{**m, "message_id": m["message_id"] + offset} for m in messages]])
+    renumbered = [{**message, "message_id": message["message_id"] + offset} for message in messages]
+    write_table(deliveries.folder, "passenger_feed", [messages, renumbered])
     contrary = [{**row, "survived": 1 - row["survived"]} for row in deliveries.rows["passengers_train"]]
     write_table(deliveries.folder, "passengers_train", [contrary])
-    scored = streams.stream_score_passengers(spark, str(deliveries.folder), str(output)).toPandas().set_index("message_id")
+    resumed = streams.stream_score_passengers(spark, str(deliveries.folder), str(output))
+    scored = resumed.toPandas().set_index("message_id")
 
     feed = pd.DataFrame(messages).drop_duplicates("message_id").set_index("message_id")
     assert sorted(scored.index) == sorted([*feed.index, *feed.index + offset])

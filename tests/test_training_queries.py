@@ -81,7 +81,8 @@ def test_cross_validation(spark, small_tables, train, tmp_path):
     assert gain_over_sex(rows, train) >= 0.03
 
     reported = pd.read_parquet(tmp_path / "fold_metrics").set_index("fold").roc_auc.to_dict()
-    assert reported == pytest.approx({fold: roc_auc(part.survived, part.probability) for fold, part in rows.groupby("fold")})
+    areas = {fold: roc_auc(part.survived, part.probability) for fold, part in rows.groupby("fold")}
+    assert reported == pytest.approx(areas)
     assert len(pd.read_parquet(tmp_path / "classification_report")) == 5 * 4
     assert pd.read_parquet(tmp_path / "history").is_best.sum() == 5 * 2
 
@@ -155,7 +156,8 @@ def test_early_stopping_halves_the_step_and_keeps_the_best_network(spark, small_
     assert best.valid_loss <= 0.95 * best.baseline_loss
 
     folds = training.assign_folds(spark, small_tables)
-    scored = score_with_saved_model(labelled(spark, small_tables), str(tmp_path / "model")).join(folds, KEY).checkpoint()
+    scored = score_with_saved_model(labelled(spark, small_tables), str(tmp_path / "model"))
+    scored = scored.join(folds, KEY).checkpoint()
     held_out = scored.where("fold = 1").withColumnRenamed("survived", "label")
     share = scored.where("fold != 1").agg(F.avg("survived")).first()[0]
     assert metrics.log_loss(held_out).first().log_loss == pytest.approx(best.valid_loss, abs=1e-6)
@@ -166,7 +168,9 @@ def test_early_stopping_halves_the_step_and_keeps_the_best_network(spark, small_
 def test_weight_importance(spark, small_tables):
     rows = sorted(training.weight_importance(spark, small_tables).collect(), key=lambda row: row.place)
     assert {np.shape(row.weights) for row in rows} == {(5, 64)}
-    assert [row.importance for row in rows] == pytest.approx(sorted((np.abs(row.weights).mean() for row in rows), reverse=True))
+    sizes = [np.abs(row.weights).mean() for row in rows]
+    assert [row.importance for row in rows] == pytest.approx(sizes)
+    assert sizes == sorted(sizes, reverse=True)
     assert {"num__age", "cat_onehot__sex_male", "bin__is_alone"} < {row.feature for row in rows}
 
 
