@@ -1,6 +1,7 @@
 """The ways in which callers may name columns."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ def named_columns(columns: NamedColumns) -> dict[str, Column]:
     return {name: as_column(name) for name in columns}
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A literal array of strings, handed to the JVM in one call instead of one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def name_at(names: Sequence[str], position: ColumnLike) -> Column:
     """The name at a zero-based position. Aggregating by position and naming afterwards keeps hash keys short."""
-    return F.get(F.lit(list(names)).cast("array<string>"), as_column(position))
+    return F.get(text_array(names), as_column(position))

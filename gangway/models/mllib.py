@@ -92,5 +92,4 @@ class DiverseEnsemble:
 
 
 def _with_vector(df: DataFrame) -> DataFrame:
-    """A null feature becomes 0, its scaled median."""
-    return df.withColumn(_VECTOR, array_to_vector(F.transform(FEATURES, lambda value: F.coalesce(value, F.lit(0.0)))))
+    return df.withColumn(_VECTOR, array_to_vector(F.col(FEATURES)))

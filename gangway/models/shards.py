@@ -1,7 +1,7 @@
 """Training rows laid out for many passes, and summing one vector per shard without a bottleneck."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,30 +12,38 @@ import pyarrow.compute as pc
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gangway.functions.columns import as_column
+from gangway.operators.feature_encoder import FEATURES
 from gangway.operators.folds import FOLD
 from gangway.runtime import checkpoint
 
-# The number of shards follows the data, not the cluster, so the same rows give the same model everywhere.
+# An optional column that tells apart several encodings of the same rows.
+VIEW = "view"
+
+# The number of shards follows the data, not the cluster, so the same rows give the same model on any cluster.
 MIN_SHARDS = 8
 ROWS_PER_SHARD = 500_000
 # No task, and no collection, receives more than this many vectors per key.
 FAN_IN = 64
 
-_VECTORS = "key int, shard int, vector binary"
+_CODEC = "zstd"
+_CHUNKS = pa.schema([(VIEW, pa.int32()), ("rows", pa.int32()), ("width", pa.int32()), ("packed", pa.binary())])
+_VECTORS = pa.schema([("key", pa.int32()), ("shard", pa.int64()), ("vector", pa.binary())])
 
 
 class Chunk(NamedTuple):
-    """A few thousand rows: their folds, their labels and one matrix per feature column."""
+    """A few thousand rows of one view."""
 
+    view: int
     folds: np.ndarray
     labels: np.ndarray
-    features: dict[str, np.ndarray]
+    features: np.ndarray
 
 
 def feature_matrix(column: pa.Array) -> np.ndarray:
-    """An Arrow column of equally long lists as a network's input. A null feature becomes 0, its scaled median.
+    """An Arrow column of equally long lists as a network's input; a null feature becomes 0.
 
     Robust scaling does not bound outliers: a group size can grow with the table and would swamp every other input.
     The inverse hyperbolic sine leaves small values nearly as they are and takes the logarithm of large ones.
@@ -45,78 +53,83 @@ def feature_matrix(column: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Shards:
-    """Labelled rows, shuffled into even partitions and packed as matrices. ``widths`` counts each column's features."""
+    """Labelled rows, shuffled into even partitions and packed as matrices. ``widths`` counts each view's features."""
 
     chunks: DataFrame
     count: int
     rows: int
-    widths: dict[str, int]
+    widths: dict[int, int]
 
     def sum(self, work: Callable[[int, Iterator[Chunk]], Iterable[np.ndarray]]) -> list[np.ndarray]:
         """Run ``work(shard, chunks)`` on every shard and add up its first vectors, its second vectors, and so on.
 
         The sums form a tree and are taken in shard order, so a retried task cannot change them.
         """
-        columns = list(self.widths)
 
         def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard = TaskContext.get().partitionId()
-            vectors = [vector.astype(np.float64).tobytes() for vector in work(shard, _unpack(batches, columns))]
-            yield from _vector_table(range(len(vectors)), shard, vectors).to_batches()
+            for key, vector in enumerate(work(shard, _unpack(batches))):
+                yield _vector_row(key, shard, vector)
 
-        def merge(group: pa.Table) -> pa.Table:
-            return _vector_table([group["key"][0].as_py()], group["branch"][0].as_py(), [_add(group).tobytes()])
+        def merge(branch: pa.Table) -> pa.Table:
+            return pa.table(_vector_row(branch["key"][0].as_py(), branch["parent"][0].as_py(), _add(branch)))
 
-        vectors, remaining = self.chunks.mapInArrow(on_shard, _VECTORS), self.count
+        schema = from_arrow_schema(_VECTORS)
+        vectors, remaining = self.chunks.mapInArrow(on_shard, schema), self.count
         while remaining > FAN_IN:
-            branches = vectors.withColumn("branch", F.expr(f"shard DIV {FAN_IN}")).groupBy("key", "branch")
-            vectors, remaining = branches.applyInArrow(merge, _VECTORS), math.ceil(remaining / FAN_IN)
+            branches = vectors.withColumn("parent", F.expr(f"shard DIV {FAN_IN}")).groupBy("key", "parent")
+            vectors, remaining = branches.applyInArrow(merge, schema), math.ceil(remaining / FAN_IN)
         roots = vectors.toArrow()
         return [_add(roots.filter(pc.equal(roots["key"], key))) for key in range(len(roots["key"].unique()))]
 
 
 @contextmanager
-def sharded(df: DataFrame, key: str, label: str, feature_columns: Sequence[str], seed: int) -> Iterator[Shards]:
+def sharded(df: DataFrame, key: str, label: str, seed: int) -> Iterator[Shards]:
     """Lay out the labelled rows of ``df``. They are cached for speed and checkpointed in case an executor is lost."""
     labelled = df.where(as_column(label).isNotNull())
     rows = labelled.count()
     if not rows:
         raise ValueError("there are no labelled rows to train on")
-    count = max(MIN_SHARDS, math.ceil(rows / ROWS_PER_SHARD))
-    selected = labelled.select(
+    count = MIN_SHARDS * math.ceil(rows / (MIN_SHARDS * ROWS_PER_SHARD))
+    selected = labelled.withColumns({name: F.lit(0) for name in (VIEW, FOLD) if name not in df.columns}).select(
         F.xxhash64(as_column(key), F.lit(seed)).alias("draw"),
-        (F.col(FOLD) if FOLD in df.columns else F.lit(0)).cast("float").alias("folds"),
-        as_column(label).cast("float").alias("labels"),
-        *(as_column(name).cast("array<float>").alias(f"x{place}") for place, name in enumerate(feature_columns)),
+        VIEW,
+        FOLD,
+        as_column(label).alias("label"),
+        F.col(FEATURES).cast("array<float>"),
     )
-    shuffled = selected.repartition(count, "draw").sortWithinPartitions("draw").drop("draw")
-    packed = shuffled.mapInArrow(_pack, ", ".join(f"{name} binary" for name in shuffled.columns))
-    chunks = checkpoint(packed).persist(StorageLevel.MEMORY_AND_DISK)
+    shuffled = selected.repartition(count, "draw").sortWithinPartitions(VIEW, "draw").drop("draw")
+    chunks = checkpoint(shuffled.mapInArrow(_pack, from_arrow_schema(_CHUNKS))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        widths = chunks.selectExpr(*(f"length({name}) DIV length(labels)" for name in chunks.columns[2:])).first()
-        yield Shards(chunks, count, rows, dict(zip(feature_columns, widths)))
+        yield Shards(chunks, count, rows, dict(chunks.select(VIEW, "width").distinct().collect()))
     finally:
         chunks.unpersist()
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch into one row of float32 buffers, which later passes read without per-row conversion."""
+    """Turn the rows of each batch and view into one compressed float32 buffer.
+
+    Later passes then need no per-row conversion, and indicators, which are mostly zero, take almost no memory.
+    """
     for batch in batches:
-        folds, labels, *features = batch.columns
-        arrays = [folds.to_numpy(), labels.to_numpy(), *map(feature_matrix, features)]
-        yield pa.record_batch([[array.tobytes()] for array in arrays], names=batch.schema.names)
+        for view in batch[VIEW].unique().to_pylist():
+            rows = batch.filter(pc.equal(batch[VIEW], view))
+            features = feature_matrix(rows[FEATURES])
+            values = np.concatenate([rows[FOLD], rows["label"], features.ravel()], dtype=np.float32)
+            packed = pa.compress(values, _CODEC, asbytes=True)
+            yield pa.record_batch([[view], [len(rows)], [features.shape[1]], [packed]], schema=_CHUNKS)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], feature_columns: Sequence[str]) -> Iterator[Chunk]:
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
     for batch in batches:
-        for row in zip(*batch.columns):
-            folds, labels, *features = (np.frombuffer(cell.as_buffer(), np.float32) for cell in row)
-            yield Chunk(folds, labels, {name: x.reshape(len(labels), -1) for name, x in zip(feature_columns, features)})
+        for view, rows, width, packed in zip(*batch.to_pydict().values()):
+            values = np.frombuffer(pa.decompress(packed, 4 * rows * (2 + width), _CODEC), np.float32)
+            folds, labels, features = np.split(values, [rows, 2 * rows])
+            yield Chunk(view, folds, labels, features.reshape(rows, width))
 
 
-def _vector_table(keys: Iterable[int], shard: int, vectors: list[bytes]) -> pa.Table:
-    columns = [pa.array(keys, pa.int32()), pa.array([shard] * len(vectors), pa.int32()), pa.array(vectors, pa.binary())]
-    return pa.table(columns, names=["key", "shard", "vector"])
+def _vector_row(key: int, shard: int, vector: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([[key], [shard], [vector.astype(np.float64).tobytes()]], schema=_VECTORS)
 
 
 def _add(vectors: pa.Table) -> np.ndarray:

@@ -23,7 +23,6 @@ from gangway.functions.losses import LABEL_SMOOTHING
 from gangway.models.monitoring import TALLY_SIZE, SplitMetrics, read_tally, tally
 from gangway.models.network import STANDARD, Architecture, Network
 from gangway.models.shards import Chunk, sharded
-from gangway.operators.feature_encoder import FEATURES
 from gangway.operators.folds import SEED
 from gangway.runtime import small_frame
 
@@ -67,7 +66,7 @@ FIXED_LENGTH = Schedule(max_rounds=12, step_size=0.005)
 
 @dataclass(frozen=True)
 class Trial:
-    """One network to train, from the column ``features`` of all rows outside the fold ``holdout``.
+    """One network to train, from all rows of the given ``view`` outside the fold ``holdout``.
 
     Stopping follows the held-out loss. With ``blind`` or without a holdout it follows the training loss, so that
     held-out labels have no influence at all.
@@ -76,7 +75,7 @@ class Trial:
     architecture: Architecture = STANDARD
     holdout: int | None = None
     blind: bool = False
-    features: str = FEATURES
+    view: int = 0
 
 
 class Round(NamedTuple):
@@ -147,17 +146,17 @@ def train(
     schedule: Schedule = Schedule(),
     on_finish: Callable[[Run], None] = lambda run: None,
 ) -> list[Run]:
-    """Train one network per trial on the labelled rows of ``df``, which needs a ``fold`` column for holdouts.
+    """Train one network per trial on the ``features`` of the labelled rows; holdouts need a ``fold`` column.
 
     A run does not depend on which others share its jobs. ``on_finish`` gets each run as soon as it ends.
     """
-    columns = list(dict.fromkeys(trial.features for trial in trials))
-    with sharded(df, key, label, columns, schedule.seed) as shards:
-        batch_size = min(max(shards.rows // (shards.count * STEPS_PER_ROUND), MIN_BATCH_SIZE), MAX_BATCH_SIZE)
+    with sharded(df, key, label, schedule.seed) as shards:
+        rows_per_shard = shards.rows // (shards.count * len(shards.widths))
+        batch_size = min(max(rows_per_shard // STEPS_PER_ROUND, MIN_BATCH_SIZE), MAX_BATCH_SIZE)
         runs = []
         for trial in trials:
             rng = np.random.default_rng([schedule.seed, trial.holdout or 0])
-            runs.append(Run(trial, schedule, Network.initial(trial.architecture, shards.widths[trial.features], rng)))
+            runs.append(Run(trial, schedule, Network.initial(trial.architecture, shards.widths[trial.view], rng)))
         active = [(run, _Order(run.trial, run.network, 1, schedule.step_size, None)) for run in runs]
         while active:
             totals = shards.sum(partial(_train_on_shard, [order for _, order in active], schedule, batch_size))
@@ -201,7 +200,7 @@ class _Learner:
 
     def learn(self, chunk: Chunk, batch_size: int) -> None:
         order, schedule = self.order, self.schedule
-        features, held_out = chunk.features[order.trial.features], chunk.folds == order.trial.holdout
+        features, held_out = chunk.features, chunk.folds == order.trial.holdout
         targets = chunk.labels * (1 - schedule.smoothing) + schedule.smoothing / 2
         if order.unrecorded_step is not None:
             self.tally += tally(order.network.logits(features), chunk.labels, targets, held_out)
@@ -230,7 +229,8 @@ def _train_on_shard(
     learners = [_Learner(order, schedule, shard) for order in orders]
     for chunk in chunks:
         for learner in learners:
-            learner.learn(chunk, batch_size)
+            if learner.order.trial.view == chunk.view:
+                learner.learn(chunk, batch_size)
     return [np.concatenate([each.tally, [each.rows], each.rows * each.network.weights]) for each in learners]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gangway.functions.losses import CROSS_ENTROPY_MARGIN
 from gangway.models.classifier import NetworkEnsemble, with_prediction
 from gangway.models.network import STANDARD, Architecture
+from gangway.models.shards import VIEW
 from gangway.models.training import FIXED_LENGTH, Run, Schedule, Trial, history_table, train
 from gangway.operators.feature_encoder import FEATURES, ColumnRoles, FeatureEncoder
 from gangway.operators.folds import FOLD, FOLDS, fold_split
@@ -71,14 +72,15 @@ def cross_validate_refit(
 ) -> DataFrame:
     """Every row encoded and scored by an encoder and a network that were learned from the other folds alone.
 
-    Nothing leaks: a fold's labels reach neither its target codes nor the decision when to stop. Each row carries all
-    encodings during training, so the networks still share their passes over the data.
+    Nothing leaks: a fold's labels reach neither its target codes nor the decision when to stop. The encodings are laid
+    out together, so the networks still share their Spark jobs.
     """
     encoders, held_out = cross_fit(df, FeatureEncoder(roles), folds)
-    trials = [Trial(architecture, fold, blind=True, features=f"{FEATURES}_{fold}") for fold in range(1, folds + 1)]
-    views = df
-    for trial, encoder in zip(trials, encoders):
-        views = encoder.transform(views).select(*views.columns, F.col(FEATURES).alias(trial.features))
+    trials = [Trial(architecture, holdout=fold, blind=True, view=fold) for fold in range(1, folds + 1)]
+    views = union_all(
+        encoder.transform(df).select(roles.key, roles.label, FOLD, FEATURES, F.lit(fold).alias(VIEW))
+        for fold, encoder in enumerate(encoders, 1)
+    )
     runs = train(views, roles.key, roles.label, trials, schedule)
     return with_prediction(held_out, NetworkEnsemble([run.network for run in runs]).member_probability(FOLD))
 

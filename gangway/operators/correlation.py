@@ -1,7 +1,6 @@
 """Pearson's r over the rows that have both values. It is null, not NaN, where either side is constant."""
 
 from collections.abc import Mapping
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from gangway.functions.numeric import finite_or_null
 from gangway.operators.frames import positions, stack_levels, union_all
 from gangway.operators.ranking import place_by, rank_features
 from gangway.operators.summaries import Histogram, feature_values, moments_of, vector_values, with_feature_names
+from gangway.runtime import checkpoint
 
 
 def class_correlations(moments: DataFrame) -> DataFrame:
@@ -103,55 +103,54 @@ def top_vector_correlations(df: DataFrame, vector: str, label: str, n: int = 10)
 
 
 def correlation_matrix(df: DataFrame, features: NamedColumns) -> DataFrame:
-    """``(feature_a, feature_b, n, correlation)`` for every ordered pair of a few features.
-
-    Rows are summed by which features they lack. A pair's sums are then those of the patterns that have both, which
-    spares every row a masked copy of each sum for each pair.
-    """
-    named = named_columns(features)
-    patterns = _sums_by_pattern(df, named)
-    places = f"sequence(0, {len(named) - 1})"
-    pairs = (
-        patterns.selectExpr("*", f"explode({places}) AS a")
-        .selectExpr("*", f"explode({places}) AS b")
-        .where("products[a][b] IS NOT NULL")
-        .groupBy("a", "b")
-        .agg(
-            F.expr("sum(rows) AS n"),
-            F.expr("min(lows[a]) < max(highs[a]) AND min(lows[b]) < max(highs[b]) AS varies"),
-            *(
-                F.expr(f"sum(products[{x}][{y}]) - sum(sums[{x}]) * sum(sums[{y}]) / sum(rows) AS {x}{y}")
-                for x, y in ("aa", "ab", "bb")
-            ),
-        )
-    )
-    grid = positions(df.sparkSession, len(named), "a").selectExpr("a", f"explode({places}) AS b")
-    return grid.join(pairs, ["a", "b"], "left").select(
-        name_at(list(named), "a").alias("feature_a"),
-        name_at(list(named), "b").alias("feature_b"),
+    """``(feature_a, feature_b, n, correlation)`` for every ordered pair of the features."""
+    names = list(features)
+    sides = _pair_sums(df, named_columns(features))
+    mirrored = sides.selectExpr("b AS a", "a AS b", "total AS total_b", "squares AS squares_b", "varies AS varies_b")
+    grid = positions(df.sparkSession, len(names), "a").selectExpr("a", f"explode(sequence(0, {len(names) - 1})) AS b")
+    pairs = grid.join(sides.join(mirrored, ["a", "b"]), ["a", "b"], "left")
+    correlation = F.expr("try_divide(products - total * total_b / n, sqrt(squares * squares_b))")
+    return pairs.select(
+        name_at(names, "a").alias("feature_a"),
+        name_at(names, "b").alias("feature_b"),
         F.coalesce("n", F.lit(0)).alias("n"),
-        _defined(F.col("varies"), F.expr("try_divide(ab, sqrt(aa * bb))")),
+        _defined(F.expr("varies AND varies_b"), correlation),
     )
 
 
-def _sums_by_pattern(df: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+def _pair_sums(df: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+    """Sums of feature ``a``, and of its products with feature ``b``, over the rows that have both.
+
+    Rows are first summed by which features they lack. A pair's sums are then those of the patterns that have both,
+    which spares every row a masked copy of each sum for each pair.
+    """
     names = [f"x{place}" for place in range(len(features))]
     values = df.select(*map(finite_or_null, features.values())).toDF(*names)
     # Centring first keeps the sums of products from cancelling.
     centres = values.agg(*map(F.avg, names)).first()
-    centred = values.select(*(F.col(name) - F.lit(centre) for name, centre in zip(names, centres))).toDF(*names)
-    product = {frozenset(pair): "sum({} * {})".format(*pair) for pair in combinations_with_replacement(names, 2)}
-
-    def array(items) -> str:
-        return f"array({', '.join(items)})"
-
-    pattern = " + ".join(f"if({name} IS NULL, {2**place}, 0)" for place, name in enumerate(names))
-    return centred.groupBy(F.expr(pattern).alias("pattern")).agg(
-        F.count("*").alias("rows"),
-        F.expr(array(f"sum({name})" for name in names)).alias("sums"),
-        F.expr(array(f"min({name})" for name in names)).alias("lows"),
-        F.expr(array(f"max({name})" for name in names)).alias("highs"),
-        F.expr(array(array(product[frozenset((a, b))] for b in names) for a in names)).alias("products"),
+    centred = values.withColumns({name: F.col(name) - F.lit(centre) for name, centre in zip(names, centres)})
+    by_pattern = (
+        centred.select("*", F.posexplode(F.array(*names)).alias("a", "value"))
+        .groupBy("a", *(F.isnull(name).alias(f"lacks_{name}") for name in names))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("value").alias("total"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.array(*(F.expr(f"sum(value * {name})") for name in names)).alias("products"),
+        )
+    )
+    return checkpoint(
+        by_pattern.select("*", F.posexplode("products").alias("b", "product"))
+        .where("product IS NOT NULL")
+        .groupBy("a", "b")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sum(total) AS total"),
+            F.expr("sum(product) AS products"),
+            F.expr("sum(products[a]) - sum(total) * sum(total) / sum(n) AS squares"),
+            F.expr("min(low) < max(high) AS varies"),
+        )
     )
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
-from functools import cached_property
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from gangway.functions.categories import as_level, flag_equals
-from gangway.functions.columns import ColumnLike, as_column
-from gangway.functions.numeric import finite_or_null, ratio, row_sum
+from gangway.functions.columns import ColumnLike, as_column, text_array
+from gangway.functions.numeric import finite_or_null, number_array, ratio, row_sum
 from gangway.operators.frames import stack_levels
 from gangway.operators.lookup import Lookup, attach
 from gangway.operators.quantiles import MEDIAN, QUARTILES, OrderStatistics, interpolate, order_statistics, ranks_around
@@ -107,24 +106,32 @@ class OneHotLevels(SavableModel):
         """The column and level behind each indicator, in order."""
         return [(name, level) for name, levels in self.levels.items() for level in levels]
 
-    @cached_property
-    def flags(self) -> dict[tuple[str, str], Column]:
-        """The 0/1 expression of each indicator by column and level, in order."""
-        texts = {name: as_level(name) for name in self.levels}
-        return {(name, level): flag_equals(texts[name], level) for name, level in self.pairs}
+    def indicators(self) -> Column:
+        """All indicators as one array of doubles.
+
+        A column's part is a window on a constant array with a single 1, shifted by the level's position. The generated
+        code so stays small enough to be compiled, however many levels there are.
+        """
+        parts = [
+            F.slice(number_array([*[0] * (size - 1), 1, *[0] * size]), size + 1 - self._position(name), size)
+            for name, levels in self.levels.items()
+            if (size := len(levels))
+        ]
+        return F.concat(F.array().cast("array<double>"), *parts)
 
     def active_names(self, prefix: Callable[[str], str]) -> Column:
         """The sparse form: ``prefix(column)`` followed by the level, for each indicator that is 1."""
-        names = [F.when(self._seen(name), F.concat(F.lit(prefix(name)), as_level(name))) for name in self.levels]
-        return F.array_compact(F.array(*names).cast("array<string>"))
+        names = {column: F.concat(F.lit(prefix(column)), as_level(column)) for column in self.levels}
+        seen = (F.when(self._position(column) > 0, name) for column, name in names.items())
+        return F.array_compact(F.array(*seen).cast("array<string>"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        unseen = row_sum([(~self._seen(name)).cast("int") for name in self.levels])
-        indicators = F.array(*self.flags.values()).cast("array<int>")
-        return dataset.withColumns({"indicators": indicators, "unseen_columns": unseen})
+        unseen = row_sum([flag_equals(self._position(name), 0) for name in self.levels])
+        return dataset.withColumns({"indicators": self.indicators().cast("array<int>"), "unseen_columns": unseen})
 
-    def _seen(self, column: str) -> Column:
-        return as_level(column).isin(self.levels[column])
+    def _position(self, column: str) -> Column:
+        """The place of the row's level among the training levels, from 1; 0 if it is unseen."""
+        return F.array_position(text_array(self.levels[column]), as_level(column)).cast("int")
 
 
 def smoothed_rate(

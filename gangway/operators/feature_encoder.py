@@ -10,7 +10,9 @@ from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gangway.functions.categories import has_level
 from gangway.functions.columns import as_column
+from gangway.functions.numeric import guard_nan
 from gangway.operators.encoders import OneHotLevels, RobustScaler, TargetCodes
 from gangway.operators.frames import rename_features, require_columns
 from gangway.operators.summaries import Histogram
@@ -85,9 +87,9 @@ class FeatureEncoder(Estimator):
 class FeatureEncoderModel(SavableModel):
     """Encodes batch or streaming tables with frozen statistics.
 
-    ``transform`` adds ``features``, an array of all features in model order. It also adds a readable form: a column for
-    each feature that is no indicator, and ``indicators``, the names of the indicators that are 1. Spark computes only
-    the form that is used.
+    ``transform`` adds ``features``, an array of all features in model order with 0 for any that has no value. It also
+    adds a readable form: a column for each feature that is no indicator, and ``indicators``, the names of the
+    indicators that are 1. Spark computes only the form that is used.
     """
 
     roles: ColumnRoles
@@ -119,7 +121,12 @@ class FeatureEncoderModel(SavableModel):
         for codes in self.codes:
             encoded = codes.transform(encoded)
         encoded = encoded.withColumns({Feature(PASSTHROUGH, name).name: as_column(name) for name in roles.passthrough})
-        return encoded.withColumn(FEATURES, F.array(*self.feature_columns().values()).cast("array<double>"))
+        vector = F.concat(self._vector_of(NUMERIC), self.levels.indicators(), self._vector_of(TARGET, PASSTHROUGH))
+        return encoded.withColumn(FEATURES, vector)
+
+    def _vector_of(self, *kinds: str) -> Column:
+        values = (guard_nan(item.name, 0.0) for item in self.features if item.kind in kinds)
+        return F.array(*values).cast("array<double>")
 
     @property
     def readable_columns(self) -> list[str]:
@@ -130,9 +137,8 @@ class FeatureEncoderModel(SavableModel):
 
     def feature_columns(self, only: Collection[str] | None = None) -> dict[str, Column]:
         """All features, or ``only`` some, by name and in model order, as expressions over a transformed table."""
-        flags = self.levels.flags
         return {
-            item.name: flags[item.source_column, item.level] if item.kind == ONE_HOT else as_column(item.name)
+            item.name: has_level(item.source_column, item.level) if item.kind == ONE_HOT else as_column(item.name)
             for item in self.features
             if only is None or item.name in only
         }

@@ -5,6 +5,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gangway.functions.columns import text_array
 from gangway.operators.correlation import correlation_extremes, correlation_matrix, histogram_correlation
 from gangway.operators.density import class_density
 from gangway.operators.frames import stack_sources
@@ -92,7 +93,7 @@ def describe_top_features(training: TrainingData, n: int = 10) -> DataFrame:
     best = top_feature_names(mutual_information(histogram), "score", n)
     summary = describe(histogram.only(best))
     statistics = (F.when(F.abs(name) <= NOISE, 0.0).otherwise(F.col(name)).alias(name) for name in summary.columns[2:])
-    rank = F.array_position(F.lit(best).cast("array<string>"), F.col("feature")).cast("int")
+    rank = F.array_position(text_array(best), F.col("feature")).cast("int")
     return summary.select(rank.alias("mi_rank"), "feature", "n", *statistics)
 
 
@@ -101,5 +102,5 @@ def keep_best_features(tables: Preprocessed, k: int | Literal["all"] = 10) -> Da
     kept = tables.encoder.feature_columns(select_k_best(tables.encoder.histogram(tables.train), k))
     values = F.array(*kept.values()).cast("array<double>")
     return stack_sources(train=tables.train, score=tables.score).select(
-        "source", KEY, F.lit(list(kept)).alias("features"), values.alias("feature_values")
+        "source", KEY, text_array(kept).alias("features"), values.alias("feature_values")
     )

@@ -13,12 +13,11 @@ from gangway.models.classifier import NetworkClassifier, NetworkEnsemble, with_p
 from gangway.models.network import DEEP_AND_SHALLOW, Architecture
 from gangway.models.training import Schedule, Trial, train
 from gangway.operators import folds
-from gangway.operators.feature_encoder import FEATURES
 from gangway.plans import resumable, training
 from gangway.plans.features import TrainingData, engineer_features, preprocess, stored_features
 from gangway.plans.passengers import MODEL_ROLES
 from gangway.queries.inputs import labelled, output_folder, training_data, unlabelled
-from gangway.runtime import checkpoint, in_parallel, store
+from gangway.runtime import in_parallel, store
 from gangway.sources.tables import KEY, LABEL
 
 log = logging.getLogger(__name__)
@@ -162,5 +161,5 @@ def score_with_saved_ensemble(spark: SparkSession, tables: str, output: str | No
 def _with_split(data: TrainingData) -> tuple[DataFrame, DataFrame]:
     """All encoded passengers with their ``split``, and those of the split ``train``."""
     split = F.when(F.col(folds.FOLD) == VALIDATION_FOLD, "valid").otherwise("train")
-    encoded = checkpoint(data.encoded_in_folds().select(KEY, LABEL, FEATURES, folds.FOLD, split.alias("split")))
+    encoded = data.encoder.transform(store(folds.assign_folds(data.engineered, KEY).withColumn("split", split)))
     return encoded, encoded.where("split = 'train'")

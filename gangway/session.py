@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Spark removes a checkpoint once no DataFrame needs it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A whole job compiles several hundred classes and meets many of them again; the default keeps a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -78,9 +78,10 @@ def test_summing_in_a_tree_equals_summing_at_once(puzzle, monkeypatch):
 
     monkeypatch.setattr(shards, "ROWS_PER_SHARD", 200)
     monkeypatch.setattr(shards, "FAN_IN", 3)
-    with shards.sharded(puzzle, "id", "label", ["features"], seed=0) as laid_out:
+    with shards.sharded(puzzle, "id", "label", seed=0) as laid_out:
         totals = [total.tolist() for total in laid_out.sum(count)]
-    assert totals == [[4000, puzzle.where("label = 1").count()], [sum(range(20))]]
+    assert totals == [[4000, puzzle.where("label = 1").count()], [sum(range(laid_out.count))]]
+    assert laid_out.count > 3 * 3
 
 
 def test_class_weights_move_an_uninformed_network_to_even_odds(spark):
