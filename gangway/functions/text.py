@@ -8,7 +8,8 @@ from gangway.functions.columns import ColumnLike, as_column
 
 def extract_token(column: ColumnLike, pattern: str) -> Column:
     """The first group of the first match of ``pattern``."""
-    return F.get(F.regexp_extract_all(as_column(column), F.lit(pattern), 1), 0)
+    token = F.regexp_extract(as_column(column), pattern, 1)
+    return F.when(token != "", token)
 
 
 def extract_number(column: ColumnLike, pattern: str = "([0-9]+)") -> Column:

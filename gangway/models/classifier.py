@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gangway.functions.columns import ColumnLike, as_column
 from gangway.functions.numeric import threshold
 from gangway.models.network import STANDARD, Architecture, Network, sigmoid
-from gangway.models.shards import feature_matrix
+from gangway.models.shards import Shards, feature_matrix
 from gangway.models.training import FIXED_LENGTH, Schedule, Trial, train
 from gangway.operators.ensemble import member_mean
 from gangway.operators.feature_encoder import FEATURES
@@ -83,6 +83,11 @@ class NetworkEnsemble(SavableModel):
 
         return score_with_one(as_column(member), as_column(features).cast("array<float>"))
 
+    def score_held_out(self, shards: Shards) -> DataFrame:
+        """``(key, fold, label, probability)`` of the sharded rows, each from the network with its fold's number."""
+        networks = self.networks
+        return shards.score(lambda fold, matrix: _probabilities(networks[fold - 1], matrix.astype(np.float64)))
+
     def weight_importance(self, spark: SparkSession, feature_names: Sequence[str]) -> DataFrame:
         """Per feature: its first-layer ``weights`` by network, their mean size ``importance``, and its ``place``."""
         weights = np.stack([network.input_weights() for network in self.networks], axis=1).astype(np.float64)

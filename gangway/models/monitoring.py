@@ -9,8 +9,7 @@ from gangway.models.network import sigmoid
 # Probabilities are tallied in this many equal bands, and those in one band count as tied for the ROC area.
 # The count is even, so 0.5 is an edge and the confusion counts are exact.
 BANDS = 4096
-_SPLITS = 2
-TALLY_SIZE = _SPLITS + _SPLITS * 2 * BANDS
+TALLY_SIZE = 1 + 2 * BANDS
 
 
 class SplitMetrics(NamedTuple):
@@ -26,22 +25,17 @@ class SplitMetrics(NamedTuple):
     f1: float
 
 
-def tally(logits: np.ndarray, labels: np.ndarray, targets: np.ndarray, held_out: np.ndarray) -> np.ndarray:
-    """The summed loss of either split, followed by row counts by split, label and probability band."""
+def tally(logits: np.ndarray, labels: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The summed loss, followed by row counts by label and probability band."""
     logits = logits.astype(np.float64)
     losses = np.logaddexp(0, logits) - targets * logits
     bands = np.maximum(np.ceil(np.nan_to_num(sigmoid(logits), nan=0.5) * BANDS) - 1, 0)
-    cells = ((2 * held_out + labels) * BANDS + bands).astype(np.intp)
-    return np.concatenate([np.bincount(held_out, losses, _SPLITS), np.bincount(cells, minlength=TALLY_SIZE - _SPLITS)])
+    return np.append(losses.sum(), np.bincount((labels * BANDS + bands).astype(np.intp), minlength=2 * BANDS))
 
 
-def read_tally(totals: np.ndarray) -> tuple[SplitMetrics | None, SplitMetrics | None]:
-    """The metrics of the training and of the held-out rows; ``None`` for a split without rows."""
-    train, valid = map(_split_metrics, totals[:_SPLITS], totals[_SPLITS:].reshape(_SPLITS, 2, BANDS))
-    return train, valid
-
-
-def _split_metrics(summed_loss: float, counts: np.ndarray) -> SplitMetrics | None:
+def read_tally(totals: np.ndarray) -> SplitMetrics | None:
+    """The metrics of a sum of tallies; ``None`` without rows."""
+    summed_loss, counts = totals[0], totals[1:].reshape(2, BANDS)
     negatives, positives = counts
     (tn, fp), (fn, tp) = counts.reshape(2, 2, -1).sum(axis=2).tolist()
     if not (n := tp + fp + fn + tn):

@@ -13,6 +13,7 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from gangway.functions.columns import as_column
 from gangway.operators.feature_encoder import FEATURES
@@ -25,21 +26,32 @@ VIEW = "view"
 # The number of shards follows the data, not the cluster, so the same rows give the same model on any cluster.
 MIN_SHARDS = 8
 ROWS_PER_SHARD = 500_000
+ROWS_PER_STRETCH = 10_000
 # No task, and no collection, receives more than this many vectors per key.
 FAN_IN = 64
 
 _CODEC = "zstd"
-_CHUNKS = pa.schema([(VIEW, pa.int32()), ("rows", pa.int32()), ("width", pa.int32()), ("packed", pa.binary())])
+_CHUNKS = pa.schema({**dict.fromkeys([VIEW, FOLD, "stretch", "rows", "width"], pa.int32()), "packed": pa.binary()})
 _VECTORS = pa.schema([("key", pa.int32()), ("shard", pa.int64()), ("vector", pa.binary())])
 
 
 class Chunk(NamedTuple):
-    """A few thousand rows of one view."""
+    """The rows of one view and fold within a numbered stretch of a shard, as one compressed float32 buffer.
+
+    Passes then need no per-row conversion, and indicators, which are mostly zero, take almost no memory.
+    """
 
     view: int
-    folds: np.ndarray
-    labels: np.ndarray
-    features: np.ndarray
+    fold: int
+    stretch: int
+    rows: int
+    width: int
+    packed: bytes
+
+    def unpack(self) -> tuple[np.ndarray, np.ndarray]:
+        """The labels and the feature matrix."""
+        values = np.frombuffer(pa.decompress(self.packed, 4 * self.rows * (1 + self.width), _CODEC), np.float32)
+        return values[: self.rows], values[self.rows :].reshape(self.rows, self.width)
 
 
 def feature_matrix(column: pa.Array) -> np.ndarray:
@@ -53,8 +65,12 @@ def feature_matrix(column: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Shards:
-    """Labelled rows, shuffled into even partitions and packed as matrices. ``widths`` counts each view's features."""
+    """Labelled rows, shuffled into even partitions and packed as matrices. ``widths`` counts each view's features.
+
+    ``stored`` holds the chunks with their rows' keys and outlives any executor; ``chunks`` is a cached copy without keys.
+    """
 
+    stored: DataFrame
     chunks: DataFrame
     count: int
     rows: int
@@ -68,7 +84,7 @@ class Shards:
 
         def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard = TaskContext.get().partitionId()
-            for key, vector in enumerate(work(shard, _unpack(batches))):
+            for key, vector in enumerate(work(shard, _chunks_in(batches))):
                 yield _vector_row(key, shard, vector)
 
         def merge(branch: pa.Table) -> pa.Table:
@@ -82,10 +98,24 @@ class Shards:
         roots = vectors.toArrow()
         return [_add(roots.filter(pc.equal(roots["key"], key))) for key in range(len(roots["key"].unique()))]
 
+    def score(self, probabilities: Callable[[int, np.ndarray], np.ndarray]) -> DataFrame:
+        """``(key, fold, label, probability)`` of all rows, by ``probabilities(fold, features)``. Nothing is shuffled."""
+
+        def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for chunk, keys in zip(_chunks_in([batch]), batch["keys"]):
+                    labels, features = chunk.unpack()
+                    known = {"key": keys.values, FOLD: np.full(chunk.rows, chunk.fold, np.int32), "label": labels}
+                    yield pa.record_batch({**known, "probability": probabilities(chunk.fold, features)})
+
+        key_type = self.stored.schema["keys"].dataType.elementType.simpleString()
+        scored = self.stored.mapInArrow(on_shard, f"key {key_type}, {FOLD} int, label float, probability double")
+        return scored.withColumn("label", F.col("label").cast("int"))
+
 
 @contextmanager
 def sharded(df: DataFrame, key: str, label: str, seed: int) -> Iterator[Shards]:
-    """Lay out the labelled rows of ``df``. They are cached for speed and checkpointed in case an executor is lost."""
+    """Lay out the labelled rows of ``df``, and keep them cached inside the block."""
     labelled = df.where(as_column(label).isNotNull())
     rows = labelled.count()
     if not rows:
@@ -93,39 +123,38 @@ def sharded(df: DataFrame, key: str, label: str, seed: int) -> Iterator[Shards]:
     count = MIN_SHARDS * math.ceil(rows / (MIN_SHARDS * ROWS_PER_SHARD))
     selected = labelled.withColumns({name: F.lit(0) for name in (VIEW, FOLD) if name not in df.columns}).select(
         F.xxhash64(as_column(key), F.lit(seed)).alias("draw"),
+        as_column(key).alias("key"),
         VIEW,
         FOLD,
         as_column(label).alias("label"),
         F.col(FEATURES).cast("array<float>"),
     )
     shuffled = selected.repartition(count, "draw").sortWithinPartitions(VIEW, "draw").drop("draw")
-    chunks = checkpoint(shuffled.mapInArrow(_pack, from_arrow_schema(_CHUNKS))).persist(StorageLevel.MEMORY_AND_DISK)
+    schema = from_arrow_schema(_CHUNKS).add("keys", ArrayType(selected.schema["key"].dataType))
+    stored = checkpoint(shuffled.mapInArrow(_pack, schema))
+    chunks = stored.drop("keys").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield Shards(chunks, count, rows, dict(chunks.select(VIEW, "width").distinct().collect()))
+        yield Shards(stored, chunks, count, rows, dict(chunks.select(VIEW, "width").distinct().collect()))
     finally:
         chunks.unpersist()
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn the rows of each batch and view into one compressed float32 buffer.
-
-    Later passes then need no per-row conversion, and indicators, which are mostly zero, take almost no memory.
-    """
-    for batch in batches:
-        for view in batch[VIEW].unique().to_pylist():
-            rows = batch.filter(pc.equal(batch[VIEW], view))
-            features = feature_matrix(rows[FEATURES])
-            values = np.concatenate([rows[FOLD], rows["label"], features.ravel()], dtype=np.float32)
+    stretches = (stretch for batch in batches for stretch in pa.table(batch).to_batches(ROWS_PER_STRETCH))
+    for number, stretch in enumerate(stretches):
+        labels, features = stretch["label"].to_numpy(), feature_matrix(stretch[FEATURES])
+        chunks, keys = [], []
+        for (view, fold), rows in stretch.select([VIEW, FOLD]).to_pandas().groupby([VIEW, FOLD]).indices.items():
+            values = np.concatenate([labels[rows], features[rows].ravel()], dtype=np.float32)
             packed = pa.compress(values, _CODEC, asbytes=True)
-            yield pa.record_batch([[view], [len(rows)], [features.shape[1]], [packed]], schema=_CHUNKS)
+            chunks.append(Chunk(view, fold, number, len(rows), features.shape[1], packed))
+            keys.append(stretch["key"].take(rows))
+        by_chunk = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]), pa.concat_arrays(keys))
+        yield pa.record_batch(list(zip(*chunks)), schema=_CHUNKS).append_column("keys", by_chunk)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
-    for batch in batches:
-        for view, rows, width, packed in zip(*batch.to_pydict().values()):
-            values = np.frombuffer(pa.decompress(packed, 4 * rows * (2 + width), _CODEC), np.float32)
-            folds, labels, features = np.split(values, [rows, 2 * rows])
-            yield Chunk(view, folds, labels, features.reshape(rows, width))
+def _chunks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
+    return (Chunk(**fields) for batch in batches for fields in batch.select(Chunk._fields).to_pylist())
 
 
 def _vector_row(key: int, shard: int, vector: np.ndarray) -> pa.RecordBatch:

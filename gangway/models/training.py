@@ -1,9 +1,12 @@
 """Data-parallel training of feed-forward networks by model averaging (McMahan et al., 2017).
 
-A round is one Spark job over all rows: every shard improves its own copy of the weights by mini-batch steps, and the
-copies are averaged. Rows stay where they are and only weights move. All folds and all candidate shapes train in the
-same job, and the job also measures the weights it started from, so a whole cross-validation reads the data once per
-round.
+A round is one Spark job: every shard improves its own copy of the weights by mini-batch steps, and the copies are
+averaged. Rows stay where they are and only weights move. All folds and all candidate shapes train in the same job, and
+the job also measures the weights it started from, so a whole cross-validation reads the data once per round.
+
+On a small table each round is a whole pass over the training rows. A large table needs few passes, but its copies drift
+apart within one, so there a pass is spread over several rounds that take the rows in turn. Training never ends before
+it has learned from every row, and the held-out metrics always cover the whole fold.
 
 Spark ML's perceptron is not used because it has no label smoothing, class weights, penalties or validation hook, and
 needs several passes per iteration for each network.
@@ -13,7 +16,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from gangway.functions.losses import LABEL_SMOOTHING
 from gangway.models.monitoring import TALLY_SIZE, SplitMetrics, read_tally, tally
 from gangway.models.network import STANDARD, Architecture, Network
-from gangway.models.shards import Chunk, sharded
+from gangway.models.shards import ROWS_PER_STRETCH, Chunk, Shards, sharded
 from gangway.operators.folds import SEED
 from gangway.runtime import small_frame
 
 log = logging.getLogger(__name__)
 
-# Batches grow with the shard, which limits how far the copies drift apart before they are averaged.
+# A pass is split only into rounds that give each shard at least this many rows.
+MIN_ROWS_PER_ROUND = 2 * ROWS_PER_STRETCH
+# Batches grow with the rows of a round, which limits how far the copies drift apart before they are averaged.
 STEPS_PER_ROUND = 64
 MIN_BATCH_SIZE = 32
 MAX_BATCH_SIZE = 2048
@@ -40,8 +45,11 @@ ADAM_BETA_1, ADAM_BETA_2, ADAM_EPSILON = 0.9, 0.999, 1e-7
 class Schedule:
     """How networks learn and when they stop.
 
-    A round stalls unless its watched loss is below all earlier ones. The step halves after every ``halve_after`` stalls
-    in a row, and training ends after ``patience`` stalls in a row or ``max_rounds`` rounds.
+    A round stalls unless its held-out loss is below all earlier ones. The step halves after every ``halve_after``
+    stalls in a row, and training ends after ``patience`` stalls in a row or ``max_rounds`` rounds.
+
+    With ``whole_passes`` every round learns from all training rows, however many there are. Training metrics cover one
+    round's rows, or with ``measure_all`` all training rows.
     """
 
     max_rounds: int = 100
@@ -54,6 +62,8 @@ class Schedule:
     l2: float = 0.0
     class_weights: Mapping[int, float] = field(default_factory=dict)
     seed: int = SEED
+    whole_passes: bool = False
+    measure_all: bool = False
 
     def __post_init__(self) -> None:
         if min(self.max_rounds, self.patience, self.halve_after) < 1 or self.step_size <= 0:
@@ -68,8 +78,8 @@ FIXED_LENGTH = Schedule(max_rounds=12, step_size=0.005)
 class Trial:
     """One network to train, from all rows of the given ``view`` outside the fold ``holdout``.
 
-    Stopping follows the held-out loss. With ``blind`` or without a holdout it follows the training loss, so that
-    held-out labels have no influence at all.
+    With ``blind`` or without a holdout, held-out labels have no influence at all: the trial runs for all rounds, and
+    only the last is measured and kept.
     """
 
     architecture: Architecture = STANDARD
@@ -77,6 +87,11 @@ class Trial:
     blind: bool = False
     view: int = 0
 
+    @property
+    def watched(self) -> bool:
+        """Whether the held-out loss steers the step size and the stop."""
+        return self.holdout is not None and not self.blind
+
 
 class Round(NamedTuple):
     """The step size used in a round, and the metrics after it."""
@@ -86,45 +101,67 @@ class Round(NamedTuple):
     train: SplitMetrics
     valid: SplitMetrics | None
 
+    @property
+    def loss(self) -> float:
+        """The held-out loss, or the training loss if no row is held out."""
+        return (self.valid or self.train).loss
+
 
 @dataclass
 class Run:
-    """The course of one trial. ``network`` is that of ``best_round``, the first with the lowest watched loss."""
+    """The course of one trial. ``network`` is that of the ``best`` round, the first with the lowest held-out loss."""
 
     trial: Trial
     schedule: Schedule
     network: Network
     history: list[Round] = field(default_factory=list)
-    best_round: int = 0
-    best_loss: float = math.inf
+    best: Round | None = None
 
     def __str__(self) -> str:
         rows = "all rows" if self.trial.holdout is None else f"all but fold {self.trial.holdout}"
-        outcome = f"loss {self.best_loss:.4f} after {self.best_round} of {len(self.history)} passes"
+        outcome = f"loss {self.best.loss:.4f} after {self.best.number} of {self.rounds} updates" if self.best else "new"
         return f"network {self.trial.architecture.name} on {rows}: {outcome}"
 
+    @property
+    def rounds(self) -> int:
+        """The number of the last recorded round."""
+        return self.history[-1].number if self.history else 0
+
     @property
     def stalls(self) -> int:
         """How many rounds in a row have not improved."""
-        return len(self.history) - self.best_round
+        return self.rounds - self.best.number if self.best else 0
 
     @property
     def finished(self) -> bool:
         """Whether the patience or the round limit is used up."""
-        return self.stalls >= self.schedule.patience or len(self.history) >= self.schedule.max_rounds
+        return self.stalls >= self.schedule.patience or self.rounds >= self.schedule.max_rounds
 
     def step_after(self, step_size: float, stalls: int) -> float:
         """The step size that follows a round which used ``step_size`` and made ``stalls`` stalls in a row."""
-        if stalls and stalls % self.schedule.halve_after == 0:
+        if self.trial.watched and stalls and stalls % self.schedule.halve_after == 0:
             return min(step_size, max(step_size / 2, self.schedule.min_step_size))
         return step_size
 
-    def record(self, network: Network, step_size: float, train: SplitMetrics, valid: SplitMetrics | None) -> None:
+    def record(self, finished: Round, network: Network) -> None:
         """Add a finished round, and keep its network if it is the best so far."""
-        self.history.append(Round(len(self.history) + 1, step_size, train, valid))
-        loss = (train if self.trial.blind or valid is None else valid).loss
-        if loss < self.best_loss:
-            self.network, self.best_round, self.best_loss = network, len(self.history), loss
+        self.history.append(finished)
+        if self.best is None or finished.loss < self.best.loss:
+            self.best, self.network = finished, network
+
+
+class _Pace(NamedTuple):
+    """How many rounds make one pass, and how many rows one step."""
+
+    rounds_per_pass: int
+    batch_size: int
+
+    @classmethod
+    def of(cls, shards: Shards, schedule: Schedule) -> "_Pace":
+        rows = shards.rows // (shards.count * len(shards.widths))
+        sure_rounds = 1 if schedule.whole_passes else min(schedule.patience, schedule.max_rounds)
+        rounds = max(min(rows // MIN_ROWS_PER_ROUND, sure_rounds), 1)
+        return cls(rounds, min(max(rows // (rounds * STEPS_PER_ROUND), MIN_BATCH_SIZE), MAX_BATCH_SIZE))
 
 
 class _Order(NamedTuple):
@@ -134,7 +171,7 @@ class _Order(NamedTuple):
     network: Network
     round_no: int
     step_size: float
-    # The step size of the round that made ``network``, as long as that round is not recorded.
+    # The step size of the round that made ``network``, if that round is still to be recorded.
     unrecorded_step: float | None
 
 
@@ -151,20 +188,25 @@ def train(
     A run does not depend on which others share its jobs. ``on_finish`` gets each run as soon as it ends.
     """
     with sharded(df, key, label, schedule.seed) as shards:
-        rows_per_shard = shards.rows // (shards.count * len(shards.widths))
-        batch_size = min(max(rows_per_shard // STEPS_PER_ROUND, MIN_BATCH_SIZE), MAX_BATCH_SIZE)
-        runs = []
-        for trial in trials:
-            rng = np.random.default_rng([schedule.seed, trial.holdout or 0])
-            runs.append(Run(trial, schedule, Network.initial(trial.architecture, shards.widths[trial.view], rng)))
-        active = [(run, _Order(run.trial, run.network, 1, schedule.step_size, None)) for run in runs]
-        while active:
-            totals = shards.sum(partial(_train_on_shard, [order for _, order in active], schedule, batch_size))
-            active = [(run, _advance(run, order, total)) for (run, order), total in zip(active, totals)]
-            for run in (run for run, _ in active if run.finished):
-                log.info("trained %s", run)
-                on_finish(run)
-            active = [(run, order) for run, order in active if not run.finished]
+        return train_on_shards(shards, trials, schedule, on_finish)
+
+
+def train_on_shards(
+    shards: Shards, trials: Sequence[Trial], schedule: Schedule, on_finish: Callable[[Run], None] = lambda run: None
+) -> list[Run]:
+    """``train`` on rows that are laid out already."""
+    pace, runs = _Pace.of(shards, schedule), []
+    for trial in trials:
+        rng = np.random.default_rng([schedule.seed, trial.holdout or 0])
+        runs.append(Run(trial, schedule, Network.initial(trial.architecture, shards.widths[trial.view], rng)))
+    active = [(run, _Order(run.trial, run.network, 1, schedule.step_size, None)) for run in runs]
+    while active:
+        totals = shards.sum(partial(_carry_out, [order for _, order in active], schedule, pace))
+        active = [(run, _advance(run, order, total)) for (run, order), total in zip(active, totals)]
+        for run in (run for run, _ in active if run.finished):
+            log.info("trained %s", run)
+            on_finish(run)
+        active = [(run, order) for run, order in active if not run.finished]
     return runs
 
 
@@ -174,45 +216,60 @@ def _advance(run: Run, order: _Order, totals: np.ndarray) -> _Order:
     A round is trained before the previous one is known to have stalled, with the step size that a stall would bring.
     In the rare case that this guess changes the step wrongly, the round is repeated.
     """
-    rows, weights = totals[TALLY_SIZE], totals[TALLY_SIZE + 1 :]
-    if not rows:
-        raise ValueError(f"no rows are left to train on outside fold {order.trial.holdout}")
+    train_tally, valid_tally, (rows,), weights = np.split(totals, np.cumsum([TALLY_SIZE, TALLY_SIZE, 1]))
     if order.unrecorded_step is not None:
-        run.record(order.network, order.unrecorded_step, *read_tally(totals[:TALLY_SIZE]))
+        measured = Round(order.round_no - 1, order.unrecorded_step, read_tally(train_tally), read_tally(valid_tally))
+        run.record(measured, order.network)
         due_step = run.step_after(order.unrecorded_step, run.stalls)
-        if due_step != order.step_size:
+        if run.finished or due_step != order.step_size:
             return order._replace(step_size=due_step, unrecorded_step=None)
+    if not rows:
+        raise ValueError(f"no rows are left to train on outside fold {order.trial.holdout}")
     averaged = replace(order.network, weights=(weights / rows).astype(np.float32))
     guessed_step = run.step_after(order.step_size, run.stalls + 1)
-    return _Order(order.trial, averaged, order.round_no + 1, guessed_step, order.step_size)
+    to_record = order.trial.watched or order.round_no == run.schedule.max_rounds
+    return _Order(order.trial, averaged, order.round_no + 1, guessed_step, order.step_size if to_record else None)
 
 
 class _Learner:
     """One shard's copy of one network, improved by Adam steps (Kingma and Ba, 2015) for the length of a round."""
 
-    def __init__(self, order: _Order, schedule: Schedule, shard: int) -> None:
-        self.order, self.schedule = order, schedule
+    def __init__(self, order: _Order, schedule: Schedule, pace: _Pace, shard: int) -> None:
+        self.order, self.schedule, self.pace, self.shard = order, schedule, pace, shard
         self.network = replace(order.network, weights=order.network.weights.copy())
         self.rng = np.random.default_rng([schedule.seed, order.trial.holdout or 0, order.round_no, shard])
         self.mean, self.square = np.zeros((2, len(self.network.weights)), np.float32)
-        self.tally = np.zeros(TALLY_SIZE)
+        self.train_tally, self.valid_tally = np.zeros((2, TALLY_SIZE))
         self.rows = self.steps = 0
 
-    def learn(self, chunk: Chunk, batch_size: int) -> None:
+    def visit(self, chunk: Chunk, unpack: Callable[[], tuple[np.ndarray, np.ndarray]]) -> None:
+        """Measure the ordered network on the chunk and learn from it, as far as either is due in this round."""
         order, schedule = self.order, self.schedule
-        features, held_out = chunk.features, chunk.folds == order.trial.holdout
-        targets = chunk.labels * (1 - schedule.smoothing) + schedule.smoothing / 2
-        if order.unrecorded_step is not None:
-            self.tally += tally(order.network.logits(features), chunk.labels, targets, held_out)
-        by_label = np.float32([schedule.class_weights.get(label, 1.0) for label in (0, 1)])
-        weights = by_label[chunk.labels.astype(np.intp)]
-        rows = self.rng.permutation(np.flatnonzero(~held_out))
-        if not len(rows):
-            return
-        self.rows += len(rows)
-        for batch in np.array_split(rows, math.ceil(len(rows) / batch_size)):
+        held_out = chunk.fold == order.trial.holdout
+        has_turn = (self.shard + chunk.stretch - order.round_no) % self.pace.rounds_per_pass == 0
+        if order.unrecorded_step is not None and (held_out or has_turn or schedule.measure_all):
+            labels, features = unpack()
+            split = self.valid_tally if held_out else self.train_tally
+            split += tally(order.network.logits(features), labels, self._targets(labels))
+        if has_turn and not held_out and order.round_no <= schedule.max_rounds:
+            self._learn(*unpack())
+
+    def sums(self) -> np.ndarray:
+        """Both tallies, the rows learned from, and the new weights multiplied by those rows."""
+        return np.concatenate([self.train_tally, self.valid_tally, [self.rows], self.rows * self.network.weights])
+
+    def _targets(self, labels: np.ndarray) -> np.ndarray:
+        return labels * (1 - self.schedule.smoothing) + self.schedule.smoothing / 2
+
+    def _learn(self, labels: np.ndarray, features: np.ndarray) -> None:
+        schedule, batch_size, targets = self.schedule, self.pace.batch_size, self._targets(labels)
+        weights = np.float32([schedule.class_weights.get(label, 1.0) for label in (0, 1)])[labels.astype(np.intp)]
+        self.rows += len(labels)
+        for batch in np.array_split(self.rng.permutation(len(labels)), math.ceil(len(labels) / batch_size)):
             shares = weights[batch] / len(batch)
-            self._step(self.network.gradient(features[batch], targets[batch], shares, schedule.l1, schedule.l2))
+            gradient = self.network.gradient(features[batch], targets[batch], shares, schedule.l1, schedule.l2)
+            # A few leftover rows must not pull as hard as a full batch.
+            self._step(gradient * (len(batch) / batch_size))
 
     def _step(self, gradient: np.ndarray) -> None:
         self.steps += 1
@@ -222,22 +279,23 @@ class _Learner:
         self.network.weights[:] -= size * self.mean / (np.sqrt(self.square) + ADAM_EPSILON)
 
 
-def _train_on_shard(
-    orders: Sequence[_Order], schedule: Schedule, batch_size: int, shard: int, chunks: Iterator[Chunk]
+def _carry_out(
+    orders: Sequence[_Order], schedule: Schedule, pace: _Pace, shard: int, chunks: Iterator[Chunk]
 ) -> list[np.ndarray]:
-    """Per order: its tally, its training rows, and its new weights multiplied by those rows."""
-    learners = [_Learner(order, schedule, shard) for order in orders]
+    """Carry out all orders on one shard. A chunk is unpacked at most once, and only if some order needs it."""
+    learners = [_Learner(order, schedule, pace, shard) for order in orders]
     for chunk in chunks:
+        unpack = cache(chunk.unpack)
         for learner in learners:
             if learner.order.trial.view == chunk.view:
-                learner.learn(chunk, batch_size)
-    return [np.concatenate([each.tally, [each.rows], each.rows * each.network.weights]) for each in learners]
+                learner.visit(chunk, unpack)
+    return [learner.sums() for learner in learners]
 
 
 def history_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     """One row per run, round and split (``train`` or ``valid``) with the monitored metrics."""
     rows = [
-        (run.trial.holdout, entry.number, split, entry.step_size, entry.number == run.best_round, *metrics)
+        (run.trial.holdout, entry.number, split, entry.step_size, entry is run.best, *metrics)
         for run in runs
         for entry in run.history
         for split, metrics in (("train", entry.train), ("valid", entry.valid))

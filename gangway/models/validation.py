@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from gangway.functions.losses import CROSS_ENTROPY_MARGIN
 from gangway.models.classifier import NetworkEnsemble, with_prediction
 from gangway.models.network import STANDARD, Architecture
-from gangway.models.shards import VIEW
-from gangway.models.training import FIXED_LENGTH, Run, Schedule, Trial, history_table, train
+from gangway.models.shards import VIEW, sharded
+from gangway.models.training import FIXED_LENGTH, Run, Schedule, Trial, history_table, train, train_on_shards
 from gangway.operators.feature_encoder import FEATURES, ColumnRoles, FeatureEncoder
 from gangway.operators.folds import FOLD, FOLDS, fold_split
 from gangway.operators.frames import union_all
@@ -23,7 +23,7 @@ from gangway.runtime import in_parallel, small_frame
 
 @dataclass(frozen=True)
 class CrossValidation:
-    """One run per fold, and every row with the ``probability`` and ``prediction`` of the run that held it out."""
+    """One run per fold, and per labelled row its key, fold, label and held-out ``probability`` and ``prediction``."""
 
     runs: list[Run]
     held_out: DataFrame
@@ -48,9 +48,10 @@ def cross_validate(
     schedule: Schedule = Schedule(),
 ) -> CrossValidation:
     """Per fold, train a fresh network on the other folds, stopping early by the fold's own loss."""
-    runs = train(encoded, key, label, [Trial(architecture, fold) for fold in range(1, folds + 1)], schedule)
-    probability = NetworkEnsemble([run.network for run in runs]).member_probability(FOLD)
-    return CrossValidation(runs, with_prediction(encoded, probability))
+    with sharded(encoded, key, label, schedule.seed) as shards:
+        runs = train_on_shards(shards, [Trial(architecture, fold) for fold in range(1, folds + 1)], schedule)
+    scored = NetworkEnsemble([run.network for run in runs]).score_held_out(shards)
+    return CrossValidation(runs, with_prediction(scored.toDF(key, FOLD, label, "probability"), F.col("probability")))
 
 
 def cross_fit(df: DataFrame, estimator: Estimator, folds: int = FOLDS) -> tuple[list[Model], DataFrame]:
@@ -93,8 +94,7 @@ class Tuning:
 
     def accuracies(self, architecture: Architecture) -> list[float]:
         """The held-out accuracy of each fold's kept network."""
-        kept = (run.history[run.best_round - 1].valid for run in self.runs[architecture])
-        return [metrics.accuracy for metrics in kept if metrics is not None]
+        return [run.best.valid.accuracy for run in self.runs[architecture] if run.best.valid is not None]
 
     @property
     def best(self) -> Architecture:
@@ -121,10 +121,13 @@ def tune(
     label: str,
     candidates: Sequence[Architecture],
     folds: int = FOLDS,
-    schedule: Schedule = Schedule(),
+    schedule: Schedule = FIXED_LENGTH,
 ) -> Tuning:
-    """Cross-validate several shapes on the same folds, and in the same passes over the data."""
-    trials = [Trial(shape, fold) for shape in candidates for fold in range(1, folds + 1)]
+    """Cross-validate several shapes on the same folds, and in the same passes over the data.
+
+    All shapes train equally long. Stopping each at its best held-out round would flatter the least steady one.
+    """
+    trials = [Trial(shape, fold, blind=True) for shape in candidates for fold in range(1, folds + 1)]
     runs = train(encoded, key, label, trials, schedule)
     return Tuning({shape: [run for run in runs if run.trial.architecture == shape] for shape in candidates})
 
@@ -138,7 +141,7 @@ def stopping_report(spark: SparkSession, run: Run) -> DataFrame:
     target = held_out.positives / held_out.n * (1 - run.schedule.smoothing) + run.schedule.smoothing / 2
     baseline = -(target * math.log(share) + (1 - target) * math.log(1 - share))
     rows = [
-        (entry.number, entry.step_size, entry.train.loss, entry.valid.loss, baseline, entry.number == run.best_round)
+        (entry.number, entry.step_size, entry.train.loss, entry.valid.loss, baseline, entry is run.best)
         for entry in run.history
     ]
     schema = """round_no int, step_size double, train_loss double, valid_loss double, baseline_loss double,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from gangway.functions.categories import as_level, flag_equals
-from gangway.functions.columns import ColumnLike, as_column, text_array
+from gangway.functions.columns import ColumnLike, as_column, name_at, text_array
 from gangway.functions.numeric import finite_or_null, number_array, ratio, row_sum
 from gangway.operators.frames import stack_levels
 from gangway.operators.lookup import Lookup, attach
@@ -106,28 +106,31 @@ class OneHotLevels(SavableModel):
         """The column and level behind each indicator, in order."""
         return [(name, level) for name, levels in self.levels.items() for level in levels]
 
-    def indicators(self) -> Column:
-        """All indicators as one array of doubles.
+    def indicators(self, kind: str) -> Column:
+        """All indicators as one array of the numeric type ``kind``.
 
         A column's part is a window on a constant array with a single 1, shifted by the level's position. The generated
         code so stays small enough to be compiled, however many levels there are.
         """
-        parts = [
-            F.slice(number_array([*[0] * (size - 1), 1, *[0] * size]), size + 1 - self._position(name), size)
-            for name, levels in self.levels.items()
-            if (size := len(levels))
-        ]
-        return F.concat(F.array().cast("array<double>"), *parts)
-
-    def active_names(self, prefix: Callable[[str], str]) -> Column:
-        """The sparse form: ``prefix(column)`` followed by the level, for each indicator that is 1."""
-        names = {column: F.concat(F.lit(prefix(column)), as_level(column)) for column in self.levels}
-        seen = (F.when(self._position(column) > 0, name) for column, name in names.items())
-        return F.array_compact(F.array(*seen).cast("array<string>"))
+
+        def part(column: str, size: int) -> Column:
+            single_one = number_array([*[0] * (size - 1), 1, *[0] * size]).cast(f"array<{kind}>")
+            return F.slice(single_one, size + 1 - self._position(column), size)
+
+        parts = (part(column, len(levels)) for column, levels in self.levels.items() if levels)
+        return F.concat(F.array().cast(f"array<{kind}>"), *parts)
+
+    def active_names(self, name: Callable[[str, str], str]) -> Column:
+        """The sparse form: the non-empty ``name(column, level)`` of each indicator that is 1."""
+        names = (
+            name_at(["", *(name(column, level) for level in levels)], self._position(column))
+            for column, levels in self.levels.items()
+        )
+        return F.array_remove(F.array(*names).cast("array<string>"), "")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         unseen = row_sum([flag_equals(self._position(name), 0) for name in self.levels])
-        return dataset.withColumns({"indicators": self.indicators().cast("array<int>"), "unseen_columns": unseen})
+        return dataset.withColumns({"indicators": self.indicators("int"), "unseen_columns": unseen})
 
     def _position(self, column: str) -> Column:
         """The place of the row's level among the training levels, from 1; 0 if it is unseen."""

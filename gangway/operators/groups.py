@@ -16,9 +16,10 @@ from gangway.runtime import in_parallel
 
 
 def group_size_lookup(df: DataFrame, column: str, output: str) -> Lookup:
-    """The number of rows with each non-null value."""
-    counts = df.where(as_column(column).isNotNull()).groupBy(as_column(column)).agg(F.count("*").alias(output))
-    return Lookup.build(counts, [column])
+    """The number of rows with each value; null for the null value."""
+    value = as_column(column)
+    counts = df.groupBy(value).agg(F.when(value.isNotNull(), F.count("*")).alias(output))
+    return Lookup.build(counts, [column], demand=output)
 
 
 def group_size(df: DataFrame, key: str, column: str, output: str = "group_size") -> DataFrame:

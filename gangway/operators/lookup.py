@@ -23,25 +23,37 @@ MIN_SALTS = 64
 class Lookup:
     """A computed table of measured size with at most one row per key. Null is an ordinary key value.
 
-    If the condition ``needed`` is set, only the rows that meet it are looked up.
+    If the condition ``needed`` is set, only the rows that meet it are looked up. ``demand`` may name a column that
+    tells how many rows will ask for each key, or is null where that is unknown; it spares the search for hot keys.
     """
 
     table: DataFrame
     on: tuple[str, ...]
     size_in_bytes: int
     needed: Column | None = None
+    demand: str | None = None
 
     @classmethod
-    def build(cls, table: DataFrame, on: Sequence[str], needed: Column | None = None) -> "Lookup":
+    def build(
+        cls, table: DataFrame, on: Sequence[str], needed: Column | None = None, demand: str | None = None
+    ) -> "Lookup":
         """Compute and measure ``table``."""
         stored = checkpoint(table)
-        return cls(stored, tuple(on), stored.agg(F.sum(_row_bytes(stored))).first()[0] or 0, needed)
+        return cls(stored, tuple(on), stored.agg(F.sum(_row_bytes(stored))).first()[0] or 0, needed, demand)
 
     @property
     def fits_broadcast(self) -> bool:
         """Whether the table is small enough to be sent to every executor."""
+        return self._fits_memory(parts=1)
+
+    @property
+    def shuffle_hint(self) -> str:
+        """How to join without a broadcast: by hashing if each partition's share fits in memory, else by sorting."""
+        return "shuffle_hash" if self._fits_memory(shuffle_partitions(self.table.sparkSession)) else "merge"
+
+    def _fits_memory(self, parts: int) -> bool:
         limit = self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size_in_bytes <= int(limit)
+        return self.size_in_bytes <= parts * int(limit)
 
     def key_hash(self) -> Column:
         """A hash of the key that is the same on both sides of the join, even where their types differ."""
@@ -51,22 +63,21 @@ class Lookup:
 def attach(rows: DataFrame, *lookups: Lookup, row_key: str) -> DataFrame:
     """Left-join each lookup's other columns to ``rows``; no row is lost or doubled.
 
-    Small lookups are broadcast. For the others, one extra pass finds the hot keys of ``rows``. Their rows are spread
-    over all partitions by ``row_key``, and only their lookup rows are replicated. Streams are not salted, as their
-    batches are bounded.
+    Small lookups are broadcast. For the others, the rows of hot keys are spread over all partitions by ``row_key``, and
+    only those keys' lookup rows are replicated. Streams are not salted, as their batches are bounded.
     """
-    large = [] if rows.isStreaming else [place for place, lookup in enumerate(lookups) if not lookup.fits_broadcast]
-    hot = dict(zip(large, _hot_keys(rows, [lookups[place] for place in large])))
-    for place, lookup in enumerate(lookups):
+    joined = rows
+    for lookup in lookups:
         if lookup.fits_broadcast:
-            rows = attach_by_key(rows, F.broadcast(lookup.table), lookup.on, lookup.needed)
+            joined = attach_by_key(joined, F.broadcast(lookup.table), lookup.on, lookup.needed)
         elif lookup.needed is None:
-            rows = _salted_join(rows, lookup, hot.get(place), row_key)
+            joined = _salted_join(joined, lookup, _hot_hashes(rows, lookup), row_key)
         else:
             # The other rows bypass the shuffle.
-            joined = _salted_join(rows.where(lookup.needed), lookup, hot.get(place), row_key)
-            rows = union_all([joined, rows.where(~lookup.needed.eqNullSafe(True))])
-    return rows
+            hot = _hot_hashes(rows.where(lookup.needed), lookup)
+            answered = _salted_join(joined.where(lookup.needed), lookup, hot, row_key)
+            joined = union_all([answered, joined.where(~lookup.needed.eqNullSafe(True))])
+    return joined
 
 
 def attach_by_key(rows: DataFrame, table: DataFrame, on: Sequence[str], needed: Column | None = None) -> DataFrame:
@@ -77,24 +88,27 @@ def attach_by_key(rows: DataFrame, table: DataFrame, on: Sequence[str], needed:
     return rows.join(table.withColumnsRenamed(aliases), conditions, "left").drop(*aliases.values())
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int] | None, row_key: str) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: Sequence[int], row_key: str) -> DataFrame:
     if not hot_hashes:
-        return attach_by_key(rows, lookup.table.hint("merge"), lookup.on)
+        return attach_by_key(rows, lookup.table.hint(lookup.shuffle_hint), lookup.on)
     salts = max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
     is_hot = F.expr(f"_hash IN ({', '.join(map(str, hot_hashes))})")
     own_salt = F.when(is_hot, F.pmod(F.hash(as_column(row_key)), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     spread = rows.withColumn("_hash", lookup.key_hash()).withColumn("_salt", own_salt).drop("_hash")
     replicated = lookup.table.withColumn("_hash", lookup.key_hash()).withColumn("_salt", every_salt).drop("_hash")
-    return attach_by_key(spread, replicated.hint("merge"), [*lookup.on, "_salt"]).drop("_salt")
+    return attach_by_key(spread, replicated.hint(lookup.shuffle_hint), [*lookup.on, "_salt"]).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
-    """Per lookup, hashes that include those of all hot keys. A false alarm costs only a few replicated rows."""
-    if not lookups:
+def _hot_hashes(rows: DataFrame, lookup: Lookup) -> list[int]:
+    """Hashes that include those of all hot keys of ``rows``. A false alarm costs only a few replicated rows."""
+    if rows.isStreaming:
         return []
-    hashes = rows.select(*(lookup.key_hash().alias(f"hash_{place}") for place, lookup in enumerate(lookups)))
-    return list(for_sketching(hashes).freqItems(hashes.columns, HOT_SHARE).first())
+    key_hash = lookup.key_hash().alias("hash")
+    if lookup.demand is None:
+        return for_sketching(rows.select(key_hash)).freqItems(["hash"], HOT_SHARE).first()[0]
+    most_wanted = lookup.table.orderBy(as_column(lookup.demand).desc_nulls_first()).select(key_hash)
+    return [row.hash for row in most_wanted.take(round(1 / HOT_SHARE))]
 
 
 def _row_bytes(table: DataFrame) -> Column:

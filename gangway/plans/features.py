@@ -45,8 +45,8 @@ def engineer_features(raw: DataFrame) -> DataFrame:
     ages, (fares, fare_ranges), port, tickets = in_parallel(
         rows.sparkSession, *(partial(learn, rows) for learn in (_ages, _fares_and_ranges, _port, _tickets))
     )
-    cleaned = _fill(attach(spread(rows), ages, fares, tickets, row_key=KEY), port)
-    return passengers.record_features(cleaned).withColumn("fare_range", fare_ranges.label("fare"))
+    cleaned = _fill(attach(passengers.text_features(spread(rows)), ages, fares, tickets, row_key=KEY), port)
+    return passengers.value_features(cleaned).withColumn("fare_range", fare_ranges.label("fare"))
 
 
 def _checked(raw: DataFrame) -> DataFrame:

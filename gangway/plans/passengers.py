@@ -101,16 +101,24 @@ def pclass_sex() -> Column:
 
 def record_features(passengers: DataFrame) -> DataFrame:
     """Add the features that need no other passenger, and so can be derived from a stream as well."""
+    return value_features(text_features(passengers))
+
+
+def text_features(passengers: DataFrame) -> DataFrame:
+    """Add what the name and the cabin tell. Doing so before a join keeps these long texts out of its shuffle."""
+    return passengers.withColumns({"title": title(), "deck": deck()})
+
+
+def value_features(passengers: DataFrame) -> DataFrame:
+    """Add the family, fare, age and crossed features."""
     age_group = AGE_GROUPS.label("age")
     return passengers.withColumns(
         {
-            "deck": deck(),
             "family_size": family_size(),
             "family_type": FAMILY_TYPES.label(family_size()),
             "is_alone": is_alone(),
             "fare_per_person": fare_per_person(),
             "age_group": age_group,
-            "title": title(),
             "pclass_sex": pclass_sex(),
             "age_pclass": cross_features([F.coalesce(age_group, F.lit("nan")), "pclass"]),
         }

@@ -19,7 +19,7 @@ def load_manifest_csv(spark: SparkSession, tables: str, output: str | None = Non
 
 def quarantine_reasons(spark: SparkSession, tables: str) -> DataFrame:
     """Count each file's bad lines by reason and point to the first, so that the sender can be told what to fix."""
-    bad = manifests.bad_lines(manifests.classify_lines(read_table(spark, tables, "manifest_lines")))
+    bad = manifests.bad_lines(read_table(spark, tables, "manifest_lines"))
     return bad.groupBy("file_id", "reason").agg(
         F.count("*").alias("bad_lines"), F.min("line_no").alias("first_line_no")
     )

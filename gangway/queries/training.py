@@ -72,7 +72,8 @@ def resume_cross_validation(spark: SparkSession, tables: str, output: str | None
 
 def training_history(spark: SparkSession, tables: str) -> DataFrame:
     """Record loss, accuracy and ROC area on training and held-out rows after every round, to spot overfitting."""
-    history = training.train_folds(training_data(spark, tables)).history
+    settings = training.TrainingSettings(schedule=Schedule(measure_all=True))
+    history = training.train_folds(training_data(spark, tables), settings).history
     return history.select(folds.FOLD, "round_no", "split", "n", "loss", "accuracy", "roc_auc")
 
 
@@ -103,7 +104,7 @@ def fit_early_stopping(
 ) -> DataFrame:
     """Train until the held-out loss stays stalled, save the best round's network, and report every round."""
     data = training_data(spark, tables)
-    schedule = Schedule(max_rounds=max_rounds, patience=patience)
+    schedule = Schedule(max_rounds=max_rounds, patience=patience, whole_passes=True)
     (run,) = train(data.encoded_in_folds(), KEY, LABEL, [Trial(holdout=VALIDATION_FOLD)], schedule)
     training.save_model(data.encoder, NetworkEnsemble([run.network]), f"{output_folder(spark, output)}/model")
     return validation.stopping_report(spark, run)

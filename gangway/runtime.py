@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +18,9 @@ from gangway.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_SKETCH_TASKS = 10_000
 
+# Per open ``discarding_intermediates`` block, the folders that ``store`` has made up inside it.
+_intermediates: list[list[str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may fall back on a temporary one."""
@@ -48,12 +52,30 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     Prefer this to ``checkpoint`` for wide tables whose later passes each need only a few columns.
     """
     spark = df.sparkSession
-    path = path or new_folder(spark, "table")
+    if path is None:
+        path = new_folder(spark, "table")
+        if _intermediates:
+            _intermediates[-1].append(path)
     files.require_replaceable(spark, path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that any thread gave to ``store`` without a path inside it.
+
+    Wrap a whole job in this: DataFrames made inside the block may depend on those tables.
+    """
+    _intermediates.append([])
+    try:
+        yield
+    finally:
+        for path in _intermediates.pop():
+            system, location = files.locate(spark, path)
+            system.delete(location, True)
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent chains of Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

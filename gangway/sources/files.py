@@ -10,26 +10,27 @@ COMPLETE_MARKER = "_COMPLETE"
 _BOOKKEEPING = (COMPLETE_MARKER, "_SUCCESS", "_temporary", ".*.crc")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop ``FileSystem`` and ``Path`` objects behind ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of one file at or below ``path`` that Spark would read, without listing them all."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     listing = system.listFiles(location, True) if system.exists(location) else None
     while listing is not None and listing.hasNext():
         name = listing.next().getPath().getName()
@@ -40,7 +41,7 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
@@ -49,7 +50,7 @@ def require_replaceable(spark: SparkSession, path: str, own: Sequence[str] = ("p
 
     Spark's overwrite mode empties whatever it is pointed at, so a mistyped path would cost unrelated files.
     """
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return
     is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter("{" + ",".join([*own, *_BOOKKEEPING]) + "}")
@@ -59,7 +60,7 @@ def require_replaceable(spark: SparkSession, path: str, own: Sequence[str] = ("p
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small document, replacing an earlier one."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
@@ -69,7 +70,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """A small document, or ``None`` if it is absent or was only partly written."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -83,7 +84,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything inside ``folder`` is written. Spark's own marker can be switched off."""
-    system, location = _locate(spark, f"{folder}/{COMPLETE_MARKER}")
+    system, location = locate(spark, f"{folder}/{COMPLETE_MARKER}")
     system.create(location, True).close()
 
 

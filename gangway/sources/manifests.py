@@ -2,7 +2,7 @@
 
 Spark's CSV reader repairs wrong quoting silently, accepts numbers such as ``1e3`` and cannot name a line. Here each
 line is checked on its own with regular expressions, so bad lines can be set aside with their place and a reason.
-Lines come as rows ``(file_id, line_no, labelled, line_text)``, in a batch or a stream; a record never spans lines.
+Lines come as rows ``(file_id, line_no, labelled, line_text)``; a record never spans lines.
 """
 
 from collections.abc import Mapping
@@ -12,16 +12,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gangway.functions.numeric import finite_or_null
+from gangway.operators.frames import stack_sources
 from gangway.operators.lookup import Lookup, attach
-from gangway.runtime import in_parallel, store
+from gangway.runtime import in_parallel, spread, store
 from gangway.sources.passengers import CSV_HEADER
 from gangway.sources.tables import KEY, LABEL, LABELLED_PASSENGERS, PASSENGER_RECORD, PASSENGERS
 
 SKIPPED, GOOD, BAD = "skipped", "good", "bad"
 
-# One RFC 4180 field, quoted or plain, and its comma, directly after the previous match. Possessive quantifiers keep
-# matching linear, however long the field.
-_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+# One RFC 4180 field, quoted or plain. Possessive quantifiers keep matching linear, however long the field.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_NEXT_FIELD = rf"\G({_FIELD}),"
+# Per type, the fields that fit it for sure: empty ones, and unquoted numbers too short to overflow.
+_PLAIN_FIELDS = {
+    "int": "(?:-?[0-9]{1,9})?",
+    "bigint": "(?:-?[0-9]{1,18})?",
+    "double": r"(?:-?[0-9]{1,18}(?:\.[0-9]+)?)?",
+    "string": _FIELD,
+}
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _SAFE_WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
@@ -39,14 +47,16 @@ def read_manifest_folder(spark: SparkSession, path: str) -> DataFrame:
     """The lines of CSV files with LF or CRLF ends. ``file_id`` is a hash of the added ``file_path``.
 
     Large files are read in many splits. A line's number is its place in its split plus the lines of earlier splits,
-    so the text itself is never shuffled.
+    so the text itself is never shuffled. It is stored first, because a second scan may be split differently once the
+    cluster has lost or gained an executor.
     """
-    text = spark.read.text(path, lineSep="\n").select(
+    scanned = spark.read.text(path, lineSep="\n").select(
         F.col("value").alias("line_text"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
     )
+    text = store(scanned)
     splits = text.groupBy("file_path", "split").agg(
         F.count("*").alias("lines"),
         F.min("serial").alias("first_serial"),
@@ -96,34 +106,56 @@ def _first_fault(raw: Mapping[str, Column]) -> Column:
     return fault
 
 
-def good_rows(classified: DataFrame) -> DataFrame:
+def good_rows(lines: DataFrame) -> DataFrame:
     """The typed records with their file and line. Repeated records all stay."""
-    return classified.where(F.col("status") == GOOD).select("file_id", "line_no", *LABELLED_PASSENGERS)
+    return classify_lines(lines).where(F.col("status") == GOOD).select("file_id", "line_no", *LABELLED_PASSENGERS)
 
 
-def bad_lines(classified: DataFrame) -> DataFrame:
+def bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that do not fit, with their file, line number, text and reason."""
-    file = [name for name in ("file_id", "file_path") if name in classified.columns]
-    return classified.where(F.col("status") == BAD).select(*file, "line_no", "line_text", "reason")
+    file = [name for name in ("file_id", "file_path") if name in lines.columns]
+    suspects = classify_lines(lines.where(~_plainly_good()))
+    return suspects.where(F.col("status") == BAD).select(*file, "line_no", "line_text", "reason")
 
 
-def line_accounts(classified: DataFrame) -> DataFrame:
-    """Per file, its number of ``lines`` and how many were skipped, good and bad."""
-    kinds = (F.count_if(F.col("status") == status).alias(f"{status}_lines") for status in (SKIPPED, GOOD, BAD))
-    return classified.groupBy("file_id").agg(F.count("*").alias("lines"), *kinds)
+def _plainly_good() -> Column:
+    """One cheap match that clears most lines without taking them apart, and never a bad one."""
+    key = rf"\A(?!,){_PLAIN_FIELDS[PASSENGERS[KEY]]}"
+    record = ",".join(_PLAIN_FIELDS[kind] for kind in PASSENGER_RECORD.values()) + r"\r?\z"
+    line = F.col("line_text")
+    return F.when(F.col("labelled"), line.rlike(f"{key},[01],{record}")).otherwise(line.rlike(f"{key},{record}"))
 
 
-def load_manifests(lines: DataFrame, folder: str) -> LoadedManifests:
-    """Write the good records to ``passengers`` and the bad lines to ``quarantine`` inside ``folder``."""
-    classified = classify_lines(lines)
+def load_manifests(lines: DataFrame, folder: str, partition: str | None = None) -> LoadedManifests:
+    """Write the good records to ``passengers`` and the bad lines to ``quarantine`` inside ``folder``.
+
+    With a ``partition`` such as ``batch=3``, only that part of either table is written and returned.
+    """
+    part = f"/{partition}" if partition else ""
     passengers, quarantine = in_parallel(
         lines.sparkSession,
-        lambda: store(good_rows(classified), f"{folder}/passengers"),
-        lambda: store(bad_lines(classified), f"{folder}/quarantine"),
+        lambda: store(good_rows(spread(lines)), f"{folder}/passengers{part}"),
+        lambda: store(bad_lines(lines), f"{folder}/quarantine{part}"),
     )
     return LoadedManifests(passengers, quarantine)
 
 
+def line_accounts(lines: DataFrame, loaded: LoadedManifests) -> DataFrame:
+    """Per file, its number of ``lines`` and how many were skipped, good and bad, counted from what was written."""
+    tables = {"read": lines, GOOD: loaded.passengers, BAD: loaded.quarantine}
+    read, good, bad = (F.count_if(F.col("source") == name) for name in tables)
+    return (
+        stack_sources(**{name: table.select("file_id") for name, table in tables.items()})
+        .groupBy("file_id")
+        .agg(
+            read.alias("lines"),
+            (read - good - bad).alias("skipped_lines"),
+            good.alias("good_lines"),
+            bad.alias("bad_lines"),
+        )
+    )
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Per file and header field: its name, the narrowest type that fits all its records, and how many are empty.
 
@@ -133,7 +165,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     header_lines = _with_fields(lines.where("line_no = 1")).where("fields IS NOT NULL")
     headers = Lookup.build(header_lines.selectExpr("file_id", "text AS header", "fields AS names"), ["file_id"])
     fields = F.when(F.expr("text != header AND size(fields) = size(names)"), F.col("fields"))
-    records = _with_fields(attach(lines, headers, row_key="line_no"))
+    records = _with_fields(attach(spread(lines), headers, row_key="line_no"))
     value = F.col("value")
     values = records.select("file_id", F.posexplode(fields).alias("place", "value"))
     values = values.withColumn("value", _unquoted(value))

@@ -1,16 +1,14 @@
 """Loading passenger CSV lines as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.runtime import in_parallel, small_frame, store
-from gangway.sources import files
-from gangway.sources.manifests import bad_lines, classify_lines, good_rows, line_accounts
+from gangway.runtime import small_frame, store
+from gangway.sources import files, manifests
+from gangway.sources.tables import ddl
 from gangway.streaming.runner import for_each_batch
 
-_OUTPUTS = {"passengers": good_rows, "quarantine": bad_lines, "accounts": line_accounts}
+_COUNTS = ("lines", "skipped_lines", "good_lines", "bad_lines")
 
 
 def load_manifests(lines: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
@@ -18,17 +16,14 @@ def load_manifests(lines: DataFrame, folder: str, interval: str | None = None) -
 
     The tables are partitioned by ``batch``. A repeated batch replaces its own partitions, so they always agree.
     """
-    spark, classified = lines.sparkSession, classify_lines(lines)
+    spark, path = lines.sparkSession, f"{folder}/accounts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            jobs = (partial(store, part(batch), f"{folder}/{name}/batch={batch_id}") for name, part in _OUTPUTS.items())
-            in_parallel(batch.sparkSession, *jobs)
-        finally:
-            batch.unpersist()
-
-    for_each_batch(classified, write, folder, interval)
-    schema, path = line_accounts(classified).schema, f"{folder}/accounts"
+        partition = f"batch={batch_id}"
+        loaded = manifests.load_manifests(batch, folder, partition)
+        store(manifests.line_accounts(batch, loaded), f"{path}/{partition}")
+
+    for_each_batch(lines, write, folder, interval)
+    schema = ddl(dict.fromkeys(["file_id", *_COUNTS], "bigint"))
     accounts = spark.read.schema(schema).parquet(path) if files.exists(spark, path) else small_frame(spark, [], schema)
-    return accounts.groupBy("file_id").agg(*(F.sum(name).alias(name) for name in schema.names[1:]))
+    return accounts.groupBy("file_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))

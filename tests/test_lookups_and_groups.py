@@ -20,6 +20,23 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_partitions(spark, hot
     assert joined.where("NOT twice <=> if(key >= 0, 2 * key, NULL)").isEmpty()
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(("hot_key", "size"), [("-1", 20_000), ("NULL", None)])
+def test_group_sizes_spread_their_largest_group(spark, hot_key, size):
+    sized = group_size(spark.range(60_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key"), "id", "key")
+    assert max(column(sized.groupBy(F.spark_partition_id()).count(), "count")) < 0.22 * 60_000
+    assert_rows(sized.groupBy("group_size").count(), [(1, 40_000), (size, 20_000)])
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10_000, "ShuffledHashJoin"), (1000, "SortMergeJoin")])
+def test_a_large_lookup_is_hashed_only_while_its_partitions_fit_in_memory(spark, limit, join):
+    lookup = Lookup.build(spark.range(1000).selectExpr("id", "2 * id AS twice"), ["id"])
+    with settings(spark, {BROADCAST_BYTES_SETTING: str(limit)}):
+        joined = attach(spark.range(2000), lookup, row_key="id")
+        assert join in physical_plan(joined)
+        assert_rows(joined, [(key, 2 * key if key < 1000 else None) for key in range(2000)])
+
+
 def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(spark, frame):
     rows = spark.range(10).selectExpr("id", "string(id) AS key")
     with settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):

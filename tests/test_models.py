@@ -7,11 +7,11 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from gangway.models import mllib, shards
+from gangway.models import mllib, shards, training
 from gangway.models.classifier import NetworkClassifier, NetworkEnsemble
 from gangway.models.network import Architecture, Network
 from gangway.models.training import Schedule, Trial, train
-from gangway.models.validation import cross_fit, cross_validate_refit
+from gangway.models.validation import cross_fit, cross_validate, cross_validate_refit
 from gangway.operators import curves, metrics
 from gangway.operators.feature_encoder import ColumnRoles, FeatureEncoder
 from gangway.operators.folds import class_weights
@@ -51,7 +51,7 @@ def test_gradients_equal_finite_differences(shape):
 def test_a_network_learns_what_no_line_can_and_reports_its_true_metrics(puzzle):
     (run,) = train(puzzle, "id", "label", [Trial(SMALL, holdout=1)], Schedule(max_rounds=8))
     held_out = NetworkEnsemble([run.network]).transform(puzzle.where("fold = 1"))
-    exact, reported = curves.evaluate(held_out).first(), run.history[run.best_round - 1].valid
+    exact, reported = curves.evaluate(held_out).first(), run.best.valid
     assert exact.accuracy > 0.9
     assert (reported.n, reported.accuracy) == (exact.n, exact.accuracy)
     assert reported.roc_auc == pytest.approx(exact.roc_auc, abs=1e-4)
@@ -62,7 +62,7 @@ def test_a_network_learns_what_no_line_can_and_reports_its_true_metrics(puzzle):
 def test_a_feature_with_huge_outliers_does_not_spoil_training(puzzle):
     with_outliers = puzzle.withColumn("features", F.expr("array(a, b, if(id % 3 = 0, 1e11, 0), NULL)"))
     (run,) = train(with_outliers, "id", "label", [Trial(SMALL, holdout=1)], Schedule(max_rounds=15))
-    assert run.history[run.best_round - 1].valid.accuracy > 0.85
+    assert run.best.valid.accuracy > 0.85
 
 
 def test_a_run_depends_neither_on_the_layout_nor_on_its_companions(puzzle):
@@ -71,9 +71,60 @@ def test_a_run_depends_neither_on_the_layout_nor_on_its_companions(puzzle):
     assert np.array_equal(alone.network.weights, together.network.weights)
 
 
+@pytest.fixture
+def split_passes(monkeypatch):
+    """Lowers the size limits, so that a pass over the puzzle takes five rounds."""
+    monkeypatch.setattr(shards, "ROWS_PER_STRETCH", 50)
+    monkeypatch.setattr(training, "MIN_ROWS_PER_ROUND", 100)
+
+
+@pytest.mark.usefixtures("split_passes")
+@pytest.mark.parametrize(("patience", "rounds_per_pass"), [(15, 5), (3, 3)])
+def test_a_split_pass_takes_every_row_once_before_training_can_stop(puzzle, patience, rounds_per_pass):
+    (run,) = train(puzzle, "id", "label", [Trial(SMALL, holdout=1)], Schedule(max_rounds=6, patience=patience))
+    assert sum(entry.train.n for entry in run.history[:rounds_per_pass]) == 3000
+    assert sum(entry.train.positives for entry in run.history[:rounds_per_pass]) == (
+        puzzle.where("fold != 1 AND label = 1").count()
+    )
+    assert {entry.valid.n for entry in run.history} == {1000}
+
+
+@pytest.mark.usefixtures("split_passes")
+def test_measuring_all_rows_leaves_the_weights_alone_and_whole_passes_learn_more(puzzle):
+    def run_with(**options):
+        return train(puzzle, "id", "label", [Trial(SMALL, holdout=1)], replace(SHORT, **options))[0]
+
+    split, measured, whole = run_with(), run_with(measure_all=True), run_with(whole_passes=True)
+    assert {entry.train.n for run in (measured, whole) for entry in run.history} == {3000}
+    assert np.array_equal(split.network.weights, measured.network.weights)
+    assert whole.best.loss < split.best.loss
+
+
+def test_training_survives_the_loss_of_its_cache(spark, puzzle, monkeypatch):
+    (undisturbed,) = train(puzzle, "id", "label", [Trial(SMALL, 1)], SHORT)
+    advance = training._advance
+
+    def lose_cache_and_advance(*arguments):
+        spark.catalog.clearCache()
+        return advance(*arguments)
+
+    monkeypatch.setattr(training, "_advance", lose_cache_and_advance)
+    (disturbed,) = train(puzzle, "id", "label", [Trial(SMALL, 1)], SHORT)
+    assert np.array_equal(undisturbed.network.weights, disturbed.network.weights)
+
+
+def test_held_out_scores_come_from_the_network_of_the_rows_fold(puzzle):
+    named = puzzle.withColumn("id", F.expr("concat('row ', id)"))
+    validation = cross_validate(named, "id", "label", folds=4, architecture=SMALL, schedule=SHORT)
+    expected = validation.ensemble.transform(named).selectExpr(
+        "id", "fold", "label", "member_probabilities[fold - 1] AS probability"
+    )
+    assert_same_rows(validation.held_out.drop("prediction"), expected)
+
+
 def test_summing_in_a_tree_equals_summing_at_once(puzzle, monkeypatch):
     def count(shard, chunks):
-        labels = np.concatenate([[], *(chunk.labels for chunk in chunks)])
+        labels = np.concatenate([[], *(chunk.unpack()[0] for chunk in chunks)])
         return [np.array([len(labels), labels.sum()]), np.array([shard])]
 
     monkeypatch.setattr(shards, "ROWS_PER_SHARD", 200)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gangway import runtime
+from gangway.sources import files
 from tests.support import assert_rows, assert_same_rows
 
 
@@ -37,6 +38,15 @@ def test_kept_results_are_not_computed_again(spark, keep):
     assert_same_rows(kept.where("id >= 0"), kept.where("id < 9"))
 
 
+def test_only_a_blocks_own_intermediate_tables_are_discarded(spark, tmp_path):
+    earlier = runtime.store(spark.range(3))
+    with runtime.discarding_intermediates(spark):
+        (intermediate,) = runtime.in_parallel(spark, lambda: runtime.store(earlier))
+        result, written = runtime.store(intermediate, str(tmp_path / "result")), intermediate.inputFiles()
+    assert written and not any(files.exists(spark, path) for path in written)
+    assert_same_rows(result, earlier)
+
+
 def test_collection_is_bounded(spark):
     assert len(runtime.collect_at_most(spark.range(3), 3, "too many")) == 3
     with pytest.raises(ValueError, match="too many"):

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import random
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from gangway.runtime import store
 from gangway.sources import files, manifests
 from gangway.sources.csv import read_csv, write_csv
 from gangway.sources.passengers import read_passengers, write_passenger_csv
-from gangway.sources.tables import LABELLED_PASSENGERS, read_table
+from gangway.sources.tables import LABELLED_PASSENGERS, SCHEMAS, ddl, read_table
 from tests.awkward_tables import LABELLED_HEADER
 from tests.support import assert_rows, assert_same_rows, settings
 
@@ -92,7 +93,8 @@ def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
         lines = manifests.read_manifest_folder(spark, str(folder))
         assert lines.select(F.spark_partition_id()).distinct().count() > 10
-        loaded = manifests.load_manifests(lines, str(tmp_path / "out"))
+    # From here on files are split differently, as they are once a cluster has lost an executor.
+    loaded = manifests.load_manifests(lines, str(tmp_path / "out"))
 
     by_file = loaded.passengers.groupBy("file_id", "survived")
     summary = by_file.agg(F.count("*"), F.expr("every(passenger_id = line_no)"))
@@ -112,6 +114,23 @@ def test_every_line_is_skipped_loaded_or_quarantined(spark, awkward_tables, tmp_
     assert_same_rows(good.select(*place).union(bad.select(*place)), records.select(*place))
 
 
+def test_the_quick_check_never_clears_a_bad_line(frame):
+    # Deliberately corrupted copies of one record, made up for this test.
+    rng, record = random.Random(0), '12,1,3,"Vald, Mr. ""Ørn""",male,22.5,1,0,007,7.25,,S'
+    pieces = ['"', ",", "\r", "\n", "-", ".", " ", "x", "", "9" * 9, "9" * 18, "9" * 400]
+
+    def corrupted(text: str) -> str:
+        place = rng.randrange(len(text) + 1)
+        return text[:place] + rng.choice(pieces) + text[place + rng.randrange(3) :]
+
+    records = {True: record, False: record.replace("1,", "", 1)}
+    rows = [(1, number, number % 2 == 0, corrupted(corrupted(records[number % 2 == 0]))) for number in range(6000)]
+    lines = frame(ddl(SCHEMAS["manifest_lines"]), rows)
+    bad = manifests.bad_lines(lines)
+    assert 1000 < bad.count() < 5500
+    assert_same_rows(bad, manifests.classify_lines(lines).where("status = 'bad'").select(*bad.columns))
+
+
 def test_passengers_with_outcomes_become_a_training_table(spark, awkward_tables, tmp_path):
     attached = ingest.attach_outcomes(spark, awkward_tables, str(tmp_path))
     written = spark.read.parquet(str(tmp_path / "labelled"))
