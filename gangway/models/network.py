@@ -101,7 +101,7 @@ class Network:
                 start = 0
                 for source in sources:
                     stop = start + outputs[source].shape[1]
-                    errors[source] = (error @ kernel[start:stop].T) * (outputs[source] > 0)
+                    errors[source] = error.dot(kernel[start:stop].T) * (outputs[source] > 0)
                     start = stop
         return np.concatenate(parts)
 

@@ -25,7 +25,7 @@ VIEW = "view"
 
 # The number of shards follows the data, not the cluster, so the same rows give the same model on any cluster.
 MIN_SHARDS = 8
-ROWS_PER_SHARD = 500_000
+ROWS_PER_SHARD = 1_000_000
 ROWS_PER_STRETCH = 10_000
 # No task, and no collection, receives more than this many vectors per key.
 FAN_IN = 64
@@ -67,7 +67,7 @@ def feature_matrix(column: pa.Array) -> np.ndarray:
 class Shards:
     """Labelled rows, shuffled into even partitions and packed as matrices. ``widths`` counts each view's features.
 
-    ``stored`` holds the chunks with their rows' keys and outlives any executor; ``chunks`` is a cached copy without keys.
+    ``stored`` holds the chunks with their rows' keys and outlives any executor; ``chunks`` caches them without keys.
     """
 
     stored: DataFrame
@@ -75,6 +75,7 @@ class Shards:
     count: int
     rows: int
     widths: dict[int, int]
+    folds: set[int]
 
     def sum(self, work: Callable[[int, Iterator[Chunk]], Iterable[np.ndarray]]) -> list[np.ndarray]:
         """Run ``work(shard, chunks)`` on every shard and add up its first vectors, its second vectors, and so on.
@@ -99,7 +100,7 @@ class Shards:
         return [_add(roots.filter(pc.equal(roots["key"], key))) for key in range(len(roots["key"].unique()))]
 
     def score(self, probabilities: Callable[[int, np.ndarray], np.ndarray]) -> DataFrame:
-        """``(key, fold, label, probability)`` of all rows, by ``probabilities(fold, features)``. Nothing is shuffled."""
+        """``(key, fold, label, probability)`` of all rows, from ``probabilities(fold, features)`` on each chunk."""
 
         def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -117,15 +118,17 @@ class Shards:
 def sharded(df: DataFrame, key: str, label: str, seed: int) -> Iterator[Shards]:
     """Lay out the labelled rows of ``df``, and keep them cached inside the block."""
     labelled = df.where(as_column(label).isNotNull())
-    rows = labelled.count()
+    rows, mislabelled = labelled.agg(F.count("*"), F.count_if(~as_column(label).isin(0, 1))).first()
     if not rows:
         raise ValueError("there are no labelled rows to train on")
+    if mislabelled:
+        raise ValueError(f"{label} must be 0 or 1, but is something else in {mislabelled} rows")
     count = MIN_SHARDS * math.ceil(rows / (MIN_SHARDS * ROWS_PER_SHARD))
     selected = labelled.withColumns({name: F.lit(0) for name in (VIEW, FOLD) if name not in df.columns}).select(
         F.xxhash64(as_column(key), F.lit(seed)).alias("draw"),
         as_column(key).alias("key"),
         VIEW,
-        FOLD,
+        F.coalesce(FOLD, F.lit(0)).alias(FOLD),
         as_column(label).alias("label"),
         F.col(FEATURES).cast("array<float>"),
     )
@@ -134,7 +137,8 @@ def sharded(df: DataFrame, key: str, label: str, seed: int) -> Iterator[Shards]:
     stored = checkpoint(shuffled.mapInArrow(_pack, schema))
     chunks = stored.drop("keys").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield Shards(stored, chunks, count, rows, dict(chunks.select(VIEW, "width").distinct().collect()))
+        views, widths, folds = zip(*chunks.select(VIEW, "width", FOLD).distinct().collect())
+        yield Shards(stored, chunks, count, rows, dict(zip(views, widths)), set(folds))
     finally:
         chunks.unpersist()
 

@@ -23,7 +23,7 @@ from gangway.runtime import in_parallel, small_frame
 
 @dataclass(frozen=True)
 class CrossValidation:
-    """One run per fold, and per labelled row its key, fold, label and held-out ``probability`` and ``prediction``."""
+    """One run per fold, and each labelled row's key, fold, label and held-out ``probability`` and ``prediction``."""
 
     runs: list[Run]
     held_out: DataFrame
@@ -48,8 +48,11 @@ def cross_validate(
     schedule: Schedule = Schedule(),
 ) -> CrossValidation:
     """Per fold, train a fresh network on the other folds, stopping early by the fold's own loss."""
+    numbers = range(1, folds + 1)
     with sharded(encoded, key, label, schedule.seed) as shards:
-        runs = train_on_shards(shards, [Trial(architecture, fold) for fold in range(1, folds + 1)], schedule)
+        if not shards.folds <= set(numbers):
+            raise ValueError(f"every labelled row needs a fold from 1 to {folds}")
+        runs = train_on_shards(shards, [Trial(architecture, fold) for fold in numbers], schedule)
     scored = NetworkEnsemble([run.network for run in runs]).score_held_out(shards)
     return CrossValidation(runs, with_prediction(scored.toDF(key, FOLD, label, "probability"), F.col("probability")))
 

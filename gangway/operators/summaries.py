@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.functions.categories import as_level, flag_equals
-from gangway.functions.columns import ColumnLike, NamedColumns, as_column, name_at, named_columns
+from gangway.functions.categories import as_level
+from gangway.functions.columns import ColumnLike, NamedColumns, as_column, name_at, named_columns, text_array
 from gangway.functions.numeric import finite_or_null
 from gangway.runtime import broadcast_at_most, checkpoint
 
@@ -93,11 +93,12 @@ class Histogram:
 
 def _indicator_counts(df: DataFrame, indicators: Sequence[tuple[str, str]], label: Column, first: int) -> DataFrame:
     """Histogram rows of indicators ``(column, level)``, numbered as features from ``first``."""
-    columns = sorted({column for column, _ in indicators})
-    alias = {column: f"level_{place}" for place, column in enumerate(columns)}
-    levels = df.select(label.alias("label"), *(as_level(column).alias(alias[column]) for column in columns))
-    combinations = levels.where("label IS NOT NULL").groupBy(*levels.columns).count()
-    flags = F.array(*(flag_equals(alias[column], level) for column, level in indicators)).cast("array<double>")
+    columns, levels = zip(*indicators)
+    aliases = {column: f"level_{place}" for place, column in enumerate(sorted(set(columns)))}
+    rows = df.select(label, *map(as_level, aliases)).toDF("label", *aliases.values())
+    combinations = rows.where("label IS NOT NULL").groupBy(*rows.columns).count()
+    own_levels = F.expr(f"array({', '.join(aliases[column] for column in columns)})")
+    flags = F.zip_with(own_levels, text_array(levels), lambda own, level: (own == level).cast("double"))
     return (
         combinations.select("label", "count", F.posexplode(flags).alias("place", "value"))
         .groupBy((F.col("place") + first).alias("feature"), "label", "value")

@@ -22,8 +22,8 @@ from gangway.plans import passengers
 from gangway.runtime import in_parallel, spread, store
 from gangway.sources.tables import KEY, LABEL, LABELLED_PASSENGERS, PASSENGERS
 
-# Raw columns that have served their purpose once the features are derived.
-RAW_COLUMNS = ("full_name", "ticket", "sibsp", "parch", "cabin")
+# Columns that have served their purpose once the features are derived.
+RAW_COLUMNS = ("pclass", "full_name", "ticket", "ticket_number", "sibsp", "parch", "cabin")
 
 
 def clean_missing(raw: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gangway.operators.frames import stack_sources
 from gangway.plans.features import TrainingData
 from gangway.runtime import in_parallel, new_folder
+from gangway.sources import files
 from gangway.sources.tables import read_table
 
 
@@ -35,4 +36,4 @@ def each_source(spark: SparkSession, tables: str, step: Callable[[DataFrame], Da
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a query writes: the folder it was given, or else a new one in the cluster's shared folder."""
-    return output or new_folder(spark, "output")
+    return files.claim(spark, output or new_folder(spark, "output"))

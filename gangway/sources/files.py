@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+CLAIM_MARKER = "_GANGWAY"
 COMPLETE_MARKER = "_COMPLETE"
 _BOOKKEEPING = (COMPLETE_MARKER, "_SUCCESS", "_temporary", ".*.crc")
 
@@ -45,6 +46,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def claim(spark: SparkSession, folder: str) -> str:
+    """Mark ``folder`` as a place for output and return it; ``FileExistsError`` if it holds data and has no such mark.
+
+    Somebody else's table looks just like earlier output, so without this a job could replace even its own input.
+    """
+    system, marker = locate(spark, f"{folder}/{CLAIM_MARKER}")
+    if not system.exists(marker):
+        if first_data_file(spark, folder) is not None:
+            raise FileExistsError(f"{folder} holds something other than earlier output and is left alone")
+        system.create(marker, True).close()
+    return folder
+
+
 def require_replaceable(spark: SparkSession, path: str, own: Sequence[str] = ("part-*",)) -> None:
     """Raise ``FileExistsError`` unless ``path`` is unused or holds only earlier output, whose names match ``own``.
 

@@ -44,9 +44,22 @@ def test_preprocess_writes_alike_tables_and_their_encoder(spark, small_tables, c
     assert_same_rows(score, encoder.wide(encoder.transform(engineered)))
 
 
+def test_a_job_never_replaces_its_own_input(spark, small_tables, tmp_path, capsys):
+    inputs = {name: tmp_path / name for name in ("train", "score")}
+    labelled(spark, small_tables).write.parquet(str(inputs["train"]))
+    unlabelled(spark, small_tables).write.parquet(str(inputs["score"]))
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(SystemExit):
+        run("preprocess", **inputs, output=tmp_path)
+    assert "is left alone" in capsys.readouterr().err
+    with pytest.raises(FileExistsError):
+        encoding.preprocess_features(spark, small_tables, str(tmp_path))
+    assert sorted(tmp_path.rglob("*")) == before
+
+
 def test_the_analysis_tables_agree_with_pandas(spark, small_tables, csv_inputs, tmp_path):
     run("analyse", train=csv_inputs["train"], display_names=f"{small_tables}/display_names.parquet", output=tmp_path)
-    written = {path.name: pd.read_parquet(path) for path in tmp_path.iterdir()}
+    written = {path.name: pd.read_parquet(path) for path in tmp_path.iterdir() if path.is_dir()}
     training = features.TrainingData.prepare(labelled(spark, small_tables))
     encoded = training.encoder.wide(training.encoded()).drop("passenger_id").toPandas()
     correlations = encoded.corr()

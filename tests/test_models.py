@@ -189,5 +189,9 @@ def test_impossible_requests_are_refused(puzzle):
         Schedule(max_rounds=0)
     with pytest.raises(ValueError, match="no labelled rows"):
         train(puzzle.limit(0), "id", "label", [Trial()])
+    with pytest.raises(ValueError, match="must be 0 or 1"):
+        train(puzzle, "id", "fold", [Trial()])
+    with pytest.raises(ValueError, match="a fold from 1 to 3"):
+        cross_validate(puzzle, "id", "label", folds=3)
     with pytest.raises(ValueError, match="outside fold 1"):
         train(puzzle.where("fold = 1"), "id", "label", [Trial(holdout=1)])
