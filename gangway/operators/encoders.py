@@ -13,7 +13,8 @@ from gangway.functions.columns import ColumnLike, as_column, name_at, text_array
 from gangway.functions.numeric import finite_or_null, number_array, ratio, row_sum
 from gangway.operators.frames import stack_levels
 from gangway.operators.lookup import Lookup, attach
-from gangway.operators.quantiles import MEDIAN, QUARTILES, OrderStatistics, interpolate, order_statistics, ranks_around
+from gangway.operators.quantiles import MEDIAN, QUARTILES, interpolate, quantile_of, ranks_around
+from gangway.operators.selection import OrderStatistics, order_statistics
 from gangway.persistence import SavableModel, State, TableReader
 from gangway.runtime import collect_at_most
 
@@ -50,7 +51,7 @@ class RobustScaler(SavableModel):
 
         found = order_statistics(df, {name: finite_or_null(name) for name in columns}, ranks)
         return cls(
-            {name: statistics.quantile(MEDIAN) for name, statistics in found.items()},
+            {name: quantile_of(statistics, MEDIAN) for name, statistics in found.items()},
             {name: _filled_range(statistics) or 1.0 for name, statistics in found.items()},
         )
 
@@ -74,7 +75,7 @@ def _unfilled_rank(rank: int, present: int, missing: int) -> int | None:
 def _filled_range(statistics: OrderStatistics) -> float | None:
     def value_at(rank: int) -> float:
         unfilled = _unfilled_rank(rank, statistics.present, statistics.missing)
-        return statistics.quantile(MEDIAN) if unfilled is None else statistics.at[unfilled]
+        return quantile_of(statistics, MEDIAN) if unfilled is None else statistics.at[unfilled]
 
     if not statistics.present:
         return None

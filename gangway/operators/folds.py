@@ -1,12 +1,12 @@
 """Repeatable cross-validation folds and balanced class weights."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.categories import map_values
 from gangway.functions.columns import as_column
-from gangway.operators.ordering import BLOCKS_PER_PARTITION
-from gangway.runtime import collect_at_most, shuffle_partitions
+from gangway.operators.selection import order_statistics
+from gangway.runtime import collect_at_most
 
 FOLD = "fold"
 FOLDS = 5
@@ -15,26 +15,21 @@ MAX_CLASSES = 1000
 
 
 def assign_folds(df: DataFrame, key: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Add ``fold``, from 1: rows are ordered by a seeded hash of their unique key and dealt out in turn.
+    """Add ``fold``, from 1: rows are ordered by a seeded hash of their unique key, and that order is cut evenly.
 
     Sizes differ by at most one, with the larger folds first, and the deal depends only on the seed and the set of keys.
-    The leading bits of the hash split the order into even blocks, so each task ranks only its own.
+    No row is sorted or shuffled: once the cuts are known, the fold is a plain function of the key.
     """
     if folds < 2:
         raise ValueError(f"at least two folds are needed, not {folds}")
-    bits = (BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession)).bit_length()
-    draw = F.xxhash64(F.lit(seed).cast("bigint"), as_column(key))
-    drawn = df.withColumns({"_draw": draw, "_block": (F.shiftright(draw, 64 - bits) + 2 ** (bits - 1)).cast("int")})
 
-    sizes = dict(drawn.groupBy("_block").count().collect())
-    first_fold, dealt = [], 0
-    for block in range(2**bits):
-        first_fold.append(dealt % folds)
-        dealt += sizes.get(block, 0)
+    def first_ranks(rows: int, _missing: int) -> list[int]:
+        size, larger = divmod(rows, folds)
+        return [earlier * size + min(earlier, larger) for earlier in range(1, min(folds, rows))]
 
-    start = F.expr(f"array({', '.join(map(str, first_fold))})[_block]")
-    turn = F.row_number().over(Window.partitionBy("_block").orderBy("_draw", as_column(key))) - 1
-    return drawn.withColumn(FOLD, (start + turn) % folds + 1).drop("_draw", "_block")
+    draw = F.xxhash64(F.lit(seed).cast("bigint"), as_column(key))
+    cuts = order_statistics(df, {"draw": draw}, first_ranks)["draw"].at.values()
+    return df.withColumn(FOLD, sum(((draw >= cut).cast("int") for cut in cuts), F.lit(1)))
 
 
 def fold_split(df: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:

@@ -1,55 +1,26 @@
 """Exact, linearly interpolated quantiles of any amount of data.
 
-Spark's ``percentile`` and ``median`` keep every distinct value in one task's memory. Here a sketch first narrows each
-wanted rank to a thin range of values, repeatedly if need be, and one last scan counts the values in those ranges.
-Nothing but sketches and these counts is shuffled: ten million rows take two scans, a trillion four or five.
+Spark's ``percentile`` and ``median`` keep every distinct value in one task's memory. Here whole columns are searched by
+``order_statistics``, and groups are ranked in blocks by ``running_totals``.
 """
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
 from fractions import Fraction
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.columns import ColumnLike, NamedColumns, named_columns
-from gangway.functions.numeric import clip, nan_to_null, number_array
+from gangway.functions.numeric import nan_to_null, number_array
 from gangway.operators.ordering import Blocks, running_totals
-from gangway.runtime import checkpoint, for_sketching
+from gangway.operators.selection import OrderStatistics, order_statistics
+from gangway.runtime import checkpoint
 
 MEDIAN = Fraction(1, 2)
 QUARTILES = (Fraction(1, 4), MEDIAN, Fraction(3, 4))
-
-# A sketch is read at this many steps, and its rank error is at most a quarter of a step.
-SKETCH_STEPS = 1000
-SKETCH_ACCURACY = 4 * SKETCH_STEPS
-# A range is counted value by value once it holds at most this many rows.
-ROWS_PER_RANGE = 50_000
-
-
-@dataclass(frozen=True)
-class OrderStatistics:
-    """How many values of a column are present and missing, and the present values at some zero-based ranks."""
-
-    present: int
-    missing: int
-    at: dict[int, float] = field(default_factory=dict)
-
-    def quantile(self, fraction: Fraction) -> float | None:
-        """A quantile of the present values, if there are any."""
-        return interpolate(self.at.__getitem__, self.present, fraction)
-
-
-class _Range(NamedTuple):
-    """Bounds on the value at some rank, with at most ``rows`` values strictly between them."""
-
-    column: str
-    low: float
-    high: float
-    rows: float
+# An approximate quantile is off in rank by at most one row in this many.
+SKETCH_ACCURACY = 4000
 
 
 def ranks_around(count: int, fractions: Iterable[Fraction]) -> set[int]:
@@ -67,10 +38,16 @@ def interpolate(value_at: Callable[[int], float], count: int, fraction: Fraction
     return low if low == high else low + (high - low) * float(position % 1)
 
 
+def quantile_of(statistics: OrderStatistics, fraction: Fraction) -> float | None:
+    """A quantile of the present values, if there are any, from the values at its ``ranks_around``."""
+    return interpolate(statistics.at.__getitem__, statistics.present, fraction)
+
+
 def quantiles(df: DataFrame, columns: NamedColumns, fractions: Sequence[Fraction]) -> dict[str, list[float | None]]:
     """Exact quantiles of each column's present values; all columns share the same scans."""
-    found = order_statistics(df, columns, lambda present, _missing: ranks_around(present, fractions))
-    return {name: [statistics.quantile(fraction) for fraction in fractions] for name, statistics in found.items()}
+    values = {name: nan_to_null(column) for name, column in named_columns(columns).items()}
+    found = order_statistics(df, values, lambda present, _missing: ranks_around(present, fractions))
+    return {name: [quantile_of(statistics, fraction) for fraction in fractions] for name, statistics in found.items()}
 
 
 def approx_quantiles(column: ColumnLike, fractions: Sequence[Fraction]) -> Column:
@@ -78,84 +55,6 @@ def approx_quantiles(column: ColumnLike, fractions: Sequence[Fraction]) -> Colum
     return F.percentile_approx(nan_to_null(column), number_array(fractions), SKETCH_ACCURACY)
 
 
-def order_statistics(
-    df: DataFrame, columns: NamedColumns, ranks: Callable[[int, int], Iterable[int]]
-) -> dict[str, OrderStatistics]:
-    """The values of each column at the ranks that ``ranks(present, missing)`` asks for."""
-    named = named_columns(columns)
-    if not named:
-        return {}
-    values = df.select(*(nan_to_null(column).alias(f"v{place}") for place, column in enumerate(named.values())))
-    inputs = {name: F.col(f"v{place}") for place, name in enumerate(named)}
-
-    found: dict[str, OrderStatistics] = {}
-    searches: dict[tuple[str, int], _Range] = {}
-    unbounded = {_Range(name, -math.inf, math.inf, rows=math.inf) for name in named}
-    for whole, sketch in _sketch(values, inputs, unbounded).items():
-        found[whole.column] = OrderStatistics(sketch.present, sketch.missing)
-        for rank in ranks(sketch.present, sketch.missing):
-            searches[whole.column, rank] = _narrow(whole, rank, sketch)
-
-    while wide := {bounds for bounds in searches.values() if bounds.rows > ROWS_PER_RANGE}:
-        sketches = _sketch(values, inputs, wide)
-        for (name, rank), bounds in searches.items():
-            if bounds in wide:
-                searches[name, rank] = _narrow(bounds, rank, sketches[bounds])
-
-    tallies = _tally(values, inputs, sorted({bounds for bounds in searches.values() if bounds.low < bounds.high}))
-    for (name, rank), bounds in searches.items():
-        if bounds in tallies:
-            ordered, so_far = tallies[bounds]
-            found[name].at[rank] = float(ordered[np.searchsorted(so_far, rank, side="right")])
-        else:
-            found[name].at[rank] = bounds.low
-    return {name: found[name] for name in named}
-
-
-def _sketch(values: DataFrame, inputs: Mapping[str, Column], ranges: set[_Range]) -> dict[_Range, Row]:
-    steps = [Fraction(step, SKETCH_STEPS) for step in range(SKETCH_STEPS + 1)]
-
-    def summary(bounds: _Range) -> Column:
-        value = inputs[bounds.column]
-        inside = F.when((value > bounds.low) & (value < bounds.high), value)
-        return F.struct(
-            F.count(value).alias("present"),
-            F.count_if(value.isNull()).alias("missing"),
-            F.count_if(value <= bounds.low).alias("below"),
-            F.count(inside).alias("inside"),
-            approx_quantiles(inside, steps).alias("steps"),
-        )
-
-    ordered = sorted(ranges)
-    summaries = for_sketching(values).agg(*(summary(bounds).alias("sketch") for bounds in ordered))
-    return dict(zip(ordered, summaries.first()))
-
-
-def _narrow(bounds: _Range, rank: int, sketch: Row) -> _Range:
-    place = rank - sketch.below
-    if place < 0:
-        low = high = bounds.low
-    elif place >= sketch.inside:
-        low = high = bounds.high
-    else:
-        # One spare step on either side is four times the sketch's guaranteed error.
-        step = place * SKETCH_STEPS // sketch.inside
-        low, high = sketch.steps[max(step - 1, 0)], sketch.steps[min(step + 2, SKETCH_STEPS)]
-    return _Range(bounds.column, low, high, 4 * sketch.inside / SKETCH_STEPS if low < high else 0)
-
-
-def _tally(
-    values: DataFrame, inputs: Mapping[str, Column], ranges: Sequence[_Range]
-) -> dict[_Range, tuple[np.ndarray, np.ndarray]]:
-    """Per range, its distinct values and their running counts. Values outside it count as its nearer end."""
-    if not ranges:
-        return {}
-    clipped = F.array(*(clip(inputs[bounds.column], bounds.low, bounds.high) for bounds in ranges))
-    counts = values.select(F.posexplode(clipped).alias("place", "value")).dropna().groupBy("place", "value").count()
-    place, value, count = (column.to_numpy() for column in counts.toArrow().sort_by("value").columns)
-    return {bounds: (value[place == index], count[place == index].cumsum()) for index, bounds in enumerate(ranges)}
-
-
 def group_quantiles(counts: DataFrame, by: Sequence[str], fractions: Mapping[str, Fraction]) -> DataFrame:
     """Exact quantiles, one column per named fraction, for any number and size of groups.
 

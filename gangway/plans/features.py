@@ -106,7 +106,7 @@ class TrainingData:
         return self.encoder.transform(self.engineered)
 
     def encoded_in_folds(self, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-        """The encoded passengers with their ``fold``. Folds are dealt first, while the rows are still narrow."""
+        """The encoded passengers with their ``fold``."""
         return self.encoder.transform(assign_folds(self.engineered, KEY, folds, seed))
 
 

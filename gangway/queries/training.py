@@ -51,7 +51,7 @@ def cross_validate_network(spark: SparkSession, tables: str, output: str | None
 
 def cross_validate_refit(spark: SparkSession, tables: str) -> DataFrame:
     """Cross-validate without leakage, by learning the encoders anew inside each fold."""
-    folded = store(folds.assign_folds(stored_features(labelled(spark, tables)), KEY))
+    folded = folds.assign_folds(stored_features(labelled(spark, tables)), KEY)
     return validation.cross_validate_refit(folded, MODEL_ROLES).select(
         KEY,
         folds.FOLD,
@@ -162,5 +162,5 @@ def score_with_saved_ensemble(spark: SparkSession, tables: str, output: str | No
 def _with_split(data: TrainingData) -> tuple[DataFrame, DataFrame]:
     """All encoded passengers with their ``split``, and those of the split ``train``."""
     split = F.when(F.col(folds.FOLD) == VALIDATION_FOLD, "valid").otherwise("train")
-    encoded = data.encoder.transform(store(folds.assign_folds(data.engineered, KEY).withColumn("split", split)))
+    encoded = data.encoded_in_folds().withColumn("split", split)
     return encoded, encoded.where("split = 'train'")

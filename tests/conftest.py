@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from gangway.operators import neighbours, ordering, quantiles
+from gangway.operators import neighbours, ordering, selection
 from gangway.operators.lookup import BROADCAST_BYTES_SETTING
 from gangway.runtime import shared_folder, small_frame
 from gangway.session import build_session
@@ -55,8 +55,8 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     """Lowers every size limit, so that small tables take the paths meant for very large ones."""
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_BLOCK", 5)
     monkeypatch.setattr(neighbours, "POINTS_PER_BLOCK", 15)
-    monkeypatch.setattr(quantiles, "SKETCH_STEPS", 20)
-    monkeypatch.setattr(quantiles, "ROWS_PER_RANGE", 20)
+    monkeypatch.setattr(selection, "BUCKETS_PER_LOG_UNIT", 1)
+    monkeypatch.setattr(selection, "BUCKETS_PER_DIVISION", 20)
     no_broadcasts = {BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, {**no_broadcasts, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

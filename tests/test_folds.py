@@ -5,9 +5,10 @@ from itertools import pairwise
 
 import pytest
 
+from gangway.operators import selection
 from gangway.operators.folds import assign_folds, class_weights, fold_split
 from gangway.queries import training
-from tests.support import assert_rows, assert_same_rows, by_key, settings
+from tests.support import assert_rows, assert_same_rows, by_key, column, physical_plan, settings
 
 
 @pytest.mark.parametrize(("rows", "sizes"), [(891, [179, 178, 178, 178, 178]), (3, [1, 1, 1, 0, 0]), (0, [0] * 5)])
@@ -24,6 +25,22 @@ def test_the_deal_depends_only_on_the_seed_and_the_keys(spark):
     assert by_key(assign_folds(keys, "id", seed=1), "id", "fold") != deal
 
 
+@pytest.mark.parametrize("buckets", [3, 256])
+def test_folds_are_even_runs_of_the_hash_order_and_need_no_shuffle(spark, monkeypatch, buckets):
+    monkeypatch.setattr(selection, "BUCKETS_PER_LOG_UNIT", buckets)
+    monkeypatch.setattr(selection, "BUCKETS_PER_DIVISION", buckets)
+    folded = assign_folds(spark.range(703).selectExpr("concat('key ', id) AS key"), "key", folds=7, seed=3)
+    assert "Exchange" not in physical_plan(folded)
+    in_hash_order = folded.selectExpr("fold", "xxhash64(3L, key) AS draw").orderBy("draw")
+    assert column(in_hash_order, "fold") == [fold for fold in range(1, 8) for _ in range(101 if fold <= 3 else 100)]
+
+
+def test_rows_that_repeat_a_key_share_its_fold(spark):
+    folded = assign_folds(spark.range(300).selectExpr("if(id % 3 = 0, -1, id) AS key"), "key")
+    assert folded.count() == 300
+    assert len(by_key(folded.distinct(), "key", "fold")) == 201
+
+
 def test_the_deal_does_not_follow_the_keys(spark, medium_tables):
     deal = by_key(training.assign_folds(spark, medium_tables), "passenger_id", "fold")
     shared = [deal[key] == deal[following] for key, following in pairwise(sorted(deal))]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gangway.operators import quantiles as quantiles_module
+from gangway.operators import selection
 from gangway.operators.binning import approx_quantile_bins, quantile_bins
 from gangway.operators.ordering import BLOCK, Blocks, margins, running_totals
 from gangway.operators.quantiles import group_medians, quantiles
@@ -65,19 +65,38 @@ def test_quantiles_equal_numpy(frame, size):
 
 def test_quantiles_fetch_a_bounded_number_of_values(spark, monkeypatch):
     fetched = []
-    tally = quantiles_module._tally
+    count = selection._count
 
-    def recording_tally(*arguments):
-        result = tally(*arguments)
-        fetched.extend(len(values) for values, _ in result.values())
+    def recording_count(*arguments):
+        result = count(*arguments)
+        fetched.extend(map(len, result))
         return result
 
-    monkeypatch.setattr(quantiles_module, "_tally", recording_tally)
-    monkeypatch.setattr(quantiles_module, "ROWS_PER_RANGE", 100)
+    monkeypatch.setattr(selection, "_count", recording_count)
+    monkeypatch.setattr(selection, "BUCKETS_PER_LOG_UNIT", 7)
+    monkeypatch.setattr(selection, "BUCKETS_PER_DIVISION", 100)
     assert quantiles(spark.range(1_000_000), ["id"], [Fraction(1, 2)]) == {"id": [499_999.5]}
     assert 0 < max(fetched) <= 102
 
 
+EXTREME_VALUES = {
+    "double": [
+        *(sign * size for sign in (-1, 1) for size in (0.0, 5e-324, 1e-323, 1e-300, 1.797e308, 1.7976e308, math.inf)),
+        *(1 + step * 2**-52 for step in range(9)),
+        *(1 + 2**-power for power in range(9, 50, 5)),
+    ],
+    "bigint": [*(-(2**63) + step for step in range(4)), -1, 0, 0, *(2**63 - 3**power for power in range(0, 36, 4))],
+}
+
+
+@pytest.mark.parametrize("kind", EXTREME_VALUES)
+def test_every_rank_is_found_among_extreme_and_nearly_equal_values(frame, kind):
+    table = frame(f"x {kind}", [None, *EXTREME_VALUES[kind]])
+    found = selection.order_statistics(table, ["x"], lambda present, _missing: range(present))["x"]
+    assert (found.present, found.missing) == (len(EXTREME_VALUES[kind]), 1)
+    assert found.at == dict(enumerate(sorted(EXTREME_VALUES[kind])))
+
+
 def test_infinite_values_are_ordered_like_any_other(frame):
     found = quantiles(frame("x double", [math.inf, 1.0, -math.inf]), ["x"], [Fraction(0), Fraction(1, 2), Fraction(1)])
     assert found == {"x": [-math.inf, 1.0, math.inf]}
