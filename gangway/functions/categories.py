@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gangway.functions.columns import ColumnLike, as_column
+from gangway.functions.columns import ColumnLike, as_column, replace_where
 from gangway.functions.numeric import nan_to_null
 
 MISSING_LEVEL = "missing"
@@ -32,7 +32,7 @@ def has_level(column: ColumnLike, level: str) -> Column:
 def collapse_values(column: ColumnLike, values: Sequence[Any], into: Any) -> Column:
     """Replace the listed values by one value and keep the others."""
     value = as_column(column)
-    return F.when(value.isin(list(values)), into).otherwise(value)
+    return replace_where(value, value.isin(list(values)), into)
 
 
 def map_values(column: ColumnLike, mapping: Mapping[Any, Any]) -> Column:

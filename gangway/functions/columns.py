@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,15 @@ def named_columns(columns: NamedColumns) -> dict[str, Column]:
     return {name: as_column(name) for name in columns}
 
 
+def replace_where(value: Column, condition: Column, replacement: Any) -> Column:
+    """``replacement`` where ``value`` is present and ``condition``, a test of that value, holds; elsewhere ``value``.
+
+    Spark shares an expression among the branches of a ``when`` only if its first test uses it twice. The check for null
+    is that second use, and keeps a costly value such as a regular expression's match from being computed again.
+    """
+    return F.when(value.isNotNull() & condition, replacement).otherwise(value)
+
+
 def text_array(values: Iterable[str]) -> Column:
     """A literal array of strings, handed to the JVM in one call instead of one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

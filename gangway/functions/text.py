@@ -3,13 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gangway.functions.columns import ColumnLike, as_column
+from gangway.functions.columns import ColumnLike, as_column, replace_where
 
 
 def extract_token(column: ColumnLike, pattern: str) -> Column:
     """The first group of the first match of ``pattern``."""
     token = F.regexp_extract(as_column(column), pattern, 1)
-    return F.when(token != "", token)
+    return replace_where(token, token == "", None)
 
 
 def extract_number(column: ColumnLike, pattern: str = "([0-9]+)") -> Column:

@@ -69,8 +69,11 @@ def stack_sources(**tables: DataFrame) -> DataFrame:
 def stack_levels(df: DataFrame, dimensions: NamedColumns, keep: Sequence[str] = ()) -> DataFrame:
     """One row ``(*keep, dimension, level)`` per input row and dimension; null is the level ``missing``."""
     columns = named_columns(dimensions)
-    cells = [cell for name, column in columns.items() for cell in (F.lit(name), as_level(column))]
-    return df.select(*map(as_column, keep), F.stack(F.lit(len(columns)), *cells).alias("dimension", "level"))
+    aliases = {name: f"_level_{place}" for place, name in enumerate(columns)}
+    # The levels get a step of their own, because inside a generator Spark computes repeated expressions repeatedly.
+    levels = df.select(*map(as_column, keep), *(as_level(columns[name]).alias(aliases[name]) for name in columns))
+    cells = [cell for name, alias in aliases.items() for cell in (F.lit(name), F.col(alias))]
+    return levels.select(*map(as_column, keep), F.stack(F.lit(len(columns)), *cells).alias("dimension", "level"))
 
 
 def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:

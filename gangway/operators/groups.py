@@ -16,10 +16,14 @@ from gangway.runtime import in_parallel
 
 
 def group_size_lookup(df: DataFrame, column: str, output: str) -> Lookup:
-    """The number of rows with each value; null for the null value."""
+    """For the rows of ``df``, how many share their value; null for the null value.
+
+    Values that occur once, often the majority, are left out of the table and get their 1 by default.
+    """
     value = as_column(column)
     counts = df.groupBy(value).agg(F.when(value.isNotNull(), F.count("*")).alias(output))
-    return Lookup.build(counts, [column], demand=output)
+    shared = counts.where(~as_column(output).eqNullSafe(1))
+    return Lookup.build(shared, [column], demand=output, defaults={output: F.when(value.isNotNull(), 1)})
 
 
 def group_size(df: DataFrame, key: str, column: str, output: str = "group_size") -> DataFrame:

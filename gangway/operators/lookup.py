@@ -1,7 +1,8 @@
 """Attach one row of statistics per key to a large table in which a few keys may hold much of the data."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ class Lookup:
 
     If the condition ``needed`` is set, only the rows that meet it are looked up. ``demand`` may name a column that
     tells how many rows will ask for each key, or is null where that is unknown; it spares the search for hot keys.
+    ``defaults`` gives, by column, the value for rows that find none.
     """
 
     table: DataFrame
@@ -32,14 +34,13 @@ class Lookup:
     size_in_bytes: int
     needed: Column | None = None
     demand: str | None = None
+    defaults: Mapping[str, Column] = field(default_factory=dict)
 
     @classmethod
-    def build(
-        cls, table: DataFrame, on: Sequence[str], needed: Column | None = None, demand: str | None = None
-    ) -> "Lookup":
-        """Compute and measure ``table``."""
+    def build(cls, table: DataFrame, on: Sequence[str], **options: Any) -> "Lookup":
+        """Compute and measure ``table``. ``options`` set the remaining fields."""
         stored = checkpoint(table)
-        return cls(stored, tuple(on), stored.agg(F.sum(_row_bytes(stored))).first()[0] or 0, needed, demand)
+        return cls(stored, tuple(on), stored.agg(F.sum(_row_bytes(stored))).first()[0] or 0, **options)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -77,6 +78,8 @@ def attach(rows: DataFrame, *lookups: Lookup, row_key: str) -> DataFrame:
             hot = _hot_hashes(rows.where(lookup.needed), lookup)
             answered = _salted_join(joined.where(lookup.needed), lookup, hot, row_key)
             joined = union_all([answered, joined.where(~lookup.needed.eqNullSafe(True))])
+        for name, default in lookup.defaults.items():
+            joined = joined.withColumn(name, F.coalesce(as_column(name), default))
     return joined
 
 
@@ -113,7 +116,7 @@ def _hot_hashes(rows: DataFrame, lookup: Lookup) -> list[int]:
 
 def _row_bytes(table: DataFrame) -> Column:
     size = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
-    for field in table.schema:
-        if not isinstance(field.dataType, NumericType):
-            size += F.coalesce(F.octet_length(as_column(field.name).cast("string")), F.lit(0))
+    for column in table.schema:
+        if not isinstance(column.dataType, NumericType):
+            size += F.coalesce(F.octet_length(as_column(column.name).cast("string")), F.lit(0))
     return size
