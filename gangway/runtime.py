@@ -61,6 +61,17 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``df`` and cache it inside the block. Spark then plans joins with it by its true size."""
+    df.persist()
+    try:
+        df.count()
+        yield df
+    finally:
+        df.unpersist()
+
+
 @contextmanager
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     """At the end of the block, remove the tables that any thread gave to ``store`` without a path inside it.

@@ -52,21 +52,24 @@ def track_daily_confusion(scores: DataFrame, reports: DataFrame, folder: str, in
 
 def track_title_codes(reports: DataFrame, passengers: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Keep the table ``title_codes``: each title's passengers with an outcome, survivors and smoothed survival rate."""
-    members = (
-        current_outcomes(reports)
-        .join(passengers.select(KEY, "full_name"), KEY)
-        .select(KEY, as_level(title()).alias("title"), F.lit(1).alias("n"), F.col(LABEL).alias("survivors"))
-    )
-    counts = GroupTotals.create(folder, "title_counts", members, KEY, "title")
+
+    def with_titles(rows: DataFrame) -> DataFrame:
+        named = rows.join(passengers.select(KEY, "full_name"), KEY)
+        return named.select(KEY, as_level(title()).alias("title"), F.lit(1).alias("n"), F.col(LABEL).alias("survivors"))
+
+    reported = current_outcomes(reports)
+    outcomes = KeyedTable.create(f"{folder}/outcomes", reported, [KEY])
+    counts = GroupTotals.create(folder, "title_counts", with_titles(reported), KEY, "title")
     codes = KeyedTable.create(f"{folder}/title_codes", _with_codes(counts.totals.read(), None), ["title"])
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        counts.update(changed, batch_id)
+        # Once written, a batch has a known size. A join inside the stream would shuffle all passengers every time.
+        counts.update(with_titles(outcomes.upsert(changed, batch_id)), batch_id)
         current = counts.totals.read()
         # Every code depends on the overall rate, so all of them are rewritten.
         codes.replace(_with_codes(current, current.agg(ratio(F.sum("survivors"), F.sum("n"))).first()[0]), batch_id)
 
-    for_each_batch(members, update, folder, interval)
+    for_each_batch(reported, update, folder, interval)
     return codes.read()
 
 

@@ -1,8 +1,10 @@
-"""Reading Parquet files as a stream, and running a streaming query."""
+"""Reading Parquet files as a stream, dropping its repeats, and running a streaming query."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -36,6 +38,25 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_stream(spark, table_path(folder, name), SCHEMAS[name])
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row per value of the never-null ``key``, however far apart its copies arrive."""
+    return without_nearby_copies(stream, key).dropDuplicates([key])
+
+
+def without_nearby_copies(df: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key among the few thousand rows that a task holds at a time.
+
+    On a stream ``dropDuplicates`` shuffles every row, so without this a flood of one key would land on one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return df.mapInArrow(thin_out, df.schema)
+
+
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, interval: str | None = None
 ) -> None:

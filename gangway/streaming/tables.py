@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gangway.operators.frames import union_all
-from gangway.runtime import small_frame, store
+from gangway.runtime import cached, small_frame, store
 from gangway.sources import files
 
+# A snapshot rewrites every row. It is due after this many batches if their changes have reached a share of the table's
+# size, which keeps the writing in proportion to the changes, and at the latest when readers would list too many folders.
 CHANGES_PER_SNAPSHOT = 16
+CHANGED_SHARE_PER_SNAPSHOT = 0.1
+MAX_CHANGES_PER_SNAPSHOT = 512
 # The batch id under which a table's starting rows are kept.
 START = -1
 
@@ -62,7 +66,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as written."""
         written = self._write(rows, _CHANGES, batch_id)
-        if len(self._visible()[1]) >= CHANGES_PER_SNAPSHOT:
+        if self._snapshot_is_due():
             self.replace(self.read(), batch_id)
         return written
 
@@ -93,6 +97,16 @@ class KeyedTable:
         limits = {_SNAPSHOTS: needed[0] - 1, _CHANGES: needed[0]}
         return [self._folder(kind, batch) for kind in limits for batch in self._batches(kind) if batch <= limits[kind]]
 
+    def _snapshot_is_due(self) -> bool:
+        snapshot, changes = self._visible()
+        if len(changes) < CHANGES_PER_SNAPSHOT:
+            return False
+        if snapshot is None or len(changes) >= MAX_CHANGES_PER_SNAPSHOT:
+            return True
+        changed = sum(files.size_in_bytes(self.spark, self._folder(_CHANGES, batch)) for batch in changes)
+        whole = files.size_in_bytes(self.spark, self._folder(_SNAPSHOTS, snapshot))
+        return changed >= CHANGED_SHARE_PER_SNAPSHOT * whole
+
     def _visible(self, before: int | None = None) -> tuple[int | None, list[int]]:
         """The latest snapshot, and the batches of changes after it."""
         snapshot = max(self._batches(_SNAPSHOTS, before), default=None)
@@ -143,9 +157,6 @@ class GroupTotals:
 
         new = self.members.upsert(changed, batch_id)
         old = self.members.read(before=batch_id, keys_of=new).withColumns({m: -F.col(m) for m in measures})
-        differences = summed(new.unionByName(old)).persist()
-        try:
+        with cached(summed(new.unionByName(old))) as differences:
             earlier = self.totals.read(before=batch_id, keys_of=differences)
             self.totals.upsert(summed(differences.unionByName(earlier)), batch_id)
-        finally:
-            differences.unpersist()

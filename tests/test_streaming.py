@@ -14,7 +14,7 @@ from gangway.sources import files
 from gangway.sources.tables import SCHEMAS, table_path
 from gangway.streaming import tables as stored_tables
 from gangway.streaming.monitoring import combine_scores
-from gangway.streaming.runner import read_stream
+from gangway.streaming.runner import read_stream, without_nearby_copies
 from gangway.streaming.tables import KeyedTable
 from tests.awkward_tables import write_table
 from tests.support import assert_matches_sql, assert_rows, assert_same_rows
@@ -130,6 +130,13 @@ def test_scoring_resumes_with_the_same_model(spark, small_tables, tmp_path):
     assert (predicted - observed).abs().max() < 0.2
 
 
+def test_a_flood_of_one_message_is_thinned_out_before_the_shuffle(spark):
+    messages = spark.range(60_000, numPartitions=4).selectExpr("if(id % 3 = 0, -1, id) AS message_id")
+    thinned = without_nearby_copies(messages, "message_id")
+    assert 1 <= thinned.where("message_id = -1").count() <= 8
+    assert_same_rows(thinned.distinct(), messages.distinct())
+
+
 def test_a_keyed_table_upserts_removes_and_remembers(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_tables, "CHANGES_PER_SNAPSHOT", 3)
     start = frame("key string, n int", [("a", 1), ("b", 1)])
@@ -144,3 +151,16 @@ def test_a_keyed_table_upserts_removes_and_remembers(spark, frame, tmp_path, mon
     assert_rows(table.read(before=5, keys_of=start), [("a", 3), ("b", 4)])
     obsolete = {str(Path(folder).relative_to(tmp_path)) for folder in table.obsolete_folders()}
     assert obsolete == {"snapshots/batch=-1", "changes/batch=0", "changes/batch=1", "changes/batch=2"}
+
+
+def test_a_few_changes_do_not_rewrite_a_large_table(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "CHANGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(stored_tables, "MAX_CHANGES_PER_SNAPSHOT", 4)
+    start = spark.range(50_000).selectExpr("id", "xxhash64(id) AS n")
+    table = KeyedTable.create(str(tmp_path), start, ["id"])
+    table.start_with(start)
+    for batch_id in range(5):
+        table.upsert(frame("id bigint, n bigint", [(batch_id, 0)]), batch_id)
+
+    assert {path.name for path in (tmp_path / "snapshots").iterdir()} == {"batch=-1", "batch=3"}
+    assert_rows(table.read().where("n = 0"), [(key, 0) for key in range(5)])
