@@ -9,13 +9,14 @@ go to the lower key. Rows that have the value are donors.
    its ends, so it holds every donor that can be among the nearest for any of its questions.
 3. Within a block a question bisects its own cell, then only the cells that can still beat its ``k``-th distance.
 
-The result is exact for any input. The work is close to linear while cells are few.
+The result is exact for any input. The work is close to linear while cells are few, however many donors tie.
 """
 
 import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -53,7 +54,7 @@ def nearest_donors(df: DataFrame, key: str, target: str, cells: Sequence[str], a
     blocked = _into_blocks(points, cell, k, tie_width)
     schema = StructType([StructField(name, DoubleType()) for name in (*cell, "axis", "estimate")])
     schema.add("donor_ids", ArrayType(rows.schema["key"].dataType))
-    answers = blocked.groupBy(BLOCK).applyInArrow(lambda block: _search(block, cell, k, tie_width), schema)
+    answers = blocked.groupBy(BLOCK).applyInArrow(lambda block: _search(block, cell, k), schema)
     return answers.toDF(*cells, axis, "estimate", "donor_ids")
 
 
@@ -82,79 +83,106 @@ def _into_blocks(points: DataFrame, cell: Sequence[str], k: int, tie_width: floa
     return union_all(parts).drop("slot")
 
 
+def _search(block: pa.Table, cell: Sequence[str], k: int) -> pa.Table:
+    """Answer the questions of one block."""
+    questions = block.filter(pc.is_null(block["value"])).select([*cell, "axis"])
+    donors = block.filter(pc.is_valid(block["value"])).sort_by("key")
+    nearest = _Shortlists(questions.to_pandas(), donors.select(questions.column_names).to_pandas(), k).fill()
+
+    found = nearest >= 0
+    counts = found.sum(axis=1)
+    # An empty place points at the zero appended here.
+    totals = np.append(donors["value"].to_numpy(), 0.0)[nearest].sum(axis=1)
+    estimates = pa.array(totals / np.maximum(counts, 1), mask=counts == 0)
+    keys = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), donors["key"].take(nearest[found]).combine_chunks())
+    return questions.append_column("estimate", estimates).append_column("donor_ids", keys)
+
+
+def _cells_of(points: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells, and each point's index among them."""
+    coordinates = points.drop(columns="axis")
+    home = coordinates.groupby(list(coordinates), dropna=False, sort=False).ngroup().to_numpy()
+    return coordinates.drop_duplicates().to_numpy(), home
+
+
 class _Shortlists:
     """The nearest donors found so far for each question. Donors are numbered in key order, which settles ties."""
 
-    def __init__(self, questions: int, k: int) -> None:
+    def __init__(self, questions: pd.DataFrame, donors: pd.DataFrame, k: int) -> None:
         self.k = k
-        self.distance = np.full((questions, k), np.inf)
-        self.donor = np.full((questions, k), -1)
-
-    def offer(self, question: np.ndarray, donor: np.ndarray, distance: np.ndarray) -> None:
-        """Merge candidates into the lists. A NaN distance, which means no shared coordinate, never qualifies."""
+        self.questions, self.donors = np.ascontiguousarray(questions), np.ascontiguousarray(donors)
+        self.question_cells, self.question_home = _cells_of(questions)
+        self.donor_cells, self.donor_home = _cells_of(donors)
+        self.nearest = np.full((len(questions), k), -1)
+        self.distance = np.full((len(questions), k), np.inf)
+
+    def fill(self) -> np.ndarray:
+        """Search all cells that matter, and return each question's donors, nearest first; -1 is an empty place."""
+        by_cell = np.lexsort((self.donors[:, -1], self.donor_home))
+        members = np.split(by_cell, np.cumsum(np.bincount(self.donor_home))[:-1])
+        largest_first = sorted(zip(self.donor_cells, members), key=lambda pair: -len(pair[1]))
+        for own_cell in (True, False):
+            for cell, donors in largest_first:
+                squares = (self.question_cells - cell) ** 2
+                offset, shared = np.nansum(squares, axis=1), np.isfinite(squares).sum(axis=1)
+                at_least = np.where((offset == 0) == own_cell, offset / (shared + 1), np.nan).round(DISTANCE_DECIMALS)
+                asking = np.flatnonzero(at_least[self.question_home] <= self.distance[:, -1])
+                if len(asking):
+                    self._search_cell(asking, donors)
+        return self.nearest
+
+    def _search_cell(self, asking: np.ndarray, donors: np.ndarray) -> None:
+        """Of a cell's sorted donors, offer those without a position, the ``k`` next on either side, and their ties."""
+        line, unplaced = np.split(donors, [np.count_nonzero(~np.isnan(self.donors[donors, -1]))])
+        above = np.searchsorted(self.donors[line, -1], self.questions[asking, -1])
+        places = above[:, None] + np.arange(-self.k, self.k)
+        exists = (places >= 0) & (places < len(line))
+        self._offer(
+            np.concatenate([np.repeat(asking, exists.sum(axis=1)), np.repeat(asking, len(unplaced))]),
+            np.concatenate([line[places[exists]], np.tile(unplaced, len(asking))]),
+        )
+        if len(line) > self.k:
+            self._offer_ties(asking, line, above + self.k)
+            self._offer_ties(asking, line[::-1], len(line) - above + self.k)
+
+    def _offer_ties(self, asking: np.ndarray, line: np.ndarray, start: np.ndarray) -> None:
+        """Offer the lowest-numbered of the donors from ``start`` on that are as near as a question's ``k``-th.
+
+        There may be very many. So their run is measured by bisection and split into stretches of 1, 2, 4 … donors, of
+        which only the ``k`` lowest each are offered.
+        """
+
+        def ties(question: np.ndarray, place: np.ndarray) -> np.ndarray:
+            distance = self._measure(question, line.take(place, mode="clip"))
+            return (place < len(line)) & (distance <= self.distance[question, -1])
+
+        tied = ties(asking, start)
+        if not tied.any():
+            return
+        asking, start, length = asking[tied], start[tied], np.ones(tied.sum(), np.intp)
+        for power in reversed(range(len(line).bit_length())):
+            length += 2**power * ties(asking, start + length - 1 + 2**power)
+
+        lowest, size = line[:, None], 1
+        while size <= length.max():
+            uses = np.flatnonzero(length & size)
+            self._offer(np.repeat(asking[uses], lowest.shape[1]), lowest[start[uses] + length[uses] % size].ravel())
+            lowest, size = np.sort(np.hstack([lowest[:-size], lowest[size:]]))[:, : self.k], 2 * size
+
+    def _offer(self, question: np.ndarray, donor: np.ndarray) -> None:
+        """Merge pairs of a question and a donor into the lists."""
+        distance = self._measure(question, donor)
         near = distance <= self.distance[question, -1]
         touched = np.unique(question[near])
         question = np.concatenate([np.repeat(touched, self.k), question[near]])
-        donor = np.concatenate([self.donor[touched].ravel(), donor[near]])
+        donor = np.concatenate([self.nearest[touched].ravel(), donor[near]])
         distance = np.concatenate([self.distance[touched].ravel(), distance[near]])
         order = np.lexsort((donor, distance, question))
         best = order[np.searchsorted(question[order], touched)[:, None] + np.arange(self.k)]
-        self.donor[touched], self.distance[touched] = donor[best], distance[best]
+        self.nearest[touched], self.distance[touched] = donor[best], distance[best]
 
-
-def _search(block: pa.Table, cell: Sequence[str], k: int, tie_width: float) -> pa.Table:
-    """Answer the questions of one block."""
-    questions = block.filter(pc.is_null(block["value"]))
-    donors = block.filter(pc.is_valid(block["value"])).sort_by("key")
-    question_cells, home, question_axis = _locate(questions, cell)
-    donor_cells, donor_home, donor_axis = _locate(donors, cell)
-    by_cell = np.lexsort((donor_axis, donor_home))
-    members = np.split(by_cell, np.cumsum(np.bincount(donor_home))[:-1])
-    largest_first = sorted(range(len(donor_cells)), key=lambda index: -len(members[index]))
-
-    nearest = _Shortlists(len(questions), k)
-    for own_cell in (True, False):
-        for index in largest_first:
-            squares = (question_cells - donor_cells[index]) ** 2
-            offset, shared = np.nansum(squares, axis=1), np.isfinite(squares).sum(axis=1)
-            at_least = np.where((offset == 0) == own_cell, np.round(offset / (shared + 1), DISTANCE_DECIMALS), np.nan)
-            asking = np.flatnonzero(at_least[home] <= nearest.distance[:, -1])
-            if not len(asking):
-                continue
-            which, position = _candidates(donor_axis[members[index]], question_axis[asking], k, tie_width)
-            question, donor = asking[which], members[index][position]
-            along = (question_axis[question] - donor_axis[donor]) ** 2
-            with np.errstate(invalid="ignore"):
-                distance = (offset[home[question]] + np.nan_to_num(along)) / (shared[home[question]] + ~np.isnan(along))
-            nearest.offer(question, donor, np.round(distance, DISTANCE_DECIMALS))
-
-    found = nearest.donor >= 0
-    counts = found.sum(axis=1)
-    # An empty place points at the zero appended here.
-    totals = np.append(donors["value"].to_numpy(), 0.0)[nearest.donor].sum(axis=1)
-    keys = donors["key"].take(nearest.donor[found]).combine_chunks()
-    return (
-        questions.select([*cell, "axis"])
-        .append_column("estimate", pa.array(totals / np.maximum(counts, 1), mask=counts == 0))
-        .append_column("donor_ids", pa.ListArray.from_arrays(np.append(0, counts.cumsum()), keys))
-    )
-
-
-def _locate(points: pa.Table, cell: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct cells, each point's index among them, and each point's position on the axis."""
-    coordinates = points.select(cell).to_pandas()
-    home = coordinates.groupby(list(cell), dropna=False, sort=False).ngroup().to_numpy()
-    return coordinates.drop_duplicates().to_numpy(), home, points["axis"].to_numpy()
-
-
-def _candidates(line: np.ndarray, asked: np.ndarray, k: int, tie_width: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs into ``asked`` and a cell's sorted ``line``: k donors each way, their ties, and the trailing NaNs."""
-    placed = line[~np.isnan(line)]
-    start = stop = np.searchsorted(placed, asked)
-    if len(placed):
-        start = np.searchsorted(placed, placed[np.maximum(start - k, 0)] - tie_width)
-        stop = np.searchsorted(placed, placed[np.minimum(stop + k, len(placed)) - 1] + tie_width, side="right")
-    sizes = stop - start + len(line) - len(placed)
-    which = np.repeat(np.arange(len(asked)), sizes)
-    position = start[which] + np.arange(len(which)) - (sizes.cumsum() - sizes)[which]
-    return which, np.where(position < stop[which], position, position - stop[which] + len(placed))
+    def _measure(self, question: np.ndarray, donor: np.ndarray) -> np.ndarray:
+        """The distance of each pair. Without a shared coordinate it is NaN, which never counts as near."""
+        squares = (self.questions[question] - self.donors[donor]) ** 2
+        with np.errstate(invalid="ignore"):
+            return (np.nansum(squares, axis=1) / (~np.isnan(squares)).sum(axis=1)).round(DISTANCE_DECIMALS)

@@ -21,6 +21,7 @@ def random_points(seed: int, size: int, axis, cell=lambda rng: float(rng.choice(
 LAYOUTS = {
     "long tail": random_points(1, 600, lambda rng: round(rng.lognormvariate(2, 1.5), 2)),
     "ties after rounding": random_points(2, 600, lambda rng: rng.choice([5, 5, 5.3]) + rng.random() * 4e-3),
+    "long runs of ties": random_points(8, 900, lambda rng: 5 + rng.random() * 3e-4),
     "one crowded point": random_points(3, 600, lambda rng: rng.choice([8.0, 8.0, float(rng.randrange(16))])),
     "gaps on the axis": random_points(4, 400, lambda rng: rng.choice([None, math.nan, *[rng.random() * 30] * 9])),
     "no axis at all": random_points(5, 100, lambda rng: None),
@@ -49,6 +50,12 @@ def test_neighbours_equal_brute_force(frame, layout, k):
     assert_rows(filled, [(key, estimate(key) if key in donors else values[key], donors.get(key)) for key in values])
 
 
+def test_a_crowd_of_different_but_tying_points_is_not_compared_in_pairs(spark):
+    rows = spark.range(200_000).selectExpr("id", "if(id % 2 = 0, double(id), NULL) AS value", "1 AS a")
+    filled = impute_knn(rows.selectExpr("*", "sin(id) * 1e-6 AS axis"), "id", "value", ["a"], "axis")
+    assert_rows(filled.where("id % 2 = 1").groupBy("value", "donor_ids").count(), [(4.0, [0, 2, 4, 6, 8], 100_000)])
+
+
 def test_a_donor_without_a_position_is_at_distance_zero(frame):
     donors = [(None, 60.0), (8.0, 20.0), (9.0, 30.0), (10.0, 40.0), (11.0, 50.0), (12.0, 70.0)]
     rows = [(f"p{key}", age, 3, fare) for key, (fare, age) in enumerate([*donors, (8.0, None)])]
