@@ -34,9 +34,11 @@ log = logging.getLogger(__name__)
 # A pass is split only into rounds that give each shard at least this many rows.
 MIN_ROWS_PER_ROUND = 2 * ROWS_PER_STRETCH
 # Batches grow with the rows of a round, which limits how far the copies drift apart before they are averaged.
-STEPS_PER_ROUND = 64
+STEPS_PER_ROUND = 32
 MIN_BATCH_SIZE = 32
 MAX_BATCH_SIZE = 2048
+# The averaged weights move on by this share of their previous move (Hsu et al., 2019), which saves rounds.
+MOMENTUM = 0.7
 # Adam's decay rates for the mean and the square of the gradient, and its guard against division by zero.
 ADAM_BETA_1, ADAM_BETA_2, ADAM_EPSILON = 0.9, 0.999, 1e-7
 
@@ -71,7 +73,7 @@ class Schedule:
 
 
 # For networks without held-out rows to watch: few enough rounds not to overfit a small table.
-FIXED_LENGTH = Schedule(max_rounds=12, step_size=0.005)
+FIXED_LENGTH = Schedule(max_rounds=10, step_size=0.005)
 
 
 @dataclass(frozen=True)
@@ -173,6 +175,8 @@ class _Order(NamedTuple):
     step_size: float
     # The step size of the round that made ``network``, if that round is still to be recorded.
     unrecorded_step: float | None
+    # How the weights moved in that round.
+    last_move: np.ndarray | float = 0.0
 
 
 def train(
@@ -225,10 +229,17 @@ def _advance(run: Run, order: _Order, totals: np.ndarray) -> _Order:
             return order._replace(step_size=due_step, unrecorded_step=None)
     if not rows:
         raise ValueError(f"no rows are left to train on outside fold {order.trial.holdout}")
-    averaged = replace(order.network, weights=(weights / rows).astype(np.float32))
-    guessed_step = run.step_after(order.step_size, run.stalls + 1)
+    moved = (weights / rows + MOMENTUM * order.last_move).astype(np.float32)
     to_record = order.trial.watched or order.round_no == run.schedule.max_rounds
-    return _Order(order.trial, averaged, order.round_no + 1, guessed_step, order.step_size if to_record else None)
+    return _Order(
+        order.trial,
+        replace(order.network, weights=moved),
+        order.round_no + 1,
+        step_size=run.step_after(order.step_size, run.stalls + 1),
+        unrecorded_step=order.step_size if to_record else None,
+        # The first move mostly undoes the random start, and is not worth repeating.
+        last_move=moved - order.network.weights if order.round_no > 1 else 0.0,
+    )
 
 
 class _Learner:
