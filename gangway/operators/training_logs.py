@@ -33,3 +33,21 @@ def learning_curves(logs: DataFrame) -> DataFrame:
 
     epoch = (F.col("place") + 1).alias("epoch")
     return epochs.groupBy("model_id", "run_id", "fold", epoch, "split").agg(*map(value_of, metrics))
+
+
+def best_epochs(logs: DataFrame) -> DataFrame:
+    """Per model that logged a validation loss, the first epoch with the lowest one, which early stopping keeps.
+
+    Beside ``best_epoch`` come the number of ``epochs`` trained, and that epoch's loss and accuracy on either split.
+    """
+    metrics = {
+        f"{split}_{metric}": F.max(F.when(F.col("split") == split, F.col(metric)))
+        for metric in ("loss", "accuracy")
+        for split in ("train", "valid")
+    }
+    model = ("model_id", "run_id", "fold")
+    epochs = learning_curves(logs).groupBy(*model, "epoch").agg(*(value.alias(name) for name, value in metrics.items()))
+    lowest_loss = F.when(F.isnotnull("valid_loss"), F.struct("valid_loss", "epoch"))
+    best = F.min_by(F.struct(F.col("epoch").alias("best_epoch"), *metrics), lowest_loss)
+    models = epochs.groupBy(*model).agg(F.max("epoch").alias("epochs"), best.alias("best"))
+    return models.where("best IS NOT NULL").select(*model, "epochs", "best.*")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gangway.operators import curves, metrics
 from gangway.operators.frames import stack_levels
 from gangway.operators.ranking import place_by
+from gangway.operators.training_logs import best_epochs
 from gangway.sources.tables import KEY, LABEL, read_table
 
 RUN = ("run_id",)
@@ -79,5 +80,13 @@ def segment_metrics(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def overfitting_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Set each model's logged best epoch beside its fold's measured accuracy, to show how far it overfitted."""
+    measured = metrics.accuracy(_held_out(spark, tables), RUN_AND_FOLD)
+    models = measured.join(best_epochs(read_table(spark, tables, "training_logs")), list(RUN_AND_FOLD), "left")
+    with_gap = models.withColumn("accuracy_gap", F.col("train_accuracy") - F.col("accuracy"))
+    return with_gap.withColumnRenamed("accuracy", "held_out_accuracy")
+
+
 def _held_out(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "holdout_scores").withColumnRenamed(LABEL, "label")

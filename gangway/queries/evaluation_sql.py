@@ -110,3 +110,25 @@ levels AS (
     FROM {stacked("known", plain("pclass", "sex", "embarked"), "VARCHAR")})
 SELECT run_id, dimension, level, n, (tp + fn) / n AS observed_rate, (tp + fp) / n AS predicted_rate, accuracy, roc_auc
 FROM {_counts_and_roc("levels", "run_id, dimension, level")}"""
+
+OVERFITTING_REPORT = f"""
+WITH lists AS (
+    SELECT *, regexp_replace(metric, '_[0-9]+$', '') AS name FROM training_logs
+    WHERE regexp_full_match(metric, '(val_)?(loss|accuracy|auc)(_[0-9]+)?')),
+cells AS (
+    SELECT model_id, run_id, fold, name, epoch, nullif(value, 'NaN'::DOUBLE) AS value
+    FROM (SELECT *, unnest(epoch_values) AS value, generate_subscripts(epoch_values, 1)::INT AS epoch FROM lists)
+    QUALIFY row_number() OVER (PARTITION BY model_id, run_id, fold, name, epoch ORDER BY metric) = 1),
+by_epoch AS (
+    SELECT model_id, run_id, fold, max(epoch) OVER (PARTITION BY model_id, run_id, fold) AS epochs, epoch AS best_epoch,
+        max(value) FILTER (name = 'loss') AS train_loss, max(value) FILTER (name = 'val_loss') AS valid_loss,
+        max(value) FILTER (name = 'accuracy') AS train_accuracy,
+        max(value) FILTER (name = 'val_accuracy') AS valid_accuracy
+    FROM cells GROUP BY model_id, run_id, fold, epoch),
+best AS (
+    SELECT * FROM by_epoch WHERE valid_loss IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY model_id, run_id, fold ORDER BY valid_loss, best_epoch) = 1),
+measured AS (
+    SELECT run_id, fold, count(*) AS n, avg((predicted = survived)::INT) AS held_out_accuracy
+    FROM {_SCORED} GROUP BY run_id, fold)
+SELECT *, train_accuracy - held_out_accuracy AS accuracy_gap FROM measured LEFT JOIN best USING (run_id, fold)"""

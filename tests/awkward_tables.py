@@ -162,6 +162,10 @@ def _training_logs() -> list[dict]:
     logged = [
         (1, "val_accuracy", [0.5, math.nan, 0.75, None]),
         (1, "accuracy", [0.99]),
+        (1, "val_loss", [0.4, math.nan, 0.4, 0.6]),
+        (1, "loss", [0.7, 0.5, 0.3, 0.2]),
+        (2, "val_loss", [math.nan, None]),
+        (6, "val_loss_3", [0.7, 0.5]),
         (2, "val_accuracy", []),
         (3, "val_accuracy", None),
         (4, "val_accuracy_1", [0.9]),

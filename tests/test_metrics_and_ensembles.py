@@ -71,3 +71,9 @@ def test_learning_curves_ignore_metric_counters(frame):
     table = training_logs.learning_curves(frame(LOGS, [(1, 2, 3, *entry) for entry in logged.items()]))
     expected = [(1, "train", 0.9, None, 0.6), (2, "train", 0.7, None, None), (1, "valid", None, None, 0.5)]
     assert_rows(table.drop("model_id", "run_id", "fold"), expected)
+
+
+def test_the_best_epoch_is_the_first_with_the_lowest_validation_loss(frame):
+    logged = {"val_loss": [math.nan, 0.4, 0.4, 0.6], "loss": [0.9, 0.5, 0.3, 0.2], "accuracy": [0.6, 0.8]}
+    logs = frame(LOGS, [*((1, 2, 3, *entry) for entry in logged.items()), (7, 2, 4, "loss", [0.1])])
+    assert_rows(training_logs.best_epochs(logs), [(1, 2, 3, 4, 2, 0.5, 0.4, 0.8, None)])
