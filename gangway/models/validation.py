@@ -23,20 +23,15 @@ from gangway.runtime import in_parallel, small_frame
 
 @dataclass(frozen=True)
 class CrossValidation:
-    """One run per fold, and each labelled row's key, fold, label and held-out ``probability`` and ``prediction``."""
+    """The outcome of a cross-validation.
 
-    runs: list[Run]
-    held_out: DataFrame
-
-    @property
-    def ensemble(self) -> NetworkEnsemble:
-        """The networks in fold order."""
-        return NetworkEnsemble([run.network for run in self.runs])
+    ``ensemble`` holds the networks in fold order, and ``history`` the metrics of every fold, round and split.
+    ``held_out`` has each labelled row's key, fold and label, and its held-out ``probability`` and ``prediction``.
+    """
 
-    @property
-    def history(self) -> DataFrame:
-        """The metrics of every fold, round and split."""
-        return history_table(self.held_out.sparkSession, self.runs)
+    ensemble: NetworkEnsemble
+    history: DataFrame
+    held_out: DataFrame
 
 
 def cross_validate(
@@ -53,8 +48,10 @@ def cross_validate(
         if not shards.folds <= set(numbers):
             raise ValueError(f"every labelled row needs a fold from 1 to {folds}")
         runs = train_on_shards(shards, [Trial(architecture, fold) for fold in numbers], schedule)
-    scored = NetworkEnsemble([run.network for run in runs]).score_held_out(shards)
-    return CrossValidation(runs, with_prediction(scored.toDF(key, FOLD, label, "probability"), F.col("probability")))
+    ensemble = NetworkEnsemble([run.network for run in runs])
+    scored = ensemble.score_held_out(shards).toDF(key, FOLD, label, "probability")
+    history = history_table(encoded.sparkSession, runs)
+    return CrossValidation(ensemble, history, with_prediction(scored, F.col("probability")))
 
 
 def cross_fit(df: DataFrame, estimator: Estimator, folds: int = FOLDS) -> tuple[list[Model], DataFrame]:

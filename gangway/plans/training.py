@@ -50,7 +50,7 @@ def run_cross_validation(
     See ``write_validation`` for what is kept inside ``folder``.
     """
     training = TrainingData.prepare(labelled)
-    return write_validation(training, train_folds(training, settings), folder)
+    return write_validation(training.encoder, train_folds(training, settings), folder)
 
 
 def train_and_predict(
@@ -73,7 +73,7 @@ def train_and_predict(
     probabilities, _ = in_parallel(
         spark,
         partial(write_predictions, model.transform(to_score), folder, single_file),
-        partial(write_validation, training, validation, folder),
+        partial(write_validation, training.encoder, validation, folder),
     )
     return probabilities
 
@@ -86,18 +86,18 @@ def write_predictions(scored: DataFrame, folder: str, single_file: bool = False)
     return probabilities
 
 
-def write_validation(training: TrainingData, validation: CrossValidation, folder: str) -> DataFrame:
+def write_validation(encoder: FeatureEncoderModel, validation: CrossValidation, folder: str) -> DataFrame:
     """Keep a cross-validation inside ``folder`` and return its held-out scores.
 
     It writes the ``model``; the tables ``held_out``, ``history``, ``fold_metrics`` and ``classification_report``; and
     ``validation.json`` with the shape of the encoded table and the metrics per fold and overall.
     """
-    spark = training.engineered.sparkSession
+    spark = validation.held_out.sparkSession
     held_out, *_ = in_parallel(
         spark,
         lambda: store(validation.held_out.select(*HELD_OUT_COLUMNS), f"{folder}/held_out"),
         lambda: store(validation.history.coalesce(1), f"{folder}/history"),
-        partial(save_model, training.encoder, validation.ensemble, f"{folder}/model"),
+        partial(save_model, encoder, validation.ensemble, f"{folder}/model"),
     )
     scored = held_out.withColumnRenamed(LABEL, "label")
     metrics, _ = in_parallel(
@@ -108,7 +108,7 @@ def write_validation(training: TrainingData, validation: CrossValidation, folder
     by_fold, overall = in_parallel(spark, metrics.collect, cv_summary(metrics).first)
     report = {
         "rows": sum(row.n for row in by_fold),
-        "columns": len(training.encoder.features),
+        "columns": len(encoder.features),
         "overall": overall.asDict(),
         "by_fold": [row.asDict() for row in sorted(by_fold)],
     }

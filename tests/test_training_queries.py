@@ -3,6 +3,7 @@
 import json
 import statistics
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -76,21 +77,24 @@ def test_train_and_predict_scores_every_awkward_passenger(spark, awkward_tables)
     one_row_each(training.train_and_predict(spark, awkward_tables), passengers)
 
 
-def test_cross_validation(spark, small_tables, train, tmp_path):
-    rows = one_row_each(training.cross_validate_network(spark, small_tables, str(tmp_path)), train)
-    assert gain_over_sex(rows, train) >= 0.03
-
-    reported = pd.read_parquet(tmp_path / "fold_metrics").set_index("fold").roc_auc.to_dict()
+def assert_reports_and_model_match(spark, tables: str, folder: Path, rows: pd.DataFrame) -> None:
+    reported = pd.read_parquet(folder / "fold_metrics").set_index("fold").roc_auc.to_dict()
     areas = {fold: roc_auc(part.survived, part.probability) for fold, part in rows.groupby("fold")}
     assert reported == pytest.approx(areas)
-    assert len(pd.read_parquet(tmp_path / "classification_report")) == 5 * 4
-    assert pd.read_parquet(tmp_path / "history").is_best.sum() == 5 * 2
+    assert len(pd.read_parquet(folder / "classification_report")) == 5 * 4
+    assert pd.read_parquet(folder / "history").is_best.sum() == 5 * 2
 
-    rescored = score_with_saved_model(labelled(spark, small_tables), str(tmp_path / "model"))
+    rescored = score_with_saved_model(labelled(spark, tables), str(folder / "model"))
     members = by_key(rescored, KEY, "member_probabilities")
     assert [members[key][fold - 1] for key, fold in rows.fold.items()] == pytest.approx(list(rows.probability))
 
 
+def test_cross_validation(spark, small_tables, train, tmp_path):
+    rows = one_row_each(training.cross_validate_network(spark, small_tables, str(tmp_path)), train)
+    assert gain_over_sex(rows, train) >= 0.03
+    assert_reports_and_model_match(spark, small_tables, tmp_path, rows)
+
+
 def test_refitting_learns_each_title_code_from_the_other_folds(spark, small_tables, train):
     rows = one_row_each(training.cross_validate_refit(spark, small_tables), train)
     assert gain_over_sex(rows, train) >= 0.03
@@ -106,6 +110,7 @@ def test_two_attempts_share_the_folds_and_a_third_trains_nothing(spark, small_ta
     rows = one_row_each(result, train)
     assert gain_over_sex(rows, train) >= 0.03
     assert set(zip(rows.fold, rows.attempt)) == {(1, 1), (2, 1), (3, 2), (4, 2), (5, 2)}
+    assert_reports_and_model_match(spark, small_tables, tmp_path, rows)
     monkeypatch.delattr(resumable, "train")
     assert_same_rows(training.resume_cross_validation(spark, small_tables, str(tmp_path)), result)
 
