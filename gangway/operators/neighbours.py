@@ -110,7 +110,8 @@ class _Shortlists:
 
     def __init__(self, questions: pd.DataFrame, donors: pd.DataFrame, k: int) -> None:
         self.k = k
-        self.questions, self.donors = np.ascontiguousarray(questions), np.ascontiguousarray(donors)
+        # One row per coordinate; the last is the axis.
+        self.questions, self.donors = (np.ascontiguousarray(points.to_numpy().T) for points in (questions, donors))
         self.question_cells, self.question_home = _cells_of(questions)
         self.donor_cells, self.donor_home = _cells_of(donors)
         self.nearest = np.full((len(questions), k), -1)
@@ -118,7 +119,7 @@ class _Shortlists:
 
     def fill(self) -> np.ndarray:
         """Search all cells that matter, and return each question's donors, nearest first; -1 is an empty place."""
-        by_cell = np.lexsort((self.donors[:, -1], self.donor_home))
+        by_cell = np.lexsort((self.donors[-1], self.donor_home))
         members = np.split(by_cell, np.cumsum(np.bincount(self.donor_home))[:-1])
         largest_first = sorted(zip(self.donor_cells, members), key=lambda pair: -len(pair[1]))
         for own_cell in (True, False):
@@ -133,8 +134,8 @@ class _Shortlists:
 
     def _search_cell(self, asking: np.ndarray, donors: np.ndarray) -> None:
         """Of a cell's sorted donors, offer those without a position, the ``k`` next on either side, and their ties."""
-        line, unplaced = np.split(donors, [np.count_nonzero(~np.isnan(self.donors[donors, -1]))])
-        above = np.searchsorted(self.donors[line, -1], self.questions[asking, -1])
+        line, unplaced = np.split(donors, [np.count_nonzero(~np.isnan(self.donors[-1, donors]))])
+        above = np.searchsorted(self.donors[-1, line], self.questions[-1, asking])
         places = above[:, None] + np.arange(-self.k, self.k)
         exists = (places >= 0) & (places < len(line))
         self._offer(
@@ -183,6 +184,6 @@ class _Shortlists:
 
     def _measure(self, question: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """The distance of each pair. Without a shared coordinate it is NaN, which never counts as near."""
-        squares = (self.questions[question] - self.donors[donor]) ** 2
+        squares = (self.questions.take(question, axis=1) - self.donors.take(donor, axis=1)) ** 2
         with np.errstate(invalid="ignore"):
-            return (np.nansum(squares, axis=1) / (~np.isnan(squares)).sum(axis=1)).round(DISTANCE_DECIMALS)
+            return (np.nansum(squares, axis=0) / (~np.isnan(squares)).sum(axis=0)).round(DISTANCE_DECIMALS)

@@ -85,34 +85,34 @@ def order_statistics(
 def _count_by_magnitude(values: DataFrame) -> list[pa.Table]:
     """The first buckets of every column. Zero has no logarithm, and so a bucket of its own."""
     value = F.col("value")
-    return _count(values, values.columns, value < 0, F.rint(F.log(F.abs(value.cast("double"))) * BUCKETS_PER_LOG_UNIT))
+    magnitude = F.rint(F.log(F.abs(value.cast("double"))) * BUCKETS_PER_LOG_UNIT)
+    return _count(_entries(values, values.columns), len(values.columns), value < 0, magnitude)
 
 
 def _count_inside(values: DataFrame, buckets: Sequence[_Bucket]) -> list[pa.Table]:
     """Each bucket divided into equally wide ones."""
     inside = [F.col(bucket.column).between(bucket.low, bucket.high) for bucket in buckets]
-    entries = [F.when(holds, F.col(bucket.column)) for holds, bucket in zip(inside, buckets)]
+    masked = [F.when(holds, F.col(bucket.column)) for holds, bucket in zip(inside, buckets)]
+    entries = _entries(values.where(reduce(operator.or_, inside)), masked).where("value IS NOT NULL")
     low = F.get(F.lit([bucket.low for bucket in buckets]), "place")
     width = F.get(F.lit([bucket.high - bucket.low for bucket in buckets]), "place")
-    division = F.rint((F.col("value") - low) / width * BUCKETS_PER_DIVISION)
-    return _count(values.where(reduce(operator.or_, inside)), entries, division)
-
-
-def _count(values: DataFrame, entries: Sequence[Column | str], *bucket: Column) -> list[pa.Table]:
-    """Per entry, its buckets in ascending order. ``bucket`` may use the entry's ``place`` and ``value``."""
-    counts = (
-        values.select(F.posexplode(F.array(*entries)).alias("place", "value"))
-        .groupBy("place", *bucket)
-        .agg(
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.count("value").alias("present"),
-            F.count_if(F.isnull("value")).alias("missing"),
-        )
-        .toArrow()
-        .sort_by("low")
+    return _count(entries, len(buckets), F.rint((F.col("value") - low) / width * BUCKETS_PER_DIVISION))
+
+
+def _entries(values: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    return values.select(F.posexplode(F.array(*columns)).alias("place", "value"))
+
+
+def _count(entries: DataFrame, places: int, *bucket: Column) -> list[pa.Table]:
+    """For each ``place`` of the entries, the buckets of its values in ascending order."""
+    counts = entries.groupBy("place", *bucket).agg(
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.count("value").alias("present"),
+        F.count_if(F.isnull("value")).alias("missing"),
     )
-    return [counts.filter(pc.equal(counts["place"], place)) for place in range(len(entries))]
+    ordered = counts.select("place", "low", "high", "present", "missing").toArrow().sort_by("low")
+    return [ordered.filter(pc.equal(ordered["place"], place)) for place in range(places)]
 
 
 def _locate(rank: int, column: str, counts: pa.Table, first: int) -> _Bucket:
