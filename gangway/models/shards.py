@@ -146,13 +146,14 @@ def sharded(df: DataFrame, key: str, label: str, seed: int) -> Iterator[Shards]:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     stretches = (stretch for batch in batches for stretch in pa.table(batch).to_batches(ROWS_PER_STRETCH))
     for number, stretch in enumerate(stretches):
-        labels, features = stretch["label"].to_numpy(), feature_matrix(stretch[FEATURES])
         chunks, keys = [], []
-        for (view, fold), rows in stretch.select([VIEW, FOLD]).to_pandas().groupby([VIEW, FOLD]).indices.items():
-            values = np.concatenate([labels[rows], features[rows].ravel()], dtype=np.float32)
-            packed = pa.compress(values, _CODEC, asbytes=True)
-            chunks.append(Chunk(view, fold, number, len(rows), features.shape[1], packed))
-            keys.append(stretch["key"].take(rows))
+        for (view, fold), places in stretch.select([VIEW, FOLD]).to_pandas().groupby([VIEW, FOLD]).indices.items():
+            # Views may differ in their number of features, so each gets its own matrix.
+            rows = stretch.take(places)
+            features = feature_matrix(rows[FEATURES])
+            values = np.concatenate([rows["label"].to_numpy(), features.ravel()], dtype=np.float32)
+            chunks.append(Chunk(view, fold, number, *features.shape, pa.compress(values, _CODEC, asbytes=True)))
+            keys.append(rows["key"])
         by_chunk = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]), pa.concat_arrays(keys))
         yield pa.record_batch(list(zip(*chunks)), schema=_CHUNKS).append_column("keys", by_chunk)
 

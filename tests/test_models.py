@@ -152,6 +152,13 @@ def test_a_folds_labels_never_influence_its_own_scores(puzzle):
     assert {key for key in before if before[key] == after[key]} == set(range(0, 4000, 4))
 
 
+def test_refitting_copes_with_a_level_that_only_one_fold_has(puzzle):
+    rows = puzzle.where("fold <= 2").withColumn("quadrant", F.expr("if(id = 0, 'origin', quadrant)"))
+    roles = ColumnRoles("id", "label", one_hot=["quadrant"])
+    scored = cross_validate_refit(rows, roles, folds=2, architecture=SMALL, schedule=SHORT)
+    assert tuple(metrics.accuracy(scored).first()) == (2000, pytest.approx(1, abs=0.02))
+
+
 def test_a_whole_pipeline_cross_validates_saves_and_loads(puzzle, tmp_path):
     pipeline = Pipeline(stages=[FeatureEncoder(ROLES), NetworkClassifier("id", "label", SMALL, SHORT)])
     (model, _), held_out = cross_fit(puzzle.where("fold <= 2"), pipeline, folds=2)
