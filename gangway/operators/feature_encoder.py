@@ -87,9 +87,9 @@ class FeatureEncoder(Estimator):
 class FeatureEncoderModel(SavableModel):
     """Encodes batch or streaming tables with frozen statistics.
 
-    ``transform`` adds ``features``, the models' input: a single-precision array of all features in model order, with 0
-    for any that has no value. It also adds a readable form: a column for each feature that is no indicator, and
-    ``indicators``, the names of the indicators that are 1. Spark computes only the form that is used.
+    ``transform`` adds ``features``, the models' input: an array of all features in model order, with 0 for any that has
+    no value. It also adds a readable form: a column for each feature that is no indicator, and ``indicators``, the
+    names of the indicators that are 1. Spark computes only the form that is used.
     """
 
     roles: ColumnRoles
@@ -121,12 +121,12 @@ class FeatureEncoderModel(SavableModel):
         for codes in self.codes:
             encoded = codes.transform(encoded)
         encoded = encoded.withColumns({Feature(PASSTHROUGH, name).name: as_column(name) for name in roles.passthrough})
-        parts = (self._vector_of(NUMERIC), self.levels.indicators("float"), self._vector_of(TARGET, PASSTHROUGH))
+        parts = (self._vector_of(NUMERIC), self.levels.indicators("double"), self._vector_of(TARGET, PASSTHROUGH))
         return encoded.withColumn(FEATURES, F.concat(*parts))
 
     def _vector_of(self, *kinds: str) -> Column:
-        values = (guard_nan(item.name, 0.0).cast("float") for item in self.features if item.kind in kinds)
-        return F.array(*values).cast("array<float>")
+        values = (guard_nan(item.name, 0.0) for item in self.features if item.kind in kinds)
+        return F.array(*values).cast("array<double>")
 
     @property
     def readable_columns(self) -> list[str]:
