@@ -125,7 +125,12 @@ class FeatureEncoderModel(SavableModel):
         return encoded.withColumn(FEATURES, F.concat(*parts))
 
     def _vector_of(self, *kinds: str) -> Column:
-        values = (guard_nan(item.name, 0.0) for item in self.features if item.kind in kinds)
+        # Only columns that pass through can be NaN. Sparing the others that check keeps the generated code short.
+        values = (
+            guard_nan(item.name, 0.0) if item.kind == PASSTHROUGH else F.coalesce(as_column(item.name), F.lit(0.0))
+            for item in self.features
+            if item.kind in kinds
+        )
         return F.array(*values).cast("array<double>")
 
     @property

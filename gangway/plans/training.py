@@ -16,7 +16,7 @@ from gangway.operators.feature_encoder import FeatureEncoderModel
 from gangway.operators.folds import FOLD, FOLDS
 from gangway.operators.metrics import classification_report
 from gangway.persistence import save_over
-from gangway.plans.features import TrainingData, engineer_features
+from gangway.plans.features import TrainingData, stored_features
 from gangway.plans.predictions import write_submission
 from gangway.runtime import in_parallel, store
 from gangway.sources import files
@@ -66,7 +66,7 @@ def train_and_predict(
     """
     spark = labelled.sparkSession
     training, to_score = in_parallel(
-        spark, partial(TrainingData.prepare, labelled), partial(engineer_features, unlabelled)
+        spark, partial(TrainingData.prepare, labelled), partial(stored_features, unlabelled)
     )
     validation = train_folds(training, settings)
     model = PipelineModel([training.encoder, validation.ensemble])
@@ -131,4 +131,4 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
 
 def score_with_saved_model(unlabelled: DataFrame, path: str) -> DataFrame:
     """Score raw passengers with a saved model; the training table is not needed."""
-    return load_model(unlabelled.sparkSession, path).transform(engineer_features(unlabelled))
+    return load_model(unlabelled.sparkSession, path).transform(stored_features(unlabelled))

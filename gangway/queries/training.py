@@ -14,7 +14,7 @@ from gangway.models.network import DEEP_AND_SHALLOW, Architecture
 from gangway.models.training import Schedule, Trial, train
 from gangway.operators import folds
 from gangway.plans import resumable, training
-from gangway.plans.features import TrainingData, engineer_features, preprocess, stored_features
+from gangway.plans.features import TrainingData, preprocess, stored_features
 from gangway.plans.passengers import MODEL_ROLES
 from gangway.queries.inputs import labelled, output_folder, training_data, unlabelled
 from gangway.runtime import in_parallel, store
@@ -149,7 +149,7 @@ def score_with_saved_ensemble(spark: SparkSession, tables: str, output: str | No
     """Train and save an ensemble, then score from the saved files, beside the probabilities from before saving."""
     path = f"{output_folder(spark, output)}/model"
     data, to_score = in_parallel(
-        spark, lambda: training_data(spark, tables), lambda: engineer_features(unlabelled(spark, tables))
+        spark, lambda: training_data(spark, tables), lambda: stored_features(unlabelled(spark, tables))
     )
     ensemble = training.train_folds(data).ensemble
     training.save_model(data.encoder, ensemble, path)

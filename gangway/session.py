@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A whole job compiles several hundred classes and meets many of them again; the default keeps a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets methods longer than this, so for such a stage Spark's code per operator is faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

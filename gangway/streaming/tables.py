@@ -16,8 +16,8 @@ from gangway.operators.frames import union_all
 from gangway.runtime import cached, small_frame, store
 from gangway.sources import files
 
-# A snapshot rewrites every row. It is due after this many batches if their changes have reached a share of the table's
-# size, which keeps the writing in proportion to the changes, and at the latest when readers would list too many folders.
+# A snapshot rewrites every row. So it is due only after some batches whose changes add up to a share of the table's
+# size, or at the latest when readers would have to list too many folders.
 CHANGES_PER_SNAPSHOT = 16
 CHANGED_SHARE_PER_SNAPSHOT = 0.1
 MAX_CHANGES_PER_SNAPSHOT = 512
