@@ -1,0 +1,81 @@
+"""Connected components of a graph that may be far larger than one task."""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gangway.llm.scratch import Scratch
+
+LINKS_PER_BLOCK = 500_000
+
+
+def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``node`` and ``root``, the least node it can reach, from links ``left`` to ``right``. Roots get no row.
+
+    Each round collapses bounded blocks of links into stars. It then hooks trees together and halves their depth with
+    joins, as in Liu and Tarjan (2019), so the rounds grow only with the logarithm of a component's size.
+    """
+    pointers = scratch.keep(_pointers(links, "left", "right"))
+    while True:
+        blocks = max(1, math.ceil(pointers.count() / LINKS_PER_BLOCK))
+        pointers = scratch.keep(pointers.coalesce(blocks).mapInArrow(_collapse_blocks, pointers.schema))
+        if _only_stars(pointers):
+            return pointers
+        pointers = scratch.keep(_hook_and_jump(pointers, scratch))
+
+
+def with_root(df: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:
+    """``df`` with the root of its ``node`` column under ``name``. A node without a row in ``roots`` is its own."""
+    joined = df.join(roots.select(F.col("node").alias(node), F.col("root").alias(name)), node, "left")
+    return joined.withColumn(name, F.coalesce(name, node))
+
+
+def _pointers(links: DataFrame, one: str, other: str) -> DataFrame:
+    ends = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    return ends.where("node != root")
+
+
+def _only_stars(pointers: DataFrame) -> bool:
+    """Whether no node points two ways, or both points and is pointed at."""
+    ends = pointers.select(F.posexplode(F.array("root", "node")).alias("points", "vertex"))
+    roles = ends.groupBy("vertex").agg(F.max("points").alias("points"), F.count("*").alias("ends"))
+    return roles.where("points = 1 AND ends > 1").count() == 0
+
+
+def _hook_and_jump(pointers: DataFrame, scratch: Scratch) -> DataFrame:
+    """A node's pointer to its least parent moves on to the grandparent; any other then joins the two families."""
+    parents = scratch.keep(pointers.groupBy("node").agg(F.min("root").alias("root")))
+    known = with_root(with_root(pointers, "node", parents, "parent"), "root", parents, "beyond")
+    moved = known.withColumn("near", F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent")))
+    return _pointers(moved, "near", "beyond").distinct()
+
+
+def _collapse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block: list[pa.RecordBatch] = []
+    for batch in batches:
+        for start in range(0, len(batch), LINKS_PER_BLOCK):
+            block.append(batch.slice(start, LINKS_PER_BLOCK))
+            if sum(map(len, block)) >= LINKS_PER_BLOCK:
+                yield _collapse(pa.concat_batches(block))
+                block = []
+    if block:
+        yield _collapse(pa.concat_batches(block))
+
+
+def _collapse(block: pa.RecordBatch) -> pa.RecordBatch:
+    vertices = pa.concat_arrays(block.columns).unique().sort()
+    one, other = (pc.index_in(ends, vertices).to_numpy() for ends in block.columns)
+    root = np.arange(len(vertices))
+    while len(one):
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        apart = root[one] != root[other]
+        one, other = root[one[apart]], root[other[apart]]
+    below = np.flatnonzero(root != np.arange(len(vertices)))
+    return pa.RecordBatch.from_arrays([vertices.take(below), vertices.take(root[below])], schema=block.schema)
