@@ -7,7 +7,7 @@ examples learn online from the same state, and Spark averages their changes.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -31,17 +31,23 @@ COORDINATES_PER_BLOCK = 1024
 # By byte value, whether it belongs to a word, once all punctuation beyond ASCII has been blanked.
 _WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
-# The intercept is a feature about as large as a common word, so that one learning rate suits both.
+# The intercept is a feature not much larger than the others, so that one learning rate suits all.
 _INTERCEPT_VALUE = 0.1
+# Texts are scaled as if they had this many more features, or the words of short ones would be learned by heart.
+_DAMPING = 500
 
 
 @dataclass(frozen=True)
 class HashedGrams:
-    """Runs of up to ``longest`` lower-cased words, and pairs with up to ``skips`` words between, in 2^``bits`` slots."""
+    """Runs of up to ``longest`` lower-cased words, and pairs with up to ``skips`` words between, in 2^``bits`` slots.
+
+    A word's first ``stem_letters`` are a feature too, so that its rare inflections share what is learned about it.
+    """
 
     bits: int = 20
     longest: int = 2
     skips: int = 1
+    stem_letters: int = 5
 
     @property
     def size(self) -> int:
@@ -51,21 +57,21 @@ class HashedGrams:
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The coordinates and values of all texts end to end, and the offsets that bound each text.
 
-        A value is the square root of the feature's share of the text. Every vector thus has length 1, and a word that
-        makes up a hundredth of a text weighs the same whatever the text's size.
+        A feature counts once however often it occurs. All of a text's features have the same value, which gives a
+        long text's vector a length of nearly 1.
         """
         words = Words.split(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " "), _WORD_BYTES)
+        stems = replace(words, vocabulary=pc.utf8_slice_codeunits(words.vocabulary, 0, self.stem_letters))
         hashes, owner = words.hashes(), owners(words.counts) << 32
-        grams = [(reach, gram_hashes(hashes, reach + 1)) for reach in range(self.longest)]
+        grams = [(0, stems.hashes()), *((reach, gram_hashes(hashes, reach + 1)) for reach in range(self.longest))]
         grams += [(reach, combine(hashes[:-reach] + reach, hashes[reach:])) for reach in range(2, self.skips + 2)]
         entries = [np.arange(len(texts)) << 32 | self.size - 1]
         for reach, values in grams:
             first = owner[: len(values)]
             entries.append((first | (values >> 64 - self.bits).view(np.int64))[first == owner[reach:]])
-        pairs, counts = tally(np.concatenate(entries))
+        pairs, _ = tally(np.concatenate(entries))
         offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
-        totals = np.maximum(np.add.reduceat(counts, offsets[:-1]) - 1, 1)
-        values = np.sqrt(counts / np.repeat(totals, np.diff(offsets)))
+        values = np.repeat((np.diff(offsets) + _DAMPING) ** -0.5, np.diff(offsets))
         values[offsets[1:] - 1] = _INTERCEPT_VALUE
         return pairs & 0xFFFFFFFF, values, offsets
 
@@ -77,9 +83,9 @@ class Ftrl:
     At most ``max_examples`` labels are used, chosen by the hash of their key.
     """
 
-    alpha: float = 40.0
+    alpha: float = 120.0
     beta: float = 0.1
-    l1: float = 0.25
+    l1: float = 0.12
     l2: float = 0.0
     epochs: int = 6
     max_examples: int = 500_000
