@@ -7,8 +7,9 @@ and steps back when none fits. No position is entered twice.
 
 import math
 from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
+from typing import Any
 
 import ahocorasick
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from gangway.functions.columns import as_column
 from gangway.llm.batches import Kernel, as_lists, as_objects, offsets_of, with_computed
 from gangway.llm.rows import text_of
-from gangway.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabulary
+from gangway.llm.vocabularies import SPLIT_PATTERN, parse_ranks, pin_unicode_version, read_vocabulary
 
 # A task forgets its encoded pieces, or its judged pairs of tokens, when it has this many. Long pieces are not kept.
 MEMO_ENTRIES = 500_000
@@ -37,13 +38,15 @@ def encode_texts(docs: DataFrame, ranks: str | Path, pattern: str = SPLIT_PATTER
     content = read_vocabulary(ranks)
     if missing := set(range(256)) - {token[0] for token in parse_ranks(content) if len(token) == 1}:
         raise ValueError(f"{ranks} has no token for the byte {min(missing)}")
+    pinned, disputed = pin_unicode_version(pattern)
 
     def prepare() -> Kernel:
         packed_ids = _EncodedPieces(BacktrackingEncoder(parse_ranks(content))).__getitem__
-        split = regex.compile(pattern).findall
+        splitters = {False: regex.compile(pattern).findall, True: regex.compile(pinned).findall}
 
         def encode(texts: pa.Array) -> list:
-            packed = [b"".join(map(packed_ids, split(own))) for own in as_objects(texts)]
+            chosen = map(splitters.get, as_objects(pc.match_substring_regex(texts, disputed)))
+            packed = [b"".join(map(packed_ids, split(own))) for split, own in zip(chosen, as_objects(texts))]
             ids = np.frombuffer(b"".join(packed), np.intc)
             return [as_lists(ids, offsets_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize)]
 
@@ -135,10 +138,10 @@ class BacktrackingEncoder:
 class _Memo(dict):
     """The results of a function by its argument, in bounded memory."""
 
-    def __init__(self, function) -> None:
+    def __init__(self, function: Callable[[Any], Any]) -> None:
         self._function = function
 
-    def __missing__(self, key):
+    def __missing__(self, key: Any) -> Any:
         if len(self) >= MEMO_ENTRIES:
             self.clear()
         value = self[key] = self._function(key)

@@ -2,8 +2,13 @@
 
 import base64
 import os
+import sys
+from itertools import groupby
 from pathlib import Path
 
+import regex
+import tiktoken
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 32 << 20
 
@@ -32,3 +37,27 @@ def read_vocabulary(path: str | Path) -> bytes:
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """Each token's rank, from lines of a token in Base64 and its rank."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, content.splitlines()))}
+
+
+def pin_unicode_version(pattern: str) -> tuple[str, str]:
+    """``pattern`` as tiktoken understands it, and a character class with the only characters for which that matters.
+
+    The ``regex`` package may know a later Unicode version. It would then take as letters or digits some characters
+    that tiktoken still treats as unassigned, and split texts with them differently.
+    """
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    # The last code point will never be assigned. It keeps the classes from being empty.
+    disputed = unassigned = chr(sys.maxunicode)
+    for category in sorted(set(regex.findall(r"\\p\{\w+\}", pattern))):
+        ours = regex.findall(category, everything)
+        matcher = tiktoken.Encoding("category", pat_str=category, mergeable_ranks=single_bytes, special_tokens={})
+        newer = _as_ranges(set(ours) - set(bytes(matcher.encode_ordinary("".join(ours))).decode()))
+        pattern = pattern.replace(category, f"[{category}--[{newer}{unassigned}]]")
+        disputed += newer
+    return f"(?V1){pattern}", f"[{disputed}]"
+
+
+def _as_ranges(characters: set[str]) -> str:
+    runs = groupby(enumerate(sorted(characters)), lambda entry: ord(entry[1]) - entry[0])
+    return "".join(f"{run[0][1]}-{run[-1][1]}" for run in (list(entries) for _, entries in runs))
