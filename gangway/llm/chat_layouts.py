@@ -70,8 +70,9 @@ class TurnList:
             role = named = _field(message, self.role, "string")
             for alias, canonical in self.aliases.items():
                 role = F.when(named == alias, canonical).otherwise(role)
-            parts = F.transform(_field(message, self.text, "array<variant>"), lambda own: _field(own, self.part, "string"))
-            return _turn(role, F.coalesce(F.array_join(parts, ""), _field(message, self.text, "string")))
+            parts = _field(message, self.text, "array<variant>")
+            joined = F.array_join(F.transform(parts, lambda own: _field(own, self.part, "string")), "")
+            return _turn(role, F.coalesce(joined, _field(message, self.text, "string")))
 
         return F.coalesce(F.transform(_field(record, self.path, "array<variant>"), turn), F.array())
 
@@ -105,7 +106,9 @@ def field_paths(record: Column) -> Column:
             F.map_entries(node.try_cast("map<string, variant>")),
             lambda entry: below(entry["value"], F.concat(path, F.lit("."), entry["key"]), depth - 1),
         )
-        items = F.transform(node.try_cast("array<variant>"), lambda own: below(own, F.concat(path, F.lit("[]")), depth - 1))
+        items = F.transform(
+            node.try_cast("array<variant>"), lambda own: below(own, F.concat(path, F.lit("[]")), depth - 1)
+        )
         return F.array_union(F.array(path), F.coalesce(F.flatten(fields), F.flatten(items), F.array()))
 
     return let(record, lambda root: F.sort_array(below(root, F.lit("$"), PATH_DEPTH)))
@@ -117,14 +120,17 @@ def schema_catalog(records: DataFrame, layouts: Layouts = COMMON_LAYOUTS, record
     The layout is the one with the most required paths that are all there, or the earliest of several; null if none
     fits. Those rows tell which declarations are still missing.
     """
-    shapes = records.groupBy(field_paths(F.try_parse_json(as_column(record))).alias("paths")).count()
-    required = {name: sorted({f"$.{path}" for part in parts for path in part.required()}) for name, parts in layouts.items()}
+    counted = F.count("*").alias("n_records")
+    shapes = records.groupBy(field_paths(F.try_parse_json(as_column(record))).alias("paths")).agg(counted)
+    required = {
+        name: sorted({f"$.{path}" for part in parts for path in part.required()}) for name, parts in layouts.items()
+    }
     fits = [
         F.when(F.size(F.array_except(F.lit(paths), "paths")) == 0, name)
         for name, paths in sorted(required.items(), key=lambda entry: -len(entry[1]))
     ]
     layout = F.coalesce(*fits, F.lit(None).cast("string")).alias("layout")
-    return shapes.select(_fingerprint(F.col("paths")).alias("fingerprint"), "paths", F.col("count").alias("n_records"), layout)
+    return shapes.select(_fingerprint(F.col("paths")).alias("fingerprint"), "paths", "n_records", layout)
 
 
 def canonical_turns(records: DataFrame, layouts: Layouts = COMMON_LAYOUTS, record: str = "record") -> DataFrame:

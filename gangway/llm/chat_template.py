@@ -62,7 +62,8 @@ class ChatTemplate:
         def prepare(turn: Column) -> Column:
             head = F.concat(F.lit(self.opening), self.escape(text_of(turn["role"])), F.lit(self.separator))
             body = self.escape(text_of(turn["text"]))
-            return F.struct(head.alias("head"), body.alias("body"), (turn["role"] == self.trained_role).alias("trained"))
+            trained = turn["role"] == self.trained_role
+            return F.struct(head.alias("head"), body.alias("body"), trained.alias("trained"))
 
         def body_span(part: Column, end: Column) -> Column:
             body_end = end - len(self.closing.encode())
@@ -74,7 +75,8 @@ class ChatTemplate:
             mask = F.array_compact(F.zip_with(parts, ends, body_span))
             return F.struct(F.array_join(written, "").alias("formatted"), mask.alias("loss_spans"))
 
-        return with_fields(conversations, let(F.transform(as_column(turns), prepare), assemble), ["formatted", "loss_spans"])
+        assembled = let(F.transform(as_column(turns), prepare), assemble)
+        return with_fields(conversations, assembled, ["formatted", "loss_spans"])
 
     def parse(self, formatted: Column) -> Column:
         """The turns that a formatted text was made from."""
@@ -91,7 +93,9 @@ class ChatTemplate:
         return F.transform(spans.text_inside(formatted, loss_spans), lambda text: self.unescape(text))
 
 
-def gather_turns(rows: DataFrame, key: str = "conv_id", order: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
+def gather_turns(
+    rows: DataFrame, key: str = "conv_id", order: str = "turn", role: str = "role", text: str = "text"
+) -> DataFrame:
     """One row of ``key`` and ``turns`` per conversation, from one row per turn.
 
     Null roles and texts become empty. A null ``order`` comes last, ties go by role and then text, and repeated rows are

@@ -27,7 +27,7 @@ from gangway.runtime import checkpoint
 
 SYMBOLS = "#*$%&|<>"
 # Unicode script names. A text with none of their letters has the script "other".
-SCRIPTS = ("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Thai", "Hangul", "Hiragana", "Katakana", "Han")
+SCRIPTS = tuple("Latin Cyrillic Greek Arabic Hebrew Devanagari Thai Hangul Hiragana Katakana Han".split())
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # By measure: whether too little rejects a text, whether too much does, and the least room beyond the quartiles.
@@ -73,7 +73,8 @@ def judge_quality(
     Every row is measured and counted, also if it or its key repeats or is null. A value on a band's edge is inside.
     Other columns are ignored, and an empty table gives an empty one.
     """
-    measured = checkpoint(measure_texts(docs.select(*map(as_column, (key, language, text))), vocabularies, text).drop(text))
+    needed = docs.select(*map(as_column, (key, language, text)))
+    measured = checkpoint(measure_texts(needed, vocabularies, text).drop(text))
     names = list(vocabularies)
     return apply_bands(measured, fit_bands(measured, names, rule, language), names, rule, language)
 
@@ -180,7 +181,8 @@ class _WordTokeniser:
             model = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
             self._encode = lambda words: [model.encode_ordinary(" " + word) for word in words]
             self._is_fallback = np.zeros(max(ranks.values()) + 1, bool)
-            self._is_fallback[list(ranks.values())] = [token.decode(errors="ignore").encode() != token for token in ranks]
+            for token, rank in ranks.items():
+                self._is_fallback[rank] = token.decode(errors="ignore").encode() != token
         self._known: dict[str, bytes] = {}
 
     def measure(self, words: Words, spellings: list[str]) -> list:

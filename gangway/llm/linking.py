@@ -102,8 +102,8 @@ def _rare_shingle_pairs(sets: DataFrame, similarity: Similarity, scratch: Scratc
     common shingle on. That bounds the size of the partners that a set can first meet at each of its shingles.
     """
     part, whole = similarity.ratio
-    size = F.size("shingles").cast("bigint").alias("size")
-    entries = scratch.shared(sets.select("set_id", "component", size, F.explode("shingles").alias("shingle")), "shingle")
+    size, shingle = F.size("shingles").cast("bigint").alias("size"), F.explode("shingles").alias("shingle")
+    entries = scratch.shared(sets.select("set_id", "component", size, shingle), "shingle")
     remaining = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("frequency"), "shingle")).cast("bigint")
     bounded = entries.withColumn("largest", F.floor(remaining * (part + whole) / part) - F.col("size"))
     prefixes = scratch.keep(bounded.where(whole * F.col("largest") >= part * F.col("size")).drop("frequency"))

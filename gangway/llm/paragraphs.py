@@ -85,7 +85,7 @@ class ParagraphRule:
 def dedup_paragraphs(
     docs: DataFrame, rule: ParagraphRule = ParagraphRule(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """``docs`` with ``removed_spans``, the byte ranges of repeated paragraphs, and ``kept_text``, the text without them.
+    """``docs`` with ``removed_spans``, the byte ranges of repeated paragraphs, and the rest as ``kept_text``.
 
     Colliding paragraphs are linked if their exact Jaccard index reaches the threshold. Of each component, the document
     with the least key keeps its paragraphs and all others lose theirs. Repeats within one document alone stay.
@@ -116,7 +116,8 @@ def _colliding_paragraphs(rows: DataFrame, rule: ParagraphRule, scratch: Scratch
         owner, *rest = _probes(texts, rule, banding)
         return [row.take(owner), *rest]
 
-    probes = expand(rows.select("text", "row"), "row binary, start int, end int, runs boolean, keys array<bigint>", probe)
+    schema = "row binary, start int, end int, runs boolean, keys array<bigint>"
+    probes = expand(rows.select("text", "row"), schema, probe)
     shared = scratch.shared(probes.select("*", F.explode("keys").alias("key")).drop("keys"), "key")
     place = F.struct("start", "end", F.when(F.col("runs"), F.col("key")).otherwise(0).alias("opening"))
     wanted = scratch.keep(shared.groupBy("row").agg(F.sort_array(F.collect_set(place)).alias("places")))

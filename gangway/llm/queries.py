@@ -39,7 +39,8 @@ def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def tokeniser_fertility(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's word counts, how two public vocabularies tokenise it, and whether it is kept."""
     files = {"piece": BYTE_FALLBACK_PIECES, "byte": MULTILINGUAL_RANKS}
-    judged = judge_quality(_documents(spark, tables), {name: vocabulary_path(files[name], tokenizers) for name in files})
+    paths = {name: vocabulary_path(file, tokenizers) for name, file in files.items()}
+    judged = judge_quality(_documents(spark, tables), paths)
     leading = ["doc_id", *COUNTS, "base_failed", "kept"]
     return judged.select(*leading, *(name for name in judged.columns if name not in (*leading, "lang")))
 

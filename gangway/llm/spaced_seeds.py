@@ -40,7 +40,9 @@ class SeedRule:
 
     def __post_init__(self) -> None:
         placed = [
-            {shift + place for place in _ones(mask)} for mask in self.masks for shift in range(self.window - len(mask) + 1)
+            {
+                shift + place for place in _ones(mask)
+            } for mask in self.masks for shift in range(self.window - len(mask) + 1)
         ]
         for changed in combinations(range(self.window), self.substitutions):
             if not any(places.isdisjoint(changed) for places in placed):
@@ -94,7 +96,8 @@ def flag_contamination(
     overlaps = find_overlaps(docs, benchmark, rule, key, text, item_key, item_text)
     overlaps = overlaps.toDF("row", "id", "item_id", *overlaps.columns[3:])
     summary = F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("n_matched").alias("most_matched_words")
-    return with_joined(docs, identity(key, text), broadcast_if_small(overlaps.groupBy("row").agg(*summary))).withColumns(
+    by_row = broadcast_if_small(overlaps.groupBy("row").agg(*summary))
+    return with_joined(docs, identity(key, text), by_row).withColumns(
         {
             "contaminated": F.isnotnull("item_ids"),
             "item_ids": F.coalesce("item_ids", F.array()),
@@ -135,7 +138,7 @@ def _seeds(df: DataFrame, owner: str, words: Column, masks: tuple[str, ...]) ->
 
 
 def _alignments(rows: DataFrame, items: DataFrame, rule: SeedRule) -> DataFrame:
-    """Per document, item and ``shift`` between their positions: the item's ``first`` and ``last`` position with a hit."""
+    """Per document, item and ``shift`` between their positions: the ``first`` and ``last`` hit in the item."""
     index = _seeds(items, "item", F.col("item_words"), rule.masks).withColumnRenamed("position", "place")
     hits = _seeds(rows, "row", _words(F.col("text")), rule.masks).join(broadcast_if_small(index), "seed")
     shift = (F.col("position") - F.col("place")).alias("shift")

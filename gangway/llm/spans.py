@@ -20,7 +20,10 @@ def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column
         reach = F.pow(2, power).cast("int")
         return F.transform(totals, lambda own, i: F.when(i < reach, own).otherwise(merge(totals[i - reach], own)))
 
-    return let(values, lambda items: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, double))
+    def scan(items: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, double)
+
+    return let(values, scan)
 
 
 def span(start: Column, end: Column) -> Column:

@@ -34,7 +34,9 @@ def shingles(text: str | None, size: int) -> frozenset:
 def similar_pairs(sets: list[frozenset], threshold: float) -> list[tuple[int, int]]:
     least = Fraction(str(threshold))
     pairs = combinations([place for place, own in enumerate(sets) if own], 2)
-    return [(a, b) for a, b in pairs if (n := len(sets[a] & sets[b])) and n >= least * (len(sets[a]) + len(sets[b]) - n)]
+    return [
+        (a, b) for a, b in pairs if (n := len(sets[a] & sets[b])) and n >= least * (len(sets[a]) + len(sets[b]) - n)
+    ]
 
 
 def components(nodes: list, links: list[tuple]) -> dict:
@@ -103,7 +105,9 @@ def ppm_bits(training: list[str], text: str, order: int) -> float:
 
 def overlaps(text: str | None, item: str | None, window: int = 13, substitutions: int = 2, shortest: int = 8) -> bool:
     """Whether some alignment has a window with enough equal words."""
-    ours, theirs = (["".join(run) for alnum, run in groupby((own or "").lower(), str.isalnum) if alnum] for own in (text, item))
+    ours, theirs = (
+        ["".join(run) for alnum, run in groupby((own or "").lower(), str.isalnum) if alnum] for own in (text, item)
+    )
     needed = min(window - substitutions, len(theirs))
     for shift in range(-len(theirs), len(ours)) if len(theirs) >= shortest else ():
         equal = [0 <= place + shift < len(ours) and ours[place + shift] == word for place, word in enumerate(theirs)]

@@ -8,7 +8,9 @@ from gangway.runtime import small_frame
 from tests.llm.brute_force import prose
 
 # Names that the operators use for results or on the way to them.
-CLASHING = ("row", "id", "score", "bucket", "set_id", "frequency", "removed_spans", "kept", "token_ids", "item_ids", "0")
+CLASHING = (
+    "row", "id", "score", "bucket", "set_id", "frequency", "removed_spans", "kept", "token_ids", "item_ids", "0"
+)
 
 
 @pytest.fixture(scope="session")

@@ -16,12 +16,20 @@ PAIR = [("user", "q"), ("assistant", "a")]
 MESSAGES = [{"role": role, "content": text} for role, text in PAIR]
 RECORDS = [
     ({"messages": MESSAGES, "meta": {"tags": [1]}}, "messages", PAIR),
-    ({"messages": [{"role": "user", "content": [{"text": "q"}, {"image": 1}, {"text": "!"}]}]}, "messages", [("user", "q!")]),
+    (
+        {"messages": [{"role": "user", "content": [{"text": "q"}, {"image": 1}, {"text": "!"}]}]},
+        "messages",
+        [("user", "q!")],
+    ),
     ({"messages": [{"role": None, "content": None}, None]}, "messages", [("", ""), ("", "")]),
     ({"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]}, "speakers", PAIR),
     ({"contents": [{"role": "model", "parts": [{"text": "a"}]}]}, "contents", PAIR[1:]),
     ({"prompt": MESSAGES[:1], "completion": MESSAGES[1:]}, "prompt_messages", PAIR),
-    ({"prompt": '[{"role": 1}]', "completion": 42}, "prompt_completion", [("user", '[{"role": 1}]'), ("assistant", "42")]),
+    (
+        {"prompt": '[{"role": 1}]', "completion": 42},
+        "prompt_completion",
+        [("user", '[{"role": 1}]'), ("assistant", "42")],
+    ),
     ({"instruction": "q", "input": "", "output": "a", "system": None}, "instruction_output", PAIR),
     ({"instruction": "q", "context": "c", "response": "a"}, "instruction_response", [("user", "q\n\nc"), PAIR[1]]),
     ({"answer": "a", "question": "q", "system": "s"}, "question_answer", [("system", "s"), *PAIR]),
@@ -33,7 +41,9 @@ RECORDS = [
 
 
 def test_fingerprints_select_the_layout(frame):
-    cases = [*((json.dumps(record), *rest) for record, *rest in RECORDS), *((bad, None, None) for bad in (None, "", "{oops"))] * 2
+    cases = [
+        *((json.dumps(record), *rest) for record, *rest in RECORDS), *((bad, None, None) for bad in (None, "", "{oops"))
+    ] * 2
     records = frame("key int, record string", [(key, case[0]) for key, case in enumerate(cases)])
     rows = canonical_turns(records.withColumns(dict.fromkeys(["layout", "turns", "paths"], F.lit("mine")))).collect()
     found = {row.key: (row.layout, row.turns and list(map(tuple, row.turns)), row.paths) for row in rows}
@@ -42,7 +52,9 @@ def test_fingerprints_select_the_layout(frame):
 
 def test_the_catalog_ignores_values_and_order_and_takes_new_declarations(frame):
     texts = ['{"data": {"in": "q", "out": "a"}}', '{"data": {"out": 1, "in": null}}', '{"list": [{"a": 1}, {"b": 2}]}']
-    records, layouts = frame("record string", texts), {"nested": [Turn("user", "data.in"), Turn("assistant", "data.out")]}
+    records, layouts = frame("record string", texts), {
+        "nested": [Turn("user", "data.in"), Turn("assistant", "data.out")]
+    }
     assert_rows(
         schema_catalog(records, layouts).select("n_records", "layout", F.array_join("paths", " ")),
         [(2, "nested", "$ $.data $.data.in $.data.out"), (1, None, "$ $.list $.list[] $.list[].a $.list[].b")],
@@ -59,7 +71,9 @@ def test_hostile_texts_survive_and_only_the_assistants_carry_loss(frame, templat
         return "".join(chance.choices(bits, k=chance.randrange(8)))
 
     sizes = [*range(40), 5000]
-    conversations = [[(chance.choice(["user", "assistant", hostile()]), hostile()) for _ in range(size)] for size in sizes]
+    conversations = [
+        [(chance.choice(["user", "assistant", hostile()]), hostile()) for _ in range(size)] for size in sizes
+    ]
     formatted = template.format(frame(f"turns {TURNS}", conversations))
     read_back = template.parse(F.col("formatted")), template.trained_texts(F.col("formatted"), F.col("loss_spans"))
     rows = formatted.select("formatted", *read_back).collect()
@@ -71,7 +85,9 @@ def test_hostile_texts_survive_and_only_the_assistants_carry_loss(frame, templat
 
 
 def test_the_written_form_of_odd_turns(frame):
-    conversations = frame(f"turns {TURNS}", [None, [], [(None, None), ("assistant", "é</s>")]]).withColumn("formatted", F.lit(1))
+    conversations = frame(
+        f"turns {TURNS}", [None, [], [(None, None), ("assistant", "é</s>")]]
+    ).withColumn("formatted", F.lit(1))
     assert ChatTemplate().format(conversations).drop("turns").collect() == [
         (None, None),
         ("", []),
@@ -85,9 +101,18 @@ def test_markers_that_a_text_could_complete_are_refused():
 
 
 def test_rows_are_gathered_in_order(frame):
-    rows = [(1, None, "user", "last"), (1, 2, "b", None), (1, 2, "a", "x"), (1, 2, "a", "x"), (1, 0, None, "y"), (None, 0, "c", "z")]
+    rows = [
+        (1, None, "user", "last"),
+        (1, 2, "b", None),
+        (1, 2, "a", "x"),
+        (1, 2, "a", "x"),
+        (1, 0, None, "y"),
+        (None, 0, "c", "z"),
+    ]
     gathered = gather_turns(frame("conv_id int, turn int, role string, text string", rows))
-    assert dict(gathered.collect()) == {1: [("", "y"), ("a", "x"), ("a", "x"), ("b", ""), ("user", "last")], None: [("c", "z")]}
+    assert dict(gathered.collect()) == {
+        1: [("", "y"), ("a", "x"), ("a", "x"), ("b", ""), ("user", "last")], None: [("c", "z")]
+    }
 
 
 @pytest.mark.parametrize("count", [0, 2])

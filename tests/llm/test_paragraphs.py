@@ -12,7 +12,9 @@ from tests.llm.brute_force import edited, prose, shingles
 
 def test_tuned_bands_reach_their_recall_on_the_threshold():
     banding = Banding.tuned(0.8, 0.99, 64)
-    texts = [" ".join(f"{pair}-{word}" for word in range(shift, shift + 45)) for pair in range(3000) for shift in (0, 5)]
+    texts = [
+        " ".join(f"{pair}-{word}" for word in range(shift, shift + 45)) for pair in range(3000) for shift in (0, 5)
+    ]
     sets = ShingleSets.of(pa.array(texts), 1)
     keys = banding.keys(sets.values, sets.offsets, np.zeros(len(texts), np.uint64))
     assert banding == Banding(bands=12, rows=5)
@@ -24,12 +26,16 @@ def test_tuned_bands_reach_their_recall_on_the_threshold():
 
 def test_lines_are_clustered_as_by_brute_force(documents):
     lines = [edited(prose(number % 12, 90), list(range(number % 7 * 3)), number % 5) for number in range(90)]
-    root = brute_force.components(list(range(90)), brute_force.similar_pairs([shingles(line, 5) for line in lines], 0.8))
+    root = brute_force.components(
+        list(range(90)), brute_force.similar_pairs([shingles(line, 5) for line in lines], 0.8)
+    )
     kept = ["" if root[number] // 3 < number // 3 else line for number, line in enumerate(lines)]
     rows = [(key, "\n".join(lines[3 * key : 3 * key + 3])) for key in range(30)]
     result = dedup_paragraphs(documents(rows), ParagraphRule(passage_words=10_000))
     assert 20 < kept.count("") < 78
-    assert dict(result.select("doc_id", "kept_text").collect()) == {key: "\n".join(kept[3 * key : 3 * key + 3]) for key in range(30)}
+    assert dict(result.select("doc_id", "kept_text").collect()) == {
+        key: "\n".join(kept[3 * key : 3 * key + 3]) for key in range(30)
+    }
 
 
 def test_pasted_passages_go_and_clean_and_odd_rows_stay(documents, odd_rows):

@@ -24,7 +24,9 @@ def families(seed: int) -> list[str]:
         for number in range(14):
             parent = chance.choice(family)
             changed = edited(parent, chance.sample(range(size), chance.randint(1, 1 + size // 60)), number)
-            family.append(chance.choice([changed, f"{parent} {prose(number, 1 + size // 12)}", parent.partition(" ")[2]]))
+            family.append(
+                chance.choice([changed, f"{parent} {prose(number, 1 + size // 12)}", parent.partition(" ")[2]])
+            )
         texts += family
     chance.shuffle(texts)
     return texts
@@ -34,7 +36,9 @@ def families(seed: int) -> list[str]:
 @pytest.mark.parametrize(("parts", "omitted"), [(3, 1), (4, 2), (1, 0)])
 def test_similar_sets_share_the_assured_number_of_signatures(threshold, parts, omitted):
     texts = families(parts)
-    owner, band, assured, lists = PartEnum(Similarity(1, threshold), parts, omitted).signatures(ShingleSets.of(pa.array(texts), 1))
+    owner, band, assured, lists = PartEnum(
+        Similarity(1, threshold), parts, omitted
+    ).signatures(ShingleSets.of(pa.array(texts), 1))
     signed = [{} for _ in texts]
     for text, own_band, least, signatures in zip(owner, band, assured, lists.to_pylist()):
         signed[text][own_band] = least, set(signatures)
@@ -47,7 +51,9 @@ def test_similar_sets_share_the_assured_number_of_signatures(threshold, parts, o
 def expected_members(rows: list[tuple], similarity: Similarity) -> list[tuple]:
     sets = [shingles(text, similarity.shingle_words) for _, text in rows]
     root = brute_force.components(list(range(len(rows))), similar_pairs(sets, similarity.threshold))
-    reachable = [[key for other, (key, _) in enumerate(rows) if root[other] == root[own] and key is not None] for own in root]
+    reachable = [
+        [key for other, (key, _) in enumerate(rows) if root[other] == root[own] and key is not None] for own in root
+    ]
     return [(key, len(own), min(keys, default=None)) for (key, _), own, keys in zip(rows, sets, reachable)]
 
 
@@ -60,7 +66,9 @@ def test_components_equal_brute_force_even_with_odd_rows(documents, odd_rows):
 
 def test_every_link_between_different_sets_can_be_listed(documents):
     texts = families(1)
-    joined, sets = jaccard_join(documents(list(enumerate(texts))), every_link=True), [shingles(text, 5) for text in texts]
+    joined, sets = jaccard_join(
+        documents(list(enumerate(texts))), every_link=True
+    ), [shingles(text, 5) for text in texts]
     set_id = dict(joined.members.select("doc_id", "set_id").collect())
     pairs = [(a, b) for a, b in similar_pairs(sets, 0.8) if sets[a] != sets[b]]
     expected = {(*sorted([set_id[a], set_id[b]]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs}
@@ -84,9 +92,15 @@ def test_a_large_group_of_near_copies_is_not_compared_in_pairs(documents, monkey
 def test_components_of_a_graph_that_spans_many_blocks(spark, frame, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_BLOCK", 40)
     nodes = random.Random(0).sample(range(200), 200)
-    links = [*zip(nodes[:60], nodes[1:61]), *((nodes[70], node) for node in nodes[70:150]), *zip(nodes[150::2], nodes[151::2])]
+    links = [
+        *zip(nodes[:60], nodes[1:61]),
+        *((nodes[70], node) for node in nodes[70:150]),
+        *zip(nodes[150::2], nodes[151::2]),
+    ]
     with scratch_space(spark) as scratch:
-        roots = components.connected_components(frame("left int, right int", links).repartition(4, F.hash("right")), scratch)
+        roots = components.connected_components(
+            frame("left int, right int", links).repartition(4, F.hash("right")), scratch
+        )
         assert_rows(roots, [pair for pair in brute_force.components(nodes, links).items() if pair[0] != pair[1]])
 
 

@@ -18,7 +18,9 @@ def tables(frame, tmp_path) -> str:
 
 
 def as_corpus(docs):
-    return docs.withColumns({"source": F.lit(None).cast("string"), "n_chars": F.length("text"), "document": F.lit("mine")})
+    return docs.withColumns(
+        {"source": F.lit(None).cast("string"), "n_chars": F.length("text"), "document": F.lit("mine")}
+    )
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, documents, odd_rows, tables):
@@ -45,7 +47,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, documents, odd_rows, t
     assert all(PASSAGE[:40] not in row.text and row.n_chars == len(row.text) for row in rows)
     assert {(row.score, row.removed_spans, row.item_ids, row.document) for row in rows} == {("mine",) * 4}
     encoded = corpus_pipeline.tokenise(spark, docs, tables).collect()
-    assert len(encoded) == len(rows) and all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
+    assert len(encoded) == len(rows) and all(
+        row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in encoded
+    )
 
 
 @pytest.mark.parametrize(("number", "lost"), enumerate([4, 1, 2, 0, 0]))

@@ -41,7 +41,15 @@ def test_an_overlap_tells_where_it_is_whatever_the_case_and_punctuation(document
 
 
 def test_odd_rows_on_both_sides(documents, frame, odd_rows):
-    items = [(1, None), (2, ""), (3, "one"), (4, odd_rows[4][1][-200:]), (5, odd_rows[5][1]), (None, odd_rows[7][1]), (6, odd_rows[9][1])]
+    items = [
+        (1, None),
+        (2, ""),
+        (3, "one"),
+        (4, odd_rows[4][1][-200:]),
+        (5, odd_rows[5][1]),
+        (None, odd_rows[7][1]),
+        (6, odd_rows[9][1]),
+    ]
     flagged = flag_contamination(documents(odd_rows), frame(ITEMS, items))
     assert flagged.where("row = 'mine'").count() == len(odd_rows)
     expected = [(9005, [4]), (9006, [5]), (9006, [5]), (9007, []), (None, [6])]

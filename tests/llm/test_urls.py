@@ -48,9 +48,13 @@ def test_mined_rules_equal_brute_force(frame):
     chance, examples = random.Random(0), []
     for number in range(600):
         words = set(chance.sample(["free", "bets", "news", "shop", "cheap", "pills", "blog", "spam", "wiki"], 4))
-        blocked = {"free", "bets"} <= words or {"cheap", "pills", "shop"} <= words or ("spam" in words and number % 20 > 0)
+        blocked = {"free", "bets"} <= words or {"cheap", "pills", "shop"} <= words or (
+            "spam" in words and number % 20 > 0
+        )
         examples.append((f"http://{'-'.join(words)}/{number}", blocked, sorted(f"host:{word}" for word in words)))
-    subsets = [(part, blocked) for _, blocked, own in examples for size in range(1, 5) for part in combinations(own, size)]
+    subsets = [
+        (part, blocked) for _, blocked, own in examples for size in range(1, 5) for part in combinations(own, size)
+    ]
     fitting, support = Counter(part for part, _ in subsets), Counter(part for part, blocked in subsets if blocked)
     strong = [part for part, n in support.items() if n >= 10 and n >= 0.9 * fitting[part]]
     smallest = [part for part in strong if not any(set(other) < set(part) for other in strong)]
