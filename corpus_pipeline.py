@@ -69,7 +69,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ranks = vocabulary_path(MULTILINGUAL_RANKS)
     decoded = decode_ids(encode_texts(docs, ranks), ranks)
     intact = (F.col("decoded") == text_of("text").cast("binary")).alias("round_trip")
-    return decoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), intact)
+    count = F.size("token_ids").cast("bigint").alias("n_tokens")
+    return decoded.select("doc_id", "lang", "source", "token_ids", count, intact)
 
 
 STAGES = [
