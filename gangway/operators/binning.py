@@ -12,10 +12,12 @@ from gangway.operators.quantiles import approx_quantiles, quantiles
 from gangway.runtime import for_sketching
 
 
-def quantile_bins(df: DataFrame, column: str, labels: Sequence[str], allow_equal_edges: bool = False) -> Bins:
+def quantile_bins(
+    df: DataFrame, column: str, labels: Sequence[str], allow_equal_edges: bool = False, weight: str | None = None
+) -> Bins:
     """Bins cut at the exact quantiles of ``column``. Equal edges leave a bin empty and are an error by default."""
     fractions = [Fraction(step, len(labels)) for step in range(len(labels) + 1)]
-    edges = quantiles(df, [column], fractions)[column]
+    edges = quantiles(df, [column], fractions, weight)[column]
     if not allow_equal_edges and edges[0] is not None and len(set(edges)) < len(edges):
         raise ValueError(f"{column} has too many equal values for {len(labels)} bins: the edges {edges} repeat")
     return Bins(tuple(edges), tuple(labels), include_lowest=True)

@@ -10,8 +10,15 @@ from gangway.functions.columns import NamedColumns, as_column, name_at, named_co
 from gangway.functions.numeric import finite_or_null
 from gangway.operators.frames import positions, stack_levels, union_all
 from gangway.operators.ranking import place_by, rank_features
-from gangway.operators.summaries import Histogram, feature_values, moments_of, vector_values, with_feature_names
-from gangway.runtime import checkpoint
+from gangway.operators.summaries import (
+    TWO_CLASSES_ONLY,
+    Histogram,
+    feature_values,
+    moments_of,
+    vector_values,
+    with_feature_names,
+)
+from gangway.runtime import checkpoint, collect_at_most, small_frame
 
 
 def class_correlations(moments: DataFrame) -> DataFrame:
@@ -45,13 +52,16 @@ def _with_positives(moments: DataFrame, features: NamedColumns) -> DataFrame:
     return with_feature_names(class_correlations(moments).where("label = 1").drop("label"), features)
 
 
-def level_correlation(df: DataFrame, categories: NamedColumns, label: str) -> DataFrame:
+def level_correlation(
+    df: DataFrame, categories: NamedColumns, label: str, totals: tuple[int, int] | None = None
+) -> DataFrame:
     """``(feature, dimension, level, n, correlation)`` of the indicator ``<column>_<level>`` of every level.
 
     It is computed from the ``n`` rows and the positives of each level, so millions of levels need no columns.
+    ``totals`` are the numbers of labelled and of positive rows, if known.
     """
     labelled = df.where(as_column(label).isNotNull())
-    rows, positives = labelled.agg(F.count("*"), F.count_if(as_column(label) == 1)).first()
+    rows, positives = totals or labelled.agg(F.count("*"), F.count_if(as_column(label) == 1)).first()
     counts = (
         stack_levels(labelled, categories, [label])
         .groupBy("dimension", "level")
@@ -65,7 +75,21 @@ def level_correlation(df: DataFrame, categories: NamedColumns, label: str) -> Da
 
 def mixed_correlation(df: DataFrame, numeric: NamedColumns, categories: NamedColumns, label: str) -> DataFrame:
     """``target_correlation`` and ``level_correlation`` in one table; numeric features have no dimension or level."""
-    return union_all([target_correlation(df, numeric, label), level_correlation(df, categories, label)])
+    return _mixed_correlation(df, numeric, categories, label)[0]
+
+
+def _mixed_correlation(
+    df: DataFrame, numeric: NamedColumns, categories: NamedColumns, label: str
+) -> tuple[DataFrame, dict[str, float]]:
+    """Also a central value of each numeric feature. The label rides along as a last feature, to count the rows."""
+    names, columns = list(numeric), [*named_columns(numeric).values(), as_column(label)]
+    moments = moments_of(vector_values(df, F.array(*columns).cast("array<double>"), label))
+    rows = sorted(collect_at_most(moments, 2 * len(columns), TWO_CLASSES_ONLY), key=lambda row: row.n)
+    sizes = {row.label: row.n for row in rows if row.feature == len(names)}
+    rows = [row for row in rows if row.feature < len(names)]
+    of_numbers = _with_positives(small_frame(df.sparkSession, rows, moments.schema), names)
+    of_levels = level_correlation(df, categories, label, (sum(sizes.values()), sizes.get(1, 0)))
+    return union_all([of_numbers, of_levels]), {names[row.feature]: row.mean for row in rows}
 
 
 def top_abs_correlation(correlations: DataFrame, n: int) -> DataFrame:
@@ -76,9 +100,13 @@ def top_abs_correlation(correlations: DataFrame, n: int) -> DataFrame:
 def strongest_features(
     df: DataFrame, numeric: NamedColumns, categories: NamedColumns, label: str, n: int
 ) -> dict[str, Column]:
-    """Expressions for the ``n`` numeric features and level indicators that correlate most with the label."""
-    values, levels = named_columns(numeric), named_columns(categories)
-    top = top_abs_correlation(mixed_correlation(df, numeric, categories, label), n).collect()
+    """Expressions for the ``n`` numeric features and level indicators that correlate most with the label.
+
+    The numeric ones are centred, which changes no correlation.
+    """
+    correlations, centres = _mixed_correlation(df, numeric, categories, label)
+    values = {name: column - centres.get(name, 0.0) for name, column in named_columns(numeric).items()}
+    levels, top = named_columns(categories), top_abs_correlation(correlations, n).collect()
     return {
         row.feature: values[row.feature] if row.level is None else has_level(levels[row.dimension], row.level)
         for row in top
@@ -102,10 +130,13 @@ def top_vector_correlations(df: DataFrame, vector: str, label: str, n: int = 10)
     return ranked.where(F.col("place") <= n)
 
 
-def correlation_matrix(df: DataFrame, features: NamedColumns) -> DataFrame:
-    """``(feature_a, feature_b, n, correlation)`` for every ordered pair of the features."""
+def correlation_matrix(df: DataFrame, features: NamedColumns, centred: bool = False) -> DataFrame:
+    """``(feature_a, feature_b, n, correlation)`` for every ordered pair of the features.
+
+    ``centred`` says that all values already lie around zero, which saves a scan.
+    """
     names = list(features)
-    sides = _pair_sums(df, named_columns(features))
+    sides = _pair_sums(df, named_columns(features), centred)
     mirrored = sides.selectExpr("b AS a", "a AS b", "total AS total_b", "squares AS squares_b", "varies AS varies_b")
     grid = positions(df.sparkSession, len(names), "a").selectExpr("a", f"explode(sequence(0, {len(names) - 1})) AS b")
     pairs = grid.join(sides.join(mirrored, ["a", "b"]), ["a", "b"], "left")
@@ -118,7 +149,7 @@ def correlation_matrix(df: DataFrame, features: NamedColumns) -> DataFrame:
     )
 
 
-def _pair_sums(df: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+def _pair_sums(df: DataFrame, features: Mapping[str, Column], centred: bool) -> DataFrame:
     """Sums of feature ``a``, and of its products with feature ``b``, over the rows that have both.
 
     Rows are first summed by which features they lack. A pair's sums are then those of the patterns that have both,
@@ -126,11 +157,12 @@ def _pair_sums(df: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     """
     names = [f"x{place}" for place in range(len(features))]
     values = df.select(*map(finite_or_null, features.values())).toDF(*names)
-    # Centring first keeps the sums of products from cancelling.
-    centres = values.agg(*map(F.avg, names)).first()
-    centred = values.withColumns({name: F.col(name) - F.lit(centre) for name, centre in zip(names, centres)})
+    if not centred:
+        # Centring first keeps the sums of products from cancelling.
+        centres = values.agg(*map(F.avg, names)).first()
+        values = values.withColumns({name: F.col(name) - F.lit(centre) for name, centre in zip(names, centres)})
     by_pattern = (
-        centred.select("*", F.posexplode(F.array(*names)).alias("a", "value"))
+        values.select("*", F.posexplode(F.array(*names)).alias("a", "value"))
         .groupBy("a", *(F.isnull(name).alias(f"lacks_{name}") for name in names))
         .agg(
             F.count("*").alias("n"),

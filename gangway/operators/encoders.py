@@ -169,8 +169,9 @@ class TargetCodes(SavableModel):
     @classmethod
     def fit(cls, df: DataFrame, key: str, column: str, label: str, output: str, **options: Any) -> "TargetCodes":
         """Count rows and positives per level; null is one ordinary level. ``options`` set the remaining fields."""
-        counts = Lookup.build(_count_outcomes(df, label, _level(df, column).alias("_level")), ["_level"])
-        prior = counts.table.agg(ratio(F.sum("_positives"), F.sum("_rows"))).first()[0]
+        by_level = _count_outcomes(df, label, _level(df, column).alias("_level"))
+        counts = Lookup.build(by_level, ["_level"], _outcome_summands(), popularity="_rows")
+        prior = counts.sums["positives"] / counts.sums["labels"] if counts.sums["labels"] else None
         return cls(counts, prior, key, column, output, **options)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -186,7 +187,8 @@ class TargetCodes(SavableModel):
 
     @classmethod
     def from_state(cls, state: State, table: TableReader) -> Self:
-        return cls(Lookup(table("counts"), ("_level",), state["size_in_bytes"]), **state["settings"])
+        counts = Lookup(table("counts"), ("_level",), state["size_in_bytes"], popularity="_rows")
+        return cls(counts, **state["settings"])
 
 
 def target_encode_out_of_fold(df: DataFrame, key: str, column: str, label: str, fold: str, output: str) -> DataFrame:
@@ -195,15 +197,14 @@ def target_encode_out_of_fold(df: DataFrame, key: str, column: str, label: str,
     The counts outside a fold are the overall counts minus the fold's own, so all folds share one aggregation.
     """
     rows = df.withColumn("_level", _level(df, column))
-    own = Lookup.build(_count_outcomes(rows, label, "_level", fold), ["_level", fold])
+    own = Lookup.build(_count_outcomes(rows, label, "_level", fold), ["_level", fold], _outcome_summands())
 
     def summed(by: str, prefix: str) -> Lookup:
         sums = (F.sum(f"_{name}").alias(f"{prefix}_{name}") for name in ("rows", "positives"))
         return Lookup.build(own.table.groupBy(by).agg(*sums), [by])
 
     levels, folds = summed("_level", "_level"), summed(fold, "_fold")
-    total_rows, total_positives = folds.table.agg(F.sum("_fold_rows"), F.sum("_fold_positives")).first()
-    prior = ratio(F.lit(total_positives) - F.col("_fold_positives"), F.lit(total_rows) - F.col("_fold_rows"))
+    prior = ratio(own.sums["positives"] - F.col("_fold_positives"), own.sums["labels"] - F.col("_fold_rows"))
     code = smoothed_rate(F.expr("_level_rows - _rows"), F.expr("_level_positives - _positives"), prior)
     return attach(rows, own, levels, folds, row_key=key).select(*map(as_column, df.columns), code.alias(output))
 
@@ -214,3 +215,7 @@ def _level(df: DataFrame, column: str) -> Column:
 
 def _count_outcomes(df: DataFrame, label: str, *by: ColumnLike) -> DataFrame:
     return df.groupBy(*by).agg(F.count(label).alias("_rows"), F.sum(label).alias("_positives"))
+
+
+def _outcome_summands() -> dict[str, Column]:
+    return {"labels": F.col("_rows"), "positives": F.col("_positives")}

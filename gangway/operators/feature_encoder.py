@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gangway.functions.categories import has_level
 from gangway.functions.columns import as_column
 from gangway.functions.numeric import guard_nan
-from gangway.operators.encoders import OneHotLevels, RobustScaler, TargetCodes
+from gangway.operators.encoders import MAX_ONE_HOT_LEVELS, OneHotLevels, RobustScaler, TargetCodes
 from gangway.operators.frames import rename_features, require_columns
 from gangway.operators.summaries import Histogram
 from gangway.persistence import SavableModel, State, TableReader
@@ -59,11 +59,12 @@ class Feature(NamedTuple):
 
 
 class FeatureEncoder(Estimator):
-    """Learns scales, levels and target codes from a labelled table."""
+    """Learns scales, levels and target codes from a labelled table. Over ``max_levels`` one-hot levels are refused."""
 
-    def __init__(self, roles: ColumnRoles) -> None:
+    def __init__(self, roles: ColumnRoles, max_levels: int = MAX_ONE_HOT_LEVELS) -> None:
         super().__init__()
         self.roles = roles
+        self.max_levels = max_levels
 
     def _fit(self, dataset: DataFrame) -> "FeatureEncoderModel":
         roles = self.roles
@@ -71,7 +72,7 @@ class FeatureEncoder(Estimator):
         scaler, levels, *codes = in_parallel(
             dataset.sparkSession,
             partial(RobustScaler.fit, dataset, roles.numeric),
-            partial(OneHotLevels.fit, dataset, roles.one_hot),
+            partial(OneHotLevels.fit, dataset, roles.one_hot, self.max_levels),
             *(
                 partial(TargetCodes.fit, dataset, roles.key, column, roles.label, Feature(TARGET, column).name)
                 for column in roles.target

@@ -71,8 +71,9 @@ def neighbour_lookup(
     answers = nearest_donors(df, key, target, cells, axis, k)
     if not with_donors:
         answers = answers.drop("donor_ids")
-    lookup = Lookup.build(answers, [*cells, axis], needed=nan_to_null(target).isNull())
-    if lookup.table.where("estimate IS NULL").isEmpty():
+    unanswered = {"unanswered": F.isnull("estimate").cast("int")}
+    lookup = Lookup.build(answers, [*cells, axis], unanswered, needed=nan_to_null(target).isNull())
+    if not lookup.sums["unanswered"]:
         return lookup
     mean = df.agg(F.avg(nan_to_null(target))).first()[0]
     return replace(lookup, table=impute_constant(lookup.table, ["estimate"], mean))

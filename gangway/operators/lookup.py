@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from gangway.functions.columns import as_column
 from gangway.operators.frames import union_all
-from gangway.runtime import checkpoint, for_sketching, shuffle_partitions
+from gangway.runtime import checkpoint_with_sums, for_sketching, shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.gangway.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -26,7 +26,8 @@ class Lookup:
 
     If the condition ``needed`` is set, only the rows that meet it are looked up. ``demand`` may name a column that
     tells how many rows will ask for each key, or is null where that is unknown; it spares the search for hot keys.
-    ``defaults`` gives, by column, the value for rows that find none.
+    ``popularity`` may name a column that only suggests this, for streams, whose rows cannot be searched beforehand.
+    ``defaults`` gives, by column, the value for rows that find none. ``sums`` holds what ``build`` added up.
     """
 
     table: DataFrame
@@ -34,13 +35,17 @@ class Lookup:
     size_in_bytes: int
     needed: Column | None = None
     demand: str | None = None
+    popularity: str | None = None
     defaults: Mapping[str, Column] = field(default_factory=dict)
+    sums: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
-    def build(cls, table: DataFrame, on: Sequence[str], **options: Any) -> "Lookup":
-        """Compute and measure ``table``. ``options`` set the remaining fields."""
-        stored = checkpoint(table)
-        return cls(stored, tuple(on), stored.agg(F.sum(_row_bytes(stored))).first()[0] or 0, **options)
+    def build(
+        cls, table: DataFrame, on: Sequence[str], summands: Mapping[str, Column] | None = None, **options: Any
+    ) -> "Lookup":
+        """Compute and measure ``table``, and add up the ``summands``, in one job. ``options`` set the other fields."""
+        stored, sums = checkpoint_with_sums(table, size=_row_bytes(table), **(summands or {}))
+        return cls(stored, tuple(on), sums["size"], sums=sums, **options)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -65,7 +70,7 @@ def attach(rows: DataFrame, *lookups: Lookup, row_key: str) -> DataFrame:
     """Left-join each lookup's other columns to ``rows``; no row is lost or doubled.
 
     Small lookups are broadcast. For the others, the rows of hot keys are spread over all partitions by ``row_key``, and
-    only those keys' lookup rows are replicated. Streams are not salted, as their batches are bounded.
+    only those keys' lookup rows are replicated.
     """
     joined = rows
     for lookup in lookups:
@@ -105,12 +110,12 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: Sequence[int], row
 
 def _hot_hashes(rows: DataFrame, lookup: Lookup) -> list[int]:
     """Hashes that include those of all hot keys of ``rows``. A false alarm costs only a few replicated rows."""
-    if rows.isStreaming:
-        return []
     key_hash = lookup.key_hash().alias("hash")
-    if lookup.demand is None:
+    if lookup.demand is None and not rows.isStreaming:
         return for_sketching(rows.select(key_hash)).freqItems(["hash"], HOT_SHARE).first()[0]
-    most_wanted = lookup.table.orderBy(as_column(lookup.demand).desc_nulls_first()).select(key_hash)
+    if (ranking := lookup.demand or lookup.popularity) is None:
+        return []
+    most_wanted = lookup.table.orderBy(as_column(ranking).desc_nulls_first()).select(key_hash)
     return [row.hash for row in most_wanted.take(round(1 / HOT_SHARE))]
 
 

@@ -5,29 +5,29 @@ between two rows is the mean squared difference over the coordinates that both h
 go to the lower key. Rows that have the value are donors.
 
 1. Rows at the same point are merged into one question and at most ``k`` donors, before the first shuffle.
-2. The axis is cut into blocks of bounded size. Each block also gets the few donors of every cell that lie just beyond
-   its ends, so it holds every donor that can be among the nearest for any of its questions.
-3. Within a block a question bisects its own cell, then only the cells that can still beat its ``k``-th distance.
+2. The points are numbered along the axis and cut into blocks of bounded size. Each block also gets the few donors of
+   every cell that lie just beyond its ends, so each of its questions learns its true ``k``-th distance.
+3. Within a block a question bisects its own cell, then only the cells that can still beat that distance.
+4. Where points are so crowded that donors at just that distance run on into other blocks, the question also visits the
+   block in which the run ends, along with the lowest keys of the blocks that it passes.
 
 The result is exact for any input. The work is close to linear while cells are few, however many donors tie.
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from gangway.functions.columns import as_column
 from gangway.functions.numeric import nan_to_null
 from gangway.operators.frames import union_all
-from gangway.operators.ordering import BLOCK, Blocks, margins
-from gangway.runtime import checkpoint
+from gangway.operators.ordering import BLOCK, Blocks, margins, running_totals
+from gangway.runtime import checkpoint, checkpoint_with_sums
 
 DISTANCE_DECIMALS = 8
 # A block is searched in memory, so its size is bounded whatever the cluster's settings.
@@ -47,15 +47,26 @@ def nearest_donors(df: DataFrame, key: str, target: str, cells: Sequence[str], a
     rows = df.select(as_column(key), *map(nan_to_null, [*cells, axis, target])).toDF("key", *cell, "axis", "value")
     is_donor = F.col("value").isNotNull()
     merged = _lowest_keys(rows, [*cell, "axis", is_donor], k).where(is_donor | (F.col("_rank") == 1)).drop("_rank")
-    points = checkpoint(merged)
+    points, sums = checkpoint_with_sums(merged, on_axis=F.isnotnull("axis").cast("int"))
+    last_block = max(sums["on_axis"] - 1, 0) // POINTS_PER_BLOCK
 
-    # Donors further apart on the axis than this cannot tie after rounding.
-    tie_width = 2 * math.sqrt((len(cells) + 1) * 10.0**-DISTANCE_DECIMALS)
-    blocked = _into_blocks(points, cell, k, tie_width)
-    schema = StructType([StructField(name, DoubleType()) for name in (*cell, "axis", "estimate")])
-    schema.add("donor_ids", ArrayType(rows.schema["key"].dataType))
-    answers = blocked.groupBy(BLOCK).applyInArrow(lambda block: _search(block, cell, k), schema)
-    return answers.toDF(*cells, axis, "estimate", "donor_ids")
+    donor = f"struct<distance: double, key: {rows.schema['key'].dataType.simpleString()}, value: double>"
+    schema = "".join(f"{name} double, " for name in (*cell, "axis")) + f"nearest array<{donor}>, ends array<double>"
+
+    def search(blocks: GroupedData, with_ends: bool = False) -> DataFrame:
+        return blocks.applyInArrow(lambda block: _search(block, cell, k, with_ends), schema)
+
+    placed = _numbered(points.where("axis IS NOT NULL"), sums["on_axis"])
+    answers = search(_with_margins(points, placed, cell, k, last_block).groupBy(BLOCK), with_ends=last_block > 0)
+    if last_block:
+        answers, sums = checkpoint_with_sums(answers, ends=F.size("ends"))
+        if sums["ends"]:
+            visited = search(_visits(answers, placed, cell, k).groupBy("home", BLOCK))
+            best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("nearest")))), 1, k)
+            answers = answers.unionByName(visited).groupBy(*cell, "axis").agg(best.alias("nearest"))
+    total = F.aggregate("nearest.value", F.lit(0.0), lambda so_far, value: so_far + value)
+    estimated = answers.select(*cell, "axis", F.try_divide(total, F.size("nearest")), "nearest.key")
+    return estimated.toDF(*cells, axis, "estimate", "donor_ids")
 
 
 def _lowest_keys(rows: DataFrame, by: Sequence, k: int) -> DataFrame:
@@ -63,39 +74,64 @@ def _lowest_keys(rows: DataFrame, by: Sequence, k: int) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*by).orderBy("key"))).where(f"_rank <= {k}")
 
 
-def _into_blocks(points: DataFrame, cell: Sequence[str], k: int, tie_width: float) -> DataFrame:
-    """Give every question one block, and every donor all blocks in which it may be needed."""
-    on_axis = points.where("axis IS NOT NULL").withColumn("slot", F.rint(F.col("axis") / tie_width))
-    blocks = Blocks.fit(on_axis, "slot", POINTS_PER_BLOCK)
-    placed = blocks.assign(on_axis, "slot")
+def _numbered(on_axis: DataFrame, count: int) -> DataFrame:
+    """Add each point's block. Blocks follow the points' ranks, so no stretch of the axis is too crowded to be cut."""
+    if count <= POINTS_PER_BLOCK:
+        return on_axis.withColumn(BLOCK, F.lit(0))
+    ranges = Blocks.fit(on_axis, "axis", rows=count)
+    ranked = running_totals(on_axis.withColumn("one", F.lit(1)), [], ["axis", "key"], ["one"], ranges)
+    return checkpoint(ranked.selectExpr(*on_axis.columns, f"int((one_so_far - 1) DIV {POINTS_PER_BLOCK}) AS {BLOCK}"))
+
+
+def _with_margins(points: DataFrame, placed: DataFrame, cell: Sequence[str], k: int, last_block: int) -> DataFrame:
+    """Give every question one block, and every donor all blocks in which it may decide a ``k``-th distance."""
     donors = points.where("value IS NOT NULL")
     parts = [
         placed,
         # A donor without a position is equally near to the whole axis.
-        donors.where("axis IS NULL").withColumn(BLOCK, F.explode(F.sequence(F.lit(0), F.lit(blocks.last)))),
+        donors.where("axis IS NULL").withColumn(BLOCK, F.explode(F.sequence(F.lit(0), F.lit(last_block)))),
         # To a question without a position all donors of a cell tie, so only the lowest keys matter.
         points.where("value IS NULL AND axis IS NULL").withColumn(BLOCK, F.lit(_OFF_AXIS)),
         _lowest_keys(donors, cell, k).drop("axis", "_rank").withColumn(BLOCK, F.lit(_OFF_AXIS)),
     ]
-    if blocks.cuts:
-        # The nearest k slots hold k donors, and only the slot after them can still hold a tie.
-        parts.append(margins(placed.where("value IS NOT NULL"), cell, "slot", k + 1, blocks))
-    return union_all(parts).drop("slot")
-
-
-def _search(block: pa.Table, cell: Sequence[str], k: int) -> pa.Table:
-    """Answer the questions of one block."""
+    if last_block:
+        # The nearest k positions hold k donors, and the one after them tells whether ties run on.
+        parts.append(margins(placed.where("value IS NOT NULL"), cell, "axis", k + 1, last_block))
+    return union_all(parts)
+
+
+def _visits(answers: DataFrame, placed: DataFrame, cell: Sequence[str], k: int) -> DataFrame:
+    """By ``home`` and visited block: the questions whose ties end there, and the donors that they still have to see."""
+    point = F.struct(*cell, "axis").alias("point")
+    homes = placed.where("value IS NULL").select(point, F.col(BLOCK).alias("home"))
+    ends = answers.select(point, F.explode("ends").alias("position")).join(homes, "point")
+    starts = placed.where(F.col(BLOCK) > 0).groupBy(BLOCK).agg(F.min("axis").alias("position")).drop(BLOCK)
+    marks = checkpoint(union_all([starts.withColumn("cut", F.lit(1)), ends.withColumn("cut", F.lit(0))]))
+    located = running_totals(marks, [], ["position", -F.col("cut")], ["cut"], Blocks.fit(marks, "position"))
+    visitors = located.select("point.*", "home", F.col("cut_so_far").cast("int").alias(BLOCK)).where(f"home != {BLOCK}")
+    visitors = checkpoint(visitors.distinct())
+
+    routes, donors = visitors.select("home", BLOCK).distinct(), placed.where("value IS NOT NULL")
+    passed = routes.withColumn("passed", F.explode(F.sequence("home", BLOCK))).where(f"passed NOT IN (home, {BLOCK})")
+    lowest = _lowest_keys(donors, [BLOCK, *cell], k).withColumnRenamed(BLOCK, "passed")
+    on_the_way = _lowest_keys(passed.join(lowest, "passed"), ["home", BLOCK, *cell], k).drop("passed", "_rank")
+    return union_all([visitors, routes.join(donors, BLOCK), on_the_way])
+
+
+def _search(block: pa.Table, cell: Sequence[str], k: int, with_ends: bool) -> pa.Table:
+    """Each question of a block with its ``nearest`` donors, and on request the ``ends`` of ties that run on."""
     questions = block.filter(pc.is_null(block["value"])).select([*cell, "axis"])
     donors = block.filter(pc.is_valid(block["value"])).sort_by("key")
-    nearest = _Shortlists(questions.to_pandas(), donors.select(questions.column_names).to_pandas(), k).fill()
+    lists = _Shortlists(questions.to_pandas(), donors.select(questions.column_names).to_pandas(), k)
+    nearest = lists.fill()
 
     found = nearest >= 0
-    counts = found.sum(axis=1)
-    # An empty place points at the zero appended here.
-    totals = np.append(donors["value"].to_numpy(), 0.0)[nearest].sum(axis=1)
-    estimates = pa.array(totals / np.maximum(counts, 1), mask=counts == 0)
-    keys = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), donors["key"].take(nearest[found]).combine_chunks())
-    return questions.append_column("estimate", estimates).append_column("donor_ids", keys)
+    chosen = donors.select(["key", "value"]).take(nearest[found]).add_column(0, "distance", [lists.distance[found]])
+    entries = pa.StructArray.from_arrays([column.combine_chunks() for column in chosen.columns], chosen.column_names)
+    asking, ends = lists.open_ends() if with_ends else (np.empty(0, int), np.empty(0))
+    by_question = pa.ListArray.from_arrays(np.append(0, found.sum(axis=1).cumsum()), entries)
+    ends = pa.ListArray.from_arrays(np.searchsorted(asking, np.arange(len(questions) + 1)), ends)
+    return questions.append_column("nearest", by_question).append_column("ends", ends)
 
 
 def _cells_of(points: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -113,15 +149,15 @@ class _Shortlists:
         # One row per coordinate; the last is the axis.
         self.questions, self.donors = (np.ascontiguousarray(points.to_numpy().T) for points in (questions, donors))
         self.question_cells, self.question_home = _cells_of(questions)
-        self.donor_cells, self.donor_home = _cells_of(donors)
+        self.donor_cells, home = _cells_of(donors)
+        # Each cell's donors, along the axis.
+        self.members = np.split(np.lexsort((self.donors[-1], home)), np.cumsum(np.bincount(home))[:-1])
         self.nearest = np.full((len(questions), k), -1)
         self.distance = np.full((len(questions), k), np.inf)
 
     def fill(self) -> np.ndarray:
         """Search all cells that matter, and return each question's donors, nearest first; -1 is an empty place."""
-        by_cell = np.lexsort((self.donors[-1], self.donor_home))
-        members = np.split(by_cell, np.cumsum(np.bincount(self.donor_home))[:-1])
-        largest_first = sorted(zip(self.donor_cells, members), key=lambda pair: -len(pair[1]))
+        largest_first = sorted(zip(self.donor_cells, self.members), key=lambda pair: -len(pair[1]))
         for own_cell in (True, False):
             for cell, donors in largest_first:
                 squares = (self.question_cells - cell) ** 2
@@ -132,6 +168,27 @@ class _Shortlists:
                     self._search_cell(asking, donors)
         return self.nearest
 
+    def open_ends(self) -> tuple[np.ndarray, np.ndarray]:
+        """The questions, in order, for which a cell's last donor in sight still ties, and where on the axis that ends.
+
+        Rounding blurs an end a little, so one position just inside it and one just outside are given.
+        """
+        questions, ends, axis = [np.empty(0, int)], [np.empty(0)], self.questions[-1]
+        for cell, donors in zip(self.donor_cells, self.members):
+            line = donors[~np.isnan(self.donors[-1, donors])]
+            for direction, outward in ((1, line), (-1, line[::-1])) if len(line) > self.k else ():
+                asking = np.flatnonzero(direction * (self.donors[-1, outward[-self.k - 1]] - axis) >= 0)
+                asking = asking[self._measure(asking, np.full(len(asking), outward[-1])) <= self.distance[asking, -1]]
+                squares = (self.questions[:-1, asking].T - cell) ** 2
+                shared = np.isfinite(squares).sum(axis=1) + 1
+                limit = (self.distance[asking, -1] + 0.5 * 10.0**-DISTANCE_DECIMALS) * shared
+                for blur in (1 - 1e-14, 1 + 1e-14):
+                    end = axis[asking] + direction * np.sqrt(np.maximum(limit * blur - np.nansum(squares, axis=1), 0))
+                    questions.append(asking)
+                    ends.append(np.nextafter(end, direction * (blur - 1) * np.inf))
+        order = np.argsort(np.concatenate(questions))
+        return np.concatenate(questions)[order], np.concatenate(ends)[order]
+
     def _search_cell(self, asking: np.ndarray, donors: np.ndarray) -> None:
         """Of a cell's sorted donors, offer those without a position, the ``k`` next on either side, and their ties."""
         line, unplaced = np.split(donors, [np.count_nonzero(~np.isnan(self.donors[-1, donors]))])

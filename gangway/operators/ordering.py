@@ -32,12 +32,14 @@ class Blocks:
     cuts: tuple[float, ...]
 
     @classmethod
-    def fit(cls, stored: DataFrame, column: ColumnLike, rows_per_block: int | None = None) -> "Blocks":
+    def fit(
+        cls, stored: DataFrame, column: ColumnLike, rows_per_block: int | None = None, rows: int | None = None
+    ) -> "Blocks":
         """Cut a stored table into blocks of about ``rows_per_block`` rows, by default a few per shuffle partition.
 
-        Like Spark's own range partitioning, this places the cuts by a sample.
+        Like Spark's own range partitioning, this places the cuts by a sample. ``rows`` spares counting them.
         """
-        rows = stored.count()
+        rows = stored.count() if rows is None else rows
         if rows_per_block is None:
             wanted_blocks = BLOCKS_PER_PARTITION * shuffle_partitions(stored.sparkSession)
             rows_per_block = max(MIN_ROWS_PER_BLOCK, math.ceil(rows / wanted_blocks))
@@ -49,11 +51,6 @@ class Blocks:
         cuts = sample.agg(F.percentile_approx(finite_or_null(column), fractions, 20 * count)).first()[0]
         return cls(tuple(sorted({cut + 0.0 for cut in cuts or ()})))
 
-    @property
-    def last(self) -> int:
-        """The number of the highest block."""
-        return len(self.cuts)
-
     def assign(self, df: DataFrame, column: ColumnLike) -> DataFrame:
         """Add the ``BLOCK`` column, null where the value is."""
         # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
@@ -98,7 +95,7 @@ def _block_offsets(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -
     )
 
 
-def margins(df: DataFrame, by: Sequence[str], value: str, reach: int, blocks: Blocks) -> DataFrame:
+def margins(df: DataFrame, by: Sequence[str], value: str, reach: int, last_block: int) -> DataFrame:
     """Copies of rows for other blocks, such that each block sees ``reach`` more values of each group on either side.
 
     A sparse group may have to look across many blocks. Equal values count once towards ``reach``.
@@ -109,6 +106,6 @@ def margins(df: DataFrame, by: Sequence[str], value: str, reach: int, blocks: Bl
     placed = rims.withColumn("_place", F.dense_rank().over(Window.partitionBy(*by).orderBy(value)))
     line = Window.partitionBy(*by).orderBy("_place")
     lowest = F.coalesce(F.min(BLOCK).over(line.rangeBetween(-reach, -reach)), F.lit(0))
-    highest = F.coalesce(F.max(BLOCK).over(line.rangeBetween(reach, reach)), F.lit(blocks.last))
+    highest = F.coalesce(F.max(BLOCK).over(line.rangeBetween(reach, reach)), F.lit(last_block))
     targets = placed.withColumn("_targets", F.array_remove(F.sequence(lowest, highest), F.col(BLOCK)))
     return targets.withColumn(BLOCK, F.explode("_targets")).select(*df.columns)

@@ -15,7 +15,7 @@ from gangway.functions.columns import ColumnLike, NamedColumns, named_columns
 from gangway.functions.numeric import nan_to_null, number_array
 from gangway.operators.ordering import Blocks, running_totals
 from gangway.operators.selection import OrderStatistics, order_statistics
-from gangway.runtime import checkpoint
+from gangway.runtime import checkpoint_with_sums
 
 MEDIAN = Fraction(1, 2)
 QUARTILES = (Fraction(1, 4), MEDIAN, Fraction(3, 4))
@@ -43,10 +43,12 @@ def quantile_of(statistics: OrderStatistics, fraction: Fraction) -> float | None
     return interpolate(statistics.at.__getitem__, statistics.present, fraction)
 
 
-def quantiles(df: DataFrame, columns: NamedColumns, fractions: Sequence[Fraction]) -> dict[str, list[float | None]]:
-    """Exact quantiles of each column's present values; all columns share the same scans."""
+def quantiles(
+    df: DataFrame, columns: NamedColumns, fractions: Sequence[Fraction], weight: str | None = None
+) -> dict[str, list[float | None]]:
+    """Exact quantiles of each column's present values, each row counting ``weight`` times. All share the same scans."""
     values = {name: nan_to_null(column) for name, column in named_columns(columns).items()}
-    found = order_statistics(df, values, lambda present, _missing: ranks_around(present, fractions))
+    found = order_statistics(df, values, lambda present, _missing: ranks_around(present, fractions), weight)
     return {name: [quantile_of(statistics, fraction) for fraction in fractions] for name, statistics in found.items()}
 
 
@@ -55,10 +57,13 @@ def approx_quantiles(column: ColumnLike, fractions: Sequence[Fraction]) -> Colum
     return F.percentile_approx(nan_to_null(column), number_array(fractions), SKETCH_ACCURACY)
 
 
-def group_quantiles(counts: DataFrame, by: Sequence[str], fractions: Mapping[str, Fraction]) -> DataFrame:
+def group_quantiles(
+    counts: DataFrame, by: Sequence[str], fractions: Mapping[str, Fraction], rows: int | None = None
+) -> DataFrame:
     """Exact quantiles, one column per named fraction, for any number and size of groups.
 
-    ``counts`` is a stored table that tells how many rows ``n`` of a group have each ``value``.
+    ``counts`` is a stored table that tells how many rows ``n`` of a group have each ``value``. ``rows`` is its own
+    size, if known.
     """
     value, first_rank, last_rank = F.col("value"), F.expr("n_so_far - n"), F.expr("n_so_far - 1")
 
@@ -69,7 +74,7 @@ def group_quantiles(counts: DataFrame, by: Sequence[str], fractions: Mapping[str
         high = F.min(F.when(last_rank * scale >= position, value))
         return F.when(low == high, low).otherwise(low + (high - low) * (F.max(position) % scale / scale))
 
-    ranked = running_totals(counts, by, ["value"], ["n"], Blocks.fit(counts, "value"))
+    ranked = running_totals(counts, by, ["value"], ["n"], Blocks.fit(counts, "value", rows=rows))
     return ranked.groupBy(*by).agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
 
 
@@ -77,5 +82,5 @@ def group_medians(df: DataFrame, column: ColumnLike, by: Sequence[str], output:
     """The exact median of every group that has a present value."""
     group = [f"group_{place}" for place in range(len(by))]
     values = df.select(*by, nan_to_null(column)).toDF(*group, "value").where("value IS NOT NULL")
-    counts = checkpoint(values.groupBy(*group, "value").agg(F.count("*").alias("n")))
-    return group_quantiles(counts, group, {output: MEDIAN}).toDF(*by, output)
+    counts, sums = checkpoint_with_sums(values.groupBy(*group, "value").agg(F.count("*").alias("n")))
+    return group_quantiles(counts, group, {output: MEDIAN}, sums["rows"]).toDF(*by, output)

@@ -33,11 +33,13 @@ def histogram_crosstab(histogram: Histogram, candidates: Sequence[str], below: i
     """``crosstab_percent`` of the first ``n`` candidates that have fewer than ``below`` values in a histogram."""
     distinct = dict(histogram.counts.groupBy("feature").agg(F.count_distinct("value")).collect())
     kept = [name for name in candidates if distinct.get(histogram.names.index(name), 0) < below][:n]
-    return _percentages(histogram.only(kept).counts, kept)
+    whole = F.col("value").try_cast("bigint")
+    level = F.when(whole == F.col("value"), whole.cast("string")).otherwise(F.col("value").cast("string"))
+    return _percentages(histogram.only(kept).counts.withColumn("value", level), kept)
 
 
 def _percentages(counts: DataFrame, features: NamedColumns) -> DataFrame:
-    percentages = counts.groupBy("feature", F.expr("string(value) AS level")).agg(
+    percentages = counts.groupBy("feature", F.col("value").alias("level")).agg(
         F.expr("sum(n) AS n"),
         F.expr("100D * sum(n * (1 - label)) / sum(n) AS negative_percent"),
         F.expr("100D * sum(n * label) / sum(n) AS positive_percent"),

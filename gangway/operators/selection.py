@@ -52,20 +52,21 @@ class _Bucket(NamedTuple):
 
 
 def order_statistics(
-    df: DataFrame, columns: NamedColumns, ranks: Callable[[int, int], Iterable[int]]
+    df: DataFrame, columns: NamedColumns, ranks: Callable[[int, int], Iterable[int]], weight: str | None = None
 ) -> dict[str, OrderStatistics]:
     """The values of each column at the ranks that ``ranks(present, missing)`` asks for. All columns share the scans.
 
-    The columns are either all whole numbers or all doubles without NaN; null means missing.
+    The columns are either all whole numbers or all doubles without NaN; null means missing. ``weight`` may name a
+    column that tells how many rows each stands for.
     """
     if not columns:
         return {}
     aliases = {name: f"value_{place}" for place, name in enumerate(columns)}
-    values = df.select(*named_columns(columns).values()).toDF(*aliases.values())
+    values = df.select(*named_columns(columns).values(), weight or F.lit(1)).toDF(*aliases.values(), "weight")
 
     found: dict[str, OrderStatistics] = {}
     searches: list[tuple[int, _Bucket]] = []
-    for column, counts in zip(values.columns, _count_by_magnitude(values)):
+    for column, counts in zip(aliases.values(), _count_by_magnitude(values)):
         present, missing = (pc.sum(counts[name], min_count=0).as_py() for name in ("present", "missing"))
         found[column] = OrderStatistics(present, missing)
         searches += [(rank, _locate(rank, column, counts, first=0)) for rank in ranks(present, missing)]
@@ -84,9 +85,9 @@ def order_statistics(
 
 def _count_by_magnitude(values: DataFrame) -> list[pa.Table]:
     """The first buckets of every column. Zero has no logarithm, and so a bucket of its own."""
-    value = F.col("value")
+    value, columns = F.col("value"), values.drop("weight").columns
     magnitude = F.rint(F.log(F.abs(value.cast("double"))) * BUCKETS_PER_LOG_UNIT)
-    return _count(_entries(values, values.columns), len(values.columns), value < 0, magnitude)
+    return _count(_entries(values, columns), len(columns), value < 0, magnitude)
 
 
 def _count_inside(values: DataFrame, buckets: Sequence[_Bucket]) -> list[pa.Table]:
@@ -100,7 +101,7 @@ def _count_inside(values: DataFrame, buckets: Sequence[_Bucket]) -> list[pa.Tabl
 
 
 def _entries(values: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
-    return values.select(F.posexplode(F.array(*columns)).alias("place", "value"))
+    return values.select(F.posexplode(F.array(*columns)).alias("place", "value"), "weight")
 
 
 def _count(entries: DataFrame, places: int, *bucket: Column) -> list[pa.Table]:
@@ -108,8 +109,8 @@ def _count(entries: DataFrame, places: int, *bucket: Column) -> list[pa.Table]:
     counts = entries.groupBy("place", *bucket).agg(
         F.min("value").alias("low"),
         F.max("value").alias("high"),
-        F.count("value").alias("present"),
-        F.count_if(F.isnull("value")).alias("missing"),
+        F.expr("sum(if(value IS NULL, 0, weight)) AS present"),
+        F.expr("sum(if(value IS NULL, weight, 0)) AS missing"),
     )
     ordered = counts.select("place", "low", "high", "present", "missing").toArrow().sort_by("low")
     return [ordered.filter(pc.equal(ordered["place"], place)) for place in range(places)]

@@ -5,7 +5,7 @@ zero-based position, which keeps the keys of later sorts and joins short.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gangway.functions.categories import as_level
 from gangway.functions.columns import ColumnLike, NamedColumns, as_column, name_at, named_columns, text_array
 from gangway.functions.numeric import finite_or_null
-from gangway.runtime import broadcast_at_most, checkpoint
+from gangway.runtime import broadcast_at_most, checkpoint_with_sums, collect_at_most, small_frame
 
 TWO_CLASSES_ONLY = "the label must have at most two classes"
 
@@ -49,11 +49,14 @@ def with_feature_names(summary: DataFrame, features: NamedColumns) -> DataFrame:
 class Histogram:
     """The number of rows ``n`` per ``feature``, ``label`` and exact ``value``.
 
-    It holds all that statistics of single features need, so any number of them cost one reading of the rows.
+    It holds all that statistics of single features need, so any number of them cost one reading of the rows. ``size``
+    is at least the number of rows of ``counts``, and ``class_moments`` is set by ``with_moments``.
     """
 
     counts: DataFrame
     names: Sequence[str]
+    size: int
+    class_moments: DataFrame | None = None
 
     @classmethod
     def of(
@@ -71,16 +74,29 @@ class Histogram:
         counts = feature_values(df, features, outcome).groupBy("feature", "label", "value").agg(F.count("*").alias("n"))
         if indicators:
             counts = counts.unionByName(_indicator_counts(df, list(indicators.values()), outcome, len(features)))
-        return cls(checkpoint(counts), [*features, *(indicators or ())])
+        stored, sums = checkpoint_with_sums(counts)
+        return cls(stored, [*features, *(indicators or ())], sums["rows"])
+
+    def with_moments(self) -> "Histogram":
+        """This histogram with its moments by class computed once, for several statistics that need them."""
+        rows = collect_at_most(moments := self.moments(), 2 * len(self.names), TWO_CLASSES_ONLY)
+        return replace(self, class_moments=small_frame(moments.sparkSession, rows, moments.schema))
 
     def only(self, names: Sequence[str]) -> "Histogram":
         """The histogram of some of the features."""
         places = F.lit([self.names.index(name) for name in names]).cast("array<int>")
-        renumbered = self.counts.withColumn("feature", F.array_position(places, F.col("feature")).cast("int") - 1)
-        return Histogram(renumbered.where("feature >= 0"), names)
+
+        def renumbered(table: DataFrame) -> DataFrame:
+            place = F.array_position(places, F.col("feature")).cast("int") - 1
+            return table.withColumn("feature", place).where("feature >= 0")
+
+        moments = None if self.class_moments is None else renumbered(self.class_moments)
+        return Histogram(renumbered(self.counts), names, self.size, moments)
 
     def moments(self, by: Sequence[str] = ("feature", "label")) -> DataFrame:
         """Like ``moments_of``. The variance sums squared distances from the mean, so it cannot cancel."""
+        if self.class_moments is not None and "label" in by:
+            return self.class_moments
         means = self.counts.groupBy(*by).agg(F.expr("sum(n * value) / sum(n) AS mean"))
         centred = self.counts.join(broadcast_at_most(means, 2 * len(self.names), TWO_CLASSES_ONLY), list(by))
         return centred.groupBy(*by, "mean").agg(

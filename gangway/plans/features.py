@@ -16,10 +16,11 @@ from gangway.operators.feature_encoder import FeatureEncoder, FeatureEncoderMode
 from gangway.operators.folds import FOLDS, SEED, assign_folds
 from gangway.operators.frames import require_columns, select_features, without_nans
 from gangway.operators.groups import group_size_lookup
-from gangway.operators.impute import group_median_lookup, impute_constant, most_frequent, neighbour_lookup
+from gangway.operators.impute import impute_constant, most_frequent, neighbour_lookup
 from gangway.operators.lookup import Lookup, attach
+from gangway.operators.quantiles import MEDIAN, group_quantiles
 from gangway.plans import passengers
-from gangway.runtime import in_parallel, spread, store
+from gangway.runtime import checkpoint_with_sums, in_parallel, spread, store
 from gangway.sources.tables import KEY, LABEL, LABELLED_PASSENGERS, PASSENGERS
 
 # Columns that have served their purpose once the features are derived.
@@ -32,7 +33,9 @@ def clean_missing(raw: DataFrame) -> DataFrame:
     Similarity is measured on the fares as given, before they are filled.
     """
     rows = _checked(raw)
-    ages, fares, port = in_parallel(rows.sparkSession, *(partial(learn, rows) for learn in (_ages, _fares, _port)))
+    ages, fares, port = in_parallel(
+        rows.sparkSession, partial(_ages, rows), lambda: _fares(*_fare_counts(rows)), partial(_port, rows)
+    )
     return _fill(attach(rows, ages, fares, row_key=KEY), port).withColumn("deck", passengers.deck())
 
 
@@ -58,14 +61,22 @@ def _ages(rows: DataFrame) -> Lookup:
     return neighbour_lookup(rows, KEY, "age", passengers.SIMILARITY_CELLS, passengers.SIMILARITY_AXIS)
 
 
-def _fares(rows: DataFrame) -> Lookup:
-    return group_median_lookup(rows, "fare", ["pclass"])
+def _fares(counts: DataFrame, size: int) -> Lookup:
+    present = counts.dropna().withColumnRenamed("fare", "value")
+    return Lookup.build(group_quantiles(present, ["pclass"], {"group_median": MEDIAN}, size), ["pclass"])
+
+
+def _fare_counts(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The number of rows ``n`` by class and fare, and that table's size. All statistics of fares come from it."""
+    counts, sums = checkpoint_with_sums(rows.groupBy("pclass", "fare").agg(F.count("*").alias("n")))
+    return counts, sums["rows"]
 
 
 def _fares_and_ranges(rows: DataFrame) -> tuple[Lookup, Bins]:
-    fares = _fares(rows)
-    filled = attach(rows, fares, row_key=KEY).select(F.coalesce("fare", "group_median").alias("fare"))
-    return fares, quantile_bins(filled, "fare", passengers.FARE_RANGES)
+    counts, size = _fare_counts(rows)
+    fares = _fares(counts, size)
+    filled = attach(counts, fares, row_key="fare").withColumn("fare", F.coalesce("fare", "group_median"))
+    return fares, quantile_bins(filled, "fare", passengers.FARE_RANGES, weight="n")
 
 
 def _port(rows: DataFrame) -> str | None:
@@ -89,7 +100,7 @@ def stored_features(raw: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Engineered labelled passengers and the encoder learned from them."""
+    """Labelled rows, such as engineered passengers, and the encoder learned from them."""
 
     engineered: DataFrame
     encoder: FeatureEncoderModel
@@ -102,12 +113,12 @@ class TrainingData:
         return cls(engineered, FeatureEncoder(passengers.MODEL_ROLES).fit(engineered))
 
     def encoded(self) -> DataFrame:
-        """The encoded passengers."""
+        """The encoded rows."""
         return self.encoder.transform(self.engineered)
 
     def encoded_in_folds(self, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-        """The encoded passengers with their ``fold``."""
-        return self.encoder.transform(assign_folds(self.engineered, KEY, folds, seed))
+        """The encoded rows with their ``fold``."""
+        return self.encoder.transform(assign_folds(self.engineered, self.encoder.roles.key, folds, seed))
 
 
 @dataclass(frozen=True)

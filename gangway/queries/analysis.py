@@ -49,7 +49,7 @@ def correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Correlate survival and its ten strongest raw features with one another, to reveal redundant ones."""
     rows = labelled(spark, tables)
     strongest = correlation.strongest_features(rows, RAW_NUMBERS, _raw_categories(), LABEL, analysis.TOP_BY_CORRELATION)
-    return correlation.correlation_matrix(rows, {**strongest, LABEL: LABEL})
+    return correlation.correlation_matrix(rows, {**strongest, LABEL: LABEL}, centred=True)
 
 
 def correlation_extremes(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,7 +78,7 @@ def top_correlations_wide(spark: SparkSession, tables: str) -> DataFrame:
 def class_density(spark: SparkSession, tables: str) -> DataFrame:
     """Give density curves of the six strongest raw numeric features, for survivors and for the others."""
     derived = {"family_size": passengers.family_size(), "fare_per_person": passengers.fare_per_person()}
-    histogram = Histogram.of(labelled(spark, tables), {**RAW_NUMBERS, **derived}, LABEL)
+    histogram = Histogram.of(labelled(spark, tables), {**RAW_NUMBERS, **derived}, LABEL).with_moments()
     correlations = correlation.histogram_correlation(histogram)
     strongest = top_feature_names(correlations, F.abs("correlation"), analysis.CHART_PANELS)
     return analysis.by_survival(density.class_density(histogram.only(strongest)))

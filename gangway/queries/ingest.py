@@ -42,6 +42,6 @@ def export_passengers_csv(
 def attach_outcomes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Give past passengers their latest reported outcome, and write those who have one as a new labelled table."""
     past, reports = (read_table(spark, tables, name) for name in ("passengers_past", "outcome_reports"))
-    attached = outcomes.attach_outcomes(past, reports)
+    attached = store(outcomes.attach_outcomes(past, reports))
     store(outcomes.newly_labelled(attached), f"{output_folder(spark, output)}/labelled")
     return attached.select(KEY, "pclass", "sex", LABEL, "reports", "conflicting")

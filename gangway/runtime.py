@@ -1,5 +1,6 @@
 """Durable intermediate results, concurrent jobs and size-checked collection."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -9,7 +10,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +48,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_with_sums(df: DataFrame, **summands: Column) -> tuple[DataFrame, dict[str, int]]:
+    """``checkpoint``, with its number of ``rows`` and the sums of whole-numbered expressions taken in the same job."""
+    sums = (F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in summands.items())
+    observed = df.observe("sums", F.count("*").alias("rows"), *sums)
+    stored = checkpoint(observed)
+    # An ``Observation`` would wait for a listener event, and a busy cluster may drop those.
+    return stored, json.loads(observed._jdf.queryExecution().observedMetrics().apply("sums").json())
+
+
 def store(df: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet, by default to a new shared path, and return the written table.
 

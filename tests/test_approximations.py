@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gangway.operators import density, information
+from gangway.operators import density, information, ordering
 from gangway.operators.summaries import Histogram
 from gangway.plans import passengers
 from gangway.queries import analysis, cleaning, evaluation, profiling
@@ -109,7 +109,23 @@ def test_densities(spark, tables):
 
 def test_mutual_information_even_with_small_blocks(spark, medium_tables, monkeypatch):
     monkeypatch.setattr(information, "VALUES_PER_ISOLATED_BLOCK", 500)
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_BLOCK", 500)
     exact = analysis.mutual_information(spark, medium_tables).checkpoint()
     estimated = analysis.approx_mutual_information(spark, medium_tables).checkpoint()
     assert by_key(estimated, "feature", "n") == by_key(exact, "feature", "n")
     assert by_key(estimated, "feature", "score") == pytest.approx(by_key(exact, "feature", "score"), abs=0.002)
+
+
+def test_a_mostly_missing_feature_keeps_its_score_beside_a_nearly_unique_one(spark, monkeypatch):
+    monkeypatch.setattr(information, "VALUES_PER_ISOLATED_BLOCK", 2000)
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_BLOCK", 300)
+    monkeypatch.setattr(ordering, "BLOCKS_PER_PARTITION", 25)
+    rows = spark.range(60_000).selectExpr(
+        "int(sin(id) + 2 * cos(id * id) > 0) AS label", "sin(id) AS dense", "if(id % 300 = 0, cos(id), NULL) AS sparse"
+    )
+    histogram = Histogram.of(rows, ["dense", "sparse"], "label")
+    exact = by_key(information.mutual_information(histogram), "feature", "score")
+    assert sorted(information.approx_mutual_information(histogram).collect()) == [
+        ("dense", 60_000, pytest.approx(exact["dense"], abs=0.002)),
+        ("sparse", 200, pytest.approx(exact["sparse"], abs=1e-9)),
+    ]

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from gangway.operators import neighbours
 from gangway.operators.impute import Medians, impute_constant, impute_group_median, impute_knn, impute_mode
 from tests import brute_force
 from tests.support import assert_rows, by_key, column
@@ -56,6 +57,26 @@ def test_a_crowd_of_different_but_tying_points_is_not_compared_in_pairs(spark):
     assert_rows(filled.where("id % 2 = 1").groupBy("value", "donor_ids").count(), [(4.0, [0, 2, 4, 6, 8], 100_000)])
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("keys", ["shuffled", "rising along the axis"])
+def test_a_crowded_stretch_of_the_axis_is_searched_in_bounded_blocks(frame, monkeypatch, keys):
+    rows = random_points(9, 900, lambda rng: 5 + rng.random() * 3e-4, cell=lambda rng: float(rng.random() < 0.1))
+    if keys != "shuffled":
+        rows = [(key, *row[1:]) for key, row in enumerate(sorted(rows, key=lambda row: row[-1]))]
+    search = neighbours._search
+
+    def search_small_block(block, *arguments):
+        # Beyond its own points, a block gets six donors of each of the four cells from either side.
+        if len(block) > 50 + 6 * 4 * 2:
+            raise MemoryError(f"a block has {len(block)} points")
+        return search(block, *arguments)
+
+    monkeypatch.setattr(neighbours, "_search", search_small_block)
+    monkeypatch.setattr(neighbours, "POINTS_PER_BLOCK", 50)
+    filled = impute_knn(frame(POINTS, rows), "key", "value", ["a", "b"], "axis").where("donor_ids IS NOT NULL")
+    assert by_key(filled, "key", "donor_ids") == brute_force.nearest_donors(rows, 5)
+
+
 def test_a_donor_without_a_position_is_at_distance_zero(frame):
     donors = [(None, 60.0), (8.0, 20.0), (9.0, 30.0), (10.0, 40.0), (11.0, 50.0), (12.0, 70.0)]
     rows = [(f"p{key}", age, 3, fare) for key, (fare, age) in enumerate([*donors, (8.0, None)])]

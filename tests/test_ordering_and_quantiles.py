@@ -44,7 +44,7 @@ def test_margins_reach_across_empty_blocks(frame):
     blocks = Blocks((10.0, 20.0, 30.0))
     rows = blocks.assign(frame("x int", [1, 2, 3, 31]), "x")
     upwards = [(x, block) for x in (2, 3) for block in (1, 2, 3)]
-    assert_rows(margins(rows, [], "x", 2, blocks), [*upwards, (31, 0), (31, 1), (31, 2)])
+    assert_rows(margins(rows, [], "x", 2, last_block=3), [*upwards, (31, 0), (31, 1), (31, 2)])
 
 
 @pytest.mark.parametrize("size", [1, 2, 7, 3000])
