@@ -1,8 +1,8 @@
 """Trained networks as a Spark ML stage that scores batches and streams."""
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from typing import Self
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
@@ -11,22 +11,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gangway.functions.columns import ColumnLike, as_column
-from gangway.functions.numeric import threshold
+from gangway.functions.numeric import DECISION_THRESHOLD, threshold
 from gangway.models.network import STANDARD, Architecture, Network, sigmoid
 from gangway.models.shards import Shards, feature_matrix
-from gangway.models.training import FIXED_LENGTH, Schedule, Trial, train
-from gangway.operators.ensemble import member_mean
+from gangway.models.training import Schedule, Trial, train
+from gangway.operators.ensemble import member_mean, weighted_member_mean
 from gangway.operators.feature_encoder import FEATURES
 from gangway.operators.metrics import UNDECIDED
 from gangway.persistence import SavableModel, State, TableReader
 from gangway.runtime import small_frame
 
+MEAN, WEIGHTED = COMBINATIONS = ("mean", "weighted")
+
 
 class NetworkClassifier(Estimator):
-    """Trains one network on the ``features`` of all labelled rows."""
+    """Trains one network on the ``features`` of all labelled rows, for as long as its scout improves."""
 
     def __init__(
-        self, key: str, label: str, architecture: Architecture = STANDARD, schedule: Schedule = FIXED_LENGTH
+        self, key: str, label: str, architecture: Architecture = STANDARD, schedule: Schedule = Schedule()
     ) -> None:
         super().__init__()
         self.key = key
@@ -43,19 +45,42 @@ class NetworkClassifier(Estimator):
 class NetworkEnsemble(SavableModel):
     """One or more trained networks.
 
-    ``transform`` adds their ``member_probabilities``, the mean ``probability`` and the ``prediction``.
+    ``transform`` adds their ``member_probabilities``, their ``probability`` and the ``prediction``, which is 1 strictly
+    above ``threshold``. The probability is the plain mean, or with the combination ``weighted`` the mean by
+    ``member_weights``. ``trained_with`` keeps the training job's options for the record.
     """
 
     networks: Sequence[Network]
+    member_weights: Sequence[float] | None = None
+    combination: str = MEAN
+    threshold: float = DECISION_THRESHOLD
+    trained_with: Mapping[str, Any] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         super().__post_init__()
         if not self.networks:
             raise ValueError("there are no trained models to predict with")
+        if self.combination not in COMBINATIONS:
+            raise ValueError(f"members are combined by {' or '.join(COMBINATIONS)}, not by {self.combination!r}")
+        weights = self.member_weights or ()
+        can_weigh = len(weights) == len(self.networks) and min(weights) >= 0 and any(weights)
+        if self.combination == WEIGHTED and not can_weigh:
+            raise ValueError("a weighted mean needs a weight for each network; train with a tuned decision")
+        if not 0 <= self.threshold <= 1:
+            raise ValueError(f"the threshold must be between 0 and 1, not {self.threshold}")
+
+    def deciding_by(self, combination: str | None = None, cut: float | None = None) -> Self:
+        """The same networks with another combination, another threshold, or both."""
+        changes = {"combination": combination, "threshold": cut}
+        return replace(self, **{name: value for name, value in changes.items() if value is not None})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = dataset.withColumn("member_probabilities", self.member_probabilities())
-        return with_prediction(scored, member_mean("member_probabilities"))
+        if self.combination == WEIGHTED:
+            mean = weighted_member_mean("member_probabilities", self.member_weights)
+        else:
+            mean = member_mean("member_probabilities")
+        return with_prediction(scored, mean, self.threshold)
 
     def member_probabilities(self, features: ColumnLike = FEATURES) -> Column:
         """Every network's probability, as an array. All networks share one transfer of the features."""
@@ -64,7 +89,7 @@ class NetworkEnsemble(SavableModel):
         @F.arrow_udf("array<double>")
         def score_with_all(rows: pa.Array) -> pa.Array:
             matrix = feature_matrix(rows).astype(np.float64)
-            scores = np.column_stack([_probabilities(network, matrix) for network in networks])
+            scores = np.column_stack([probabilities_of(network, matrix) for network in networks])
             return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(networks)), scores.ravel())
 
         return score_with_all(as_column(features).cast("array<float>"))
@@ -78,7 +103,7 @@ class NetworkEnsemble(SavableModel):
             scores = np.full(len(rows), UNDECIDED)
             for number, network in enumerate(networks, 1):
                 if len(chosen := np.flatnonzero(members.to_numpy() == number)):
-                    scores[chosen] = _probabilities(network, feature_matrix(rows.take(chosen)).astype(np.float64))
+                    scores[chosen] = probabilities_of(network, feature_matrix(rows.take(chosen)).astype(np.float64))
             return pa.array(scores)
 
         return score_with_one(as_column(member), as_column(features).cast("array<float>"))
@@ -86,7 +111,7 @@ class NetworkEnsemble(SavableModel):
     def score_held_out(self, shards: Shards) -> DataFrame:
         """``(key, fold, label, probability)`` of the sharded rows, each from the network with its fold's number."""
         networks = self.networks
-        return shards.score(lambda fold, matrix: _probabilities(networks[fold - 1], matrix.astype(np.float64)))
+        return shards.score(lambda fold, matrix: probabilities_of(networks[fold - 1], matrix.astype(np.float64)))
 
     def weight_importance(self, spark: SparkSession, feature_names: Sequence[str]) -> DataFrame:
         """Per feature: its first-layer ``weights`` by network, their mean size ``importance``, and its ``place``."""
@@ -96,7 +121,8 @@ class NetworkEnsemble(SavableModel):
         return table.withColumn("place", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
 
     def to_state(self) -> tuple[State, dict[str, DataFrame]]:
-        return {"networks": [{**asdict(network), "weights": network.weights.tolist()} for network in self.networks]}, {}
+        networks = [{**asdict(network), "weights": network.weights.tolist()} for network in self.networks]
+        return {**asdict(self), "networks": networks}, {}
 
     @classmethod
     def from_state(cls, state: State, table: TableReader) -> Self:
@@ -104,14 +130,14 @@ class NetworkEnsemble(SavableModel):
             shape = Architecture(tuple(map(tuple, architecture["paths"])), tuple(architecture["head"]))
             return Network(shape, inputs, np.float32(weights))
 
-        return cls([network(**saved) for saved in state["networks"]])
+        return cls(**{**state, "networks": [network(**saved) for saved in state["networks"]]})
 
 
-def with_prediction(df: DataFrame, probability: Column) -> DataFrame:
+def with_prediction(df: DataFrame, probability: Column, cut: float = DECISION_THRESHOLD) -> DataFrame:
     """Add ``probability`` and the 0/1 ``prediction`` it implies."""
-    return df.withColumn("probability", probability).withColumn("prediction", threshold("probability"))
+    return df.withColumn("probability", probability).withColumn("prediction", threshold("probability", cut))
 
 
-def _probabilities(network: Network, matrix: np.ndarray) -> np.ndarray:
+def probabilities_of(network: Network, matrix: np.ndarray) -> np.ndarray:
     """Computed in double and rounded to single precision, so that a row's place in its batch leaves no trace."""
     return np.nan_to_num(sigmoid(network.logits(matrix)), nan=UNDECIDED).astype(np.float32).astype(np.float64)

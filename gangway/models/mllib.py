@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from gangway.functions.columns import as_column, name_at
 from gangway.functions.losses import LABEL_SMOOTHING
 from gangway.models.classifier import NetworkClassifier, NetworkEnsemble, with_prediction
+from gangway.models.training import Schedule
 from gangway.operators.ensemble import member_mean
 from gangway.operators.feature_encoder import FEATURES
-from gangway.operators.folds import SEED
 from gangway.operators.metrics import accuracy
 from gangway.runtime import in_parallel
 
@@ -58,16 +58,16 @@ class DiverseEnsemble:
     KINDS = ("feed-forward network", "random forest", "logistic regression")
 
     @classmethod
-    def fit(cls, df: DataFrame, key: str, label: str, seed: int = SEED) -> "DiverseEnsemble":
+    def fit(cls, df: DataFrame, key: str, label: str, schedule: Schedule = Schedule()) -> "DiverseEnsemble":
         """Train the three members side by side."""
         vectors = _with_vector(df).select(_VECTOR, label)
         forest = RandomForestClassifier(
-            labelCol=label, numTrees=20, maxDepth=7, minInstancesPerNode=5, seed=seed, **_COLUMNS
+            labelCol=label, numTrees=20, maxDepth=7, minInstancesPerNode=5, seed=schedule.seed, **_COLUMNS
         )
         regression = LogisticRegression(labelCol=label, regParam=0.005, tol=1e-4, **_COLUMNS)
         network, *others = in_parallel(
             df.sparkSession,
-            lambda: NetworkClassifier(key, label).fit(df),
+            lambda: NetworkClassifier(key, label, schedule=schedule).fit(df),
             lambda: forest.fit(vectors),
             lambda: regression.fit(vectors),
         )

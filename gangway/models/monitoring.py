@@ -4,12 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gangway.models.network import sigmoid
-
-# Probabilities are tallied in this many equal bands, and those in one band count as tied for the ROC area.
-# The count is even, so 0.5 is an edge and the confusion counts are exact.
-BANDS = 4096
-TALLY_SIZE = 1 + 2 * BANDS
+TALLY_SIZE = 5
 
 
 class SplitMetrics(NamedTuple):
@@ -19,34 +14,28 @@ class SplitMetrics(NamedTuple):
     positives: int
     loss: float
     accuracy: float
-    roc_auc: float | None
     precision: float
     recall: float
     f1: float
 
 
 def tally(logits: np.ndarray, labels: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The summed loss, followed by row counts by label and probability band."""
+    """The summed loss, followed by row counts by label and prediction."""
     logits = logits.astype(np.float64)
     losses = np.logaddexp(0, logits) - targets * logits
-    bands = np.maximum(np.ceil(np.nan_to_num(sigmoid(logits), nan=0.5) * BANDS) - 1, 0)
-    return np.append(losses.sum(), np.bincount((labels * BANDS + bands).astype(np.intp), minlength=2 * BANDS))
+    return np.append(losses.sum(), np.bincount(2 * labels.astype(np.intp) + (logits > 0), minlength=4))
 
 
 def read_tally(totals: np.ndarray) -> SplitMetrics | None:
     """The metrics of a sum of tallies; ``None`` without rows."""
-    summed_loss, counts = totals[0], totals[1:].reshape(2, BANDS)
-    negatives, positives = counts
-    (tn, fp), (fn, tp) = counts.reshape(2, 2, -1).sum(axis=2).tolist()
+    summed_loss, tn, fp, fn, tp = totals.tolist()
     if not (n := tp + fp + fn + tn):
         return None
-    pairs = (tp + fn) * (tn + fp)
     return SplitMetrics(
         n=int(n),
         positives=int(tp + fn),
-        loss=float(summed_loss) / n,
+        loss=summed_loss / n,
         accuracy=(tp + tn) / n,
-        roc_auc=float(positives @ (negatives.cumsum() - negatives / 2)) / pairs if pairs else None,
         precision=tp / max(tp + fp, 1),
         recall=tp / max(tp + fn, 1),
         f1=2 * tp / max(2 * tp + fp + fn, 1),

@@ -25,25 +25,25 @@ VIEW = "view"
 
 # The number of shards follows the data, not the cluster, so the same rows give the same model on any cluster.
 MIN_SHARDS = 8
-ROWS_PER_SHARD = 1_000_000
+ROWS_PER_SHARD = 100_000
 ROWS_PER_STRETCH = 10_000
 # No task, and no collection, receives more than this many vectors per key.
 FAN_IN = 64
 
 _CODEC = "zstd"
-_CHUNKS = pa.schema({**dict.fromkeys([VIEW, FOLD, "stretch", "rows", "width"], pa.int32()), "packed": pa.binary()})
+_CHUNKS = pa.schema({**dict.fromkeys([VIEW, FOLD, "positives", "rows", "width"], pa.int32()), "packed": pa.binary()})
 _VECTORS = pa.schema([("key", pa.int32()), ("shard", pa.int64()), ("vector", pa.binary())])
 
 
 class Chunk(NamedTuple):
-    """The rows of one view and fold within a numbered stretch of a shard, as one compressed float32 buffer.
+    """The rows of one view and fold within a stretch of a shard, as one compressed float32 buffer.
 
     Passes then need no per-row conversion, and indicators, which are mostly zero, take almost no memory.
     """
 
     view: int
     fold: int
-    stretch: int
+    positives: int
     rows: int
     width: int
     packed: bytes
@@ -68,14 +68,24 @@ class Shards:
     """Labelled rows, shuffled into even partitions and packed as matrices. ``widths`` counts each view's features.
 
     ``stored`` holds the chunks with their rows' keys and outlives any executor; ``chunks`` caches them without keys.
+    ``sizes`` counts the rows of label 0 and of label 1 by view and fold.
     """
 
     stored: DataFrame
     chunks: DataFrame
     count: int
-    rows: int
     widths: dict[int, int]
-    folds: set[int]
+    sizes: dict[tuple[int, int], tuple[int, int]]
+
+    @property
+    def folds(self) -> set[int]:
+        """The folds that have rows."""
+        return {fold for _, fold in self.sizes}
+
+    def class_sizes(self, view: int, outside: int | None) -> dict[int, int]:
+        """The rows of each label that occurs in a view outside one fold."""
+        counts = [sizes for (own, fold), sizes in self.sizes.items() if own == view and fold != outside]
+        return {label: total for label, total in enumerate(map(sum, zip(*counts))) if total}
 
     def sum(self, work: Callable[[int, Iterator[Chunk]], Iterable[np.ndarray]]) -> list[np.ndarray]:
         """Run ``work(shard, chunks)`` on every shard and add up its first vectors, its second vectors, and so on.
@@ -113,9 +123,18 @@ class Shards:
         scored = self.stored.mapInArrow(on_shard, f"key {key_type}, {FOLD} int, label float, probability double")
         return scored.withColumn("label", F.col("label").cast("int"))
 
+    def expand(self, work: Callable[[Chunk], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """The rows that ``work`` makes of every chunk."""
+
+        def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in _chunks_in(batches):
+                yield from work(chunk)
+
+        return self.stored.drop("keys").mapInArrow(on_shard, schema)
+
 
 @contextmanager
-def sharded(df: DataFrame, key: str, label: str, seed: int) -> Iterator[Shards]:
+def sharded(df: DataFrame, key: str, label: str, seed: int, rows_per_shard: int = ROWS_PER_SHARD) -> Iterator[Shards]:
     """Lay out the labelled rows of ``df``, and keep them cached inside the block."""
     labelled = df.where(as_column(label).isNotNull())
     rows, mislabelled = labelled.agg(F.count("*"), F.count_if(~as_column(label).isin(0, 1))).first()
@@ -123,7 +142,7 @@ def sharded(df: DataFrame, key: str, label: str, seed: int) -> Iterator[Shards]:
         raise ValueError("there are no labelled rows to train on")
     if mislabelled:
         raise ValueError(f"{label} must be 0 or 1, but is something else in {mislabelled} rows")
-    count = MIN_SHARDS * math.ceil(rows / (MIN_SHARDS * ROWS_PER_SHARD))
+    count = MIN_SHARDS * math.ceil(rows / (MIN_SHARDS * rows_per_shard))
     selected = labelled.withColumns({name: F.lit(0) for name in (VIEW, FOLD) if name not in df.columns}).select(
         F.xxhash64(as_column(key), F.lit(seed)).alias("draw"),
         as_column(key).alias("key"),
@@ -137,22 +156,23 @@ def sharded(df: DataFrame, key: str, label: str, seed: int) -> Iterator[Shards]:
     stored = checkpoint(shuffled.mapInArrow(_pack, schema))
     chunks = stored.drop("keys").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        views, widths, folds = zip(*chunks.select(VIEW, "width", FOLD).distinct().collect())
-        yield Shards(stored, chunks, count, rows, dict(zip(views, widths)), set(folds))
+        groups = chunks.groupBy(VIEW, FOLD, "width").sum("rows", "positives").collect()
+        sizes = {(view, fold): (total - positives, positives) for view, fold, _, total, positives in groups}
+        yield Shards(stored, chunks, count, {group[VIEW]: group.width for group in groups}, sizes)
     finally:
         chunks.unpersist()
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     stretches = (stretch for batch in batches for stretch in pa.table(batch).to_batches(ROWS_PER_STRETCH))
-    for number, stretch in enumerate(stretches):
+    for stretch in stretches:
         chunks, keys = [], []
         for (view, fold), places in stretch.select([VIEW, FOLD]).to_pandas().groupby([VIEW, FOLD]).indices.items():
             # Views may differ in their number of features, so each gets its own matrix.
             rows = stretch.take(places)
-            features = feature_matrix(rows[FEATURES])
-            values = np.concatenate([rows["label"].to_numpy(), features.ravel()], dtype=np.float32)
-            chunks.append(Chunk(view, fold, number, *features.shape, pa.compress(values, _CODEC, asbytes=True)))
+            labels, features = rows["label"].to_numpy(), feature_matrix(rows[FEATURES])
+            packed = pa.compress(np.concatenate([labels, features.ravel()], dtype=np.float32), _CODEC, asbytes=True)
+            chunks.append(Chunk(view, fold, int(labels.sum()), *features.shape, packed))
             keys.append(rows["key"])
         by_chunk = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]), pa.concat_arrays(keys))
         yield pa.record_batch(list(zip(*chunks)), schema=_CHUNKS).append_column("keys", by_chunk)

@@ -1,12 +1,9 @@
 """Data-parallel training of feed-forward networks by model averaging (McMahan et al., 2017).
 
-A round is one Spark job: every shard improves its own copy of the weights by mini-batch steps, and the copies are
-averaged. Rows stay where they are and only weights move. All folds and all candidate shapes train in the same job, and
-the job also measures the weights it started from, so a whole cross-validation reads the data once per round.
-
-On a small table each round is a whole pass over the training rows. A large table needs few passes, but its copies drift
-apart within one, so there a pass is spread over several rounds that take the rows in turn. Training never ends before
-it has learned from every row, and the held-out metrics always cover the whole fold.
+A round is one Spark job and one whole pass over the training rows, at every table size: each shard improves its own
+copy of the weights by mini-batch steps, and the copies are averaged. Rows stay where they are and only weights move.
+All folds and all candidate shapes train in the same job, and the job also measures the weights it started from, so a
+whole cross-validation reads the data once per round.
 
 Spark ML's perceptron is not used because it has no label smoothing, class weights, penalties or validation hook, and
 needs several passes per iteration for each network.
@@ -16,8 +13,8 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cache, partial
-from typing import NamedTuple
+from functools import partial
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gangway.functions.losses import LABEL_SMOOTHING
 from gangway.models.monitoring import TALLY_SIZE, SplitMetrics, read_tally, tally
 from gangway.models.network import STANDARD, Architecture, Network
-from gangway.models.shards import ROWS_PER_STRETCH, Chunk, Shards, sharded
-from gangway.operators.folds import SEED
+from gangway.models.shards import ROWS_PER_SHARD, Chunk, Shards, sharded
+from gangway.operators.folds import SEED, weights_for_sizes
 from gangway.runtime import small_frame
 
 log = logging.getLogger(__name__)
 
-# A pass is split only into rounds that give each shard at least this many rows.
-MIN_ROWS_PER_ROUND = 2 * ROWS_PER_STRETCH
-# Batches grow with the rows of a round, which limits how far the copies drift apart before they are averaged.
-STEPS_PER_ROUND = 32
-MIN_BATCH_SIZE = 32
-MAX_BATCH_SIZE = 2048
+# A scout leaves out this share of the training rows, and is measured on them.
+SCOUT_SHARE = 0.2
 # The averaged weights move on by this share of their previous move (Hsu et al., 2019), which saves rounds.
 MOMENTUM = 0.7
 # Adam's decay rates for the mean and the square of the gradient, and its guard against division by zero.
@@ -50,8 +43,8 @@ class Schedule:
     A round stalls unless its held-out loss is below all earlier ones. The step halves after every ``halve_after``
     stalls in a row, and training ends after ``patience`` stalls in a row or ``max_rounds`` rounds.
 
-    With ``whole_passes`` every round learns from all training rows, however many there are. Training metrics cover one
-    round's rows, or with ``measure_all`` all training rows.
+    ``balanced`` replaces ``class_weights`` by those that make both classes of a network's training rows count equally.
+    Smaller ``rows_per_shard`` give more tasks, and fewer steps between two averagings.
     """
 
     max_rounds: int = 100
@@ -63,25 +56,25 @@ class Schedule:
     l1: float = 0.0
     l2: float = 0.0
     class_weights: Mapping[int, float] = field(default_factory=dict)
+    balanced: bool = False
     seed: int = SEED
-    whole_passes: bool = False
-    measure_all: bool = False
+    batch_size: int = 256
+    rows_per_shard: int = ROWS_PER_SHARD
 
     def __post_init__(self) -> None:
-        if min(self.max_rounds, self.patience, self.halve_after) < 1 or self.step_size <= 0:
-            raise ValueError("the round limit, the patience, the halving interval and the step size must be positive")
-
-
-# For networks without held-out rows to watch: few enough rounds not to overfit a small table.
-FIXED_LENGTH = Schedule(max_rounds=10, step_size=0.005)
+        counts = (self.max_rounds, self.patience, self.halve_after, self.batch_size, self.rows_per_shard)
+        if min(counts) < 1 or self.step_size <= 0:
+            raise ValueError("the numbers of rounds and of rows, and the step size, must be positive")
+        if min(self.l1, self.l2) < 0:
+            raise ValueError("penalties must not be negative")
 
 
 @dataclass(frozen=True)
 class Trial:
     """One network to train, from all rows of the given ``view`` outside the fold ``holdout``.
 
-    With ``blind`` or without a holdout, held-out labels have no influence at all: the trial runs for all rounds, and
-    only the last is measured and kept.
+    With ``blind`` or without a holdout, held-out labels have no influence at all. A *scout* then tells when to stop: a
+    twin that trains alongside on part of the training rows, and whose loss on the others counts as the held-out one.
     """
 
     architecture: Architecture = STANDARD
@@ -90,44 +83,72 @@ class Trial:
     view: int = 0
 
     @property
-    def watched(self) -> bool:
-        """Whether the held-out loss steers the step size and the stop."""
-        return self.holdout is not None and not self.blind
+    def scouted(self) -> bool:
+        """Whether a scout, and not the fold ``holdout``, steers the step size and the stop."""
+        return self.holdout is None or self.blind
 
 
 class Round(NamedTuple):
-    """The step size used in a round, and the metrics after it."""
+    """The step size used in a round, and the metrics after it.
+
+    ``loss`` steers training. It is the scout's or the held-out fold's, or without such rows the training loss.
+    """
 
     number: int
     step_size: float
+    loss: float
     train: SplitMetrics
     valid: SplitMetrics | None
 
-    @property
-    def loss(self) -> float:
-        """The held-out loss, or the training loss if no row is held out."""
-        return (self.valid or self.train).loss
+
+class _Order(NamedTuple):
+    """What the shards do for one run: measure ``weights`` if they are new, and take them one round further."""
+
+    # A row for the network, and a second for its scout if it has one.
+    weights: np.ndarray
+    # How they moved in the round that made them.
+    last_move: np.ndarray
+    round_no: int
+    step_size: float
+    # The step size of that round, if it is still to be recorded.
+    unrecorded_step: float | None = None
 
 
 @dataclass
 class Run:
-    """The course of one trial. ``network`` is that of the ``best`` round, the first with the lowest held-out loss."""
+    """The course of one trial. ``network`` is that of the ``best`` round, the first with the lowest loss."""
 
     trial: Trial
     schedule: Schedule
+    class_weights: Mapping[int, float]
     network: Network
+    order: _Order
     history: list[Round] = field(default_factory=list)
-    best: Round | None = None
+
+    @classmethod
+    def start(cls, trial: Trial, schedule: Schedule, shards: Shards) -> "Run":
+        """A run with random weights and no round yet."""
+        rng = np.random.default_rng([schedule.seed, trial.holdout or 0])
+        network = Network.initial(trial.architecture, shards.widths[trial.view], rng)
+        weights = np.tile(network.weights, (1 + trial.scouted, 1))
+        sizes = shards.class_sizes(trial.view, outside=trial.holdout)
+        class_weights = weights_for_sizes(sizes) if schedule.balanced else schedule.class_weights
+        return cls(trial, schedule, class_weights, network, _Order(weights, 0 * weights, 1, schedule.step_size))
 
     def __str__(self) -> str:
         rows = "all rows" if self.trial.holdout is None else f"all but fold {self.trial.holdout}"
-        outcome = f"loss {self.best.loss:.4f} after {self.best.number} of {self.rounds} updates" if self.best else "new"
+        outcome = f"loss {self.best.loss:.4f} after {self.best.number} of {self.rounds} passes" if self.best else "new"
         return f"network {self.trial.architecture.name} on {rows}: {outcome}"
 
+    @property
+    def best(self) -> Round | None:
+        """The first round with the lowest loss."""
+        return min(self.history, key=lambda entry: entry.loss, default=None)
+
     @property
     def rounds(self) -> int:
-        """The number of the last recorded round."""
-        return self.history[-1].number if self.history else 0
+        """The number of recorded rounds."""
+        return len(self.history)
 
     @property
     def stalls(self) -> int:
@@ -141,170 +162,156 @@ class Run:
 
     def step_after(self, step_size: float, stalls: int) -> float:
         """The step size that follows a round which used ``step_size`` and made ``stalls`` stalls in a row."""
-        if self.trial.watched and stalls and stalls % self.schedule.halve_after == 0:
+        if stalls and stalls % self.schedule.halve_after == 0:
             return min(step_size, max(step_size / 2, self.schedule.min_step_size))
         return step_size
 
-    def record(self, finished: Round, network: Network) -> None:
-        """Add a finished round, and keep its network if it is the best so far."""
-        self.history.append(finished)
-        if self.best is None or finished.loss < self.best.loss:
-            self.best, self.network = finished, network
-
+    def progress(self) -> dict[str, Any]:
+        """All that ``restore`` needs to go on from here, as a JSON document."""
+        weights, last_move, *rest = self.order
+        order = [weights.tolist(), last_move.tolist(), *rest]
+        return {"history": self.history, "kept": self.network.weights.tolist(), "order": order}
 
-class _Pace(NamedTuple):
-    """How many rounds make one pass, and how many rows one step."""
+    def restore(self, progress: Mapping[str, Any]) -> None:
+        """Go on from where another run of the same trial, schedule and rows was."""
+        weights, last_move, *rest = progress["order"]
+        self.order = _Order(np.float32(weights), np.float32(last_move), *rest)
+        self.network = replace(self.network, weights=np.float32(progress["kept"]))
+        self.history = [
+            Round(*head, SplitMetrics(*fitted), valid and SplitMetrics(*valid))
+            for *head, fitted, valid in progress["history"]
+        ]
 
-    rounds_per_pass: int
-    batch_size: int
-
-    @classmethod
-    def of(cls, shards: Shards, schedule: Schedule) -> "_Pace":
-        rows = shards.rows // (shards.count * len(shards.widths))
-        sure_rounds = 1 if schedule.whole_passes else min(schedule.patience, schedule.max_rounds)
-        rounds = max(min(rows // MIN_ROWS_PER_ROUND, sure_rounds), 1)
-        return cls(rounds, min(max(rows // (rounds * STEPS_PER_ROUND), MIN_BATCH_SIZE), MAX_BATCH_SIZE))
-
-
-class _Order(NamedTuple):
-    """What the shards do for one run: measure ``network`` if it is new, and take it one round further."""
 
-    trial: Trial
-    network: Network
-    round_no: int
-    step_size: float
-    # The step size of the round that made ``network``, if that round is still to be recorded.
-    unrecorded_step: float | None
-    # How the weights moved in that round.
-    last_move: np.ndarray | float = 0.0
-
-
-def train(
-    df: DataFrame,
-    key: str,
-    label: str,
-    trials: Sequence[Trial],
-    schedule: Schedule = Schedule(),
-    on_finish: Callable[[Run], None] = lambda run: None,
-) -> list[Run]:
+def train(df: DataFrame, key: str, label: str, trials: Sequence[Trial], schedule: Schedule = Schedule()) -> list[Run]:
     """Train one network per trial on the ``features`` of the labelled rows; holdouts need a ``fold`` column.
 
-    A run does not depend on which others share its jobs. ``on_finish`` gets each run as soon as it ends.
+    A run does not depend on which others share its jobs.
     """
-    with sharded(df, key, label, schedule.seed) as shards:
-        return train_on_shards(shards, trials, schedule, on_finish)
-
-
-def train_on_shards(
-    shards: Shards, trials: Sequence[Trial], schedule: Schedule, on_finish: Callable[[Run], None] = lambda run: None
-) -> list[Run]:
-    """``train`` on rows that are laid out already."""
-    pace, runs = _Pace.of(shards, schedule), []
-    for trial in trials:
-        rng = np.random.default_rng([schedule.seed, trial.holdout or 0])
-        runs.append(Run(trial, schedule, Network.initial(trial.architecture, shards.widths[trial.view], rng)))
-    active = [(run, _Order(run.trial, run.network, 1, schedule.step_size, None)) for run in runs]
-    while active:
-        totals = shards.sum(partial(_carry_out, [order for _, order in active], schedule, pace))
-        active = [(run, _advance(run, order, total)) for (run, order), total in zip(active, totals)]
-        for run in (run for run, _ in active if run.finished):
-            log.info("trained %s", run)
-            on_finish(run)
-        active = [(run, order) for run, order in active if not run.finished]
+    with sharded(df, key, label, schedule.seed, schedule.rows_per_shard) as shards:
+        return finish([Run.start(trial, schedule, shards) for trial in trials], shards)
+
+
+def finish(runs: list[Run], shards: Shards, on_round: Callable[[Run, Network], None] | None = None) -> list[Run]:
+    """Take new or restored runs to their end. After each of a run's rounds, ``on_round`` gets it and that network."""
+    while active := [run for run in runs if not run.finished]:
+        for run, totals in zip(active, shards.sum(partial(_carry_out, [replace(run, history=[]) for run in active]))):
+            rounds, measured = run.rounds, replace(run.network, weights=run.order.weights[0])
+            run.order = _advance(run, measured, totals)
+            if on_round and run.rounds > rounds:
+                on_round(run, measured)
+            if run.finished:
+                log.info("trained %s", run)
     return runs
 
 
-def _advance(run: Run, order: _Order, totals: np.ndarray) -> _Order:
+def _advance(run: Run, measured: Network, totals: np.ndarray) -> _Order:
     """Take in the shards' sums and give the run's next order.
 
     A round is trained before the previous one is known to have stalled, with the step size that a stall would bring.
     In the rare case that this guess changes the step wrongly, the round is repeated.
     """
-    train_tally, valid_tally, (rows,), weights = np.split(totals, np.cumsum([TALLY_SIZE, TALLY_SIZE, 1]))
+    order, (tallies, sums) = run.order, np.split(totals, [3 * TALLY_SIZE])
     if order.unrecorded_step is not None:
-        measured = Round(order.round_no - 1, order.unrecorded_step, read_tally(train_tally), read_tally(valid_tally))
-        run.record(measured, order.network)
+        fitted, valid, scouted = map(read_tally, tallies.reshape(3, -1))
+        steering = (scouted if run.trial.scouted else valid) or fitted
+        run.history.append(Round(order.round_no - 1, order.unrecorded_step, steering.loss, fitted, valid))
+        if not run.stalls:
+            run.network = measured
         due_step = run.step_after(order.unrecorded_step, run.stalls)
         if run.finished or due_step != order.step_size:
             return order._replace(step_size=due_step, unrecorded_step=None)
-    if not rows:
-        raise ValueError(f"no rows are left to train on outside fold {order.trial.holdout}")
+    rows, weights = np.split(sums.reshape(len(order.weights), -1), [1], axis=1)
+    if not rows.all():
+        raise ValueError(f"no rows are left to train on outside fold {run.trial.holdout}")
     moved = (weights / rows + MOMENTUM * order.last_move).astype(np.float32)
-    to_record = order.trial.watched or order.round_no == run.schedule.max_rounds
-    return _Order(
-        order.trial,
-        replace(order.network, weights=moved),
-        order.round_no + 1,
-        step_size=run.step_after(order.step_size, run.stalls + 1),
-        unrecorded_step=order.step_size if to_record else None,
-        # The first move mostly undoes the random start, and is not worth repeating.
-        last_move=moved - order.network.weights if order.round_no > 1 else 0.0,
-    )
+    # The first move mostly undoes the random start, and is not worth repeating.
+    last_move = (moved - order.weights) * (order.round_no > 1)
+    next_step = run.step_after(order.step_size, run.stalls + 1)
+    return _Order(moved, last_move, order.round_no + 1, next_step, unrecorded_step=order.step_size)
 
 
 class _Learner:
     """One shard's copy of one network, improved by Adam steps (Kingma and Ba, 2015) for the length of a round."""
 
-    def __init__(self, order: _Order, schedule: Schedule, pace: _Pace, shard: int) -> None:
-        self.order, self.schedule, self.pace, self.shard = order, schedule, pace, shard
-        self.network = replace(order.network, weights=order.network.weights.copy())
-        self.rng = np.random.default_rng([schedule.seed, order.trial.holdout or 0, order.round_no, shard])
-        self.mean, self.square = np.zeros((2, len(self.network.weights)), np.float32)
-        self.train_tally, self.valid_tally = np.zeros((2, TALLY_SIZE))
+    def __init__(self, run: Run, weights: np.ndarray, shard: int) -> None:
+        self.schedule, self.step_size = run.schedule, run.order.step_size
+        self.class_weights = np.float32([run.class_weights.get(label, 1.0) for label in (0, 1)])
+        self.received, self.network = (replace(run.network, weights=own) for own in (weights, weights.copy()))
+        self.rng = np.random.default_rng([run.schedule.seed, run.trial.holdout or 0, run.order.round_no, shard])
+        self.mean, self.square = np.zeros((2, len(weights)), np.float32)
         self.rows = self.steps = 0
 
-    def visit(self, chunk: Chunk, unpack: Callable[[], tuple[np.ndarray, np.ndarray]]) -> None:
-        """Measure the ordered network on the chunk and learn from it, as far as either is due in this round."""
-        order, schedule = self.order, self.schedule
-        held_out = chunk.fold == order.trial.holdout
-        has_turn = (self.shard + chunk.stretch - order.round_no) % self.pace.rounds_per_pass == 0
-        if order.unrecorded_step is not None and (held_out or has_turn or schedule.measure_all):
-            labels, features = unpack()
-            split = self.valid_tally if held_out else self.train_tally
-            split += tally(order.network.logits(features), labels, self._targets(labels))
-        if has_turn and not held_out and order.round_no <= schedule.max_rounds:
-            self._learn(*unpack())
-
-    def sums(self) -> np.ndarray:
-        """Both tallies, the rows learned from, and the new weights multiplied by those rows."""
-        return np.concatenate([self.train_tally, self.valid_tally, [self.rows], self.rows * self.network.weights])
+    def measure(self, labels: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """The tally of the weights that the round started from."""
+        return tally(self.received.logits(features), labels, self._targets(labels))
 
-    def _targets(self, labels: np.ndarray) -> np.ndarray:
-        return labels * (1 - self.schedule.smoothing) + self.schedule.smoothing / 2
-
-    def _learn(self, labels: np.ndarray, features: np.ndarray) -> None:
-        schedule, batch_size, targets = self.schedule, self.pace.batch_size, self._targets(labels)
-        weights = np.float32([schedule.class_weights.get(label, 1.0) for label in (0, 1)])[labels.astype(np.intp)]
+    def learn(self, labels: np.ndarray, features: np.ndarray) -> None:
+        """Take one step per batch of the rows."""
+        schedule, targets, weights = self.schedule, self._targets(labels), self.class_weights[labels.astype(np.intp)]
         self.rows += len(labels)
-        for batch in np.array_split(self.rng.permutation(len(labels)), math.ceil(len(labels) / batch_size)):
+        for batch in np.array_split(self.rng.permutation(len(labels)), math.ceil(len(labels) / schedule.batch_size)):
             shares = weights[batch] / len(batch)
             gradient = self.network.gradient(features[batch], targets[batch], shares, schedule.l1, schedule.l2)
             # A few leftover rows must not pull as hard as a full batch.
-            self._step(gradient * (len(batch) / batch_size))
+            self._step(gradient * (len(batch) / schedule.batch_size))
+
+    def sums(self) -> np.ndarray:
+        """The rows learned from, and the new weights multiplied by them."""
+        return np.append(self.rows, self.rows * self.network.weights)
+
+    def _targets(self, labels: np.ndarray) -> np.ndarray:
+        return labels * (1 - self.schedule.smoothing) + self.schedule.smoothing / 2
 
     def _step(self, gradient: np.ndarray) -> None:
         self.steps += 1
         self.mean += (1 - ADAM_BETA_1) * (gradient - self.mean)
         self.square += (1 - ADAM_BETA_2) * (gradient * gradient - self.square)
-        size = self.order.step_size * math.sqrt(1 - ADAM_BETA_2**self.steps) / (1 - ADAM_BETA_1**self.steps)
+        size = self.step_size * math.sqrt(1 - ADAM_BETA_2**self.steps) / (1 - ADAM_BETA_1**self.steps)
         self.network.weights[:] -= size * self.mean / (np.sqrt(self.square) + ADAM_EPSILON)
 
 
-def _carry_out(
-    orders: Sequence[_Order], schedule: Schedule, pace: _Pace, shard: int, chunks: Iterator[Chunk]
-) -> list[np.ndarray]:
-    """Carry out all orders on one shard. A chunk is unpacked at most once, and only if some order needs it."""
-    learners = [_Learner(order, schedule, pace, shard) for order in orders]
+class _Pass:
+    """One run's round on one shard."""
+
+    def __init__(self, run: Run, shard: int) -> None:
+        self.trial, self.measures = run.trial, run.order.unrecorded_step is not None
+        self.learner, *self.scouts = (_Learner(run, weights, shard) for weights in run.order.weights)
+        self.fitted, self.valid, self.scouted = np.zeros((3, TALLY_SIZE))
+
+    def visit(self, fold: int, labels: np.ndarray, features: np.ndarray) -> None:
+        """Measure the ordered weights on a chunk of shuffled rows, and learn from it unless it is held out."""
+        held_out = fold == self.trial.holdout
+        if self.measures:
+            split = self.valid if held_out else self.fitted
+            split += self.learner.measure(labels, features)
+        if held_out:
+            return
+        self.learner.learn(labels, features)
+        aside = int(SCOUT_SHARE * len(labels))
+        for scout in self.scouts:
+            self.scouted += scout.measure(labels[:aside], features[:aside])
+            scout.learn(labels[aside:], features[aside:])
+
+    def sums(self) -> np.ndarray:
+        """The three tallies, then the sums of the network and of its scout."""
+        learned = (learner.sums() for learner in (self.learner, *self.scouts))
+        return np.concatenate([self.fitted, self.valid, self.scouted, *learned])
+
+
+def _carry_out(runs: Sequence[Run], shard: int, chunks: Iterator[Chunk]) -> list[np.ndarray]:
+    """Carry out all runs' orders on one shard, unpacking each chunk once."""
+    passes = [_Pass(run, shard) for run in runs]
     for chunk in chunks:
-        unpack = cache(chunk.unpack)
-        for learner in learners:
-            if learner.order.trial.view == chunk.view:
-                learner.visit(chunk, unpack)
-    return [learner.sums() for learner in learners]
+        if readers := [own for own in passes if own.trial.view == chunk.view]:
+            rows = chunk.unpack()
+            for reader in readers:
+                reader.visit(chunk.fold, *rows)
+    return [own.sums() for own in passes]
 
 
 def history_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
-    """One row per run, round and split (``train`` or ``valid``) with the monitored metrics."""
+    """One row per run, round and split (``train`` or ``valid``) with the metrics over all of the split's rows."""
     rows = [
         (run.trial.holdout, entry.number, split, entry.step_size, entry is run.best, *metrics)
         for run in runs
@@ -313,5 +320,5 @@ def history_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
         if metrics is not None
     ]
     schema = """fold int, round_no int, split string, step_size double, is_best boolean, n bigint, positives bigint,
-        loss double, accuracy double, roc_auc double, precision double, recall double, f1 double"""
+        loss double, accuracy double, precision double, recall double, f1 double"""
     return small_frame(spark, rows, schema)

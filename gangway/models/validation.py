@@ -1,23 +1,30 @@
 """Cross-validation of networks. Tables come with their ``fold`` column, see ``assign_folds``."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from statistics import fmean, pstdev
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gangway.functions.columns import as_column
 from gangway.functions.losses import CROSS_ENTROPY_MARGIN
-from gangway.models.classifier import NetworkEnsemble, with_prediction
-from gangway.models.network import STANDARD, Architecture
-from gangway.models.shards import VIEW, sharded
-from gangway.models.training import FIXED_LENGTH, Run, Schedule, Trial, history_table, train, train_on_shards
-from gangway.operators.feature_encoder import FEATURES, ColumnRoles, FeatureEncoder
+from gangway.models.classifier import WEIGHTED, NetworkEnsemble, probabilities_of, with_prediction
+from gangway.models.network import STANDARD, Architecture, Network
+from gangway.models.shards import VIEW, Chunk, Shards, sharded
+from gangway.models.training import Run, Schedule, Trial, finish, history_table, train
+from gangway.operators.curves import roc_auc
+from gangway.operators.ensemble import member_mean
+from gangway.operators.feature_encoder import FEATURES, ColumnRoles, FeatureEncoder, FeatureEncoderModel
 from gangway.operators.folds import FOLD, FOLDS, fold_split
 from gangway.operators.frames import union_all
+from gangway.operators.metrics import threshold_sweep
 from gangway.runtime import in_parallel, small_frame
 
 
@@ -25,13 +32,23 @@ from gangway.runtime import in_parallel, small_frame
 class CrossValidation:
     """The outcome of a cross-validation.
 
-    ``ensemble`` holds the networks in fold order, and ``history`` the metrics of every fold, round and split.
-    ``held_out`` has each labelled row's key, fold and label, and its held-out ``probability`` and ``prediction``.
+    ``runs`` and ``ensemble`` are in fold order, and ``history`` has the metrics of every fold, round and split.
+    ``held_out`` has each labelled row's key, fold and ``label``, and its held-out ``probability`` and ``prediction``.
     """
 
+    runs: Sequence[Run]
     ensemble: NetworkEnsemble
     history: DataFrame
     held_out: DataFrame
+    label: str
+
+    def with_tuned_decision(self) -> "CrossValidation":
+        """Weigh each network by its best held-out accuracy, and cut where all held-out rows are predicted best."""
+        weights = [max((own.valid.accuracy for own in run.history if own.valid), default=0.0) for run in self.runs]
+        scored = self.held_out.select(as_column(self.label).alias("label"), "probability")
+        cut = threshold_sweep(scored).where("is_best").first().threshold
+        ensemble = replace(self.ensemble, member_weights=weights, combination=WEIGHTED, threshold=cut)
+        return replace(self, ensemble=ensemble, held_out=with_prediction(self.held_out, F.col("probability"), cut))
 
 
 def cross_validate(
@@ -41,17 +58,45 @@ def cross_validate(
     folds: int = FOLDS,
     architecture: Architecture = STANDARD,
     schedule: Schedule = Schedule(),
+    roc_history: bool = False,
 ) -> CrossValidation:
-    """Per fold, train a fresh network on the other folds, stopping early by the fold's own loss."""
-    numbers = range(1, folds + 1)
-    with sharded(encoded, key, label, schedule.seed) as shards:
+    """Per fold, train a fresh network on the other folds, stopping early by the fold's own loss.
+
+    ``roc_history`` adds the exact ``roc_auc`` of every round and split to the history.
+    """
+    numbers, by_fold = range(1, folds + 1), defaultdict(list)
+    with sharded(encoded, key, label, schedule.seed, schedule.rows_per_shard) as shards:
         if not shards.folds <= set(numbers):
             raise ValueError(f"every labelled row needs a fold from 1 to {folds}")
-        runs = train_on_shards(shards, [Trial(architecture, fold) for fold in numbers], schedule)
+        runs = [Run.start(Trial(architecture, fold), schedule, shards) for fold in numbers]
+        finish(runs, shards, lambda run, network: by_fold[run.trial.holdout].append(network))
     ensemble = NetworkEnsemble([run.network for run in runs])
     scored = ensemble.score_held_out(shards).toDF(key, FOLD, label, "probability")
     history = history_table(encoded.sparkSession, runs)
-    return CrossValidation(ensemble, history, with_prediction(scored, F.col("probability")))
+    if roc_history:
+        history = history.join(_roc_areas(shards, by_fold), [FOLD, "round_no", "split"])
+    return CrossValidation(runs, ensemble, history, with_prediction(scored, F.col("probability")), label)
+
+
+def _roc_areas(shards: Shards, by_fold: Mapping[int, Sequence[Network]]) -> DataFrame:
+    """``roc_auc`` by fold, round and split, from each fold's networks in the order of their rounds.
+
+    An area needs the rows' ranks, which shards cannot tally, so every network scores every row again.
+    """
+    networks = [(fold, number, network) for fold, own in by_fold.items() for number, network in enumerate(own, 1)]
+
+    def score(chunk: Chunk) -> Iterator[pa.RecordBatch]:
+        labels, features = chunk.unpack()
+        labels, features = labels.astype(np.int32), features.astype(np.float64)
+        for place, (fold, _, network) in enumerate(networks):
+            curve = np.full(chunk.rows, 2 * place + (chunk.fold == fold), np.int32)
+            yield pa.record_batch({"curve": curve, "label": labels, "probability": probabilities_of(network, features)})
+
+    names = [(fold, number, split) for fold, number, _ in networks for split in ("train", "valid")]
+    schema = f"curve int, {FOLD} int, round_no int, split string"
+    curves = small_frame(shards.stored.sparkSession, [(place, *name) for place, name in enumerate(names)], schema)
+    areas = roc_auc(shards.expand(score, "curve int, label int, probability double"), ["curve"])
+    return curves.join(areas, "curve").drop("curve")
 
 
 def cross_fit(df: DataFrame, estimator: Estimator, folds: int = FOLDS) -> tuple[list[Model], DataFrame]:
@@ -64,26 +109,66 @@ def cross_fit(df: DataFrame, estimator: Estimator, folds: int = FOLDS) -> tuple[
     return models, union_all(model.transform(rows) for model, rows in zip(models, validation))
 
 
+@dataclass(frozen=True)
+class RefittedFolds:
+    """Per fold, an encoder and a network that were learned from the other folds alone.
+
+    Nothing leaks: a fold's labels reach neither its target codes nor the decision when to stop. ``extra`` may name an
+    array column with one further feature for each fold's network.
+    """
+
+    encoders: Sequence[FeatureEncoderModel]
+    networks: Sequence[Network]
+    extra: str | None = None
+
+    @classmethod
+    def fit(
+        cls,
+        df: DataFrame,
+        roles: ColumnRoles,
+        folds: int = FOLDS,
+        architecture: Architecture = STANDARD,
+        schedule: Schedule = Schedule(),
+        extra: str | None = None,
+    ) -> "RefittedFolds":
+        """The folds' encodings are laid out together, so the networks still share their Spark jobs."""
+        numbers, untrained = range(1, folds + 1), cls(cross_fit(df, FeatureEncoder(roles), folds)[0], (), extra)
+        views = union_all(
+            untrained._encode(df, fold).select(roles.key, roles.label, FOLD, FEATURES, F.lit(fold).alias(VIEW))
+            for fold in numbers
+        )
+        trials = [Trial(architecture, holdout=fold, blind=True, view=fold) for fold in numbers]
+        runs = train(views, roles.key, roles.label, trials, schedule)
+        return replace(untrained, networks=[run.network for run in runs])
+
+    def held_out(self, df: DataFrame) -> DataFrame:
+        """Every training row encoded and scored by the encoder and the network that did not see it."""
+        encoded = union_all(self._encode(fold_split(df, fold)[1], fold) for fold in range(1, len(self.encoders) + 1))
+        return with_prediction(encoded, NetworkEnsemble(self.networks).member_probability(FOLD))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add the networks' ``member_probabilities``, their mean ``probability`` and ``prediction``."""
+        encoded, members = df, []
+        for fold, network in enumerate(self.networks, 1):
+            encoded = self._encode(encoded, fold).withColumnRenamed(FEATURES, f"_features_{fold}")
+            members.append(NetworkEnsemble([network]).member_probabilities(f"_features_{fold}"))
+        scored = encoded.select(*map(as_column, df.columns), F.concat(*members).alias("member_probabilities"))
+        return with_prediction(scored, member_mean("member_probabilities"))
+
+    def _encode(self, df: DataFrame, fold: int) -> DataFrame:
+        encoded = self.encoders[fold - 1].transform(df)
+        return encoded.withColumn(FEATURES, F.concat(FEATURES, F.slice(self.extra, fold, 1))) if self.extra else encoded
+
+
 def cross_validate_refit(
     df: DataFrame,
     roles: ColumnRoles,
     folds: int = FOLDS,
     architecture: Architecture = STANDARD,
-    schedule: Schedule = FIXED_LENGTH,
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
-    """Every row encoded and scored by an encoder and a network that were learned from the other folds alone.
-
-    Nothing leaks: a fold's labels reach neither its target codes nor the decision when to stop. The encodings are laid
-    out together, so the networks still share their Spark jobs.
-    """
-    encoders, held_out = cross_fit(df, FeatureEncoder(roles), folds)
-    trials = [Trial(architecture, holdout=fold, blind=True, view=fold) for fold in range(1, folds + 1)]
-    views = union_all(
-        encoder.transform(df).select(roles.key, roles.label, FOLD, FEATURES, F.lit(fold).alias(VIEW))
-        for fold, encoder in enumerate(encoders, 1)
-    )
-    runs = train(views, roles.key, roles.label, trials, schedule)
-    return with_prediction(held_out, NetworkEnsemble([run.network for run in runs]).member_probability(FOLD))
+    """Every row encoded and scored by an encoder and a network that were learned from the other folds alone."""
+    return RefittedFolds.fit(df, roles, folds, architecture, schedule).held_out(df)
 
 
 @dataclass(frozen=True)
@@ -121,11 +206,11 @@ def tune(
     label: str,
     candidates: Sequence[Architecture],
     folds: int = FOLDS,
-    schedule: Schedule = FIXED_LENGTH,
+    schedule: Schedule = Schedule(),
 ) -> Tuning:
     """Cross-validate several shapes on the same folds, and in the same passes over the data.
 
-    All shapes train equally long. Stopping each at its best held-out round would flatter the least steady one.
+    Scouts tell when to stop. Stopping at the best round on the scored fold would flatter the least steady shape.
     """
     trials = [Trial(shape, fold, blind=True) for shape in candidates for fold in range(1, folds + 1)]
     runs = train(encoded, key, label, trials, schedule)

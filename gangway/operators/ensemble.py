@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gangway.functions.columns import ColumnLike, as_column
-from gangway.functions.numeric import DECISION_THRESHOLD, nan_to_null, ratio, threshold
+from gangway.functions.numeric import DECISION_THRESHOLD, nan_to_null, number_array, ratio, threshold
 from gangway.operators.lookup import Lookup, attach
 from gangway.runtime import small_frame
 
@@ -20,44 +20,52 @@ WEIGHTED_THRESHOLD = 0.3
 PROBABILITY_BANDS = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
 
 
-def distinct_scores(scores: DataFrame, key: str) -> DataFrame:
-    """One row per key and model, with null in place of NaN."""
-    return scores.select(key, "model_id", nan_to_null("probability").alias("probability")).distinct()
+def member_scores() -> Column:
+    """An aggregate giving ``scores``: one ``model_id`` and ``probability`` per model, in order, with null for NaN.
 
-
-def as_member_scores(scored: DataFrame, key: str) -> DataFrame:
-    """The array ``member_probabilities`` of a live ensemble as rows of scores, with models numbered from 1."""
-    members = scored.select(key, F.posexplode("member_probabilities").alias("place", "probability"))
-    return members.select(key, (F.col("place") + 1).alias("model_id"), "probability")
+    Repeats vanish before the shuffle, so the list is as small as the ensemble however many rows a key has.
+    """
+    score = F.struct("model_id", nan_to_null("probability").alias("probability"))
+    return F.sort_array(F.collect_set(F.when(F.isnotnull("model_id"), score))).alias("scores")
 
 
 def member_mean(probabilities: ColumnLike) -> Column:
     """The mean of an array of member probabilities; null if it is empty or holds a null."""
     members = as_column(probabilities)
-    mean = ratio(F.aggregate(members, F.lit(0.0), lambda total, p: total + p), F.size(members))
+    return _settled(ratio(_total(members), F.size(members)), F.array_min(members), F.array_max(members))
+
+
+def weighted_member_mean(probabilities: ColumnLike, weights: Column | Sequence[float]) -> Column:
+    """``member_mean`` by one weight per member; also null if the weights add up to 0."""
+    members, weights = as_column(probabilities), weights if isinstance(weights, Column) else number_array(weights)
+    mean = ratio(_total(F.zip_with(members, weights, lambda p, weight: p * weight)), _total(weights))
     return _settled(mean, F.array_min(members), F.array_max(members))
 
 
-def _settled(mean: Column, lowest: Column, highest: Column) -> Column:
-    """A mean without the last-digit noise of summing, so that the order of rows cannot tip it over a threshold."""
-    return F.when(mean.isNotNull() & (lowest == highest), lowest).otherwise(F.rint(mean * 1e15) / 1e15)
+def member_deviation(probabilities: ColumnLike) -> Column:
+    """The population standard deviation of an array of member probabilities; null like their mean."""
+    members = as_column(probabilities)
+    mean = ratio(_total(members), F.size(members))
+    return F.sqrt(ratio(_total(F.transform(members, lambda p: (p - mean) ** 2)), F.size(members)))
 
 
-def _if_complete(statistic: Column) -> Column:
-    return F.when(F.count("probability") == F.count("*"), statistic)
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _combined(mean: Column) -> Column:
-    return _if_complete(_settled(mean, F.min("probability"), F.max("probability"))).alias("probability")
+def _settled(mean: Column, lowest: Column, highest: Column) -> Column:
+    """A mean without the last-digit noise of summing, so that the order of rows cannot tip it over a threshold."""
+    return F.when(mean.isNotNull() & (lowest == highest), lowest).otherwise(F.rint(mean * 1e15) / 1e15)
 
 
 def ensemble_predict(scores: DataFrame, key: str, cut: float = DECISION_THRESHOLD) -> DataFrame:
     """Per key: ``members``, mean ``probability``, its population deviation ``uncertainty``, and ``prediction``."""
-    members = distinct_scores(scores, key)
-    combined = members.groupBy(key).agg(
-        F.count("*").cast("int").alias("members"),
-        _combined(F.avg("probability")),
-        _if_complete(F.stddev_pop("probability")).alias("uncertainty"),
+    members = F.col("scores.probability")
+    combined = scores.groupBy(key).agg(member_scores()).select(
+        key,
+        F.size(members).alias("members"),
+        member_mean(members).alias("probability"),
+        member_deviation(members).alias("uncertainty"),
     )
     return combined.withColumn("prediction", threshold("probability", cut))
 
@@ -71,22 +79,22 @@ def ensemble_uncertainty(
 
 def ensemble_weighted(scores: DataFrame, key: str, weights: DataFrame, cut: float = WEIGHTED_THRESHOLD) -> DataFrame:
     """A weighted mean by a table ``(model_id, weight)``. A model that the table lacks weighs 1."""
-    weighted = attach(distinct_scores(scores, key), Lookup.build(weights, ["model_id"]), row_key=key)
-    weight = F.coalesce("weight", F.lit(1.0))
-    mean = ratio(F.sum(weight * F.col("probability")), F.sum(weight))
-    combined = weighted.groupBy(key).agg(
-        F.count("*").cast("int").alias("members"),
-        F.sum(weight).alias("weight_sum"),
-        _combined(mean),
+    weighted = attach(scores, Lookup.build(weights, ["model_id"], defaults={"weight": F.lit(1.0)}), row_key=key)
+    score = F.struct("model_id", nan_to_null("probability").alias("probability"), "weight")
+    combined = weighted.groupBy(key).agg(F.sort_array(F.collect_set(score)).alias("scores")).select(
+        key,
+        F.size("scores").alias("members"),
+        _total(F.col("scores.weight")).alias("weight_sum"),
+        weighted_member_mean(F.col("scores.probability"), F.col("scores.weight")).alias("probability"),
     )
     return combined.withColumn("prediction", threshold("probability", cut))
 
 
 def compare_with_members(scores: DataFrame, key: str, outcomes: DataFrame, label: str) -> DataFrame:
     """Per model, over its rows with a known label: its accuracy, the ensemble's, and how often the two agree."""
-    members = distinct_scores(scores, key)
-    verdicts = ensemble_predict(scores, key).select(key, F.col("prediction").alias("ensemble"))
-    compared = members.join(verdicts.join(outcomes.select(key, label), key), key)
+    gathered = scores.groupBy(key).agg(member_scores()).join(outcomes.select(key, label), key)
+    verdicts = gathered.withColumn("ensemble", threshold(member_mean(F.col("scores.probability"))))
+    compared = verdicts.select(as_column(label), "ensemble", F.inline("scores"))
     member, ensemble, actual = threshold("probability"), F.col("ensemble"), as_column(label)
     return compared.groupBy("model_id").agg(
         F.count("*").alias("n"),

@@ -1,5 +1,7 @@
 """Repeatable cross-validation folds and balanced class weights."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,11 @@ def balanced_weights(df: DataFrame, label: str) -> dict[int, float]:
     """Per class, the weight ``rows / (classes * rows of the class)``, which makes all classes count equally."""
     counts = df.where(as_column(label).isNotNull()).groupBy(label).count()
     sizes = dict(collect_at_most(counts, MAX_CLASSES, f"{label} has too many values to be a class label"))
+    return weights_for_sizes(sizes)
+
+
+def weights_for_sizes(sizes: Mapping[int, int]) -> dict[int, float]:
+    """``balanced_weights`` from the number of rows of each class."""
     return {value: sum(sizes.values()) / (len(sizes) * size) for value, size in sizes.items()}
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gangway.functions.columns import ColumnLike, as_column
 from gangway.functions.numeric import ratio
+from gangway.operators.folds import FOLD
 from gangway.operators.lookup import Lookup, attach
 from gangway.runtime import in_parallel
 
@@ -55,6 +56,26 @@ def group_outcome_rate(df: DataFrame, key: str, group: Sequence[str], label: str
     return joined.withColumns({"labelled_peers": peers, "peer_rate": rate}).drop("_rows", "_positives")
 
 
+def group_rates_by_fold(
+    df: DataFrame, key: str, group: Sequence[str], label: str, folds: int, output: str
+) -> DataFrame:
+    """Add a list with, for each ``fold`` in turn, the rate of ``group_outcome_rate`` if that fold had no labels.
+
+    All folds share one aggregation and one join.
+    """
+    known = [F.when(F.col(FOLD) != fold, as_column(label)) for fold in range(1, folds + 1)]
+    sums = F.array(*map(F.count, known)).alias("_rows"), F.array(*map(F.sum, known)).alias("_positives")
+    totals = df.dropna(subset=[*group, label]).groupBy(*group).agg(*sums)
+    lookup, priors = in_parallel(df.sparkSession, lambda: Lookup.build(totals, group), df.agg(*map(F.avg, known)).first)
+
+    def rate(place: int, own: Column) -> Column:
+        peers = F.col("_rows")[place] - own.isNotNull().cast("int")
+        return F.coalesce(ratio(F.col("_positives")[place] - F.coalesce(own, F.lit(0)), peers), F.lit(priors[place]))
+
+    rates = F.array(*(rate(place, own) for place, own in enumerate(known)))
+    return attach(df, lookup, row_key=key).withColumn(output, rates).drop("_rows", "_positives")
+
+
 def latest(value: ColumnLike, order: Sequence[str]) -> Column:
     """An aggregate giving the non-null value of the row that sorts last by ``order``; it combines map-side."""
     value = as_column(value)

@@ -1,6 +1,6 @@
 """Which encoded features tell about survival, and the tables from which charts of that can be drawn."""
 
-from typing import Literal
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from gangway.functions.columns import text_array
 from gangway.operators.correlation import correlation_extremes, correlation_matrix, histogram_correlation
 from gangway.operators.density import class_density
+from gangway.operators.feature_selector import FeatureCount
 from gangway.operators.frames import stack_sources
 from gangway.operators.information import mutual_information, select_k_best
 from gangway.operators.profile import LOW_CARDINALITY, describe
-from gangway.operators.ranking import place_by, top_feature_names
+from gangway.operators.ranking import best_first, place_by, top_feature_names
 from gangway.operators.segments import histogram_crosstab
+from gangway.operators.summaries import Histogram
 from gangway.plans.features import Preprocessed, TrainingData, readable_names
 from gangway.runtime import checkpoint, in_parallel, store
 from gangway.sources.tables import KEY, LABEL
 
 TOP_BY_INFORMATION = 30
 TOP_BY_CORRELATION = 10
+TOP_DESCRIBED = 10
 CHART_PANELS = 6
 # Statistics of scaled features that are this close to zero are rounding noise.
 NOISE = 1e-9
@@ -28,20 +31,21 @@ def analysis_report(training: TrainingData, display_names: DataFrame | None, fol
     """Every feature's correlation and mutual information with survival, and its rank by either.
 
     Inside ``folder`` it writes that table as ``features``, and beside it ``top_information``, ``top_correlations``,
-    ``correlation_extremes``, ``correlation_matrix``, ``densities`` and ``survival_percentages``.
+    ``correlation_extremes``, ``correlation_matrix``, ``densities``, ``survival_percentages`` and ``top_features``.
     """
     spark, encoder, encoded = training.engineered.sparkSession, training.encoder, training.encoded()
     histogram = encoder.histogram(encoded)
 
     def correlate() -> DataFrame:
-        correlations = checkpoint(histogram_correlation(histogram))
+        summarised = histogram.with_moments()
+        correlations = checkpoint(histogram_correlation(summarised))
         strongest = top_feature_names(correlations, F.abs("correlation"), TOP_BY_CORRELATION)
         for_matrix = {**encoder.feature_columns(strongest), LABEL: LABEL}
         in_parallel(
             spark,
             lambda: store(correlation_extremes(correlations, TOP_BY_CORRELATION), f"{folder}/correlation_extremes"),
             lambda: store(correlation_matrix(encoded, for_matrix), f"{folder}/correlation_matrix"),
-            lambda: store(by_survival(class_density(histogram.only(strongest[:CHART_PANELS]))), f"{folder}/densities"),
+            lambda: store(by_survival(class_density(summarised.only(strongest[:CHART_PANELS]))), f"{folder}/densities"),
         )
         return correlations
 
@@ -49,11 +53,16 @@ def analysis_report(training: TrainingData, display_names: DataFrame | None, fol
         percentages = histogram_crosstab(histogram, encoder.feature_names, LOW_CARDINALITY, CHART_PANELS)
         store(by_survival(percentages), f"{folder}/survival_percentages")
 
+    def inform() -> DataFrame:
+        information = checkpoint(mutual_information(histogram))
+        store(describe_ranked(histogram, _best_scores(information, TOP_DESCRIBED)), f"{folder}/top_features")
+        return information
+
     catalog, correlations, information, _ = in_parallel(
         spark,
         lambda: encoder.catalog(spark, readable_names(encoder, display_names)),
         correlate,
-        lambda: checkpoint(mutual_information(histogram)),
+        inform,
         tabulate,
     )
     ranked = (
@@ -87,17 +96,27 @@ def by_survival(table: DataFrame) -> DataFrame:
     return table.withColumnsRenamed(names)
 
 
-def describe_top_features(training: TrainingData, n: int = 10) -> DataFrame:
+def describe_top_features(training: TrainingData, n: int = TOP_DESCRIBED) -> DataFrame:
     """Summary statistics of the ``n`` features with the most mutual information, numbered by ``mi_rank``."""
     histogram = training.encoder.histogram(training.encoded())
-    best = top_feature_names(mutual_information(histogram), "score", n)
+    return describe_ranked(histogram, _best_scores(mutual_information(histogram), n), n).drop("mi_score")
+
+
+def describe_ranked(histogram: Histogram, scores: Mapping[str, float | None], n: int = TOP_DESCRIBED) -> DataFrame:
+    """``mi_rank``, ``mi_score`` and summary statistics of the first ``n`` features with a score, given best first."""
+    best = [name for name, score in scores.items() if score is not None][:n]
     summary = describe(histogram.only(best))
     statistics = (F.when(F.abs(name) <= NOISE, 0.0).otherwise(F.col(name)).alias(name) for name in summary.columns[2:])
     rank = F.array_position(text_array(best), F.col("feature")).cast("int")
-    return summary.select(rank.alias("mi_rank"), "feature", "n", *statistics)
+    score = F.get(F.lit([scores[name] for name in best]), rank - 1).cast("double")
+    return summary.select(rank.alias("mi_rank"), "feature", score.alias("mi_score"), "n", *statistics)
+
+
+def _best_scores(information: DataFrame, n: int) -> dict[str, float | None]:
+    return dict(information.select("feature", "score").orderBy(*best_first("score")).take(n))
 
 
-def keep_best_features(tables: Preprocessed, k: int | Literal["all"] = 10) -> DataFrame:
+def keep_best_features(tables: Preprocessed, k: FeatureCount = 10) -> DataFrame:
     """Both tables reduced to the ``k`` features with the most mutual information in training, in model order."""
     kept = tables.encoder.feature_columns(select_k_best(tables.encoder.histogram(tables.train), k))
     values = F.array(*kept.values()).cast("array<double>")

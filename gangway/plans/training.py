@@ -1,45 +1,68 @@
 """The training jobs: cross-validate, train and predict, and score later from saved files."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from typing import Any
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gangway.functions.columns import as_column
 from gangway.models.classifier import NetworkEnsemble
 from gangway.models.network import STANDARD, Architecture
 from gangway.models.training import Schedule
 from gangway.models.validation import CrossValidation, cross_validate
 from gangway.operators.curves import cv_summary, evaluate
-from gangway.operators.feature_encoder import FeatureEncoderModel
+from gangway.operators.feature_selector import FeatureCount, FeatureSelection
 from gangway.operators.folds import FOLD, FOLDS
 from gangway.operators.metrics import classification_report
 from gangway.persistence import save_over
+from gangway.plans.analysis import describe_ranked
 from gangway.plans.features import TrainingData, stored_features
-from gangway.plans.predictions import write_submission
+from gangway.plans.predictions import write_ensemble_report, write_submission
 from gangway.runtime import in_parallel, store
 from gangway.sources import files
-from gangway.sources.tables import KEY, LABEL
+from gangway.sources.tables import KEY
 
 log = logging.getLogger(__name__)
 
-HELD_OUT_COLUMNS = (KEY, FOLD, LABEL, "probability", "prediction")
-
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The choices that a training job leaves open. The schedule's seed also deals the folds."""
+    """The choices that a training job leaves open. The schedule's seed also deals the folds.
+
+    ``select`` keeps only so many features, by mutual information. ``tune_decision`` learns member weights and a
+    threshold from the held-out rows. ``roc_history`` adds exact ROC areas to the history, which scores every row once
+    for each fold and round.
+    """
 
     folds: int = FOLDS
     architecture: Architecture = STANDARD
     schedule: Schedule = Schedule()
-
-
-def train_folds(training: TrainingData, settings: TrainingSettings = TrainingSettings()) -> CrossValidation:
-    """Deal the encoded passengers into folds and train one network per fold."""
-    folded = training.encoded_in_folds(settings.folds, settings.schedule.seed)
-    return cross_validate(folded, KEY, LABEL, settings.folds, settings.architecture, settings.schedule)
+    select: FeatureCount | None = None
+    tune_decision: bool = False
+    roc_history: bool = False
+
+
+def train_folds(
+    training: TrainingData, settings: TrainingSettings = TrainingSettings(), selection: FeatureSelection | None = None
+) -> CrossValidation:
+    """Deal the encoded rows into folds and train one network per fold, on the selected features or else on all."""
+    roles, folded = training.encoder.roles, training.encoded_in_folds(settings.folds, settings.schedule.seed)
+    validation = cross_validate(
+        selection.transform(folded) if selection else folded,
+        roles.key,
+        roles.label,
+        settings.folds,
+        settings.architecture,
+        settings.schedule,
+        settings.roc_history,
+    )
+    validation = replace(validation, ensemble=replace(validation.ensemble, trained_with=asdict(settings)))
+    return validation.with_tuned_decision() if settings.tune_decision else validation
 
 
 def run_cross_validation(
@@ -49,8 +72,7 @@ def run_cross_validation(
 
     See ``write_validation`` for what is kept inside ``folder``.
     """
-    training = TrainingData.prepare(labelled)
-    return write_validation(training.encoder, train_folds(training, settings), folder)
+    return write_validation(*fit_stages(TrainingData.prepare(labelled), folder, settings), folder)
 
 
 def train_and_predict(
@@ -60,24 +82,56 @@ def train_and_predict(
     settings: TrainingSettings = TrainingSettings(),
     single_file: bool = False,
 ) -> DataFrame:
-    """Cross-validate, then predict the unlabelled passengers by the mean of the fold networks.
+    """Cross-validate, then predict the unlabelled passengers by the fold networks together.
 
-    Besides the output of ``write_validation`` and ``write_submission``, ``folder`` gets the returned ``probabilities``.
+    Besides the output of ``write_validation`` and ``write_predictions``, ``folder`` gets that of ``fit_stages``.
     """
     spark = labelled.sparkSession
     training, to_score = in_parallel(
         spark, partial(TrainingData.prepare, labelled), partial(stored_features, unlabelled)
     )
-    validation = train_folds(training, settings)
-    model = PipelineModel([training.encoder, validation.ensemble])
+    stages, validation = fit_stages(training, folder, settings)
+    model = PipelineModel([*stages, validation.ensemble])
     probabilities, _ = in_parallel(
         spark,
         partial(write_predictions, model.transform(to_score), folder, single_file),
-        partial(write_validation, training.encoder, validation, folder),
+        partial(write_validation, stages, validation, folder),
     )
     return probabilities
 
 
+def predict(
+    unlabelled: DataFrame,
+    model: str,
+    folder: str,
+    combination: str | None = None,
+    threshold: float | None = None,
+    single_file: bool = False,
+) -> DataFrame:
+    """Write predictions from the saved ``model`` alone, and the report ``ensemble.json`` on how sure they are.
+
+    ``combination`` (``mean`` or ``weighted``) and ``threshold`` replace those that were saved with it.
+    """
+    scored = score_with_saved_model(unlabelled, model, combination, threshold)
+    probabilities = write_predictions(scored, folder, single_file)
+    write_ensemble_report(probabilities, folder)
+    return probabilities
+
+
+def fit_stages(training: TrainingData, folder: str, settings: TrainingSettings) -> tuple[list[Model], CrossValidation]:
+    """The stages that prepare the networks' input, and the cross-validated networks.
+
+    If features are selected, ``folder`` gets the table ``top_features`` with the best ones' scores and statistics.
+    """
+    encoder = training.encoder
+    if settings.select is None:
+        return [encoder], train_folds(training, settings)
+    histogram = encoder.histogram(training.encoded())
+    selection = FeatureSelection.fit(histogram, encoder.feature_names, settings.select)
+    store(describe_ranked(histogram, selection.scores), f"{folder}/top_features")
+    return [encoder, selection], train_folds(training, settings, selection)
+
+
 def write_predictions(scored: DataFrame, folder: str, single_file: bool = False) -> DataFrame:
     """Write the table ``probabilities`` and the prediction file inside ``folder``, and return the former."""
     kept = scored.select(KEY, "member_probabilities", "probability", "prediction")
@@ -86,20 +140,27 @@ def write_predictions(scored: DataFrame, folder: str, single_file: bool = False)
     return probabilities
 
 
-def write_validation(encoder: FeatureEncoderModel, validation: CrossValidation, folder: str) -> DataFrame:
-    """Keep a cross-validation inside ``folder`` and return its held-out scores.
-
-    It writes the ``model``; the tables ``held_out``, ``history``, ``fold_metrics`` and ``classification_report``; and
-    ``validation.json`` with the shape of the encoded table and the metrics per fold and overall.
-    """
-    spark = validation.held_out.sparkSession
+def write_validation(stages: Sequence[Model], validation: CrossValidation, folder: str) -> DataFrame:
+    """Keep the ``model``, the table ``history`` and the output of ``write_held_out``, and return those scores."""
+    spark, ensemble = validation.held_out.sparkSession, validation.ensemble
+    weights = {run.trial.holdout: [run.class_weights.get(label, 1.0) for label in (0, 1)] for run in validation.runs}
+    details = {"columns": ensemble.networks[0].inputs, "class_weights": weights, "threshold": ensemble.threshold}
     held_out, *_ = in_parallel(
         spark,
-        lambda: store(validation.held_out.select(*HELD_OUT_COLUMNS), f"{folder}/held_out"),
-        lambda: store(validation.history.coalesce(1), f"{folder}/history"),
-        partial(save_model, encoder, validation.ensemble, f"{folder}/model"),
+        partial(write_held_out, validation.held_out, validation.label, folder, details),
+        lambda: store(validation.history.repartition(1), f"{folder}/history"),
+        partial(save_over, PipelineModel([*stages, ensemble]), f"{folder}/model"),
     )
-    scored = held_out.withColumnRenamed(LABEL, "label")
+    return held_out
+
+
+def write_held_out(scores: DataFrame, label: str, folder: str, details: Mapping[str, Any]) -> DataFrame:
+    """Write and return the table ``held_out``, with ``fold_metrics`` and ``classification_report`` at a cut of 0.5.
+
+    ``validation.json`` gets the number of rows, the ``details``, and the metrics per fold and overall.
+    """
+    spark, held_out = scores.sparkSession, store(scores, f"{folder}/held_out")
+    scored = held_out.select(FOLD, as_column(label).alias("label"), F.col("probability"))
     metrics, _ = in_parallel(
         spark,
         lambda: store(evaluate(scored, [FOLD]), f"{folder}/fold_metrics"),
@@ -108,27 +169,32 @@ def write_validation(encoder: FeatureEncoderModel, validation: CrossValidation,
     by_fold, overall = in_parallel(spark, metrics.collect, cv_summary(metrics).first)
     report = {
         "rows": sum(row.n for row in by_fold),
-        "columns": len(encoder.features),
+        **details,
         "overall": overall.asDict(),
         "by_fold": [row.asDict() for row in sorted(by_fold)],
     }
     files.write_json(spark, f"{folder}/validation.json", report)
-    log.info("cross-validated %d rows of %d features: %s", report["rows"], report["columns"], report["overall"])
+    log.info("cross-validated %d rows: %s", report["rows"], report["overall"])
     return held_out
 
 
-def save_model(encoder: FeatureEncoderModel, ensemble: NetworkEnsemble, path: str) -> None:
+def save_model(encoder: Model, ensemble: NetworkEnsemble, path: str) -> None:
     """Save an encoder and its networks as one Spark ML model, in place of an earlier one."""
     save_over(PipelineModel([encoder, ensemble]), path)
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """The model that ``save_model`` wrote."""
+def load_model(
+    spark: SparkSession, path: str, combination: str | None = None, threshold: float | None = None
+) -> PipelineModel:
+    """The model that a training job saved, optionally with another way to combine its networks or to decide."""
     if not files.is_complete(spark, path):
         raise FileNotFoundError(f"{path} holds no trained model; train one first")
-    return PipelineModel.load(path)
+    *stages, ensemble = PipelineModel.load(path).stages
+    return PipelineModel([*stages, ensemble.deciding_by(combination, threshold)])
 
 
-def score_with_saved_model(unlabelled: DataFrame, path: str) -> DataFrame:
+def score_with_saved_model(
+    unlabelled: DataFrame, path: str, combination: str | None = None, threshold: float | None = None
+) -> DataFrame:
     """Score raw passengers with a saved model; the training table is not needed."""
-    return load_model(unlabelled.sparkSession, path).transform(stored_features(unlabelled))
+    return load_model(unlabelled.sparkSession, path, combination, threshold).transform(stored_features(unlabelled))

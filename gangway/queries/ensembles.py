@@ -21,7 +21,8 @@ def write_submission(spark: SparkSession, tables: str, output: str | None = None
 def detailed_predictions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the per-passenger report: segments, ensemble probability, the members' disagreement and the label."""
     past = read_table(spark, tables, "passengers_past")
-    return predictions.write_detailed_predictions(past, _scores(spark, tables), output_folder(spark, output))
+    predicted = ensemble.ensemble_predict(_scores(spark, tables), KEY)
+    return predictions.write_detailed_predictions(past, predicted, output_folder(spark, output))
 
 
 def ensemble_uncertainty(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,13 +7,18 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.functions.categories import as_level
+from gangway.functions.categories import as_level, flag_equals
+from gangway.functions.columns import text_array
+from gangway.functions.numeric import number_array
 from gangway.models import mllib, validation
 from gangway.models.classifier import NetworkClassifier, NetworkEnsemble, with_prediction
 from gangway.models.network import DEEP_AND_SHALLOW, Architecture
 from gangway.models.training import Schedule, Trial, train
 from gangway.operators import folds
-from gangway.plans import resumable, training
+from gangway.operators.feature_encoder import FEATURES, ColumnRoles
+from gangway.operators.feature_selector import FeatureCount
+from gangway.operators.frames import stack_sources
+from gangway.plans import any_table, families, resumable, training
 from gangway.plans.features import TrainingData, preprocess, stored_features
 from gangway.plans.passengers import MODEL_ROLES
 from gangway.queries.inputs import labelled, output_folder, training_data, unlabelled
@@ -25,6 +30,12 @@ log = logging.getLogger(__name__)
 # A model that is validated on one fifth of the passengers holds out this fold.
 VALIDATION_FOLD = 1
 CANDIDATE_SHAPES = ((64,), (64, 32), (128, 64, 32))
+# The L1 and the L2 penalty of a penalised network. Much stronger ones leave it predicting a constant.
+PENALTY = 1e-4
+# Recognising first-class passengers from their other raw columns.
+FIRST_CLASS_ROLES = ColumnRoles(
+    KEY, "label", numeric=("age", "fare", "sibsp", "parch"), one_hot=("sex", "embarked"), target=("cabin",)
+)
 
 
 def assign_folds(spark: SparkSession, tables: str, count: int = folds.FOLDS, seed: int = folds.SEED) -> DataFrame:
@@ -44,15 +55,68 @@ def train_and_predict(spark: SparkSession, tables: str, output: str | None = Non
     return predicted.withColumnRenamed("prediction", LABEL)
 
 
+def predict_with_tuned_threshold(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Learn member weights and a threshold by cross-validation, save them with the ensemble, and predict with them."""
+    folder, settings = output_folder(spark, output), training.TrainingSettings(tune_decision=True)
+    both = _validate_then_predict(spark, tables, folder, settings)
+    ensemble = training.load_model(spark, f"{folder}/model").stages[-1]
+    decided = both.withColumns(
+        {"member_weights": number_array(ensemble.member_weights), "threshold": F.lit(ensemble.threshold)}
+    )
+    results = ("member_probabilities", "member_weights", "probability", "threshold", "prediction")
+    return decided.select("source", KEY, folds.FOLD, LABEL, *results)
+
+
+def train_balanced_ensemble(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    balanced: bool = True,
+    l1: float = PENALTY,
+    l2: float = PENALTY,
+) -> DataFrame:
+    """Cross-validate two-path networks with balanced class weights and a weight penalty, and predict with them."""
+    schedule = Schedule(balanced=balanced, l1=l1, l2=l2)
+    settings = training.TrainingSettings(architecture=DEEP_AND_SHALLOW, schedule=schedule)
+    return _validate_then_predict(spark, tables, output_folder(spark, output), settings)
+
+
+def train_on_selected_features(
+    spark: SparkSession, tables: str, output: str | None = None, k: FeatureCount = 10
+) -> DataFrame:
+    """Train the ensemble on the most informative features alone, and score from the model saved with that choice."""
+    folder = output_folder(spark, output)
+    training.run_cross_validation(labelled(spark, tables), folder, training.TrainingSettings(select=k))
+    model = training.load_model(spark, f"{folder}/model")
+    scored = model.transform(stored_features(unlabelled(spark, tables)))
+    inputs = text_array(model.stages[1].kept).alias("features"), F.col(FEATURES).alias("feature_values")
+    result = store(scored.select(KEY, *inputs, "member_probabilities", "probability", "prediction"))
+    training.write_predictions(result, folder)
+    return result
+
+
+def train_with_family_rates(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Give the networks the survival rate of each passenger's relatives, validate without leakage, and predict."""
+    return families.train_and_predict(labelled(spark, tables), unlabelled(spark, tables), output_folder(spark, output))
+
+
+def train_by_column_roles(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Train and predict from column roles alone, here to recognise first-class passengers."""
+    train_rows, score_rows = (
+        read(spark, tables).withColumn("label", flag_equals("pclass", 1)) for read in (labelled, unlabelled)
+    )
+    return any_table.train_and_predict(train_rows, score_rows, FIRST_CLASS_ROLES, output_folder(spark, output))
+
+
 def cross_validate_network(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Estimate model quality by giving every labelled passenger a held-out probability."""
     return training.run_cross_validation(labelled(spark, tables), output_folder(spark, output))
 
 
-def cross_validate_refit(spark: SparkSession, tables: str) -> DataFrame:
+def cross_validate_refit(spark: SparkSession, tables: str, max_rounds: int = Schedule.max_rounds) -> DataFrame:
     """Cross-validate without leakage, by learning the encoders anew inside each fold."""
     folded = folds.assign_folds(stored_features(labelled(spark, tables)), KEY)
-    return validation.cross_validate_refit(folded, MODEL_ROLES).select(
+    return validation.cross_validate_refit(folded, MODEL_ROLES, schedule=Schedule(max_rounds)).select(
         KEY,
         folds.FOLD,
         LABEL,
@@ -72,8 +136,7 @@ def resume_cross_validation(spark: SparkSession, tables: str, output: str | None
 
 def training_history(spark: SparkSession, tables: str) -> DataFrame:
     """Record loss, accuracy and ROC area on training and held-out rows after every round, to spot overfitting."""
-    settings = training.TrainingSettings(schedule=Schedule(measure_all=True))
-    history = training.train_folds(training_data(spark, tables), settings).history
+    history = training.train_folds(training_data(spark, tables), training.TrainingSettings(roc_history=True)).history
     return history.select(folds.FOLD, "round_no", "split", "n", "loss", "accuracy", "roc_auc")
 
 
@@ -83,19 +146,23 @@ def weight_importance(spark: SparkSession, tables: str) -> DataFrame:
     return training.train_folds(data).ensemble.weight_importance(spark, data.encoder.feature_names)
 
 
-def tune_network(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def tune_network(
+    spark: SparkSession, tables: str, output: str | None = None, max_rounds: int = Schedule.max_rounds
+) -> DataFrame:
     """Compare network shapes on the same folds, and save the networks of the best."""
     data = training_data(spark, tables)
     candidates = [Architecture.sequential(*shape) for shape in CANDIDATE_SHAPES]
-    tuning = validation.tune(data.encoded_in_folds(), KEY, LABEL, candidates)
+    tuning = validation.tune(data.encoded_in_folds(), KEY, LABEL, candidates, schedule=Schedule(max_rounds))
     training.save_model(data.encoder, tuning.best_ensemble, f"{output_folder(spark, output)}/model")
     return tuning.table(spark)
 
 
-def fit_network(spark: SparkSession, tables: str, hidden: Sequence[int] = (64, 32)) -> DataFrame:
+def fit_network(
+    spark: SparkSession, tables: str, hidden: Sequence[int] = (64, 32), max_rounds: int = Schedule.max_rounds
+) -> DataFrame:
     """Train one network on all labelled passengers, and give every unlabelled passenger a probability."""
     encoded = preprocess(labelled(spark, tables), unlabelled(spark, tables))
-    model = NetworkClassifier(KEY, LABEL, Architecture.sequential(*hidden)).fit(encoded.train)
+    model = NetworkClassifier(KEY, LABEL, Architecture.sequential(*hidden), Schedule(max_rounds)).fit(encoded.train)
     return model.transform(encoded.score).select(KEY, "probability", "prediction")
 
 
@@ -104,24 +171,26 @@ def fit_early_stopping(
 ) -> DataFrame:
     """Train until the held-out loss stays stalled, save the best round's network, and report every round."""
     data = training_data(spark, tables)
-    schedule = Schedule(max_rounds=max_rounds, patience=patience, whole_passes=True)
+    schedule = Schedule(max_rounds=max_rounds, patience=patience)
     (run,) = train(data.encoded_in_folds(), KEY, LABEL, [Trial(holdout=VALIDATION_FOLD)], schedule)
     training.save_model(data.encoder, NetworkEnsemble([run.network]), f"{output_folder(spark, output)}/model")
     return validation.stopping_report(spark, run)
 
 
-def fit_deep_shallow(spark: SparkSession, tables: str) -> DataFrame:
+def fit_deep_shallow(spark: SparkSession, tables: str, max_rounds: int = Schedule.max_rounds) -> DataFrame:
     """Train a deep and a shallow path together with the layers that combine them, and validate on a held-out fifth."""
     encoded, training_rows = _with_split(training_data(spark, tables))
-    model = NetworkClassifier(KEY, LABEL, DEEP_AND_SHALLOW).fit(training_rows)
+    model = NetworkClassifier(KEY, LABEL, DEEP_AND_SHALLOW, Schedule(max_rounds)).fit(training_rows)
     return model.transform(encoded).select(KEY, "split", LABEL, "probability", "prediction")
 
 
-def fit_diverse_ensemble(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def fit_diverse_ensemble(
+    spark: SparkSession, tables: str, output: str | None = None, max_rounds: int = Schedule.max_rounds
+) -> DataFrame:
     """Average three kinds of classifiers, and write each one's accuracy on a held-out fifth."""
     folder = output_folder(spark, output)
     encoded, training_rows = _with_split(training_data(spark, tables))
-    model = mllib.DiverseEnsemble.fit(training_rows, KEY, LABEL)
+    model = mllib.DiverseEnsemble.fit(training_rows, KEY, LABEL, Schedule(max_rounds))
     columns = (KEY, "split", LABEL, "member_probabilities", "probability", "prediction")
     scored = store(model.transform(encoded).select(*columns), f"{folder}/scores")
     members = store(model.member_accuracy(scored.where("split = 'valid'"), LABEL), f"{folder}/members")
@@ -137,12 +206,17 @@ def fit_class_weighted(spark: SparkSession, tables: str) -> DataFrame:
     return with_prediction(scored, F.col("probability")).select(KEY, LABEL, "weight", "probability", "prediction")
 
 
-def fit_weighted_network(spark: SparkSession, tables: str) -> DataFrame:
+def fit_weighted_network(
+    spark: SparkSession, tables: str, output: str | None = None, balanced: bool = True, penalty: float = PENALTY
+) -> DataFrame:
     """Train the two-path network with balanced class weights and a weight penalty, stopping by a held-out fifth."""
-    encoded, training_rows = _with_split(training_data(spark, tables))
-    schedule = Schedule(patience=10, l1=1e-4, l2=1e-4, class_weights=folds.balanced_weights(training_rows, LABEL))
+    data = training_data(spark, tables)
+    encoded, _ = _with_split(data)
+    schedule = Schedule(patience=10, l1=penalty, l2=penalty, balanced=balanced)
     (run,) = train(encoded, KEY, LABEL, [Trial(DEEP_AND_SHALLOW, VALIDATION_FOLD)], schedule)
-    return NetworkEnsemble([run.network]).transform(encoded).select(KEY, "split", LABEL, "probability", "prediction")
+    model = NetworkEnsemble([run.network])
+    training.save_model(data.encoder, model, f"{output_folder(spark, output)}/model")
+    return model.transform(encoded).select(KEY, "split", LABEL, "probability", "prediction")
 
 
 def score_with_saved_ensemble(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -159,6 +233,15 @@ def score_with_saved_ensemble(spark: SparkSession, tables: str, output: str | No
     return scored.select(KEY, "probability", "probability_before_saving", "prediction")
 
 
+def _validate_then_predict(
+    spark: SparkSession, tables: str, folder: str, settings: training.TrainingSettings
+) -> DataFrame:
+    """The labelled passengers' held-out scores above the others' scores from the saved model."""
+    held_out = training.run_cross_validation(labelled(spark, tables), folder, settings)
+    both = stack_sources(train=held_out, score=training.predict(unlabelled(spark, tables), f"{folder}/model", folder))
+    return both.select("source", KEY, folds.FOLD, LABEL, "member_probabilities", "probability", "prediction")
+
+
 def _with_split(data: TrainingData) -> tuple[DataFrame, DataFrame]:
     """All encoded passengers with their ``split``, and those of the split ``train``."""
     split = F.when(F.col(folds.FOLD) == VALIDATION_FOLD, "valid").otherwise("train")

@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -39,6 +42,16 @@ def medium_tables(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def train(small_tables: str) -> pd.DataFrame:
+    return pd.read_parquet(f"{small_tables}/passengers_train.parquet").set_index("passenger_id").sort_index()
+
+
+@pytest.fixture(scope="session")
+def score(small_tables: str) -> pd.DataFrame:
+    return pd.read_parquet(f"{small_tables}/passengers_score.parquet").set_index("passenger_id").sort_index()
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

@@ -1,14 +1,12 @@
 """The whole jobs through the command line, and the files that queries write beside their results."""
 
 import json
-from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from gangway import queries
-from gangway.cli import main
 from gangway.operators.feature_encoder import FeatureEncoderModel
 from gangway.plans import features, predictions
 from gangway.queries import encoding, ensembles
@@ -16,6 +14,7 @@ from gangway.queries.inputs import labelled, unlabelled
 from gangway.sources.passengers import write_passenger_csv
 from gangway.sources.tables import read_table
 from tests.support import assert_same_rows, column
+from tests.training_checks import read_csv_folder, run
 
 
 @pytest.fixture(scope="module")
@@ -26,14 +25,6 @@ def csv_inputs(spark, small_tables, tmp_path_factory) -> dict[str, str]:
     return {name: str(next((folder / name).glob("*.csv"))) for name in ("train", "score")}
 
 
-def run(*words: str, **options: object) -> None:
-    main([*words, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
-
-
-def read_csv_folder(folder: Path, key: str) -> pd.DataFrame:
-    return pd.concat(map(pd.read_csv, folder.glob("*.csv"))).set_index(key).sort_index()
-
-
 def test_preprocess_writes_alike_tables_and_their_encoder(spark, small_tables, csv_inputs, tmp_path):
     run("preprocess", **csv_inputs, output=tmp_path)
     train, score = (spark.read.parquet(str(tmp_path / name)) for name in ("train", "score"))
@@ -81,8 +72,14 @@ def test_the_analysis_tables_agree_with_pandas(spark, small_tables, csv_inputs,
     percentages = written["survival_percentages"]
     assert set(percentages.feature) == set([name for name in encoded.columns[1:] if encoded[name].nunique() < 10][:6])
     for row in percentages.itertuples():
-        outcomes = encoded.survived[encoded[row.feature] == float(row.level)]
-        assert row.survived_percent == pytest.approx(100 * outcomes.mean())
+        levels = encoded[row.feature].map(lambda value: str(int(value) if value == int(value) else value))
+        assert row.survived_percent == pytest.approx(100 * encoded.survived[levels == row.level].mean())
+    assert set(percentages.level[percentages.feature.str.startswith("cat_onehot")]) == {"0", "1"}
+
+    described = written["top_features"].sort_values("mi_rank")
+    assert list(described.feature) == list(written["top_information"].sort_values("mi_rank").feature[:10])
+    expected = encoded[described.feature].describe().T.to_numpy()
+    assert described[["n", "mean", "std", "min", "q1", "median", "q3", "max"]].to_numpy() == pytest.approx(expected)
 
 
 def test_predicting_later_gives_the_same_file(csv_inputs, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from gangway.operators import curves, ensemble, metrics, training_logs
-from tests.support import assert_rows, column
+from tests.support import assert_rows, column, physical_plan
 
 LOGS = "model_id int, run_id int, fold int, metric string, epoch_values array<double>"
 
@@ -60,6 +60,11 @@ def test_disagreeing_members(frame):
     assert_rows(ensemble.ensemble_uncertainty(scores, "key"), [(1, 2, 0.5, 0.25, 0, True)])
 
 
+def test_members_are_combined_in_one_shuffle(frame):
+    scores = frame("key int, model_id int, probability double", [(1, 1, 0.25), (2, 1, 0.75)])
+    assert physical_plan(ensemble.ensemble_predict(scores, "key")).count("Exchange") == 1
+
+
 def test_empty_bands_are_kept(frame):
     bands = ensemble.probability_histogram(frame("probability double", []), [0.0, 0.5, 1.0])
     assert_rows(bands, [(1, 0.0, 0.5, 0, None), (2, 0.5, 1.0, 0, None)])

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from gangway.models import mllib, shards, training
 from gangway.models.classifier import NetworkClassifier, NetworkEnsemble
+from gangway.models.monitoring import TALLY_SIZE
 from gangway.models.network import Architecture, Network
 from gangway.models.training import Schedule, Trial, train
 from gangway.models.validation import cross_fit, cross_validate, cross_validate_refit
 from gangway.operators import curves, metrics
 from gangway.operators.feature_encoder import ColumnRoles, FeatureEncoder
 from gangway.operators.folds import class_weights
+from tests.brute_force import roc_auc
 from tests.support import assert_same_rows, by_key
 
 SMALL = Architecture.sequential(16)
-SHORT = Schedule(max_rounds=3)
+SHORT = Schedule(max_rounds=3, batch_size=32)
 ROLES = ColumnRoles("id", "label", numeric=["a", "b"], target=["quadrant"])
 
 
@@ -49,19 +51,18 @@ def test_gradients_equal_finite_differences(shape):
 
 
 def test_a_network_learns_what_no_line_can_and_reports_its_true_metrics(puzzle):
-    (run,) = train(puzzle, "id", "label", [Trial(SMALL, holdout=1)], Schedule(max_rounds=8))
+    (run,) = train(puzzle, "id", "label", [Trial(SMALL, holdout=1)], replace(SHORT, max_rounds=8))
     held_out = NetworkEnsemble([run.network]).transform(puzzle.where("fold = 1"))
     exact, reported = curves.evaluate(held_out).first(), run.best.valid
     assert exact.accuracy > 0.9
     assert (reported.n, reported.accuracy) == (exact.n, exact.accuracy)
-    assert reported.roc_auc == pytest.approx(exact.roc_auc, abs=1e-4)
     assert reported.loss == pytest.approx(metrics.log_loss(held_out).first().log_loss, abs=1e-6)
     assert reported[-3:] == pytest.approx(tuple(metrics.precision_recall_f1(held_out).first()))
 
 
 def test_a_feature_with_huge_outliers_does_not_spoil_training(puzzle):
     with_outliers = puzzle.withColumn("features", F.expr("array(a, b, if(id % 3 = 0, 1e11, 0), NULL)"))
-    (run,) = train(with_outliers, "id", "label", [Trial(SMALL, holdout=1)], Schedule(max_rounds=15))
+    (run,) = train(with_outliers, "id", "label", [Trial(SMALL, holdout=1)], replace(SHORT, max_rounds=15))
     assert run.best.valid.accuracy > 0.85
 
 
@@ -71,33 +72,42 @@ def test_a_run_depends_neither_on_the_layout_nor_on_its_companions(puzzle):
     assert np.array_equal(alone.network.weights, together.network.weights)
 
 
-@pytest.fixture
-def split_passes(monkeypatch):
-    """Lowers the size limits, so that a pass over the puzzle takes five rounds."""
-    monkeypatch.setattr(shards, "ROWS_PER_STRETCH", 50)
-    monkeypatch.setattr(training, "MIN_ROWS_PER_ROUND", 100)
+def test_every_round_learns_from_and_reports_all_rows_of_a_large_table(spark, monkeypatch):
+    rows = spark.range(500_000).selectExpr(
+        "id", "int(id % 5) AS fold", "int(sin(id) > 0) AS label", "array(sin(id)) AS features"
+    )
+    learned, advance = [], training._advance
 
+    def note_rows_and_advance(run, network, totals):
+        learned.append(totals[3 * TALLY_SIZE])
+        return advance(run, network, totals)
+
+    monkeypatch.setattr(training, "_advance", note_rows_and_advance)
+    runs = train(rows, "id", "label", [Trial(SMALL, holdout=1), Trial(SMALL, holdout=2, blind=True)], SHORT)
+    assert set(learned) == {400_000}
+    assert [(entry.train.n, entry.valid.n) for run in runs for entry in run.history] == [(400_000, 100_000)] * 6
 
-@pytest.mark.usefixtures("split_passes")
-@pytest.mark.parametrize(("patience", "rounds_per_pass"), [(15, 5), (3, 3)])
-def test_a_split_pass_takes_every_row_once_before_training_can_stop(puzzle, patience, rounds_per_pass):
-    (run,) = train(puzzle, "id", "label", [Trial(SMALL, holdout=1)], Schedule(max_rounds=6, patience=patience))
-    assert sum(entry.train.n for entry in run.history[:rounds_per_pass]) == 3000
-    assert sum(entry.train.positives for entry in run.history[:rounds_per_pass]) == (
-        puzzle.where("fold != 1 AND label = 1").count()
-    )
-    assert {entry.valid.n for entry in run.history} == {1000}
 
+def test_a_scout_and_not_the_round_limit_ends_training_without_a_holdout(puzzle):
+    noise = puzzle.withColumn("label", F.expr("int(xxhash64(id) > 0)"))
+    schedule = Schedule(max_rounds=20, patience=3, step_size=0.002)
+    (futile,), (fruitful,) = (train(rows, "id", "label", [Trial(SMALL)], schedule) for rows in (noise, puzzle))
+    assert futile.rounds == futile.best.number + 3 < fruitful.rounds == 20
+    assert {entry.train.n for entry in futile.history} == {4000}
+    assert all(entry.loss != entry.train.loss for entry in futile.history)
 
-@pytest.mark.usefixtures("split_passes")
-def test_measuring_all_rows_leaves_the_weights_alone_and_whole_passes_learn_more(puzzle):
-    def run_with(**options):
-        return train(puzzle, "id", "label", [Trial(SMALL, holdout=1)], replace(SHORT, **options))[0]
 
-    split, measured, whole = run_with(), run_with(measure_all=True), run_with(whole_passes=True)
-    assert {entry.train.n for run in (measured, whole) for entry in run.history} == {3000}
-    assert np.array_equal(split.network.weights, measured.network.weights)
-    assert whole.best.loss < split.best.loss
+def test_roc_areas_in_the_history_are_exact_even_for_very_close_probabilities(puzzle):
+    rows = puzzle.withColumn("features", F.expr("array(a * b / 1e4, b / 1e4)"))
+    validation = cross_validate(rows, "id", "label", 4, SMALL, SHORT, roc_history=True)
+    scored = validation.ensemble.transform(rows).toPandas()
+    history = validation.history.toPandas()
+    assert len(history) == 4 * 3 * 2 and history.roc_auc.notna().all()
+    for row in history[history.is_best].itertuples():
+        split = scored[(scored.fold == row.fold) == (row.split == "valid")]
+        probabilities = np.stack(split.member_probabilities)[:, row.fold - 1]
+        assert np.ptp(probabilities) < 1 / 4096
+        assert row.roc_auc == pytest.approx(roc_auc(split.label, probabilities), abs=1e-9)
 
 
 def test_training_survives_the_loss_of_its_cache(spark, puzzle, monkeypatch):
@@ -127,9 +137,8 @@ def test_summing_in_a_tree_equals_summing_at_once(puzzle, monkeypatch):
         labels = np.concatenate([[], *(chunk.unpack()[0] for chunk in chunks)])
         return [np.array([len(labels), labels.sum()]), np.array([shard])]
 
-    monkeypatch.setattr(shards, "ROWS_PER_SHARD", 200)
     monkeypatch.setattr(shards, "FAN_IN", 3)
-    with shards.sharded(puzzle, "id", "label", seed=0) as laid_out:
+    with shards.sharded(puzzle, "id", "label", seed=0, rows_per_shard=200) as laid_out:
         totals = [total.tolist() for total in laid_out.sum(count)]
     assert totals == [[4000, puzzle.where("label = 1").count()], [sum(range(laid_out.count))]]
     assert laid_out.count > 3 * 3
@@ -138,7 +147,7 @@ def test_summing_in_a_tree_equals_summing_at_once(puzzle, monkeypatch):
 def test_class_weights_move_an_uninformed_network_to_even_odds(spark):
     rows = spark.range(4000).selectExpr("id", "int(id % 5 = 0) AS label", "array(1D) AS features")
     for weights, expected in (({}, 0.2 * 0.9 + 0.05), ({0: 1.0, 1: 4.0}, 0.5)):
-        model = NetworkClassifier("id", "label", SMALL, Schedule(max_rounds=4, class_weights=weights)).fit(rows)
+        model = NetworkClassifier("id", "label", SMALL, replace(SHORT, max_rounds=4, class_weights=weights)).fit(rows)
         assert model.transform(rows).first().probability == pytest.approx(expected, abs=0.04)
 
 
@@ -190,6 +199,11 @@ def test_importance_is_the_mean_size_of_a_features_first_weights(spark):
 def test_impossible_requests_are_refused(puzzle):
     with pytest.raises(ValueError, match="no trained models"):
         NetworkEnsemble([])
+    ensemble = NetworkEnsemble([Network.initial(SMALL, 2, np.random.default_rng(0))])
+    with pytest.raises(ValueError, match="not by 'median'"):
+        ensemble.deciding_by("median")
+    with pytest.raises(ValueError, match="a weight for each network"):
+        ensemble.deciding_by("weighted")
     with pytest.raises(ValueError, match="at least one hidden layer"):
         Architecture.sequential()
     with pytest.raises(ValueError, match="must be positive"):

@@ -10,51 +10,20 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gangway.models import training as trainer
 from gangway.models.training import Schedule
 from gangway.operators import metrics
 from gangway.plans import resumable
-from gangway.plans.training import TrainingSettings, load_model, score_with_saved_model
+from gangway.plans.training import TrainingSettings, load_model, run_cross_validation, score_with_saved_model
 from gangway.queries import training
 from gangway.queries.inputs import labelled, unlabelled
 from tests.brute_force import roc_auc
 from tests.support import assert_same_rows, by_key
+from tests.training_checks import KEY, assert_follows_training_rates, gain_over_sex, one_row_each
 
-KEY = "passenger_id"
 QUICK = TrainingSettings(schedule=Schedule(max_rounds=2))
 
 
-@pytest.fixture(scope="module")
-def train(small_tables) -> pd.DataFrame:
-    return pd.read_parquet(f"{small_tables}/passengers_train.parquet").set_index(KEY).sort_index()
-
-
-@pytest.fixture(scope="module")
-def score(small_tables) -> pd.DataFrame:
-    return pd.read_parquet(f"{small_tables}/passengers_score.parquet").set_index(KEY).sort_index()
-
-
-def one_row_each(result, passengers: pd.DataFrame) -> pd.DataFrame:
-    rows = result.toPandas().set_index(KEY).sort_index()
-    assert rows.index.equals(passengers.index)
-    assert rows.probability.between(0, 1).all()
-    if "prediction" in rows:
-        assert (rows.prediction == (rows.probability > 0.5)).all()
-    if "survived" in passengers:
-        assert rows.survived.equals(passengers.survived)
-    return rows
-
-
-def gain_over_sex(rows: pd.DataFrame, train: pd.DataFrame) -> float:
-    return roc_auc(rows.survived, rows.probability) - roc_auc(rows.survived, train.sex[rows.index] == "female")
-
-
-def assert_follows_training_rates(rows: pd.DataFrame, score: pd.DataFrame, train: pd.DataFrame) -> None:
-    predicted = rows.probability.groupby([score.sex, score.pclass]).agg(["mean", "size"])
-    gaps = (predicted["mean"][predicted["size"] >= 50] - train.groupby(["sex", "pclass"]).survived.mean()).dropna()
-    assert len(gaps) >= 3
-    assert gaps.abs().max() < 0.15
-
-
 def test_train_and_predict(spark, small_tables, train, score, tmp_path):
     rows = one_row_each(training.train_and_predict(spark, small_tables, str(tmp_path)), score)
     assert_follows_training_rates(rows, score, train)
@@ -111,7 +80,7 @@ def test_two_attempts_share_the_folds_and_a_third_trains_nothing(spark, small_ta
     assert gain_over_sex(rows, train) >= 0.03
     assert set(zip(rows.fold, rows.attempt)) == {(1, 1), (2, 1), (3, 2), (4, 2), (5, 2)}
     assert_reports_and_model_match(spark, small_tables, tmp_path, rows)
-    monkeypatch.delattr(resumable, "train")
+    monkeypatch.delattr(resumable, "finish")
     assert_same_rows(training.resume_cross_validation(spark, small_tables, str(tmp_path)), result)
 
 
@@ -134,6 +103,26 @@ def test_a_half_written_fold_is_trained_again(spark, small_tables, tmp_path, mon
         resumable.resume_cross_validation(rows.withColumn("age", F.col("age") + 1), folder, QUICK)
 
 
+def test_a_run_stopped_mid_training_goes_on_from_its_saved_round(spark, small_tables, tmp_path, monkeypatch):
+    rows, settings = labelled(spark, small_tables), TrainingSettings(folds=2, schedule=Schedule(max_rounds=9))
+    advance, seen = trainer._advance, []
+
+    def stop_after_seven_rounds(run, *rest):
+        seen.append(run.rounds)
+        if len(seen) == 17:
+            raise OSError("stopped")
+        return advance(run, *rest)
+
+    monkeypatch.setattr(trainer, "_advance", stop_after_seven_rounds)
+    with pytest.raises(OSError, match="stopped"):
+        resumable.resume_cross_validation(rows, str(tmp_path / "stopped"), settings)
+    # The second fold's latest save is cut short, as by a crash.
+    resumable.files.write_json(spark, str(tmp_path / "stopped" / "fold-2" / "progress-1.json"), None)
+    resumed = resumable.resume_cross_validation(rows, str(tmp_path / "stopped"), settings)
+    assert seen[16:19] == [7, 6, 3]
+    assert_same_rows(resumed.drop("attempt"), run_cross_validation(rows, str(tmp_path / "whole"), settings))
+
+
 def test_training_history(spark, small_tables, train):
     history = training.training_history(spark, small_tables).toPandas().sort_values("round_no")
     assert np.isfinite(history[["loss", "accuracy", "roc_auc"]]).all(axis=None)
@@ -194,13 +183,27 @@ def test_one_network(spark, small_tables, train, score):
     assert_follows_training_rates(one_row_each(training.fit_network(spark, small_tables), score), score, train)
 
 
-@pytest.mark.parametrize("query", [training.fit_deep_shallow, training.fit_weighted_network])
-def test_two_path_networks(spark, small_tables, train, query):
-    rows = one_row_each(query(spark, small_tables), train)
+def assert_validates_on_a_fifth(rows: pd.DataFrame, train: pd.DataFrame) -> None:
     assert (rows.split == "valid").sum() == pytest.approx(len(train) / 5, abs=1)
     assert gain_over_sex(rows[rows.split == "valid"], train) > 0
 
 
+def test_the_two_path_network(spark, small_tables, train):
+    assert_validates_on_a_fifth(one_row_each(training.fit_deep_shallow(spark, small_tables), train), train)
+
+
+def test_class_weights_even_the_odds_and_the_penalty_shrinks_the_network(spark, small_tables, train, tmp_path):
+    def midpoint_and_size(**options) -> tuple[float, float]:
+        rows = one_row_each(training.fit_weighted_network(spark, small_tables, str(tmp_path), **options), train)
+        assert_validates_on_a_fifth(rows, train)
+        (network,) = load_model(spark, str(tmp_path / "model")).stages[-1].networks
+        return rows.groupby("survived").probability.mean().mean(), np.abs(network.weights).mean()
+
+    (midpoint, size), (plain_midpoint, plain_size) = midpoint_and_size(), midpoint_and_size(balanced=False, penalty=0)
+    assert abs(midpoint - 0.5) < 0.05 < abs(plain_midpoint - 0.5)
+    assert size < plain_size / 2
+
+
 def test_diverse_ensemble(spark, small_tables, train, tmp_path):
     rows = one_row_each(training.fit_diverse_ensemble(spark, small_tables, str(tmp_path)), train)
     valid = rows[rows.split == "valid"]
