@@ -1,12 +1,12 @@
 """Jobs on member scores and outcome reports: current predictions, accuracy by day, and survival by title."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.categories import as_level
-from gangway.functions.numeric import nan_to_null, ratio, threshold
+from gangway.functions.numeric import ratio, threshold
 from gangway.operators.encoders import smoothed_rate
-from gangway.operators.ensemble import member_mean
+from gangway.operators.ensemble import member_mean, member_scores
 from gangway.operators.folds import FOLDS
 from gangway.operators.frames import union_all
 from gangway.operators.metrics import confusion_cells
@@ -21,8 +21,8 @@ def combine_scores(
     scores: DataFrame, folder: str, interval: str | None = None, ensemble_size: int = FOLDS
 ) -> DataFrame:
     """Keep the table ``predictions``: each passenger's mean over the members that have scored them so far."""
-    members, probability = F.size("probabilities"), member_mean("probabilities")
-    passengers = scores.groupBy(KEY).agg(_member_probabilities())
+    members, probability = F.size("scores"), member_mean(F.col("scores.probability"))
+    passengers = scores.groupBy(KEY).agg(member_scores())
     current = passengers.select(
         KEY, members.alias("members"), (members >= ensemble_size).alias("complete"), probability.alias("probability")
     ).withColumn("prediction", threshold("probability"))
@@ -40,8 +40,8 @@ def track_daily_confusion(scores: DataFrame, reports: DataFrame, folder: str, in
     passengers = (
         union_all([scores, reports])
         .groupBy(KEY)
-        .agg(_member_probabilities(), F.to_date(F.min("scored_at")).alias("day"), latest_outcome())
-        .withColumn("prediction", threshold(member_mean("probabilities")))
+        .agg(member_scores(), F.to_date(F.min("scored_at")).alias("day"), latest_outcome())
+        .withColumn("prediction", threshold(member_mean(F.col("scores.probability"))))
     )
     counted = {"scored": F.lit(True), "pending": F.isnull(LABEL), **confusion_cells(F.col(LABEL), F.col("prediction"))}
     members = passengers.select(KEY, "day", *(holds.cast("int").alias(name) for name, holds in counted.items()))
@@ -51,20 +51,25 @@ def track_daily_confusion(scores: DataFrame, reports: DataFrame, folder: str, in
 
 
 def track_title_codes(reports: DataFrame, passengers: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
-    """Keep the table ``title_codes``: each title's passengers with an outcome, survivors and smoothed survival rate."""
+    """Keep the table ``title_codes``: each title's passengers with an outcome, survivors and smoothed survival rate.
 
-    def with_titles(rows: DataFrame) -> DataFrame:
-        named = rows.join(passengers.select(KEY, "full_name"), KEY)
-        return named.select(KEY, as_level(title()).alias("title"), F.lit(1).alias("n"), F.col(LABEL).alias("survivors"))
+    The passengers' ``titles`` are stored on the first run only, so that a batch looks up just those it needs.
+    """
+    named = passengers.select(KEY, as_level(title()).alias("title"))
+    titles = KeyedTable.create(f"{folder}/titles", named, [KEY], bucketed=True)
+    titles.start_with(named)
+
+    def members(rows: DataFrame, their_titles: DataFrame) -> DataFrame:
+        return rows.join(their_titles, KEY).select(KEY, "title", F.lit(1).alias("n"), F.col(LABEL).alias("survivors"))
 
     reported = current_outcomes(reports)
     outcomes = KeyedTable.create(f"{folder}/outcomes", reported, [KEY])
-    counts = GroupTotals.create(folder, "title_counts", with_titles(reported), KEY, "title")
+    counts = GroupTotals.create(folder, "title_counts", members(reported, named), KEY, "title")
     codes = KeyedTable.create(f"{folder}/title_codes", _with_codes(counts.totals.read(), None), ["title"])
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        # Once written, a batch has a known size. A join inside the stream would shuffle all passengers every time.
-        counts.update(with_titles(outcomes.upsert(changed, batch_id)), batch_id)
+        written = outcomes.upsert(changed, batch_id)
+        counts.update(members(written, titles.read(keys_of=written)), batch_id)
         current = counts.totals.read()
         # Every code depends on the overall rate, so all of them are rewritten.
         codes.replace(_with_codes(current, current.agg(ratio(F.sum("survivors"), F.sum("n"))).first()[0]), batch_id)
@@ -73,15 +78,5 @@ def track_title_codes(reports: DataFrame, passengers: DataFrame, folder: str, in
     return codes.read()
 
 
-def _member_probabilities() -> Column:
-    """An aggregate giving one probability per model, in model order.
-
-    Repeats vanish before the shuffle, so the set is as small as the ensemble however many rows a passenger has.
-    """
-    score = F.struct("model_id", nan_to_null("probability").alias("probability"))
-    scores = F.collect_set(F.when(F.isnotnull("model_id"), score))
-    return F.sort_array(scores)["probability"].alias("probabilities")
-
-
 def _with_codes(counts: DataFrame, prior: float | None) -> DataFrame:
     return counts.withColumn("title_code", smoothed_rate("n", "survivors", F.lit(prior).cast("double")))

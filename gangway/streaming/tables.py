@@ -2,48 +2,69 @@
 
 A batch writes only its changed rows, to a folder named after it, so a repeated batch replaces its own output. Readers
 take each key's row from the latest complete folder. Now and then all rows are written as a snapshot, which keeps
-reading cheap.
+reading cheap. A short list names the folders still in use, so a batch's work does not grow with the stream's age.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gangway.operators.frames import union_all
-from gangway.runtime import cached, small_frame, store
+from gangway.runtime import cached, small_frame
 from gangway.sources import files
 
 # A snapshot rewrites every row. So it is due only after some batches whose changes add up to a share of the table's
-# size, or at the latest when readers would have to list too many folders.
+# size, or at the latest when readers would have to open too many folders.
 CHANGES_PER_SNAPSHOT = 16
 CHANGED_SHARE_PER_SNAPSHOT = 0.1
 MAX_CHANGES_PER_SNAPSHOT = 512
+# A bucketed table keeps each larger folder's rows a second time, split by their key's hash into buckets of this size.
+BYTES_PER_BUCKET = 4 << 20
+MAX_BUCKETS = 1 << 16
 # The batch id under which a table's starting rows are kept.
 START = -1
 
-_CHANGES, _SNAPSHOTS = "changes", "snapshots"
+_CHANGES, _SNAPSHOTS, _BUCKETS = "changes", "snapshots", "_buckets"
+
+
+class _Part(NamedTuple):
+    """One complete folder. Parts sort in the order in which they are written."""
+
+    batch: int
+    kind: str
+    size_in_bytes: int = 0
+    buckets: int = 1
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one current row per key. A row that fails the SQL condition ``keep`` removes its key."""
+    """A stored table with one current row per key. A row that fails the SQL condition ``keep`` removes its key.
+
+    If it is ``bucketed``, looking up some keys reads only their buckets, however large the table is.
+    """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     schema: StructType
     keep: str = "true"
+    bucketed: bool = False
 
     @classmethod
-    def create(cls, path: str, like: DataFrame, keys: Sequence[str], keep: str = "true") -> "KeyedTable":
+    def create(
+        cls, path: str, like: DataFrame, keys: Sequence[str], keep: str = "true", bucketed: bool = False
+    ) -> "KeyedTable":
         """The table at ``path``, described there first if it is new, with the columns of ``like``."""
         spark, description = like.sparkSession, f"{path}/table.json"
         if files.read_json(spark, description) is None:
             schema = like.schema.toNullable().jsonValue()
-            files.write_json(spark, description, {"keys": list(keys), "keep": keep, "schema": schema})
+            files.write_json(
+                spark, description, {"keys": list(keys), "keep": keep, "bucketed": bucketed, "schema": schema}
+            )
         return cls.open(spark, path)
 
     @classmethod
@@ -52,85 +73,129 @@ class KeyedTable:
         description = files.read_json(spark, f"{path}/table.json")
         if description is None:
             raise FileNotFoundError(f"there is no keyed table at {path}")
-        return cls(spark, path, description["keys"], StructType.fromJson(description["schema"]), description["keep"])
+        return cls(spark, path, **{**description, "schema": StructType.fromJson(description["schema"])})
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the rows that the table has before its first batch, unless that was done already."""
-        if not self._batches(_SNAPSHOTS):
+        if not self._parts():
             self.replace(rows, START)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table as of a batch."""
-        self._write(rows, _SNAPSHOTS, batch_id)
+        self._write(rows, _Part(batch_id, _SNAPSHOTS))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as written."""
-        written = self._write(rows, _CHANGES, batch_id)
+        written = self._write(rows, _Part(batch_id, _CHANGES))
         if self._snapshot_is_due():
             self.replace(self.read(), batch_id)
-        return written
+        return self._load([self._folder(written)]).select(*self.schema.names)
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from just before a batch; optionally only for the keys in another table."""
+        """The current rows, or those from just before a recent batch; optionally only for the keys in another table."""
         snapshot, changes = self._visible(before)
-        keys = list(self.keys)
+        keys, finest = list(self.keys), max((part.buckets for part in snapshot + changes), default=1)
+        touched = None
+        if keys_of is not None and finest > 1:
+            touched = [bucket for (bucket,) in keys_of.select(self._bucket(finest)).distinct().collect()]
 
-        def load(kind: str, batches: Sequence[int]) -> DataFrame:
-            reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/{kind}")
-            rows = reader.parquet(*(self._folder(kind, batch) for batch in batches))
+        def load(parts: Sequence[_Part]) -> DataFrame:
+            rows = self._load([folder for part in parts for folder in self._folders(part, touched)])
             return rows if keys_of is None else rows.join(keys_of.select(*keys), keys, "semi")
 
-        rows = small_frame(self.spark, [], self.schema) if snapshot is None else load(_SNAPSHOTS, [snapshot])
+        rows = load(snapshot)
         if changes:
-            changed = load(_CHANGES, changes)
+            changed = load(changes)
             if len(changes) > 1:
-                newest = F.max_by(F.struct(*self.schema.names), "batch").alias("row")
+                newest = F.max_by(F.struct(*self.schema.names), "_batch").alias("row")
                 changed = changed.groupBy(*keys).agg(newest).select("row.*")
             rows = union_all([rows.join(changed, keys, "anti"), changed])
         return rows.where(self.keep).select(*self.schema.names)
 
     def obsolete_folders(self) -> list[str]:
         """The folders that neither a reader nor a repeated batch needs any more, for a retention job to remove."""
-        needed = self._batches(_SNAPSHOTS)[-2:]
-        if len(needed) < 2:
-            return []
-        limits = {_SNAPSHOTS: needed[0] - 1, _CHANGES: needed[0]}
-        return [self._folder(kind, batch) for kind in limits for batch in self._batches(kind) if batch <= limits[kind]]
+        everything = self._list()
+        return [self._folder(part) for part in everything[: len(everything) - len(_in_use(everything))]]
 
     def _snapshot_is_due(self) -> bool:
         snapshot, changes = self._visible()
-        if len(changes) < CHANGES_PER_SNAPSHOT:
-            return False
-        if snapshot is None or len(changes) >= MAX_CHANGES_PER_SNAPSHOT:
-            return True
-        changed = sum(files.size_in_bytes(self.spark, self._folder(_CHANGES, batch)) for batch in changes)
-        whole = files.size_in_bytes(self.spark, self._folder(_SNAPSHOTS, snapshot))
-        return changed >= CHANGED_SHARE_PER_SNAPSHOT * whole
-
-    def _visible(self, before: int | None = None) -> tuple[int | None, list[int]]:
-        """The latest snapshot, and the batches of changes after it."""
-        snapshot = max(self._batches(_SNAPSHOTS, before), default=None)
-        return snapshot, [batch for batch in self._batches(_CHANGES, before) if snapshot is None or batch > snapshot]
-
-    def _batches(self, kind: str, before: int | None = None) -> list[int]:
-        markers = files.glob(self.spark, f"{self._folder(kind, '*')}/{files.COMPLETE_MARKER}")
-        batches = (int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
-        return sorted(batch for batch in batches if before is None or batch < before)
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> DataFrame:
-        written = store(rows.select(*self.schema.names), self._folder(kind, batch_id))
-        files.mark_complete(self.spark, self._folder(kind, batch_id))
-        return written
-
-    def _folder(self, kind: str, batch: int | str) -> str:
-        return f"{self.path}/{kind}/batch={batch}"
+        changed, whole = (sum(part.size_in_bytes for part in parts) for parts in (changes, snapshot))
+        is_worthwhile = len(changes) >= CHANGES_PER_SNAPSHOT and changed >= CHANGED_SHARE_PER_SNAPSHOT * whole
+        return is_worthwhile or len(changes) >= MAX_CHANGES_PER_SNAPSHOT
+
+    def _visible(self, before: int | None = None) -> tuple[list[_Part], list[_Part]]:
+        """The latest snapshot if there is one, and the changes after it."""
+        parts = self._parts()
+        if before is not None and parts and parts[0].kind == _SNAPSHOTS and before <= parts[0].batch:
+            parts = self._list()
+        parts = [part for part in parts if before is None or part.batch < before]
+        snapshot = [part for part in parts if part.kind == _SNAPSHOTS][-1:]
+        return snapshot, [part for part in parts if [part] > snapshot]
+
+    def _parts(self) -> list[_Part]:
+        """The parts in use. The folders are listed only if there is no list yet, or its writing was cut short."""
+        listed = files.read_json(self.spark, f"{self.path}/parts.json")
+        return _in_use(self._list()) if listed is None else [_Part(*part) for part in listed]
+
+    def _list(self) -> list[_Part]:
+        markers = (marker.split("/") for marker in files.glob(self.spark, f"{self.path}/*/*/{files.COMPLETE_MARKER}"))
+        return sorted(_Part(int(batch.removeprefix("batch=")), kind) for *_, kind, batch, _ in markers)
+
+    def _write(self, rows: DataFrame, part: _Part) -> _Part:
+        spark, folder, rows = self.spark, self._folder(part), rows.select(*self.schema.names)
+        # A repeated batch first withdraws what it wrote before.
+        earlier = [other for other in self._parts() if other < part]
+        files.write_json(spark, f"{self.path}/parts.json", earlier)
+        files.require_replaceable(spark, folder, ["part-*", _BUCKETS])
+        rows.write.parquet(folder, mode="overwrite")
+        part = part._replace(size_in_bytes=files.size_in_bytes(spark, folder))
+        part = part._replace(buckets=self._write_buckets(part))
+        files.mark_complete(spark, folder)
+        files.write_json(spark, f"{self.path}/parts.json", _in_use([*earlier, part]))
+        return part
+
+    def _write_buckets(self, part: _Part) -> int:
+        buckets = min(1 << (part.size_in_bytes // BYTES_PER_BUCKET).bit_length(), MAX_BUCKETS) if self.bucketed else 1
+        if buckets > 1:
+            dealt = self._load([self._folder(part)]).select(*self.schema.names, self._bucket(buckets).alias("_bucket"))
+            dealt.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{self._folder(part)}/{_BUCKETS}")
+        return buckets
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys)), F.lit(buckets))
+
+    def _folders(self, part: _Part, touched: Sequence[int] | None) -> list[str]:
+        """The part's folder, or else those of its buckets that hold any of the ``touched`` finer ones."""
+        wanted = {bucket % part.buckets for bucket in touched or ()}
+        if touched is None or len(wanted) == part.buckets:
+            return [self._folder(part)]
+        folders = (f"{self._folder(part)}/{_BUCKETS}/_bucket={bucket}" for bucket in sorted(wanted))
+        return [folder for folder in folders if files.exists(self.spark, folder)]
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders, each with the ``_batch`` that wrote it."""
+        if not folders:
+            return small_frame(self.spark, [], self.schema).withColumn("_batch", F.lit(START))
+        rows = self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        batch = F.substring_index(F.substring_index("_metadata.file_path", "/batch=", -1), "/", 1)
+        return rows.withColumn("_batch", batch.cast("bigint"))
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/{part.kind}/batch={part.batch}"
+
+
+def _in_use(parts: list[_Part]) -> list[_Part]:
+    """Those from the last snapshot but one on, since the batch that wrote the last may be repeated."""
+    snapshots = [place for place, part in enumerate(parts) if part.kind == _SNAPSHOTS]
+    return parts[snapshots[-2] :] if len(snapshots) > 1 else parts
 
 
 @dataclass(frozen=True)
 class GroupTotals:
     """Sums per group over members that can change their values or move between groups.
 
-    A changed member's old row is subtracted and its new row added, so a batch writes only the groups it touches.
+    A changed member's old row is subtracted and its new row added, so a batch reads only the buckets, and writes only
+    the groups, that it touches.
     """
 
     members: KeyedTable
@@ -145,8 +210,8 @@ class GroupTotals:
         """
         measures = [column for column in like.columns if column not in (key, group)]
         sums = like.select(group, *(F.col(column).cast("bigint") for column in measures))
-        totals = KeyedTable.create(f"{folder}/{name}", sums, [group], keep=f"{measures[0]} > 0")
-        return cls(KeyedTable.create(f"{folder}/members", like, [key]), totals)
+        totals = KeyedTable.create(f"{folder}/{name}", sums, [group], keep=f"{measures[0]} > 0", bucketed=True)
+        return cls(KeyedTable.create(f"{folder}/members", like, [key], bucketed=True), totals)
 
     def update(self, changed: DataFrame, batch_id: int) -> None:
         """Apply one batch of changed members."""

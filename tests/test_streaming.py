@@ -9,15 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gangway.operators.encoders import TargetCodes
 from gangway.queries import ingest, streams, streams_sql
 from gangway.sources import files
 from gangway.sources.tables import SCHEMAS, table_path
 from gangway.streaming import tables as stored_tables
 from gangway.streaming.monitoring import combine_scores
-from gangway.streaming.runner import read_stream, without_nearby_copies
+from gangway.streaming.runner import append_to_table, read_stream, without_nearby_copies
 from gangway.streaming.tables import KeyedTable
 from tests.awkward_tables import write_table
-from tests.support import assert_matches_sql, assert_rows, assert_same_rows
+from tests.support import assert_matches_sql, assert_rows, assert_same_rows, column
 
 STREAMED = ("manifest_lines", "passenger_feed", "member_scores", "outcome_reports")
 STATIC = ("passengers_train", "passengers_score", "passengers_past")
@@ -164,3 +165,44 @@ def test_a_few_changes_do_not_rewrite_a_large_table(spark, frame, tmp_path, monk
 
     assert {path.name for path in (tmp_path / "snapshots").iterdir()} == {"batch=-1", "batch=3"}
     assert_rows(table.read().where("n = 0"), [(key, 0) for key in range(5)])
+
+
+def test_a_small_batch_reads_only_its_buckets_and_lists_no_folders(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "BYTES_PER_BUCKET", 8000)
+    members = spark.range(30_000).selectExpr("id", "id DIV 2 AS ticket", "1 AS size")
+    groups = stored_tables.GroupTotals.create(str(tmp_path), "groups", members, "id", "ticket")
+    groups.update(members, 0)
+    groups.update(members.where("id < 3000"), 1)
+    load, loaded = KeyedTable._load, []
+
+    def counting_load(table, folders):
+        loaded.append(load(table, folders).count())
+        return load(table, folders)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_load", counting_load)
+        patch.delattr(files, "glob")
+        groups.update(frame("id bigint, ticket bigint, size int", [(7, 9000, 1)]), 2)
+    assert sum(loaded) < 6000
+    assert_rows(groups.totals.read().where("size != 2"), [(3, 1), (9000, 3)])
+    assert groups.totals.read().count() == 15_000
+
+
+def test_a_keyed_table_survives_a_list_of_parts_that_was_cut_short(spark, frame, tmp_path):
+    start = frame("key string, n int", [("a", 1), ("b", 1)])
+    table = KeyedTable.create(str(tmp_path), start, ["key"])
+    table.start_with(start)
+    table.upsert(frame("key string, n int", [("a", 2)]), 0)
+    files.write_json(spark, f"{tmp_path}/parts.json", None)
+    assert_rows(table.read(), [("a", 2), ("b", 1)])
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_streamed_lookup_spreads_the_commonest_level(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 'Mr', string(id)) AS title", "int(id % 3 = 0) AS y")
+    rows.write.parquet(str(tmp_path / "rows"))
+    stream = read_stream(spark, str(tmp_path / "rows"), {"id": "bigint", "title": "string"})
+    encoded = TargetCodes.fit(rows, "id", "title", "y", "code").transform(stream)
+    tasks = append_to_table(encoded.selectExpr("spark_partition_id() AS task", "code"), str(tmp_path), "encoded")
+    sizes = column(tasks.groupBy("task").count(), "count")
+    assert sum(sizes) == 30_000 and max(sizes) < 0.25 * 30_000
