@@ -13,12 +13,12 @@ from gangway.llm.linking import Similarity
 from gangway.llm.paragraphs import dedup_paragraphs
 from gangway.llm.partenum import PartEnum, jaccard_join
 from gangway.llm.ppm import fit_language_model
-from gangway.llm.rows import text_of
+from gangway.llm.rows import literal_table, text_of
 from gangway.llm.spaced_seeds import flag_contamination
 from gangway.llm.suffix_dedup import dedup_substrings
 from gangway.llm.urls import ALLOW, BLOCK, apply_list, judge_urls, mine_rules, url_path
 from gangway.llm.vocabularies import BYTE_FALLBACK_PIECES, MULTILINGUAL_RANKS, vocabulary_path
-from gangway.runtime import small_frame, spread
+from gangway.runtime import spread
 from gangway.sources.tables import table_path
 
 # The curated URL list: host, path and verdict.
@@ -46,8 +46,8 @@ def tokeniser_fertility(spark: SparkSession, tables: str, tokenizers: str | None
 
 
 def paragraph_minhash_dedup(spark: SparkSession, tables: str) -> DataFrame:
-    """How much of each document repeats paragraphs of an earlier one, in bytes, and a digest of the rest."""
-    return dedup_paragraphs(_documents(spark, tables)).select(*_removal_report(text_of("kept_text")))
+    """How much of each document repeats paragraphs of an earlier one, in bytes, and the ``text`` that is left."""
+    return dedup_paragraphs(_documents(spark, tables)).select(*_removal_counts(), F.col("kept_text").alias("text"))
 
 
 def chat_report(records: DataFrame, key: str = "conv_id", template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -79,7 +79,7 @@ def url_association_rules(spark: SparkSession, tables: str) -> DataFrame:
     the list blocks it, or if it is toxic or of low quality.
     """
     pages = read_corpus_table(spark, tables, "pages").select("page_id", "url")
-    entries = small_frame(spark, URL_LIST, "host string, path string, verdict string")
+    entries = literal_table(spark, URL_LIST, "host", "path", "verdict")
     document = F.try_element_at(F.regexp_extract_all(url_path("url"), F.lit("[0-9]+"), 0), F.lit(-1)).try_cast("bigint")
     labels = read_corpus_table(spark, tables, "labels").select("doc_id", "quality", "toxic")
     labelled = apply_list(pages.withColumn("doc_id", document).join(labels, "doc_id"), entries)
@@ -118,7 +118,8 @@ def partenum_jaccard_join(spark: SparkSession, tables: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """How many bytes of each document lie in a repeated string of 400, and a digest of the rest."""
-    return dedup_substrings(_documents(spark, tables), min_bytes=400).select(*_removal_report(F.col("kept_bytes")))
+    marked = dedup_substrings(_documents(spark, tables), min_bytes=400)
+    return marked.select(*_removal_counts(), F.sha2("kept_bytes", 256).alias("kept_sha256"))
 
 
 def byte_bpe_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
@@ -144,11 +145,10 @@ def _listed(name: str) -> Column:
     return F.array_join(F.col(name).cast("array<string>"), ",").alias(name)
 
 
-def _removal_report(kept: Column) -> list[Column]:
+def _removal_counts() -> list[Column]:
     return [
         F.col("doc_id"),
         F.octet_length(text_of("text")).cast("bigint").alias("n_bytes"),
         spans.total_length(F.col("removed_spans")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
-        F.sha2(kept, 256).alias("kept_sha256"),
     ]

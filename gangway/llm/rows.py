@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.functions.columns import ColumnLike, as_column
@@ -20,6 +20,12 @@ def identity(key: ColumnLike, text: ColumnLike) -> Column:
     return F.unhex(F.md5(F.concat(named, F.lit(" "), text_of(text))))
 
 
+def literal_table(spark: SparkSession, rows: Sequence[tuple], *names: str) -> DataFrame:
+    """A few constant rows as a table."""
+    literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(literals)).toDF(*names)
+
+
 def unused_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"

@@ -52,7 +52,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, documents, odd_rows, t
     )
 
 
-@pytest.mark.parametrize(("number", "lost"), enumerate([4, 1, 2, 0, 0]))
+@pytest.mark.parametrize(("number", "lost"), list(enumerate([4, 1, 2, 0, 0])))
 def test_each_stage_alone_takes_odd_rows(spark, documents, odd_rows, tables, number, lost):
     _, stage = corpus_pipeline.STAGES[number]
     assert len(stage(spark, as_corpus(documents(odd_rows)), tables).collect()) == len(odd_rows) - lost
