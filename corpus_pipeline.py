@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 return the columns they were given, whatever those are called. Every stage turns an empty table into an empty one.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from gangway.llm.rows import text_of
 from gangway.llm.spaced_seeds import flag_contamination
 from gangway.llm.suffix_dedup import dedup_substrings
 from gangway.llm.vocabularies import MULTILINGUAL_RANKS, vocabulary_path
-from gangway.runtime import spread, store
+from gangway.runtime import discarding_intermediates, spread, store
+from gangway.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
 # A text that its best language cannot code in fewer bits than its raw bytes have is written in none of them.
@@ -90,6 +93,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables afterwards."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    options = parser.parse_args()
+    spark = build_session(options.master)
+    with discarding_intermediates(spark):
+        run(spark, options.tables).write.parquet(options.output)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """The id and text beside the whole row as ``document``, where no operator's results can replace a column."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
