@@ -2,6 +2,7 @@
 
 _LOWER_CASE = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 _WORD = r"'[^\x20\x09-\x0D]+'"
+_NUMBERED_WORDS = "SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start, len(words) AS n FROM texts"
 
 WORD_COUNTS = f"""
 WITH texts AS (
@@ -9,12 +10,11 @@ WITH texts AS (
         list_filter(string_split(whole, chr(10)), lambda line: regexp_matches(line, {_WORD})) AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
-        unnest(list_transform(range(1, len(words) - 1), lambda i: words[i : i + 2])) AS content
-    FROM texts
+    SELECT doc_id, start, word || ' ' || lead(word) OVER line || ' ' || lead(word, 2) OVER line AS content
+    FROM ({_NUMBERED_WORDS}) WINDOW line AS (PARTITION BY doc_id ORDER BY start)
 ), covered AS (
     SELECT doc_id, unnest([start, start + 1, start + 2]) AS place
-    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1)
+    FROM (FROM windows QUALIFY count(content) OVER (PARTITION BY doc_id, content) > 1)
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place) AS n FROM covered GROUP BY doc_id
 )
@@ -39,13 +39,13 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(suffix || prefix
 """
 
 SHINGLE_COMPONENTS = f"""
-WITH RECURSIVE sets AS (
-    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), {_LOWER_CASE}), {_WORD}) AS words,
-        range(1, greatest(len(words) - 2, least(len(words), 1)) + 1) AS starts,
-        list_distinct(list_transform(starts, lambda i: array_to_string(words[i : i + 2], ' '))) AS shingles
-    FROM documents
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), {_LOWER_CASE}), {_WORD}) AS words FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER line, lead(word, 2) OVER line) AS shingle
+    FROM ({_NUMBERED_WORDS}) WINDOW line AS (PARTITION BY doc_id ORDER BY start) QUALIFY start = 0 OR start < n - 2
 ), entries AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
 ), links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM entries a JOIN entries b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
@@ -56,6 +56,6 @@ WITH RECURSIVE sets AS (
     UNION
     SELECT doc_id, other FROM reachable JOIN links ON target = one
 )
-SELECT doc_id, len(shingles) AS n_shingles, min(target) AS component_id
-FROM sets JOIN reachable USING (doc_id) GROUP BY ALL
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(target) AS component_id
+FROM reachable LEFT JOIN (SELECT DISTINCT doc_id, size FROM entries) USING (doc_id) GROUP BY ALL
 """

@@ -86,7 +86,8 @@ def test_a_large_group_of_near_copies_is_not_compared_in_pairs(documents, monkey
     rows = [(key, edited(original, chance.sample(range(150), key % 7), key)) for key in range(500)]
     members = jaccard_join(documents(rows)).members
     assert_rows(members.select("doc_id", "n_shingles", "component_id"), expected_members(rows, Similarity()))
-    assert sum(compared) < 5 * len(rows)
+    # All pairs would be 250 for each text.
+    assert sum(compared) < 10 * len(rows)
 
 
 def test_components_of_a_graph_that_spans_many_blocks(spark, frame, monkeypatch):

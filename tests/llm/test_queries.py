@@ -45,9 +45,11 @@ def test_repeated_bytes(spark, small_tables):
     assert_rows(queries.suffix_array_dedup(spark, small_tables), expected)
 
 
-def test_later_copies_lose_their_paragraphs(spark, small_tables):
-    docs = read(small_tables, "documents").merge(queries.paragraph_minhash_dedup(spark, small_tables).toPandas())
-    copies = docs[docs.sort_values("doc_id").text.duplicated() & (docs.n_bytes > 1000)]
+def test_later_copies_lose_their_paragraphs(spark, medium_tables):
+    result = queries.paragraph_minhash_dedup(spark, medium_tables).withColumnRenamed("text", "kept").toPandas()
+    docs = read(medium_tables, "documents").merge(result).sort_values("doc_id")
+    assert (docs.kept.str.encode("utf-8").map(len) == docs.n_bytes - docs.n_removed).all()
+    copies = docs[docs.text.duplicated() & (docs.n_bytes > 1000)]
     assert len(copies) and (copies.n_removed > 0.8 * copies.n_bytes).all()
     assert (docs.n_removed == 0).mean() > 0.7
 
