@@ -114,7 +114,7 @@ def test_crosstab_of_a_histogram_equals_pandas(table, data):
     crosstab = histogram_crosstab(Histogram.of(table, list(FEATURES), "y"), list(FEATURES), below=10, n=1)
     expected = pd.crosstab(data.tied, data.y, normalize="index") * 100
     sizes = data.tied.value_counts()
-    rows = [("tied", str(level), int(sizes[level]), *shares) for level, *shares in expected.itertuples()]
+    rows = [("tied", str(int(level)), int(sizes[level]), *shares) for level, *shares in expected.itertuples()]
     assert_rows(crosstab, rows)
 
 
