@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 # A model that is validated on one fifth of the passengers holds out this fold.
 VALIDATION_FOLD = 1
 CANDIDATE_SHAPES = ((64,), (64, 32), (128, 64, 32))
-# The L1 and the L2 penalty of a penalised network. Much stronger ones leave it predicting a constant.
+# The L1 and the L2 penalty of a penalised network.
 PENALTY = 1e-4
 # Recognising first-class passengers from their other raw columns.
 FIRST_CLASS_ROLES = ColumnRoles(
