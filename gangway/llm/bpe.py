@@ -8,6 +8,7 @@ and steps back when none fits. No position is entered twice.
 import math
 from array import array
 from collections.abc import Callable, Mapping
+from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -35,9 +36,32 @@ def encode_texts(docs: DataFrame, ranks: str | Path, pattern: str = SPLIT_PATTER
     any length. Rows are encoded one by one, so repeats and other columns do not matter; an earlier ``token_ids`` is
     replaced, and an empty table gives an empty one.
     """
+    return with_computed(docs, [text_of(text)], "token_ids array<int>", _encoder(read_vocabulary(ranks), pattern))
+
+
+def decode_ids(docs: DataFrame, ranks: str | Path, ids: str = "token_ids") -> DataFrame:
+    """``docs`` with ``decoded``, the bytes that the ids stand for; null if the list is null or has an unknown id."""
+    return with_computed(docs, [as_column(ids)], "decoded binary", partial(_decoder, read_vocabulary(ranks)))
+
+
+def encode_and_decode(
+    docs: DataFrame, ranks: str | Path, pattern: str = SPLIT_PATTERN, text: str = "text"
+) -> DataFrame:
+    """``decode_ids`` after ``encode_texts``, in one Python process per task instead of two."""
     content = read_vocabulary(ranks)
+    encoder = _encoder(content, pattern)
+
+    def prepare() -> Kernel:
+        encode, decode = encoder(), _decoder(content)
+        return lambda texts: [*(ids := encode(texts)), *decode(*ids)]
+
+    return with_computed(docs, [text_of(text)], "token_ids array<int>, decoded binary", prepare)
+
+
+def _encoder(content: bytes, pattern: str) -> Callable[[], Kernel]:
+    """Checks the vocabulary at once, and leaves building the automaton to each task."""
     if missing := set(range(256)) - {token[0] for token in parse_ranks(content) if len(token) == 1}:
-        raise ValueError(f"{ranks} has no token for the byte {min(missing)}")
+        raise ValueError(f"the vocabulary has no token for the byte {min(missing)}")
     pinned, disputed = pin_unicode_version(pattern)
 
     def prepare() -> Kernel:
@@ -52,12 +76,11 @@ def encode_texts(docs: DataFrame, ranks: str | Path, pattern: str = SPLIT_PATTER
 
         return encode
 
-    return with_computed(docs, [text_of(text)], "token_ids array<int>", prepare)
+    return prepare
 
 
-def decode_ids(docs: DataFrame, ranks: str | Path, ids: str = "token_ids") -> DataFrame:
-    """``docs`` with ``decoded``, the bytes that the ids stand for; null if the list is null or has an unknown id."""
-    tokens = parse_ranks(read_vocabulary(ranks))
+def _decoder(content: bytes) -> Kernel:
+    tokens = parse_ranks(content)
     known, spellings = pa.array(tokens.values(), pa.int32()), pa.array(tokens.keys(), pa.binary())
 
     def decode(lists: pa.Array) -> list:
@@ -65,7 +88,7 @@ def decode_ids(docs: DataFrame, ranks: str | Path, ids: str = "token_ids") -> Da
         offsets = pa.array(offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()), pa.int32())
         return [pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")]
 
-    return with_computed(docs, [as_column(ids)], "decoded binary", lambda: decode)
+    return decode
 
 
 class BacktrackingEncoder:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.llm import spans
-from gangway.llm.bpe import decode_ids, encode_texts
+from gangway.llm.bpe import encode_and_decode
 from gangway.llm.chat_layouts import canonical_turns
 from gangway.llm.chat_template import ChatTemplate
 from gangway.llm.fertility import COUNTS, judge_quality
@@ -125,7 +125,7 @@ def suffix_array_dedup(spark: SparkSession, tables: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of the ids and of the bytes."""
     ranks = vocabulary_path(MULTILINGUAL_RANKS, tokenizers)
-    return decode_ids(encode_texts(_documents(spark, tables), ranks), ranks).select(
+    return encode_and_decode(_documents(spark, tables), ranks).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(_listed("token_ids"), 256).alias("ids_sha256"),
