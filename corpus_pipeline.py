@@ -9,7 +9,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.llm.bpe import decode_ids, encode_texts
+from gangway.llm.bpe import encode_and_decode
 from gangway.llm.partenum import drop_near_duplicates
 from gangway.llm.ppm import UNDETERMINED, fit_language_model
 from gangway.llm.queries import read_corpus_table
@@ -69,8 +69,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, its ``token_ids``, their number, and whether they decode to its text. A null text has none."""
-    ranks = vocabulary_path(MULTILINGUAL_RANKS)
-    decoded = decode_ids(encode_texts(docs, ranks), ranks)
+    decoded = encode_and_decode(docs, vocabulary_path(MULTILINGUAL_RANKS))
     intact = (F.col("decoded") == text_of("text").cast("binary")).alias("round_trip")
     count = F.size("token_ids").cast("bigint").alias("n_tokens")
     return decoded.select("doc_id", "lang", "source", "token_ids", count, intact)
