@@ -5,6 +5,7 @@ partitioned into so many groups that some group must be nearly free of differenc
 A signature is a set's content in one subset of a group's parts, so similar sets always share one.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -20,11 +21,14 @@ from gangway.llm.linking import Similarity, link_buckets
 from gangway.llm.rows import identity, text_of, unused_name
 from gangway.llm.scratch import Scratch, scratch_space
 from gangway.llm.words import ShingleSets, combine
+from gangway.operators.frames import union_all
 from gangway.runtime import checkpoint
 
 # Wider bands need more signatures per set; narrower ones put more sets into two bands.
 BAND_GROWTH = 1.4
 LARGEST_SET = 2**31
+# Bands are independent, so they are joined in as many turns as keep each shuffle to this many signatures per shingle.
+SIGNATURES_PER_TURN = 0.5
 
 
 @dataclass(frozen=True)
@@ -48,15 +52,27 @@ class PartEnum:
             tops.append(max(int(least * BAND_GROWTH), least * whole // part))
         return np.array(tops)
 
-    def signatures(self, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    @property
+    def turns(self) -> int:
+        """Into how many turns the bands are dealt. A lower threshold needs more signatures, and so more turns."""
+        threshold = self.similarity.threshold
+        per_difference = math.comb(self.parts, self.omitted) / (self.omitted + 1)
+        # The tops of a set's bands add up to about two and a half times its size.
+        return max(1, math.ceil(2.5 * 2 * (1 - threshold) / (1 + threshold) * per_difference / SIGNATURES_PER_TURN))
+
+    def signatures(
+        self, sets: ShingleSets, turn: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
         """For each set and band: the set's number, the band, the fewest signatures any partner shares, and all of them.
 
-        A pair meets in the band of its larger set.
+        A pair meets in the band of its larger set. With a ``turn``, only that one's bands are signed.
         """
         part, whole = self.similarity.ratio
         tops, filled = self.band_tops(), np.flatnonzero(sets.sizes)
         own, above = (np.searchsorted(tops, size) for size in (sets.sizes[filled], sets.sizes[filled] * whole // part))
         owner, band = np.append(filled, filled[above > own]), np.append(own, above[above > own])
+        if turn is not None:
+            owner, band = (values[band % self.turns == turn] for values in (owner, band))
         size, top = sets.sizes[owner], tops[band]
 
         def differences(total_size: np.ndarray) -> np.ndarray:
@@ -116,7 +132,7 @@ def jaccard_join(
             examples = members.groupBy("set_id").agg(F.min("row").alias("row")).join(wanted, "set_id")
             return rows.join(examples, "row").dropDuplicates(["set_id"])
 
-        postings = scratch.keep(_postings(rows.select("text"), scheme, scratch))
+        postings = union_all(scratch.keep(_postings(rows, scheme, turn, scratch)) for turn in range(scheme.turns))
         links, roots = link_buckets(postings, texts_of, scheme.similarity, scratch, every_link)
         grouped = _with_components(members, roots, scratch).withColumnRenamed("id", key)
         return JaccardJoin(checkpoint(grouped), checkpoint(links))
@@ -134,7 +150,7 @@ def drop_near_duplicates(
     return docs.withColumn(row, identity(key, text)).dropDuplicates([row]).join(firsts.distinct(), row).drop(row)
 
 
-def _postings(texts: DataFrame, scheme: PartEnum, scratch: Scratch) -> DataFrame:
+def _postings(rows: DataFrame, scheme: PartEnum, turn: int, scratch: Scratch) -> DataFrame:
     """Each distinct set under those of its signatures at which it could first meet a partner.
 
     Partners share at least ``assured`` signatures, so the rarest of them is never among either set's ``assured - 1``
@@ -143,10 +159,10 @@ def _postings(texts: DataFrame, scheme: PartEnum, scratch: Scratch) -> DataFrame
 
     def sign(batch: pa.Array) -> list:
         sets = ShingleSets.of(batch, scheme.similarity.shingle_words)
-        owner, *rest = scheme.signatures(sets)
+        owner, *rest = scheme.signatures(sets, turn)
         return [sets.ids().take(owner), *rest]
 
-    signed = expand(texts, "set_id binary, band int, assured int, signatures array<bigint>", sign)
+    signed = expand(rows.select("text"), "set_id binary, band int, assured int, signatures array<bigint>", sign)
     entries = signed.select("set_id", "band", "assured", F.explode("signatures").alias("bucket"))
     rarest_first = F.sort_array(F.collect_set(F.struct("frequency", "bucket"))).alias("shared")
     sets = scratch.shared(entries, "bucket").groupBy("set_id", "band", "assured").agg(rarest_first)
