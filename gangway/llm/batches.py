@@ -6,7 +6,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,8 @@ from gangway.llm.rows import with_fields
 
 # A kernel sees about this many bytes, or list elements, of its first input at once. A longer row is never cut.
 SLICE_SIZE = 2 << 20
+# Spark's default of 64 MB costs every task several times that outside the heap, where executors have little room.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Takes one Arrow array per input column and returns one array per output column.
 Kernel = Callable[..., Sequence[Any]]
@@ -22,6 +24,7 @@ Kernel = Callable[..., Sequence[Any]]
 
 def with_computed(df: DataFrame, inputs: Sequence[Column], schema: str, prepare: Callable[[], Kernel]) -> DataFrame:
     """``df`` with the columns of ``schema``, computed row for row by the kernel that ``prepare`` makes in each task."""
+    use_small_batches(df.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -38,6 +41,7 @@ def with_computed(df: DataFrame, inputs: Sequence[Column], schema: str, prepare:
 
 def expand(df: DataFrame, schema: str, kernel: Kernel) -> DataFrame:
     """Any number of rows of ``schema`` for each row of ``df``, whose columns are the kernel's inputs."""
+    use_small_batches(df.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,6 +52,12 @@ def expand(df: DataFrame, schema: str, kernel: Kernel) -> DataFrame:
     return df.mapInArrow(compute, schema)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, send Python two slices at a time, unless the session has chosen a batch size of its own."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_SIZE)
+
+
 def record_batch(columns: Sequence[Any], fields: pa.Schema) -> pa.RecordBatch:
     """Arrow arrays, NumPy arrays or lists as a batch with exactly the given types."""
     arrays = [
@@ -112,3 +122,6 @@ def slices(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
     starts = run_starts(offsets_of(sizes)[:-1] // SLICE_SIZE).tolist()
     for start, end in zip(starts, [*starts[1:], len(sizes)]):
         yield [column[start:end] for column in columns]
+    # Python workers outlive their tasks, and would hold on to their highest use of memory.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
