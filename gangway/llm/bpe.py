@@ -66,10 +66,10 @@ def _encoder(content: bytes, pattern: str) -> Callable[[], Kernel]:
 
     def prepare() -> Kernel:
         packed_ids = _EncodedPieces(BacktrackingEncoder(parse_ranks(content))).__getitem__
-        splitters = {False: regex.compile(pattern).findall, True: regex.compile(pinned).findall}
+        splitters = [partial(regex.compile(own).findall, concurrent=False) for own in (pattern, pinned)]
 
         def encode(texts: pa.Array) -> list:
-            chosen = map(splitters.get, as_objects(pc.match_substring_regex(texts, disputed)))
+            chosen = map(splitters.__getitem__, as_objects(pc.match_substring_regex(texts, disputed)))
             packed = [b"".join(map(packed_ids, split(own))) for split, own in zip(chosen, as_objects(texts))]
             ids = np.frombuffer(b"".join(packed), np.intc)
             return [as_lists(ids, offsets_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize)]
@@ -98,12 +98,14 @@ class BacktrackingEncoder:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         # Run backwards over a piece, the automaton reports the tokens that start at each byte, longest first.
         self._automaton = ahocorasick.Automaton()
-        for token in self._ranks:
+        # Single bytes match everywhere, and are left out. The last entry never matches; none at all is an error.
+        for token in [*(token for token in self._ranks if len(token) > 1), "\u0100"]:
             self._automaton.add_word(token[::-1], token)
         self._automaton.make_automaton()
         self._shorter = _Memo(self._longest_proper_prefix)
         self._history = _Memo(self._merge_history)
-        self._compatible = _Memo(self._stay_apart)
+        self._followers = _Memo(lambda left: _Memo(partial(self._stay_apart, left)))
+        self._judged_pairs = 0
 
     def encode(self, piece: bytes) -> list[int]:
         """The ranks that repeatedly merging the lowest-ranked, leftmost pair gives. A whole token stands for itself."""
@@ -111,22 +113,24 @@ class BacktrackingEncoder:
         if letters in self._ranks or not letters:
             return [self._ranks[letters]] if letters else []
         # Positions count down from the first byte to 0 at the last.
-        longest = dict(reversed(list(self._automaton.iter(letters[::-1]))))
-        shorter, compatible = self._shorter, self._compatible
+        backwards = letters[::-1]
+        longest = dict(reversed(list(self._automaton.iter(backwards)))).get
+        shorter, followers = self._shorter, self._followers
         chosen, dead_ends, position = [""], set(), len(letters) - 1
-        token = longest[position]
+        token, compatible = longest(position) or backwards[position], followers[""]
         while True:
             if not token:
                 dead_ends.add(position)
                 position += len(chosen[-1])
                 token = shorter[chosen.pop()]
-            elif (after := position - len(token)) in dead_ends or not compatible[chosen[-1], token]:
+                compatible = followers[chosen[-1]]
+            elif not compatible[token] or (after := position - len(token)) in dead_ends:
                 token = shorter[token]
             elif after < 0:
                 return [*map(self._ranks.__getitem__, chosen[1:]), self._ranks[token]]
             else:
                 chosen.append(token)
-                position, token = after, longest[after]
+                position, token, compatible = after, longest(after) or backwards[after], followers[token]
 
     def _longest_proper_prefix(self, token: str) -> str:
         return next((token[:end] for end in range(len(token) - 1, 0, -1) if token[:end] in self._ranks), "")
@@ -142,12 +146,15 @@ class BacktrackingEncoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [*history, (math.inf, token, token)]
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+    def _stay_apart(self, earlier: str, later: str) -> bool:
         """Replays both tokens' merges in the order of their ranks, watching for one across their border."""
-        right = self._history[pair[1]]
-        if not pair[0] or not right:
+        self._judged_pairs += 1
+        if self._judged_pairs % MEMO_ENTRIES == 0:
+            self._followers.clear()
+        right = self._history[later]
+        if not earlier or not right:
             return bool(right)
-        left, i, j = self._history[pair[0]], 0, 0
+        left, i, j = self._history[earlier], 0, 0
         while True:
             (left_rank, _, last), (right_rank, first, _) = left[i], right[j]
             across = self._ranks.get(last + first, math.inf)
