@@ -62,6 +62,8 @@ def _encoder(content: bytes, pattern: str) -> Callable[[], Kernel]:
     """Checks the vocabulary at once, and leaves building the automaton to each task."""
     if missing := set(range(256)) - {token[0] for token in parse_ranks(content) if len(token) == 1}:
         raise ValueError(f"the vocabulary has no token for the byte {min(missing)}")
+    if regex.compile(pattern).groups:
+        raise ValueError("the split pattern must have no capturing group")
     pinned, disputed = pin_unicode_version(pattern)
 
     def prepare() -> Kernel:
