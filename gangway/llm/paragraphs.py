@@ -5,7 +5,6 @@ also cut into overlapping *running paragraphs* of a fixed length. They open at s
 et al., 2003), hence at the same spots in every copy of a passage, and are compared with those that open alike.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +23,9 @@ from gangway.llm.scratch import Scratch, scratch_space
 from gangway.llm.words import ShingleSets, Words, combine, gram_hashes, minimum_positions
 from gangway.runtime import checkpoint
 
+# The share of the allowed misses that screening may cause.
+SCREEN_MISSES = 0.1
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -33,9 +35,9 @@ class Banding:
     rows: int
 
     @classmethod
-    def tuned(cls, threshold: float, recall: float, max_hashes: int) -> "Banding":
+    def tuned(cls, threshold: float, recall: float, max_hashes: int, max_rows: int | None = None) -> "Banding":
         """The most selective banding of at most ``max_hashes`` hashes that has this recall at the threshold."""
-        for rows in range(max_hashes, 0, -1):
+        for rows in range(max_rows or max_hashes, 0, -1):
             for bands in range(1, max_hashes // rows + 1):
                 if cls(bands, rows).collision_chance(threshold) >= recall:
                     return cls(bands, rows)
@@ -43,7 +45,7 @@ class Banding:
 
     def collision_chance(self, jaccard: float) -> float:
         """How likely two sets with this Jaccard index are to collide."""
-        return 1 - math.pow(1 - jaccard**self.rows, self.bands)
+        return 1 - (1 - jaccard**self.rows) ** self.bands
 
     def keys(self, shingles: np.ndarray, offsets: np.ndarray, salts: np.ndarray) -> np.ndarray:
         """A row of bucket keys for each non-empty run of shingle hashes. Only runs with equal salts can collide."""
@@ -62,8 +64,8 @@ class ParagraphRule:
     """Which paragraphs count as repeats.
 
     A line needs ``min_words`` words, which is also the length of a running paragraph. Every passage of
-    ``passage_words`` holds a whole running paragraph. ``recall`` is the chance to find a pair exactly on the threshold;
-    it rises quickly above it, and equal paragraphs are always found.
+    ``passage_words`` holds a whole running paragraph, unless it only repeats a few words. ``recall`` is the chance to
+    find a pair exactly on the threshold; it rises quickly above it, and equal paragraphs are always found.
     """
 
     similarity: Similarity = Similarity()
@@ -78,8 +80,13 @@ class ParagraphRule:
 
     @property
     def banding(self) -> Banding:
-        """The bands that give this rule its recall."""
-        return Banding.tuned(self.similarity.threshold, self.recall, self.max_hashes)
+        """The bands that give this rule its recall, together with the ``screen``."""
+        return Banding.tuned(self.similarity.threshold, 1 - (1 - self.recall) * (1 - SCREEN_MISSES), self.max_hashes)
+
+    @property
+    def screen(self) -> Banding:
+        """A few bands of one hash each. They cheaply rule out the many lines that resemble no other at all."""
+        return Banding.tuned(self.similarity.threshold, 1 - (1 - self.recall) * SCREEN_MISSES, self.max_hashes, 1)
 
 
 def dedup_paragraphs(
@@ -96,8 +103,11 @@ def dedup_paragraphs(
     """
     rows = docs.select(text_of(text).alias("text"), identity(key, text).alias("row"), as_column(key).alias("id"))
     with scratch_space(docs.sparkSession) as scratch:
-        found = scratch.keep(_colliding_paragraphs(rows, rule, scratch))
-        clustered = scratch.keep(with_root(found.drop("text"), "set_id", _cluster(found, rule, scratch), "component"))
+        with scratch_space(docs.sparkSession) as screening:
+            found = screening.keep(_screened_paragraphs(rows, rule, screening))
+            places = scratch.keep(found.drop("text", "opening"))
+            distinct = scratch.keep(_distinct_with_bands(found, rule))
+        clustered = scratch.keep(with_root(places, "set_id", _cluster(distinct, rule, scratch), "component"))
         first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "row"))["row"].alias("keeper")
         keepers = scratch.keep(clustered.groupBy("component").agg(first))
         repeats = clustered.join(keepers, "component").where("row != keeper")
@@ -108,12 +118,12 @@ def dedup_paragraphs(
     return with_joined(docs, identity(key, text), removals).withColumns({"removed_spans": removed, "kept_text": kept})
 
 
-def _colliding_paragraphs(rows: DataFrame, rule: ParagraphRule, scratch: Scratch) -> DataFrame:
+def _screened_paragraphs(rows: DataFrame, rule: ParagraphRule, scratch: Scratch) -> DataFrame:
     """The place and text of each paragraph that may have a partner. The others never travel as more than a hash."""
-    banding = rule.banding
+    screen = rule.screen
 
     def probe(texts: pa.Array, row: pa.Array) -> list:
-        owner, *rest = _probes(texts, rule, banding)
+        owner, *rest = _probes(texts, rule, screen)
         return [row.take(owner), *rest]
 
     schema = "row binary, start int, end int, runs boolean, keys array<bigint>"
@@ -126,10 +136,10 @@ def _colliding_paragraphs(rows: DataFrame, rule: ParagraphRule, scratch: Scratch
     return paragraphs.withColumn("set_id", identity("opening", "text"))
 
 
-def _probes(texts: pa.Array, rule: ParagraphRule, banding: Banding) -> list:
+def _probes(texts: pa.Array, rule: ParagraphRule, screen: Banding) -> list:
     """Per paragraph: its text's number, its byte range, whether it is a running one, and the keys to look for.
 
-    A line's keys are its bands. A running paragraph's key is its opening; most are unique, and need no bands.
+    A line's keys are those of the screen, and a running paragraph's only key is its opening.
     """
     data, bounds = flat_bytes(texts)
     words, shingle_words = Words.split(pc.ascii_lower(texts)), rule.similarity.shingle_words
@@ -139,20 +149,27 @@ def _probes(texts: pa.Array, rule: ParagraphRule, banding: Banding) -> list:
     is_long = np.diff(breaks) >= rule.min_words
     lines, lengths = breaks[:-1][is_long], np.diff(breaks)[is_long]
     sizes = lengths - shingle_words + 1
-    bands = banding.keys(shingles[ranges(lines, sizes)], offsets_of(sizes), np.zeros(len(lines), np.uint64))
+    bands = screen.keys(shingles[ranges(lines, sizes)], offsets_of(sizes), np.zeros(len(lines), np.uint64))
 
     passages = ranges(words.offsets[:-1], np.maximum(words.counts - rule.passage_words + 1, 0))
     picks = minimum_positions(shingles, rule.passage_words - rule.min_words + 1)[passages]
-    openings = picks[run_starts(picks)]
+    openings = _thinned(picks[run_starts(picks)], shingles, rule.min_words)
 
     first, last = np.append(lines, openings), np.append(lines + lengths, openings + rule.min_words) - 1
     owner, runs = text_of_word[first], np.arange(len(first)) >= len(lines)
-    keys = as_lists(np.append(bands, shingles[openings].view(np.int64)), offsets_of(np.where(runs, 1, banding.bands)))
+    keys = as_lists(np.append(bands, shingles[openings].view(np.int64)), offsets_of(np.where(runs, 1, screen.bands)))
     return [owner, words.starts[first] - bounds[owner], words.ends[last] - bounds[owner], runs, keys]
 
 
-def _cluster(paragraphs: DataFrame, rule: ParagraphRule, scratch: Scratch) -> DataFrame:
-    """The roots of the distinct paragraphs' components."""
+def _thinned(openings: np.ndarray, shingles: np.ndarray, length: int) -> np.ndarray:
+    """Where a few words repeat over and over, each repeat is picked. The first, the last and one per length suffice."""
+    is_first = np.ones(len(openings) + 1, bool)
+    is_first[1:-1] = (np.diff(shingles[openings]) != 0) | (np.diff(openings) >= length)
+    stretch = (openings - np.maximum.accumulate(openings * is_first[:-1])) // length
+    return openings[is_first[:-1] | is_first[1:] | (np.diff(stretch, prepend=0) != 0)]
+
+
+def _distinct_with_bands(paragraphs: DataFrame, rule: ParagraphRule) -> DataFrame:
     banding = rule.banding
 
     def band(texts: pa.Array, openings: pa.Array, set_id: pa.Array) -> list:
@@ -161,7 +178,11 @@ def _cluster(paragraphs: DataFrame, rule: ParagraphRule, scratch: Scratch) -> Da
         return [set_id, texts, as_lists(keys.ravel(), np.arange(len(texts) + 1) * banding.bands)]
 
     distinct = paragraphs.select("text", "opening", "set_id").distinct()
-    banded = scratch.keep(expand(distinct, "set_id binary, text string, buckets array<bigint>", band))
-    shared = scratch.shared(banded.select("set_id", F.explode("buckets").alias("bucket")), "bucket")
+    return expand(distinct, "set_id binary, text string, buckets array<bigint>", band)
+
+
+def _cluster(distinct: DataFrame, rule: ParagraphRule, scratch: Scratch) -> DataFrame:
+    """The roots of the distinct paragraphs' components."""
+    shared = scratch.shared(distinct.select("set_id", F.explode("buckets").alias("bucket")), "bucket")
     postings = scratch.keep(shared.withColumn("centrality", F.sum("frequency").over(Window.partitionBy("set_id"))))
-    return link_buckets(postings, lambda wanted: banded.join(wanted, "set_id"), rule.similarity, scratch)[1]
+    return link_buckets(postings, lambda wanted: distinct.join(wanted, "set_id"), rule.similarity, scratch)[1]
