@@ -6,8 +6,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
+from gangway.runtime import cached, small_frame, store
 from gangway.sources import files
 from gangway.sources.tables import SCHEMAS, Schema, ddl, table_path
 
@@ -64,18 +64,8 @@ def for_each_batch(
 
     Without an ``interval`` such as ``"1 minute"`` this returns once the data that has arrived so far is handled.
     """
-    _run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle), folder, interval)
-
-
-def append_to_table(stream: DataFrame, folder: str, name: str, interval: str | None = None) -> DataFrame:
-    """Append every row exactly once to the Parquet table ``name`` inside ``folder``, and return that table."""
-    spark, path = stream.sparkSession, f"{folder}/{name}"
-    _run(spark, stream.writeStream.format("parquet").option("path", path), folder, interval)
-    return spark.read.schema(stream.schema).parquet(path)
-
-
-def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> None:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    spark, trigger = stream.sparkSession, {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, _STATE_SETTINGS[name])
@@ -88,3 +78,26 @@ def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: s
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def append_to_table(
+    stream: DataFrame,
+    folder: str,
+    name: str,
+    interval: str | None = None,
+    transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Append every row exactly once to the Parquet table ``name`` inside ``folder``, and return that table.
+
+    ``transform`` gets each batch as an ordinary DataFrame, so its joins can find and spread the keys that are hot in
+    that very batch. The table is partitioned by ``batch``, and a repeated batch replaces its own partition.
+    """
+    spark, path = stream.sparkSession, f"{folder}/{name}"
+    empty = transform(small_frame(spark, [], stream.schema))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            store(transform(batch), f"{path}/batch={batch_id}")
+
+    for_each_batch(stream, write, folder, interval)
+    return spark.read.schema(empty.schema).parquet(path).drop("batch") if files.exists(spark, path) else empty

@@ -206,3 +206,19 @@ def test_a_streamed_lookup_spreads_the_commonest_level(spark, tmp_path):
     tasks = append_to_table(encoded.selectExpr("spark_partition_id() AS task", "code"), str(tmp_path), "encoded")
     sizes = column(tasks.groupBy("task").count(), "count")
     assert sum(sizes) == 30_000 and max(sizes) < 0.25 * 30_000
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("flood", ["Dona", "29999"], ids=["unseen in training", "rare in training"])
+def test_a_level_that_is_hot_only_in_the_stream_is_spread(spark, tmp_path, flood):
+    training = spark.range(30_000).selectExpr("id", "string(if(id < 4000, id DIV 2, id)) AS title", "int(id % 2) AS y")
+    codes, path = TargetCodes.fit(training, "id", "title", "y", "code"), str(tmp_path / "rows")
+    training.selectExpr("id", f"if(id % 2 = 0, '{flood}', title) AS title").write.parquet(path)
+
+    def encode(batch):
+        return codes.transform(batch).selectExpr("*", "spark_partition_id() AS task")
+
+    stream = read_stream(spark, path, {"id": "bigint", "title": "string"})
+    encoded = append_to_table(stream, str(tmp_path), "encoded", transform=encode)
+    assert max(column(encoded.groupBy("task").count(), "count")) < 0.25 * 30_000
+    assert_same_rows(encoded.drop("task"), codes.transform(spark.read.parquet(path)))
