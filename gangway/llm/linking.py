@@ -2,14 +2,15 @@
 
 Every member of a bucket is first compared with its most central one. That settles a bucket of two, and a bucket of
 any size whose members all end up in one component. Only the sets of the other buckets are searched further: by their
-rarest shingles, and only against sets of another component.
+rarest shingles, only against sets of another component, and with one delegate for all variants of a text that differ
+just in still rarer shingles.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gangway.llm.batches import expand
@@ -58,8 +59,8 @@ def link_buckets(
     roots = connected_components(links, scratch)
     connected = roots.limit(0) if every_link else roots
     unsettled = with_root(_unsettled(stars, connected, scratch), "set_id", connected, "component")
-    pairs = _rare_shingle_pairs(scratch.keep(sets.join(unsettled, "set_id")), similarity, scratch)
-    further = scratch.keep(_verified(pairs, sets, similarity))
+    contenders = _contenders(scratch.keep(sets.join(unsettled, "set_id")), similarity, scratch, every_link)
+    further = _links_by_delegates(scratch.keep(contenders), sets, similarity, scratch)
     if further.isEmpty():
         return links, roots
     links = scratch.keep(links.unionByName(further).distinct())
@@ -78,13 +79,17 @@ def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("left", "right")).alias("set_id")).distinct()
 
 
+def _in_order(one: str, other: str) -> tuple[Column, Column]:
+    return F.least(one, other).alias("left"), F.greatest(one, other).alias("right")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     part, whole = similarity.ratio
     both = pairs.join(sets.toDF("right", "other"), "right").join(sets.toDF("left", "one"), "left")
     common = F.size(F.array_intersect("one", "other")).cast("bigint")
     union = F.size("one") + F.size("other") - common
-    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    return both.where(whole * common >= part * union).select(*ends, (common / union).alias("jaccard"))
+    similar = both.where(whole * common >= part * union)
+    return similar.select(*_in_order("left", "right"), (common / union).alias("jaccard"))
 
 
 def _unsettled(stars: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
@@ -95,28 +100,64 @@ def _unsettled(stars: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFram
     return _ends(stars.join(scratch.keep(centres), "left"))
 
 
-def _rare_shingle_pairs(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Pairs that include all similar ones from different components, by the positional filter of Xiao et al. (2008).
+def _contenders(sets: DataFrame, similarity: Similarity, scratch: Scratch, every_link: bool) -> DataFrame:
+    """Each set under the shingles at which it could first meet a similar one of another component.
 
     With all shingles ordered from rare to common, two sets overlap at most in what remains of either from their first
-    common shingle on. That bounds the size of the partners that a set can first meet at each of its shingles.
+    common shingle on. That bounds the size of the partners that a set can first meet at each of its shingles (Xiao et
+    al., 2008). ``tail`` is a hash of the set's size and of those remaining shingles; with ``every_link``, no two sets
+    share one.
     """
     part, whole = similarity.ratio
     size, shingle = F.size("shingles").cast("bigint").alias("size"), F.explode("shingles").alias("shingle")
     entries = scratch.shared(sets.select("set_id", "component", size, shingle), "shingle")
-    remaining = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("frequency"), "shingle")).cast("bigint")
-    bounded = entries.withColumn("largest", F.floor(remaining * (part + whole) / part) - F.col("size"))
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("frequency"), "shingle")
+    rest = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    largest = F.floor(F.row_number().over(rest).cast("bigint") * (part + whole) / part) - F.col("size")
+    tail = F.xxhash64("size", "shingle", F.col("set_id") if every_link else F.bit_xor("shingle").over(rest))
+    bounded = entries.withColumns({"largest": largest, "tail": tail})
     prefixes = scratch.keep(bounded.where(whole * F.col("largest") >= part * F.col("size")).drop("frequency"))
 
     groups = prefixes.groupBy("shingle", "component").agg(F.count("*").alias("members"), F.min("size").alias("size"))
     leader = F.max(F.struct("members", "component"))["component"].alias("leader")
     mixed = groups.groupBy("shingle").agg(leader, F.min("size").alias("smallest"), F.count("*").alias("components"))
-    contenders = prefixes.join(scratch.keep(mixed.where("components > 1")), "shingle").where("largest >= smallest")
-    contenders = scratch.keep(contenders)
+    return prefixes.join(scratch.keep(mixed.where("components > 1")), "shingle").where("largest >= smallest")
+
+
+def _links_by_delegates(contenders: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Enough verified links to connect all similar contenders.
+
+    If two similar sets first meet with certain tails, every set with the one tail is similar to every set with the
+    other. So only one delegate per tail is paired, and the others are compared with the partners that it has found.
+    """
+    meetings = scratch.keep(_meetings(contenders, scratch))
+    direct = scratch.keep(_verified(meetings.select("left", "right").distinct(), sets, similarity))
+    if direct.isEmpty():
+        return direct
+    referrals = meetings.where("referral IS NOT NULL").join(direct, ["left", "right"]).select("referral.*")
+    referred = contenders.join(scratch.keep(referrals), "tail").where("set_id != delegate")
+    indirect = _verified(referred.select(*_in_order("set_id", "partner")).distinct(), sets, similarity)
+    return direct.unionByName(scratch.keep(indirect)).where("left != right")
+
+
+def _meetings(contenders: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs of delegates that may be similar, with a ``referral`` for each side that stands for several sets.
+
+    A delegate of sets from several components has no component. It meets itself, since those sets may be similar.
+    """
+    component = F.when(F.min("component") == F.max("component"), F.min("component")).alias("component")
+    tails = contenders.groupBy("shingle", "tail", "size", "largest", "leader")
+    delegates = scratch.keep(tails.agg(F.min("set_id").alias("set_id"), component, F.count("*").alias("members")))
 
     # The leading component, which may be huge, is on one side of the join only.
-    outsiders = contenders.where("component != leader").alias("a")
-    fit = "a.component != b.component AND a.size <= b.largest AND b.size <= a.largest"
-    once = "b.component = b.leader OR a.set_id < b.set_id"
-    pairs = outsiders.join(contenders.alias("b"), "shingle").where(fit).where(once)
-    return pairs.select(F.col("a.set_id").alias("left"), F.col("b.set_id").alias("right")).distinct()
+    outsiders = delegates.where("component IS DISTINCT FROM leader").alias("a")
+    fit = "(a.component = b.component) IS NOT TRUE AND a.size <= b.largest AND b.size <= a.largest"
+    once = "b.component <=> b.leader OR a.set_id <= b.set_id"
+    pairs = outsiders.join(delegates.alias("b"), "shingle").where(fit).where(once)
+
+    def referral(own: str, other: str) -> Column:
+        ends = F.col(f"{own}.set_id").alias("delegate"), F.col(f"{other}.set_id").alias("partner")
+        return F.when(F.col(f"{own}.members") > 1, F.struct(F.col(f"{own}.tail").alias("tail"), *ends))
+
+    referrals = F.explode(F.array(referral("a", "b"), referral("b", "a"))).alias("referral")
+    return pairs.select(*_in_order("a.set_id", "b.set_id"), referrals).distinct()

@@ -75,14 +75,21 @@ def test_every_link_between_different_sets_can_be_listed(documents):
     assert_rows(joined.links, list(expected))
 
 
-def test_a_large_group_of_near_copies_is_not_compared_in_pairs(documents, monkeypatch):
-    chance, original, compared, verified = random.Random(0), prose("popular", 150), [], linking._verified
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of pairs in each exact comparison that the test sets off."""
+    counts, verified = [], linking._verified
 
     def counting(pairs, *arguments):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *arguments)
 
     monkeypatch.setattr(linking, "_verified", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_not_compared_in_pairs(documents, compared):
+    chance, original = random.Random(0), prose("popular", 150)
     rows = [(key, edited(original, chance.sample(range(150), key % 7), key)) for key in range(500)]
     members = jaccard_join(documents(rows)).members
     assert_rows(members.select("doc_id", "n_shingles", "component_id"), expected_members(rows, Similarity()))
@@ -90,6 +97,39 @@ def test_a_large_group_of_near_copies_is_not_compared_in_pairs(documents, monkey
     assert sum(compared) < 10 * len(rows)
 
 
+@pytest.mark.parametrize(("length", "places"), [(63, (10, 11, 12, 25, 40, 41)), (60, (0, 10, 25, 40))])
+def test_filled_in_forms_just_short_of_the_threshold_are_not_compared_in_pairs(documents, compared, length, places):
+    # Made-up forms: each has a word of its own in one of a few places, and the blank form is not among them.
+    blank = prose("form", length).split()
+
+    def filled(key: int) -> str:
+        place = places[key % len(places)]
+        return " ".join([*blank[:place], f"entry{key}", *blank[place + 1 :]])
+
+    rows = [(key, filled(key)) for key in range(400)]
+    members = jaccard_join(documents(rows)).members
+    assert_rows(members.select("doc_id", "n_shingles", "component_id"), expected_members(rows, Similarity()))
+    assert sum(compared) < 10 * len(rows)
+
+
+def test_delegates_lose_no_component_when_the_centre_resembles_nothing(spark, frame):
+    chance, similarity, words = random.Random(0), Similarity(1, 0.8), [f"w{number}" for number in range(13)]
+    texts = {"unrelated"}
+    for family in range(60):
+        cores = [chance.sample(words, chance.randint(8, 12)) for _ in range(3)]
+        for _ in range(10):
+            extras = [f"x{number}" for number in chance.sample(range(12), chance.randint(0, 2))]
+            texts.add(" ".join(sorted(f"{family}{word}" for word in [*chance.choice(cores), *extras])))
+    ids = sorted(text.encode() for text in texts)
+    table = frame("set_id binary", ids).withColumn("text", F.col("set_id").cast("string"))
+    postings = table.selectExpr("set_id", "0 AS bucket", "int(text = 'unrelated') AS centrality")
+    pairs = similar_pairs([shingles(set_id.decode(), 1) for set_id in ids], similarity.threshold)
+    expected = brute_force.components(ids, [(ids[a], ids[b]) for a, b in pairs])
+    with scratch_space(spark) as scratch:
+        _, roots = linking.link_buckets(postings, lambda wanted: table.join(wanted, "set_id"), similarity, scratch)
+        assert_rows(roots, [pair for pair in expected.items() if pair[0] != pair[1]])
+
+
 def test_components_of_a_graph_that_spans_many_blocks(spark, frame, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_BLOCK", 40)
     nodes = random.Random(0).sample(range(200), 200)
