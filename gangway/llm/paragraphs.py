@@ -1,6 +1,6 @@
 """Removing paragraphs that nearly repeat those of an earlier document, found by MinHash banding.
 
-A paragraph is a line of enough words. Text pasted into the middle of a line would hide in it, so every document is
+A paragraph is any line with a word. Text pasted into the middle of a line would hide in it, so every document is
 also cut into overlapping *running paragraphs* of a fixed length. They open at shingles that winnowing picks (Schleimer
 et al., 2003), hence at the same spots in every copy of a passage, and are compared with those that open alike.
 """
@@ -20,7 +20,7 @@ from gangway.llm.components import with_root
 from gangway.llm.linking import Similarity, link_buckets
 from gangway.llm.rows import identity, text_of, with_joined
 from gangway.llm.scratch import Scratch, scratch_space
-from gangway.llm.words import ShingleSets, Words, combine, gram_hashes, minimum_positions
+from gangway.llm.words import ShingleSets, Words, combine, gram_hashes, minimum_positions, shingle_runs
 from gangway.runtime import checkpoint
 
 # The share of the allowed misses that screening may cause.
@@ -63,7 +63,7 @@ class Banding:
 class ParagraphRule:
     """Which paragraphs count as repeats.
 
-    A line needs ``min_words`` words, which is also the length of a running paragraph. Every passage of
+    Lines of any length count, and ``min_words`` is the length of a running paragraph. Every passage of
     ``passage_words`` holds a whole running paragraph, unless it only repeats a few words. ``recall`` is the chance to
     find a pair exactly on the threshold; it rises quickly above it, and equal paragraphs are always found.
     """
@@ -143,13 +143,12 @@ def _probes(texts: pa.Array, rule: ParagraphRule, screen: Banding) -> list:
     """
     data, bounds = flat_bytes(texts)
     words, shingle_words = Words.split(pc.ascii_lower(texts)), rule.similarity.shingle_words
-    shingles, text_of_word = gram_hashes(words.hashes(), shingle_words), owners(words.counts)
+    hashes, text_of_word = words.hashes(), owners(words.counts)
+    shingles = gram_hashes(hashes, shingle_words)
 
     breaks = np.union1d(np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))), words.offsets)
-    is_long = np.diff(breaks) >= rule.min_words
-    lines, lengths = breaks[:-1][is_long], np.diff(breaks)[is_long]
-    sizes = lengths - shingle_words + 1
-    bands = screen.keys(shingles[ranges(lines, sizes)], offsets_of(sizes), np.zeros(len(lines), np.uint64))
+    lines, lengths = breaks[:-1], np.diff(breaks)
+    bands = screen.keys(*shingle_runs(hashes, breaks, shingle_words), np.zeros(len(lines), np.uint64))
 
     passages = ranges(words.offsets[:-1], np.maximum(words.counts - rule.passage_words + 1, 0))
     picks = minimum_positions(shingles, rule.passage_words - rule.min_words + 1)[passages]

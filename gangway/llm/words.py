@@ -87,6 +87,17 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return grams
 
 
+def shingle_runs(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of the words between each two ``bounds``, and their offsets. Fewer words make one, and none none."""
+    counts, firsts = np.diff(bounds), bounds[:-1]
+    grams = np.resize(gram_hashes(hashes, size), len(hashes))
+    for length in range(1, size):
+        short = firsts[counts == length]
+        grams[short] = gram_hashes(hashes[(short[:, None] + np.arange(length)).ravel()], length)[::length]
+    sizes = np.maximum(counts - size + 1, counts > 0)
+    return grams[ranges(firsts, sizes)], offsets_of(sizes)
+
+
 @dataclass(frozen=True)
 class ShingleSets:
     """Several sets of 64-bit shingle hashes, each in ascending order, end to end."""
@@ -98,13 +109,7 @@ class ShingleSets:
     def of(cls, texts: pa.Array, size: int) -> "ShingleSets":
         """Each text's distinct runs of ``size`` words, A-Z lower-cased. Fewer words make one shingle, and none none."""
         words = Words.split(pc.ascii_lower(texts))
-        hashes, counts, firsts = words.hashes(), words.counts, words.offsets[:-1]
-        grams = np.resize(gram_hashes(hashes, size), len(hashes))
-        for length in range(1, size):
-            short = firsts[counts == length]
-            grams[short] = gram_hashes(hashes[(short[:, None] + np.arange(length)).ravel()], length)[::length]
-        sizes = np.maximum(counts - size + 1, counts > 0)
-        values, offsets = grams[ranges(firsts, sizes)], offsets_of(sizes)
+        values, offsets = shingle_runs(words.hashes(), words.offsets, size)
         for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
             values[start:end].sort()
         is_new = np.ones(len(values) + 1, bool)

@@ -49,6 +49,8 @@ def test_pasted_passages_go_and_clean_and_odd_rows_stay(documents, odd_rows):
         removed = [row.text.encode()[start:end].decode() for start, end in row.removed_spans]
         if row.text == nameless_copy[1]:
             assert len(row.kept_text) <= len(footer) + 1
+        elif row.doc_id in range(101, 110):
+            assert (removed, row.kept_text) == ([footer], row.text.removesuffix(footer))
         elif row.doc_id in range(20, 60):
             assert len(removed) == 1 and len(set(removed[0].split()) & set(passages[row.doc_id % 20].split())) >= 25
             assert len(removed[0].split()) <= 54 and row.kept_text == row.text.replace(removed[0], "")
@@ -56,5 +58,13 @@ def test_pasted_passages_go_and_clean_and_odd_rows_stay(documents, odd_rows):
             assert (removed, row.kept_text, row.set_id) == ([], row.text, "mine")
 
 
+def test_short_lines_and_short_copies_go(documents):
+    originals = [f"{prose('upper', 21)}\n{prose('lower', 16)}", prose("line", 29), prose("few", 3), "one"]
+    near, between = edited(originals[1], [28]), f"{prose('before', 40)}\n{prose('lower', 16)}\n{prose('after', 40)}"
+    result = dedup_paragraphs(documents(list(enumerate([*originals, *originals, near, between, "one more"]))))
+    kept = [*originals, "\n", "", "", "", "", between.replace(prose("lower", 16), ""), "one more"]
+    assert dict(result.select("doc_id", "kept_text").collect()) == dict(enumerate(kept))
+
+
 def test_an_empty_table(documents):
     assert dedup_paragraphs(documents([])).isEmpty()

@@ -1,6 +1,7 @@
 """The ready-made corpus reports on generated tables, against SQL, brute force and held-out labels."""
 
 import zlib
+from collections import defaultdict
 from hashlib import sha256
 
 import pandas as pd
@@ -51,7 +52,18 @@ def test_later_copies_lose_their_paragraphs(spark, medium_tables):
     assert (docs.kept.str.encode("utf-8").map(len) == docs.n_bytes - docs.n_removed).all()
     copies = docs[docs.text.duplicated() & (docs.n_bytes > 1000)]
     assert len(copies) and (copies.n_removed > 0.8 * copies.n_bytes).all()
-    assert (docs.n_removed == 0).mean() > 0.7
+    lines_by_shingle, earlier_runs = defaultdict(set), set()
+    for row in docs.itertuples():
+        lines = {brute_force.shingles(line, 5) for line in row.text.split("\n")}
+        runs = brute_force.shingles(row.text, 25)
+        pairs = {(line, other) for line in lines for shingle in line for other in lines_by_shingle[shingle]}
+        repeated = {line for line, other in pairs if brute_force.similar_pairs([line, other], 0.8)}
+        assert not repeated & {brute_force.shingles(line, 5) for line in row.kept.split("\n")}
+        assert row.kept == row.text or repeated or runs & earlier_runs
+        earlier_runs |= runs
+        for line in lines:
+            for shingle in line:
+                lines_by_shingle[shingle].add(line)
 
 
 def test_every_quoted_benchmark_item_is_found(spark, medium_tables):
