@@ -1,8 +1,7 @@
 """Removing paragraphs that nearly repeat those of an earlier document, found by MinHash banding.
 
-A paragraph is any line with a word. Text pasted into the middle of a line would hide in it, so every document is
-also cut into overlapping *running paragraphs* of a fixed length. They open at shingles that winnowing picks (Schleimer
-et al., 2003), hence at the same spots in every copy of a passage, and are compared with those that open alike.
+A paragraph is any line with a word. Text pasted into the middle of a line would hide in it, so documents that share a
+run of words are also aligned, and the whole passage around that run is compared.
 """
 
 from dataclasses import dataclass
@@ -15,12 +14,13 @@ from pyspark.sql import functions as F
 
 from gangway.functions.columns import as_column
 from gangway.llm import spans
-from gangway.llm.batches import as_lists, expand, flat_bytes, offsets_of, owners, ranges, run_starts
+from gangway.llm.batches import as_lists, expand, flat_bytes, owners
 from gangway.llm.components import with_root
 from gangway.llm.linking import Similarity, link_buckets
+from gangway.llm.passages import Alignment, repeated_passages
 from gangway.llm.rows import identity, text_of, with_joined
 from gangway.llm.scratch import Scratch, scratch_space
-from gangway.llm.words import ShingleSets, Words, combine, gram_hashes, minimum_positions, shingle_runs
+from gangway.llm.words import ShingleSets, Words, combine, shingle_runs
 from gangway.runtime import checkpoint
 
 # The share of the allowed misses that screening may cause.
@@ -63,9 +63,9 @@ class Banding:
 class ParagraphRule:
     """Which paragraphs count as repeats.
 
-    Lines of any length count, and ``min_words`` is the length of a running paragraph. Every passage of
-    ``passage_words`` holds a whole running paragraph, unless it only repeats a few words. ``recall`` is the chance to
-    find a pair exactly on the threshold; it rises quickly above it, and equal paragraphs are always found.
+    Lines of any length count; one shorter than a shingle repeats only the same words. ``recall`` is the chance to find
+    two lines exactly on the threshold; it rises quickly above it, and equal lines are always found. A passage within or
+    across lines needs ``min_words`` words, and a copy of ``passage_words`` is long enough to hold a seed.
     """
 
     similarity: Similarity = Similarity()
@@ -88,6 +88,12 @@ class ParagraphRule:
         """A few bands of one hash each. They cheaply rule out the many lines that resemble no other at all."""
         return Banding.tuned(self.similarity.threshold, 1 - (1 - self.recall) * SCREEN_MISSES, self.max_hashes, 1)
 
+    @property
+    def alignment(self) -> Alignment:
+        """How passages are found. By default a seed has 25 words, which one edit leaves of 50 wherever it falls."""
+        seed_words = self.passage_words - self.min_words + self.similarity.shingle_words
+        return Alignment(self.similarity, self.min_words, seed_words)
+
 
 def dedup_paragraphs(
     docs: DataFrame, rule: ParagraphRule = ParagraphRule(), key: str = "doc_id", text: str = "text"
@@ -96,21 +102,25 @@ def dedup_paragraphs(
 
     Colliding paragraphs are linked if their exact Jaccard index reaches the threshold. Of each component, the document
     with the least key keeps its paragraphs and all others lose theirs. Repeats within one document alone stay.
+    A passage goes whole if it is similar to the one that it aligns with in a document with a lesser key.
 
     A null text counts as empty and stays null. A null key counts as the greatest; a hash settles ties between equal
     keys. Repeated rows are one document, and each gets its result. Columns named like the new ones are replaced, and
     an empty table gives an empty one.
     """
     rows = docs.select(text_of(text).alias("text"), identity(key, text).alias("row"), as_column(key).alias("id"))
+    rank = F.struct(F.isnull("id").alias("unnamed"), "id", "row")
     with scratch_space(docs.sparkSession) as scratch:
+        with scratch_space(docs.sparkSession) as aligning:
+            passages = scratch.keep(repeated_passages(rows.withColumn("rank", rank), rule.alignment, aligning))
         with scratch_space(docs.sparkSession) as screening:
             found = screening.keep(_screened_paragraphs(rows, rule, screening))
-            places = scratch.keep(found.drop("text", "opening"))
+            places = scratch.keep(found.drop("text"))
             distinct = scratch.keep(_distinct_with_bands(found, rule))
         clustered = scratch.keep(with_root(places, "set_id", _cluster(distinct, rule, scratch), "component"))
-        first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "row"))["row"].alias("keeper")
-        keepers = scratch.keep(clustered.groupBy("component").agg(first))
-        repeats = clustered.join(keepers, "component").where("row != keeper")
+        keepers = scratch.keep(clustered.groupBy("component").agg(F.min(rank)["row"].alias("keeper")))
+        lines = clustered.join(keepers, "component").where("row != keeper")
+        repeats = lines.select(*passages.columns).union(passages)
         covered = spans.merged(F.collect_set(spans.span(F.col("start"), F.col("end"))))
         removals = checkpoint(repeats.groupBy("row").agg(covered.alias("removed_spans")))
     removed = F.coalesce("removed_spans", spans.no_spans())
@@ -126,57 +136,37 @@ def _screened_paragraphs(rows: DataFrame, rule: ParagraphRule, scratch: Scratch)
         owner, *rest = _probes(texts, rule, screen)
         return [row.take(owner), *rest]
 
-    schema = "row binary, start int, end int, runs boolean, keys array<bigint>"
-    probes = expand(rows.select("text", "row"), schema, probe)
+    schema = "row binary, start int, end int, keys array<bigint>"
+    probes = scratch.keep(expand(rows.select("text", "row"), schema, probe))
     shared = scratch.shared(probes.select("*", F.explode("keys").alias("key")).drop("keys"), "key")
-    place = F.struct("start", "end", F.when(F.col("runs"), F.col("key")).otherwise(0).alias("opening"))
+    place = F.struct("start", "end")
     wanted = scratch.keep(shared.groupBy("row").agg(F.sort_array(F.collect_set(place)).alias("places")))
     cut = F.arrays_zip(F.col("places").alias("place"), spans.text_inside(F.col("text"), F.col("places")).alias("text"))
     paragraphs = rows.join(wanted, "row").select("row", "id", F.inline(cut)).select("row", "id", "place.*", "text")
-    return paragraphs.withColumn("set_id", identity("opening", "text"))
+    return paragraphs.withColumn("set_id", F.unhex(F.md5("text")))
 
 
 def _probes(texts: pa.Array, rule: ParagraphRule, screen: Banding) -> list:
-    """Per paragraph: its text's number, its byte range, whether it is a running one, and the keys to look for.
-
-    A line's keys are those of the screen, and a running paragraph's only key is its opening.
-    """
+    """Per paragraph: its text's number, its byte range, and its keys in the screen."""
     data, bounds = flat_bytes(texts)
-    words, shingle_words = Words.split(pc.ascii_lower(texts)), rule.similarity.shingle_words
-    hashes, text_of_word = words.hashes(), owners(words.counts)
-    shingles = gram_hashes(hashes, shingle_words)
-
+    words = Words.split(pc.ascii_lower(texts))
     breaks = np.union1d(np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))), words.offsets)
-    lines, lengths = breaks[:-1], np.diff(breaks)
-    bands = screen.keys(*shingle_runs(hashes, breaks, shingle_words), np.zeros(len(lines), np.uint64))
-
-    passages = ranges(words.offsets[:-1], np.maximum(words.counts - rule.passage_words + 1, 0))
-    picks = minimum_positions(shingles, rule.passage_words - rule.min_words + 1)[passages]
-    openings = _thinned(picks[run_starts(picks)], shingles, rule.min_words)
-
-    first, last = np.append(lines, openings), np.append(lines + lengths, openings + rule.min_words) - 1
-    owner, runs = text_of_word[first], np.arange(len(first)) >= len(lines)
-    keys = as_lists(np.append(bands, shingles[openings].view(np.int64)), offsets_of(np.where(runs, 1, screen.bands)))
-    return [owner, words.starts[first] - bounds[owner], words.ends[last] - bounds[owner], runs, keys]
-
-
-def _thinned(openings: np.ndarray, shingles: np.ndarray, length: int) -> np.ndarray:
-    """Where a few words repeat over and over, each repeat is picked. The first, the last and one per length suffice."""
-    is_first = np.ones(len(openings) + 1, bool)
-    is_first[1:-1] = (np.diff(shingles[openings]) != 0) | (np.diff(openings) >= length)
-    stretch = (openings - np.maximum.accumulate(openings * is_first[:-1])) // length
-    return openings[is_first[:-1] | is_first[1:] | (np.diff(stretch, prepend=0) != 0)]
+    first, last = breaks[:-1], breaks[1:] - 1
+    shingles, offsets = shingle_runs(words.hashes(), breaks, rule.similarity.shingle_words)
+    bands, owner = screen.keys(shingles, offsets, np.zeros(len(first), np.uint64)), owners(words.counts)[first]
+    keys = as_lists(bands.ravel(), np.arange(len(breaks)) * screen.bands)
+    return [owner, words.starts[first] - bounds[owner], words.ends[last] - bounds[owner], keys]
 
 
 def _distinct_with_bands(paragraphs: DataFrame, rule: ParagraphRule) -> DataFrame:
     banding = rule.banding
 
-    def band(texts: pa.Array, openings: pa.Array, set_id: pa.Array) -> list:
+    def band(texts: pa.Array, set_id: pa.Array) -> list:
         sets = ShingleSets.of(texts, rule.similarity.shingle_words)
-        keys = banding.keys(sets.values, sets.offsets, openings.to_numpy().view(np.uint64))
+        keys = banding.keys(sets.values, sets.offsets, np.zeros(len(texts), np.uint64))
         return [set_id, texts, as_lists(keys.ravel(), np.arange(len(texts) + 1) * banding.bands)]
 
-    distinct = paragraphs.select("text", "opening", "set_id").distinct()
+    distinct = paragraphs.select("text", "set_id").distinct()
     return expand(distinct, "set_id binary, text string, buckets array<bigint>", band)
 
 

@@ -52,8 +52,9 @@ def test_pasted_passages_go_and_clean_and_odd_rows_stay(documents, odd_rows):
         elif row.doc_id in range(101, 110):
             assert (removed, row.kept_text) == ([footer], row.text.removesuffix(footer))
         elif row.doc_id in range(20, 60):
-            assert len(removed) == 1 and len(set(removed[0].split()) & set(passages[row.doc_id % 20].split())) >= 25
-            assert len(removed[0].split()) <= 54 and row.kept_text == row.text.replace(removed[0], "")
+            # In documents 13 and 53, the word after the passage happens to be the same too.
+            shared = passages[row.doc_id % 20] + (f" {prose(-14, 1)}" if row.doc_id == 53 else "")
+            assert (removed, row.kept_text) == ([shared], row.text.replace(shared, ""))
         else:
             assert (removed, row.kept_text, row.set_id) == ([], row.text, "mine")
 
@@ -62,9 +63,25 @@ def test_short_lines_and_short_copies_go(documents):
     originals = [f"{prose('upper', 21)}\n{prose('lower', 16)}", prose("line", 29), prose("few", 3), "one"]
     near, between = edited(originals[1], [28]), f"{prose('before', 40)}\n{prose('lower', 16)}\n{prose('after', 40)}"
     result = dedup_paragraphs(documents(list(enumerate([*originals, *originals, near, between, "one more"]))))
-    kept = [*originals, "\n", "", "", "", "", between.replace(prose("lower", 16), ""), "one more"]
+    kept = [*originals, "", "", "", "", "", between.replace(prose("lower", 16), ""), "one more"]
     assert dict(result.select("doc_id", "kept_text").collect()) == dict(enumerate(kept))
 
 
+def test_edited_passages_go_whole_if_they_are_similar(documents):
+    # The passages and their corruptions are made up for the test.
+    passage, halves, form = prose("passage", 60, "bb"), prose("halves", 55, "bb"), prose("form", 60, "bb")
+    words = passage.split()
+    staying = [passage, edited(passage, [27, 40]), " ".join(words[:29])]
+    # The earliest holders of these seeds have only a part of the passage that later documents share.
+    staying += [" ".join(halves.split()[:27]), " ".join(halves.split()[28:]), halves, " ".join(form.split()[:44])]
+    going = [edited(passage, [place], place) for place in (5, 20, 30, 54)]
+    going += [" ".join(words[:29] + words[31:]), " ".join([*words[:30], "added", *words[30:]]), " ".join(words[9:39])]
+    going += [edited(halves, [27]), edited(form, [44]), passage.replace(" ", "\n", 3)]
+    pasted, gone = [*staying, form, *going], [*([] for _ in staying), [staying[-1]], *([text] for text in going)]
+    rows = [(key, f"{prose(key, 4, 'cc')} {text} {prose(-key - 1, 70)}") for key, text in enumerate(pasted)]
+    result = dedup_paragraphs(documents(rows)).orderBy("doc_id").collect()
+    assert [[row.text.encode()[start:end].decode() for start, end in row.removed_spans] for row in result] == gone
+
+
 def test_an_empty_table(documents):
     assert dedup_paragraphs(documents([])).isEmpty()
