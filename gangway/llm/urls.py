@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gangway.functions.columns import ColumnLike, as_column
 from gangway.llm.rows import text_of, with_joined
-from gangway.llm.scratch import broadcast_if_small, scratch_space
+from gangway.llm.scratch import Scratch, broadcast_if_small, scratch_space
 from gangway.llm.spans import let
 from gangway.runtime import checkpoint
 
@@ -29,8 +29,8 @@ class Mining:
     """A rule needs blocked examples that are ``min_support`` of all, ``min_count`` in number, and ``min_confidence``
     of those that it fits.
 
-    An example with n tokens has 2^n combinations, so it teaches with at most ``max_tokens``, those most often blocked.
-    There are thus at most 2^(``max_tokens`` + 1) / ``min_support`` frequent sets. Matching uses all tokens of a URL.
+    An example with n tokens has 2^n combinations, so FP-growth takes only those with at most ``max_tokens`` frequent
+    tokens. Longer ones are mined level by level. The rules are the same either way, and may be of any length.
     """
 
     min_support: float = 0.005
@@ -96,20 +96,23 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining(), url: str = "url",
         counts = entries.groupBy("token").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
         frequent = broadcast_if_small(counts.where(F.col("n_blocked") >= least))
 
-        ranked = F.sort_array(F.collect_list(F.struct(F.col("n_blocked") / F.col("n"), "token")), asc=False)
+        tokens = F.sort_array(F.collect_list("token")).alias("tokens")
+        whole = entries.join(frequent, "token").groupBy("url", "blocked").agg(tokens).drop("url")
+        whole = scratch.keep(whole.withColumn("long", F.size("tokens") > mining.max_tokens))
         label = F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array())
-        items = F.concat(F.slice(ranked["token"], 1, mining.max_tokens), label).alias("items")
-        baskets = scratch.keep(entries.join(frequent, "token").groupBy("url", "blocked").agg(items).select("items"))
+        baskets = whole.where("NOT long").select(F.concat("tokens", label).alias("items"))
         share = min((least - 0.5) / max(baskets.count(), 1), 1.0)
         mined = FPGrowth(minSupport=share, minConfidence=mining.min_confidence).fit(baskets).associationRules
         proposed = mined.where(F.col("consequent")[0] == BLOCK).select(F.sort_array("antecedent").alias("rule"))
+        if not whole.where("long AND blocked").isEmpty():
+            proposed = proposed.union(_rules_of_long_examples(whole, least, mining.min_confidence, scratch))
         rarest = F.min(F.struct("n", "token"))["token"].alias("index_token")
         indexed = proposed.withColumn("token", F.explode("rule")).join(frequent, "token").groupBy("rule").agg(rarest)
 
-        # Examples that taught with only some of their tokens count in full here.
+        # The long examples, which FP-growth has not seen, count here too.
         matched = _containing(labelled, scratch.keep(indexed))
         quality = (F.count_if("blocked") / F.count("*")).alias("confidence"), F.count_if("blocked").alias("support")
-        rated = matched.groupBy("rule", "index_token").agg(*quality)
+        rated = matched.groupBy("rule", "index_token").agg(*quality).where(F.col("support") >= least)
         rules = scratch.keep(rated.where(F.col("confidence") >= mining.min_confidence))
         extended = _containing(rules.select(F.col("rule").alias("tokens")), rules).where("size(tokens) > size(rule)")
         return checkpoint(rules.withColumnRenamed("rule", "tokens").join(extended.select("tokens"), "tokens", "anti"))
@@ -139,6 +142,33 @@ def judge_urls(pages: DataFrame, entries: DataFrame, rules: DataFrame, url: str
     return judged.withColumns({"host": url_host(url), "path": url_path(url), "verdict": verdict})
 
 
+def _rules_of_long_examples(examples: DataFrame, least: int, confidence: float, scratch: Scratch) -> DataFrame:
+    """Every smallest ``rule`` that a ``long`` blocked example contains, counted on all examples.
+
+    A set grows only while it is frequent, no rule yet, and fits fewer examples than each of its parts. If it fits the
+    same ones as a part, it has a token that any larger rule could do without (Bastide et al., 2000).
+    """
+    held = examples.groupBy("tokens", "blocked", "long").agg(F.count("*").alias("n"))
+    held = held.withColumn("rule", F.array().cast("array<string>"))
+    rules, growing = held.select("rule").limit(0), None
+    while True:
+        held = held.withColumn("token", F.explode("tokens")).withColumn("rule", F.array_append("rule", F.col("token")))
+        sums = F.sum("n").alias("n"), F.sum(F.when(F.col("blocked"), F.col("n"))).alias("support")
+        counts = held.groupBy("rule").agg(*sums, F.bool_or(F.col("long") & F.col("blocked")).alias("wanted"))
+        counts = counts.where(F.col("wanted") & (F.col("support") >= least))
+        if growing is not None:
+            part = F.explode(F.transform("rule", lambda token: F.array_remove("rule", token)))
+            parts = counts.withColumn("part", part).join(growing.toDF("part", "n_part"), "part")
+            wider = F.count_if(F.col("n_part") > F.col("n")).alias("wider")
+            counts = parts.groupBy("rule", "n", "support").agg(wider).where("wider = size(rule)")
+        counts, is_rule = scratch.keep(counts), F.col("support") / F.col("n") >= confidence
+        rules, growing = rules.union(counts.where(is_rule).select("rule")), counts.where(~is_rule).select("rule", "n")
+        if growing.isEmpty():
+            return rules
+        later = F.filter("tokens", lambda token: token > F.col("token"))
+        held = scratch.keep(held.join(growing, "rule", "semi").withColumn("tokens", later).drop("token"))
+
+
 def _distinct_urls(pages: DataFrame, url: str) -> DataFrame:
     return pages.select(text_of(url).alias("url")).distinct()
 

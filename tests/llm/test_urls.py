@@ -71,6 +71,15 @@ def test_examples_with_very_many_common_tokens_are_mined_in_bounded_time(frame):
     assert_rows(mine_rules(frame(EXAMPLES, examples), Mining(max_tokens=6)).select("tokens"), [(["host:spam"],)])
 
 
+def test_tokens_that_are_harmless_alone_are_combined_in_long_urls(frame):
+    path = "/".join("x" * size for size in range(1, 14))
+    kinds = [(f"free-bets/{path}", True, 10), (f"free/{path}", False, 30), (f"bets/{path}", False, 30)]
+    kinds += [(f"spam/{path}", True, 30), ("pills", True, 9), (f"pills/{path}", True, 1)]
+    examples = [(f"http://{place}/{number}", blocked) for place, blocked, n in kinds for number in range(n)]
+    rules = mine_rules(frame(EXAMPLES, examples)).select(F.array_join("tokens", " "), "confidence", "support")
+    assert_rows(rules, [("host:bets host:free", 1.0, 10), ("host:pills", 1.0, 10), ("host:spam", 1.0, 30)])
+
+
 @pytest.mark.parametrize("urls", [[], ["http://a.org/"]])
 def test_empty_tables(frame, urls):
     judged = judge_urls(frame("url string", urls), frame(ENTRIES, []), mine_rules(frame(EXAMPLES, [])))
