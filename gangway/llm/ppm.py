@@ -11,14 +11,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gangway.functions.columns import as_column
 from gangway.llm.batches import expand, flat_bytes, tally, with_computed
-from gangway.llm.rows import text_of
+from gangway.llm.rows import text_of, with_joined
 from gangway.llm.scratch import scratch_space
-from gangway.runtime import collect_at_most
+from gangway.runtime import checkpoint, collect_at_most
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -71,13 +71,17 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The context trees by language, in alphabetical order."""
+    """The context trees by language, in alphabetical order.
+
+    If they are too large for a task, ``trees`` has only the commonest nodes, and the table ``costs`` the whole model.
+    """
 
     order: int
     trees: Mapping[str, ContextTree]
+    costs: DataFrame | None = None
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each text, by row, takes in each language, by column."""
+        """The bits that each text, by row, takes under each of the ``trees``, by column."""
         grams, bounds = _grams(texts, self.order)
         encoded, filled = pa.array(grams).dictionary_encode(), np.flatnonzero(np.diff(bounds))
         distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
@@ -93,9 +97,34 @@ class LanguageModel:
         was learned. Texts of any length are scored whole, and a tie goes to the earlier name. Rows are scored one by
         one, columns named like the new ones are replaced, and an empty table gives an empty one.
         """
+        if self.costs is not None:
+            return self._identify_by_join(docs, text_of(text))
         schema = "lang_pred string, score double, bits_per_byte double"
         return with_computed(docs, [text_of(text)], schema, lambda: self._identify)
 
+    def _identify_by_join(self, docs: DataFrame, text: Column) -> DataFrame:
+        order, digest = self.order, F.unhex(F.md5(text))
+
+        def count(texts: pa.Array, digests: pa.Array) -> list:
+            grams, bounds = _grams(texts, order)
+            lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False))
+            if not len(lettered):
+                return [[]] * 4
+            keys, counts = zip(*(tally(_cost_keys(grams[bounds[own] : bounds[own + 1]], order)) for own in lettered))
+            which = np.repeat(lettered, list(map(len, keys)))
+            return [digests.take(which), np.diff(bounds)[which], np.concatenate(keys), np.concatenate(counts)]
+
+        distinct = docs.select(text.alias("text"), digest.alias("digest")).distinct()
+        used = expand(distinct, "digest binary, size bigint, key bigint, n int", count).join(self.costs, "key")
+        total = F.sum(F.col("n") * F.col("bits")).cast("double").alias("bits")
+        lengths = used.groupBy("digest", "size", "language").agg(total).groupBy("digest", "size")
+        ranked = lengths.agg(F.sort_array(F.collect_list(F.struct("bits", "language"))).alias("lengths"))
+        best = F.col("lengths")[0]
+        odds = F.aggregate("lengths", F.lit(0.0), lambda rest, own: rest + F.pow(2, best["bits"] - own["bits"]))
+        results = {"lang_pred": best["language"], "score": 1 / odds, "bits_per_byte": best["bits"] / F.col("size")}
+        identified = with_joined(docs, digest, checkpoint(ranked.withColumns(results).select("digest", *results)))
+        return identified.fillna({"lang_pred": UNDETERMINED, "score": 0.0})
+
     def _identify(self, texts: pa.Array) -> list:
         if not self.trees:
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), pa.nulls(len(texts))]
@@ -113,8 +142,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes in all texts. Rows with a null language or no text teach nothing.
 
-    The model goes to every task, so each language keeps only its commonest nodes, an equal share of ``max_nodes``,
-    and its single bytes. Nodes that tie at that limit all go. Repeated rows count as often as they occur.
+    The model goes to every task if each language fits an equal share of ``max_nodes``. A larger one stays in a table
+    that texts are joined with, which is slower and gives the same results. Repeated rows count as often as they occur.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
@@ -134,9 +163,40 @@ def fit_language_model(
         nodes = scratch.keep(nodes)
         named = collect_at_most(nodes.select("language").distinct(), MAX_LANGUAGES, f"over {MAX_LANGUAGES} languages")
         kept = _commonest(nodes, max_nodes // max(len(named), 1)).toArrow().sort_by("node")
+        costs = checkpoint(_costs(nodes)) if len(kept) < nodes.count() else None
     tables = {row.language: kept.filter(pc.equal(kept["language"], row.language)) for row in sorted(named)}
     trees = {name: ContextTree.from_counts(own["node"].to_numpy(), own["n"].to_numpy()) for name, own in tables.items()}
-    return LanguageModel(order, trees)
+    return LanguageModel(order, trees, costs)
+
+
+def _costs(nodes: DataFrame) -> DataFrame:
+    """The ``bits`` per ``language`` that add up to a code length. A ``key`` is a node, or a context with a minus sign.
+
+    A byte pays for escaping from all its known contexts, down to 8 bits below the root. Each known node then refunds
+    the escape and the shorter node's cost, and charges its own. Decimals keep the sums independent of their order.
+    """
+
+    def shortened(name: str) -> Column:
+        marker = F.expr(f"shiftleft(1L, greatest(length(bin({name})) - 9, 0))")
+        return F.col(name) % marker + marker
+
+    nodes = nodes.withColumns({"context": F.shiftright("node", 8), "shorter": shortened("node")})
+    nodes = nodes.join(nodes.selectExpr("language", "node AS shorter", "n AS next_n"), ["language", "shorter"], "left")
+    sums = F.count("*").alias("kinds"), F.sum(F.col("n") + 1).alias("mass"), F.sum("next_n").alias("excluded")
+    contexts = nodes.groupBy("language", "context").agg(*sums).withColumn("next", shortened("context"))
+    masses = contexts.selectExpr("language", "context AS next", "mass AS next_mass")
+    saving = f"if(context = {_ROOT}, -log2(256 - kinds), log2(next_mass / (next_mass - excluded)))"
+    contexts = contexts.join(masses, ["language", "next"]).withColumn("toll", F.expr(f"log2(mass / kinds) - {saving}"))
+    change = F.expr("log2(mass / n) - toll - coalesce(log2(next_mass / next_n), 0)").alias("bits")
+    changes = nodes.join(contexts, ["language", "context"]).select("language", F.col("node").alias("key"), change)
+    costs = changes.union(contexts.select("language", -F.col("context"), "toll"))
+    return costs.withColumn("bits", F.col("bits").cast("decimal(18, 14)"))
+
+
+def _cost_keys(grams: np.ndarray, order: int) -> np.ndarray:
+    markers = 1 << 8 * np.arange(1, order + 2)
+    nodes = (grams[:, None] & (markers - 1) | markers).ravel()
+    return np.append(nodes, -(nodes >> 8))
 
 
 def _commonest(nodes: DataFrame, limit: int) -> DataFrame:

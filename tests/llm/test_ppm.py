@@ -29,6 +29,20 @@ def test_a_pruned_model_is_bounded_and_still_a_distribution(documents):
             assert np.exp2(-bits).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("order", [3, 6])
+def test_a_model_too_large_for_a_task_scores_exactly(documents, order):
+    texts = ["k", "\0never seen: €", *(prose("new", 20, language) for language in SYLLABLES)] * 2
+    expected = [(text, "und", 0.0, None) for text in (None, "", "12")]
+    for text in texts:
+        bits = {name: ppm_bits([row[1] for row in TRAINING if row[2] == name], text, order) for name in SYLLABLES}
+        best = min(bits, key=bits.get)
+        score = 1 / sum(2 ** (bits[best] - own) for own in bits.values())
+        expected.append((text, best, pytest.approx(score), pytest.approx(bits[best] / len(text.encode()))))
+    model = fit_language_model(documents(TRAINING), order, max_nodes=300)
+    scored = model.identify(documents([(key, row[0]) for key, row in enumerate(expected)])).orderBy("doc_id")
+    assert list(map(tuple, scored.select("text", "lang_pred", "score", "bits_per_byte").collect())) == expected
+
+
 def test_new_and_odd_texts_are_identified(documents, odd_rows):
     new = [(key, prose(-key, 6, language), language) for key, language in enumerate(list(SYLLABLES) * 20, 1)]
     rows = fit_language_model(documents(TRAINING)).identify(documents([*new, (0, "12 + 3 = ½?"), *odd_rows])).collect()
