@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -11,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Spark removes a checkpoint once no DataFrame needs it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A query's shuffle files go when it ends, so that the disk of a long job holds only its current step.
+    SHUFFLE_CLEANUP_SETTING: "true",
+    # Spark's default of 64 MB costs every task several times that outside the heap, where executors have little room.
+    BATCH_BYTES_SETTING: str(4 << 20),
     # A whole job compiles several hundred classes and meets many of them again; the default keeps a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets methods longer than this, so for such a stage Spark's code per operator is faster.

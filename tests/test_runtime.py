@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gangway import runtime
+from gangway.scratch import scratch_space
+from gangway.session import SHUFFLE_CLEANUP_SETTING
 from gangway.sources import files
-from tests.support import assert_rows, assert_same_rows
+from tests.support import assert_rows, assert_same_rows, settings
 
 
 def session_without_a_shared_folder(master: str) -> SimpleNamespace:
@@ -63,3 +65,21 @@ def test_parallel_jobs_keep_their_order_and_their_errors(spark):
 def test_the_row_comparison_of_these_tests_notices_differences(frame, wrong):
     with pytest.raises(AssertionError):
         assert_rows(frame("key int, x double", [(1, 0.5)]), wrong)
+
+
+def test_scratch_space_is_given_back_even_after_a_failure(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    with pytest.raises(ZeroDivisionError), scratch_space(spark) as scratch:
+        assert scratch.keep(spark.range(3)).count() / 0
+    assert not files.exists(spark, scratch.folder)
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == before
+
+
+def test_operators_that_overlap_in_a_foreign_session_leave_its_setting_as_it_was(spark):
+    first, second = scratch_space(spark), scratch_space(spark)
+    with settings(spark, {SHUFFLE_CLEANUP_SETTING: "false"}):
+        first.__enter__()
+        with second:
+            first.__exit__(None, None, None)
+            assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+        assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
