@@ -12,11 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gangway.llm.rows import with_fields
+from gangway.session import BATCH_BYTES_SETTING, DEFAULT_SETTINGS
 
 # A kernel sees about this many bytes, or list elements, of its first input at once. A longer row is never cut.
 SLICE_SIZE = 2 << 20
-# Spark's default of 64 MB costs every task several times that outside the heap, where executors have little room.
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Takes one Arrow array per input column and returns one array per output column.
 Kernel = Callable[..., Sequence[Any]]
@@ -53,9 +52,9 @@ def expand(df: DataFrame, schema: str, kernel: Kernel) -> DataFrame:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """From now on, send Python two slices at a time, unless the session has chosen a batch size of its own."""
+    """Give a session without a batch size the one of ``build_session``. It has to stay, as plans run later."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_SIZE)
+        spark.conf.set(BATCH_BYTES_SETTING, DEFAULT_SETTINGS[BATCH_BYTES_SETTING])
 
 
 def record_batch(columns: Sequence[Any], fields: pa.Schema) -> pa.RecordBatch:

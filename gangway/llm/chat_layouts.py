@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from gangway.functions.columns import as_column
 from gangway.llm.rows import unused_name, with_joined
-from gangway.llm.scratch import broadcast_if_small
 from gangway.llm.spans import let
+from gangway.operators.lookup import broadcast_if_small
 
 TURNS = "array<struct<role: string, text: string>>"
 # Deep enough for ``messages[].content[].text``. Deeper fields do not change a fingerprint.

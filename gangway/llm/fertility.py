@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from gangway.functions.columns import as_column
 from gangway.llm.batches import Kernel, as_objects, flat_bytes, owners, ranges, tally, with_computed
 from gangway.llm.rows import text_of, unused_name, with_joined
-from gangway.llm.scratch import broadcast_if_small
 from gangway.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabulary
 from gangway.llm.words import Words, combine, gram_hashes
+from gangway.operators.lookup import broadcast_if_small
 from gangway.runtime import checkpoint
 
 SYMBOLS = "#*$%&|<>"

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gangway.llm.batches import expand
-from gangway.llm.components import connected_components, with_root
-from gangway.llm.scratch import Scratch
 from gangway.llm.words import ShingleSets
+from gangway.operators.components import connected_components, with_root
+from gangway.scratch import Scratch
 
 
 @dataclass(frozen=True)

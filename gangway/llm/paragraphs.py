@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from gangway.functions.columns import as_column
 from gangway.llm import spans
 from gangway.llm.batches import as_lists, expand, flat_bytes, owners
-from gangway.llm.components import with_root
 from gangway.llm.linking import Similarity, link_buckets
 from gangway.llm.passages import Alignment, repeated_passages
 from gangway.llm.rows import identity, text_of, with_joined
-from gangway.llm.scratch import Scratch, scratch_space
 from gangway.llm.words import ShingleSets, Words, combine, shingle_runs
+from gangway.operators.components import with_root
 from gangway.runtime import checkpoint
+from gangway.scratch import Scratch, scratch_space
 
 # The share of the allowed misses that screening may cause.
 SCREEN_MISSES = 0.1

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from gangway.functions.columns import as_column
 from gangway.llm.batches import as_lists, expand, offsets_of, ranges
-from gangway.llm.components import with_root
 from gangway.llm.linking import Similarity, link_buckets
 from gangway.llm.rows import identity, text_of, unused_name
-from gangway.llm.scratch import Scratch, scratch_space
 from gangway.llm.words import ShingleSets, combine
+from gangway.operators.components import with_root
 from gangway.operators.frames import union_all
 from gangway.runtime import checkpoint
+from gangway.scratch import Scratch, scratch_space
 
 # Wider bands need more signatures per set; narrower ones put more sets into two bands.
 BAND_GROWTH = 1.4

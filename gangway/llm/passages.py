@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from gangway.llm.batches import as_lists, expand, offsets_of, owners, ranges, run_starts
 from gangway.llm.linking import Similarity
-from gangway.llm.scratch import Scratch, scratch_space
 from gangway.llm.words import Words, combine, gram_hashes, minimum_positions
+from gangway.scratch import Scratch, scratch_space
 
 # Equal words in two texts: where they start in the one and in the other, and how many they are.
 Run = tuple[int, int, int]

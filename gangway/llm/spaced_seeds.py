@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from gangway.functions.columns import as_column
 from gangway.llm.rows import identity, text_of, with_joined
-from gangway.llm.scratch import Scratch, broadcast_if_small, scratch_space
 from gangway.llm.spans import let
+from gangway.operators.lookup import broadcast_if_small
 from gangway.runtime import checkpoint
+from gangway.scratch import Scratch, scratch_space
 
 # Seeds are read from short overlapping stretches, so that no plan can copy a long document once per word.
 WORDS_PER_STRETCH = 256

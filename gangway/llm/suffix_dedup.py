@@ -27,10 +27,10 @@ from gangway.llm import spans
 from gangway.llm.batches import as_objects, expand, flat_bytes, ranges, record_batch, run_starts
 from gangway.llm.deep_shallow import sort_suffixes
 from gangway.llm.rows import identity, text_of, with_joined
-from gangway.llm.scratch import Scratch, scratch_space
 from gangway.llm.words import GOLDEN, minimum_positions
 from gangway.operators.frames import union_all
 from gangway.runtime import checkpoint
+from gangway.scratch import Scratch, scratch_space
 
 PIECES_PER_BUCKET = 512
 PIECES_PER_BLOCK = 4096

@@ -6,11 +6,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gangway.llm import components, linking
+from gangway.llm import linking
 from gangway.llm.linking import Similarity
 from gangway.llm.partenum import PartEnum, jaccard_join
-from gangway.llm.scratch import scratch_space
 from gangway.llm.words import ShingleSets
+from gangway.operators import components
+from gangway.scratch import scratch_space
 from tests.llm import brute_force
 from tests.llm.brute_force import edited, prose, shingles, similar_pairs
 from tests.support import assert_rows

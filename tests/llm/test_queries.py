@@ -10,8 +10,6 @@ import tiktoken
 
 from gangway.llm import queries, queries_sql, vocabularies
 from gangway.llm.fertility import COUNTS
-from gangway.llm.scratch import SHUFFLE_CLEANUP_SETTING, scratch_space
-from gangway.sources import files
 from tests.brute_force import roc_auc
 from tests.llm import brute_force
 from tests.support import assert_matches_sql, assert_rows
@@ -99,11 +97,3 @@ def test_token_digests(spark, small_tables):
         for key, text, ids in zip(docs.doc_id, docs.text, map(merges.encode_ordinary, docs.text))
     ]
     assert_rows(queries.byte_bpe_round_trip(spark, small_tables), expected)
-
-
-def test_scratch_space_is_given_back_even_after_a_failure(spark):
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    with pytest.raises(ZeroDivisionError), scratch_space(spark) as scratch:
-        assert scratch.keep(spark.range(3)).count() / 0
-    assert not files.exists(spark, scratch.folder)
-    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == before
