@@ -9,7 +9,8 @@ from tests.llm.brute_force import prose
 
 # Names that the operators use for results or on the way to them.
 CLASHING = (
-    "row", "id", "score", "bucket", "set_id", "frequency", "removed_spans", "kept", "token_ids", "item_ids", "0"
+    *("row", "id", "score", "bucket", "set_id", "frequency", "removed_spans", "kept", "token_ids", "item_ids", "0"),
+    *("digest", "whole", "block", "keep_id", "word", "run", "n", "rank", "terms"),
 )
 
 
