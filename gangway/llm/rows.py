@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,12 @@ def text_of(column: ColumnLike) -> Column:
     return F.make_valid_utf8(F.coalesce(as_column(column), F.lit("")))
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with only A-Z in lower case. ``lower`` is much faster, but right only for a text that is all ASCII."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def identity(key: ColumnLike, text: ColumnLike) -> Column:
     """Sixteen bytes that tell documents apart even where keys are null or repeat. Only repeated rows share them."""
     named = F.coalesce(F.hex(as_column(key).cast("string")), F.lit("null"))

@@ -114,3 +114,44 @@ def overlaps(text: str | None, item: str | None, window: int = 13, substitutions
         if sum(equal) >= needed and any(sum(equal[start : start + window]) >= needed for start in range(len(equal))):
             return True
     return False
+
+
+def best_documents(docs: list[tuple], items: list[tuple], k: int) -> list[tuple]:
+    """``(item, rank, document, score)`` from scoring every pair of ``(key, text)`` rows by BM25."""
+
+    def terms(text: str | None) -> Counter:
+        return Counter(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
+
+    bags = [(key, bag) for key, text in docs if (bag := terms(text))]
+    count, length = len(bags), sum(bag.total() for _, bag in bags)
+    holders = Counter(term for _, bag in bags for term in bag)
+    weights = {term: math.floor(1000 * math.log((2 * count + 2) / (2 * df + 1))) for term, df in holders.items()}
+
+    def score(bag: Counter, asked: Counter) -> int:
+        m = 75 + 25 * bag.total() * count // length
+        return sum(n * weights[t] * (10**9 * bag[t] // (1000 * bag[t] + 12 * m)) for t, n in asked.items() if t in bag)
+
+    found = []
+    for item, text in dict.fromkeys(items):
+        asked = terms(text)
+        scored = sorted((-score(bag, asked), key is None, key or 0) for key, bag in bags)[:k]
+        found += [(item, i + 1, None if null else key, -own) for i, (own, null, key) in enumerate(scored) if own]
+    return found
+
+
+def spelling_groups(words: list[str | None], min_length: int, min_count: int = 2, ratio: int = 10) -> list[tuple]:
+    """``(word, form, root, n, n_near, form_n)`` from comparing every two words."""
+
+    def is_near(short: str, long: str) -> bool:
+        same = next((place for place, (a, b) in enumerate(zip(short, long)) if a != b), len(short))
+        return short != long and long[same + 1 :] == short[same + (len(short) == len(long)) :]
+
+    n = {word: count for word, count in Counter(words).items() if len(word or "") >= min_length and count >= min_count}
+    near = {word: [other for other in n if is_near(*sorted((word, other), key=len))] for word in n}
+    best = {word: min(others, key=lambda other: (-n[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if n[form] >= ratio * n[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(word, forms.get(word), root(word), n[word], len(near[word]), n.get(forms.get(word))) for word in n]
