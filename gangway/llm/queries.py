@@ -1,4 +1,4 @@
-"""Ready-made corpus reports. Each takes a session and a folder of tables, and returns one row per input row."""
+"""Ready-made corpus reports. Each takes a session and a folder of tables, and returns a DataFrame."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,14 +7,17 @@ from gangway.llm import spans
 from gangway.llm.bpe import encode_and_decode
 from gangway.llm.chat_layouts import canonical_turns
 from gangway.llm.chat_template import ChatTemplate
+from gangway.llm.exact_dedup import exact_duplicates
 from gangway.llm.fertility import COUNTS, judge_quality
 from gangway.llm.ftrl import fit_text_classifier
+from gangway.llm.lexical_search import rank_documents
 from gangway.llm.linking import Similarity
 from gangway.llm.paragraphs import dedup_paragraphs
 from gangway.llm.partenum import PartEnum, jaccard_join
 from gangway.llm.ppm import fit_language_model
 from gangway.llm.rows import literal_table, text_of
 from gangway.llm.spaced_seeds import flag_contamination
+from gangway.llm.spelling import VariantRule, group_variants, letter_runs
 from gangway.llm.suffix_dedup import dedup_substrings
 from gangway.llm.urls import ALLOW, BLOCK, apply_list, judge_urls, mine_rules, url_path
 from gangway.llm.vocabularies import BYTE_FALLBACK_PIECES, MULTILINGUAL_RANKS, vocabulary_path
@@ -133,6 +136,21 @@ def byte_bpe_round_trip(spark: SparkSession, tables: str, tokenizers: str | None
     )
 
 
+def dual_tree_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty documents with the highest BM25 score for each item of ``benchmark``."""
+    return rank_documents(_documents(spark, tables), read_corpus_table(spark, tables, "benchmark"), k=20)
+
+
+def spelling_variants(spark: SparkSession, tables: str, rule: VariantRule = VariantRule()) -> DataFrame:
+    """Each long word of the documents with its number of near words, and the commoner form that it may stand for."""
+    return group_variants(letter_runs(_documents(spark, tables), rule.min_length), rule)
+
+
+def bloom_exact_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """For each document, how many have its text apart from white space, and which of them stays."""
+    return exact_duplicates(_documents(spark, tables))
+
+
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return spread(read_corpus_table(spark, tables, "documents"))
 

@@ -59,3 +59,34 @@ WITH RECURSIVE texts AS (
 SELECT doc_id, coalesce(size, 0) AS n_shingles, min(target) AS component_id
 FROM reachable LEFT JOIN (SELECT DISTINCT doc_id, size FROM entries) USING (doc_id) GROUP BY ALL
 """
+
+BEST_DOCUMENTS = rf"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+), occurrences AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, {_LOWER_CASE}), '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS size,
+        count(*) OVER (PARTITION BY term) AS df
+    FROM occurrences WHERE NOT is_item GROUP BY id, term
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS n, sum(tf) AS all_terms FROM postings
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(floor(1000 * ln((2 * n + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * size * n // all_terms))))::BIGINT AS score
+    FROM occurrences JOIN postings USING (term), totals WHERE is_item GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
+EQUAL_TEXTS = r"""
+WITH digests AS (
+    SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS digest FROM documents
+)
+SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size, doc_id = keep_id AS kept,
+    digest AS text_sha256
+FROM digests WINDOW equal AS (PARTITION BY digest)
+"""

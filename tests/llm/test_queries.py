@@ -1,15 +1,16 @@
 """The ready-made corpus reports on generated tables, against SQL, brute force and held-out labels."""
 
+import re
 import zlib
 from collections import defaultdict
 from hashlib import sha256
 
 import pandas as pd
-import pytest
 import tiktoken
 
 from gangway.llm import queries, queries_sql, vocabularies
 from gangway.llm.fertility import COUNTS
+from gangway.llm.spelling import VariantRule
 from tests.brute_force import roc_auc
 from tests.llm import brute_force
 from tests.support import assert_matches_sql, assert_rows
@@ -97,3 +98,18 @@ def test_token_digests(spark, small_tables):
         for key, text, ids in zip(docs.doc_id, docs.text, map(merges.encode_ordinary, docs.text))
     ]
     assert_rows(queries.byte_bpe_round_trip(spark, small_tables), expected)
+
+
+def test_best_documents(spark, medium_tables):
+    assert_matches_sql(queries.dual_tree_search(spark, medium_tables), medium_tables, queries_sql.BEST_DOCUMENTS)
+
+
+def test_spelling_variants(spark, small_tables):
+    text = " ".join(read(small_tables, "documents").text).encode().lower().decode()
+    expected = brute_force.spelling_groups(re.findall("[a-zÀ-ÿ]+", text), min_length=8, ratio=2)
+    assert any(form for _, form, *_ in expected)
+    assert_rows(queries.spelling_variants(spark, small_tables, VariantRule(min_length=8, ratio=2)), expected)
+
+
+def test_equal_texts(spark, medium_tables):
+    assert_matches_sql(queries.bloom_exact_dedup(spark, medium_tables), medium_tables, queries_sql.EQUAL_TEXTS)
