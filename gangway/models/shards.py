@@ -123,14 +123,13 @@ class Shards:
         scored = self.stored.mapInArrow(on_shard, f"key {key_type}, {FOLD} int, label float, probability double")
         return scored.withColumn("label", F.col("label").cast("int"))
 
-    def expand(self, work: Callable[[Chunk], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-        """The rows that ``work`` makes of every chunk."""
+    def expand(self, work: Callable[[Iterator[Chunk]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """The rows that ``work`` makes of every shard's chunks."""
+        return self.chunks.mapInArrow(lambda batches: work(_chunks_in(batches)), schema)
 
-        def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in _chunks_in(batches):
-                yield from work(chunk)
-
-        return self.stored.drop("keys").mapInArrow(on_shard, schema)
+    def first_features(self, chunks: int) -> np.ndarray:
+        """The feature matrix of the first few chunks, each of which has at most ``ROWS_PER_STRETCH`` rows."""
+        return np.vstack([Chunk(*row).unpack()[1] for row in self.chunks.select(*Chunk._fields).take(chunks)])
 
 
 @contextmanager

@@ -2,24 +2,22 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from statistics import fmean, pstdev
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.functions.columns import as_column
 from gangway.functions.losses import CROSS_ENTROPY_MARGIN
-from gangway.models.classifier import WEIGHTED, NetworkEnsemble, probabilities_of, with_prediction
+from gangway.models.classifier import WEIGHTED, NetworkEnsemble, with_prediction
 from gangway.models.network import STANDARD, Architecture, Network
-from gangway.models.shards import VIEW, Chunk, Shards, sharded
+from gangway.models.roc_history import roc_areas_by_round
+from gangway.models.shards import VIEW, sharded
 from gangway.models.training import Run, Schedule, Trial, finish, history_table, train
-from gangway.operators.curves import roc_auc
 from gangway.operators.ensemble import member_mean
 from gangway.operators.feature_encoder import FEATURES, ColumnRoles, FeatureEncoder, FeatureEncoderModel
 from gangway.operators.folds import FOLD, FOLDS, fold_split
@@ -70,35 +68,14 @@ def cross_validate(
             raise ValueError(f"every labelled row needs a fold from 1 to {folds}")
         runs = [Run.start(Trial(architecture, fold), schedule, shards) for fold in numbers]
         finish(runs, shards, lambda run, network: by_fold[run.trial.holdout].append(network))
+        history = history_table(encoded.sparkSession, runs)
+        if roc_history:
+            history = history.join(roc_areas_by_round(shards, by_fold), [FOLD, "round_no", "split"])
     ensemble = NetworkEnsemble([run.network for run in runs])
     scored = ensemble.score_held_out(shards).toDF(key, FOLD, label, "probability")
-    history = history_table(encoded.sparkSession, runs)
-    if roc_history:
-        history = history.join(_roc_areas(shards, by_fold), [FOLD, "round_no", "split"])
     return CrossValidation(runs, ensemble, history, with_prediction(scored, F.col("probability")), label)
 
 
-def _roc_areas(shards: Shards, by_fold: Mapping[int, Sequence[Network]]) -> DataFrame:
-    """``roc_auc`` by fold, round and split, from each fold's networks in the order of their rounds.
-
-    An area needs the rows' ranks, which shards cannot tally, so every network scores every row again.
-    """
-    networks = [(fold, number, network) for fold, own in by_fold.items() for number, network in enumerate(own, 1)]
-
-    def score(chunk: Chunk) -> Iterator[pa.RecordBatch]:
-        labels, features = chunk.unpack()
-        labels, features = labels.astype(np.int32), features.astype(np.float64)
-        for place, (fold, _, network) in enumerate(networks):
-            curve = np.full(chunk.rows, 2 * place + (chunk.fold == fold), np.int32)
-            yield pa.record_batch({"curve": curve, "label": labels, "probability": probabilities_of(network, features)})
-
-    names = [(fold, number, split) for fold, number, _ in networks for split in ("train", "valid")]
-    schema = f"curve int, {FOLD} int, round_no int, split string"
-    curves = small_frame(shards.stored.sparkSession, [(place, *name) for place, name in enumerate(names)], schema)
-    areas = roc_auc(shards.expand(score, "curve int, label int, probability double"), ["curve"])
-    return curves.join(areas, "curve").drop("curve")
-
-
 def cross_fit(df: DataFrame, estimator: Estimator, folds: int = FOLDS) -> tuple[list[Model], DataFrame]:
     """Cross-validate any Spark ML estimator or pipeline.
 
