@@ -37,12 +37,12 @@ def select_k_best(spark: SparkSession, tables: str, k: int | Literal["all"] = 10
 
 def mutual_information(spark: SparkSession, tables: str) -> DataFrame:
     """Score how much each raw numeric feature tells about survival."""
-    return information.mutual_information(_screened_features(spark, tables))
+    return information.mutual_information(Histogram.of(labelled(spark, tables), _screened_features(), LABEL))
 
 
 def approx_mutual_information(spark: SparkSession, tables: str) -> DataFrame:
     """Screen the raw numeric features by a cheaper estimate of their mutual information with survival."""
-    return information.approx_mutual_information(_screened_features(spark, tables))
+    return information.approx_mutual_information(labelled(spark, tables), _screened_features(), LABEL)
 
 
 def correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,9 +90,9 @@ def approx_class_density(spark: SparkSession, tables: str) -> DataFrame:
     return analysis.by_survival(density.approx_class_density(labelled(spark, tables), features, LABEL))
 
 
-def _screened_features(spark: SparkSession, tables: str) -> Histogram:
+def _screened_features() -> dict[str, ColumnLike]:
     derived = {"fare_per_person": passengers.fare_per_person(), "is_female": flag_equals("sex", "female")}
-    return Histogram.of(labelled(spark, tables), {**RAW_NUMBERS, **derived}, LABEL)
+    return {**RAW_NUMBERS, **derived}
 
 
 def _raw_categories() -> dict[str, ColumnLike]:

@@ -5,8 +5,10 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from gangway.operators import density, information, ordering
+from gangway.operators import density, information
+from gangway.operators.class_sketch import ClassSketch
 from gangway.operators.summaries import Histogram
 from gangway.plans import passengers
 from gangway.queries import analysis, cleaning, evaluation, profiling
@@ -107,25 +109,53 @@ def test_densities(spark, tables):
         assert (curve.density_estimated - curve.density).abs().max() <= 0.01 * curve.density.max()
 
 
-def test_mutual_information_even_with_small_blocks(spark, medium_tables, monkeypatch):
-    monkeypatch.setattr(information, "VALUES_PER_ISOLATED_BLOCK", 500)
-    monkeypatch.setattr(ordering, "MIN_ROWS_PER_BLOCK", 500)
-    exact = analysis.mutual_information(spark, medium_tables).checkpoint()
-    estimated = analysis.approx_mutual_information(spark, medium_tables).checkpoint()
+def test_mutual_information(spark, tables):
+    exact = analysis.mutual_information(spark, tables).checkpoint()
+    estimated = analysis.approx_mutual_information(spark, tables).checkpoint()
     assert by_key(estimated, "feature", "n") == by_key(exact, "feature", "n")
     assert by_key(estimated, "feature", "score") == pytest.approx(by_key(exact, "feature", "score"), abs=0.002)
 
 
-def test_a_mostly_missing_feature_keeps_its_score_beside_a_nearly_unique_one(spark, monkeypatch):
-    monkeypatch.setattr(information, "VALUES_PER_ISOLATED_BLOCK", 2000)
-    monkeypatch.setattr(ordering, "MIN_ROWS_PER_BLOCK", 300)
-    monkeypatch.setattr(ordering, "BLOCKS_PER_PARTITION", 25)
+def test_a_mostly_missing_feature_keeps_its_score_beside_a_nearly_unique_one(spark):
     rows = spark.range(60_000).selectExpr(
         "int(sin(id) + 2 * cos(id * id) > 0) AS label", "sin(id) AS dense", "if(id % 300 = 0, cos(id), NULL) AS sparse"
     )
-    histogram = Histogram.of(rows, ["dense", "sparse"], "label")
-    exact = by_key(information.mutual_information(histogram), "feature", "score")
-    assert sorted(information.approx_mutual_information(histogram).collect()) == [
+    exact = by_key(information.mutual_information(Histogram.of(rows, ["dense", "sparse"], "label")), "feature", "score")
+    features = {"absent": F.lit(math.nan), "dense": "dense", "sparse": "sparse"}
+    assert sorted(information.approx_mutual_information(rows, features, "label").collect()) == [
+        ("absent", 0, None),
         ("dense", 60_000, pytest.approx(exact["dense"], abs=0.002)),
         ("sparse", 200, pytest.approx(exact["sparse"], abs=1e-9)),
     ]
+
+
+def test_a_small_sketch_sees_ties_and_groups_that_are_finer_than_its_cells(spark):
+    draws = spark.range(200_000).selectExpr("id", "hash(id) / 2e9 AS own", "hash(id DIV 5, 1) / 2e9 AS family")
+    rows = draws.selectExpr(
+        "int(own + 2 * family > 0.5) AS label",
+        "own + hash(id, 2) / 4e9 AS smooth",
+        "1e12 + round(own * 10000) AS tied",
+        "hash(id DIV 5, 3) AS booking",
+        "if(id % 3 = 0, 0, family) AS hot",
+        "round(family * 450) AS few",
+    )
+    features, sketch = rows.columns[1:], ClassSketch(cells=64, kept_values=96)
+    exact = by_key(information.mutual_information(Histogram.of(rows, features, "label")), "feature", "score")
+    estimated = information.approx_mutual_information(rows, features, "label", sketch).collect()
+    assert exact["booking"] > 0.2
+    for feature, n, score in estimated:
+        assert (n, score) == (200_000, pytest.approx(exact[feature], abs=0.002 if feature == "few" else 0.02))
+
+
+def test_a_sketch_counts_every_row_and_its_kept_values_exactly_in_bounded_space(spark):
+    rows = spark.range(400_000, numPartitions=2).selectExpr("int(id % 3 = 0) AS label", "hash(id) % 50000 AS value")
+    sketched = ClassSketch(cells=8, kept_values=10).of(rows, ["value"], "label").toPandas()
+    counts, kept = rows.toPandas().value_counts(), sketched.dropna()
+    assert len(sketched) <= 8 * 11 * 2 and kept.groupby("cell").value.nunique().eq(10).all()
+    assert sketched.groupby("label").n.sum().equals(counts.groupby("label").sum())
+    assert list(kept.n) == [counts[point] for point in zip(kept.label, kept.value)]
+
+
+def test_mutual_information_of_an_empty_table(frame):
+    rows = frame("label int, value double", [])
+    assert information.approx_mutual_information(rows, ["value"], "label").collect() == [("value", 0, None)]
