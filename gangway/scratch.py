@@ -1,6 +1,5 @@
 """Intermediate tables that survive the loss of any executor, and take up disk only while their operator runs."""
 
-from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -13,10 +12,6 @@ from gangway.runtime import new_folder
 from gangway.session import SHUFFLE_CLEANUP_SETTING
 from gangway.sources import files
 
-# By session that does not drop its shuffle files by itself, the number of open blocks that have made it do so.
-_open_blocks: Counter[SparkSession] = Counter()
-_lock = Lock()
-
 
 class Scratch:
     """A new folder inside the cluster's shared one."""
@@ -58,16 +53,17 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
 @contextmanager
 def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
     """Sessions from ``build_session`` are left alone. Others get their setting back when the last open block ends."""
-    with _lock:
-        if borrowed := _open_blocks[spark] > 0 or spark.conf.get(SHUFFLE_CLEANUP_SETTING).lower() != "true":
-            _open_blocks[spark] += 1
+    # Kept on the session, because a module's variables travel with every task whose code can reach this function.
+    lock, open_blocks = vars(spark).setdefault("_scratch_blocks", (Lock(), []))
+    with lock:
+        if borrowed := bool(open_blocks) or spark.conf.get(SHUFFLE_CLEANUP_SETTING).lower() != "true":
+            open_blocks.append(None)
             spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
         if borrowed:
-            with _lock:
-                _open_blocks[spark] -= 1
-                if not _open_blocks[spark]:
-                    del _open_blocks[spark]
+            with lock:
+                open_blocks.pop()
+                if not open_blocks:
                     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
