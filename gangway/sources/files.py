@@ -29,12 +29,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files at or below ``path``."""
-    system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of one file at or below ``path`` that Spark would read, without listing them all."""
     system, location = locate(spark, path)

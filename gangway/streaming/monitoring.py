@@ -13,8 +13,7 @@ from gangway.operators.metrics import confusion_cells
 from gangway.plans.outcomes import current_outcomes, latest_outcome
 from gangway.plans.passengers import title
 from gangway.sources.tables import KEY, LABEL
-from gangway.streaming.runner import for_each_batch
-from gangway.streaming.tables import GroupTotals, KeyedTable
+from gangway.streaming.tables import CurrentTable, GroupTotals, Revision, keep_current, keep_upserted
 
 
 def combine_scores(
@@ -26,9 +25,7 @@ def combine_scores(
     current = passengers.select(
         KEY, members.alias("members"), (members >= ensemble_size).alias("complete"), probability.alias("probability")
     ).withColumn("prediction", threshold("probability"))
-    table = KeyedTable.create(f"{folder}/predictions", current, [KEY])
-    for_each_batch(current, table.upsert, folder, interval)
-    return table.read()
+    return keep_upserted(current, CurrentTable.open(folder, "predictions", current, KEY), interval)
 
 
 def track_daily_confusion(scores: DataFrame, reports: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
@@ -45,36 +42,34 @@ def track_daily_confusion(scores: DataFrame, reports: DataFrame, folder: str, in
     )
     counted = {"scored": F.lit(True), "pending": F.isnull(LABEL), **confusion_cells(F.col(LABEL), F.col("prediction"))}
     members = passengers.select(KEY, "day", *(holds.cast("int").alias(name) for name, holds in counted.items()))
-    days = GroupTotals.create(folder, "days", members, KEY, "day")
-    for_each_batch(members, days.update, folder, interval)
+    days = GroupTotals.open(folder, "days", members, KEY, "day", buckets=1)
+    keep_current(members, days, days.revised, interval)
     return days.totals.read().withColumn("accuracy", F.expr("try_divide(tp + tn, scored - pending)"))
 
 
 def track_title_codes(reports: DataFrame, passengers: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Keep the table ``title_codes``: each title's passengers with an outcome, survivors and smoothed survival rate.
 
-    The passengers' ``titles`` are stored on the first run only, so that a batch looks up just those it needs.
+    The passengers' ``titles`` are stored on the first run only, so that a batch reads just the buckets it needs.
     """
     named = passengers.select(KEY, as_level(title()).alias("title"))
-    titles = KeyedTable.create(f"{folder}/titles", named, [KEY], bucketed=True)
+    titles = CurrentTable.open(folder, "titles", named, KEY)
     titles.start_with(named)
 
     def members(rows: DataFrame, their_titles: DataFrame) -> DataFrame:
         return rows.join(their_titles, KEY).select(KEY, "title", F.lit(1).alias("n"), F.col(LABEL).alias("survivors"))
 
     reported = current_outcomes(reports)
-    outcomes = KeyedTable.create(f"{folder}/outcomes", reported, [KEY])
-    counts = GroupTotals.create(folder, "title_counts", members(reported, named), KEY, "title")
-    codes = KeyedTable.create(f"{folder}/title_codes", _with_codes(counts.totals.read(), None), ["title"])
-
-    def update(changed: DataFrame, batch_id: int) -> None:
-        written = outcomes.upsert(changed, batch_id)
-        counts.update(members(written, titles.read(keys_of=written)), batch_id)
-        current = counts.totals.read()
-        # Every code depends on the overall rate, so all of them are rewritten.
-        codes.replace(_with_codes(current, current.agg(ratio(F.sum("survivors"), F.sum("n"))).first()[0]), batch_id)
-
-    for_each_batch(reported, update, folder, interval)
+    # Every code depends on the overall rate, so each batch rewrites all of them.
+    counts = GroupTotals.open(folder, "title_counts", members(reported, named), KEY, "title", buckets=1)
+    codes = CurrentTable.open(folder, "title_codes", _with_codes(counts.totals.read(), None), "title", buckets=1)
+
+    def revise(changed: DataFrame) -> list[Revision]:
+        outcomes, totals = counts.revised(members(changed, titles.read(titles.buckets_of(changed))))
+        prior = totals.rows.agg(ratio(F.sum("survivors"), F.sum("n"))).first()[0]
+        return [outcomes, totals, Revision(codes, totals.buckets, _with_codes(totals.rows, prior))]
+
+    keep_current(reported, [*counts, codes], revise, interval)
     return codes.read()
 
 

@@ -1,227 +1,174 @@
-"""Parquet sinks for streams that revise their rows.
+"""Keeping plain Parquet tables current from a stream that revises its rows.
 
-A batch writes only its changed rows, to a folder named after it, so a repeated batch replaces its own output. Readers
-take each key's row from the latest complete folder. Now and then all rows are written as a snapshot, which keeps
-reading cheap. A short list names the folders still in use, so a batch's work does not grow with the stream's age.
+A table is partitioned by ``bucket``, a hash of its key, and holds just its current rows, so any reader can open it. A
+batch rewrites the partitions that it touches by Spark's dynamic partition overwrite. Their new rows are staged first:
+a batch that is repeated after a crash publishes the same rows again, and never reads a half-written table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from gangway.operators.frames import union_all
-from gangway.runtime import cached, small_frame
+from gangway.runtime import in_parallel, shuffle_partitions, small_frame, store
+from gangway.scratch import scratch_space
 from gangway.sources import files
+from gangway.streaming.runner import for_each_batch
 
-# A snapshot rewrites every row. So it is due only after some batches whose changes add up to a share of the table's
-# size, or at the latest when readers would have to open too many folders.
-CHANGES_PER_SNAPSHOT = 16
-CHANGED_SHARE_PER_SNAPSHOT = 0.1
-MAX_CHANGES_PER_SNAPSHOT = 512
-# A bucketed table keeps each larger folder's rows a second time, split by their key's hash into buckets of this size.
-BYTES_PER_BUCKET = 4 << 20
-MAX_BUCKETS = 1 << 16
-# The batch id under which a table's starting rows are kept.
-START = -1
+BUCKET = "bucket"
 
-_CHANGES, _SNAPSHOTS, _BUCKETS = "changes", "snapshots", "_buckets"
-
-
-class _Part(NamedTuple):
-    """One complete folder. Parts sort in the order in which they are written."""
-
-    batch: int
-    kind: str
-    size_in_bytes: int = 0
-    buckets: int = 1
+_BUCKET_COUNT = "_buckets.json"
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A stored table with one current row per key. A row that fails the SQL condition ``keep`` removes its key.
-
-    If it is ``bucketed``, looking up some keys reads only their buckets, however large the table is.
-    """
+class CurrentTable:
+    """The table ``name`` inside a job's ``folder``, with one row per never-null ``key``."""
 
     spark: SparkSession
-    path: str
-    keys: Sequence[str]
+    folder: str
+    name: str
+    key: str
     schema: StructType
-    keep: str = "true"
-    bucketed: bool = False
-
-    @classmethod
-    def create(
-        cls, path: str, like: DataFrame, keys: Sequence[str], keep: str = "true", bucketed: bool = False
-    ) -> "KeyedTable":
-        """The table at ``path``, described there first if it is new, with the columns of ``like``."""
-        spark, description = like.sparkSession, f"{path}/table.json"
-        if files.read_json(spark, description) is None:
-            schema = like.schema.toNullable().jsonValue()
-            files.write_json(
-                spark, description, {"keys": list(keys), "keep": keep, "bucketed": bucketed, "schema": schema}
-            )
-        return cls.open(spark, path)
+    buckets: int
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
-        """An existing table, which a stream may be writing at the same time."""
-        description = files.read_json(spark, f"{path}/table.json")
-        if description is None:
-            raise FileNotFoundError(f"there is no keyed table at {path}")
-        return cls(spark, path, **{**description, "schema": StructType.fromJson(description["schema"])})
+    def open(cls, folder: str, name: str, like: DataFrame, key: str, buckets: int | None = None) -> "CurrentTable":
+        """The table with the columns of ``like``. A new one gets ``buckets`` for good, by default as the state does."""
+        spark, path = like.sparkSession, f"{folder}/{name}"
+        files.require_replaceable(spark, path, [f"{BUCKET}=*", _BUCKET_COUNT, ".spark-staging-*"])
+        if (count := files.read_json(spark, f"{path}/{_BUCKET_COUNT}")) is None:
+            files.write_json(spark, f"{path}/{_BUCKET_COUNT}", count := buckets or shuffle_partitions(spark))
+        return cls(spark, folder, name, key, like.schema.toNullable(), count)
+
+    @property
+    def path(self) -> str:
+        """Where readers find the table."""
+        return f"{self.folder}/{self.name}"
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the rows that the table has before its first batch, unless that was done already."""
-        if not self._parts():
-            self.replace(rows, START)
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole table as of a batch."""
-        self._write(rows, _Part(batch_id, _SNAPSHOTS))
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Insert or replace ``rows``, at most one per key, and return them as written."""
-        written = self._write(rows, _Part(batch_id, _CHANGES))
-        if self._snapshot_is_due():
-            self.replace(self.read(), batch_id)
-        return self._load([self._folder(written)]).select(*self.schema.names)
-
-    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from just before a recent batch; optionally only for the keys in another table."""
-        snapshot, changes = self._visible(before)
-        keys, finest = list(self.keys), max((part.buckets for part in snapshot + changes), default=1)
-        touched = None
-        if keys_of is not None and finest > 1:
-            touched = [bucket for (bucket,) in keys_of.select(self._bucket(finest)).distinct().collect()]
-
-        def load(parts: Sequence[_Part]) -> DataFrame:
-            rows = self._load([folder for part in parts for folder in self._folders(part, touched)])
-            return rows if keys_of is None else rows.join(keys_of.select(*keys), keys, "semi")
-
-        rows = load(snapshot)
-        if changes:
-            changed = load(changes)
-            if len(changes) > 1:
-                newest = F.max_by(F.struct(*self.schema.names), "_batch").alias("row")
-                changed = changed.groupBy(*keys).agg(newest).select("row.*")
-            rows = union_all([rows.join(changed, keys, "anti"), changed])
-        return rows.where(self.keep).select(*self.schema.names)
-
-    def obsolete_folders(self) -> list[str]:
-        """The folders that neither a reader nor a repeated batch needs any more, for a retention job to remove."""
-        everything = self._list()
-        return [self._folder(part) for part in everything[: len(everything) - len(_in_use(everything))]]
-
-    def _snapshot_is_due(self) -> bool:
-        snapshot, changes = self._visible()
-        changed, whole = (sum(part.size_in_bytes for part in parts) for parts in (changes, snapshot))
-        is_worthwhile = len(changes) >= CHANGES_PER_SNAPSHOT and changed >= CHANGED_SHARE_PER_SNAPSHOT * whole
-        return is_worthwhile or len(changes) >= MAX_CHANGES_PER_SNAPSHOT
-
-    def _visible(self, before: int | None = None) -> tuple[list[_Part], list[_Part]]:
-        """The latest snapshot if there is one, and the changes after it."""
-        parts = self._parts()
-        if before is not None and parts and parts[0].kind == _SNAPSHOTS and before <= parts[0].batch:
-            parts = self._list()
-        parts = [part for part in parts if before is None or part.batch < before]
-        snapshot = [part for part in parts if part.kind == _SNAPSHOTS][-1:]
-        return snapshot, [part for part in parts if [part] > snapshot]
-
-    def _parts(self) -> list[_Part]:
-        """The parts in use. The folders are listed only if there is no list yet, or its writing was cut short."""
-        listed = files.read_json(self.spark, f"{self.path}/parts.json")
-        return _in_use(self._list()) if listed is None else [_Part(*part) for part in listed]
-
-    def _list(self) -> list[_Part]:
-        markers = (marker.split("/") for marker in files.glob(self.spark, f"{self.path}/*/*/{files.COMPLETE_MARKER}"))
-        return sorted(_Part(int(batch.removeprefix("batch=")), kind) for *_, kind, batch, _ in markers)
-
-    def _write(self, rows: DataFrame, part: _Part) -> _Part:
-        spark, folder, rows = self.spark, self._folder(part), rows.select(*self.schema.names)
-        # A repeated batch first withdraws what it wrote before.
-        earlier = [other for other in self._parts() if other < part]
-        files.write_json(spark, f"{self.path}/parts.json", earlier)
-        files.require_replaceable(spark, folder, ["part-*", _BUCKETS])
-        rows.write.parquet(folder, mode="overwrite")
-        part = part._replace(size_in_bytes=files.size_in_bytes(spark, folder))
-        part = part._replace(buckets=self._write_buckets(part))
-        files.mark_complete(spark, folder)
-        files.write_json(spark, f"{self.path}/parts.json", _in_use([*earlier, part]))
-        return part
-
-    def _write_buckets(self, part: _Part) -> int:
-        buckets = min(1 << (part.size_in_bytes // BYTES_PER_BUCKET).bit_length(), MAX_BUCKETS) if self.bucketed else 1
-        if buckets > 1:
-            dealt = self._load([self._folder(part)]).select(*self.schema.names, self._bucket(buckets).alias("_bucket"))
-            dealt.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{self._folder(part)}/{_BUCKETS}")
-        return buckets
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys)), F.lit(buckets))
-
-    def _folders(self, part: _Part, touched: Sequence[int] | None) -> list[str]:
-        """The part's folder, or else those of its buckets that hold any of the ``touched`` finer ones."""
-        wanted = {bucket % part.buckets for bucket in touched or ()}
-        if touched is None or len(wanted) == part.buckets:
-            return [self._folder(part)]
-        folders = (f"{self._folder(part)}/{_BUCKETS}/_bucket={bucket}" for bucket in sorted(wanted))
-        return [folder for folder in folders if files.exists(self.spark, folder)]
-
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some folders, each with the ``_batch`` that wrote it."""
-        if not folders:
-            return small_frame(self.spark, [], self.schema).withColumn("_batch", F.lit(START))
-        rows = self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
-        batch = F.substring_index(F.substring_index("_metadata.file_path", "/batch=", -1), "/", 1)
-        return rows.withColumn("_batch", batch.cast("bigint"))
-
-    def _folder(self, part: _Part) -> str:
-        return f"{self.path}/{part.kind}/batch={part.batch}"
-
-
-def _in_use(parts: list[_Part]) -> list[_Part]:
-    """Those from the last snapshot but one on, since the batch that wrote the last may be repeated."""
-    snapshots = [place for place, part in enumerate(parts) if part.kind == _SNAPSHOTS]
-    return parts[snapshots[-2] :] if len(snapshots) > 1 else parts
+        if not files.is_complete(self.spark, self.path):
+            _write_buckets(self._dealt(rows), self.path, "dynamic")
+            files.mark_complete(self.spark, self.path)
 
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, or those in some buckets, to whose partitions Spark then prunes the scan."""
+        rows = self._load(self.path)
+        return (rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))).drop(BUCKET)
 
-@dataclass(frozen=True)
-class GroupTotals:
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of ``rows`` can be in."""
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()] if self.buckets > 1 else [0]
+
+    def upserted(self, changed: DataFrame) -> "Revision":
+        """The revision that inserts or replaces the ``changed`` rows, at most one per key."""
+        buckets = self.buckets_of(changed)
+        return Revision(self, buckets, self.read(buckets).join(changed, self.key, "anti").unionByName(changed))
+
+    def stage(self, rows: DataFrame) -> None:
+        """Write the new rows of some buckets beside the table."""
+        _write_buckets(self._dealt(rows), self._staging, "static")
+
+    def publish(self, buckets: Sequence[int]) -> None:
+        """Replace some buckets by their staged rows. Doing so again changes nothing."""
+        _write_buckets(self._load(self._staging), self.path, "dynamic")
+        filled = {int(path.rpartition("=")[2]) for path in files.glob(self.spark, f"{self._staging}/{BUCKET}=*")}
+        # Dynamic overwriting leaves a partition alone if it gets no rows.
+        for emptied in set(buckets) - filled:
+            store(small_frame(self.spark, [], self.schema), f"{self.path}/{BUCKET}={emptied}")
+
+    @property
+    def _staging(self) -> str:
+        return f"{self.folder}/staging/{self.name}"
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast(self.schema[self.key].dataType)), F.lit(self.buckets))
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self._bucket().alias(BUCKET)).hint("rebalance", BUCKET)
+
+    def _load(self, path: str) -> DataFrame:
+        return self.spark.read.schema(StructType([*self.schema, StructField(BUCKET, IntegerType())])).parquet(path)
+
+
+class Revision(NamedTuple):
+    """All ``rows`` that some ``buckets`` of a table are to hold after a batch."""
+
+    table: CurrentTable
+    buckets: list[int]
+    rows: DataFrame
+
+
+def keep_current(
+    stream: DataFrame,
+    tables: Sequence[CurrentTable],
+    revise: Callable[[DataFrame], Sequence[Revision]],
+    interval: str | None = None,
+) -> None:
+    """Apply, exactly once, the revisions that ``revise`` makes of each batch's changed rows to one job's ``tables``."""
+    spark, folder = stream.sparkSession, tables[0].folder
+    note = f"{folder}/staging/batch.json"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(spark) as scratch:
+            # Even a batch that is staged already has to be read, or Spark would not commit its state.
+            changed, staged = scratch.keep(batch), files.read_json(spark, note)
+            if staged is None or staged["batch"] != batch_id:
+                revisions = revise(changed)
+                in_parallel(spark, *(partial(table.stage, rows) for table, _, rows in revisions))
+                staged = {"batch": batch_id, "buckets": {table.name: buckets for table, buckets, _ in revisions}}
+                files.write_json(spark, note, staged)
+        in_parallel(spark, *(partial(table.publish, staged["buckets"][table.name]) for table in tables))
+
+    for_each_batch(stream, handle, folder, interval)
+
+
+def keep_upserted(stream: DataFrame, table: CurrentTable, interval: str | None = None) -> DataFrame:
+    """Insert or replace every row that the stream emits, and return the table."""
+    keep_current(stream, [table], lambda changed: [table.upserted(changed)], interval)
+    return table.read()
+
+
+class GroupTotals(NamedTuple):
     """Sums per group over members that can change their values or move between groups.
 
-    A changed member's old row is subtracted and its new row added, so a batch reads only the buckets, and writes only
-    the groups, that it touches.
+    A changed member's old row is subtracted and its new row added, so no group is ever counted again from the start.
     """
 
-    members: KeyedTable
-    totals: KeyedTable
+    members: CurrentTable
+    totals: CurrentTable
 
     @classmethod
-    def create(cls, folder: str, name: str, like: DataFrame, key: str, group: str) -> "GroupTotals":
-        """The tables ``members`` and ``name`` inside ``folder``.
+    def open(
+        cls, folder: str, name: str, like: DataFrame, key: str, group: str, buckets: int | None = None
+    ) -> "GroupTotals":
+        """The tables ``members`` and ``name`` inside ``folder``, the latter with so many ``buckets``.
 
         Besides ``key`` and ``group``, ``like`` has whole-numbered measures. The first is 1 in every row and so counts a
         group's members. A member with a null group is in none, and a group without members has no row.
         """
-        measures = [column for column in like.columns if column not in (key, group)]
-        sums = like.select(group, *(F.col(column).cast("bigint") for column in measures))
-        totals = KeyedTable.create(f"{folder}/{name}", sums, [group], keep=f"{measures[0]} > 0", bucketed=True)
-        return cls(KeyedTable.create(f"{folder}/members", like, [key], bucketed=True), totals)
+        sums = like.select(group, *(F.col(name).cast("bigint") for name in like.columns if name not in (key, group)))
+        members = CurrentTable.open(folder, "members", like, key)
+        return cls(members, CurrentTable.open(folder, name, sums, group, buckets))
 
-    def update(self, changed: DataFrame, batch_id: int) -> None:
-        """Apply one batch of changed members."""
+    def revised(self, changed: DataFrame) -> tuple[Revision, Revision]:
+        """Both tables' revisions for one batch of changed members."""
         group, *measures = self.totals.schema.names
 
         def summed(rows: DataFrame) -> DataFrame:
             return rows.where(F.col(group).isNotNull()).groupBy(group).agg(*(F.sum(m).alias(m) for m in measures))
 
-        new = self.members.upsert(changed, batch_id)
-        old = self.members.read(before=batch_id, keys_of=new).withColumns({m: -F.col(m) for m in measures})
-        with cached(summed(new.unionByName(old))) as differences:
-            earlier = self.totals.read(before=batch_id, keys_of=differences)
-            self.totals.upsert(summed(differences.unionByName(earlier)), batch_id)
+        members = self.members.upserted(changed)
+        old = self.members.read(members.buckets).join(changed, self.members.key, "semi")
+        differences = summed(changed.unionByName(old.withColumns({m: -F.col(m) for m in measures})))
+        buckets = self.totals.buckets_of(differences)
+        totals = summed(differences.unionByName(self.totals.read(buckets))).where(F.col(measures[0]) > 0)
+        return members, Revision(self.totals, buckets, totals)
+
+
+def _write_buckets(rows: DataFrame, path: str, replacing: str) -> None:
+    rows.write.partitionBy(BUCKET).option("partitionOverwriteMode", replacing).parquet(path, mode="overwrite")

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from pathlib import Path
 
 import pandas as pd
@@ -11,14 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from gangway.operators.encoders import TargetCodes
 from gangway.queries import ingest, streams, streams_sql
-from gangway.sources import files
 from gangway.sources.tables import SCHEMAS, table_path
-from gangway.streaming import tables as stored_tables
 from gangway.streaming.monitoring import combine_scores
 from gangway.streaming.runner import append_to_table, read_stream, without_nearby_copies
-from gangway.streaming.tables import KeyedTable
+from gangway.streaming.tables import BUCKET, CurrentTable, GroupTotals, Revision
 from tests.awkward_tables import write_table
-from tests.support import assert_matches_sql, assert_rows, assert_same_rows, column
+from tests.support import assert_matches_sql, assert_rows, assert_same_rows, column, physical_plan
 
 STREAMED = ("manifest_lines", "passenger_feed", "member_scores", "outcome_reports")
 STATIC = ("passengers_train", "passengers_score", "passengers_past")
@@ -54,8 +53,7 @@ def forget_last_commit(output: Path) -> None:
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_restarts_and_repeated_batches_change_nothing(spark, awkward_tables, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(stored_tables, "CHANGES_PER_SNAPSHOT", 2)
+def test_restarts_and_repeated_batches_change_nothing(spark, awkward_tables, tmp_path, name):
     query, sql, output = getattr(streams, name), getattr(streams_sql, name.upper()), tmp_path / "output"
     deliveries = Deliveries(awkward_tables, tmp_path / "tables", count=3)
     tables = str(deliveries.folder)
@@ -68,22 +66,28 @@ def test_restarts_and_repeated_batches_change_nothing(spark, awkward_tables, tmp
     assert_matches_sql(query(spark, deliveries.deliver(), str(output)), awkward_tables, sql)
 
 
-def test_a_crash_between_two_tables_of_a_batch_is_repaired(spark, awkward_tables, tmp_path, monkeypatch):
-    deliveries, output = Deliveries(awkward_tables, tmp_path / "tables", count=2), str(tmp_path / "output")
-    before = streams.stream_ticket_groups(spark, deliveries.deliver(), output).collect()
-    mark_complete = files.mark_complete
+@pytest.mark.parametrize("step", ["stage", "publish"])
+def test_a_crash_between_two_tables_of_a_batch_is_repaired(spark, awkward_tables, tmp_path, monkeypatch, step):
+    deliveries, output = Deliveries(awkward_tables, tmp_path / "tables", count=2), tmp_path / "output"
+    before = streams.stream_ticket_groups(spark, deliveries.deliver(), str(output)).collect()
+    carry_out = getattr(CurrentTable, step)
 
-    def crash_on_the_totals(session, folder):
-        if "/ticket_groups/" in folder:
+    def crash_on_the_totals(table, argument):
+        if table.name == "ticket_groups":
             raise OSError("crashed")
-        mark_complete(session, folder)
+        carry_out(table, argument)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        patch.setattr(files, "mark_complete", crash_on_the_totals)
-        streams.stream_ticket_groups(spark, deliveries.deliver(), output)
-    assert_rows(KeyedTable.open(spark, f"{output}/ticket_groups").read(), before)
-    repaired = streams.stream_ticket_groups(spark, str(deliveries.folder), output)
+        patch.setattr(CurrentTable, step, crash_on_the_totals)
+        streams.stream_ticket_groups(spark, deliveries.deliver(), str(output))
+    assert_rows(spark.read.parquet(f"{output}/ticket_groups").drop(BUCKET), before)
+    if step == "publish":
+        # Spark empties a partition before it moves the new files in, and may stop in between.
+        next(output.glob("members/*/*.parquet")).unlink()
+    repaired = streams.stream_ticket_groups(spark, str(deliveries.folder), str(output))
     assert_matches_sql(repaired, awkward_tables, streams_sql.STREAM_TICKET_GROUPS)
+    holders = {message["passenger_id"] for message in deliveries.rows["passenger_feed"]}
+    assert spark.read.parquet(f"{output}/members").count() == len(holders)
 
 
 def test_many_batches_in_one_run_even_of_very_old_files(spark, awkward_tables, tmp_path):
@@ -98,7 +102,7 @@ def test_many_batches_in_one_run_even_of_very_old_files(spark, awkward_tables, t
         deliveries.deliver()
         os.utime(f"{path}/part-{part}.parquet", (1e9, 1e9))
     assert_matches_sql(catch_up(), awkward_tables, streams_sql.STREAM_ENSEMBLE_PREDICTIONS)
-    assert len(list((tmp_path / "predictions" / "changes").iterdir())) == 4
+    assert len(list(tmp_path.glob("progress/commits/[0-9]"))) == 4
 
 
 def test_streamed_manifests_equal_the_batch_load(spark, awkward_tables, tmp_path):
@@ -138,63 +142,50 @@ def test_a_flood_of_one_message_is_thinned_out_before_the_shuffle(spark):
     assert_same_rows(thinned.distinct(), messages.distinct())
 
 
-def test_a_keyed_table_upserts_removes_and_remembers(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_tables, "CHANGES_PER_SNAPSHOT", 3)
+def apply(*revisions: Revision) -> None:
+    for table, _, rows in revisions:
+        table.stage(rows)
+    for table, buckets, _ in revisions:
+        table.publish(buckets)
+
+
+def test_any_reader_sees_just_the_current_rows(frame, tmp_path):
     start = frame("key string, n int", [("a", 1), ("b", 1)])
-    table = KeyedTable.create(str(tmp_path), start, ["key"], keep="n > 0")
-    table.start_with(start)
-    changes = [("a", 2), ("b", 0), ("c", 1), ("a", 3), ("b", 4), ("a", 0), ("c", 5)]
-    for batch_id, change in enumerate(changes):
-        table.upsert(frame("key string, n int", [change]), batch_id)
-
-    assert_rows(table.read(), [("b", 4), ("c", 5)])
-    assert_rows(table.read(before=2), [("a", 2)])
-    assert_rows(table.read(before=5, keys_of=start), [("a", 3), ("b", 4)])
-    obsolete = {str(Path(folder).relative_to(tmp_path)) for folder in table.obsolete_folders()}
-    assert obsolete == {"snapshots/batch=-1", "changes/batch=0", "changes/batch=1", "changes/batch=2"}
-
-
-def test_a_few_changes_do_not_rewrite_a_large_table(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_tables, "CHANGES_PER_SNAPSHOT", 2)
-    monkeypatch.setattr(stored_tables, "MAX_CHANGES_PER_SNAPSHOT", 4)
-    start = spark.range(50_000).selectExpr("id", "xxhash64(id) AS n")
-    table = KeyedTable.create(str(tmp_path), start, ["id"])
-    table.start_with(start)
-    for batch_id in range(5):
-        table.upsert(frame("id bigint, n bigint", [(batch_id, 0)]), batch_id)
-
-    assert {path.name for path in (tmp_path / "snapshots").iterdir()} == {"batch=-1", "batch=3"}
-    assert_rows(table.read().where("n = 0"), [(key, 0) for key in range(5)])
-
-
-def test_a_small_batch_reads_only_its_buckets_and_lists_no_folders(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_tables, "BYTES_PER_BUCKET", 8000)
+    for change, buckets in [(("a", 2), 3), (("c", 1), 50), (("a", 3), 1)]:
+        table = CurrentTable.open(str(tmp_path), "table", start, "key", buckets)
+        table.start_with(start)
+        apply(table.upserted(frame("key string, n int", [change])))
+    assert table.buckets == 3
+    assert sorted(pd.read_parquet(table.path, columns=["key", "n"]).values.tolist()) == [["a", 3], ["b", 1], ["c", 1]]
+
+
+def test_a_group_goes_even_if_it_was_the_last_of_its_bucket(frame, tmp_path):
+    schema = "id bigint, ticket bigint, size int"
+    groups = GroupTotals.open(str(tmp_path), "groups", frame(schema, []), "id", "ticket")
+    apply(*groups.revised(frame(schema, [(1, 10, 1), (2, 11, 1)])))
+    apply(*groups.revised(frame(schema, [(1, None, 1), (2, 12, 1)])))
+    assert_rows(groups.totals.read(), [(12, 1)])
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_buckets(spark, frame, tmp_path):
     members = spark.range(30_000).selectExpr("id", "id DIV 2 AS ticket", "1 AS size")
-    groups = stored_tables.GroupTotals.create(str(tmp_path), "groups", members, "id", "ticket")
-    groups.update(members, 0)
-    groups.update(members.where("id < 3000"), 1)
-    load, loaded = KeyedTable._load, []
-
-    def counting_load(table, folders):
-        loaded.append(load(table, folders).count())
-        return load(table, folders)
-
-    with monkeypatch.context() as patch:
-        patch.setattr(KeyedTable, "_load", counting_load)
-        patch.delattr(files, "glob")
-        groups.update(frame("id bigint, ticket bigint, size int", [(7, 9000, 1)]), 2)
-    assert sum(loaded) < 6000
+    groups = GroupTotals.open(str(tmp_path), "groups", members, "id", "ticket")
+    apply(*groups.revised(members))
+    before = set(tmp_path.glob("*/bucket=*/*.parquet"))
+
+    revisions = groups.revised(frame("id bigint, ticket bigint, size int", [(7, 9000, 1)]))
+    assert all(re.search(r"PartitionFilters: \[[^]]*bucket", physical_plan(rows)) for *_, rows in revisions)
+    apply(*revisions)
+    assert len(before) == 16 and len(before - set(tmp_path.glob("*/bucket=*/*.parquet"))) <= 3
     assert_rows(groups.totals.read().where("size != 2"), [(3, 1), (9000, 3)])
     assert groups.totals.read().count() == 15_000
 
 
-def test_a_keyed_table_survives_a_list_of_parts_that_was_cut_short(spark, frame, tmp_path):
-    start = frame("key string, n int", [("a", 1), ("b", 1)])
-    table = KeyedTable.create(str(tmp_path), start, ["key"])
-    table.start_with(start)
-    table.upsert(frame("key string, n int", [("a", 2)]), 0)
-    files.write_json(spark, f"{tmp_path}/parts.json", None)
-    assert_rows(table.read(), [("a", 2), ("b", 1)])
+def test_a_folder_with_other_files_is_not_taken_for_a_table(frame, tmp_path):
+    rows = frame("key string", ["a"])
+    rows.write.parquet(str(tmp_path / "table"))
+    with pytest.raises(FileExistsError):
+        CurrentTable.open(str(tmp_path), "table", rows, "key")
 
 
 @pytest.mark.usefixtures("as_if_huge")
