@@ -6,9 +6,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gangway.operators.lookup import Lookup, attach
 from gangway.scratch import Scratch
 
 LINKS_PER_BLOCK = 500_000
@@ -29,6 +30,14 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         pointers = scratch.keep(_hook_and_jump(pointers, scratch))
 
 
+def links_by_shared_keys(df: DataFrame, node: str, keys: Column) -> DataFrame:
+    """Links that connect all nodes which share any of their non-null ``keys``: one from each to the least holder."""
+    entries = df.select(F.col(node).alias("left"), F.explode_outer(keys).alias("key")).where("key IS NOT NULL")
+    holders = entries.groupBy("key").agg(F.min("left").alias("right"), F.count("*").alias("holders"))
+    firsts = Lookup.build(holders.where("holders > 1"), ["key"], demand="holders")
+    return attach(entries, firsts, row_key="left").where("left != right").select("left", "right")
+
+
 def with_root(df: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:
     """``df`` with the root of its ``node`` column under ``name``. A node without a row in ``roots`` is its own."""
     joined = df.join(roots.select(F.col("node").alias(node), F.col("root").alias(name)), node, "left")

@@ -59,6 +59,12 @@ def surname() -> Column:
     return text_before("full_name", ",")
 
 
+def maiden_name() -> Column:
+    """The last word inside the name's first brackets."""
+    inside = F.regexp_extract("full_name", r"\A[^(]*\(([^)]*)\)", 1)
+    return F.nullif(F.substring_index(F.rtrim(inside), " ", -1), F.lit(""))
+
+
 def ticket_number() -> Column:
     """The ticket's first run of digits. A digit in the prefix counts, so ``K/7 104040`` is ticket 7."""
     return extract_number("ticket")

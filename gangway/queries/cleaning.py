@@ -8,6 +8,8 @@ from gangway.functions.numeric import nan_to_null
 from gangway.operators import binning, groups, impute
 from gangway.operators.frames import stack_sources, without_nans
 from gangway.plans import features, passengers
+from gangway.plans.cabins import cabin_locations
+from gangway.plans.kinship import family_report
 from gangway.queries.inputs import each_source, labelled, output_folder, unlabelled
 from gangway.sources.tables import KEY, LABEL
 
@@ -101,3 +103,13 @@ def family_survival_rate(spark: SparkSession, tables: str) -> DataFrame:
     return rates.selectExpr(
         "source", KEY, "surname", "labelled_peers AS labelled_relatives", "peer_rate AS family_survival_rate"
     )
+
+
+def extended_family_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Link passengers into extended families by names, tickets and cabins, and report their make-up and fate."""
+    return family_report(labelled(spark, tables), unlabelled(spark, tables), output_folder(spark, output))
+
+
+def cabin_location_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Derive where each passenger slept: deck, room, side, place along the deck, and with how many others."""
+    return each_source(spark, tables, cabin_locations)

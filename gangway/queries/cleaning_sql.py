@@ -96,3 +96,55 @@ SELECT p.source, p.passenger_id, p.surname, count(r.survived) AS labelled_relati
 FROM named p LEFT JOIN named r ON r.source = 'train' AND r.surname = p.surname AND r.ticket = p.ticket
     AND (p.source = 'score' OR r.passenger_id != p.passenger_id)
 GROUP BY p.source, p.passenger_id, p.surname"""
+
+_BOTH_TABLES = """people AS (
+    SELECT 'train' AS source, * FROM passengers_train
+    UNION ALL BY NAME SELECT 'score' AS source, * FROM passengers_score
+)"""
+
+EXTENDED_FAMILY_REPORT = rf"""
+WITH RECURSIVE {_BOTH_TABLES}, named AS (
+    SELECT *, source || passenger_id AS person,
+        if(contains(full_name, ','), nullif(trim(split_part(full_name, ',', 1), ' '), ''), NULL) AS surname,
+        regexp_extract_all(regexp_extract(full_name, '\(([^)]*)\)', 1), '[^ ]+')[-1] AS maiden_name
+    FROM people
+), ties AS (
+    SELECT person, name, unnest([1, 2]) AS kind, unnest([ticket, cabin]) AS shared
+    FROM (SELECT *, unnest([surname, maiden_name]) AS name FROM named)
+), links AS MATERIALIZED (
+    SELECT DISTINCT unnest([person, hub]) AS one, unnest([hub, person]) AS other
+    FROM (SELECT person, min(person) OVER (PARTITION BY name, kind, shared) AS hub
+        FROM ties WHERE name != '' AND shared != '')
+), reachable(person, target) AS (
+    SELECT person, person FROM named
+    UNION
+    SELECT other, target FROM reachable JOIN links ON person = one WHERE target < other
+)
+SELECT source, passenger_id, surname, maiden_name, min(passenger_id) OVER kin AS family_id,
+    count(*) OVER kin AS members, count(*) FILTER (source = 'train') OVER kin AS labelled_members,
+    count(*) FILTER (age > 0 AND age <= 12) OVER kin AS children, count(DISTINCT surname) OVER kin AS surnames
+FROM named JOIN (SELECT person, min(target) AS root FROM reachable GROUP BY person) USING (person)
+WINDOW kin AS (PARTITION BY root)
+"""
+
+CABIN_LOCATION_FEATURES = f"""
+WITH {_BOTH_TABLES}, pieces AS (
+    SELECT source, passenger_id, unnest(string_split(cabin, ' ')) AS piece,
+        generate_subscripts(string_split(cabin, ' '), 1) AS place
+    FROM people
+), held AS (
+    SELECT source, passenger_id, piece[1] AS deck_letter, try_cast(piece[2:] AS INT) AS room_number, min(place) AS place
+    FROM pieces WHERE regexp_full_match(piece, '[A-Z][0-9]{{1,9}}') GROUP BY ALL
+), firsts AS (
+    SELECT *, count(*) OVER (PARTITION BY source, passenger_id) AS rooms,
+        (dense_rank() OVER (deck ORDER BY room_number) - 1) / count(DISTINCT room_number) OVER deck AS deck_position
+    FROM held WINDOW deck AS (PARTITION BY source, deck_letter)
+    QUALIFY place = min(place) OVER (PARTITION BY source, passenger_id)
+), mates AS (
+    SELECT source, a.passenger_id, count(DISTINCT b.passenger_id) - 1 AS cabin_mates
+    FROM held a JOIN held b USING (source, deck_letter, room_number) GROUP BY ALL
+)
+SELECT source, passenger_id, coalesce(rooms, 0)::INT AS rooms, deck_letter, room_number,
+    ['even', 'odd'][room_number % 2 + 1] AS side, deck_position, cabin_mates
+FROM people LEFT JOIN firsts USING (source, passenger_id) LEFT JOIN mates USING (source, passenger_id)
+"""
