@@ -7,6 +7,7 @@ from gangway.operators import ensemble
 from gangway.operators.segments import compare_rates
 from gangway.operators.training_logs import validation_weights
 from gangway.plans import predictions
+from gangway.plans.calibration import learn_curves, predict_calibrated
 from gangway.plans.outcomes import current_outcomes
 from gangway.queries.inputs import labelled, output_folder
 from gangway.sources.tables import KEY, LABEL, read_table
@@ -36,6 +37,16 @@ def ensemble_weighted(spark: SparkSession, tables: str) -> DataFrame:
     return ensemble.ensemble_weighted(_scores(spark, tables), KEY, weights)
 
 
+def calibrate_ensemble(
+    spark: SparkSession, tables: str, output: str | None = None, curves: str | None = None
+) -> DataFrame:
+    """Learn which survival rate each probability stands for, or take saved curves, and correct the ensemble."""
+    folder = output_folder(spark, output)
+    curves = curves or learn_curves(read_table(spark, tables, "holdout_scores"), f"{folder}/curves")
+    scores, logs = (read_table(spark, tables, name) for name in ("member_scores", "training_logs"))
+    return predict_calibrated(scores, logs, curves, folder)
+
+
 def probability_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Sum up the predictions: how many survive, how many are uncertain, and how the probabilities spread."""
     summary = ensemble.probability_summary(ensemble.ensemble_predict(_scores(spark, tables), KEY))

@@ -65,3 +65,32 @@ SELECT model_id, count(*) AS n, avg((own = survived)::INT) AS member_accuracy,
     avg((prediction = survived)::INT) AS ensemble_accuracy, avg((own = prediction)::INT) AS agreement
 FROM (SELECT *, coalesce(p > 0.5, false)::INT AS own FROM {MEMBER_SCORES})
 JOIN {ENSEMBLE} USING (passenger_id) JOIN {OUTCOMES} USING (passenger_id) GROUP BY model_id"""
+
+# A point's isotonic value is the highest, over the starts before it, of the least mean up to any end after it.
+CALIBRATE_ENSEMBLE = """
+WITH points AS (
+    SELECT run_id, if(NOT isnan(probability), probability, 5e-1) AS x, count(*) AS n, sum(survived) AS positives
+    FROM holdout_scores GROUP BY ALL
+), means AS (
+    SELECT a.run_id, a.x AS start, b.x, sum(b.positives) OVER upwards / sum(b.n) OVER upwards AS mean
+    FROM points a JOIN points b ON a.run_id = b.run_id AND a.x <= b.x
+    WINDOW upwards AS (PARTITION BY a.run_id, a.x ORDER BY b.x)
+), curves AS MATERIALIZED (
+    SELECT run_id, x, max(lowest) AS y
+    FROM (SELECT *, min(mean) OVER (PARTITION BY run_id, start ORDER BY x DESC) AS lowest FROM means) GROUP BY ALL
+), given AS (
+    SELECT DISTINCT passenger_id, model_id, run_id, if(isnan(probability), NULL, probability) AS raw
+    FROM member_scores LEFT JOIN (SELECT model_id, min(run_id) AS run_id FROM training_logs GROUP BY 1) USING (model_id)
+), corrected AS (
+    SELECT passenger_id, raw, given.run_id IN (SELECT run_id FROM curves) AS has_curve,
+        coalesce(a.y + (b.y - a.y) * (raw - a.x) / (b.x - a.x), a.y, b.y, raw) AS calibrated
+    FROM given
+    ASOF LEFT JOIN curves a ON given.run_id = a.run_id AND raw >= a.x
+    ASOF LEFT JOIN curves b ON given.run_id = b.run_id AND raw < b.x
+)
+SELECT passenger_id, count(*)::INT AS members, (count(*) FILTER (has_curve))::INT AS calibrated_members,
+    if(count(raw) = count(*), avg(raw), NULL) AS raw_probability,
+    if(count(raw) = count(*), avg(calibrated), NULL) AS probability,
+    if(round(probability, 9) > 5e-1, 1, 0) AS prediction
+FROM corrected GROUP BY passenger_id
+"""
