@@ -3,8 +3,12 @@
 A seed hashes the words under the ones of a mask and ignores those under its zeros, so it survives substitutions
 there. The masks together hit every window with few enough substitutions (Kucherov et al., 2005). The words around
 each hit are then compared one by one, so the result is that of comparing every alignment.
+
+Many items may share a seed, as the questions of one template do. A hit on such a *common* seed is first completed, in
+every possible way, to as many words as an overlap needs. It then meets only the items that it really overlaps.
 """
 
+import json
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -14,12 +18,18 @@ from pyspark.sql import functions as F
 from gangway.functions.columns import as_column
 from gangway.llm.rows import identity, text_of, with_joined
 from gangway.llm.spans import let
+from gangway.operators.frames import union_all
 from gangway.operators.lookup import broadcast_if_small
 from gangway.runtime import checkpoint
 from gangway.scratch import Scratch, scratch_space
 
 # Seeds are read from short overlapping stretches, so that no plan can copy a long document once per word.
 WORDS_PER_STRETCH = 256
+# A seed that items hold more often than this is common.
+MAX_HOLDERS = 16
+
+# The blocks of scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and Han.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
 def _ones(mask: str) -> list[int]:
@@ -30,13 +40,12 @@ def _ones(mask: str) -> list[int]:
 class SeedRule:
     """A document overlaps an item if ``window`` aligned words differ in at most ``substitutions`` places.
 
-    Places beyond either text's end differ. An item too short for that must occur whole, and one of fewer than
-    ``min_item_words`` is no evidence. Words are runs of letters and digits, compared in lower case.
+    Places beyond either text's end differ. An item too short for that must occur whole, however short it is. Words are
+    runs of letters and digits, compared in lower case; in scripts without spaces, each character is a word.
     """
 
     window: int = 13
     substitutions: int = 2
-    min_item_words: int = 8
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
 
     def __post_init__(self) -> None:
@@ -48,8 +57,21 @@ class SeedRule:
         for changed in combinations(range(self.window), self.substitutions):
             if not any(places.isdisjoint(changed) for places in placed):
                 raise ValueError(f"the masks miss a window with substitutions at {changed}")
-        if min(map(len, self.masks)) > self.min_item_words or any(mask.strip("0") != mask for mask in self.masks):
-            raise ValueError("masks must begin and end with a one, and one must fit the shortest item")
+        if any(mask.strip("0") != mask for mask in self.masks):
+            raise ValueError("masks must begin and end with a one")
+
+    @property
+    def needed(self) -> int:
+        """The equal words that make an overlap."""
+        return self.window - self.substitutions
+
+    def completions(self, mask: str) -> list[list[int]]:
+        """All choices of further places, counted from the mask's first, that make an overlap together with its ones."""
+        ones = _ones(mask)
+        windows = (range(first, first + self.window) for first in range(len(mask) - self.window, 1))
+        others = ([place for place in window if place not in ones] for window in windows)
+        chosen = {extra for places in others for extra in combinations(places, max(self.needed - len(ones), 0))}
+        return sorted(map(list, chosen))
 
 
 def find_overlaps(
@@ -64,17 +86,26 @@ def find_overlaps(
     """One row for each document, item and alignment that overlap.
 
     The columns are ``row`` (see ``rows.identity``), both keys, ``start_word`` and ``end_word`` in the document (from 0,
-    end excluded), ``n_matched`` for the equal words between them, and ``n_item_words``. Null and empty texts overlap
-    nothing, keys may be null or repeat, and repeated rows count once. An empty table on either side gives no rows.
+    end excluded), ``n_matched`` for the equal words between them, and ``n_item_words``. Texts of any length are
+    searched whole. Those without a word overlap nothing, keys may be null or repeat, and repeated rows count once. An
+    empty table on either side gives no rows.
     """
     rows = docs.select(identity(key, text).alias("row"), as_column(key).alias("id"), text_of(text).alias("text"))
     described = identity(item_key, item_text), as_column(item_key), _words(text_of(item_text))
     items = benchmark.select(*described).toDF("item", "item_id", "item_words").distinct()
     with scratch_space(docs.sparkSession) as scratch:
-        items = scratch.keep(items.where(F.size("item_words") >= rule.min_item_words))
-        alignments = scratch.keep(_alignments(rows, items, rule))
-        suspects = rows.join(broadcast_if_small(alignments.select("row").distinct()), "row", "left_semi")
+        items = scratch.keep(items.where(F.size("item_words") > 0))
+        masks, index = _index(items, rule, scratch)
+        hits = scratch.keep(_hits(rows, index, masks))
+        suspects = rows.join(broadcast_if_small(hits.select("row").distinct()), "row", "left_semi")
         worded = _stored_words(suspects, scratch)
+        alignments, undecided = hits.where("item IS NOT NULL").drop("mask"), hits.where("item IS NULL")
+        if not undecided.isEmpty():
+            ours = _completed(undecided.selectExpr("row", "shift AS position", "mask"), worded, "words", rule)
+            theirs = _completed(index.where("is_common").select("item", "place", "mask"), items, "item_words", rule)
+            met = ours.join(theirs, "seed").selectExpr("row", "item", "position - place", "place", "place")
+            extents = F.min("first").alias("first"), F.max("last").alias("last")
+            alignments = scratch.keep(alignments.union(met).groupBy("row", "item", "shift").agg(*extents))
         compared = alignments.join(broadcast_if_small(items), "item").join(worded, "row")
         found = compared.select("row", "id", "item_id", F.inline(_overlap(rule)))
         return checkpoint(found.toDF("row", key, item_key, *found.columns[3:]))
@@ -108,7 +139,8 @@ def flag_contamination(
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
+    spaced = F.regexp_replace(F.lower(text), rf"[\u0E00-\x{{3FFFF}}&&{_UNSPACED}]", " $0 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def _stored_words(rows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -117,7 +149,7 @@ def _stored_words(rows: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _seeds(df: DataFrame, owner: str, words: Column, masks: tuple[str, ...]) -> DataFrame:
-    """``owner``, ``position`` and ``seed`` for every mask at every position where it fits."""
+    """``owner``, ``position``, the number of the ``mask`` and the ``seed``, for every mask wherever it fits."""
 
     def stretches(hashes: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(hashes), F.lit(WORDS_PER_STRETCH))
@@ -135,21 +167,61 @@ def _seeds(df: DataFrame, owner: str, words: Column, masks: tuple[str, ...]) ->
         for number, mask in enumerate(masks)
     ]
     position = (F.col("number") * WORDS_PER_STRETCH + offset).alias("position")
-    return placed.select(owner, position, F.explode(F.array(*seeds)).alias("seed")).where("seed IS NOT NULL")
+    numbered = F.posexplode(F.array(*seeds)).alias("mask", "seed")
+    return placed.select(owner, position, numbered).where("seed IS NOT NULL")
+
 
+def _index(items: DataFrame, rule: SeedRule, scratch: Scratch) -> tuple[tuple[str, ...], DataFrame]:
+    """The masks in use, and the ``place``, ``mask``, ``seed`` and ``is_common`` of each item's seeds.
 
-def _alignments(rows: DataFrame, items: DataFrame, rule: SeedRule) -> DataFrame:
-    """Per document, item and ``shift`` between their positions: the ``first`` and ``last`` hit in the item."""
-    index = _seeds(items, "item", F.col("item_words"), rule.masks).withColumnRenamed("position", "place")
-    hits = _seeds(rows, "row", _words(F.col("text")), rule.masks).join(broadcast_if_small(index), "seed")
+    An item that must occur whole has a single seed, under a further mask of its own length.
+    """
+    size = F.size("item_words")
+    lengths = sorted(length for (length,) in items.where(size < rule.needed).select(size).distinct().collect())
+    masks = (*rule.masks, *("1" * length for length in lengths))
+    seeds = _seeds(items.withColumn("owner", F.struct("item", size.alias("size"))), "owner", F.col("item_words"), masks)
+    whole = F.get(F.lit(lengths).cast("array<int>"), F.col("mask") - len(rule.masks))
+    fits = F.coalesce(whole == F.col("owner.size"), F.col("owner.size") >= rule.needed)
+    seeds = scratch.keep(seeds.where(fits).selectExpr("owner.item", "position AS place", "mask", "seed"))
+    is_common = (F.count("*") > MAX_HOLDERS) & (F.col("mask") < len(rule.masks))
+    kinds = scratch.keep(seeds.groupBy("mask", "seed").agg(is_common.alias("is_common")))
+    return masks, seeds.join(kinds, ["mask", "seed"])
+
+
+def _hits(rows: DataFrame, index: DataFrame, masks: tuple[str, ...]) -> DataFrame:
+    """Per document, item and ``shift`` between their positions: the ``first`` and ``last`` hit in the item.
+
+    A common seed is hit once for all its items. It has a null item, its position as the shift, and its ``mask``.
+    """
+    common = index.where("is_common").selectExpr("seed", "mask", "0 AS place").distinct()
+    probes = broadcast_if_small(union_all([index.where("NOT is_common").select("seed", "item", "place"), common]))
+    hits = _seeds(rows, "row", _words(F.col("text")), masks).drop("mask").join(probes, "seed")
     shift = (F.col("position") - F.col("place")).alias("shift")
-    return hits.groupBy("row", "item", shift).agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    return hits.groupBy("row", "item", shift, "mask").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+
+
+def _completed(seeds: DataFrame, texts: DataFrame, words: str, rule: SeedRule) -> DataFrame:
+    """For ``seeds`` given by owner, position and mask: the first two beside the ``seed`` of every completion."""
+    owner, position, _ = seeds.columns
+    patterns = [[sorted(_ones(mask) + extra) for extra in rule.completions(mask)] for mask in rule.masks]
+    by_mask = F.from_json(F.lit(json.dumps(patterns)), "array<array<array<int>>>")
+
+    def completions(hit: Column) -> Column:
+        def hashed(places: Column) -> Column:
+            chosen = F.transform(places, lambda place: F.get(words, hit[position] + place))
+            fits = (hit[position] + places[0] >= 0) & (hit[position] + F.element_at(places, -1) < F.size(words))
+            return F.struct(hit[position].alias(position), F.when(fits, F.xxhash64(places, chosen)).alias("seed"))
+
+        return F.transform(by_mask[hit["mask"]], hashed)
+
+    gathered = seeds.groupBy(owner).agg(F.collect_list(F.struct(position, "mask")).alias("hits")).join(texts, owner)
+    return gathered.select(owner, F.inline(F.flatten(F.transform("hits", completions))))
 
 
 def _overlap(rule: SeedRule) -> Column:
     """A list that holds the alignment's overlap, or is empty if no window around its hits has enough equal words."""
     item, shift = F.col("item_words"), F.col("shift")
-    needed = F.least(F.lit(rule.window - rule.substitutions), F.size(item))
+    needed = F.least(F.lit(rule.needed), F.size(item))
 
     def describe(equal: Column) -> Column:
         first = F.array_min(F.filter(equal, lambda place, i: F.get(equal, i + needed - 1) - place < rule.window))

@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import combinations, groupby, product
+
+import xxhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYLLABLES = {
@@ -48,6 +50,21 @@ def components(nodes: list, links: list[tuple]) -> dict:
     return root
 
 
+def repeated_words(texts: list[str], min_words: int = 30) -> list[set[int]]:
+    """Per text, the words in a span between two shared shingles that is 80% similar to that of any earlier text."""
+    grams = [list(zip(*(text.split()[step:] for step in range(5)))) for text in texts]
+    found: list[set[int]] = [set() for _ in texts]
+    for earlier, later in combinations(range(len(texts)), 2):
+        places = {gram: place for place, gram in enumerate(grams[earlier])}
+        shared = [(place, places[gram]) for place, gram in enumerate(grams[later]) if gram in places]
+        heads, tails = ([(a, b) for a, b in shared if (a + step, b + step) not in shared] for step in (-1, 1))
+        for (first, their_first), (last, their_last) in product(heads, tails):
+            ours, theirs = set(grams[later][first : last + 1]), set(grams[earlier][their_first : their_last + 1])
+            if last + 5 - first >= min_words and len(ours & theirs) >= 0.8 * len(ours | theirs):
+                found[later].update(range(first, last + 5))
+    return found
+
+
 def repeated_spans(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
     """Per text, the maximal runs of bytes inside a string of ``length`` bytes that starts at two or more places."""
     data = [(text or "").encode() for text in texts]
@@ -79,6 +96,21 @@ def word_counts(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def hashed_grams(text: str) -> dict[int, float]:
+    """The classifier's features of an ASCII text: stems, words, pairs and skip-grams in 2^20 slots, and the bias."""
+
+    def paired(first: int, second: int) -> int:
+        mixed = (first * 0x9E3779B97F4A7C15 + second) % 2**64
+        mixed = (mixed ^ mixed >> 32) * 0xBF58476D1CE4E5B9 % 2**64
+        return mixed ^ mixed >> 29
+
+    words = re.findall(rb"[a-z0-9]+", text.encode().lower())
+    hashes, stems = ([xxhash.xxh3_64_intdigest(word[:letters]) for word in words] for letters in (None, 5))
+    pairs = [*map(paired, hashes, hashes[1:]), *(paired(one + 2, other) for one, other in zip(hashes, hashes[2:]))]
+    slots = {value >> 44 for value in (*stems, *hashes, *pairs)}
+    return {**dict.fromkeys(slots, (len(slots) + 501) ** -0.5), 2**20: 0.1}
+
+
 def ppm_bits(training: list[str], text: str, order: int) -> float:
     """The code length by method C with exclusions."""
     followers: dict[bytes, Counter] = defaultdict(Counter)
@@ -103,19 +135,28 @@ def ppm_bits(training: list[str], text: str, order: int) -> float:
     return bits
 
 
-def overlaps(text: str | None, item: str | None, window: int = 13, substitutions: int = 2, shortest: int = 8) -> bool:
+def overlaps(text: str | None, item: str | None, window: int = 13, substitutions: int = 2) -> bool:
     """Whether some alignment has a window with enough equal words."""
     ours, theirs = (
         ["".join(run) for alnum, run in groupby((own or "").lower(), str.isalnum) if alnum] for own in (text, item)
     )
     needed = min(window - substitutions, len(theirs))
-    for shift in range(-len(theirs), len(ours)) if len(theirs) >= shortest else ():
+    for shift in range(-len(theirs), len(ours)) if theirs else ():
         equal = [0 <= place + shift < len(ours) and ours[place + shift] == word for place, word in enumerate(theirs)]
         if sum(equal) >= needed and any(sum(equal[start : start + window]) >= needed for start in range(len(equal))):
             return True
     return False
 
 
+def association_rules(examples: list[tuple[list[str], bool]]) -> dict[tuple, tuple[float, int]]:
+    """Confidence and support of the smallest sets of sorted tokens that fit ten blocked examples, and 90% such."""
+    subsets = [(part, bad) for own, bad in examples for size in range(len(own)) for part in combinations(own, size + 1)]
+    fitting, support = Counter(part for part, _ in subsets), Counter(part for part, bad in subsets if bad)
+    strong = [part for part, n in support.items() if n >= 10 and n >= 0.9 * fitting[part]]
+    smallest = [part for part in strong if not any(set(other) < set(part) for other in strong)]
+    return {part: (support[part] / fitting[part], support[part]) for part in smallest}
+
+
 def best_documents(docs: list[tuple], items: list[tuple], k: int) -> list[tuple]:
     """``(item, rank, document, score)`` from scoring every pair of ``(key, text)`` rows by BM25."""
 

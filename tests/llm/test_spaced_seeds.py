@@ -6,7 +6,9 @@ from itertools import combinations
 
 import pytest
 
+from gangway.llm import spaced_seeds
 from gangway.llm.spaced_seeds import SeedRule, find_overlaps, flag_contamination
+from gangway.scratch import Scratch
 from tests.llm.brute_force import edited, overlaps, prose
 from tests.support import assert_rows, physical_plan
 
@@ -24,7 +26,9 @@ def test_every_pair_of_substitutions_is_tolerated_wherever_the_item_stands(docum
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_texts_of_three_words_equal_brute_force_without_any_broadcast(documents, frame):
+@pytest.mark.parametrize("holders", [0, spaced_seeds.MAX_HOLDERS], ids=["all seeds common", "all seeds rare"])
+def test_texts_of_three_words_equal_brute_force_without_any_broadcast(documents, frame, monkeypatch, holders):
+    monkeypatch.setattr(spaced_seeds, "MAX_HOLDERS", holders)
     chance = random.Random(1)
     texts, items = ([" ".join(chance.choices("abc", k=size)) for size in sizes] for sizes in (range(70), range(5, 25)))
     expected = [(a, b) for a, text in enumerate(texts) for b, item in enumerate(items) if overlaps(text, item)]
@@ -40,6 +44,31 @@ def test_an_overlap_tells_where_it_is_whatever_the_case_and_punctuation(document
     assert_rows(found.drop("row"), [(1, 7, 11, 40, 28, 30)])
 
 
+def test_short_items_must_occur_whole_and_unspaced_scripts_count_by_character(documents, frame):
+    # The question is made up for the test.
+    short, question = prose("short", 7), "请问这艘𠮷船上一共有多少名乘客和船员？"
+    texts = [f"{prose(0, 9)} {short}.", edited(short, [3]), f"他说{question.replace('共', '起')}然后走了", question[:9]]
+    flagged = flag_contamination(documents(list(enumerate(texts))), frame(ITEMS, [(1, short), (2, question)]))
+    assert_rows(flagged.select("doc_id", "item_ids"), [(0, [1]), (1, []), (2, [2]), (3, [])])
+
+
+def test_an_opening_that_all_items_share_does_not_multiply_the_documents(documents, frame, monkeypatch):
+    opening, keep, sizes = prose("opening", 7, "bb"), Scratch.keep, []
+    items = [(key, f"{opening} {prose(key, 12, 'cc')}") for key in range(300)]
+    rows = [(key, f"{prose(key, 9)} {opening} {prose(-key, 9)}") for key in range(1000)]
+    leak = " ".join(edited(items[5][1], [7, 9]).split()[:13])
+
+    def measuring(scratch, df):
+        kept = keep(scratch, df)
+        sizes.append(kept.count() if "shift" in kept.columns else 0)
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", measuring)
+    found = find_overlaps(documents([*rows, (1000, leak)]), frame(ITEMS, items))
+    assert_rows(found.select("doc_id", "item_id", "n_matched"), [(1000, 5, 11)])
+    assert 1000 < max(sizes) < 1100
+
+
 def test_odd_rows_on_both_sides(documents, frame, odd_rows):
     items = [
         (1, None),
@@ -52,7 +81,7 @@ def test_odd_rows_on_both_sides(documents, frame, odd_rows):
     ]
     flagged = flag_contamination(documents(odd_rows), frame(ITEMS, items))
     assert flagged.where("row = 'mine'").count() == len(odd_rows)
-    expected = [(9005, [4]), (9006, [5]), (9006, [5]), (9007, []), (None, [6])]
+    expected = [(9004, [3]), (9005, [4]), (9006, [5]), (9006, [5]), (9007, []), (None, [6])]
     assert_rows(flagged.where("contaminated").select("doc_id", "item_ids"), expected)
 
 
