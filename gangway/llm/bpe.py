@@ -36,7 +36,7 @@ def encode_texts(docs: DataFrame, ranks: str | Path, pattern: str = SPLIT_PATTER
     any length. Rows are encoded one by one, so repeats and other columns do not matter; an earlier ``token_ids`` is
     replaced, and an empty table gives an empty one.
     """
-    return with_computed(docs, [text_of(text)], "token_ids array<int>", _encoder(read_vocabulary(ranks), pattern))
+    return with_computed(docs, [text_of(text)], "token_ids array<int>", text_encoder(read_vocabulary(ranks), pattern))
 
 
 def decode_ids(docs: DataFrame, ranks: str | Path, ids: str = "token_ids") -> DataFrame:
@@ -49,7 +49,7 @@ def encode_and_decode(
 ) -> DataFrame:
     """``decode_ids`` after ``encode_texts``, in one Python process per task instead of two."""
     content = read_vocabulary(ranks)
-    encoder = _encoder(content, pattern)
+    encoder = text_encoder(content, pattern)
 
     def prepare() -> Kernel:
         encode, decode = encoder(), _decoder(content)
@@ -58,8 +58,8 @@ def encode_and_decode(
     return with_computed(docs, [text_of(text)], "token_ids array<int>, decoded binary", prepare)
 
 
-def _encoder(content: bytes, pattern: str) -> Callable[[], Kernel]:
-    """Checks the vocabulary at once, and leaves building the automaton to each task."""
+def text_encoder(content: bytes, pattern: str) -> Callable[[], Kernel]:
+    """What makes a kernel from texts to ids. It checks the vocabulary at once, and each task builds the automaton."""
     if missing := set(range(256)) - {token[0] for token in parse_ranks(content) if len(token) == 1}:
         raise ValueError(f"the vocabulary has no token for the byte {min(missing)}")
     if regex.compile(pattern).groups:

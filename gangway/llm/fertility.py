@@ -7,6 +7,7 @@ depends on the language, so the corpus itself sets a band for each measure, per
 from array import array
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gangway.functions.columns import as_column
 from gangway.llm.batches import Kernel, as_objects, flat_bytes, owners, ranges, tally, with_computed
+from gangway.llm.bpe import text_encoder
 from gangway.llm.rows import text_of, unused_name, with_joined
 from gangway.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabulary
 from gangway.llm.words import Words, combine, gram_hashes
@@ -41,8 +43,8 @@ SUFFICIENT_ENTROPY = 0.75
 STEPS_PER_UNIT = 200
 
 MEMOISED_WORDS = 500_000
-# Longer words are tokenised in parts, since merging by rank can take quadratic time.
-LONGEST_PART = 1000
+# Merging by rank can take quadratic time, so a longer word goes to the backtracking encoder, which gives the same ids.
+LONG_WORD = 1000
 _LAST_SCRIPT_POINT = 0x33FFF
 
 
@@ -71,7 +73,7 @@ def judge_quality(
 
     A null text counts as empty and fails the base rules. A null or rare language is judged by its script's bands.
     Every row is measured and counted, also if it or its key repeats or is null. A value on a band's edge is inside.
-    Other columns are ignored, and an empty table gives an empty one.
+    Texts and words of any length count whole. Other columns are ignored, and an empty table gives an empty one.
     """
     needed = docs.select(*map(as_column, (key, language, text)))
     measured = checkpoint(measure_texts(needed, vocabularies, text).drop(text))
@@ -174,12 +176,14 @@ class _WordTokeniser:
     def __init__(self, suffix: str, content: bytes) -> None:
         if suffix == ".model":
             model = sentencepiece.SentencePieceProcessor(model_proto=content)
-            self._encode = lambda words: model.encode(words, num_threads=1)
+            self._encode = self._encode_long = lambda words: model.encode(words, num_threads=1)
             self._is_fallback = np.array([model.is_byte(i) or model.is_unknown(i) for i in range(len(model))])
         else:
             ranks = parse_ranks(content)
             model = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
             self._encode = lambda words: [model.encode_ordinary(" " + word) for word in words]
+            backtracking = cache(lambda: text_encoder(content, SPLIT_PATTERN)())
+            self._encode_long = lambda words: backtracking()(pa.array([" " + word for word in words]))[0].to_pylist()
             self._is_fallback = np.zeros(max(ranks.values()) + 1, bool)
             for token, rank in ranks.items():
                 self._is_fallback[rank] = token.decode(errors="ignore").encode() != token
@@ -204,15 +208,13 @@ class _WordTokeniser:
         known = self._known
         if len(known) > MEMOISED_WORDS:
             known.clear()
-        new = [word for word in spellings if word not in known and len(word) <= LONGEST_PART]
-        known.update(zip(new, self._pack(new)))
-        return [known.get(word) or self._pack_in_parts(word) for word in spellings]
+        new = [word for word in spellings if word not in known and len(word) <= LONG_WORD]
+        known.update(zip(new, _packed(self._encode(new)) if new else []))
+        return [known[word] if word in known else _packed(self._encode_long([word]))[0] for word in spellings]
 
-    def _pack(self, words: list[str]) -> list[bytes]:
-        return [array("i", ids).tobytes() for ids in self._encode(words)] if words else []
 
-    def _pack_in_parts(self, word: str) -> bytes:
-        return b"".join(self._pack([word[start : start + LONGEST_PART] for start in range(0, len(word), LONGEST_PART)]))
+def _packed(encoded: list[list[int]]) -> list[bytes]:
+    return [array("i", ids).tobytes() for ids in encoded]
 
 
 def _character_classes() -> np.ndarray:

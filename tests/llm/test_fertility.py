@@ -9,7 +9,7 @@ import sentencepiece
 import tiktoken
 
 from gangway.llm import vocabularies
-from gangway.llm.fertility import COUNTS, MEASURES, fit_bands, judge_quality
+from gangway.llm.fertility import COUNTS, MEASURES, fit_bands, judge_quality, measure_texts
 from tests.llm.brute_force import WORD, prose, word_counts
 
 SAMPLES = [
@@ -89,3 +89,15 @@ def test_bands_lie_three_ranges_beyond_the_quartiles(frame):
 
 def test_an_empty_table(documents, files):
     assert judge_quality(documents([]), files).collect() == []
+
+
+def test_very_long_words_get_the_tokenisers_own_tokens(documents, files):
+    ranks = vocabularies.parse_ranks(files["byte"].read_bytes())
+    merges = tiktoken.Encoding("test", pat_str=vocabularies.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pieces = sentencepiece.SentencePieceProcessor(model_file=str(files["piece"]))
+    words = [prose("long", 2000, "bb").replace(" ", joint)[:10_000] for joint in ("", "/7")] + ["a" * 10_000]
+    for row in measure_texts(documents(list(enumerate(words))), files).collect():
+        for name, ids in ("piece", pieces.encode(row.text)), ("byte", merges.encode_ordinary(f" {row.text}")):
+            entropy = -sum(n / len(ids) * math.log2(n / len(ids)) for n in Counter(ids).values())
+            measures = [row[f"{name}_{measure}"] for measure in ("n_tokens", "chars_per_token", "token_entropy")]
+            assert measures == pytest.approx([len(ids), 10_000 / len(ids), entropy])
