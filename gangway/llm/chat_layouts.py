@@ -18,6 +18,13 @@ from gangway.operators.lookup import broadcast_if_small
 TURNS = "array<struct<role: string, text: string>>"
 # Deep enough for ``messages[].content[].text``. Deeper fields do not change a fingerprint.
 PATH_DEPTH = 5
+# Spark's JSON parser refuses a string of over 20 million characters, so a longer one is read as an object of parts.
+LONGEST_STRING = 19_000_000
+PARTS = "__parts__"
+
+# A JSON string or the text between two; and up to a million characters of a string that cut no escape in two.
+_JSON_TOKEN = r'(?s)"(?:[^"\\]++|\\.?)*+"?|[^"]++'
+_STRING_PART = r"(?s)(?:[^\\]{1,1000}+|\\u[dD][89abAB]..\\u....|\\u....|\\.){1,1000}+"
 
 
 @dataclass(frozen=True)
@@ -38,10 +45,10 @@ class Turn:
 
     def extract(self, record: Column) -> Column:
         """The list of at most one turn."""
-        main = _field(record, self.path, "string")
+        main = _text(record, self.path)
         parts = [F.coalesce(main, F.lit(""))]
         if self.extra:
-            parts.append(F.nullif(_field(record, self.extra, "string"), F.lit("")))
+            parts.append(F.nullif(_text(record, self.extra), F.lit("")))
         turns = F.array(_turn(F.lit(self.role), F.concat_ws("\n\n", *parts)))
         return F.when(main.isNull(), F.array()).otherwise(turns) if self.optional else turns
 
@@ -71,8 +78,8 @@ class TurnList:
             for alias, canonical in self.aliases.items():
                 role = F.when(named == alias, canonical).otherwise(role)
             parts = _field(message, self.text, "array<variant>")
-            joined = F.array_join(F.transform(parts, lambda own: _field(own, self.part, "string")), "")
-            return _turn(role, F.coalesce(joined, _field(message, self.text, "string")))
+            joined = F.array_join(F.transform(parts, lambda own: _text(own, self.part)), "")
+            return _turn(role, F.coalesce(joined, _text(message, self.text)))
 
         return F.coalesce(F.transform(_field(record, self.path, "array<variant>"), turn), F.array())
 
@@ -96,6 +103,18 @@ COMMON_LAYOUTS: Layouts = {
 }
 
 
+def parse_record(record: Column) -> Column:
+    """A JSON text as a variant, with each very long string in parts; null if it is no JSON or takes over 128 MiB."""
+
+    def in_parts(token: Column) -> Column:
+        parts = F.regexp_extract_all(F.substr(token, F.lit(2), F.length(token) - 2), F.lit(_STRING_PART), 0)
+        rewritten = F.concat(F.lit(f'{{"{PARTS}": ["'), F.array_join(parts, '", "'), F.lit('"]}'))
+        return F.when((F.octet_length(token) > LONGEST_STRING) & token.startswith('"'), rewritten).otherwise(token)
+
+    divided = F.array_join(F.transform(F.regexp_extract_all(record, F.lit(_JSON_TOKEN), 0), in_parts), "")
+    return F.try_parse_json(F.when(F.octet_length(record) > LONGEST_STRING, divided).otherwise(record))
+
+
 def field_paths(record: Column) -> Column:
     """The sorted, distinct paths in a variant, such as ``$.messages[].role``. Values and their order do not matter."""
 
@@ -103,7 +122,7 @@ def field_paths(record: Column) -> Column:
         if depth == 0:
             return F.array(path)
         fields = F.transform(
-            F.map_entries(node.try_cast("map<string, variant>")),
+            F.filter(F.map_entries(node.try_cast("map<string, variant>")), lambda entry: entry["key"] != PARTS),
             lambda entry: below(entry["value"], F.concat(path, F.lit("."), entry["key"]), depth - 1),
         )
         items = F.transform(
@@ -121,7 +140,7 @@ def schema_catalog(records: DataFrame, layouts: Layouts = COMMON_LAYOUTS, record
     fits. Those rows tell which declarations are still missing.
     """
     counted = F.count("*").alias("n_records")
-    shapes = records.groupBy(field_paths(F.try_parse_json(as_column(record))).alias("paths")).agg(counted)
+    shapes = records.groupBy(field_paths(parse_record(as_column(record))).alias("paths")).agg(counted)
     required = {
         name: sorted({f"$.{path}" for part in parts for path in part.required()}) for name, parts in layouts.items()
     }
@@ -134,21 +153,27 @@ def schema_catalog(records: DataFrame, layouts: Layouts = COMMON_LAYOUTS, record
 
 
 def canonical_turns(records: DataFrame, layouts: Layouts = COMMON_LAYOUTS, record: str = "record") -> DataFrame:
-    """``records`` with ``fingerprint``, ``layout`` and ``turns``, a list of ``role`` and ``text``.
+    """``records`` with ``fingerprint``, ``layout``, ``turns``, a list of ``role`` and ``text``, and any ``problem``.
 
-    A null role or text becomes empty. ``layout`` and ``turns`` are null for a record that is null, fits no layout, or
-    is not JSON that Spark can parse, which ends at 20 million characters in one text. Every row gets its result,
-    columns named like the new ones are replaced, and an empty table gives an empty one.
+    A null role or text becomes empty, and a text may fill its whole record. ``layout`` and ``turns`` are null, and
+    ``problem`` says why, for a record that is null, that ``parse_record`` cannot read, or that fits no layout. Every
+    row gets its result, columns named like the new ones are replaced, and an empty table gives an empty one.
     """
     catalog = broadcast_if_small(schema_catalog(records, layouts, record).select("fingerprint", "layout"))
     parsed = unused_name()
-    rows = records.withColumn(parsed, F.try_parse_json(as_column(record)))
+    rows = records.withColumn(parsed, parse_record(as_column(record)))
     rows = rows.withColumn("fingerprint", _fingerprint(field_paths(F.col(parsed))))
     turns = F.lit(None).cast(TURNS)
     for name, parts in layouts.items():
         extracted = F.concat(*(part.extract(F.col(parsed)) for part in parts))
         turns = F.when(F.col("layout") == name, extracted).otherwise(turns)
-    return with_joined(rows, F.col("fingerprint"), catalog).withColumn("turns", turns).drop(parsed)
+    problem = (
+        F.when(as_column(record).isNull(), "no record")
+        .when(F.isnull(parsed), "not JSON, or over 128 MiB")
+        .when(F.isnull("layout"), "no layout fits")
+    )
+    joined = with_joined(rows, F.col("fingerprint"), catalog)
+    return joined.withColumns({"turns": turns, "problem": problem}).drop(parsed)
 
 
 def _fingerprint(paths: Column) -> Column:
@@ -159,5 +184,9 @@ def _field(node: Column, path: str, kind: str) -> Column:
     return F.try_variant_get(node, f"$.{path}", kind)
 
 
+def _text(node: Column, path: str) -> Column:
+    return F.coalesce(F.array_join(_field(node, f"{path}.{PARTS}", "array<string>"), ""), _field(node, path, "string"))
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
