@@ -1,7 +1,8 @@
 """Filtering pages by their URL, with built-in Spark functions only.
 
 A curated list of host and path rules decides first. Where it is silent, association rules do: FP-growth mines the
-combinations of URL tokens that mark blocked examples, and an inverted index finds those that a URL contains.
+combinations of URL tokens that mark blocked examples, and an inverted index finds those that a URL contains. Among
+thousands of combinations some look good by chance, so a rule has to prove itself on held-out pages before it blocks.
 """
 
 import math
@@ -40,6 +41,19 @@ class Mining:
     max_tokens: int = 12
 
 
+@dataclass(frozen=True)
+class Validation:
+    """One URL in ``folds`` is held out. A rule must fit ``min_pages`` of those, and reach ``min_precision``."""
+
+    folds: int = 5
+    min_pages: int = 2
+    min_precision: float = 0.8
+
+    def holds_out(self, url: ColumnLike) -> Column:
+        """Whether a URL is kept from the mining. All its repeats are on the same side."""
+        return F.crc32(text_of(url)) % self.folds == 0
+
+
 def url_host(url: ColumnLike) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case; empty if there is none."""
     return F.translate(F.regexp_extract(text_of(url), _PARTS, 1), _CAPITALS, _CAPITALS.lower())
@@ -88,9 +102,8 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining(), url: str = "url",
     ``index_token`` is each rule's rarest token. A URL counts once for each label it has, however often it repeats.
     Null labels teach nothing, and without examples there are no rules.
     """
-    labelled = examples.select(text_of(url).alias("url"), as_column(blocked).alias("blocked")).dropna().distinct()
     with scratch_space(examples.sparkSession) as scratch:
-        labelled = scratch.keep(labelled.withColumn("tokens", url_tokens("url")))
+        labelled = scratch.keep(_labelled(examples, url, blocked))
         total = labelled.count()
         least = max(mining.min_count, math.ceil(mining.min_support * total), 1)
         entries = labelled.select("url", "blocked", F.explode("tokens").alias("token"))
@@ -119,15 +132,47 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining(), url: str = "url",
         return checkpoint(rules.withColumnRenamed("rule", "tokens").join(extended.select("tokens"), "tokens", "anti"))
 
 
+def learn_rules(
+    examples: DataFrame,
+    mining: Mining = Mining(),
+    validation: Validation = Validation(),
+    url: str = "url",
+    blocked: str = "blocked",
+) -> DataFrame:
+    """Mined rules that hold on the held-out examples, with their ``held_out_pages`` and ``held_out_precision``."""
+    is_held_out = validation.holds_out(url)
+    rules = mine_rules(examples.where(~is_held_out), mining, url, blocked).withColumnRenamed("tokens", "rule")
+    measures = F.count("*").alias("held_out_pages"), (F.count_if("blocked") / F.count("*")).alias("held_out_precision")
+    tried = _containing(_labelled(examples.where(is_held_out), url, blocked), rules).groupBy(*rules.columns)
+    holds = F.col("held_out_pages") >= validation.min_pages
+    holds &= F.col("held_out_precision") >= validation.min_precision
+    return checkpoint(tried.agg(*measures).where(holds).withColumnRenamed("rule", "tokens"))
+
+
+def evaluate_rules(examples: DataFrame, rules: DataFrame, url: str = "url", blocked: str = "blocked") -> DataFrame:
+    """One row: the ``n_examples``, how many of them some rule fits, and the rules' joint ``precision`` and ``recall``.
+
+    Examples count as in ``mine_rules``, and a ratio is null if nothing lies behind it.
+    """
+    return apply_rules(_labelled(examples, url, blocked), rules).selectExpr(
+        "count(*) AS n_examples",
+        "count(mined_rule) AS n_fitting",
+        "try_divide(count(mined_rule) FILTER (WHERE blocked), count(mined_rule)) AS precision",
+        "try_divide(count(mined_rule) FILTER (WHERE blocked), count_if(blocked)) AS recall",
+    )
+
+
 def apply_rules(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
     """``pages`` with the tokens of the most confident rule that fits as ``mined_rule``, and its ``confidence``.
 
-    Both are null if none fits. Ties go to the greater support, and then to the later tokens.
+    Validated rules add their ``held_out_precision``. All are null if none fits.
+    Ties go to the greater support, and then to the later tokens.
     """
     tokenised = _distinct_urls(pages, url).withColumn("tokens", url_tokens("url"))
-    best = F.max(F.struct("confidence", "support", "rule"))
+    shown = [name for name in ("confidence", "held_out_precision") if name in rules.columns]
+    best = F.max(F.struct("confidence", "support", "rule", *shown[1:]))
     matches = _containing(tokenised, rules.withColumnRenamed("tokens", "rule")).groupBy("url")
-    winners = matches.agg(best["rule"].alias("mined_rule"), best["confidence"].alias("confidence"))
+    winners = matches.agg(best["rule"].alias("mined_rule"), *(best[name].alias(name) for name in shown))
     return with_joined(pages, text_of(url), checkpoint(winners))
 
 
@@ -170,6 +215,11 @@ def _rules_of_long_examples(examples: DataFrame, least: int, confidence: float,
         held = scratch.keep(held.join(growing, "rule", "semi").withColumn("tokens", later).drop("token"))
 
 
+def _labelled(examples: DataFrame, url: str, blocked: str) -> DataFrame:
+    distinct = examples.select(text_of(url).alias("url"), as_column(blocked).alias("blocked")).dropna().distinct()
+    return distinct.withColumn("tokens", url_tokens("url"))
+
+
 def _distinct_urls(pages: DataFrame, url: str) -> DataFrame:
     return pages.select(text_of(url).alias("url")).distinct()
 
