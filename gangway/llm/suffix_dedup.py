@@ -11,7 +11,7 @@ A crowded bucket is dealt over several tasks. Each passes on one copy of every d
 are bucketed by more of their text, and the search is repeated on those until no bucket is crowded.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +29,7 @@ from gangway.llm.deep_shallow import sort_suffixes
 from gangway.llm.rows import identity, text_of, with_joined
 from gangway.llm.words import GOLDEN, minimum_positions
 from gangway.operators.frames import union_all
+from gangway.operators.lookup import broadcast_if_small
 from gangway.runtime import checkpoint
 from gangway.scratch import Scratch, scratch_space
 
@@ -37,6 +38,8 @@ PIECES_PER_BLOCK = 4096
 WINDOWS_PER_SCAN = 1 << 16
 MAX_WINDOWS_PER_PIECE = 256
 NARROWING = 16
+# Fifty words of prose take more than this, so at this length no repeated passage of that many survives.
+PASSAGE_BYTES = 200
 
 # ``lead`` is the distance from a piece's start to its anchor. A row without a bucket is a span known to be repeated.
 _PLACES = "row binary, start int, end int, lead int, bucket bigint"
@@ -49,33 +52,53 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 400, key: str = "doc_id",
     ``removed_spans``, the maximal byte ranges; ``kept_bytes``, the rest; and ``kept_text``, which also drops characters
     that lost a byte.
 
-    A null text counts as empty, and its ``kept_text`` is null. Keys may be null or repeat. Repeated rows are copies of
-    each other. Columns named like the new ones are replaced, and an empty table gives an empty one.
+    Texts of any length are searched whole. A null text counts as empty, and its ``kept_text`` is null. Keys may be null
+    or repeat. Repeated rows are copies of each other. Columns named like the new ones are replaced, and an empty table
+    gives an empty one.
     """
-    if min_bytes < 1:
+    removed = F.col("removed_spans")
+    return mark_repeats(docs, {"removed_spans": min_bytes}, key, text).withColumns(
+        {
+            "kept_bytes": spans.bytes_outside(text_of(text), removed),
+            "kept_text": F.when(as_column(text).isNotNull(), spans.text_outside(text_of(text), removed)),
+        }
+    )
+
+
+def mark_repeats(docs: DataFrame, lengths: Mapping[str, int], key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with a column for each named length: the spans that ``dedup_substrings`` would remove at that length.
+
+    A long repeat is made of shorter ones, so each length searches only the documents in which the last found enough.
+    """
+    if min(lengths.values(), default=0) < 1:
         raise ValueError("a repeat needs at least one byte")
-    width = max(1, min(MAX_WINDOWS_PER_PIECE, 2 * min_bytes // 3))
     rows = docs.select(text_of(text).cast("binary").alias("data"), identity(key, text).alias("row"))
-    with scratch_space(docs.sparkSession) as scratch:
-        rounds = [scratch.keep(expand(rows, _PLACES, _Anchors(min_bytes, width).places))]
+    shortest, *longer = sorted(lengths, key=lengths.get)
+    found = _repeated_spans(rows, lengths[shortest])
+    table = found.toDF("row", shortest)
+    for name in longer:
+        suspects = found.where(f"exists(spans, own -> own.end - own.start >= {lengths[name]})").select("row")
+        found = _repeated_spans(rows.join(broadcast_if_small(suspects), "row", "semi"), lengths[name])
+        table = checkpoint(table.join(found.toDF("row", name), "row", "left"))
+    marked = with_joined(docs, identity(key, text), table)
+    return marked.withColumns({name: F.coalesce(as_column(name), spans.no_spans()) for name in lengths})
+
+
+def _repeated_spans(rows: DataFrame, length: int) -> DataFrame:
+    """``row`` and ``spans`` of the documents that have any."""
+    width = max(1, min(MAX_WINDOWS_PER_PIECE, 2 * length // 3))
+    with scratch_space(rows.sparkSession) as scratch:
+        rounds = [scratch.keep(expand(rows.select("data", "row"), _PLACES, _Anchors(length, width).places))]
         pieces = _with_text(scratch.shared(rounds[0].where("bucket IS NOT NULL"), "bucket"), rows, scratch)
         while True:
-            rounds.append(scratch.keep(_search(pieces, min_bytes, width := max(1, width // NARROWING))))
+            rounds.append(scratch.keep(_search(pieces, length, width := max(1, width // NARROWING))))
             passed_on = rounds[-1].where("bucket IS NOT NULL")
             if passed_on.isEmpty():
                 break
             pieces = scratch.shared(passed_on, "bucket")
         repeats = union_all([found.where("bucket IS NULL").select("row", "start", "end") for found in rounds])
         covered = spans.merged(F.collect_set(spans.span(F.col("start"), F.col("end"))))
-        removals = checkpoint(repeats.groupBy("row").agg(covered.alias("removed_spans")))
-    removed = F.coalesce("removed_spans", spans.no_spans())
-    return with_joined(docs, identity(key, text), removals).withColumns(
-        {
-            "removed_spans": removed,
-            "kept_bytes": spans.bytes_outside(text_of(text), removed),
-            "kept_text": F.when(as_column(text).isNotNull(), spans.text_outside(text_of(text), removed)),
-        }
-    )
+        return checkpoint(repeats.groupBy("row").agg(covered.alias("spans")))
 
 
 @dataclass(frozen=True)
@@ -125,7 +148,8 @@ def _with_text(places: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFram
     """The pieces with their bytes as ``data``. Of rows that repeat, which no salt could separate, two speak for all."""
     place = F.struct("start", "end", "lead", "bucket", "frequency")
     wanted = scratch.keep(places.groupBy("row").agg(F.collect_set(place).alias("places")))
-    distinct = rows.groupBy("row").agg(F.first("data").alias("data"), F.least(F.count("*"), F.lit(2)).alias("copies"))
+    needed = rows.join(broadcast_if_small(wanted.select("row")), "row", "semi")
+    distinct = needed.groupBy("row").agg(F.first("data").alias("data"), F.least(F.count("*"), F.lit(2)).alias("copies"))
     cut = F.arrays_zip(F.col("places").alias("place"), spans.text_inside(F.col("data"), F.col("places")).alias("data"))
     each_copy = F.flatten(F.array_repeat(cut, F.col("copies").cast("int")))
     pieces = distinct.join(wanted, "row").select("row", F.inline(each_copy))
