@@ -18,8 +18,8 @@ from gangway.llm.ppm import fit_language_model
 from gangway.llm.rows import literal_table, text_of
 from gangway.llm.spaced_seeds import flag_contamination
 from gangway.llm.spelling import VariantRule, group_variants, letter_runs
-from gangway.llm.suffix_dedup import dedup_substrings
-from gangway.llm.urls import ALLOW, BLOCK, apply_list, judge_urls, mine_rules, url_path
+from gangway.llm.suffix_dedup import PASSAGE_BYTES, mark_repeats
+from gangway.llm.urls import ALLOW, BLOCK, evaluate_rules, judge_urls, learn_rules, url_path
 from gangway.llm.vocabularies import BYTE_FALLBACK_PIECES, MULTILINGUAL_RANKS, vocabulary_path
 from gangway.runtime import spread
 from gangway.sources.tables import table_path
@@ -59,6 +59,7 @@ def chat_report(records: DataFrame, key: str = "conv_id", template: ChatTemplate
     read_back = formatted.select(
         key,
         "layout",
+        "problem",
         F.length("formatted").cast("bigint").alias("formatted_chars"),
         template.parse(F.col("formatted")).alias("turns"),
         F.array_join(template.trained_texts(F.col("formatted"), F.col("loss_spans")), "").alias("trained"),
@@ -72,23 +73,23 @@ def chat_report(records: DataFrame, key: str = "conv_id", template: ChatTemplate
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
         "layout",
+        "problem",
     )
 
 
 def url_association_rules(spark: SparkSession, tables: str) -> DataFrame:
-    """Judge each page's URL by ``URL_LIST``, and else by rules mined from the pages that have labels.
-
-    A page's labels are those of the document whose id is the last number in its path. It is an example to block if
-    the list blocks it, or if it is toxic or of low quality.
-    """
+    """Judge each page's URL by ``URL_LIST``, and else by rules mined from labelled pages that hold on others."""
     pages = read_corpus_table(spark, tables, "pages").select("page_id", "url")
     entries = literal_table(spark, URL_LIST, "host", "path", "verdict")
-    document = F.try_element_at(F.regexp_extract_all(url_path("url"), F.lit("[0-9]+"), 0), F.lit(-1)).try_cast("bigint")
-    labels = read_corpus_table(spark, tables, "labels").select("doc_id", "quality", "toxic")
-    labelled = apply_list(pages.withColumn("doc_id", document).join(labels, "doc_id"), entries)
-    blocked = F.expr(f"listed_verdict <=> '{BLOCK}' OR toxic = 1 OR quality = 0")
-    judged = judge_urls(pages, entries, mine_rules(labelled.withColumn("blocked", blocked)))
-    return judged.select("page_id", "host", "path", "rule", "verdict", _listed("mined_rule"), "confidence")
+    judged = judge_urls(pages, entries, learn_rules(_labelled_pages(spark, tables)))
+    mined = _listed("mined_rule"), "confidence", "held_out_precision"
+    return judged.select("page_id", "host", "path", "rule", "verdict", *mined)
+
+
+def url_rule_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """How well learned URL rules do on a fifth of the labelled pages that neither mined nor validated them."""
+    examples, is_test = _labelled_pages(spark, tables), F.crc32(text_of("url")) % 5 == 1
+    return evaluate_rules(examples.where(is_test), learn_rules(examples.where(~is_test)))
 
 
 def spaced_seed_decontamination(spark: SparkSession, tables: str) -> DataFrame:
@@ -120,9 +121,18 @@ def partenum_jaccard_join(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, tables: str) -> DataFrame:
-    """How many bytes of each document lie in a repeated string of 400, and a digest of the rest."""
-    marked = dedup_substrings(_documents(spark, tables), min_bytes=400)
-    return marked.select(*_removal_counts(), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    """How many bytes of each document lie in a repeated string of 400, and a digest of the rest.
+
+    A copied passage of 50 to 65 words is shorter than that. So the last columns tell whether a document holds a repeat
+    of ``PASSAGE_BYTES``, and give its ``text`` without those.
+    """
+    marked = mark_repeats(_documents(spark, tables), {"removed_spans": 400, "passages": PASSAGE_BYTES})
+    return marked.select(
+        *_removal_counts(),
+        F.sha2(spans.bytes_outside(text_of("text"), F.col("removed_spans")), 256).alias("kept_sha256"),
+        (F.size("passages") > 0).alias("has_repeated_passage"),
+        spans.text_outside(text_of("text"), F.col("passages")).alias("text"),
+    )
 
 
 def byte_bpe_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
@@ -155,6 +165,14 @@ def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return spread(read_corpus_table(spark, tables, "documents"))
 
 
+def _labelled_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """A page is ``blocked`` if the document whose id is the last number in its path is toxic or of low quality."""
+    document = F.try_element_at(F.regexp_extract_all(url_path("url"), F.lit("[0-9]+"), 0), F.lit(-1)).try_cast("bigint")
+    pages = read_corpus_table(spark, tables, "pages").select("url", document.alias("doc_id"))
+    labels = read_corpus_table(spark, tables, "labels").selectExpr("doc_id", "toxic = 1 OR quality = 0 AS blocked")
+    return pages.join(labels, "doc_id")
+
+
 def _remainder(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

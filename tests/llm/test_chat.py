@@ -3,13 +3,15 @@
 import json
 import random
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
+from gangway.llm import chat_layouts
 from gangway.llm.chat_layouts import TURNS, Turn, canonical_turns, schema_catalog
 from gangway.llm.chat_template import ChatTemplate, gather_turns
-from gangway.llm.queries import chat_report
+from gangway.llm.queries import chat_report, read_corpus_table
 from tests.support import assert_rows, physical_plan
 
 PAIR = [("user", "q"), ("assistant", "a")]
@@ -120,3 +122,41 @@ def test_the_report_runs_no_python_and_takes_an_empty_table(frame, count):
     report = chat_report(frame("conv_id int, record string", [(None, json.dumps({"messages": MESSAGES}))] * count))
     assert_rows(report.select("conv_id", "n_turns", "loss_chars", "formatted_chars"), [(None, 2, 1, 45)] * count)
     assert not re.search("Python|Arrow|Pandas", physical_plan(report))
+
+
+def digests(turns: list[tuple[str, str]]) -> tuple:
+    whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+    trained = "".join(text for role, text in turns if role == "assistant")
+    return len(turns), sha256(whole.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()
+
+
+def test_the_report_on_generated_conversations_equals_brute_force(spark, medium_tables):
+    rows = read_corpus_table(spark, medium_tables, "conversations")
+    messages = "transform(turns, turn -> struct(turn.role AS role, turn.text AS content))"
+    report = chat_report(gather_turns(rows).selectExpr("conv_id", f"to_json(struct({messages} AS messages)) AS record"))
+    conversations = rows.toPandas().fillna({"text": ""}).sort_values("turn").groupby("conv_id")
+    expected = [(key, *digests(list(zip(turns.role, turns.text)))) for key, turns in conversations]
+    assert_rows(report.select(report.columns[:5]), expected)
+
+
+def test_a_turn_of_25_million_characters_is_formatted_whole(frame):
+    long = ("plain words " * 300 + '"é😀\\u0041\n</s>' * 70) * 5500
+    record = json.dumps({"messages": [MESSAGES[0], {"role": "assistant", "content": long}]})
+    report = chat_report(frame("conv_id int, record string", [(1, record)]).checkpoint())
+    assert len(long) > 25_000_000
+    assert_rows(report.drop("formatted_chars"), [(1, *digests([PAIR[0], ("assistant", long)]), "messages", None)])
+
+
+def test_texts_in_parts_change_neither_fingerprints_nor_turns_in_any_layout(frame, monkeypatch):
+    lengthened = (json.dumps(record).replace('"q"', '"a question that is long"') for record, *_ in RECORDS)
+    records = frame("record string", [text.replace('"a"', '"an answer that is long"') for text in lengthened])
+    whole = canonical_turns(records).collect()
+    monkeypatch.setattr(chat_layouts, "LONGEST_STRING", 20)
+    assert canonical_turns(records).collect() == whole
+
+
+def test_a_record_without_turns_says_why(frame):
+    problems = {None: "no record", "{oops": "not JSON, or over 128 MiB", "{}": "no layout fits"}
+    problems[json.dumps({"messages": MESSAGES})] = None
+    turns = canonical_turns(frame("record string", list(problems)))
+    assert dict(turns.select("record", "problem").collect()) == problems

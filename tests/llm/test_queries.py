@@ -39,9 +39,11 @@ def test_shingle_components(spark, small_tables):
 def test_repeated_bytes(spark, small_tables):
     docs = read(small_tables, "documents")
     expected = []
-    for key, text, spans in zip(docs.doc_id, docs.text, brute_force.repeated_spans(list(docs.text), 400)):
+    at_both_lengths = (brute_force.repeated_spans(list(docs.text), length) for length in (400, 200))
+    for key, text, spans, passages in zip(docs.doc_id, docs.text, *at_both_lengths):
         whole, kept = len(text.encode()), b"".join(brute_force.gaps(text, spans))
-        expected.append((key, whole, whole - len(kept), len(spans), sha256(kept).hexdigest()))
+        rest = "".join(gap.decode(errors="ignore") for gap in brute_force.gaps(text, passages))
+        expected.append((key, whole, whole - len(kept), len(spans), sha256(kept).hexdigest(), bool(passages), rest))
     assert_rows(queries.suffix_array_dedup(spark, small_tables), expected)
 
 

@@ -2,14 +2,15 @@
 
 import random
 import re
-from collections import Counter
-from itertools import combinations
+from statistics import fmean
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
-from gangway.llm.queries import URL_LIST
+from gangway.llm.queries import URL_LIST, url_association_rules, url_rule_quality
 from gangway.llm.urls import Mining, judge_urls, mine_rules
+from tests.llm.brute_force import association_rules
 from tests.support import assert_rows, physical_plan
 
 ENTRIES = "host string, path string, verdict string"
@@ -52,19 +53,51 @@ def test_mined_rules_equal_brute_force(frame):
             "spam" in words and number % 20 > 0
         )
         examples.append((f"http://{'-'.join(words)}/{number}", blocked, sorted(f"host:{word}" for word in words)))
-    subsets = [
-        (part, blocked) for _, blocked, own in examples for size in range(1, 5) for part in combinations(own, size)
-    ]
-    fitting, support = Counter(part for part, _ in subsets), Counter(part for part, blocked in subsets if blocked)
-    strong = [part for part, n in support.items() if n >= 10 and n >= 0.9 * fitting[part]]
-    smallest = [part for part in strong if not any(set(other) < set(part) for other in strong)]
+    smallest = association_rules([(tokens, blocked) for _, blocked, tokens in examples])
 
     rules = mine_rules(frame(EXAMPLES, [*(row[:2] for row in examples * 2), (None, True), ("http://news/", None)]))
     assert {len(part) for part in smallest} == {1, 2, 3}
-    expected = [(" ".join(part), support[part] / fitting[part], support[part]) for part in smallest]
+    expected = [(" ".join(part), *quality) for part, quality in smallest.items()]
     assert_rows(rules.select(F.array_join("tokens", " "), "confidence", "support"), expected)
 
 
+def test_the_query_blocks_unlisted_spam_by_the_rules_that_hold_on_held_out_pages(spark, frame, tmp_path):
+    chance, pages = random.Random(0), []
+    for key in range(1500):
+        words = chance.sample(["free", "bets", "news", "shop", "spam", "scam", "wiki", "blog", "lucky"], 3)
+        url = f"https://{'-'.join(words)}.org/{key}"
+        fold = crc32(url.encode()) % 5
+        # "lucky" looks like spam on the mined pages alone.
+        is_bad = {"free", "bets"} <= {*words} or "scam" in words or ("spam" in words and key % 25 > 0)
+        blocked = (is_bad or ("lucky" in words and fold > 0)) if key < 1200 else None
+        pages.append((key, url, sorted(f"host:{word}" for word in [*words, "org"]), blocked, fold))
+    frame("page_id bigint, url string", [page[:2] for page in pages]).write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(key, 1 - blocked * (key % 2), blocked * (1 - key % 2)) for key, _, _, blocked, _ in pages[:1200]]
+    frame("doc_id bigint, quality int, toxic int", labels).write.parquet(f"{tmp_path}/labels.parquet")
+
+    def learned(mined_folds: range) -> list[tuple]:
+        rules = association_rules([(tokens, bad) for _, _, tokens, bad, fold in pages[:1200] if fold in mined_folds])
+        held_out = [(set(tokens), bad) for _, _, tokens, bad, fold in pages[:1200] if fold == 0]
+        precision = {rule: fmean(bad for tokens, bad in held_out if tokens >= set(rule)) for rule in rules}
+        assert precision[("host:lucky",)] < 0.8
+        return [(*quality, rule, precision[rule]) for rule, quality in rules.items() if precision[rule] >= 0.8]
+
+    def best(rules: list[tuple], tokens: list[str]) -> tuple:
+        return max((own for own in rules if set(own[2]) <= set(tokens)), default=(None,) * 4)
+
+    rules, expected = learned(range(1, 5)), []
+    for key, _, tokens, *_ in pages:
+        confidence, _, rule, precision = best(rules, tokens)
+        expected.append((key, None, "block" if rule else "allow", rule and ",".join(rule), confidence, precision))
+    assert {row[3] for row in expected[1200:]} == {None, "host:scam", "host:spam", "host:bets,host:free"}
+    assert_rows(url_association_rules(spark, str(tmp_path)).drop("host", "path"), expected)
+
+    rules = learned(range(2, 5))
+    tested = [(bool(best(rules, tokens)[2]), bad) for _, _, tokens, bad, fold in pages[:1200] if fold == 1]
+    fitting, found = [bad for fits, bad in tested if fits], [fits for fits, bad in tested if bad]
+    assert_rows(url_rule_quality(spark, str(tmp_path)), [(len(tested), len(fitting), fmean(fitting), fmean(found))])
+
+
 def test_examples_with_very_many_common_tokens_are_mined_in_bounded_time(frame):
     path = "/".join("x" * size for size in range(1, 60))
     examples = [(f"http://{'spam' if number % 2 else 'ham'}/{path}/{number}", number % 2 == 1) for number in range(40)]
