@@ -3,10 +3,16 @@
 Each language has a tree of byte contexts with counts. A byte is coded in the longest context that has seen it. Every
 longer one pays for an escape, weighed by its number of distinct bytes (method C), and its bytes are then excluded.
 The counts are frozen, so a text's code length is exact and depends on no other text. The shortest code wins.
+
+The trees may be far larger than a task. Their commonest nodes, which settle nearly all bytes, go to every task. The
+rest is sharded across tasks, and each text asks those shards just for its rare nodes. So the texts are read once and
+never move, whatever the model's size, and no common context can become a hot key.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gangway.functions.columns import as_column
-from gangway.llm.batches import expand, flat_bytes, tally, with_computed
+from gangway.functions.columns import as_column, name_at, text_array
+from gangway.llm.batches import as_lists, expand, offsets_of, owners, ranges, run_starts, tally, with_computed
+from gangway.llm.context_costs import ContextCosts, grams_of, keys_of
 from gangway.llm.rows import text_of, with_joined
 from gangway.runtime import checkpoint, collect_at_most
 from gangway.scratch import scratch_space
@@ -23,72 +30,32 @@ from gangway.scratch import scratch_space
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 MAX_ORDER = 6
+# A shard is copied to as many tasks as leave each about this many keys to look up, or sums to return.
+WORK_PER_TASK = 1_000_000
 
-# Stands for the bytes before a text's first. It never occurs in UTF-8.
-_START = 0xFF
 _ROOT = 1
-
-
-@dataclass(frozen=True)
-class ContextTree:
-    """One language's statistics. A node is a string of bytes, written as an integer with a leading 1.
-
-    ``symbol_bits`` is the cost of each node's last byte after the others. ``escape_bits`` is the cost of leaving each
-    context, less what excluding its bytes then saves in the next shorter one.
-    """
-
-    nodes: np.ndarray
-    symbol_bits: np.ndarray
-    contexts: np.ndarray
-    escape_bits: np.ndarray
-
-    @classmethod
-    def from_counts(cls, nodes: np.ndarray, counts: np.ndarray) -> "ContextTree":
-        """``nodes`` are in ascending order, and with each of them comes the one that lacks its first byte."""
-        contexts, context, distinct = np.unique(nodes >> 8, return_inverse=True, return_counts=True)
-        mass = np.bincount(context, counts) + distinct
-        excluded = np.bincount(context, counts[np.searchsorted(nodes, _without_first_byte(nodes))])
-        next_mass = mass[np.searchsorted(contexts, _without_first_byte(contexts))]
-        # Below the root, all 256 bytes are equally likely.
-        next_mass[0], excluded[0] = 256, distinct[0]
-        escape_bits = np.log2(mass / distinct) - np.log2(next_mass / (next_mass - excluded))
-        return cls(nodes, np.log2(mass[context] / counts), contexts, escape_bits)
-
-    def code_lengths(self, grams: np.ndarray, order: int) -> np.ndarray:
-        """The bits for the last byte of each gram, after the ``order`` bytes before it."""
-        bits, waiting = np.zeros(len(grams)), np.arange(len(grams))
-        for length in range(order + 1, 0, -1):
-            marker = 1 << 8 * length
-            nodes = grams[waiting] & (marker - 1) | marker
-            place, seen = _find(self.nodes, nodes)
-            bits[waiting[seen]] += self.symbol_bits[place[seen]]
-            waiting = waiting[~seen]
-            place, known = _find(self.contexts, nodes[~seen] >> 8)
-            bits[waiting[known]] += self.escape_bits[place[known]]
-        bits[waiting] += 8
-        return bits
+# A key's remainder by this prime picks its shard.
+_SCATTER = 1_000_003
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The context trees by language, in alphabetical order.
+    """The context trees of some ``languages``, which are in alphabetical order.
 
-    If they are too large for a task, ``trees`` has only the commonest nodes, and the table ``costs`` the whole model.
+    ``common`` goes to every task. The table ``rare`` has all other entries, for so many ``shards``; often none.
     """
 
     order: int
-    trees: Mapping[str, ContextTree]
-    costs: DataFrame | None = None
+    languages: Sequence[str]
+    common: ContextCosts
+    rare: DataFrame | None = None
+    shards: int = 0
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each text, by row, takes under each of the ``trees``, by column."""
-        grams, bounds = _grams(texts, self.order)
-        encoded, filled = pa.array(grams).dictionary_encode(), np.flatnonzero(np.diff(bounds))
-        distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        bits = np.zeros((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            bits[filled, column] = np.add.reduceat(tree.code_lengths(distinct, self.order)[which], bounds[filled])
-        return bits
+        """The bits that each text, by row, takes in each language, by column. The model must have no shards."""
+        if self.shards:
+            raise ValueError("a sharded model scores only tables")
+        return self.common.totals(*self._look_up(texts)[1:])
 
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """``docs`` with ``lang_pred``, its probability as ``score`` if all are equally likely, and ``bits_per_byte``.
@@ -97,80 +64,125 @@ class LanguageModel:
         was learned. Texts of any length are scored whole, and a tie goes to the earlier name. Rows are scored one by
         one, columns named like the new ones are replaced, and an empty table gives an empty one.
         """
-        if self.costs is not None:
-            return self._identify_by_join(docs, text_of(text))
+        if self.shards:
+            identified = with_joined(docs, _digest(text_of(text)), self._identify_with_shards(docs, text_of(text)))
+            return identified.fillna({"lang_pred": UNDETERMINED, "score": 0.0})
         schema = "lang_pred string, score double, bits_per_byte double"
         return with_computed(docs, [text_of(text)], schema, lambda: self._identify)
 
-    def _identify_by_join(self, docs: DataFrame, text: Column) -> DataFrame:
-        order, digest = self.order, F.unhex(F.md5(text))
-
-        def count(texts: pa.Array, digests: pa.Array) -> list:
-            grams, bounds = _grams(texts, order)
-            lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False))
-            if not len(lettered):
-                return [[]] * 4
-            keys, counts = zip(*(tally(_cost_keys(grams[bounds[own] : bounds[own + 1]], order)) for own in lettered))
-            which = np.repeat(lettered, list(map(len, keys)))
-            return [digests.take(which), np.diff(bounds)[which], np.concatenate(keys), np.concatenate(counts)]
-
-        distinct = docs.select(text.alias("text"), digest.alias("digest")).distinct()
-        used = expand(distinct, "digest binary, size bigint, key bigint, n int", count).join(self.costs, "key")
-        total = F.sum(F.col("n") * F.col("bits")).cast("double").alias("bits")
-        lengths = used.groupBy("digest", "size", "language").agg(total).groupBy("digest", "size")
-        ranked = lengths.agg(F.sort_array(F.collect_list(F.struct("bits", "language"))).alias("lengths"))
-        best = F.col("lengths")[0]
-        odds = F.aggregate("lengths", F.lit(0.0), lambda rest, own: rest + F.pow(2, best["bits"] - own["bits"]))
-        results = {"lang_pred": best["language"], "score": 1 / odds, "bits_per_byte": best["bits"] / F.col("size")}
-        identified = with_joined(docs, digest, checkpoint(ranked.withColumns(results).select("digest", *results)))
-        return identified.fillna({"lang_pred": UNDETERMINED, "score": 0.0})
-
     def _identify(self, texts: pa.Array) -> list:
-        if not self.trees:
+        if not self.languages:
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), pa.nulls(len(texts))]
         bits = self.code_lengths(texts)
-        least, lettered = bits.min(axis=1), pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        least, lettered = bits.min(axis=1), _has_letter(texts)
         return [
-            np.where(lettered, np.array(list(self.trees), object)[bits.argmin(axis=1)], UNDETERMINED),
+            np.where(lettered, np.array(self.languages, object)[bits.argmin(axis=1)], UNDETERMINED),
             lettered / np.exp2(least[:, None] - bits).sum(axis=1),
             pa.array(least / np.maximum(pc.binary_length(texts).to_numpy(), 1), mask=~lettered),
         ]
 
+    def _identify_with_shards(self, docs: DataFrame, text: Column) -> DataFrame:
+        """The results by the ``digest`` of each text with a letter. Decimals keep sums independent of their order."""
+        schema = "digest binary, size int, bits array<double>, requests array<struct<shard: int, keys: array<bigint>>>"
+        with scratch_space(docs.sparkSession) as scratch:
+            texts = docs.select(text.alias("text"), _digest(text).alias("digest"))
+            begun = expand(texts, schema, replace(self, rare=None)._ask)
+            begun = scratch.keep(begun.withColumn("row", F.monotonically_increasing_id()))
+            parts = begun.select("row", "bits").union(self._answers(begun))
+            entries = parts.select("row", F.posexplode("bits").alias("language", "bits"))
+            total = F.sum(F.col("bits").cast("decimal(28, 12)")).cast("double").alias("bits")
+            lengths = entries.groupBy("row", "language").agg(total).groupBy("row")
+            ranked = lengths.agg(F.sort_array(F.collect_list(F.struct("bits", "language"))).alias("lengths"))
+            best = F.col("lengths")[0]
+            odds = F.aggregate("lengths", F.lit(0.0), lambda rest, own: rest + F.pow(2, best["bits"] - own["bits"]))
+            results = {
+                "lang_pred": name_at(self.languages, best["language"]),
+                "score": 1 / odds,
+                "bits_per_byte": best["bits"] / F.col("size"),
+            }
+            distinct = begun.groupBy("digest", "size").agg(F.min("row").alias("row"))
+            return checkpoint(distinct.join(ranked, "row").withColumns(results).select("digest", *results))
+
+    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct grams' keys and their places in ``common``, every byte's gram, and the bounds of the texts."""
+        grams, bounds = grams_of(texts, self.order)
+        encoded = pa.array(grams).dictionary_encode()
+        keys = keys_of(encoded.dictionary.to_numpy(), self.order)
+        return keys, self.common.find(keys), encoded.indices.to_numpy().astype(np.intp), bounds
+
+    def _ask(self, texts: pa.Array, digests: pa.Array) -> list:
+        """Each text's bits under the common keys, and by shard the other keys that it calls up."""
+        texts, digests = (column.filter(_has_letter(texts)) for column in (texts, digests))
+        keys, places, uses, bounds = self._look_up(texts)
+        bits, is_rare = self.common.totals(places, uses, bounds), places.T == self.common.unknown
+        counts = is_rare.sum(axis=1)
+        grams = uses[open_bytes := np.flatnonzero(counts.astype(bool)[uses])]
+        rare = keys.T[is_rare][ranges(offsets_of(counts)[grams], counts[grams])]
+        owner = np.repeat(np.searchsorted(bounds, open_bytes, "right") - 1, counts[grams])
+        order = np.argsort(address := owner * self.shards + rare % _SCATTER % self.shards, kind="stable")
+        owner, shard = np.divmod(address[order[firsts := run_starts(address[order])]], self.shards)
+        fields = shard.astype(np.int32), as_lists(rare[order], np.append(firsts, len(rare)))
+        requests, rows = pa.StructArray.from_arrays(fields, ["shard", "keys"]), np.arange(len(bounds))
+        listed = as_lists(bits.ravel(), rows * len(self.languages)), as_lists(requests, np.searchsorted(owner, rows))
+        return [digests, np.diff(bounds), *listed]
+
+    def _answers(self, begun: DataFrame) -> DataFrame:
+        """The ``row`` and the ``bits`` of every request."""
+        languages, requests = len(self.languages), begun.select("row", F.inline("requests"))
+        work = requests.agg(F.sum(F.size("keys") + languages)).first()[0] or 1
+        copies = math.ceil(work / self.shards / WORK_PER_TASK)
+
+        def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
+            costs, keys = ContextCosts.of(entries, languages), pc.list_flatten(asked["keys"]).to_numpy()
+            bounds = offsets_of(pc.list_value_length(asked["keys"]).to_numpy())
+            bits = costs.totals(costs.find(keys[None]), np.arange(len(keys)), bounds)
+            return pa.table({"row": asked["row"], "bits": as_lists(bits.ravel(), np.arange(len(bounds)) * languages)})
+
+        shard = (F.pmod("key", F.lit(_SCATTER)) % self.shards).cast("int")
+        held = self.rare.withColumns({"shard": shard, "copy": F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))})
+        dealt = requests.withColumn("copy", F.pmod(F.hash("row"), F.lit(copies))).groupBy("shard", "copy")
+        return dealt.cogroup(held.groupBy("shard", "copy")).applyInArrow(answer, "row bigint, bits array<double>")
+
 
 def fit_language_model(
     docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000, text: str = "text", language: str = "lang"
 ) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes in all texts. Rows with a null language or no text teach nothing.
 
-    The model goes to every task if each language fits an equal share of ``max_nodes``. A larger one stays in a table
-    that texts are joined with, which is slower and gives the same results. Repeated rows count as often as they occur.
+    At most ``max_nodes`` entries go to every task, and a shard has about as many. That never changes a result.
+    Repeated rows count as often as they occur.
     """
-    if not 0 <= order <= MAX_ORDER:
-        raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
+    if not 0 <= order <= MAX_ORDER or max_nodes < 1:
+        raise ValueError(f"the order must be between 0 and {MAX_ORDER}, and a task must hold at least one node")
     examples = docs.select(text_of(text).alias("text"), as_column(language).cast("string").alias("language")).dropna()
 
     def count(texts: pa.Array, languages: pa.Array) -> list:
         names = languages.unique()
-        grams, counts = zip(*(tally(_grams(texts.filter(pc.equal(languages, name)), order)[0]) for name in names))
-        which = np.repeat(np.arange(len(names)), list(map(len, grams)))
-        return [names.take(which), np.concatenate(grams), np.concatenate(counts)]
+        grams, counts = zip(*(tally(grams_of(texts.filter(pc.equal(languages, name)), order)[0]) for name in names))
+        return [names.take(owners(list(map(len, grams)))), np.concatenate(grams), np.concatenate(counts)]
 
     longest = expand(examples, "language string, gram bigint, n bigint", count).groupBy("language", "gram").sum("n")
     markers = (1 << 8 * length for length in range(1, order + 2))
     endings = F.array(*(F.col("gram") % marker + marker for marker in markers))
     nodes = longest.withColumn("node", F.explode(endings)).groupBy("language", "node").agg(F.sum("sum(n)").alias("n"))
     with scratch_space(docs.sparkSession) as scratch:
-        nodes = scratch.keep(nodes)
-        named = collect_at_most(nodes.select("language").distinct(), MAX_LANGUAGES, f"over {MAX_LANGUAGES} languages")
-        kept = _commonest(nodes, max_nodes // max(len(named), 1)).toArrow().sort_by("node")
-        costs = checkpoint(_costs(nodes)) if len(kept) < nodes.count() else None
-    tables = {row.language: kept.filter(pc.equal(kept["language"], row.language)) for row in sorted(named)}
-    trees = {name: ContextTree.from_counts(own["node"].to_numpy(), own["n"].to_numpy()) for name, own in tables.items()}
-    return LanguageModel(order, trees, costs)
+        costs = scratch.keep(_costs(scratch.keep(nodes)))
+        named = collect_at_most(costs.select("language").distinct(), MAX_LANGUAGES, f"over {MAX_LANGUAGES} languages")
+        names = sorted(row.language for row in named)
+        # A key has at most one entry per language, and counts have fewer than 1,024 tiers.
+        tier = F.floor(16 * F.log2(F.sum("n").over(Window.partitionBy("key")))).alias("tier")
+        number = (F.array_position(text_array(names), F.col("language")) - 1).cast("short").alias("language")
+        entries = scratch.keep(costs.select(number, "key", "bits", tier))
+        tiers = sorted(entries.groupBy("tier").count().collect(), reverse=True)
+        beyond = [own for own, so_far in zip(tiers, accumulate(size for _, size in tiers)) if so_far > max_nodes]
+        is_rare = F.col("tier") <= (beyond[0].tier if beyond else -1)
+        common = ContextCosts.of(entries.where(~is_rare).drop("tier").toArrow(), len(names))
+        rare = checkpoint(entries.where(is_rare).drop("tier")) if beyond else None
+    return LanguageModel(order, names, common, rare, math.ceil(sum(size for _, size in beyond) / max_nodes))
 
 
 def _costs(nodes: DataFrame) -> DataFrame:
-    """The ``bits`` per ``language`` that add up to a code length. A ``key`` is a node, or a context with a minus sign.
+    """By ``language`` and ``key``, the ``bits`` that add up to a code length, and about how often (``n``) they count.
 
     A byte pays for escaping from all its known contexts, down to 8 bits below the root. Each known node then refunds
     the escape and the shorter node's cost, and charges its own. Decimals keep the sums independent of their order.
@@ -188,40 +200,13 @@ def _costs(nodes: DataFrame) -> DataFrame:
     saving = f"if(context = {_ROOT}, -log2(256 - kinds), log2(next_mass / (next_mass - excluded)))"
     contexts = contexts.join(masses, ["language", "next"]).withColumn("toll", F.expr(f"log2(mass / kinds) - {saving}"))
     change = F.expr("log2(mass / n) - toll - coalesce(log2(next_mass / next_n), 0)").alias("bits")
-    changes = nodes.join(contexts, ["language", "context"]).select("language", F.col("node").alias("key"), change)
-    costs = changes.union(contexts.select("language", -F.col("context"), "toll"))
-    return costs.withColumn("bits", F.col("bits").cast("decimal(18, 14)"))
-
-
-def _cost_keys(grams: np.ndarray, order: int) -> np.ndarray:
-    markers = 1 << 8 * np.arange(1, order + 2)
-    nodes = (grams[:, None] & (markers - 1) | markers).ravel()
-    return np.append(nodes, -(nodes >> 8))
-
-
-def _commonest(nodes: DataFrame, limit: int) -> DataFrame:
-    """A node is at most as common as the one without its first byte, so a cut by count leaves whole trees."""
-    from_commonest = Window.partitionBy("language").orderBy(F.desc("n"))
-    tiers = nodes.groupBy("language", "n").count().withColumn("rank", F.sum("count").over(from_commonest))
-    cuts = tiers.groupBy("language").agg(F.max(F.when(F.col("rank") > limit, F.col("n")).otherwise(0)).alias("cut"))
-    is_byte = F.shiftright("node", 8) == _ROOT
-    return nodes.join(F.broadcast(cuts), "language").where((F.col("n") > F.col("cut")) | is_byte).drop("cut")
-
-
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with the ``order`` bytes before it as one integer, and the offsets that bound each text."""
-    data, bounds = flat_bytes(texts)
-    padded = np.concatenate([np.zeros(8, np.uint8), np.insert(data, np.repeat(bounds[:-1], order), _START)])
-    last_eight = np.ndarray(len(padded) - 8, ">i8", padded, offset=1, strides=(1,))
-    return (last_eight & (1 << 8 * (order + 1)) - 1)[padded[8:] != _START], bounds
+    changes = nodes.join(contexts, ["language", "context"]).select("language", F.col("node").alias("key"), change, "n")
+    return changes.union(contexts.select("language", -F.col("context"), "toll", "mass"))
 
 
-def _without_first_byte(nodes: np.ndarray) -> np.ndarray:
-    markers = 1 << 8 * np.arange(MAX_ORDER + 2)
-    marker = markers[np.maximum(np.searchsorted(markers, nodes, "right") - 2, 0)]
-    return nodes & (marker - 1) | marker
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(text))
 
 
-def _find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    place = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return place, ordered[place] == values
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)

@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gangway.llm import ppm
+from gangway.llm.context_costs import keys_of
 from gangway.llm.ppm import fit_language_model
 from tests.llm.brute_force import SYLLABLES, ppm_bits, prose
 from tests.support import assert_rows
@@ -20,17 +22,17 @@ def test_code_lengths_equal_brute_force(documents, order):
     assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
-def test_a_pruned_model_is_bounded_and_still_a_distribution(documents):
-    model = fit_language_model(documents(TRAINING), max_nodes=300)
-    for tree in model.trees.values():
-        assert 50 < len(tree.nodes) <= 100
-        for context in (b" ka", b"sch", b"???"):
-            bits = tree.code_lengths((int.from_bytes(context) << 8) + np.arange(256), model.order)
-            assert np.exp2(-bits).sum() == pytest.approx(1)
+def test_the_costs_after_any_context_are_a_distribution(documents):
+    model = fit_language_model(documents(TRAINING))
+    for context in (b" ka", b"sch", b"???"):
+        places = model.common.find(keys_of((int.from_bytes(context) << 8) + np.arange(256), model.order))
+        bits = model.common.totals(places, np.arange(256), np.arange(257))
+        assert np.exp2(-bits).sum(axis=0) == pytest.approx([1] * len(SYLLABLES))
 
 
 @pytest.mark.parametrize("order", [3, 6])
-def test_a_model_too_large_for_a_task_scores_exactly(documents, order):
+def test_a_model_too_large_for_a_task_scores_exactly(documents, monkeypatch, order):
+    monkeypatch.setattr(ppm, "WORK_PER_TASK", 150)
     texts = ["k", "\0never seen: €", *(prose("new", 20, language) for language in SYLLABLES)] * 2
     expected = [(text, "und", 0.0, None) for text in (None, "", "12")]
     for text in texts:
@@ -39,13 +41,17 @@ def test_a_model_too_large_for_a_task_scores_exactly(documents, order):
         score = 1 / sum(2 ** (bits[best] - own) for own in bits.values())
         expected.append((text, best, pytest.approx(score), pytest.approx(bits[best] / len(text.encode()))))
     model = fit_language_model(documents(TRAINING), order, max_nodes=300)
+    assert 150 < len(model.common.bits) <= 300 < model.rare.count() <= 300 * model.shards
     scored = model.identify(documents([(key, row[0]) for key, row in enumerate(expected)])).orderBy("doc_id")
     assert list(map(tuple, scored.select("text", "lang_pred", "score", "bits_per_byte").collect())) == expected
 
 
-def test_new_and_odd_texts_are_identified(documents, odd_rows):
+@pytest.mark.parametrize("max_nodes", [500, 10**6], ids=["sharded", "whole"])
+def test_new_and_odd_texts_are_identified(documents, odd_rows, max_nodes):
     new = [(key, prose(-key, 6, language), language) for key, language in enumerate(list(SYLLABLES) * 20, 1)]
-    rows = fit_language_model(documents(TRAINING)).identify(documents([*new, (0, "12 + 3 = ½?"), *odd_rows])).collect()
+    model = fit_language_model(documents(TRAINING), max_nodes=max_nodes)
+    assert model.identify(documents([])).collect() == []
+    rows = model.identify(documents([*new, (0, "12 + 3 = ½?"), *odd_rows])).collect()
     assert len(rows) == 61 + len(odd_rows)
     for row in rows:
         if not any(map(str.isalpha, row.text or "")):
@@ -54,9 +60,11 @@ def test_new_and_odd_texts_are_identified(documents, odd_rows):
             assert (row.lang_pred, row.score, row.id) == (row.lang or "aa", pytest.approx(1), "mine")
 
 
-def test_a_tie_goes_to_the_earlier_name(documents):
+@pytest.mark.parametrize("max_nodes", [1, 10**6], ids=["sharded", "whole"])
+def test_a_tie_goes_to_the_earlier_name(documents, max_nodes):
     twins = documents([(1, "same", "y"), (2, "same", "x")])
-    assert_rows(fit_language_model(twins).identify(twins).select("lang_pred", "score"), [("x", 0.5)] * 2)
+    model = fit_language_model(twins, max_nodes=max_nodes)
+    assert_rows(model.identify(twins).select("lang_pred", "score"), [("x", 0.5)] * 2)
 
 
 def test_an_empty_table_teaches_nothing(documents):
