@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify languages, drop near copies, cut repeats, drop benchmark leaks, encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns they were given, whatever those are called. Every stage turns an empty table into an empty one.
+return the columns they were given, whatever those are called. Every stage reads texts of any length whole, and turns
+an empty table into an empty one.
 """
 
 from argparse import ArgumentParser
@@ -15,7 +16,7 @@ from gangway.llm.ppm import UNDETERMINED, fit_language_model
 from gangway.llm.queries import read_corpus_table
 from gangway.llm.rows import text_of
 from gangway.llm.spaced_seeds import flag_contamination
-from gangway.llm.suffix_dedup import dedup_substrings
+from gangway.llm.suffix_dedup import PASSAGE_BYTES, dedup_substrings
 from gangway.llm.vocabularies import MULTILINGUAL_RANKS, vocabulary_path
 from gangway.runtime import discarding_intermediates, spread, store
 from gangway.session import build_session
@@ -23,18 +24,18 @@ from gangway.session import build_session
 MIN_LANGUAGE_SCORE = 0.5
 # A text that its best language cannot code in fewer bits than its raw bytes have is written in none of them.
 MAX_BITS_PER_BYTE = 8.0
-# Fifty words of prose take more than this, so no repeated passage of that length survives.
-MIN_REPEAT_BYTES = 200
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that ``lang`` names anywhere in the corpus.
 
     Null texts and texts without a letter go. A null ``lang`` is not learned from, and does not count against its
-    document. If no document has a ``lang``, there is nothing to tell apart, and all texts with a letter stay.
+    document. If no document has a ``lang``, there is nothing to tell apart, and all texts with a letter stay. Long
+    texts are scored whole, and repeated rows are learned from and judged one by one. A tie between languages makes a
+    text unclear, unless they are the only two.
     """
     model = fit_language_model(docs)
-    if not model.trees:
+    if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     is_clear = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("bits_per_byte") < MAX_BITS_PER_BYTE)
     return model.identify(_packed(docs)).where((F.col("lang_pred") != UNDETERMINED) & is_clear).select("document.*")
@@ -43,7 +44,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least ``doc_id`` of each group that 80% similar sets of 5-word shingles connect.
 
-    A null id counts as the greatest, repeated rows stay once, and texts without words are in no group.
+    A null id counts as the greatest, repeated rows stay once, and texts without words are in no group. Long texts
+    are compared whole.
     """
     return drop_near_duplicates(docs)
 
@@ -52,8 +54,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every occurrence of a long repeated string out of ``text``, and correct ``n_chars``.
 
     A document that this leaves blank goes, as long repeated rows do. One without a repeat is unchanged, even if null.
+    Long texts are searched whole, also for repeats within themselves.
     """
-    cut = dedup_substrings(_packed(docs), MIN_REPEAT_BYTES)
+    cut = dedup_substrings(_packed(docs), PASSAGE_BYTES)
     is_whole, document = F.size("removed_spans") == 0, F.col("document")
     length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
     shortened = document.withField("text", F.col("kept_text")).withField("n_chars", length)
@@ -62,13 +65,19 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that overlaps an item of the table ``benchmark``. Null and empty texts overlap nothing."""
+    """Drop every row that overlaps an item of the table ``benchmark``.
+
+    Long texts are searched whole, null and empty ones overlap nothing, and repeated rows stay or go together.
+    """
     flagged = flag_contamination(_packed(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return flagged.where(~F.col("contaminated")).select("document.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row, its ``token_ids``, their number, and whether they decode to its text. A null text has none."""
+    """For every row, its ``token_ids``, their number, and whether they decode to its text.
+
+    Long texts are encoded whole, a null text has no ids, and repeated rows each get theirs.
+    """
     decoded = encode_and_decode(docs, vocabulary_path(MULTILINGUAL_RANKS))
     intact = (F.col("decoded") == text_of("text").cast("binary")).alias("round_trip")
     count = F.size("token_ids").cast("bigint").alias("n_tokens")
