@@ -1,10 +1,11 @@
 """Removing paragraphs that nearly repeat those of an earlier document, found by MinHash banding.
 
-A paragraph is any line with a word. Text pasted into the middle of a line would hide in it, so documents that share a
-run of words are also aligned, and the whole passage around that run is compared.
+A paragraph is any line with a word. Text pasted into the middle of a line would hide in it, so the windows that slide
+along a text are banded too, and the passages around their collisions count as further paragraphs.
 """
 
 from dataclasses import dataclass
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,15 @@ from pyspark.sql import functions as F
 
 from gangway.functions.columns import as_column
 from gangway.llm import spans
+from gangway.llm.banding import Banding
 from gangway.llm.batches import as_lists, expand, flat_bytes, owners
 from gangway.llm.linking import Similarity, link_buckets
-from gangway.llm.passages import Alignment, repeated_passages
+from gangway.llm.passages import PARTNER, PLACE, Windows, precedence, similar_passages, window_comparisons
 from gangway.llm.rows import identity, text_of, with_joined
-from gangway.llm.words import ShingleSets, Words, combine, shingle_runs
-from gangway.operators.components import with_root
+from gangway.llm.words import ShingleSets, Words, shingle_runs
+from gangway.operators.components import connected_components, with_root
+from gangway.operators.frames import stack_sources, union_all
+from gangway.operators.lookup import broadcast_if_small
 from gangway.runtime import checkpoint
 from gangway.scratch import Scratch, scratch_space
 
@@ -27,45 +31,13 @@ from gangway.scratch import Scratch, scratch_space
 SCREEN_MISSES = 0.1
 
 
-@dataclass(frozen=True)
-class Banding:
-    """Two sets collide if, in any of ``bands`` bands, all ``rows`` of their minimum hashes agree."""
-
-    bands: int
-    rows: int
-
-    @classmethod
-    def tuned(cls, threshold: float, recall: float, max_hashes: int, max_rows: int | None = None) -> "Banding":
-        """The most selective banding of at most ``max_hashes`` hashes that has this recall at the threshold."""
-        for rows in range(max_rows or max_hashes, 0, -1):
-            for bands in range(1, max_hashes // rows + 1):
-                if cls(bands, rows).collision_chance(threshold) >= recall:
-                    return cls(bands, rows)
-        raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at a similarity of {threshold}")
-
-    def collision_chance(self, jaccard: float) -> float:
-        """How likely two sets with this Jaccard index are to collide."""
-        return 1 - (1 - jaccard**self.rows) ** self.bands
-
-    def keys(self, shingles: np.ndarray, offsets: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        """A row of bucket keys for each non-empty run of shingle hashes. Only runs with equal salts can collide."""
-        multipliers = combine(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64), 0) | 1
-        keys = np.empty((len(salts), self.bands), np.uint64)
-        for band, own in enumerate(multipliers.reshape(self.bands, self.rows)):
-            key = combine(salts, band)
-            for multiplier in own:
-                key = combine(key, np.minimum.reduceat(shingles * multiplier, offsets[:-1]))
-            keys[:, band] = key
-        return keys.view(np.int64)
-
-
 @dataclass(frozen=True)
 class ParagraphRule:
     """Which paragraphs count as repeats.
 
     Lines of any length count; one shorter than a shingle repeats only the same words. ``recall`` is the chance to find
     two lines exactly on the threshold; it rises quickly above it, and equal lines are always found. A passage within or
-    across lines needs ``min_words`` words, and a copy of ``passage_words`` is long enough to hold a seed.
+    across lines needs ``min_words`` words, and a copy of ``passage_words`` keeps a whole window through an edit.
     """
 
     similarity: Similarity = Similarity()
@@ -73,6 +45,7 @@ class ParagraphRule:
     passage_words: int = 50
     recall: float = 0.99
     max_hashes: int = 64
+    window_hashes: int = 2
 
     def __post_init__(self) -> None:
         if not self.similarity.shingle_words <= self.min_words <= self.passage_words:
@@ -89,10 +62,13 @@ class ParagraphRule:
         return Banding.tuned(self.similarity.threshold, 1 - (1 - self.recall) * SCREEN_MISSES, self.max_hashes, 1)
 
     @property
-    def alignment(self) -> Alignment:
-        """How passages are found. By default a seed has 25 words, which one edit leaves of 50 wherever it falls."""
-        seed_words = self.passage_words - self.min_words + self.similarity.shingle_words
-        return Alignment(self.similarity, self.min_words, seed_words)
+    def windows(self) -> Windows:
+        """How passages are found. By default a window has 25 words, which one edit leaves of 50 wherever it falls.
+
+        Their bands are therefore tuned for equal windows. The edited ones around those only add to the recall.
+        """
+        words = self.passage_words - self.min_words + self.similarity.shingle_words
+        return Windows(self.similarity, Banding.tuned(1, self.recall, self.window_hashes), words, self.min_words)
 
 
 def dedup_paragraphs(
@@ -100,27 +76,36 @@ def dedup_paragraphs(
 ) -> DataFrame:
     """``docs`` with ``removed_spans``, the byte ranges of repeated paragraphs, and the rest as ``kept_text``.
 
-    Colliding paragraphs are linked if their exact Jaccard index reaches the threshold. Of each component, the document
-    with the least key keeps its paragraphs and all others lose theirs. Repeats within one document alone stay.
-    A passage goes whole if it is similar to the one that it aligns with in a document with a lesser key.
+    Colliding lines, and colliding passages, are linked if their exact Jaccard index reaches the threshold. Of each
+    component, the document with the least key keeps its paragraphs and all others lose theirs, so a later copy of a
+    whole text loses all its words. Repeats within one document alone stay.
 
-    A null text counts as empty and stays null. A null key counts as the greatest; a hash settles ties between equal
-    keys. Repeated rows are one document, and each gets its result. Columns named like the new ones are replaced, and
-    an empty table gives an empty one.
+    Texts of any length are searched whole, in time that grows with their length. A null text counts as empty and stays
+    null. A null key counts as the greatest; a hash settles ties between equal keys. Repeated rows are one document, and
+    each gets its result. Columns named like the new ones are replaced, and an empty table gives an empty one.
     """
+    spark = docs.sparkSession
     rows = docs.select(text_of(text).alias("text"), identity(key, text).alias("row"), as_column(key).alias("id"))
-    rank = F.struct(F.isnull("id").alias("unnamed"), "id", "row")
-    with scratch_space(docs.sparkSession) as scratch:
-        with scratch_space(docs.sparkSession) as aligning:
-            passages = scratch.keep(repeated_passages(rows.withColumn("rank", rank), rule.alignment, aligning))
-        with scratch_space(docs.sparkSession) as screening:
-            found = screening.keep(_screened_paragraphs(rows, rule, screening))
-            places = scratch.keep(found.drop("text"))
-            distinct = scratch.keep(_distinct_with_bands(found, rule))
-        clustered = scratch.keep(with_root(places, "set_id", _cluster(distinct, rule, scratch), "component"))
-        keepers = scratch.keep(clustered.groupBy("component").agg(F.min(rank)["row"].alias("keeper")))
-        lines = clustered.join(keepers, "component").where("row != keeper")
-        repeats = lines.select(*passages.columns).union(passages)
+    with scratch_space(spark) as scratch:
+        copies = scratch.keep(_later_copies(rows, scratch))
+        originals = rows.join(broadcast_if_small(copies.select("row")), "row", "anti")
+        with scratch_space(spark) as banding:
+            probes = banding.keep(_probes(originals, rule))
+            lines, windows = (probes.select("row", "id", F.inline(name)) for name in ("lines", "windows"))
+            screened = scratch.keep(banding.shared(lines, "key").select(*PLACE).distinct())
+            comparisons = scratch.keep(window_comparisons(windows, banding))
+        with scratch_space(spark) as comparing:
+            excerpts = comparisons.select(*PLACE).union(comparisons.select(*PARTNER))
+            pieces = comparing.keep(_with_texts(stack_sources(line=screened, excerpt=excerpts), rows, comparing))
+            lines = pieces.where("source = 'line'").withColumn("set_id", F.unhex(F.md5("text")))
+            passages = similar_passages(comparisons, pieces.where("source = 'excerpt'"), rule.windows, comparing)
+            places = scratch.keep(union_all([lines.drop("source", "text"), passages.distinct()]))
+            distinct = scratch.keep(_distinct_with_bands(lines, rule))
+        links = places.where("set_id < similar").selectExpr("set_id AS left", "similar AS right")
+        roots = _cluster(distinct, rule, scratch).union(connected_components(links, scratch))
+        clustered = scratch.keep(with_root(places.drop("similar"), "set_id", roots, "component"))
+        keepers = scratch.keep(clustered.groupBy("component").agg(F.min(precedence())["row"].alias("keeper")))
+        repeats = clustered.join(keepers, "component").where("row != keeper").select(*PLACE).union(copies)
         covered = spans.merged(F.collect_set(spans.span(F.col("start"), F.col("end"))))
         removals = checkpoint(repeats.groupBy("row").agg(covered.alias("removed_spans")))
     removed = F.coalesce("removed_spans", spans.no_spans())
@@ -128,34 +113,44 @@ def dedup_paragraphs(
     return with_joined(docs, identity(key, text), removals).withColumns({"removed_spans": removed, "kept_text": kept})
 
 
-def _screened_paragraphs(rows: DataFrame, rule: ParagraphRule, scratch: Scratch) -> DataFrame:
-    """The place and text of each paragraph that may have a partner. The others never travel as more than a hash."""
-    screen = rule.screen
+def _later_copies(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The bytes from the first word to the last of each document whose whole text an earlier one has."""
+    text, space = F.col("text"), F.lit(whitespace)
+    start, end = F.octet_length(text) - F.octet_length(F.ltrim(text, space)), F.octet_length(F.rtrim(text, space))
+    digests = scratch.keep(rows.withColumns({"start": start, "end": end, "digest": F.unhex(F.md5(text))}).drop("text"))
+    groups = digests.groupBy("digest").agg(F.min(precedence())["row"].alias("keeper"), F.count("*").alias("members"))
+    members = digests.join(scratch.keep(groups.where("members > 1")), "digest")
+    return members.where("row != keeper AND start < end").select(*PLACE).distinct()
+
+
+def _probes(rows: DataFrame, rule: ParagraphRule) -> DataFrame:
+    """Per document, the bucket keys of its ``lines`` in the screen and of its ``windows``, each with a byte range."""
+    screen, windows, size = rule.screen, rule.windows, rule.similarity.shingle_words
+
+    def probe(texts: pa.Array, row: pa.Array, ids: pa.Array) -> list:
+        (data, bounds), words = flat_bytes(texts), Words.split(pc.ascii_lower(texts))
+        hashes, owner = words.hashes(), owners(words.counts)
+
+        def listed(keys: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array:
+            fields = keys, words.starts[first] - bounds[owner[first]], words.ends[last] - bounds[owner[first]]
+            entries = pa.StructArray.from_arrays(fields, ["key", "start", "end"])
+            return as_lists(entries, np.searchsorted(owner[first], np.arange(len(bounds))))
+
+        breaks = np.union1d(np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))), words.offsets)
+        keys = screen.keys(*shingle_runs(hashes, breaks, size), np.zeros(1, np.uint64))
+        lines = listed(keys.ravel(), breaks[:-1].repeat(screen.bands), breaks[1:].repeat(screen.bands) - 1)
+        return [row, ids, lines, listed(*windows.postings(words, hashes))]
+
+    entries, kind = "array<struct<key: bigint, start: int, end: int>>", rows.schema["id"].dataType.simpleString()
+    return expand(rows.select("text", "row", "id"), f"row binary, id {kind}, lines {entries}, windows {entries}", probe)
 
-    def probe(texts: pa.Array, row: pa.Array) -> list:
-        owner, *rest = _probes(texts, rule, screen)
-        return [row.take(owner), *rest]
 
-    schema = "row binary, start int, end int, keys array<bigint>"
-    probes = scratch.keep(expand(rows.select("text", "row"), schema, probe))
-    shared = scratch.shared(probes.select("*", F.explode("keys").alias("key")).drop("keys"), "key")
-    place = F.struct("start", "end")
-    wanted = scratch.keep(shared.groupBy("row").agg(F.sort_array(F.collect_set(place)).alias("places")))
+def _with_texts(places: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each distinct place with its document's ``id`` and its own ``text``. A document is joined only once."""
+    wanted = scratch.keep(places.groupBy("row").agg(F.collect_set(F.struct("source", "start", "end")).alias("places")))
     cut = F.arrays_zip(F.col("places").alias("place"), spans.text_inside(F.col("text"), F.col("places")).alias("text"))
-    paragraphs = rows.join(wanted, "row").select("row", "id", F.inline(cut)).select("row", "id", "place.*", "text")
-    return paragraphs.withColumn("set_id", F.unhex(F.md5("text")))
-
-
-def _probes(texts: pa.Array, rule: ParagraphRule, screen: Banding) -> list:
-    """Per paragraph: its text's number, its byte range, and its keys in the screen."""
-    data, bounds = flat_bytes(texts)
-    words = Words.split(pc.ascii_lower(texts))
-    breaks = np.union1d(np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))), words.offsets)
-    first, last = breaks[:-1], breaks[1:] - 1
-    shingles, offsets = shingle_runs(words.hashes(), breaks, rule.similarity.shingle_words)
-    bands, owner = screen.keys(shingles, offsets, np.zeros(len(first), np.uint64)), owners(words.counts)[first]
-    keys = as_lists(bands.ravel(), np.arange(len(breaks)) * screen.bands)
-    return [owner, words.starts[first] - bounds[owner], words.ends[last] - bounds[owner], keys]
+    joined = rows.join(wanted, "row").dropDuplicates(["row"])
+    return joined.select("row", "id", F.inline(cut)).select("row", "id", "place.*", "text")
 
 
 def _distinct_with_bands(paragraphs: DataFrame, rule: ParagraphRule) -> DataFrame:

@@ -1,229 +1,126 @@
 """Passages that nearly repeat a part of an earlier document, wherever in a line they begin and end.
 
-A run of words that two documents share is a *seed*. It is extended in both directions, across changed, added and
-dropped words, and the Jaccard index is verified on the whole aligned span. Winnowing (Schleimer et al., 2003) picks the
-same spot in every copy of a seed, so only the seeds around a spot that occurs twice are ever listed.
+Every window of words that slides along a text is banded like a paragraph. A bucket's earliest window represents it, and
+each other window is compared with that one alone, so comparisons grow in proportion to a bucket. Only excerpts around
+the colliding windows travel, and ``gangway.llm.alignment`` verifies the whole passage in them.
+
+Two documents may share more with each other than with their representative. So where a match ends, the words beyond it
+form further buckets, which are treated in the same way.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.llm.batches import as_lists, expand, offsets_of, owners, ranges, run_starts
+from gangway.llm.alignment import Alignments
+from gangway.llm.banding import Banding
+from gangway.llm.batches import expand, owners, ranges
 from gangway.llm.linking import Similarity
-from gangway.llm.words import Words, combine, gram_hashes, minimum_positions
-from gangway.scratch import Scratch, scratch_space
+from gangway.llm.words import Words, gram_hashes
+from gangway.operators.lookup import Lookup
+from gangway.scratch import Scratch
 
-# Equal words in two texts: where they start in the one and in the other, and how many they are.
-Run = tuple[int, int, int]
+# Excerpts begin and end on multiples of so many words, so that a representative has few different ones.
+STRIDE_WORDS = 8
+# Collisions between two documents are compared together if they lie in the same section of either. No excerpt is much
+# longer than that, and a longer passage is verified in overlapping parts.
+SECTION_BYTES = 4096
 
+PLACE = ("row", "start", "end")
+PARTNER = ("partner", "partner_start", "partner_end")
 
-@dataclass(frozen=True)
-class Alignment:
-    """A passage has at least ``min_words`` words, and grows from ``seed_words`` unchanged ones in a row.
 
-    It begins and ends with a shared shingle. ``min_words`` unshared words in a row are new text, and end it.
-    """
+@dataclass(frozen=True)
+class Windows:
+    """Windows of ``words`` words, from whose collisions grow passages of at least ``min_words``."""
 
     similarity: Similarity
+    banding: Banding
+    words: int
     min_words: int
-    seed_words: int
-
-    def compare(self, one: np.ndarray, other: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
-        """The word ranges of the passages in ``one`` that repeat ``other``, and the positions of its shared seeds."""
-        ours, theirs = gram_hashes(one, self.seed_words), gram_hashes(other, self.seed_words)
-        order = np.argsort(theirs, kind="stable")
-        low, high = (np.searchsorted(theirs[order], ours, side) for side in ("left", "right"))
-        shared, is_covered = np.flatnonzero(high > low), np.zeros(len(one), bool)
-        passages, visited = [], set()
-        for place in shared.tolist():
-            for partner in () if is_covered[place] else order[low[place] : high[place]].tolist():
-                back = _agreement(one[:place][::-1], other[:partner][::-1])
-                run = place - back, partner - back, back + _agreement(one[place:], other[partner:])
-                if run not in visited:
-                    chain = self._extended(one, other, run)
-                    visited.update(chain)
-                    for start, end in self._verified(one, other, chain):
-                        passages.append((start, end))
-                        is_covered[start : max(end - self.seed_words + 1, 0)] = True
-                if is_covered[place]:
-                    break
-        return passages, shared
-
-    def _extended(self, one: np.ndarray, other: np.ndarray, run: Run) -> list[Run]:
-        ours, theirs, length = run
-        before = self._following(one[::-1], other[::-1], len(one) - ours, len(other) - theirs)
-        mirrored = [(len(one) - own - size, len(other) - partner - size, size) for own, partner, size in before]
-        return [*reversed(mirrored), run, *self._following(one, other, ours + length, theirs + length)]
-
-    def _following(self, one: np.ndarray, other: np.ndarray, ours: int, theirs: int) -> Iterator[Run]:
-        """The runs after a difference. Each opens at the nearest shingle that both texts have."""
-        size = self.similarity.shingle_words
-
-        def ahead(words: np.ndarray) -> list[tuple[int, tuple]]:
-            near = words[: self.min_words + size - 1].tolist()
-            return list(enumerate(zip(*(near[step:] for step in range(size)))))
-
-        while True:
-            places = {shingle: place for place, shingle in reversed(ahead(other[theirs:]))}
-            gaps = [(place, places[shingle]) for place, shingle in ahead(one[ours:]) if shingle in places]
-            if not gaps:
-                return
-            own_gap, other_gap = min(gaps, key=sum)
-            length = _agreement(one[ours + own_gap :], other[theirs + other_gap :])
-            yield ours + own_gap, theirs + other_gap, length
-            ours, theirs = ours + own_gap + length, theirs + other_gap + length
-
-    def _verified(self, one: np.ndarray, other: np.ndarray, chain: list[Run]) -> Iterator[tuple[int, int]]:
-        """The whole chain if it is similar, and else its longest parts that are."""
-        (part, whole), overlap = self.similarity.ratio, self.similarity.shingle_words - 1
-        ours, theirs, lengths = np.array(chain).T
-        our_ends, their_ends, totals = ours + lengths, theirs + lengths, offsets_of(lengths - overlap)
-        reached = -1
-        for first in range(len(chain)):
-            common = totals[1:] - totals[first]
-            union = our_ends - ours[first] + their_ends - theirs[first] - 2 * overlap - common
-            is_close = whole * common >= part * union
-            is_close[-1] |= first == 0
-            lasts = np.flatnonzero(is_close & (our_ends - ours[first] >= self.min_words))
-            for last in lasts[lasts > reached][::-1]:
-                if self._is_similar(one[ours[first] : our_ends[last]], other[theirs[first] : their_ends[last]]):
-                    yield int(ours[first]), int(our_ends[last])
-                    reached = last
-                    break
-
-    def _is_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
-        if np.array_equal(one, other):
-            return True
-        part, whole = self.similarity.ratio
-        ours, theirs = (set(gram_hashes(words, self.similarity.shingle_words).tolist()) for words in (one, other))
-        return whole * len(ours & theirs) >= part * len(ours | theirs)
-
-
-def repeated_passages(rows: DataFrame, alignment: Alignment, scratch: Scratch) -> DataFrame:
-    """The ``row`` and the bytes from ``start`` to ``end`` of each passage that repeats a ``text`` of lower ``rank``.
-
-    A document is first aligned with the earliest holder of each of its seeds. A seed that this leaves in the text is
-    tried with every earlier holder, and documents that go on alike beyond a passage's end are aligned with the earliest
-    of them, until no new pair turns up.
+
+    def postings(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """In the order of the texts: each new bucket key, and the first and the last word of an excerpt around it."""
+        width = self.words - self.similarity.shingle_words + 1
+        counts = np.maximum(words.counts - self.words + 1, 0)
+        owner, place = owners(counts), ranges(0, counts)
+        keys = self.banding.window_keys(gram_hashes(hashes, self.similarity.shingle_words), width)
+        keys = keys[words.offsets[owner] + place]
+        is_new = (keys != np.roll(keys, 1, axis=0)) | (place == 0)[:, None]
+        # Only in periodic text does a key outlast a window. It is then posted again, so that excerpts cover all of it.
+        is_due = (keys == np.roll(keys, width, axis=0)) & (place % STRIDE_WORDS == 0)[:, None]
+        window, band = np.nonzero(is_new | is_due)
+        low, high = words.offsets[owner[window]], words.offsets[owner[window] + 1]
+        stride, margin = low + place[window] // STRIDE_WORDS * STRIDE_WORDS, 2 * self.words
+        last = np.minimum(stride + STRIDE_WORDS + self.words + margin, high) - 1
+        return keys[window, band], np.maximum(stride - margin, low), last
+
+
+def precedence(*further: str) -> Column:
+    """Orders documents by ``id``, with null last, then by ``row``, and then by the ``further`` columns."""
+    return F.struct(F.isnull("id").alias("unnamed"), "id", "row", *further)
+
+
+def window_comparisons(postings: DataFrame, scratch: Scratch) -> DataFrame:
+    """The excerpts to compare, as ``PLACE`` and ``PARTNER``, from each window's ``key``, ``id`` and ``PLACE``."""
+    sections = (F.expr(f"{name} DIV {SECTION_BYTES}") for name in ("start", "partner_start"))
+    starts = (F.min(name).alias(name) for name in ("start", "partner_start"))
+    ends = (F.max(name).alias(name) for name in ("end", "partner_end"))
+    collisions = _with_representatives(scratch.keep(scratch.shared(postings, "key")), scratch)
+    return collisions.groupBy("row", "partner", *sections).agg(*starts, *ends).select(*PLACE, *PARTNER)
+
+
+def similar_passages(comparisons: DataFrame, excerpts: DataFrame, windows: Windows, scratch: Scratch) -> DataFrame:
+    """Both sides of each verified pair of passages: ``id``, ``PLACE``, a ``set_id``, and the other's as ``similar``.
+
+    ``excerpts`` has the ``id`` and the ``text`` of every place in the ``comparisons``.
     """
-    suspects = _suspects(rows, alignment, scratch)
-    seeds = _seeds(suspects, alignment)
-    pairs = tried = scratch.keep(_with_earliest(seeds, "seed", scratch))
-    found = scratch.keep(_aligned(pairs, suspects, alignment))
+    tried, found = comparisons, scratch.keep(_aligned(comparisons, excerpts, windows))
+    sequels = scratch.shared(found.where("key IS NOT NULL"), "key")
     while True:
-        passages = found.where("seed IS NULL AND sequels IS NULL").select("row", "start", "end")
-        loose = scratch.keep(_outside(found.where("seed IS NOT NULL OR sequels IS NOT NULL"), passages))
-        pairs = _with_earliest(loose.select("rank", F.explode("sequels").alias("sequel")), "sequel", scratch)
-        unsettled = loose.where("seed IS NOT NULL").select("seed", "rank").distinct()
-        if not unsettled.isEmpty():
-            holders = seeds.withColumnRenamed("rank", "earlier")
-            pairs = pairs.union(_pairs(scratch.keep(unsettled).join(holders, "seed")))
-        pairs = scratch.keep(pairs.subtract(tried))
-        if pairs.isEmpty():
-            return passages
-        tried, found = tried.union(pairs), found.union(scratch.keep(_aligned(pairs, suspects, alignment)))
-
-
-def _agreement(one: np.ndarray, other: np.ndarray) -> int:
-    """How many leading words are equal."""
-    length = min(len(one), len(other))
-    return int(np.append(one[:length] != other[:length], True).argmax())
-
-
-def _winnowed(words: Words, hashes: np.ndarray, alignment: Alignment) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each seed starts, the spot that it picks, and the key of every spot."""
-    size = min(2 * alignment.similarity.shingle_words, alignment.seed_words)
-    keys = gram_hashes(hashes, size)
-    starts = ranges(words.offsets[:-1], np.maximum(words.counts - alignment.seed_words + 1, 0))
-    return starts, minimum_positions(keys, alignment.seed_words - size + 1)[starts], keys
-
-
-def _suspects(rows: DataFrame, alignment: Alignment, scratch: Scratch) -> DataFrame:
-    """The documents that may share a seed, with the numbers of their picked ``spots`` that occur again."""
-
-    def pick(texts: pa.Array, row: pa.Array) -> list:
-        words = Words.split(pc.ascii_lower(texts))
-        _, picks, keys = _winnowed(words, words.hashes(), alignment)
-        spots = picks[run_starts(picks)]
-        return [row, as_lists(keys[spots].view(np.int64), np.searchsorted(spots, words.offsets))]
-
-    with scratch_space(rows.sparkSession) as screening:
-        picked = screening.keep(expand(rows.select("text", "row"), "row binary, keys array<bigint>", pick))
-        shared = screening.shared(picked.select("row", F.posexplode("keys").alias("spot", "key")), "key")
-        wanted = screening.keep(shared.groupBy("row").agg(F.collect_set("spot").alias("spots")))
-        return scratch.keep(rows.join(wanted, "row").select("row", "rank", "text", "spots").dropDuplicates(["row"]))
-
-
-def _seeds(suspects: DataFrame, alignment: Alignment) -> DataFrame:
-    def list_seeds(texts: pa.Array, wanted: pa.Array, rank: pa.Array) -> list:
-        words = Words.split(pc.ascii_lower(texts))
-        hashes = words.hashes()
-        starts, picks, _ = _winnowed(words, hashes, alignment)
-        spots = picks[run_starts(picks)]
-        firsts = np.repeat(np.searchsorted(spots, words.offsets[:-1]), wanted.value_lengths().to_numpy())
-        starts = starts[np.isin(picks, spots[firsts + wanted.flatten().to_numpy()])]
-        seeds = gram_hashes(hashes, alignment.seed_words)[starts]
-        return [seeds.view(np.int64), rank.take(owners(words.counts)[starts])]
-
-    schema = f"seed bigint, rank {suspects.schema['rank'].dataType.simpleString()}"
-    return expand(suspects.select("text", "spots", "rank"), schema, list_seeds)
-
-
-def _with_earliest(holders: DataFrame, key: str, scratch: Scratch) -> DataFrame:
-    earliest = holders.groupBy(key).agg(F.min("rank").alias("earlier"), F.count("*").alias("holders"))
-    return _pairs(holders.join(scratch.keep(earliest.where("holders > 1").drop("holders")), key))
-
-
-def _pairs(meetings: DataFrame) -> DataFrame:
-    return meetings.where("earlier < rank").selectExpr("rank.row AS row", "earlier.row AS partner").distinct()
-
-
-def _aligned(pairs: DataFrame, suspects: DataFrame, alignment: Alignment) -> DataFrame:
-    """Byte ranges in each pair's later document, as ``_findings`` gives them."""
-
-    def align(both: pa.Array, cuts: pa.Array, rank: pa.Array) -> list:
-        words, bounds = Words.split(pc.ascii_lower(both)), offsets_of(pc.binary_length(both).to_numpy())
-        hashes, middles, found = words.hashes(), np.searchsorted(words.starts, bounds[:-1] + cuts.to_numpy()), []
-        for pair, (first, middle, last) in enumerate(zip(words.offsets[:-1], middles, words.offsets[1:])):
-            starts, ends = words.starts[first:middle] - bounds[pair], words.ends[first:middle] - bounds[pair]
-            for start, end, *rest in _findings(hashes[first:middle], hashes[middle:last], alignment):
-                found.append((pair, starts[start], ends[end - 1], *rest))
-        owner, *columns = zip(*found) if found else [()] * 5
-        return [rank.take(pa.array(owner, pa.int64())), *columns]
-
-    partners = suspects.select(F.col("row").alias("partner"), F.col("text").alias("other"))
-    texts = pairs.join(suspects, "row").join(partners, "partner")
-    inputs = texts.select(F.concat_ws(" ", "text", "other").alias("both"), F.octet_length("text").alias("cut"), "rank")
-    rank = suspects.schema["rank"].dataType.simpleString()
-    found = expand(inputs, f"rank {rank}, start int, end int, seed bigint, sequels array<bigint>", align)
-    return found.withColumn("row", F.col("rank.row"))
-
-
-def _findings(one: np.ndarray, other: np.ndarray, alignment: Alignment) -> Iterator[tuple]:
-    """Word ranges with a ``seed`` and ``sequels``. A passage has neither, and a seed outside all passages its hash.
-
-    The word beyond either end of a passage has sequels: hashes of the nearest seed with each shingle within reach.
-    """
-    passages, shared = alignment.compare(one, other)
-    size, length, reach = alignment.similarity.shingle_words, alignment.seed_words, alignment.min_words
-    seeds, shingles, is_loose = gram_hashes(one, length), gram_hashes(one, size), np.ones(len(shared), bool)
-    for start, end in passages:
-        yield start, end, None, None
-        is_loose &= (shared < start) | (shared + length > end)
-        for edge, beyond in (start - 1, shingles[: max(start - size + 1, 0)][-reach:]), (end, shingles[end:][:reach]):
-            if len(beyond):
-                yield edge, edge + 1, None, combine(beyond, seeds[shared[abs(shared - edge).argmin()]]).view(np.int64)
-    for place in shared[is_loose]:
-        yield place, place + length, seeds.view(np.int64)[place], None
-
-
-def _outside(places: DataFrame, passages: DataFrame) -> DataFrame:
-    """The places that lie within no passage of their document."""
-    within = F.expr("place.row = passage.row AND place.start >= passage.start AND place.end <= passage.end")
-    return places.alias("place").join(passages.distinct().alias("passage"), within, "anti")
+        comparisons = scratch.keep(_with_representatives(scratch.keep(sequels), scratch).subtract(tried))
+        if comparisons.isEmpty():
+            return found.where("key IS NULL").drop("key")
+        further = scratch.keep(_aligned(comparisons, excerpts, windows))
+        tried, found = tried.union(comparisons), found.union(further)
+        sequels = found.join(further, "key", "semi")
+
+
+def _with_representatives(postings: DataFrame, scratch: Scratch) -> DataFrame:
+    firsts = scratch.keep(postings.groupBy("key").agg(F.min(precedence("start", "end")).alias("first")))
+    later = postings.join(firsts, "key").where("row != first.row")
+    return later.select(*PLACE, *(F.col("first")[own].alias(name) for own, name in zip(PLACE, PARTNER)))
+
+
+def _aligned(comparisons: DataFrame, excerpts: DataFrame, windows: Windows) -> DataFrame:
+    """The rows of ``similar_passages``, and the later excerpts again under the ``key`` of each of their sequels."""
+
+    def align(ours: pa.Array, theirs: pa.Array, *sides: pa.Array) -> list:
+        found, places = Alignments(ours, theirs, windows.similarity, windows.min_words), pa.concat_arrays(sides)
+        excerpt, starts, ends, digests = found.describe(found.passages.reshape(-1, 2))
+        owner, keys = found.sequels(windows.words - windows.similarity.shingle_words)
+        ids, rows, first_bytes, end_bytes = places.take(np.append(excerpt, owner)).flatten()
+        offsets, nothing = first_bytes.to_numpy()[: len(excerpt)], [None] * len(keys)
+        return [
+            ids,
+            rows,
+            np.append(offsets + starts, first_bytes[len(excerpt) :]),
+            np.append(offsets + ends, end_bytes[len(excerpt) :]),
+            digests + nothing,
+            [digests[side ^ 1] for side in range(len(digests))] + nothing,
+            [None] * len(digests) + keys.tolist(),
+        ]
+
+    def side(place: tuple[str, ...], text: str, origin: str) -> DataFrame:
+        documents = Lookup.build(comparisons.select(place[0]).distinct().toDF("row"), ["row"])
+        needed = excerpts.join(F.broadcast(documents.table), "row", "semi") if documents.fits_broadcast else excerpts
+        return needed.select(*PLACE, "text", F.struct("id", *PLACE)).toDF(*place, text, origin)
+
+    paired = comparisons.join(side(PLACE, "ours", "our_place"), list(PLACE))
+    paired = paired.join(side(PARTNER, "theirs", "their_place"), list(PARTNER))
+    kind = excerpts.schema["id"].dataType.simpleString()
+    schema = f"id {kind}, row binary, start int, end int, set_id binary, similar binary, key bigint"
+    return expand(paired.select("ours", "theirs", "our_place", "their_place"), schema, align)

@@ -26,18 +26,23 @@ def combine(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     return mixed
 
 
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` values in a row."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
 def minimum_positions(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every window of ``width`` hashes, where the least upper half lies; the leftmost wins a tie.
 
     The choice depends on the window's content alone, so equal stretches of text choose the same spot.
     """
-    least = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64)
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
-    return (least & 0xFFFFFFFF).view(np.int64)
+    placed = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64)
+    return (sliding_minima(placed, width) & 0xFFFFFFFF).view(np.int64)
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,14 @@
 """Paragraphs that nearly repeat earlier ones go, and nothing else does."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from gangway.llm.paragraphs import Banding, ParagraphRule, dedup_paragraphs
+from gangway.llm import passages
+from gangway.llm.banding import Banding
+from gangway.llm.paragraphs import ParagraphRule, dedup_paragraphs
 from gangway.llm.words import ShingleSets
 from tests.llm import brute_force
 from tests.llm.brute_force import edited, prose, shingles
@@ -83,5 +87,49 @@ def test_edited_passages_go_whole_if_they_are_similar(documents):
     assert [[row.text.encode()[start:end].decode() for start, end in row.removed_spans] for row in result] == gone
 
 
+def test_the_recall_of_edited_passages_against_brute_force(documents):
+    # Later documents paste a part of an earlier variant, so the first holder of a window is often not the closest.
+    chance, variants = random.Random(0), [prose(("source", number), 120, "bb").split() for number in range(12)]
+    while len(variants) < 200:
+        words = chance.choice([own for own in variants if len(own) > 50])
+        words = words[chance.randrange(12) :][: chance.randint(28, 120)]
+        for _ in range(chance.randrange(4)):
+            place = chance.randrange(len(words))
+            words[place : place + chance.randrange(3)] = prose((len(variants), place), chance.randrange(3)).split()
+        variants.append(words)
+    texts = [f"{prose(key, 60, 'cc')} {' '.join(words)} {prose(-key, 60)}" for key, words in enumerate(variants)]
+    expected = {(key, word) for key, own in enumerate(brute_force.repeated_words(texts)) for word in own}
+
+    removed = set()
+    for row in dedup_paragraphs(documents(list(enumerate(texts)))).collect():
+        for span in row.removed_spans:
+            first, last = (row.text.encode()[:edge].count(b" ") for edge in span)
+            removed |= {(row.doc_id, word) for word in range(first, last + 1)}
+    assert len(expected) > 5000
+    assert len(removed & expected) >= 0.95 * len(expected)
+    assert len(removed - expected) <= 0.03 * len(expected)
+
+
+def test_a_sentence_in_every_document_takes_one_comparison_for_each_of_its_few_buckets(documents, monkeypatch):
+    sentence, aligned, compared = prose("notice", 27, "bb"), passages._aligned, []
+
+    def counting(comparisons, *rest):
+        compared.append(comparisons.count())
+        return aligned(comparisons, *rest)
+
+    monkeypatch.setattr(passages, "_aligned", counting)
+    rows = [(key, f"{prose(key, 40)} before{key} {sentence} after{key} {prose(-key, 40, 'cc')}") for key in range(2000)]
+    assert dedup_paragraphs(documents(rows)).where("kept_text = text").count() == 2000
+    assert 1999 <= sum(compared) <= 3 * 1999
+
+
+def test_long_edited_copies_and_periodic_texts_go(documents):
+    long, chant = prose("long", 30_000), "la di da " * 3000
+    copy = edited(long, set(range(150, 29_900, 200)))
+    rows = [(1, long), (2, f"{prose(2, 20_000, 'cc')} {copy}"), (3, chant), (4, f"{prose(4, 40)} {chant}")]
+    kept = {1: long, 2: f"{prose(2, 20_000, 'cc')} ", 3: chant, 4: f"{prose(4, 40)}  "}
+    assert dict(dedup_paragraphs(documents(rows)).select("doc_id", "kept_text").collect()) == kept
+
+
 def test_an_empty_table(documents):
     assert dedup_paragraphs(documents([])).isEmpty()
