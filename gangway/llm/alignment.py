@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from gangway.llm.batches import flat_bytes, offsets_of, owners, ranges, run_starts
+from gangway.llm.batches import as_lists, flat_bytes, offsets_of, owners, ranges, run_starts
 from gangway.llm.linking import Similarity
 from gangway.llm.words import Words, combine, gram_hashes
 
@@ -36,18 +36,21 @@ class Alignments:
         self.runs = self._runs()
         self.passages = self._passages()
 
-    def describe(self, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-        """For spans of words: their excerpt, their first and their end byte in it, and a digest of their words."""
+    def locate(self, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For spans of words: their excerpt, and their first and their end byte in it."""
         first, end = spans.T
-        excerpt = self._excerpt[first]
-        digests = [xxhash.xxh3_128_digest(self._hashes[low:high]) for low, high in spans.tolist()]
-        offset = self._first_bytes[excerpt]
-        return excerpt, self._words.starts[first] - offset, self._words.ends[end - 1] - offset, digests
+        offset = self._first_bytes[excerpt := self._excerpt[first]]
+        return excerpt, self._words.starts[first] - offset, self._words.ends[end - 1] - offset
 
-    def sequels(self, run_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """Our excerpts beside keys for how they go on beyond each passage, and each other run of ``run_words``.
+    def digests(self, spans: np.ndarray) -> list[bytes]:
+        """Sixteen bytes for each span that only the same words share."""
+        return [xxhash.xxh3_128_digest(self._hashes[first:end]) for first, end in spans.tolist()]
 
-        A key joins the last shared shingle with one further out: the nearest few, and each whose hash is the least so
+    def edges(self, run_words: int, margin: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Where our excerpts go on beyond a passage, or beyond another run of ``run_words``.
+
+        Each edge has the span of the next word, the span of ``margin`` words around that, and a list of *sequels*. A
+        sequel joins the last shared shingle with one further out: the nearest few, and each whose hash is the least so
         far, so that two texts which go on alike pick the same ones however long they do so.
         """
         is_inside = np.zeros(len(self._hashes), bool)
@@ -61,8 +64,11 @@ class Alignments:
         places = edges[:, None] + outwards[:, None] * (self._size + steps)
         exists = (places >= self._words.offsets[excerpt]) & (places + self._size <= self._words.offsets[excerpt + 1])
         beyond = self._shingles.take(places, mode="clip")
-        edge, step = np.nonzero(exists & ((steps < CERTAIN_SEQUELS) | (beyond == np.minimum.accumulate(beyond, 1))))
-        return excerpt[edge, 0], combine(self._shingles[edges[edge]], beyond[edge, step]).view(np.int64)
+        chosen = exists & ((steps < CERTAIN_SEQUELS) | (beyond == np.minimum.accumulate(beyond, axis=1)))
+        sequels, goes_on = combine(self._shingles[edges, None], beyond)[chosen].view(np.int64), exists[:, 0]
+        word, excerpt = np.append(first - 1, end)[goes_on, None], excerpt[goes_on]
+        around = np.clip(word + (-margin, margin), self._words.offsets[excerpt], self._words.offsets[excerpt + 1])
+        return word + (0, 1), around, as_lists(sequels, offsets_of(chosen[goes_on].sum(axis=1)))
 
     def _runs(self) -> np.ndarray:
         ours, theirs = self._equal_shingles()
@@ -102,28 +108,32 @@ class Alignments:
     def _verified(self, chain: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """The whole chain if it is similar, and else its longest parts that are."""
         firsts, ends, their_firsts, their_ends = chain.T
-        length = ends[-1] - firsts[0]
-        # A shingle that occurs twice may have met the wrong copy, so no single run settles where their span lies.
-        spans = [(their_firsts[0], their_ends[-1]), (their_firsts.min(), their_ends.max())]
-        spans += [(their_firsts[0], their_firsts[0] + length), (their_ends[-1] - length, their_ends[-1])]
-        for span in dict.fromkeys(spans):
-            if self._is_similar(firsts[0], ends[-1], *span):
-                yield firsts[0], ends[-1], *span
-                return
-        (part, whole), totals, reached = self._ratio, offsets_of(ends - firsts - self._size + 1), -1
-        for head in range(len(chain)):
-            common = totals[head + 1 :] - totals[head]
-            both = ends[head:] - firsts[head] + their_ends[head:] - their_firsts[head] - 2 * (self._size - 1)
-            farthest = head + np.flatnonzero(whole * common >= part * (both - common))[-1]
-            for tail in dict.fromkeys([farthest, head]):
-                match = firsts[head], ends[tail], their_firsts[head], their_ends[tail]
+        (part, whole), overlap, length = self._ratio, self._size - 1, ends[-1] - firsts[0]
+        totals = offsets_of(ends - firsts - overlap)
+        if whole * totals[-1] >= part * (length - overlap):
+            # A shingle that occurs twice may have met the wrong copy, so no single run settles where their span lies.
+            spans = [(their_firsts[0], their_ends[-1]), (their_firsts.min(), their_ends.max())]
+            spans += [(their_firsts[0], their_firsts[0] + length), (their_ends[-1] - length, their_ends[-1])]
+            for span in dict.fromkeys(spans):
+                if self._is_similar(firsts[0], ends[-1], *span):
+                    yield firsts[0], ends[-1], *span
+                    return
+        # By first and by last run, whether a part is similar if none of its shingles repeats.
+        common = totals[1:] - totals[:-1, None]
+        both = ends + their_ends - (firsts + their_firsts + 2 * overlap)[:, None]
+        farthest, reached, runs = (whole * common >= part * (both - common))[:, ::-1].argmax(axis=1), -1, chain.tolist()
+        for head, from_end in enumerate(farthest.tolist()):
+            for tail in len(runs) - 1 - from_end, head:
+                match = runs[head][0], runs[tail][1], runs[head][2], runs[tail][3]
                 if tail > reached and self._is_similar(*match):
                     reached = tail
                     yield match
 
     def _is_similar(self, first: int, end: int, their_first: int, their_end: int) -> bool:
+        if min(end - first, their_end - their_first) < self._min_words:
+            return False
         low, high = self._words.offsets[self._excerpt[first] + self._pairs :][:2]
-        if min(end - first, their_end - their_first) < self._min_words or their_first < low or their_end > high:
+        if their_first < low or their_end > high:
             return False
         (part, whole), spans = self._ratio, ((first, end), (their_first, their_end))
         ours, theirs = (set(self._shingles[start : stop - self._size + 1].tolist()) for start, stop in spans)

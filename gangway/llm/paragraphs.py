@@ -18,7 +18,7 @@ from gangway.llm import spans
 from gangway.llm.banding import Banding
 from gangway.llm.batches import as_lists, expand, flat_bytes, owners
 from gangway.llm.linking import Similarity, link_buckets
-from gangway.llm.passages import PARTNER, PLACE, Windows, precedence, similar_passages, window_comparisons
+from gangway.llm.passages import PLACE, Windows, places_in, precedence, similar_passages, window_comparisons
 from gangway.llm.rows import identity, text_of, with_joined
 from gangway.llm.words import ShingleSets, Words, shingle_runs
 from gangway.operators.components import connected_components, with_root
@@ -95,8 +95,8 @@ def dedup_paragraphs(
             screened = scratch.keep(banding.shared(lines, "key").select(*PLACE).distinct())
             comparisons = scratch.keep(window_comparisons(windows, banding))
         with scratch_space(spark) as comparing:
-            excerpts = comparisons.select(*PLACE).union(comparisons.select(*PARTNER))
-            pieces = comparing.keep(_with_texts(stack_sources(line=screened, excerpt=excerpts), rows, comparing))
+            wanted = stack_sources(line=screened, excerpt=places_in(comparisons))
+            pieces = comparing.keep(_with_texts(wanted, rows, comparing))
             lines = pieces.where("source = 'line'").withColumn("set_id", F.unhex(F.md5("text")))
             passages = similar_passages(comparisons, pieces.where("source = 'excerpt'"), rule.windows, comparing)
             places = scratch.keep(union_all([lines.drop("source", "text"), passages.distinct()]))

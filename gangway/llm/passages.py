@@ -4,8 +4,8 @@ Every window of words that slides along a text is banded like a paragraph. A buc
 each other window is compared with that one alone, so comparisons grow in proportion to a bucket. Only excerpts around
 the colliding windows travel, and ``gangway.llm.alignment`` verifies the whole passage in them.
 
-Two documents may share more with each other than with their representative. So where a match ends, the words beyond it
-form further buckets, which are treated in the same way.
+Two documents may share more with each other than with their representative. So where a match ends in text that
+would stay, the words beyond it form further buckets, and the surroundings of those edges are compared in the same way.
 """
 
 from dataclasses import dataclass
@@ -14,13 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gangway.llm.alignment import Alignments
 from gangway.llm.banding import Banding
-from gangway.llm.batches import expand, owners, ranges
+from gangway.llm.batches import expand, owners, ranges, record_batch
 from gangway.llm.linking import Similarity
 from gangway.llm.words import Words, gram_hashes
-from gangway.operators.lookup import Lookup
 from gangway.scratch import Scratch
 
 # Excerpts begin and end on multiples of so many words, so that a representative has few different ones.
@@ -42,6 +43,11 @@ class Windows:
     words: int
     min_words: int
 
+    @property
+    def margin(self) -> int:
+        """The words that an excerpt has on either side of a collision."""
+        return 2 * self.words
+
     def postings(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """In the order of the texts: each new bucket key, and the first and the last word of an excerpt around it."""
         width = self.words - self.similarity.shingle_words + 1
@@ -54,9 +60,9 @@ class Windows:
         is_due = (keys == np.roll(keys, width, axis=0)) & (place % STRIDE_WORDS == 0)[:, None]
         window, band = np.nonzero(is_new | is_due)
         low, high = words.offsets[owner[window]], words.offsets[owner[window] + 1]
-        stride, margin = low + place[window] // STRIDE_WORDS * STRIDE_WORDS, 2 * self.words
-        last = np.minimum(stride + STRIDE_WORDS + self.words + margin, high) - 1
-        return keys[window, band], np.maximum(stride - margin, low), last
+        stride = low + place[window] // STRIDE_WORDS * STRIDE_WORDS
+        last = np.minimum(stride + STRIDE_WORDS + self.words + self.margin, high) - 1
+        return keys[window, band], np.maximum(stride - self.margin, low), last
 
 
 def precedence(*further: str) -> Column:
@@ -78,15 +84,22 @@ def similar_passages(comparisons: DataFrame, excerpts: DataFrame, windows: Windo
 
     ``excerpts`` has the ``id`` and the ``text`` of every place in the ``comparisons``.
     """
-    tried, found = comparisons, scratch.keep(_aligned(comparisons, excerpts, windows))
-    sequels = scratch.shared(found.where("key IS NOT NULL"), "key")
-    while True:
-        comparisons = scratch.keep(_with_representatives(scratch.keep(sequels), scratch).subtract(tried))
-        if comparisons.isEmpty():
-            return found.where("key IS NULL").drop("key")
-        further = scratch.keep(_aligned(comparisons, excerpts, windows))
-        tried, found = tried.union(comparisons), found.union(further)
-        sequels = found.join(further, "key", "semi")
+    found = scratch.keep(_aligned(comparisons, excerpts, windows))
+    passages, edges = found.where("edge IS NULL"), scratch.keep(_open_edges(found))
+    sequels = scratch.keep(scratch.shared(edges.select("id", *PLACE, F.explode("sequels").alias("key")), "key"))
+    comparisons = scratch.keep(_with_representatives(sequels, scratch).distinct())
+    if not comparisons.isEmpty():
+        wanted = edges.join(places_in(comparisons), list(PLACE), "semi").dropDuplicates(list(PLACE))
+        sources = excerpts.select("row", F.struct("start", "end").alias("excerpt"), "text")
+        text = F.expr("string(substr(binary(text), start - excerpt.start + 1, end - start)) AS text")
+        surroundings = scratch.keep(wanted.join(sources, ["row", "excerpt"]).select("id", *PLACE, text))
+        passages = passages.union(_aligned(comparisons, surroundings, windows).where("edge IS NULL"))
+    return passages.select("id", *PLACE, "set_id", "similar")
+
+
+def places_in(comparisons: DataFrame) -> DataFrame:
+    """The ``PLACE`` of either side."""
+    return comparisons.select(*PLACE).union(comparisons.select(*PARTNER))
 
 
 def _with_representatives(postings: DataFrame, scratch: Scratch) -> DataFrame:
@@ -95,32 +108,39 @@ def _with_representatives(postings: DataFrame, scratch: Scratch) -> DataFrame:
     return later.select(*PLACE, *(F.col("first")[own].alias(name) for own, name in zip(PLACE, PARTNER)))
 
 
+def _open_edges(found: DataFrame) -> DataFrame:
+    """The edges whose next word lies in no passage that its document is going to lose anyway."""
+    sections = f"explode(sequence(start DIV {SECTION_BYTES}, end DIV {SECTION_BYTES})) AS section"
+    lost = found.where("is_later").selectExpr("row AS loser", "start AS low", "end AS high", sections)
+    covers = F.expr(f"row = loser AND edge DIV {SECTION_BYTES} = section AND edge >= low AND edge < high")
+    return found.where("edge IS NOT NULL").join(lost, covers, "anti").select("id", *PLACE, "excerpt", "sequels")
+
+
 def _aligned(comparisons: DataFrame, excerpts: DataFrame, windows: Windows) -> DataFrame:
-    """The rows of ``similar_passages``, and the later excerpts again under the ``key`` of each of their sequels."""
+    """The ``id`` and ``PLACE`` of passages and of the surroundings of edges, each with the columns of its own kind."""
+    kind = excerpts.schema["id"].dataType.simpleString()
+    schema = f"""id {kind}, row binary, start int, end int, set_id binary, similar binary, is_later boolean,
+        edge int, excerpt struct<start: int, end: int>, sequels array<bigint>"""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def align(ours: pa.Array, theirs: pa.Array, *sides: pa.Array) -> list:
         found, places = Alignments(ours, theirs, windows.similarity, windows.min_words), pa.concat_arrays(sides)
-        excerpt, starts, ends, digests = found.describe(found.passages.reshape(-1, 2))
-        owner, keys = found.sequels(windows.words - windows.similarity.shingle_words)
-        ids, rows, first_bytes, end_bytes = places.take(np.append(excerpt, owner)).flatten()
-        offsets, nothing = first_bytes.to_numpy()[: len(excerpt)], [None] * len(keys)
-        return [
-            ids,
-            rows,
-            np.append(offsets + starts, first_bytes[len(excerpt) :]),
-            np.append(offsets + ends, end_bytes[len(excerpt) :]),
-            digests + nothing,
-            [digests[side ^ 1] for side in range(len(digests))] + nothing,
-            [None] * len(digests) + keys.tolist(),
-        ]
-
-    def side(place: tuple[str, ...], text: str, origin: str) -> DataFrame:
-        documents = Lookup.build(comparisons.select(place[0]).distinct().toDF("row"), ["row"])
-        needed = excerpts.join(F.broadcast(documents.table), "row", "semi") if documents.fits_broadcast else excerpts
-        return needed.select(*PLACE, "text", F.struct("id", *PLACE)).toDF(*place, text, origin)
-
-    paired = comparisons.join(side(PLACE, "ours", "our_place"), list(PLACE))
-    paired = paired.join(side(PARTNER, "theirs", "their_place"), list(PARTNER))
-    kind = excerpts.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, row binary, start int, end int, set_id binary, similar binary, key bigint"
+
+        def located(spans: np.ndarray) -> list:
+            excerpt, starts, ends = found.locate(spans)
+            ids, rows, *extent = places.take(excerpt).flatten()
+            offsets = extent[0].to_numpy()
+            return [ids, rows, offsets + starts, offsets + ends, pa.StructArray.from_arrays(extent, ["start", "end"])]
+
+        spans = found.passages.reshape(-1, 2)
+        digests, side = pa.array(found.digests(spans), pa.binary()), np.arange(len(spans))
+        passages = [*located(spans)[:4], digests, digests.take(side ^ 1), side % 2 == 0, *[pa.nulls(len(side))] * 3]
+        word, around, sequels = found.edges(windows.words - windows.similarity.shingle_words, windows.margin)
+        *place, excerpt = located(around)
+        edges = [*place, *[pa.nulls(len(word))] * 3, located(word)[2], excerpt, sequels]
+        return pa.concat_batches([record_batch(passages, fields), record_batch(edges, fields)]).columns
+
+    sides = excerpts.select(*PLACE, "text", F.struct("id", *PLACE))
+    paired = comparisons.join(sides.toDF(*PLACE, "ours", "our_place"), list(PLACE))
+    paired = paired.join(sides.toDF(*PARTNER, "theirs", "their_place"), list(PARTNER))
     return expand(paired.select("ours", "theirs", "our_place", "their_place"), schema, align)
