@@ -21,6 +21,7 @@ from gangway.llm.rows import identity, text_of, unused_name
 from gangway.llm.words import ShingleSets, combine
 from gangway.operators.components import with_root
 from gangway.operators.frames import union_all
+from gangway.operators.lookup import broadcast_if_small
 from gangway.runtime import checkpoint
 from gangway.scratch import Scratch, scratch_space
 
@@ -113,9 +114,9 @@ def jaccard_join(
     The result is exact, up to collisions of 64-bit shingle hashes. The links suffice to connect each group;
     ``every_link`` lists all of them, whose number grows with the square of a group of near copies.
 
-    A null or wordless text links with nothing. A text shorter than a shingle is one shingle. Every input row gets a
-    row, also if it or its key repeats. A null key counts as the greatest. Other columns are ignored, and an empty
-    table gives empty ones.
+    Texts of any length are compared whole. A null or wordless one links with nothing, and one shorter than a shingle is
+    one shingle. Every input row gets a row, also if it or its key repeats. A null key counts as the greatest. Other
+    columns are ignored, and an empty table gives empty ones.
     """
     size = scheme.similarity.shingle_words
     rows = docs.select(text_of(text).alias("text"), identity(key, text).alias("row"), as_column(key).alias("id"))
@@ -127,12 +128,19 @@ def jaccard_join(
     with scratch_space(docs.sparkSession) as scratch:
         schema = f"id {rows.schema['id'].dataType.simpleString()}, row binary, n_shingles bigint, set_id binary"
         members = scratch.keep(expand(rows, schema, describe))
+        examples = scratch.keep(members.groupBy("set_id").agg(F.min("row").alias("example")))
+        copies = members.join(examples, "set_id").where("row != example").select("row").distinct()
+        originals = rows.join(broadcast_if_small(copies), "row", "anti")
 
         def texts_of(wanted: DataFrame) -> DataFrame:
-            examples = members.groupBy("set_id").agg(F.min("row").alias("row")).join(wanted, "set_id")
-            return rows.join(examples, "row").dropDuplicates(["set_id"])
+            needed = broadcast_if_small(examples.join(wanted, "set_id").withColumnRenamed("example", "row"))
+            return rows.join(needed, "row").dropDuplicates(["set_id"])
 
-        postings = union_all(scratch.keep(_postings(rows, scheme, turn, scratch)) for turn in range(scheme.turns))
+        def postings_of(turn: int) -> DataFrame:
+            with scratch_space(docs.sparkSession) as signing:
+                return scratch.keep(_postings(originals, scheme, turn, signing))
+
+        postings = union_all(map(postings_of, range(scheme.turns)))
         links, roots = link_buckets(postings, texts_of, scheme.similarity, scratch, every_link)
         grouped = _with_components(members, roots, scratch).withColumnRenamed("id", key)
         return JaccardJoin(checkpoint(grouped), checkpoint(links))
@@ -146,8 +154,11 @@ def drop_near_duplicates(
     Texts without words all stay, except that rows equal in key and text stay once.
     """
     row = unused_name()
-    firsts = jaccard_join(docs, scheme, key, text).members.where("is_first").select(F.col("row").alias(row))
-    return docs.withColumn(row, identity(key, text)).dropDuplicates([row]).join(firsts.distinct(), row).drop(row)
+    members = jaccard_join(docs, scheme, key, text).members.groupBy(F.col("row").alias(row), "is_first").count()
+    doubtful, keyed = checkpoint(members.where("NOT is_first OR count > 1")), docs.withColumn(row, identity(key, text))
+    certain = keyed.join(broadcast_if_small(doubtful.select(row)), row, "anti")
+    repeated = keyed.join(broadcast_if_small(doubtful.where("is_first").select(row)), row, "semi")
+    return certain.union(repeated.dropDuplicates([row])).drop(row)
 
 
 def _postings(rows: DataFrame, scheme: PartEnum, turn: int, scratch: Scratch) -> DataFrame:
@@ -163,7 +174,7 @@ def _postings(rows: DataFrame, scheme: PartEnum, turn: int, scratch: Scratch) ->
         return [sets.ids().take(owner), *rest]
 
     signed = expand(rows.select("text"), "set_id binary, band int, assured int, signatures array<bigint>", sign)
-    entries = signed.select("set_id", "band", "assured", F.explode("signatures").alias("bucket"))
+    entries = scratch.keep(signed).select("set_id", "band", "assured", F.explode("signatures").alias("bucket"))
     rarest_first = F.sort_array(F.collect_set(F.struct("frequency", "bucket"))).alias("shared")
     sets = scratch.shared(entries, "bucket").groupBy("set_id", "band", "assured").agg(rarest_first)
     useful = F.slice("shared.bucket", 1, F.greatest(F.size("shared") - F.col("assured") + 1, F.lit(0)))
