@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gangway.functions.columns import as_column
 from gangway.llm.batches import as_lists, expand, offsets_of, ranges
 from gangway.llm.linking import Similarity, link_buckets
-from gangway.llm.rows import identity, text_of, unused_name
+from gangway.llm.rows import identity, narrowed, text_of, unused_name
 from gangway.llm.words import ShingleSets, combine
 from gangway.operators.components import with_root
 from gangway.operators.frames import union_all
@@ -133,8 +133,8 @@ def jaccard_join(
         originals = rows.join(broadcast_if_small(copies), "row", "anti")
 
         def texts_of(wanted: DataFrame) -> DataFrame:
-            needed = broadcast_if_small(examples.join(wanted, "set_id").withColumnRenamed("example", "row"))
-            return rows.join(needed, "row").dropDuplicates(["set_id"])
+            needed = scratch.keep(examples.join(wanted, "set_id").withColumnRenamed("example", "row"))
+            return narrowed(rows, needed).join(needed.hint("shuffle_hash"), "row").dropDuplicates(["set_id"])
 
         def postings_of(turn: int) -> DataFrame:
             with scratch_space(docs.sparkSession) as signing:

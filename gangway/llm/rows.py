@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.functions.columns import ColumnLike, as_column
+from gangway.operators.lookup import Lookup
 
 
 def text_of(column: ColumnLike) -> Column:
@@ -27,6 +28,14 @@ def identity(key: ColumnLike, text: ColumnLike) -> Column:
     return F.unhex(F.md5(F.concat(named, F.lit(" "), text_of(text))))
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least those ``rows`` whose ``row`` is in ``wanted``. The others go if its hashes fit a broadcast."""
+    hashes = Lookup.build(wanted.select(F.xxhash64("row").alias("row_hash")), ["row_hash"])
+    if not hashes.fits_broadcast:
+        return rows
+    return rows.join(F.broadcast(hashes.table), F.xxhash64("row") == F.col("row_hash"), "semi")
+
+
 def literal_table(spark: SparkSession, rows: Sequence[tuple], *names: str) -> DataFrame:
     """A few constant rows as a table."""
     literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))

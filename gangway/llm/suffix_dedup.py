@@ -26,10 +26,9 @@ from gangway.functions.columns import as_column
 from gangway.llm import spans
 from gangway.llm.batches import as_objects, expand, flat_bytes, ranges, record_batch, run_starts
 from gangway.llm.deep_shallow import sort_suffixes
-from gangway.llm.rows import identity, text_of, with_joined
+from gangway.llm.rows import identity, narrowed, text_of, with_joined
 from gangway.llm.words import GOLDEN, minimum_positions
 from gangway.operators.frames import union_all
-from gangway.operators.lookup import broadcast_if_small
 from gangway.runtime import checkpoint
 from gangway.scratch import Scratch, scratch_space
 
@@ -68,7 +67,7 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 400, key: str = "doc_id",
 def mark_repeats(docs: DataFrame, lengths: Mapping[str, int], key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with a column for each named length: the spans that ``dedup_substrings`` would remove at that length.
 
-    A long repeat is made of shorter ones, so each length searches only the documents in which the last found enough.
+    A long repeat is made of shorter ones, so a length can skip the documents in which the last found too little.
     """
     if min(lengths.values(), default=0) < 1:
         raise ValueError("a repeat needs at least one byte")
@@ -77,8 +76,8 @@ def mark_repeats(docs: DataFrame, lengths: Mapping[str, int], key: str = "doc_id
     found = _repeated_spans(rows, lengths[shortest])
     table = found.toDF("row", shortest)
     for name in longer:
-        suspects = found.where(f"exists(spans, own -> own.end - own.start >= {lengths[name]})").select("row")
-        found = _repeated_spans(rows.join(broadcast_if_small(suspects), "row", "semi"), lengths[name])
+        suspects = found.where(f"exists(spans, own -> own.end - own.start >= {lengths[name]})")
+        found = _repeated_spans(narrowed(rows, suspects), lengths[name])
         table = checkpoint(table.join(found.toDF("row", name), "row", "left"))
     marked = with_joined(docs, identity(key, text), table)
     return marked.withColumns({name: F.coalesce(as_column(name), spans.no_spans()) for name in lengths})
@@ -148,7 +147,7 @@ def _with_text(places: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFram
     """The pieces with their bytes as ``data``. Of rows that repeat, which no salt could separate, two speak for all."""
     place = F.struct("start", "end", "lead", "bucket", "frequency")
     wanted = scratch.keep(places.groupBy("row").agg(F.collect_set(place).alias("places")))
-    needed = rows.join(broadcast_if_small(wanted.select("row")), "row", "semi")
+    needed = narrowed(rows, wanted)
     distinct = needed.groupBy("row").agg(F.first("data").alias("data"), F.least(F.count("*"), F.lit(2)).alias("copies"))
     cut = F.arrays_zip(F.col("places").alias("place"), spans.text_inside(F.col("data"), F.col("places")).alias("data"))
     each_copy = F.flatten(F.array_repeat(cut, F.col("copies").cast("int")))
