@@ -19,16 +19,16 @@ from gangway.operators.lookup import Lookup, attach
 from gangway.runtime import checkpoint, checkpoint_with_sums
 
 # A hash sets one bit in each quarter of a 64-bit block. With two rows per block, about 0.1% are false positives,
-# besides those that share a block with a text of many copies.
+# besides those that share a block with a text of over a hundred copies.
 BITS_PER_HASH = 4
 ROWS_PER_BLOCK = 2
 MAX_BLOCKS = 1 << 22
 
 # Every run of white space but a single space, which needs no replacing.
 _IRREGULAR_SPACE = r"[\x09-\x0D\x20](?:[\x09-\x0D\x20]+|(?<! ))"
-# A sum of masks cut down to every fourth bit holds sixteen counters. It cannot overflow below eight rows.
-_EVERY_FOURTH_BIT = 0x1111111111111111
-_COUNTABLE_ROWS = 7
+# A sum of masks cut down to every eighth bit holds eight counters. It cannot overflow below 128 rows.
+_EVERY_EIGHTH_BIT = 0x0101010101010101
+_COUNTABLE_ROWS = 127
 
 
 def text_digest(text: ColumnLike) -> Column:
@@ -119,9 +119,9 @@ def _mask(hashed: Column) -> Column:
 def _bits_set_twice(mask: Column) -> Column:
     """An aggregate. In a block with more rows than its counters can take, every bit that is set at all counts."""
     lanes = []
-    for lane in range(4):
-        counters = F.try_sum(F.shiftrightunsigned(mask, lane).bitwiseAND(_EVERY_FOURTH_BIT))
-        above_one = F.shiftright(counters, 1).bitwiseOR(F.shiftright(counters, 2)).bitwiseAND(_EVERY_FOURTH_BIT)
+    for lane in range(8):
+        counters = F.try_sum(F.shiftrightunsigned(mask, lane).bitwiseAND(_EVERY_EIGHTH_BIT))
+        above_one = _any_of(F.shiftright(counters, bit) for bit in range(1, 7)).bitwiseAND(_EVERY_EIGHTH_BIT)
         lanes.append(F.shiftleft(above_one, lane))
     return F.when(F.count("*") > _COUNTABLE_ROWS, F.bit_or(mask)).otherwise(_any_of(lanes))
 

@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from gangway.llm.exact_dedup import MAX_BLOCKS, ROWS_PER_BLOCK, RepeatFilter, drop_exact_duplicates, exact_duplicates
+from gangway.llm.exact_dedup import MAX_BLOCKS, RepeatFilter, drop_exact_duplicates, exact_duplicates
 from tests.llm.brute_force import prose
 from tests.support import assert_rows, column, physical_plan
 
@@ -52,8 +52,7 @@ def test_the_filter_holds_every_repeat_and_lets_nearly_all_other_rows_pass_unshu
     unique, suspects = repeats.split(values, F.col("value"))
     assert unique.count() + suspects.count() == 200_000
     assert unique.join(values.groupBy("value").count().where("count > 1"), "value").isEmpty()
-    crowded_blocks = values.groupBy("value").count().where("count > 5").count()
-    assert suspects.where("id >= 20000").count() < 0.002 * 180_000 + ROWS_PER_BLOCK * crowded_blocks
+    assert suspects.where("id >= 20000").count() < 0.003 * 180_000
     assert "Exchange hash" not in physical_plan(unique)
     assert RepeatFilter.fit(values, F.col("value"), 200_000, max_blocks=64).table.count() == 64
 
@@ -66,5 +65,11 @@ def test_a_text_in_a_third_of_all_rows_is_spread_over_the_tasks(spark):
     assert sum(sizes) == 10_000 and max(sizes) < 3000
 
 
+def test_no_number_of_copies_overflows_the_counters(spark):
+    values = spark.range(2, 600).selectExpr("explode(array_repeat(id, int(id))) AS value")
+    unique, _ = RepeatFilter.fit(values, F.col("value"), values.count()).split(values, F.col("value"))
+    assert unique.isEmpty()
+
+
 def test_an_empty_table(documents):
     assert exact_duplicates(documents([])).collect() == drop_exact_duplicates(documents([])).collect() == []
