@@ -1,8 +1,8 @@
 """A text classifier, for toxicity and the like: FTRL-proximal logistic regression (McMahan et al., 2013).
 
 Features are hashed word n-grams and skip-grams. Each coordinate has its own learning rate, so a rare insult is learned
-from a few examples, and the L1 penalty leaves nearly all weights at exactly zero. In every epoch, shards of the
-examples learn online from the same state, and Spark averages their changes.
+from a few examples, and the L1 penalty leaves nearly all weights at exactly zero. The examples are hashed once and
+stored in shards. In every epoch, the shards learn online from the same state, and Spark averages their changes.
 """
 
 import math
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.columns import as_column
-from gangway.llm.batches import Kernel, as_lists, owners, slices, tally, with_computed
+from gangway.llm.batches import Kernel, as_lists, expand, owners, tally, with_computed
 from gangway.llm.rows import text_of
 from gangway.llm.words import Words, combine, gram_hashes
 from gangway.runtime import checkpoint
@@ -36,6 +36,9 @@ _INTERCEPT_VALUE = 0.1
 # Texts are scaled as if they had this many more features, or the words of short ones would be learned by heart.
 _DAMPING = 500
 
+_HASHED_EXAMPLES = "labels array<double>, offsets array<bigint>, steps binary"
+_CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class HashedGrams:
@@ -71,9 +74,7 @@ class HashedGrams:
             entries.append((first | (values >> 64 - self.bits).view(np.int64))[first == owner[reach:]])
         pairs, _ = tally(np.concatenate(entries))
         offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
-        values = np.repeat((np.diff(offsets) + _DAMPING) ** -0.5, np.diff(offsets))
-        values[offsets[1:] - 1] = _INTERCEPT_VALUE
-        return pairs & 0xFFFFFFFF, values, offsets
+        return pairs & 0xFFFFFFFF, _values(offsets), offsets
 
 
 @dataclass(frozen=True)
@@ -155,10 +156,11 @@ def fit_text_classifier(
         chosen = scratch.keep(_sample(labels.select(as_column(key), as_column(label)), learner.max_examples))
         texts = docs.select(as_column(key).alias("id"), text_of(text).alias("text")).join(F.broadcast(chosen), "id")
         dealt = texts.repartition(max(1, math.ceil(chosen.count() / EXAMPLES_PER_SHARD)), "id").distinct()
-        shards = checkpoint(dealt.sortWithinPartitions(F.xxhash64("id", "text")).select("text", "label"))
+        examples = dealt.sortWithinPartitions(F.xxhash64("id", "text")).select("text", "label")
+        shards = checkpoint(expand(examples, _HASHED_EXAMPLES, partial(_packed, features)))
         for _ in range(learner.epochs):
             shared = context.broadcast(state)
-            learn = partial(_learn_shard, learner=learner, features=features, shared=shared)
+            learn = partial(_learn_shard, learner=learner, shared=shared)
             changes = shards.mapInArrow(learn, "block int, places array<int>, changes array<float>")
             means = changes.groupBy("block").applyInArrow(_average_block, "block int, change array<float>").toArrow()
             shared.destroy()
@@ -176,16 +178,36 @@ def _sample(labels: DataFrame, limit: int) -> DataFrame:
     return distinct.where(draw * distinct.count() <= 2 * limit).orderBy(draw, "id").limit(limit)
 
 
-def _learn_shard(
-    batches: Iterator[pa.RecordBatch], learner: Ftrl, features: HashedGrams, shared: Broadcast
-) -> Iterator[pa.RecordBatch]:
+def _values(offsets: np.ndarray) -> np.ndarray:
+    values = np.repeat((np.diff(offsets) + _DAMPING) ** -0.5, np.diff(offsets))
+    values[offsets[1:] - 1] = _INTERCEPT_VALUE
+    return values
+
+
+def _packed(features: HashedGrams, texts: pa.Array, labels: pa.Array) -> list:
+    """Some examples as one row. A text's coordinates rise in small steps, whose higher bytes compress well."""
+    coordinates, _, offsets = features.vectors(texts)
+    planes = np.diff(coordinates, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return [[labels.to_numpy()], [offsets], [pa.compress(planes.tobytes(), _CODEC, asbytes=True)]]
+
+
+def _unpacked(row: pa.StructScalar) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """The coordinates, values and label of each example in a row. The step down to the next text wraps around."""
+    offsets = row["offsets"].values.to_numpy()
+    planes = np.frombuffer(pa.decompress(row["steps"].as_buffer(), 4 * offsets[-1], _CODEC), np.uint8).reshape(4, -1)
+    coordinates = np.column_stack(planes).view("<u4").cumsum(dtype=np.uint32).astype(np.int64)
+    values = _values(offsets)
+    for (start, end), label in zip(pairwise(offsets.tolist()), row["labels"].as_py()):
+        yield coordinates[start:end], values[start:end], label
+
+
+def _learn_shard(batches: Iterator[pa.RecordBatch], learner: Ftrl, shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """One pass over a shard. Yields a row for every block of coordinates, with the changes inside it."""
     state = shared.value.copy()
     for batch in batches:
-        for texts, labels in slices(batch.columns):
-            coordinates, values, offsets = features.vectors(texts)
-            for (start, end), label in zip(pairwise(offsets.tolist()), labels.to_pylist()):
-                learner.update(state, coordinates[start:end], values[start:end], label)
+        for row in batch.to_struct_array():
+            for example in _unpacked(row):
+                learner.update(state, *example)
     state -= shared.value
     if len(changed := np.flatnonzero(state.any(axis=1))):
         cuts = np.searchsorted(changed, np.arange(0, len(state) + COORDINATES_PER_BLOCK, COORDINATES_PER_BLOCK))
