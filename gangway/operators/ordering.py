@@ -23,6 +23,8 @@ BLOCKS_PER_PARTITION = 4
 # Fewer rows than this are not worth a task of their own.
 MIN_ROWS_PER_BLOCK = 100_000
 SAMPLED_ROWS_PER_BLOCK = 200
+# No task sees a group's rims of more than this many blocks, or spans of blocks.
+FAN_IN = 1024
 
 
 @dataclass(frozen=True)
@@ -99,13 +101,37 @@ def margins(df: DataFrame, by: Sequence[str], value: str, reach: int, last_block
     """Copies of rows for other blocks, such that each block sees ``reach`` more values of each group on either side.
 
     A sparse group may have to look across many blocks. Equal values count once towards ``reach``.
+
+    Only a block's rims, its ``reach`` outermost values, can be wanted elsewhere. They meet in spans of ``FAN_IN``
+    blocks, the rims of those in wider spans, and so on. A task's rows therefore do not grow with the number of blocks.
     """
     block = Window.partitionBy(*by, BLOCK)
     depth = F.least(F.dense_rank().over(block.orderBy(value)), F.dense_rank().over(block.orderBy(F.desc(value))))
-    rims = df.withColumn("_depth", depth).where(F.col("_depth") <= reach)
-    placed = rims.withColumn("_place", F.dense_rank().over(Window.partitionBy(*by).orderBy(value)))
-    line = Window.partitionBy(*by).orderBy("_place")
-    lowest = F.coalesce(F.min(BLOCK).over(line.rangeBetween(-reach, -reach)), F.lit(0))
-    highest = F.coalesce(F.max(BLOCK).over(line.rangeBetween(reach, reach)), F.lit(last_block))
-    targets = placed.withColumn("_targets", F.array_remove(F.sequence(lowest, highest), F.col(BLOCK)))
+    unknown = dict.fromkeys(["_lowest", "_highest"], F.lit(None).cast("int"))
+    rims, width = df.withColumn("_depth", depth).where(F.col("_depth") <= reach).withColumns(unknown), 1
+    while width <= last_block:
+        width *= FAN_IN
+        rims = _with_farthest_blocks(rims, by, value, reach, width, is_whole=width > last_block)
+    wanting = F.sequence(F.coalesce("_lowest", F.lit(0)), F.coalesce("_highest", F.lit(last_block)))
+    targets = rims.withColumn("_targets", F.array_remove(wanting, F.col(BLOCK)))
     return targets.withColumn(BLOCK, F.explode("_targets")).select(*df.columns)
+
+
+def _with_farthest_blocks(
+    rims: DataFrame, by: Sequence[str], value: str, reach: int, width: int, is_whole: bool
+) -> DataFrame:
+    """Fill in ``_lowest`` and ``_highest``, the blocks of the values ``reach`` places away, within spans of ``width``.
+
+    The rows that still lack one of them are the rims of the narrower spans. All others stay with their own block.
+    """
+    span = F.expr(f"if(_lowest IS NULL OR _highest IS NULL, {BLOCK} DIV {width}, -1 - {BLOCK})")
+    within = Window.partitionBy(*by, "_span")
+    placed = rims.withColumn("_span", span).withColumn("_place", F.dense_rank().over(within.orderBy(value)))
+    line = within.orderBy("_place")
+    lowest = F.min(BLOCK).over(line.rangeBetween(-reach, -reach))
+    highest = F.max(BLOCK).over(line.rangeBetween(reach, reach))
+    if not is_whole:
+        # A span's first and last values may run on into the next span, so their blocks are not final.
+        lowest = F.when(F.col("_place") - reach > 1, lowest)
+        highest = F.when(F.col("_place") + reach < F.max("_place").over(within), highest)
+    return placed.withColumns({"_lowest": F.coalesce("_lowest", lowest), "_highest": F.coalesce("_highest", highest)})

@@ -67,6 +67,7 @@ def frame(spark: SparkSession) -> Callable[[str, list], DataFrame]:
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Lowers every size limit, so that small tables take the paths meant for very large ones."""
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_BLOCK", 5)
+    monkeypatch.setattr(ordering, "FAN_IN", 8)
     monkeypatch.setattr(neighbours, "POINTS_PER_BLOCK", 15)
     monkeypatch.setattr(selection, "BUCKETS_PER_LOG_UNIT", 1)
     monkeypatch.setattr(selection, "BUCKETS_PER_DIVISION", 20)

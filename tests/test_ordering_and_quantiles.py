@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gangway.operators import selection
+from gangway.operators import ordering, selection
 from gangway.operators.binning import approx_quantile_bins, quantile_bins
 from gangway.operators.ordering import BLOCK, Blocks, margins, running_totals
 from gangway.operators.quantiles import group_medians, quantiles
@@ -47,6 +47,31 @@ def test_margins_reach_across_empty_blocks(frame):
     assert_rows(margins(rows, [], "x", 2, last_block=3), [*upwards, (31, 0), (31, 1), (31, 2)])
 
 
+@pytest.mark.parametrize(("fan_in", "reach"), [(2, 1), (3, 3), (5, 2), (1024, 3)])
+def test_margins_are_the_same_through_any_number_of_spans(frame, monkeypatch, fan_in, reach):
+    """A dense, a sparse and a null group, a group of one row, and equal values; the outermost blocks are empty."""
+    monkeypatch.setattr(ordering, "FAN_IN", fan_in)
+    rng, sizes = np.random.default_rng(fan_in), {"dense": 400, "sparse": 12, None: 40, "lone": 1}
+    drawn = [(group, int(x)) for group, size in sizes.items() for x in rng.integers(10, 250, size)]
+    rows = [(key, group, x, x // 10) for key, (group, x) in enumerate(drawn)]
+    expected = []
+    for group in sizes:
+        values = sorted({x for own, x in drawn if own == group})
+        for block in range(26):
+            seen = [x for x in values if x // 10 < block][-reach:] + [x for x in values if x // 10 > block][:reach]
+            expected += [(key, own, x, block) for key, own, x, _ in rows if own == group and x in seen]
+    table = frame(f"key int, g string, x int, {BLOCK} int", rows)
+    assert_rows(margins(table, ["g"], "x", reach, last_block=25), expected)
+
+
+def test_spans_do_not_change_the_margins_of_ties_that_run_across_blocks(frame, monkeypatch):
+    values = sorted([*np.random.default_rng(0).integers(0, 40, 70).tolist(), *[20] * 38])
+    table = frame(f"key int, g int, x int, {BLOCK} int", [(key, key % 2, x, key // 4) for key, x in enumerate(values)])
+    in_one_span = margins(table, ["g"], "x", 2, last_block=26)
+    monkeypatch.setattr(ordering, "FAN_IN", 3)
+    assert sorted(margins(table, ["g"], "x", 2, last_block=26).collect()) == sorted(in_one_span.collect())
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 3000])
 @pytest.mark.usefixtures("as_if_huge")
 def test_quantiles_equal_numpy(frame, size):
