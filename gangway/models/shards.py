@@ -123,9 +123,9 @@ class Shards:
         scored = self.stored.mapInArrow(on_shard, f"key {key_type}, {FOLD} int, label float, probability double")
         return scored.withColumn("label", F.col("label").cast("int"))
 
-    def expand(self, work: Callable[[Iterator[Chunk]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-        """The rows that ``work`` makes of every shard's chunks."""
-        return self.chunks.mapInArrow(lambda batches: work(_chunks_in(batches)), schema)
+    def expand(self, work: Callable[[Iterator[Chunk]], Iterator[pa.RecordBatch]], schema: str, tasks: int) -> DataFrame:
+        """The rows that ``work`` makes of all chunks, in at most so many ``tasks`` that each take whole shards."""
+        return self.chunks.coalesce(tasks).mapInArrow(lambda batches: work(_chunks_in(batches)), schema)
 
     def first_features(self, chunks: int) -> np.ndarray:
         """The feature matrix of the first few chunks, each of which has at most ``ROWS_PER_STRETCH`` rows."""
