@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gangway.operators.encoders import OneHotLevels, RobustScaler, TargetCodes, target_encode_out_of_fold
 from gangway.operators.feature_encoder import ColumnRoles, FeatureEncoder, FeatureEncoderModel
 from gangway.operators.frames import distinct_names, preview, rename_features, select_features
-from tests.support import assert_rows, assert_same_rows, by_key, column
+from tests.support import assert_rows, assert_same_rows, by_key, column, physical_plan
 
 ROLES = ColumnRoles("key", "y", numeric=["x"], one_hot=["colour"], target=["shop"], passthrough=["flag"])
 
@@ -105,3 +105,11 @@ def test_selecting_renaming_and_previewing(table):
 
 def test_names_that_differ_only_by_case_are_made_distinct():
     assert distinct_names(["a", "A", "a~2", "b"]) == ["a", "A~2", "a~2~2", "b"]
+
+
+@pytest.mark.parametrize(("size", "copied"), [(1, False), (64, False), (65, True)])
+def test_indicators_of_few_levels_are_not_copied_twice(spark, size, copied):
+    levels = OneHotLevels({"id": [str(level) for level in range(size)]})
+    encoded = levels.transform(spark.range(size + 1))
+    assert by_key(encoded, "id", "indicators") == dict(enumerate(np.eye(size + 1, size, dtype=int).tolist()))
+    assert ("slice(" in physical_plan(encoded)) == copied
