@@ -42,3 +42,19 @@ def test_networks_that_share_a_workspace_keep_their_own_gradients(shape):
         workspace.weights[:] = network.weights
         actual = workspace.gradient(networks.with_ones(features, np.float64), targets, shares, 0.3, 0.2)
         np.testing.assert_allclose(actual, network.gradient(features, targets, shares, 0.3, 0.2), rtol=0, atol=1e-11)
+
+
+def test_wide_layers_are_multiplied_in_small_parts(monkeypatch):
+    rng, sizes, matmul = np.random.default_rng(0), [], np.matmul
+    network = random_network(Architecture.sequential(128, 64, 32), rng)
+    features, targets = rng.normal(size=(256, INPUTS)), rng.random(256)
+
+    def noting_size(left, right, out):
+        sizes.append(len(left) * right.size)
+        return matmul(left, right, out=out)
+
+    monkeypatch.setattr(np, "matmul", noting_size)
+    workspace = networks.Workspace(network, np.float64, 256)
+    actual = workspace.gradient(networks.with_ones(features, np.float64), targets, targets, 0, 0)
+    np.testing.assert_allclose(actual, network.gradient(features, targets, targets, 0, 0), rtol=0, atol=1e-11)
+    assert max(sizes) <= 1_000_000
