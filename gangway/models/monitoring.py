@@ -20,10 +20,12 @@ class SplitMetrics(NamedTuple):
 
 
 def tally(logits: np.ndarray, labels: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The summed loss, followed by row counts by label and prediction."""
-    logits = logits.astype(np.float64)
+    """The summed loss, followed by row counts by label and prediction. Several networks' logits give a row each."""
+    predicted, positive, logits = logits > 0, labels > 0, logits.astype(np.float64)
     losses = np.maximum(logits, 0) + np.log1p(np.exp(-np.abs(logits))) - targets * logits
-    return np.append(losses.sum(), np.bincount(2 * labels.astype(np.intp) + (logits > 0), minlength=4))
+    tp, positives = (predicted & positive).sum(axis=-1), np.count_nonzero(positive)
+    fp = predicted.sum(axis=-1) - tp
+    return np.array([losses.sum(axis=-1), len(labels) - positives - fp, fp, positives - tp, tp]).T
 
 
 def read_tally(totals: np.ndarray) -> SplitMetrics | None:

@@ -1,8 +1,9 @@
 """The arithmetic of a feed-forward network on one batch of rows. ``gangway.models.training`` distributes it."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,9 @@ _FEW_ROWS = 48
 _SMALL_PRODUCT = 1_000_000
 _CACHE_LINE = 64
 
+# A NumPy function together with the buffers that it reads and writes.
+Call = Callable[[], object]
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -128,107 +132,170 @@ def with_ones(features: np.ndarray, dtype: np.dtype = np.float32) -> np.ndarray:
     return inputs
 
 
-class _Junction(NamedTuple):
-    """What one layer reads from others: per row their outputs side by side, a one, and padding to whole cache lines.
+class _Layer(NamedTuple):
+    """A layer's weights and their slopes, and where it reads and writes a batch.
 
-    ``inputs`` is ``padded`` without the padding, and ``units`` also without the one. ``transposed`` has room for the
-    layer's kernel.
+    ``junction`` is what it reads from other layers: per row their outputs side by side, a one unless the layer is the
+    last, and padding to whole cache lines. ``inputs`` is that without the padding, or else the features.
+    ``transposed`` has room for the kernel.
     """
 
-    padded: np.ndarray
-    inputs: np.ndarray
-    units: np.ndarray
-    active: np.ndarray
-    zeros: np.ndarray
-    transposed: np.ndarray
-
-
-class _Layer(NamedTuple):
-    """A layer's weights, their slopes, where it writes, and what it reads unless that is the features."""
-
     matrix: np.ndarray
     slopes: np.ndarray
+    inputs: np.ndarray
     outputs: np.ndarray
-    junction: _Junction | None
+    junction: np.ndarray | None
+    transposed: np.ndarray | None
 
-    def first(self, rows: int) -> "_Layer":
-        """The same buffers, cut to so many rows."""
-        cut = self.junction and _Junction(*(own[:rows] for own in self.junction[:-1]), self.junction.transposed)
-        return _Layer(self.matrix, self.slopes, self.outputs[:rows], cut)
+
+class _Batch(NamedTuple):
+    """The calls that lead from ``inputs`` to ``logits``, and back from residuals in the place of those."""
+
+    inputs: np.ndarray
+    logits: np.ndarray
+    forward: list[Call]
+    backward: list[Call]
 
 
 class Workspace:
     """Buffers for taking batches of up to ``rows`` rows, as ``with_ones`` gives them, through networks of one shape.
 
-    On small batches, making arrays costs more than the arithmetic, so all are made once. ``weights`` starts as a copy
-    of the network's, and may be changed in place or overwritten with another network's.
+    On small batches, making arrays and views costs more than the arithmetic, so all are made once. ``weights`` starts
+    as a copy of the network's, and may be changed in place or overwritten with another network's.
+
+    A ``stack`` of so many networks shares every NumPy call, and each gets the very numbers it would get alone. The
+    weights, the results and the arrays given to ``gradient`` then have a first axis for the networks.
     """
 
-    def __init__(self, network: Network, dtype: np.dtype = np.float32, rows: int = ROWS_PER_BLOCK) -> None:
-        shape, rows = (network.architecture, network.inputs), max(rows, ROWS_PER_BLOCK)
-        self.weights, self._gradient = (_aligned_zeros(network.weights.shape, dtype) for _ in range(2))
+    def __init__(
+        self, network: Network, dtype: np.dtype = np.float32, rows: int = ROWS_PER_BLOCK, stack: int | None = None
+    ) -> None:
+        self._shape, self._stack = (network.architecture, network.inputs), (stack,) if stack else ()
+        self.weights, self.slopes = (aligned_zeros((*self._stack, len(network.weights)), dtype) for _ in range(2))
         self.weights[:] = network.weights
-        self._network = Network(*shape, self.weights)
-        wiring, matrices = network.architecture.layers(), _matrices(*shape, self.weights)
-        per_line = _CACHE_LINE // self.weights.itemsize
-        readers = [place for place, (sources, _) in enumerate(wiring) if sources != [0]]
-        widths = {place: per_line * math.ceil(len(matrices[place]) / per_line) for place in readers}
-        zeros = _aligned_zeros((rows * max(widths.values()),), dtype)
-        outputs, junctions = {len(wiring) - 1: np.zeros((rows, 1), dtype)}, {}
-        for place, width in widths.items():
-            (sources, units), padded, stop = wiring[place], _aligned_zeros((rows, width), dtype), 0
+        rows, per_line = max(rows, ROWS_PER_BLOCK) * (stack or 1), _CACHE_LINE // self.weights.itemsize
+        wiring, self._features = network.architecture.layers(), aligned_zeros((rows, network.inputs + 1), dtype)
+        # NumPy is slow to multiply a single column by a row, so the logits get a second column, which stays zero.
+        inputs, outputs, junctions = {}, {len(wiring) - 1: aligned_zeros((2, rows), dtype).T}, {}
+        for place, ((sources, units), (fan_in, _)) in enumerate(zip(wiring, _kernel_shapes(*self._shape))):
+            if sources == [0]:
+                continue
+            used, columns = (fan_in, 2) if place == len(wiring) - 1 else (fan_in + 1, units)
+            junction, stop = aligned_zeros((rows, per_line * math.ceil(used / per_line)), dtype), 0
             for source in sources:
                 start, stop = stop, stop + wiring[source - 1][1]
-                outputs[source - 1] = padded[:, start:stop]
-            padded[:, stop] = 1
-            spare = padded > 0, zeros[: padded.size].reshape(rows, width), _aligned_zeros((units, width), dtype)
-            junctions[place] = _Junction(padded, padded[:, : stop + 1], padded[:, :stop], *spare)
-        pairs = enumerate(zip(matrices, _matrices(*shape, self._gradient)))
-        self._whole = [_Layer(*pair, outputs[place], junctions.get(place)) for place, pair in pairs]
-        self._cut: dict[int, list[_Layer]] = {}
+                outputs[source - 1] = junction[:, start:stop]
+            junction[:, fan_in:used] = 1
+            transposed = aligned_zeros((*self._stack, columns, junction.shape[1]), dtype)[..., :fan_in]
+            inputs[place], junctions[place] = junction[:, :used], (junction, transposed)
+        pairs = enumerate(zip(_matrices(*self._shape, self.weights), _matrices(*self._shape, self.slopes)))
+        self._whole = [
+            _Layer(*pair, inputs.get(place, self._features), outputs[place], *junctions.get(place, (None, None)))
+            for place, pair in pairs
+        ]
+        largest = max(junction.size for junction, _ in junctions.values())
+        self._zeros, self._active = aligned_zeros((largest // (stack or 1),), dtype), aligned_zeros((largest,), bool)
+        self._to_score: dict[int, _Batch] = {}
+        self._to_learn: dict[int, _Batch] = {}
 
     def logits(self, inputs: np.ndarray) -> np.ndarray:
-        """The log-odds of each of any number of rows."""
-        logits = np.empty(len(inputs), self.weights.dtype)
+        """The log-odds of each of any number of rows. All networks of a stack read the same rows."""
+        logits = np.empty((*self._stack, len(inputs)), self.weights.dtype)
         for start in range(0, len(inputs), ROWS_PER_BLOCK):
             block = inputs[start : start + ROWS_PER_BLOCK]
-            logits[start : start + ROWS_PER_BLOCK] = _forward(block, self._layers(len(block)))
+            batch = self._scoring(len(block))
+            batch.inputs[...] = block
+            run_all(batch.forward)
+            logits[..., start : start + ROWS_PER_BLOCK] = batch.logits
+        logits += self.weights[..., -1:]
         return logits
 
+    def room_for(self, rows: int) -> np.ndarray:
+        """Where to put the inputs of a batch so that ``gradient`` need not copy them."""
+        return self._learning(rows).inputs
+
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, shares: np.ndarray, l1: float, l2: float) -> np.ndarray:
-        """See ``Network.gradient``. The next call may overwrite the result.
-
-        On the way back, each layer's errors take the place of its outputs, so that fewer buffers compete for the cache.
-        """
-        if len(inputs) < _FEW_ROWS:
-            return self._network.gradient(inputs[:, :-1].copy(), targets, shares, l1, l2)
-        layers = self._layers(len(inputs))
-        residuals = layers[-1].outputs
-        np.multiply(sigmoid(_forward(inputs, layers)) - targets, shares, out=residuals[:, 0])
-        for matrix, slopes, errors, junction in reversed(layers):
-            kernel = matrix[:-1]
-            if errors is residuals:
-                np.matmul(junction.units.T, errors, out=slopes[:-1])
-                np.add.reduce(errors, out=slopes[-1])
-            else:
-                _multiply((junction.inputs if junction else inputs).T, errors, slopes)
-            if junction:
-                padded, _, units, active, _, transposed = junction
-                np.greater(padded, 0, out=active)
-                transposed[:, : len(kernel)] = kernel.T
-                if errors is residuals:
-                    np.dot(errors, transposed, out=padded)
-                else:
-                    _multiply(errors, transposed[:, : len(kernel)], units)
-                padded *= active
-            if l1 or l2:
-                slopes[:-1] += l1 * np.sign(kernel) + 2 * l2 * kernel
-        return self._gradient
+        """See ``Network.gradient``. The result is ``slopes``, which the next call overwrites."""
+        if inputs.shape[-2] < _FEW_ROWS:
+            for own in np.ndindex(self._stack):
+                network, features = Network(*self._shape, self.weights[own]), inputs[own][:, :-1].copy()
+                self.slopes[own] = network.gradient(features, targets[own], shares[own], l1, l2)
+            return self.slopes
+        room, residuals, forward, backward = self._learning(inputs.shape[-2])
+        if inputs is not room:
+            room[...] = inputs
+        run_all(forward)
+        residuals -= targets
+        residuals *= shares
+        run_all(backward)
+        if l1 or l2:
+            self._penalise(l1, l2)
+        return self.slopes
+
+    def _penalise(self, l1: float, l2: float) -> None:
+        for layer in self._whole:
+            kernel = layer.matrix[..., :-1, :]
+            layer.slopes[..., :-1, :] += l1 * np.sign(kernel) + 2 * l2 * kernel
+
+    def _scoring(self, rows: int) -> _Batch:
+        """Forward only, and short of the last bias."""
+        if rows not in self._to_score:
+            features, layers = self._features[:rows], self._layers(rows)
+            layers = [layer._replace(inputs=features) if layer.junction is None else layer for layer in layers]
+            self._to_score[rows] = _Batch(features, layers[-1].outputs[..., 0], list(self._forward(layers)), [])
+        return self._to_score[rows]
+
+    def _learning(self, rows: int) -> _Batch:
+        """Forward as far as the probabilities, by the steps of ``sigmoid``, and backward."""
+        if rows not in self._to_learn:
+            layers, half = self._layers(rows), np.array(0.5, self.weights.dtype)
+            logits = layers[-1].outputs[..., 0]
+            halve = partial(np.multiply, logits, half, logits)
+            forward = [*self._forward(layers), partial(np.add, logits, self.weights[..., -1:], logits)]
+            forward += [halve, partial(np.tanh, logits, logits), halve, partial(np.add, logits, half, logits)]
+            self._to_learn[rows] = _Batch(layers[0].inputs, logits, forward, list(self._backward(layers)))
+        return self._to_learn[rows]
 
     def _layers(self, rows: int) -> list[_Layer]:
-        if rows not in self._cut:
-            self._cut[rows] = [layer.first(rows) for layer in self._whole]
-        return self._cut[rows]
+        """The buffers cut to so many rows per network, which follow one another without a gap."""
+        shape, total = (*self._stack, rows, -1), math.prod(self._stack) * rows
+        return [
+            _Layer(matrix, slopes, *(own if own is None else own[:total].reshape(shape) for own in by_row), transposed)
+            for matrix, slopes, *by_row, transposed in self._whole
+        ]
+
+    def _forward(self, layers: list[_Layer]) -> Iterator[Call]:
+        for layer in layers:
+            if layer.junction is not None:
+                # NumPy compares with an array of zeros several times faster than with the number.
+                values = layer.junction.reshape(*self._stack, -1)
+                yield partial(np.maximum, values, self._zeros[: values.shape[-1]], out=values)
+            if layer is layers[-1]:
+                yield partial(np.matmul, layer.inputs, layer.matrix[..., :-1, :], layer.outputs[..., :1])
+            else:
+                yield from _products(layer.inputs, layer.matrix, layer.outputs)
+
+    def _backward(self, layers: list[_Layer]) -> Iterator[Call]:
+        """Each layer's errors take the place of its outputs, so that fewer buffers compete for the cache."""
+        zero = np.zeros((), self.weights.dtype)
+        for matrix, slopes, inputs, errors, junction, transposed in reversed(layers):
+            if errors is layers[-1].outputs:
+                yield partial(np.matmul, inputs.mT, errors[..., :1], slopes[..., :-1, :])
+                yield partial(np.add.reduce, errors[..., 0], -1, None, slopes[..., -1, 0])
+            else:
+                yield from _products(inputs.mT, errors, slopes)
+            if junction is not None:
+                kernel, values, active = matrix[..., :-1, :], junction.reshape(-1), self._active[: junction.size]
+                yield partial(np.greater, values, zero, active)
+                yield partial(np.copyto, transposed[..., : kernel.shape[-1], :], kernel.mT)
+                yield from _products(errors, transposed, junction[..., : kernel.shape[-2]])
+                yield partial(np.multiply, values, active.view(np.uint8), values)
+
+
+def run_all(calls: Iterable[Call]) -> None:
+    """Make the calls in order."""
+    for call in calls:
+        call()
 
 
 def workspaces_for(networks: Sequence[Network], dtype: np.dtype, rows: int = ROWS_PER_BLOCK) -> list[Workspace]:
@@ -238,17 +305,12 @@ def workspaces_for(networks: Sequence[Network], dtype: np.dtype, rows: int = ROW
     return [shared[network.architecture, network.inputs] for network in networks]
 
 
-def _forward(inputs: np.ndarray, layers: list[_Layer]) -> np.ndarray:
-    *hidden, last = layers
-    for matrix, _, outputs, junction in hidden:
-        _multiply(_rectified(junction).inputs if junction else inputs, matrix, outputs)
-    return np.matmul(_rectified(last.junction).units, last.matrix[:-1], out=last.outputs)[:, 0] + last.matrix[-1]
-
-
-def _rectified(junction: _Junction) -> _Junction:
-    # NumPy compares with an array of zeros several times faster than with the number.
-    np.maximum(junction.padded, junction.zeros, out=junction.padded)
-    return junction
+def aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that start at the beginning of a cache line."""
+    size = math.prod(shape) * np.dtype(dtype).itemsize
+    memory = np.zeros(size + _CACHE_LINE, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE
+    return memory[start : start + size].view(dtype).reshape(shape)
 
 
 def _kernel_shapes(architecture: Architecture, inputs: int) -> list[tuple[int, int]]:
@@ -262,27 +324,19 @@ def _joined(outputs: list[np.ndarray], sources: list[int]) -> np.ndarray:
 
 
 def _matrices(architecture: Architecture, inputs: int, flat: np.ndarray) -> list[np.ndarray]:
-    """Each layer's part of a flat vector, as a view with the kernel above the bias."""
-    matrices, start = [], 0
+    """Each layer's part of a flat vector, or of a stack of them, as a view with the kernel above the bias."""
+    matrices, stop = [], 0
     for fan_in, units in _kernel_shapes(architecture, inputs):
-        matrices.append(flat[start : start + (fan_in + 1) * units].reshape(fan_in + 1, units))
-        start += matrices[-1].size
+        start, stop = stop, stop + (fan_in + 1) * units
+        matrices.append(flat[..., start:stop].reshape(*flat.shape[:-1], fan_in + 1, units))
     return matrices
 
 
-def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
-    size = math.prod(shape) * np.dtype(dtype).itemsize
-    memory = np.zeros(size + _CACHE_LINE, np.uint8)
-    start = -memory.ctypes.data % _CACHE_LINE
-    return memory[start : start + size].view(dtype).reshape(shape)
-
-
-def _multiply(left: np.ndarray, right: np.ndarray, out: np.ndarray) -> None:
+def _products(left: np.ndarray, right: np.ndarray, out: np.ndarray) -> Iterator[Call]:
     """The matrix product, taken in a few small ones where that is possible."""
-    if not _SMALL_PRODUCT < len(left) * right.size <= 3 * _SMALL_PRODUCT:
-        np.matmul(left, right, out=out)
-        return
-    parts = math.ceil(len(left) / max(_SMALL_PRODUCT // right.size, 1))
-    rows = math.ceil(len(left) / parts)
-    for start in range(0, len(left), rows):
-        np.matmul(left[start : start + rows], right, out=out[start : start + rows])
+    rows = part = left.shape[-2]
+    size = math.prod(right.shape[-2:])
+    if _SMALL_PRODUCT < rows * size <= 3 * _SMALL_PRODUCT:
+        part = math.ceil(rows / math.ceil(rows / max(_SMALL_PRODUCT // size, 1)))
+    for start in range(0, rows, part):
+        yield partial(np.matmul, left[..., start : start + part, :], right, out[..., start : start + part, :])

@@ -13,7 +13,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 from typing import Any, NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gangway.functions.losses import LABEL_SMOOTHING
 from gangway.models.monitoring import TALLY_SIZE, SplitMetrics, read_tally, tally
-from gangway.models.network import STANDARD, Architecture, Network, Workspace, with_ones, workspaces_for
+from gangway.models.network import STANDARD, Architecture, Network, Workspace, aligned_zeros, run_all, with_ones
 from gangway.models.shards import ROWS_PER_SHARD, ROWS_PER_STRETCH, Chunk, Shards, sharded
 from gangway.operators.folds import SEED, weights_for_sizes
 from gangway.runtime import small_frame
@@ -35,6 +35,8 @@ SCOUT_SHARE = 0.2
 MOMENTUM = 0.7
 # Adam's decay rates for the mean and the square of the gradient, and its guard against division by zero.
 ADAM_BETA_1, ADAM_BETA_2, ADAM_EPSILON = 0.9, 0.999, 1e-7
+# Networks take their steps side by side up to this many weights in all. More would not fit the processor's cache.
+MAX_STACKED_WEIGHTS = 30_000
 
 
 @dataclass(frozen=True)
@@ -232,98 +234,157 @@ def _advance(run: Run, measured: Network, totals: np.ndarray) -> _Order:
     return _Order(moved, last_move, order.round_no + 1, next_step, unrecorded_step=order.step_size)
 
 
+class _Rows(NamedTuple):
+    """The labels of some rows, those labels smoothed, and the rows as ``with_ones`` gives them."""
+
+    labels: np.ndarray
+    targets: np.ndarray
+    inputs: np.ndarray
+
+    def part(self, start: int, stop: int | None) -> "_Rows":
+        """The rows from ``start`` up to ``stop``."""
+        return _Rows(*(column[start:stop] for column in self))
+
+
 class _Learner:
-    """One shard's copy of one network, improved by Adam steps (Kingma and Ba, 2015) for the length of a round."""
+    """One shard's copy of one network, with Adam's ``mean`` and ``square`` of its gradient, for a round."""
 
-    def __init__(self, run: Run, weights: np.ndarray, shard: int, workspace: Workspace) -> None:
-        self.schedule, self.step_size, self.workspace = run.schedule, run.order.step_size, workspace
+    def __init__(self, run: Run, weights: np.ndarray, shard: int) -> None:
+        self.step_size = run.order.step_size
         self.class_weights = np.float32([run.class_weights.get(label, 1.0) for label in (0, 1)])
         self.received, self.weights = weights, weights.copy()
         self.rng = np.random.default_rng([run.schedule.seed, run.trial.holdout or 0, run.order.round_no, shard])
-        self.mean, self.square, self.spare = np.zeros((3, len(weights)), np.float32)
+        self.mean, self.square = np.zeros((2, len(weights)), np.float32)
         self.rows = self.steps = 0
 
-    def measure(self, labels: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        """The tally of the weights that the round started from."""
-        self.workspace.weights[:] = self.received
-        return tally(self.workspace.logits(inputs), labels, self._targets(labels))
-
-    def learn(self, labels: np.ndarray, inputs: np.ndarray) -> None:
-        """Take one step per batch of the rows."""
-        schedule, order = self.schedule, self.rng.permutation(len(labels))
-        labels = labels.take(order)
-        targets, weights = self._targets(labels), self.class_weights.take(labels.astype(np.intp))
-        batches = math.ceil(len(labels) / schedule.batch_size)
-        size, larger = divmod(len(labels), batches)
-        self.workspace.weights[:] = self.weights
-        for start, stop in pairwise(earlier * size + min(earlier, larger) for earlier in range(batches + 1)):
-            batch, shares = inputs.take(order[start:stop], axis=0), weights[start:stop] / (stop - start)
-            gradient = self.workspace.gradient(batch, targets[start:stop], shares, schedule.l1, schedule.l2)
-            # A few leftover rows must not pull as hard as a full batch.
-            gradient *= len(batch) / schedule.batch_size
-            self._step(gradient)
-        self.weights[:] = self.workspace.weights
-        self.rows += len(labels)
+    def next_sizes(self, steps: int) -> list[float]:
+        """The sizes of so many further steps, which make up for the mean and the square having started at zero."""
+        numbers = range(self.steps + 1, self.steps + steps + 1)
+        return [self.step_size * math.sqrt(1 - ADAM_BETA_2**number) / (1 - ADAM_BETA_1**number) for number in numbers]
 
     def sums(self) -> np.ndarray:
         """The rows learned from, and the new weights multiplied by them."""
         return np.append(self.rows, self.rows * self.weights)
 
-    def _targets(self, labels: np.ndarray) -> np.ndarray:
-        return labels * (1 - self.schedule.smoothing) + self.schedule.smoothing / 2
 
-    def _step(self, gradient: np.ndarray) -> None:
-        """Move the workspace's weights, without making any array. This uses up ``gradient``."""
-        self.steps += 1
-        spare = self.spare
-        self.mean += np.multiply(np.subtract(gradient, self.mean, out=spare), 1 - ADAM_BETA_1, out=spare)
-        gradient *= gradient
-        self.square += np.multiply(np.subtract(gradient, self.square, out=spare), 1 - ADAM_BETA_2, out=spare)
-        size = self.step_size * math.sqrt(1 - ADAM_BETA_2**self.steps) / (1 - ADAM_BETA_1**self.steps)
-        move = np.multiply(self.mean, size, out=gradient)
-        move /= np.add(np.sqrt(self.square, out=spare), ADAM_EPSILON, out=spare)
-        self.workspace.weights -= move
+class _Stack:
+    """Measures so many learners of one shape side by side, and improves them by Adam steps (Kingma and Ba, 2015)."""
+
+    def __init__(self, network: Network, learners: int, rows: int) -> None:
+        self.workspace = Workspace(network, np.float32, rows, learners)
+        weights, slopes = self.workspace.weights, self.workspace.slopes
+        mean, square, spare = (aligned_zeros(weights.shape, np.float32) for _ in range(3))
+        self.places, self.sizes = list(zip(weights, mean, square)), np.zeros((learners, 1), np.float32)
+        self.step = [
+            partial(np.subtract, slopes, mean, spare),
+            partial(np.multiply, spare, np.array(1 - ADAM_BETA_1, np.float32), spare),
+            partial(np.add, mean, spare, mean),
+            partial(np.multiply, slopes, slopes, slopes),
+            partial(np.subtract, slopes, square, slopes),
+            partial(np.multiply, slopes, np.array(1 - ADAM_BETA_2, np.float32), slopes),
+            partial(np.add, square, slopes, square),
+            partial(np.sqrt, square, spare),
+            partial(np.add, spare, np.array(ADAM_EPSILON, np.float32), spare),
+            partial(np.multiply, mean, self.sizes, slopes),
+            partial(np.divide, slopes, spare, slopes),
+            partial(np.subtract, weights, slopes, weights),
+        ]
+
+    def measure(self, learners: Sequence[_Learner], rows: _Rows) -> np.ndarray:
+        """Per learner, the tally of the weights that the round started from."""
+        for learner, (weights, _, _) in zip(learners, self.places):
+            weights[:] = learner.received
+        return tally(self.workspace.logits(rows.inputs), rows.labels, rows.targets)
+
+    def learn(self, learners: Sequence[_Learner], rows: _Rows, schedule: Schedule) -> None:
+        """Let each learner take one step per batch of the rows, in an order of its own."""
+        workspace, count, classes = self.workspace, len(rows.labels), rows.labels.astype(np.intp)
+        orders = np.array([learner.rng.permutation(count) for learner in learners])
+        targets = rows.targets.take(orders)
+        pulls = np.array([learner.class_weights.take(own) for learner, own in zip(learners, classes.take(orders))])
+        batches = math.ceil(count / schedule.batch_size)
+        size, larger = divmod(count, batches)
+        bounds = pairwise(earlier * size + min(earlier, larger) for earlier in range(batches + 1))
+        step_sizes = np.float32([learner.next_sizes(batches) for learner in learners]).T[..., None]
+        for learner, (weights, mean, square) in zip(learners, self.places):
+            weights[:], mean[:], square[:] = learner.weights, learner.mean, learner.square
+        for (start, stop), sizes in zip(bounds, step_sizes):
+            # No position is out of range, but in its default mode ``take`` would fill a temporary array first.
+            batch = rows.inputs.take(orders[:, start:stop], 0, workspace.room_for(stop - start), "clip")
+            shares = pulls[:, start:stop] / (stop - start)
+            slopes = workspace.gradient(batch, targets[:, start:stop], shares, schedule.l1, schedule.l2)
+            # A few leftover rows must not pull as hard as a full batch.
+            slopes *= (stop - start) / schedule.batch_size
+            self.sizes[...] = sizes
+            run_all(self.step)
+        for learner, place in zip(learners, self.places):
+            learner.weights[:], learner.mean[:], learner.square[:] = place
+            learner.rows, learner.steps = learner.rows + count, learner.steps + batches
 
 
 class _Pass:
     """One run's round on one shard."""
 
-    def __init__(self, run: Run, shard: int, workspace: Workspace) -> None:
+    def __init__(self, run: Run, shard: int) -> None:
         self.trial, self.measures = run.trial, run.order.unrecorded_step is not None
-        self.learner, *self.scouts = (_Learner(run, weights, shard, workspace) for weights in run.order.weights)
+        self.learner, *self.scouts = (_Learner(run, weights, shard) for weights in run.order.weights)
         self.fitted, self.valid, self.scouted = np.zeros((3, TALLY_SIZE))
 
-    def visit(self, fold: int, labels: np.ndarray, inputs: np.ndarray) -> None:
-        """Measure the ordered weights on a chunk of shuffled rows, and learn from it unless it is held out."""
-        held_out = fold == self.trial.holdout
-        if self.measures:
-            split = self.valid if held_out else self.fitted
-            split += self.learner.measure(labels, inputs)
-        if held_out:
-            return
-        self.learner.learn(labels, inputs)
-        aside = int(SCOUT_SHARE * len(labels))
-        for scout in self.scouts:
-            self.scouted += scout.measure(labels[:aside], inputs[:aside])
-            scout.learn(labels[aside:], inputs[aside:])
-
     def sums(self) -> np.ndarray:
         """The three tallies, then the sums of the network and of its scout."""
         learned = (learner.sums() for learner in (self.learner, *self.scouts))
         return np.concatenate([self.fitted, self.valid, self.scouted, *learned])
 
 
+@dataclass
+class _Team:
+    """The passes of runs like ``first``, which take their steps side by side."""
+
+    first: Run
+    passes: list[_Pass] = field(default_factory=list)
+
+    def admits(self, run: Run) -> bool:
+        """Whether the run has the same shape, view and schedule, and there is room for it."""
+        ours, its = ((own.trial.architecture, own.trial.view, own.schedule) for own in (self.first, run))
+        return ours == its and (len(self.passes) + 1) * len(run.network.weights) <= MAX_STACKED_WEIGHTS
+
+    def visit(self, fold: int, rows: _Rows, stack_of: Callable[[int], _Stack]) -> None:
+        """Measure the ordered weights on a chunk of shuffled rows, and learn from it wherever it is not held out."""
+        if measured := [own for own in self.passes if own.measures]:
+            for own, totals in zip(measured, stack_of(len(measured)).measure([own.learner for own in measured], rows)):
+                split = own.valid if fold == own.trial.holdout else own.fitted
+                split += totals
+        if learning := [own for own in self.passes if fold != own.trial.holdout]:
+            stack_of(len(learning)).learn([own.learner for own in learning], rows, self.first.schedule)
+        if scouted := [own for own in learning if own.scouts]:
+            scouts, aside = [own.scouts[0] for own in scouted], int(SCOUT_SHARE * len(rows.labels))
+            for own, totals in zip(scouted, stack_of(len(scouts)).measure(scouts, rows.part(0, aside))):
+                own.scouted += totals
+            stack_of(len(scouts)).learn(scouts, rows.part(aside, None), self.first.schedule)
+
+
 def _carry_out(runs: Sequence[Run], shard: int, chunks: Iterator[Chunk]) -> list[np.ndarray]:
     """Carry out all runs' orders on one shard, unpacking each chunk once."""
-    rows = min(max(run.schedule.batch_size for run in runs), ROWS_PER_STRETCH)
-    workspaces = workspaces_for([run.network for run in runs], np.float32, rows)
-    passes = [_Pass(run, shard, workspace) for run, workspace in zip(runs, workspaces)]
+    passes, teams = [_Pass(run, shard) for run in runs], []
+    for run, own in zip(runs, passes):
+        if not (teams and teams[-1].admits(run)):
+            teams.append(_Team(run))
+        teams[-1].passes.append(own)
+    largest_batch = min(max(run.schedule.batch_size for run in runs), ROWS_PER_STRETCH)
+    by_shape = {(run.network.architecture, run.network.inputs): run.network for run in runs}
+
+    @cache
+    def stack_of(architecture: Architecture, inputs: int, learners: int) -> _Stack:
+        return _Stack(by_shape[architecture, inputs], learners, largest_batch)
+
     for chunk in chunks:
-        if readers := [own for own in passes if own.trial.view == chunk.view]:
+        if readers := [team for team in teams if team.first.trial.view == chunk.view]:
             labels, features = chunk.unpack()
             inputs = with_ones(features)
-            for reader in readers:
-                reader.visit(chunk.fold, labels, inputs)
+            for team in readers:
+                network, smoothing = team.first.network, team.first.schedule.smoothing
+                rows = _Rows(labels, labels * (1 - smoothing) + smoothing / 2, inputs)
+                team.visit(chunk.fold, rows, partial(stack_of, network.architecture, network.inputs))
     return [own.sums() for own in passes]
 
 
