@@ -34,3 +34,22 @@ def test_sums_do_not_depend_on_the_shards_per_task(rows, monkeypatch):
     visits, sizes, *_ = sums[0]
     assert visits == [1] * 40 and sum(sizes) == 40 and min(sizes) == 0
     assert sums[0] == sums[1]
+
+
+@pytest.mark.parametrize("cores, expected", [(8, 14), (12, 10)])
+def test_shards_are_dealt_so_that_no_core_waits_for_a_second_wave(cores, expected):
+    assert shards._shards_per_task(112, cores) == expected
+
+
+@pytest.mark.parametrize("per_task, fan_in", [(7, 64), (13, 4)])
+def test_tasks_that_cut_across_branches_give_the_sum_of_the_fixed_tree(rows, monkeypatch, per_task, fan_in):
+    def work(shard, _chunks):
+        return [np.random.default_rng(shard).normal(size=200)]
+
+    level = [work(shard, ())[0] for shard in range(40)]
+    while len(level) > 1:
+        level = [sum(level[first : first + 2]) for first in range(0, len(level), 2)]
+    monkeypatch.setattr(shards, "FAN_IN", fan_in)
+    monkeypatch.setattr(shards, "SHARDS_PER_TASK", (per_task,))
+    with shards.sharded(rows, "id", "label", seed=0, rows_per_shard=1) as laid_out:
+        np.testing.assert_array_equal(laid_out.sum(work), level)
