@@ -58,3 +58,19 @@ def test_wide_layers_are_multiplied_in_small_parts(monkeypatch):
     actual = workspace.gradient(networks.with_ones(features, np.float64), targets, targets, 0, 0)
     np.testing.assert_allclose(actual, network.gradient(features, targets, targets, 0, 0), rtol=0, atol=1e-11)
     assert max(sizes) <= 1_000_000
+
+
+def test_a_penalty_makes_no_copy_of_a_kernel():
+    rng = np.random.default_rng(0)
+    network = random_network(Architecture.sequential(1024), rng)
+    features, targets = rng.normal(size=(64, INPUTS)), rng.random(64)
+    workspace, inputs = networks.Workspace(network, np.float64), networks.with_ones(features, np.float64)
+    workspace.gradient(inputs, targets, targets, 0.3, 0.2)
+    tracemalloc.start()
+    try:
+        actual = workspace.gradient(inputs, targets, targets, 0.3, 0.2)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(actual, network.gradient(features, targets, targets, 0.3, 0.2), rtol=0, atol=1e-11)
+    assert peak < network.input_weights().nbytes / 2
