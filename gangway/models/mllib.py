@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -60,17 +61,21 @@ class DiverseEnsemble:
     @classmethod
     def fit(cls, df: DataFrame, key: str, label: str, schedule: Schedule = Schedule()) -> "DiverseEnsemble":
         """Train the three members side by side."""
-        vectors = _with_vector(df).select(_VECTOR, label)
         forest = RandomForestClassifier(
             labelCol=label, numTrees=20, maxDepth=7, minInstancesPerNode=5, seed=schedule.seed, **_COLUMNS
         )
         regression = LogisticRegression(labelCol=label, regParam=0.005, tol=1e-4, **_COLUMNS)
-        network, *others = in_parallel(
-            df.sparkSession,
-            lambda: NetworkClassifier(key, label, schedule=schedule).fit(df),
-            lambda: forest.fit(vectors),
-            lambda: regression.fit(vectors),
-        )
+        # The forest and the regression each read their input several times, and would encode it anew every time.
+        vectors = _with_vector(df).select(_VECTOR, label).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            network, *others = in_parallel(
+                df.sparkSession,
+                lambda: NetworkClassifier(key, label, schedule=schedule).fit(df),
+                lambda: forest.fit(vectors),
+                lambda: regression.fit(vectors),
+            )
+        finally:
+            vectors.unpersist()
         return cls(network, others)
 
     def transform(self, df: DataFrame) -> DataFrame:

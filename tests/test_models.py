@@ -187,6 +187,21 @@ def test_the_weighted_regression_minimises_its_stated_objective(spark):
     assert [residuals.sum(), *slopes[:2], coefficients[2]] == pytest.approx([0] * 4, abs=1e-3)
 
 
+def test_the_forest_and_the_regression_share_one_encoding_of_their_rows(spark):
+    encodings = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def encode(key):
+        encodings.add(1)
+        return [float(key % 2), float(key % 7)]
+
+    rows = spark.range(200).selectExpr("id", "int(id % 2) AS label").withColumn("features", encode("id"))
+    ensemble = mllib.DiverseEnsemble.fit(rows, "id", "label", SHORT)
+    assert encodings.value == 2 * 200
+    for model in ensemble.others:
+        assert tuple(metrics.accuracy(mllib.predict_proba(model, rows)).first()) == (200, 1)
+
+
 def test_importance_is_the_mean_size_of_a_features_first_weights(spark):
     shape = Architecture.sequential(2)
     networks = [Network(shape, 2, np.float32([1, -1, size, -size, 9, 9, 9, 9, 9])) for size in (2, 4)]
