@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gangway.models import classifier
-from gangway.models.network import DEEP_AND_SHALLOW, STANDARD, Network
+from gangway.models.network import DEEP_AND_SHALLOW, STANDARD, Network, Workspace, with_ones
 from gangway.operators.ensemble import member_deviation, weighted_member_mean
 
 
@@ -39,3 +39,13 @@ def test_the_deviation_of_members_is_null_like_their_mean(frame):
     arrays = frame("members array<double>", [[0.1, 0.2, 0.9], [0.4], [], [0.5, None], None])
     deviations = [value for (value,) in arrays.select(member_deviation("members")).collect()]
     assert deviations == [pytest.approx(np.std([0.1, 0.2, 0.9])), 0.0, None, None, None]
+
+
+def test_members_share_their_buffers_and_keep_their_own_probabilities(networks, monkeypatch):
+    features = np.float32(np.random.default_rng(0).normal(size=(501, 2)))
+    networks = [replace(networks[0], weights=networks[0].weights * np.nan), *networks]
+    expected = [classifier.probabilities_of(network, features.astype(np.float64)) for network in networks]
+    members, inputs = classifier._Members(networks), with_ones(features)
+    members.probabilities(0, inputs[:7])
+    monkeypatch.setattr(Workspace, "__init__", lambda *_: pytest.fail("the buffers were made again"))
+    np.testing.assert_array_equal([members.probabilities(place, inputs) for place in range(len(networks))], expected)
