@@ -74,3 +74,13 @@ def test_a_penalty_makes_no_copy_of_a_kernel():
         tracemalloc.stop()
     np.testing.assert_allclose(actual, network.gradient(features, targets, targets, 0.3, 0.2), rtol=0, atol=1e-11)
     assert peak < network.input_weights().nbytes / 2
+
+
+def test_a_penalty_finds_the_signs_by_comparing_and_spares_zeros(monkeypatch):
+    rng = np.random.default_rng(0)
+    network, features, nothing = random_network(DEEP_AND_SHALLOW, rng), rng.normal(size=(64, INPUTS)), np.zeros(64)
+    network.weights[::7], network.weights[::11] = 0.0, -0.0
+    expected = network.gradient(features, nothing, nothing, 0.3, 0.2)
+    monkeypatch.setattr(np, "sign", lambda *_: pytest.fail("the signs were taken one by one"))
+    workspace, inputs = networks.Workspace(network, np.float64), networks.with_ones(features, np.float64)
+    np.testing.assert_array_equal(workspace.gradient(inputs, nothing, nothing, 0.3, 0.2), expected)
