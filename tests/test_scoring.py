@@ -1,5 +1,6 @@
 """Scoring gives the numbers of the plain arithmetic, and does no work twice."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 
 from gangway.models import classifier
 from gangway.models.network import DEEP_AND_SHALLOW, STANDARD, Network, Workspace, with_ones
+from gangway.models.shards import sharded
 from gangway.operators.ensemble import member_deviation, weighted_member_mean
+from gangway.plans import resumable
+from gangway.sources.tables import KEY, LABEL
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +53,14 @@ def test_members_share_their_buffers_and_keep_their_own_probabilities(networks,
     members.probabilities(0, inputs[:7])
     monkeypatch.setattr(Workspace, "__init__", lambda *_: pytest.fail("the buffers were made again"))
     np.testing.assert_array_equal([members.probabilities(place, inputs) for place in range(len(networks))], expected)
+
+
+def test_a_finished_fold_is_scored_from_its_shards_and_loses_no_row(rows, networks):
+    odd = rows.selectExpr(f"nullif(id, 1) AS {KEY}", "fold", f"if(id % 3 = 0, NULL, label) AS {LABEL}", "features")
+    encoded = odd.union(odd)
+    unreadable = encoded.withColumn("features", F.when(F.isnull(LABEL), F.col("features")).otherwise(F.array()))
+    with sharded(encoded, KEY, LABEL, seed=0) as shards:
+        actual = resumable._fold_scores(unreadable, shards, 2, networks[0])
+        expected = classifier.NetworkEnsemble(networks[:1]).transform(encoded.where("fold = 2")).select(actual.columns)
+        assert actual.dtypes == expected.dtypes
+        assert Counter(actual.collect()) == Counter(expected.collect())
