@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gangway.models import classifier
 from gangway.models.network import DEEP_AND_SHALLOW, STANDARD, Network, Workspace, with_ones
 from gangway.models.shards import sharded
-from gangway.operators.ensemble import member_deviation, weighted_member_mean
+from gangway.operators.ensemble import member_deviation, member_mean, weighted_member_mean
 from gangway.plans import resumable
 from gangway.sources.tables import KEY, LABEL
 
@@ -64,3 +64,10 @@ def test_a_finished_fold_is_scored_from_its_shards_and_loses_no_row(rows, networ
         expected = classifier.NetworkEnsemble(networks[:1]).transform(encoded.where("fold = 2")).select(actual.columns)
         assert actual.dtypes == expected.dtypes
         assert Counter(actual.collect()) == Counter(expected.collect())
+
+
+@pytest.mark.parametrize("copies", [1, 4])
+def test_few_members_are_averaged_without_a_loop_and_to_the_same_digits(rows, networks, copies):
+    scored = classifier.NetworkEnsemble(networks * copies).transform(rows)
+    assert scored.where(F.col("probability") == member_mean("member_probabilities")).count() == 200
+    assert loops_over_arrays(scored) == (copies > 1)
