@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -71,3 +72,12 @@ def test_few_members_are_averaged_without_a_loop_and_to_the_same_digits(rows, ne
     scored = classifier.NetworkEnsemble(networks * copies).transform(rows)
     assert scored.where(F.col("probability") == member_mean("member_probabilities")).count() == 200
     assert loops_over_arrays(scored) == (copies > 1)
+
+
+def test_held_out_chunks_share_the_buffers(networks, monkeypatch):
+    features = np.float32(np.random.default_rng(0).normal(size=(300, 2)))
+    expected = [classifier.probabilities_of(network, features.astype(np.float64)) for network in networks]
+    on_chunk = classifier.NetworkEnsemble(networks).score_held_out(SimpleNamespace(score=lambda function: function))
+    on_chunk(1, features)
+    monkeypatch.setattr(Workspace, "__init__", lambda *_: pytest.fail("the buffers were made again"))
+    np.testing.assert_array_equal([on_chunk(fold, features) for fold in range(1, 6)], expected)
