@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from gangway.functions.columns import as_column
+from gangway.models.network import with_ones
 from gangway.operators.feature_encoder import FEATURES
 from gangway.operators.folds import FOLD
 from gangway.runtime import checkpoint
@@ -56,8 +57,13 @@ class Chunk(NamedTuple):
 
     def unpack(self) -> tuple[np.ndarray, np.ndarray]:
         """The labels and the feature matrix."""
-        values = np.frombuffer(pa.decompress(self.packed, 4 * self.rows * (1 + self.width), _CODEC), np.float32)
-        return values[: self.rows], values[self.rows :].reshape(self.rows, self.width)
+        labels, inputs = self.unpack_inputs()
+        return labels, inputs[:, :-1]
+
+    def unpack_inputs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The labels, and the rows as ``with_ones`` gives them. They are packed so, and no round has to copy them."""
+        values = np.frombuffer(pa.decompress(self.packed, 4 * self.rows * (2 + self.width), _CODEC), np.float32)
+        return values[: self.rows], values[self.rows :].reshape(self.rows, self.width + 1)
 
 
 def feature_matrix(column: pa.Array) -> np.ndarray:
@@ -199,7 +205,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Views may differ in their number of features, so each gets its own matrix.
             rows = stretch.take(places)
             labels, features = rows["label"].to_numpy(), feature_matrix(rows[FEATURES])
-            packed = codec.compress(np.concatenate([labels, features.ravel()], dtype=np.float32), asbytes=True)
+            values = np.concatenate([labels, with_ones(features).ravel()], dtype=np.float32)
+            packed = codec.compress(values, asbytes=True)
             chunks.append(Chunk(view, fold, int(labels.sum()), *features.shape, packed))
             keys.append(rows["key"])
         by_chunk = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]), pa.concat_arrays(keys))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gangway.functions.losses import LABEL_SMOOTHING
 from gangway.models.monitoring import TALLY_SIZE, SplitMetrics, read_tally, tally
-from gangway.models.network import STANDARD, Architecture, Network, Workspace, aligned_zeros, run_all, with_ones
+from gangway.models.network import STANDARD, Architecture, Network, Workspace, aligned_zeros, run_all
 from gangway.models.shards import ROWS_PER_SHARD, ROWS_PER_STRETCH, Chunk, Shards, sharded
 from gangway.operators.folds import SEED, weights_for_sizes
 from gangway.runtime import small_frame
@@ -387,8 +387,7 @@ def _carry_out(
         teams[-1].passes.append(own)
     for chunk in chunks:
         if readers := [team for team in teams if team.first.trial.view == chunk.view]:
-            labels, features = chunk.unpack()
-            inputs = with_ones(features)
+            labels, inputs = chunk.unpack_inputs()
             for team in readers:
                 team.visit(chunk.fold, labels, inputs)
     return [own.sums() for own in passes]
