@@ -46,7 +46,8 @@ def nearest_donors(df: DataFrame, key: str, target: str, cells: Sequence[str], a
     cell = [f"cell_{place}" for place in range(len(cells))]
     rows = df.select(as_column(key), *map(nan_to_null, [*cells, axis, target])).toDF("key", *cell, "axis", "value")
     is_donor = F.col("value").isNotNull()
-    merged = _lowest_keys(rows, [*cell, "axis", is_donor], k).where(is_donor | (F.col("_rank") == 1)).drop("_rank")
+    # Spark sorts by the first column without looking at the rows, so that should be the one with the most values.
+    merged = _lowest_keys(rows, ["axis", *cell, is_donor], k).where(is_donor | (F.col("_rank") == 1)).drop("_rank")
     points, sums = checkpoint_with_sums(merged, on_axis=F.isnotnull("axis").cast("int"))
     last_block = max(sums["on_axis"] - 1, 0) // POINTS_PER_BLOCK
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 
@@ -111,3 +112,18 @@ def test_saved_medians_fill_another_table(frame, tmp_path):
     Medians.fit(training, ["x", "y"]).save_over(str(tmp_path / "medians"))
     filled = Medians.load(str(tmp_path / "medians")).transform(frame("x double, y double", [(None, None), (9.0, 9.0)]))
     assert_rows(filled, [(1.5, None), (9.0, 9.0)])
+
+
+def test_rows_are_sorted_into_points_by_their_finest_coordinate_first(frame, monkeypatch):
+    plans, keep = [], neighbours.checkpoint_with_sums
+
+    def noting_plan(df, **summands):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df, **summands)
+
+    monkeypatch.setattr(neighbours, "checkpoint_with_sums", noting_plan)
+    points = [(1, 1, 5.0, None), (2, 1, 6.0, 30.0), (3, 1, 6.0, 40.0), (4, 3, 5.0, 50.0)]
+    rows = frame("id bigint, class int, fare double, age double", points)
+    (answer,) = neighbours.nearest_donors(rows, "id", "age", ["class"], "fare", k=1).collect()
+    assert (answer.estimate, answer.donor_ids) == (30.0, [2])
+    assert set(re.findall(r"Sort \[[^#]*?(\w+)#", plans[0])) == {"axis"}
