@@ -72,7 +72,9 @@ def feature_matrix(column: pa.Array) -> np.ndarray:
     Robust scaling does not bound outliers: a group size can grow with the table and would swamp every other input.
     The inverse hyperbolic sine leaves small values nearly as they are and takes the logarithm of large ones.
     """
-    return np.arcsinh(np.nan_to_num(column.flatten().to_numpy(zero_copy_only=False))).reshape(len(column), -1)
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    # Replacing costs a copy and several passes, and encoded features seldom have anything to replace.
+    return np.arcsinh(values if np.isfinite(values).all() else np.nan_to_num(values)).reshape(len(column), -1)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Tasks that take several shards visit the same chunks and give the same sums."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gangway.models import shards
@@ -53,3 +54,12 @@ def test_tasks_that_cut_across_branches_give_the_sum_of_the_fixed_tree(rows, mon
     monkeypatch.setattr(shards, "SHARDS_PER_TASK", (per_task,))
     with shards.sharded(rows, "id", "label", seed=0, rows_per_shard=1) as laid_out:
         np.testing.assert_array_equal(laid_out.sum(work), level)
+
+
+def test_only_features_with_gaps_are_copied_to_fill_them(monkeypatch):
+    kind, largest = pa.list_(pa.float32()), np.finfo(np.float32).max
+    filled = np.float32([[0, 0, 2], [largest, -largest, -3]])
+    with_gaps = shards.feature_matrix(pa.array([[None, np.nan, 2], [np.inf, -np.inf, -3]], kind))
+    monkeypatch.setattr(np, "nan_to_num", lambda *_: pytest.fail("there was nothing to fill"))
+    np.testing.assert_array_equal(shards.feature_matrix(pa.array(filled.tolist(), kind)), with_gaps)
+    np.testing.assert_array_equal(with_gaps, np.arcsinh(filled))
