@@ -115,6 +115,8 @@ class _Order(NamedTuple):
     step_size: float
     # The step size of that round, if it is still to be recorded.
     unrecorded_step: float | None = None
+    # Weights that would be the run's last if they stalled are only measured.
+    learns: bool = True
 
 
 @dataclass
@@ -161,7 +163,11 @@ class Run:
     @property
     def finished(self) -> bool:
         """Whether the patience or the round limit is used up."""
-        return self.stalls >= self.schedule.patience or self.rounds >= self.schedule.max_rounds
+        return self.ends_after(self.rounds, self.stalls)
+
+    def ends_after(self, rounds: int, stalls: int) -> bool:
+        """Whether training is over after so many ``rounds``, of which the last ``stalls`` have not improved."""
+        return stalls >= self.schedule.patience or rounds >= self.schedule.max_rounds
 
     def step_after(self, step_size: float, stalls: int) -> float:
         """The step size that follows a round which used ``step_size`` and made ``stalls`` stalls in a row."""
@@ -201,7 +207,7 @@ def finish(runs: list[Run], shards: Shards, on_round: Callable[[Run, Network], N
         work = partial(_carry_out, [replace(run, history=[]) for run in active], stacks={})
         for run, totals in zip(active, shards.sum(work)):
             rounds, measured = run.rounds, replace(run.network, weights=run.order.weights[0])
-            run.order = _advance(run, measured, totals)
+            run.order = _advance(run, measured, totals) if run.order.learns else _record(run, measured, totals)
             if on_round and run.rounds > rounds:
                 on_round(run, measured)
             if run.finished:
@@ -209,22 +215,28 @@ def finish(runs: list[Run], shards: Shards, on_round: Callable[[Run, Network], N
     return runs
 
 
+def _record(run: Run, measured: Network, totals: np.ndarray) -> _Order:
+    """Add the round that made ``measured`` to the history, and give the order for the round that is due after it."""
+    order, (fitted, valid, scouted) = run.order, map(read_tally, totals[: 3 * TALLY_SIZE].reshape(3, -1))
+    steering = (scouted if run.trial.scouted else valid) or fitted
+    run.history.append(Round(order.round_no - 1, order.unrecorded_step, steering.loss, fitted, valid))
+    if not run.stalls:
+        run.network = measured
+    due_step = run.step_after(order.unrecorded_step, run.stalls)
+    return order._replace(step_size=due_step, unrecorded_step=None, learns=True)
+
+
 def _advance(run: Run, measured: Network, totals: np.ndarray) -> _Order:
     """Take in the shards' sums and give the run's next order.
 
-    A round is trained before the previous one is known to have stalled, with the step size that a stall would bring.
-    In the rare case that this guess changes the step wrongly, the round is repeated.
+    A round is trained before the previous one is known to have stalled, with the step size that a stall would bring,
+    or not at all if a stall would end the run. In the rare case that this guess misleads, the round is repeated.
     """
-    order, (tallies, sums) = run.order, np.split(totals, [3 * TALLY_SIZE])
+    order, sums = run.order, totals[3 * TALLY_SIZE :]
     if order.unrecorded_step is not None:
-        fitted, valid, scouted = map(read_tally, tallies.reshape(3, -1))
-        steering = (scouted if run.trial.scouted else valid) or fitted
-        run.history.append(Round(order.round_no - 1, order.unrecorded_step, steering.loss, fitted, valid))
-        if not run.stalls:
-            run.network = measured
-        due_step = run.step_after(order.unrecorded_step, run.stalls)
-        if run.finished or due_step != order.step_size:
-            return order._replace(step_size=due_step, unrecorded_step=None)
+        due = _record(run, measured, totals)
+        if run.finished or due.step_size != order.step_size:
+            return due
     rows, weights = np.split(sums.reshape(len(order.weights), -1), [1], axis=1)
     if not rows.all():
         raise ValueError(f"no rows are left to train on outside fold {run.trial.holdout}")
@@ -232,7 +244,8 @@ def _advance(run: Run, measured: Network, totals: np.ndarray) -> _Order:
     # The first move mostly undoes the random start, and is not worth repeating.
     last_move = (moved - order.weights) * (order.round_no > 1)
     next_step = run.step_after(order.step_size, run.stalls + 1)
-    return _Order(moved, last_move, order.round_no + 1, next_step, unrecorded_step=order.step_size)
+    learns = not run.ends_after(order.round_no, run.stalls + 1)
+    return _Order(moved, last_move, order.round_no + 1, next_step, unrecorded_step=order.step_size, learns=learns)
 
 
 class _Rows(NamedTuple):
@@ -327,7 +340,7 @@ class _Pass:
     """One run's round on one shard."""
 
     def __init__(self, run: Run, shard: int) -> None:
-        self.trial, self.measures = run.trial, run.order.unrecorded_step is not None
+        self.trial, self.measures, self.learns = run.trial, run.order.unrecorded_step is not None, run.order.learns
         self.learner, *self.scouts = (_Learner(run, weights, shard) for weights in run.order.weights)
         self.fitted, self.valid, self.scouted = np.zeros((3, TALLY_SIZE))
 
@@ -358,13 +371,15 @@ class _Team:
             for own, totals in zip(measured, self._stack(measured).measure([own.learner for own in measured], rows)):
                 split = own.valid if fold == own.trial.holdout else own.fitted
                 split += totals
-        if learning := [own for own in self.passes if fold != own.trial.holdout]:
+        fitting, aside = [own for own in self.passes if fold != own.trial.holdout], int(SCOUT_SHARE * len(labels))
+        if learning := [own for own in fitting if own.learns]:
             self._stack(learning).learn([own.learner for own in learning], rows, schedule)
-        if scouted := [own for own in learning if own.scouts]:
-            scouts, aside = [own.scouts[0] for own in scouted], int(SCOUT_SHARE * len(labels))
+        if scouted := [own for own in fitting if own.scouts]:
+            scouts = [own.scouts[0] for own in scouted]
             for own, totals in zip(scouted, self._stack(scouted).measure(scouts, rows.part(0, aside))):
                 own.scouted += totals
-            self._stack(scouted).learn(scouts, rows.part(aside, None), schedule)
+        if scouting := [own for own in scouted if own.learns]:
+            self._stack(scouting).learn([own.scouts[0] for own in scouting], rows.part(aside, None), schedule)
 
     def _stack(self, passes: Sequence[_Pass]) -> _Stack:
         network, rows = self.first.network, min(self.first.schedule.batch_size, ROWS_PER_STRETCH)
